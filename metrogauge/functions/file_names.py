@@ -14,23 +14,32 @@ FIRST_REPORT_MONTH = 200901
 FIRST_SHEET_MONTH = 201911
 FIRST_CBSA_SHEET_MONTH = 202401
 
-# The name of a landed wage file. Its groups are the area digits, the year and the quarter.
-WAGE_FILE = r"\AC([0-9]{4}|[1-9][0-9]{4,8})_([0-9]{4})_([1-4])\.csv\z"
+# The names of landed files: C4266_2019_1.csv, tb3u201501.txt and cbsamonthly_202401.xls.
+_WAGE_FILE = r"\AC([0-9]{4}|[1-9][0-9]{4,8})_[0-9]{4}_[1-4]\.csv\z"
+_PERMIT_REPORT = r"\Atb3u[0-9]{4}(0[1-9]|1[0-2])\.txt\z"
+_PERMIT_SHEET = r"\Acbsamonthly_[0-9]{4}(0[1-9]|1[0-2])\.xls\z"
 
-# The paths of landed permit files. Their groups are the year and the month.
-PERMIT_REPORT = r"(?:\A|/)tb3u([0-9]{4})(0[1-9]|1[0-2])\.txt\z"
-PERMIT_SHEET = r"(?:\A|/)cbsamonthly_([0-9]{4})(0[1-9]|1[0-2])\.xls\z"
-PERMIT_CSV = r"(?:\A|/)(?:CBSA_|year=)([0-9]{1,4})(?:_|/month=)([0-9]{1,2})(?:/[^/]+)?\.csv\z"
+# Each of those names ends in its period.
+WAGE_FILE_YEAR = "try_cast(substring(file_name, -10, 4) AS BIGINT)"
+WAGE_FILE_QUARTER = "try_cast(substring(file_name, -5, 1) AS BIGINT)"
+PERMIT_FILE_MONTH = "try_cast(substring(file_path, -10, 6) AS BIGINT)"
 
 
-def number_in_name(name: Expression, pattern: str, group: int) -> Column:
-    """The number that ``group`` of ``pattern`` captures, or null if the name doesn't match."""
-    return F.nullif(F.regexp_extract(column(name), pattern, group), F.lit("")).cast("bigint")
+def is_wage_file() -> Column:
+    return F.col("file_name").rlike(_WAGE_FILE)
 
 
-def month_in_path(pattern: str, path: Expression = "file_path") -> dict[str, Column]:
-    """The columns ``year`` and ``month`` of a permit file."""
-    return {"year": number_in_name(path, pattern, 1), "month": number_in_name(path, pattern, 2)}
+def is_permit_report() -> Column:
+    return F.substring_index("file_path", "/", -1).rlike(_PERMIT_REPORT)
+
+
+def is_permit_sheet() -> Column:
+    return F.substring_index("file_path", "/", -1).rlike(_PERMIT_SHEET)
+
+
+def permit_file_period() -> dict[str, Column]:
+    """The columns ``year`` and ``month`` of a permit report or sheet."""
+    return {"year": F.expr(f"{PERMIT_FILE_MONTH} DIV 100"), "month": F.expr(f"{PERMIT_FILE_MONTH} % 100")}
 
 
 def area_id(code: str = "code") -> Column:

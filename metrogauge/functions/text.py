@@ -8,7 +8,7 @@ from metrogauge.functions.columns import Expression, column
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 # Eighteen digits always fit a bigint. Spreadsheet exports write whole numbers as 30.0.
-_WHOLE_NUMBER = r"\A-?[0-9]{1,18}(?:\.0)?\z"
+_WHOLE_NUMBER = r"-?[0-9]{1,18}(?:\.0)?"
 
 # One field and its comma. The quantifiers are possessive, so a field of any length matches in linear
 # time. A quote that is never closed ends at the next comma.
@@ -19,18 +19,19 @@ _CSV_RECORD = r'\G(?!\z)((?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|")*+)(?:\r
 
 
 def strip(text: Expression) -> Column:
-    """Remove ASCII white space from both ends. Spark's ``trim`` removes spaces only."""
-    return F.btrim(column(text), F.lit(ASCII_SPACE))
+    """Remove ASCII white space from both ends. ``trim`` knows only spaces, but is much faster on those."""
+    return F.btrim(F.trim(column(text)), F.lit(ASCII_SPACE))
 
 
 def empty_to_null(text: Expression) -> Column:
     return F.nullif(column(text), F.lit(""))
 
 
-def whole_number(text: Expression) -> Column:
+def whole_number(text: Expression, allow_padding: bool = False) -> Column:
     """``-12`` or ``12.0`` as a bigint; null for ``1,204``, ``(NA)`` and any other text."""
-    text = column(text)
-    return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint"))
+    text, padding = column(text), r"\s*+" if allow_padding else ""
+    is_whole = text.rlike(rf"\A{padding}{_WHOLE_NUMBER}{padding}\z")
+    return F.when(is_whole, F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def comparable_name(name: Expression) -> Column:

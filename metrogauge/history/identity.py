@@ -19,7 +19,7 @@ def name_periods(permit_rows: DataFrame) -> DataFrame:
     """The runs of months in which a code kept one name and combined area. Absent months don't end a run."""
     coded = permit_rows.where("cbsa IS NOT NULL AND month BETWEEN 1 AND 12")
     months = first_per_key(coded, AREA_MONTH, ["row_no"], ["metro_name", "csa"])
-    named = months.withColumn("name", comparable_name("metro_name")).where("name IS NOT NULL")
+    named = months.where("trim(metro_name) <> ''").withColumn("name", comparable_name("metro_name"))
     in_order = "OVER (PARTITION BY cbsa ORDER BY year, month)"
     extent = columns(f"min({YEAR_MONTH}) AS first_month", f"max({YEAR_MONTH}) AS last_month", "count(*) AS months_seen")
     return (

@@ -83,14 +83,18 @@ def request_metrics(
         return f"IF({year} <= year, coalesce(try_element_at({series}, {year}), 0D), NULL)"
 
     totals = years.selectExpr(
-        "*", f"{total('wages', 'year')} AS real_total_wages", f"{total('permits', 'year')} AS total_permits"
+        "*",
+        f"{total('wages', 'year')} AS real_total_wages",
+        f"{total('wages', 'previous_year')} AS previous_wages",
+        f"{total('wages', 'base_year')} AS base_wage",
+        f"{total('permits', 'year')} AS total_permits",
+        f"{total('permits', 'previous_year')} AS previous_permits",
+        f"{total('permits', 'base_year')} AS base_permits",
     )
     measures = {
-        "change_real_wage": percent_change("real_total_wages", total("wages", "previous_year")),
-        "change_permit": percent_change("total_permits", total("permits", "previous_year")),
-        "structural_gap": structural_gap(
-            "real_total_wages", total("wages", "base_year"), "total_permits", total("permits", "base_year")
-        ),
+        "change_real_wage": percent_change("real_total_wages", "previous_wages"),
+        "change_permit": percent_change("total_permits", "previous_permits"),
+        "structural_gap": structural_gap("real_total_wages", "base_wage", "total_permits", "base_permits"),
     }
     return with_pressure(totals.withColumns(measures)).select(
         "request_id",

@@ -74,14 +74,24 @@ def scan(
     """Add one column per carry, going through each ``group`` in rising ``order``, which has no ties.
 
     Pass ``slice_by`` if an expression that never falls along the order is known to give small slices,
-    such as a line number divided by a block size. Otherwise the groups are counted first, and only if
-    one is too large for a task are the rows sliced, by a range partitioning that is fixed in a checkpoint.
+    such as a line number divided by a block size. Otherwise the groups are counted first, so ``rows``
+    should be cheap to read twice. Only those too large for a task are then sliced, by a range
+    partitioning that is fixed in a checkpoint.
     """
     if slice_by is not None:
         return _scan_slices(rows.withColumn("_slice", column(slice_by)), group, order, carries)
-    if hot_keys(rows, group):
-        ranged = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-        return _scan_slices(materialize(ranged), group, order, carries)
+    hot = hot_keys(rows, group)
+    if hot is None:
+        return _scan_whole(rows, group, order, carries)
+
+    small, large = rows.limit(0), rows
+    if group:
+        small, large = (rows.join(hot, list(group), how).select(*rows.columns) for how in ("anti", "semi"))
+    sliced = materialize(large.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    return _scan_whole(small, group, order, carries).unionByName(_scan_slices(sliced, group, order, carries))
+
+
+def _scan_whole(rows: DataFrame, group: Sequence[str], order: Sequence[str], carries: Mapping[str, Carry]) -> DataFrame:
     window = Window.partitionBy(*group).orderBy(*order)
     return rows.withColumns({name: carry.over(carry.value, window) for name, carry in carries.items()})
 

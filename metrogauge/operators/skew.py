@@ -5,27 +5,28 @@ downstream relies on its partitioning. A lookup in an aggregate meets neither co
 look for hot keys themselves.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.session import rows_per_task
 
-# A key outside the thousand largest holds less than a thousandth of the rows and is joined unsalted.
+# A key outside the thousand largest holds less than a thousandth of the rows and is handled unsplit.
 _MAX_HOT_KEYS = 1000
 _MAX_SHARDS = 4096
 
 
-def _key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with too many rows for one task and the ``_shards`` that each needs, or None if there are none.
 
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
-    """The largest keys among those with too many rows for one task, each followed by its row count."""
-    oversized = _key_sizes(rows, keys).where(f"_rows > {rows_per_task(rows.sparkSession)}")
-    return oversized.orderBy("_rows", ascending=False).take(_MAX_HOT_KEYS)
+    This runs a count over the key columns. The result is short and marked for broadcast.
+    """
+    spark = rows.sparkSession
+    shards = f"ceil(count(*) / {rows_per_task(spark)}) AS _shards"
+    oversized = rows.groupBy(*keys).agg(F.expr(shards)).where("_shards > 1")
+    largest = oversized.orderBy("_shards", ascending=False).limit(_MAX_HOT_KEYS).toArrow()
+    return F.broadcast(spark.createDataFrame(largest, oversized.schema)) if largest.num_rows else None
 
 
 def salted_join(
@@ -37,27 +38,27 @@ def salted_join(
     them the same way, and only that key's lookup rows are copied. Without hot keys this is a plain join.
     """
     hot = hot_keys(rows, keys)
-    if not hot:
+    if hot is None:
         return rows.join(lookup, list(keys), how)
 
-    spark = rows.sparkSession
-    limit = rows_per_task(spark)
-    counts = [(*key, min(math.ceil(size / limit), _MAX_SHARDS)) for *key, size in hot]
-    shards = F.broadcast(spark.createDataFrame(counts, _key_sizes(rows, keys).schema).toDF(*keys, "_shards"))
-
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(shards, list(keys), "left").withColumn("_salt", F.expr(salt)).drop("_shards")
+        return side.join(hot, list(keys), "left").withColumn("_salt", F.expr(salt)).drop("_shards")
 
-    dealt = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_shards, 1))")
-    copied = salted(lookup, "explode(sequence(0L, coalesce(_shards, 1) - 1))")
+    shards = f"least(coalesce(_shards, 1), {_MAX_SHARDS})"
+    dealt = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), {shards})")
+    copied = salted(lookup, f"explode(sequence(0L, {shards} - 1))")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def keep_keys(rows: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is in ``wanted``, a table of key columns that is cheap to read twice.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``salted_join`` for a ``lookup`` that is cheap to count. A short one is broadcast instead."""
+    if lookup.count() <= rows_per_task(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
 
-    A short list is broadcast, which filters the rows where they are read. A long one is shuffled.
-    """
-    if wanted.count() <= rows_per_task(rows.sparkSession):
-        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
-    return salted_join(rows, wanted, wanted.columns, spread_by, "left_semi")
+
+def keep_keys(rows: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is in ``wanted``, a table of key columns that is cheap to count."""
+    return lookup_join(rows, wanted, wanted.columns, spread_by, "left_semi")

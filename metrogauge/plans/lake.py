@@ -1,27 +1,22 @@
 """Loading wage CSVs into the Parquet lake. A partition is one metro's quarter, which is one file."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from metrogauge.functions.columns import columns, is_among
+from metrogauge.functions.file_names import WAGE_FILE_QUARTER, WAGE_FILE_YEAR, is_wage_file
 from metrogauge.functions.periods import QUARTER_SERIAL
 from metrogauge.operators.checks import report
 from metrogauge.operators.keyed import without_keys
 from metrogauge.operators.skew import keep_keys
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import materialize
+from metrogauge.sources import wage_files
 from metrogauge.sources.table import Table
-from metrogauge.sources.wage_files import (
-    FILE_KEY,
-    TOTAL_LEVEL,
-    TYPED_COLUMNS,
-    scan_wage_files,
-    unusable_wage_files,
-    wage_manifest,
-)
+from metrogauge.sources.wage_files import FILE_KEY, TOTAL_LEVEL, TYPED_COLUMNS
 
 logger = logging.getLogger(__name__)
 
@@ -44,65 +39,61 @@ def import_wage_rows(lake: Table, wage_rows: DataFrame) -> None:
 
 def replace_manifest(warehouse: Warehouse, files: DataFrame) -> int:
     """List the landed files in the manifest table and return their number."""
-    listed = warehouse.wage_manifest.overwrite(wage_manifest(files)).count()
+    listed = warehouse.wage_manifest.overwrite(wage_files.wage_manifest(files)).count()
     logger.info("The manifest lists %d wage files.", listed)
     return listed
 
 
 def load_lake(warehouse: Warehouse, files: DataFrame, force: bool = False) -> LakeLoad:
-    """Load the landed ``files`` whose partition is not in the lake yet; with ``force``, all of them.
-
-    A forced file replaces its partition whole. Files that give no rows change nothing and are recorded
-    in ``wage_problems``. The lake changes in one step, so a load that was stopped is simply run again.
-    """
+    """Replace the manifest with all landed ``files``, then ``load_files`` if it lists any."""
     listed = replace_manifest(warehouse, files)
     manifest = warehouse.wage_manifest.read()
     if not listed:
         return LakeLoad(manifest.selectExpr("*", "string(NULL) AS status"))
+    return load_files(warehouse, files, manifest, force)
 
-    lake = warehouse.wage_lake
-    pending = manifest if force else materialize(pending_files(manifest, lake))
-    quarters = _quarters_of(pending)
-    new_rows = lake.read().limit(0)
-    if quarters:
-        rows = scan_wage_files(_choose_files(files, pending, quarters))
-        new_rows = lake.replace_keys(rows) if force else lake.append(rows)
-
-    status = "CASE WHEN loaded THEN 'written' WHEN tried THEN 'failed' ELSE 'skipped' END AS status"
-    outcomes = materialize(
-        manifest.join(pending.selectExpr(*FILE_KEY, "true AS tried"), FILE_KEY, "left")
-        .join(new_rows.selectExpr(*FILE_KEY, "true AS loaded").distinct(), FILE_KEY, "left")
-        .selectExpr(*manifest.columns, status)
-    )
-    load = LakeLoad(outcomes, **dict(outcomes.groupBy("status").count().collect()))
-    logger.info("Wage files written: %d, skipped: %d, failed: %d.", load.written, load.skipped, load.failed)
-    if quarters:
-        failed = _choose_files(files, outcomes.where("status = 'failed'"), quarters)
-        problems = warehouse.wage_problems.replace_keys(unusable_wage_files(failed), also_remove=pending)
-        report(problems, "wage files that cannot be loaded")
-    return load
 
+def load_files(warehouse: Warehouse, files: DataFrame, manifest: DataFrame, force: bool = False) -> LakeLoad:
+    """Load the files of ``manifest`` whose partition is not in the lake yet; with ``force``, all of them.
 
-def pending_files(manifest: DataFrame, lake: Table) -> DataFrame:
-    """The ``manifest`` rows whose partition is absent. Only the key column of their quarters is read."""
-    stored = lake.read().where(is_among(QUARTER_SERIAL, _quarters_of(manifest)))
-    return without_keys(manifest, stored, FILE_KEY)
-
+    A forced file replaces its partition whole. Files that give no rows change nothing and are recorded
+    in ``wage_problems``. The lake changes in one step, so a load that was stopped is simply run again.
+    """
+    lake = warehouse.wage_lake
+    listed = _files_per_quarter(manifest)
+    pending = manifest if force else materialize(_absent_from(lake, manifest, listed))
+    due = listed if force else _files_per_quarter(pending)
 
-def _quarters_of(manifest: DataFrame) -> list[int]:
-    """The serial numbers of a manifest's quarters. Four-digit years keep the list short."""
-    return [serial for (serial,) in manifest.selectExpr(QUARTER_SERIAL).distinct().collect()]
+    # A filter on the name reaches the folder listing, so files of settled quarters are never opened.
+    recent = files.where(is_wage_file() & is_among(f"{WAGE_FILE_YEAR} * 4 + {WAGE_FILE_QUARTER}", due))
+    chosen = keep_keys(recent, pending.select("file_name"), ["file_name"])
+
+    refused = wage_files.misnamed_files(files).union(wage_files.unreadable_files(chosen))
+    failures = warehouse.wage_problems.replace_keys(refused, also_remove=pending).where(is_wage_file())
+    failed = report(failures, "wage files that cannot be loaded")
+    written, skipped = sum(due.values()) - failed, sum(listed.values()) - sum(due.values())
+    if written:
+        store = lake.replace_keys if force else lake.append
+        store(wage_files.scan_wage_files(chosen))
+    logger.info("Wage files written: %d, skipped: %d, failed: %d.", written, skipped, failed)
+
+    status = "CASE WHEN problem IS NOT NULL THEN 'failed' WHEN tried THEN 'written' ELSE 'skipped' END AS status"
+    outcomes = (
+        manifest.join(pending.selectExpr("file_name", "true AS tried"), "file_name", "left")
+        .join(failures, "file_name", "left")
+        .selectExpr(*manifest.columns, status)
+    )
+    return LakeLoad(outcomes, written, skipped, failed)
 
 
-def _choose_files(files: DataFrame, manifest: DataFrame, quarters: list[int]) -> DataFrame:
-    # A filter on the name reaches the folder listing, so files of settled quarters are never opened.
-    serial = "try_cast(substring(file_name, -10, 4) AS INT) * 4 + try_cast(substring(file_name, -5, 1) AS INT)"
-    return keep_keys(files.where(is_among(serial, quarters)), manifest.select("file_name"), ["file_name"])
+def _files_per_quarter(manifest: DataFrame) -> dict[int, int]:
+    """The number of files by the serial number of their quarter. Four-digit years keep it short."""
+    return dict(manifest.selectExpr(f"{QUARTER_SERIAL} AS serial").groupBy("serial").count().collect())
 
 
-def partition_totals(lake_rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Add to ``files`` their partition's number of ``lake_rows`` and its ``total_wages``."""
-    return files.join(partition_summary(lake_rows), FILE_KEY, "left").fillna(0, "lake_rows")
+def _absent_from(lake: Table, manifest: DataFrame, quarters: Iterable[int]) -> DataFrame:
+    """The ``manifest`` rows without a partition. Only the key column of the given quarters is read."""
+    return without_keys(manifest, lake.read().where(is_among(QUARTER_SERIAL, quarters)), FILE_KEY)
 
 
 def partition_summary(lake_rows: DataFrame) -> DataFrame:
@@ -111,16 +102,19 @@ def partition_summary(lake_rows: DataFrame) -> DataFrame:
     return lake_rows.groupBy(*FILE_KEY).agg(*columns("count(*) AS lake_rows", total))
 
 
+def with_partition_summary(manifest: DataFrame, lake_rows: DataFrame) -> DataFrame:
+    return manifest.join(partition_summary(lake_rows), FILE_KEY, "left").fillna(0, "lake_rows")
+
+
 def partition_changes(before: DataFrame, after: DataFrame, load: LakeLoad) -> DataFrame:
     """Every partition after a load, with its ``origin``: kept, replaced or added."""
     old_sizes = partition_summary(before).selectExpr(*FILE_KEY, "lake_rows AS rows_before")
     written = load.outcomes.where("status = 'written'").select(*FILE_KEY, "status")
-    origin = F.expr("CASE WHEN status IS NULL THEN 'kept' WHEN rows_before > 0 THEN 'replaced' ELSE 'added' END")
+    origin = "CASE WHEN status IS NULL THEN 'kept' WHEN rows_before > 0 THEN 'replaced' ELSE 'added' END AS origin"
     return (
         partition_summary(after)
         .join(old_sizes, FILE_KEY, "left")
         .join(written, FILE_KEY, "left")
         .fillna(0, "rows_before")
-        .withColumn("origin", origin)
-        .selectExpr(*FILE_KEY, "origin", "rows_before", "lake_rows AS rows_after", "total_wages")
+        .selectExpr(*FILE_KEY, origin, "rows_before", "lake_rows AS rows_after", "total_wages")
     )

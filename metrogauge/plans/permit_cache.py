@@ -5,7 +5,6 @@ served whole by one source: ``text``, ``sheet``, or ``cache`` for rows that were
 """
 
 import logging
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -13,9 +12,9 @@ from metrogauge.functions.columns import is_among
 from metrogauge.functions.file_names import (
     FIRST_REPORT_MONTH,
     FIRST_SHEET_MONTH,
-    PERMIT_REPORT,
-    PERMIT_SHEET,
-    month_in_path,
+    PERMIT_FILE_MONTH,
+    is_permit_report,
+    is_permit_sheet,
 )
 from metrogauge.functions.periods import YEAR_MONTH
 from metrogauge.metrics.permits import AREA_MONTH
@@ -29,8 +28,6 @@ from metrogauge.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
-_IS_SUPPORTED = f"month BETWEEN 1 AND 12 AND {YEAR_MONTH} >= {FIRST_REPORT_MONTH}"
-
 
 def cached_months(rows: DataFrame) -> list[int]:
     """The months that have rows, such as 201911. The calendar keeps the list short."""
@@ -39,7 +36,8 @@ def cached_months(rows: DataFrame) -> list[int]:
 
 def import_permit_rows(cache: Table, permit_rows: DataFrame) -> None:
     """Take over months that were converted elsewhere. Months already in the cache stay as they are."""
-    rows = permit_rows.where(_IS_SUPPORTED).where(~is_among(YEAR_MONTH, cached_months(cache.read())))
+    supported = permit_rows.where(f"month BETWEEN 1 AND 12 AND {YEAR_MONTH} >= {FIRST_REPORT_MONTH}")
+    rows = supported.where(~is_among(YEAR_MONTH, cached_months(cache.read())))
     origin = [] if "file_path" in rows.columns else ["'' AS file_path"]
     cache.append(rows.selectExpr("*", "'cache' AS source", *origin))
 
@@ -58,9 +56,10 @@ def load_permits(
     Files of the wrong era are ignored. Malformed records and sheets are recorded in ``permit_problems``.
     """
     cache = warehouse.permit_cache
-    settled = [] if force else cached_months(cache.read())
-    lines = _files_of(report_lines, PERMIT_REPORT, f"{YEAR_MONTH} < {FIRST_SHEET_MONTH}", settled)
-    cells = _files_of(sheet_cells, PERMIT_SHEET, f"{YEAR_MONTH} >= {FIRST_SHEET_MONTH}", settled)
+    is_due = ~is_among(PERMIT_FILE_MONTH, [] if force else cached_months(cache.read()))
+    report_era = f"{PERMIT_FILE_MONTH} BETWEEN {FIRST_REPORT_MONTH} AND {FIRST_SHEET_MONTH - 1}"
+    lines = report_lines.where(is_permit_report() & is_due).where(report_era)
+    cells = sheet_cells.where(is_permit_sheet() & is_due).where(f"{PERMIT_FILE_MONTH} >= {FIRST_SHEET_MONTH}")
     files = lines.select("file_path").union(cells.select("file_path"))
     if files.isEmpty():
         return []
@@ -84,13 +83,8 @@ def load_permits(
     return months
 
 
-def _files_of(rows: DataFrame, pattern: str, era: str, settled: Iterable[int]) -> DataFrame:
-    dated = rows.withColumns(month_in_path(pattern)).where(f"{_IS_SUPPORTED} AND {era}")
-    return dated.where(~is_among(YEAR_MONTH, settled)).drop("year", "month")
-
-
 def _numeric_codes(rows: DataFrame) -> DataFrame:
-    codes = [rf"try_cast(IF({name} RLIKE r'\A[0-9]+\z', {name}, NULL) AS BIGINT) AS {name}" for name in ("csa", "cbsa")]
+    codes = [f"IF({code} RLIKE '[^0-9]', NULL, try_cast({code} AS BIGINT)) AS {code}" for code in ("csa", "cbsa")]
     return rows.selectExpr("* EXCEPT (csa, cbsa)", "line_no AS row_no", *codes)
 
 

@@ -41,7 +41,7 @@ def lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     lake.import_wage_rows(warehouse.wage_lake, data["wage_rows"])
     load = lake.load_lake(warehouse, data["wage_files"])
-    files = lake.partition_totals(warehouse.wage_lake.read(), load.outcomes)
+    files = lake.with_partition_summary(load.outcomes, warehouse.wage_lake.read())
     return files.select("file_name", *FILE_KEY, "status", "lake_rows", "total_wages")
 
 

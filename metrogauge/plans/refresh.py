@@ -83,12 +83,12 @@ def refresh(
     sources are not read and nothing is written.
     """
     stored = store.read()
-    missing = materialize(missing_keys(study, stored))
-    if not force and missing.isEmpty():
-        nobody = replace(study, metros=study.metros.limit(0))
-        return Refresh(requested_slice(stored, study), measure.detail(nobody, source_rows), missing, nobody.metros)
-
+    missing = missing_keys(study, stored)
     stale = study.metros if force else materialize(study.metros.join(missing, "code", "left_semi"))
+    if stale.isEmpty():
+        no_detail = measure.detail(study, source_rows).limit(0)
+        return Refresh(requested_slice(stored, study), no_detail, missing, stale)
+
     detail, annual = measure.build(replace(study, metros=stale), measure.rows_of(source_rows, stale))
     if recompute_growth:
         history = stored.join(stale, "code", "left_semi")

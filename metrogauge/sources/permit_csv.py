@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrogauge.functions.file_names import PERMIT_CSV, PERMIT_REPORT, month_in_path
+from metrogauge.functions.file_names import is_permit_report
 from metrogauge.functions.text import csv_records, whole_number
 from metrogauge.operators.checks import DataError, guard, report
 from metrogauge.session import materialize
@@ -21,6 +21,9 @@ from metrogauge.sources.permit_sheets import COLUMN_NAMES, REQUIRED_COLUMNS
 
 _ORIGIN_COLUMNS = ("source_file", "source_row")
 
+# Either layout of paths. The groups are the year and the month.
+_MONTHLY_CSV = r"(?:\A|/)(?:CBSA_|year=)([0-9]{1,4})(?:_|/month=)([0-9]{1,2})(?:/[^/]+)?\.csv\z"
+
 # The most columns that Spark's CSV reader accepts by default.
 _MAX_COLUMNS = 20_480
 
@@ -47,7 +50,7 @@ def convert_reports(lines: DataFrame, folder: str) -> DataFrame:
 
     Malformed records are logged and left out.
     """
-    records = materialize(report_records(lines.where(F.col("file_path").rlike(PERMIT_REPORT))))
+    records = materialize(report_records(lines.where(is_permit_report())))
     report(rejected_records(records), "malformed permit records")
     rows = report_rows(records)
     titles = {name: title for title, name in COLUMN_NAMES.items()}
@@ -100,8 +103,9 @@ def read_permit_csvs(spark: SparkSession, folder: str) -> DataFrame:
     ``file_path`` and ``row_no`` are the row's recorded origin, or else its place in the CSV itself.
     Reading a file that lacks a required column fails the job.
     """
-    files = read_csv_texts(spark, folder).where(F.col("file_path").rlike(PERMIT_CSV))
-    files = files.withColumns(month_in_path(PERMIT_CSV))
+    year, month = (F.regexp_extract("file_path", _MONTHLY_CSV, group).try_cast("bigint") for group in (1, 2))
+    files = read_csv_texts(spark, folder).where(F.col("file_path").rlike(_MONTHLY_CSV))
+    files = files.withColumns({"year": year, "month": month})
     keys = ["file_path", "year", "month"]
     blocks = guard(
         record_blocks(files, keys, csv_records("csv_text")),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.functions.file_names import PERMIT_REPORT, month_in_path
+from metrogauge.functions.file_names import is_permit_report, permit_file_period
 from metrogauge.functions.text import strip
 from metrogauge.operators.ordered import following, max_before, scan
 from metrogauge.session import rows_per_task
@@ -18,14 +18,10 @@ DATA_START = 50
 COUNT_COLUMNS = ("total", "units_1", "units_2", "units_3_4", "units_5_plus", "structures_5_plus")
 
 _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-
-# What a sound record looks like, in the order of the checks: reason, column, pattern.
-_CHECKS = (
-    ("code_tokens", "code_text", r"\A\S++\s++\S++\z"),
-    ("data_tokens", "data_text", r"\A(?:\S++\s++){6}\S++\z"),
-    ("not_numeric", "data_text", rf"\A(?:{_DECIMAL}\s++){{6}}{_DECIMAL}\z"),
-    ("not_integer", "data_text", r"\A(?:[0-9]{1,18}+\s++){6}"),
-)
+_HAS_TWO_CODES = r"code_text RLIKE r'\A\S++\s++\S++\z'"
+_HAS_SEVEN_TOKENS = r"data_text RLIKE r'\A(?:\S++\s++){6}\S++\z'"
+_HAS_SEVEN_NUMBERS = rf"data_text RLIKE r'\A(?:{_DECIMAL}\s++){{6}}{_DECIMAL}\z'"
+_IS_SOUND = rf"({_HAS_TWO_CODES} AND data_text RLIKE r'\A(?:[0-9]{{1,18}}+\s++){{6}}{_DECIMAL}\z')"
 
 
 def _opens_record(line: str) -> str:
@@ -64,22 +60,21 @@ def report_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _reject_reason() -> Column:
-    cases = " ".join(f"WHEN NOT {name} RLIKE r'{pattern}' THEN '{reason}'" for reason, name, pattern in _CHECKS)
-    return F.expr(f"CASE {cases} END")
-
-
 def rejected_records(records: DataFrame) -> DataFrame:
     """The malformed ``report_records``, each with the ``reason`` of the first check it fails."""
-    return records.withColumn("reason", _reject_reason()).where("reason IS NOT NULL")
+    reason = f"""CASE WHEN NOT {_HAS_TWO_CODES} THEN 'code_tokens'
+                      WHEN NOT {_HAS_SEVEN_TOKENS} THEN 'data_tokens'
+                      WHEN NOT {_HAS_SEVEN_NUMBERS} THEN 'not_numeric'
+                      ELSE 'not_integer' END AS reason"""
+    return records.where(f"NOT {_IS_SOUND}").selectExpr("*", reason)
 
 
 def report_rows(records: DataFrame) -> DataFrame:
     """The sound ``report_records`` of well-named files as typed rows. The two codes stay text."""
-    sound = records.where(F.col("file_path").rlike(PERMIT_REPORT) & F.isnull(_reject_reason()))
+    sound = records.where(is_permit_report()).where(_IS_SOUND)
     tokens = {"codes": F.split("code_text", r"\s+"), "numbers": F.split("data_text", r"\s+")}
     counts = [f"try_cast(get(numbers, {i}) AS BIGINT) AS {name}" for i, name in enumerate(COUNT_COLUMNS)]
-    return sound.withColumns({**month_in_path(PERMIT_REPORT), **tokens}).selectExpr(
+    return sound.withColumns({**permit_file_period(), **tokens}).selectExpr(
         "file_path",
         "line_no",
         "year",

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.functions.file_names import PERMIT_SHEET, month_in_path
+from metrogauge.functions.file_names import is_permit_sheet, permit_file_period
 from metrogauge.functions.text import empty_to_null, strip, whole_number
 from metrogauge.operators.keyed import first_per_key
-from metrogauge.operators.skew import salted_join
+from metrogauge.operators.skew import lookup_join
 from metrogauge.sources.headers import bound_fields, missing_names, positions
 
 REQUIRED_COLUMNS = ("CBSA", "Name", "Total")
@@ -39,7 +39,9 @@ def sheet_headers(cells: DataFrame) -> DataFrame:
     The header is the first row with a cell CSA or CBSA. Blank titles become ``nan``, and repeats of a
     title ``X`` become ``X_year_to_date``, ``X_year_to_date_2`` and so on.
     """
-    is_labelled = r"exists(cells, cell -> cell RLIKE r'\A\s*+(?i:CB?SA)\s*+\z') IS TRUE"
+    # One search over the whole row spares most rows the search in each cell.
+    is_labelled = r"""concat_ws('', cells) RLIKE '(?i)CB?SA'
+                      AND exists(cells, cell -> cell RLIKE r'(?i)\A\s*+CB?SA\s*+\z') IS TRUE"""
     candidates = cells.selectExpr("file_path", "row_no AS header_row", f"{is_labelled} AS by_label", "cells")
     candidates = candidates.where(f"by_label OR header_row = {FALLBACK_HEADER_ROW}")
     headers = first_per_key(candidates, ["file_path"], ["NOT by_label", "header_row"])
@@ -68,8 +70,8 @@ def missing_sheet_columns(cells: DataFrame, headers: DataFrame) -> DataFrame:
 
 def usable_headers(headers: DataFrame) -> DataFrame:
     """The ``sheet_headers`` of well-named sheets with all required columns, with ``year`` and ``month``."""
-    is_usable = F.col("file_path").rlike(PERMIT_SHEET) & (F.size(missing_names("names", REQUIRED_COLUMNS)) == 0)
-    return headers.where(is_usable).withColumns(month_in_path(PERMIT_SHEET))
+    is_complete = F.size(missing_names("names", REQUIRED_COLUMNS)) == 0
+    return headers.where(is_permit_sheet() & is_complete).withColumns(permit_file_period())
 
 
 def rows_below_header(cells: DataFrame, headers: DataFrame, titles: list[str]) -> DataFrame:
@@ -77,7 +79,7 @@ def rows_below_header(cells: DataFrame, headers: DataFrame, titles: list[str]) -
     layouts = usable_headers(headers).select(
         "file_path", "header_row", "year", "month", positions("names", titles).alias("positions")
     )
-    return salted_join(cells, layouts, ["file_path"], ["row_no"]).where("row_no > header_row")
+    return lookup_join(cells, layouts, ["file_path"], ["row_no"]).where("row_no > header_row")
 
 
 def typed_cells(cells: str) -> list[Column]:
@@ -88,12 +90,15 @@ def typed_cells(cells: str) -> list[Column]:
             return empty_to_null(cell)
         if name == "coverage_pct":
             return F.expr(f"nanvl(try_cast(nullif({cell}, '') AS DOUBLE), NULL)")
-        return whole_number(strip(cell))
+        return whole_number(cell, allow_padding=True)
 
     return [parse(name, cell).alias(name) for name, cell in bound_fields(COLUMN_NAMES.values(), cells).items()]
 
 
 def sheet_rows(cells: DataFrame, headers: DataFrame) -> DataFrame:
-    """All rows below the header of each usable sheet as typed rows, blank ones and footnotes included."""
+    """All rows below the header of each usable sheet as typed rows, blank ones and footnotes included.
+
+    ``headers`` is read twice, so pass ``sheet_headers`` materialized.
+    """
     rows = rows_below_header(cells, headers, list(COLUMN_NAMES))
     return rows.select("file_path", "row_no", "year", "month", *typed_cells("cells"))

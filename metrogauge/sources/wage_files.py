@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.functions.file_names import WAGE_FILE, metro_code, number_in_name
+from metrogauge.functions.file_names import WAGE_FILE_QUARTER, WAGE_FILE_YEAR, is_wage_file, metro_code
 from metrogauge.functions.text import csv_fields, empty_to_null, split_lines, whole_number
 from metrogauge.sources.headers import block_rows, bound_fields, missing_names, positions, record_blocks
 
@@ -36,16 +36,13 @@ INDUSTRY_LEVEL = 48
 PRIVATE_OWNERSHIP = 5
 IS_WITHHELD = "(disclosure_code <=> 'N')"
 
+_EMPTY_LINES = r"(?:\r?\n)*+"
+
 
 def _well_named(files: DataFrame) -> DataFrame:
-    named = files.where(F.col("file_name").rlike(WAGE_FILE))
-    return named.withColumn("area_id", F.substring_index("file_name", "_", 1)).withColumns(
-        {
-            "cbsa_code": metro_code("area_id"),
-            "year": number_in_name("file_name", WAGE_FILE, 2),
-            "quarter": number_in_name("file_name", WAGE_FILE, 3),
-        }
-    )
+    named = files.where(is_wage_file()).selectExpr("*", "substring_index(file_name, '_', 1) AS area_id")
+    key = {"cbsa_code": metro_code("area_id"), "year": F.expr(WAGE_FILE_YEAR), "quarter": F.expr(WAGE_FILE_QUARTER)}
+    return named.withColumns(key)
 
 
 def wage_manifest(files: DataFrame) -> DataFrame:
@@ -74,29 +71,27 @@ def scan_wage_files(files: DataFrame) -> DataFrame:
     return rows.select(*FILE_KEY, "row_no", *typed, others)
 
 
-def _non_empty_lines() -> Column:
-    return F.array_remove(split_lines("csv_text"), "")
-
-
-def _missing_columns(lines: Column) -> Column:
-    return missing_names(csv_fields(F.get(lines, 0)), REQUIRED_COLUMNS)
+def _missing_columns() -> Column:
+    header = F.regexp_extract("csv_text", rf"\A{_EMPTY_LINES}([^\n]*?)(?:\r?\n|\z)", 1)
+    return missing_names(csv_fields(header), REQUIRED_COLUMNS)
 
 
 def missing_wage_columns(files: DataFrame) -> DataFrame:
     """``file_name`` and ``missing_column`` for every required column that a well-named file lacks."""
-    missing = F.explode(_missing_columns(_non_empty_lines())).alias("missing_column")
-    return _well_named(files).select("file_name", missing)
+    return files.where(is_wage_file()).select("file_name", F.explode(_missing_columns()).alias("missing_column"))
+
+
+def misnamed_files(files: DataFrame) -> DataFrame:
+    """``file_name`` and ``problem`` of the files that ``wage_manifest`` leaves out."""
+    return files.where(~is_wage_file()).selectExpr("file_name", "'bad_name' AS problem")
 
 
-def unusable_wage_files(files: DataFrame) -> DataFrame:
-    """``file_name`` and ``problem`` of the files that give no rows in ``scan_wage_files``."""
-    lines = F.col("lines")
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """``file_name`` and ``problem`` of the well-named files that give no rows in ``scan_wage_files``."""
+    text = F.col("csv_text")
     problem = (
-        F.when(~F.col("file_name").rlike(WAGE_FILE), "bad_name")
-        .when(F.size(lines) == 0, "empty")
-        .when(F.size(_missing_columns(lines)) > 0, "missing_columns")
-        .when(F.size(lines) == 1, "header_only")
+        F.when(text.rlike(rf"\A{_EMPTY_LINES}\z"), "empty")
+        .when(F.size(_missing_columns()) > 0, "missing_columns")
+        .when(text.rlike(rf"\A{_EMPTY_LINES}[^\n]*+{_EMPTY_LINES}\z"), "header_only")
     )
-    # Exploding stands in for a filter, which would split the text once more for each test.
-    found = F.explode(F.array_compact(F.array(problem))).alias("problem")
-    return files.select("file_name", _non_empty_lines().alias("lines")).select("file_name", found)
+    return files.where(is_wage_file()).select("file_name", problem.alias("problem")).where("problem IS NOT NULL")

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from metrogauge.functions.columns import columns
-from metrogauge.operators.skew import keep_keys
 from metrogauge.plans.corrections import METRO_MONTH
-from metrogauge.plans.lake import pending_files
+from metrogauge.plans.lake import load_files
 from metrogauge.plans.warehouse import Warehouse
-from metrogauge.session import concurrently, materialize
-from metrogauge.sources.wage_files import scan_wage_files, unusable_wage_files, wage_manifest
+from metrogauge.sources.wage_files import wage_manifest
 from metrogauge.streaming.runner import Schedule
 
 
@@ -18,17 +16,7 @@ def ingest_wage_files(warehouse: Warehouse, files: DataFrame, schedule: Schedule
 
     A file whose partition is already there is skipped, so a batch that runs twice adds nothing twice.
     """
-    lake = warehouse.wage_lake
-
-    def add_rows(batch: DataFrame) -> None:
-        pending = materialize(pending_files(wage_manifest(batch), lake).select("file_name"))
-        lake.append(scan_wage_files(keep_keys(batch, pending, ["file_name"])))
-
-    def store(batch: DataFrame) -> None:
-        refused = unusable_wage_files(batch)
-        concurrently(batch.sparkSession, lambda: add_rows(batch), lambda: warehouse.wage_problems.replace_keys(refused))
-
-    return schedule.start(files.select("file_name", "csv_text"), store)
+    return schedule.start(files, lambda batch: load_files(warehouse, batch, wage_manifest(batch)))
 
 
 def latest_corrections(staged: DataFrame) -> DataFrame:
