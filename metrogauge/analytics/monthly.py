@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from metrogauge.functions.arithmetic import sorted_median
 from metrogauge.functions.periods import MONTH_SERIAL
-
-_MONTH = ["code", "year", "month"]
+from metrogauge.operators.panel import METRO_MONTH
 
 
 def _months_around(first: int, last: int) -> str:
@@ -20,7 +19,7 @@ def _months_around(first: int, last: int) -> str:
 
 
 def _numbered(monthly_permits: DataFrame) -> DataFrame:
-    return monthly_permits.selectExpr(*_MONTH, "total_permits", f"{MONTH_SERIAL} AS serial")
+    return monthly_permits.selectExpr(*METRO_MONTH, "total_permits", f"{MONTH_SERIAL} AS serial")
 
 
 def rolling_totals(monthly_permits: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def rolling_totals(monthly_permits: DataFrame) -> DataFrame:
             f"max(trailing_permits) {_months_around(-12, -12)} AS year_ago",
         )
         .selectExpr(
-            *_MONTH,
+            *METRO_MONTH,
             "months_reported",
             "trailing_permits",
             "peak_permits",
@@ -60,10 +59,10 @@ def seasonal_adjustment(monthly_permits: DataFrame) -> DataFrame:
     typical = f"IF(count_if(month_ratio IS NULL) {per_metro} = 0, avg(month_ratio) {per_metro}, NULL)"
     return (
         _numbered(monthly_permits)
-        .selectExpr(*_MONTH, "total_permits", f"{trend} AS trend")
+        .selectExpr(*METRO_MONTH, "total_permits", f"{trend} AS trend")
         .selectExpr("*", f"avg({ratio}) OVER (PARTITION BY code, month) AS month_ratio")
         .selectExpr("*", f"{typical} AS typical")
-        .selectExpr(*_MONTH, "total_permits", "trend", "IF(typical > 0, month_ratio / typical, NULL) AS seasonal_factor")
+        .selectExpr(*METRO_MONTH, "total_permits", "trend", "IF(typical > 0, month_ratio / typical, NULL) AS seasonal_factor")
         .selectExpr("*", "IF(seasonal_factor > 0, total_permits / seasonal_factor, NULL) AS adjusted_permits")
     )
 
@@ -88,5 +87,5 @@ def outlier_months(monthly_permits: DataFrame, reach: int = 6, threshold: float
         .withColumn("neighbour_median", sorted_median("neighbours"))
         .selectExpr("*", deviations)
         .withColumn("neighbour_mad", sorted_median("deviations"))
-        .selectExpr(*_MONTH, "total_permits", "neighbour_median", "neighbour_mad", flagged)
+        .selectExpr(*METRO_MONTH, "total_permits", "neighbour_median", "neighbour_mad", flagged)
     )

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from metrogauge.defaults import MONTHS, QUARTERS
 from metrogauge.functions.columns import columns
-from metrogauge.metrics.permits import AREA_MONTH
+from metrogauge.metrics.permits import AREA_MONTH, SIZE_CLASSES
 from metrogauge.operators.keyed import first_per_key
 from metrogauge.operators.panel import METRO_YEAR, yearly_totals
 from metrogauge.sources.wage_files import TOTAL_LEVEL
 
-SIZE_CLASSES = ["units_1", "units_2", "units_3_4", "units_5_plus"]
 _MONTHLY_JOBS = ["month1_emplvl", "month2_emplvl", "month3_emplvl"]
 
 

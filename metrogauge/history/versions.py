@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from metrogauge.metrics.requests import requested_metros
 from metrogauge.operators.keyed import last_per_key
 from metrogauge.operators.ordered import following, max_before, previous, scan, sum_before
-from metrogauge.operators.panel import METRO_YEAR
-from metrogauge.plans.corrections import METRO_MONTH
+from metrogauge.operators.panel import METRO_MONTH, METRO_YEAR
 from metrogauge.session import materialize
 
 

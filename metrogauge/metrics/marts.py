@@ -69,6 +69,36 @@ def cumulative_metrics(annual_wages: DataFrame, annual_permits: DataFrame, base_
     return indexed.withColumn("structural_gap", divide("cumul_wage_index", "cumul_permit_index"))
 
 
+def _shared_periods(panel: DataFrame) -> DataFrame:
+    """Per panel row, the periods ``shared`` with the year before, and their totals ``now`` and ``before``."""
+    in_order = "OVER (PARTITION BY code ORDER BY year)"
+    earlier = f"IF(lag(year) {in_order} = year - 1, lag(totals) {in_order}, array()) AS earlier"
+    pairs = "filter(arrays_zip(totals, earlier), pair -> pair.totals IS NOT NULL AND pair.earlier IS NOT NULL) AS pairs"
+    return (
+        panel.selectExpr(*METRO_YEAR, "periods.total AS totals")
+        .selectExpr("*", earlier)
+        .selectExpr(*METRO_YEAR, pairs)
+        .selectExpr(
+            *METRO_YEAR,
+            "bigint(size(pairs)) AS shared",
+            "aggregate(pairs, 0L, (so_far, pair) -> so_far + pair.totals) AS now",
+            "aggregate(pairs, 0L, (so_far, pair) -> so_far + pair.earlier) AS before",
+        )
+    )
+
+
+def like_for_like_pressure(wage_panel: DataFrame, permit_panel: DataFrame, prices: PriceIndex) -> DataFrame:
+    """Zoning pressure over only those quarters and months that have a total in both years.
+
+    In the annual mart a missing file looks like a fall followed by a boom. Here it drops out of both sides.
+    """
+    wage_index = divide(prices.restate("now"), prices.restate("before", "year - 1")).alias("wage_index")
+    permit_index = divide("now", "before").alias("permit_index")
+    wages = _shared_periods(wage_panel).select(*METRO_YEAR, F.expr("shared AS shared_quarters"), wage_index)
+    permits = _shared_periods(permit_panel).select(*METRO_YEAR, F.expr("shared AS shared_months"), permit_index)
+    return wages.join(permits, METRO_YEAR).withColumn("zoning_pressure", divide("wage_index", "permit_index"))
+
+
 def quarterly_pressure(quarterly_wages: DataFrame, monthly_permits: DataFrame, prices: PriceIndex) -> DataFrame:
     """Zoning pressure against the same quarter a year earlier, which cancels the season.
 

@@ -64,6 +64,12 @@ def quarterly_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.quarterly_pressure(quarterly_wages(spark, data_dir), monthly_permits(spark, data_dir), prices)
 
 
+def like_for_like_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zoning pressure of every metro and year without the swings that missing quarters and months cause."""
+    data = Dataset(spark, data_dir)
+    return marts.like_for_like_pressure(wage_panel(data), permit_panel(data), data.prices())
+
+
 def wage_growth_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real wage growth by code and by area name, showing where namesakes distort the latter."""
     data = Dataset(spark, data_dir)

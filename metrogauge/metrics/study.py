@@ -19,6 +19,8 @@ class Study:
     quarters: Sequence[int] = QUARTERS
     base_year: int = BASE_YEAR
     prices: PriceIndex = field(default_factory=PriceIndex)
+    # Whether a quarter without a wage total is an error rather than a gap.
+    strict: bool = False
 
 
 class Series(NamedTuple):

@@ -52,10 +52,10 @@ def annual_wages(panel: DataFrame, prices: PriceIndex) -> DataFrame:
     return with_wage_growth(nominal.withColumn("real_total_wages", prices.restate("total_wages")))
 
 
-def build_wages(study: Study, wage_rows: DataFrame, strict: bool = False) -> Series:
+def build_wages(study: Study, wage_rows: DataFrame) -> Series:
     """Quarterly and annual wages from one pass over the rows. Quarters without a total are logged."""
     panel = materialize(wage_panel(study, wage_rows))
-    quarters = quarterly_wages(panel, strict)
+    quarters = quarterly_wages(panel, study.strict)
     report(missing_quarters(quarters), "quarters without a wage total")
     return Series(quarters, annual_wages(panel, study.prices))
 

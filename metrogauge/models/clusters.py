@@ -36,7 +36,9 @@ def cluster_paths(paths: DataFrame, clusters: int = 4, starts: int = 6) -> DataF
     if points.isEmpty():
         return points.selectExpr("code", "final_gap", "0L AS cluster_no", "0D AS distance")
 
-    fits = [partial(KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit, points) for seed in range(starts)]
+    # Only the row solver copes with fewer different paths than clusters.
+    searches = [KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, solver="row") for seed in range(starts)]
+    fits = [partial(search.fit, points) for search in searches]
     model = min(concurrently(points.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
     wages, permits = np.hsplit(np.array(model.clusterCenters()), 2)
     numbers = ", ".join(f"{number}L" for number in np.argsort(np.argsort(wages[:, -1] - permits[:, -1])))

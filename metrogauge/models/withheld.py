@@ -2,78 +2,99 @@
 
 Establishments are never withheld, and a series' wages per establishment move closely with those of all
 metros. An estimate is therefore the establishments, times the general level of that quarter, times the
-series' own ``standing`` against that level in its nearest disclosed quarters. All terms are logarithms.
+series' own ``standing`` against that level in its nearest disclosed year. All terms are logarithms.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.analytics.industries import SERIES
+from metrogauge.defaults import QUARTERS
 from metrogauge.functions.columns import columns
 from metrogauge.operators.keyed import first_per_key
-from metrogauge.sources.wage_files import (
-    FILE_KEY,
-    INDUSTRY_LEVEL,
-    IS_WITHHELD,
-    SECTOR_LEVEL,
-    SERIES_KEY,
-    TOTAL_LEVEL,
-)
+from metrogauge.operators.panel import first_per_period
+from metrogauge.operators.skew import lookup_join
+from metrogauge.session import materialize
+from metrogauge.sources.wage_files import FILE_KEY, INDUSTRY_LEVEL, IS_WITHHELD, SECTOR_LEVEL, SERIES_KEY, TOTAL_LEVEL
 
 
-def _general_levels(wage_rows: DataFrame) -> DataFrame:
-    """Per quarter: the metros' ``usual`` wages per establishment, and how far the quarter's ``level`` is off.
+def estimate_withheld(wage_rows: DataFrame, test_year: int | None = None) -> DataFrame:
+    """``estimated_wages`` for every withheld sector and industry row.
 
-    Each metro is measured against its own mean, so a missing file does not shift the level.
+    With a ``test_year``, their wages from that year on are hidden from the model, and that year's disclosed
+    rows are estimated too and returned with their ``actual_wages``. A series that was never disclosed takes
+    the standing of its industry in other metros.
     """
-    totals = wage_rows.where(f"agglvl_code = {TOTAL_LEVEL}").selectExpr("*", "ln(total_qtrly_wages) - ln(qtrly_estabs) AS pay")
+    is_visible, is_tested = "true", "false"
+    if test_year is not None:
+        is_visible, is_tested = f"year < {test_year:d}", f"year = {test_year:d}"
+    years = materialize(_series_years(wage_rows, is_visible))
+    industries = materialize(years.groupBy(*SERIES_KEY).agg(F.expr("avg(standing) AS industry_standing")))
+
+    wanted = years.where(" OR ".join([is_tested, *[f"withheld_{q}" for q in QUARTERS]]))
+    quarters = ", ".join(f"excess + {q}, withheld_{q}, wages_{q}, estabs_{q}, level_{q}" for q in QUARTERS)
+    estimate = "exp(coalesce(ln(estabs), nearest_size, 0) + level + coalesce(nearest_standing, industry_standing, usual))"
     return (
-        first_per_key(totals, FILE_KEY, ["row_no"], ["pay"])
-        .selectExpr("*", "avg(pay) OVER (PARTITION BY cbsa_code) AS own_mean")
-        .groupBy("year", "quarter")
-        .agg(*columns("avg(pay - own_mean) AS level", "avg(own_mean) AS usual"))
+        lookup_join(wanted, industries, SERIES_KEY, ["cbsa_code"])
+        .selectExpr("*", f"stack({len(QUARTERS)}, {quarters}) AS (quarter, withheld, actual_wages, estabs, level)")
+        .where(f"withheld OR ({is_tested} AND actual_wages IS NOT NULL)")
+        .selectExpr(*FILE_KEY, *SERIES_KEY, "withheld", "actual_wages", f"{estimate} AS estimated_wages")
     )
 
 
-def estimate_withheld(wage_rows: DataFrame, test_year: int | None = None) -> DataFrame:
-    """``estimated_wages`` for every withheld sector and industry row.
+def _general_levels(wage_rows: DataFrame) -> DataFrame:
+    """Per year: the metros' ``usual`` wages per establishment, and how far each quarter's level is off them.
 
-    With a ``test_year``, their wages from that year on are hidden from the model, and that year's disclosed
-    rows are estimated too and returned with their ``actual_wages``. A series that was never disclosed takes
-    the standing of its industry in other metros.
+    Each metro is measured against its own mean, so a missing file does not shift a level.
     """
-    rows = wage_rows.where(
-        f"agglvl_code IN ({SECTOR_LEVEL}, {INDUSTRY_LEVEL}) AND own_code IS NOT NULL AND industry_code IS NOT NULL"
-    ).selectExpr(
-        *FILE_KEY,
-        *SERIES_KEY,
-        "row_no",
-        "qtrly_estabs",
-        f"{IS_WITHHELD} AS withheld",
-        f"IF(NOT {IS_WITHHELD} AND total_qtrly_wages > 0, total_qtrly_wages, NULL) AS actual_wages",
+    totals = wage_rows.where(f"agglvl_code = {TOTAL_LEVEL}")
+    pay = totals.selectExpr("*", "ln(total_qtrly_wages) - ln(qtrly_estabs) AS pay")
+    levels = [f"avg(IF(quarter = {q}, pay - own_mean, NULL)) AS level_{q}" for q in QUARTERS]
+    return (
+        first_per_key(pay, FILE_KEY, ["row_no"], ["pay"])
+        .selectExpr("*", "avg(pay) OVER (PARTITION BY cbsa_code) AS own_mean")
+        .groupBy("year")
+        .agg(*columns("avg(own_mean) AS usual", *levels))
     )
-    is_visible, is_tested = ("true", "false") if test_year is None else (f"year < {test_year:d}", f"year = {test_year:d}")
-    # One row per calendar quarter, whatever the number of metros.
-    levels = F.broadcast(_general_levels(wage_rows))
 
-    def with_standing(quarters: DataFrame) -> DataFrame:
-        standing = f"IF({is_visible}, ln(actual_wages) - ln(qtrly_estabs) - level, NULL) AS standing"
-        return quarters.join(levels, ["year", "quarter"], "left").fillna(0.0, ["level", "usual"]).selectExpr("*", standing)
 
-    def nearest(value: str) -> str:
-        """The mean of the series' closest known values before and after a quarter."""
-        in_order = f"IGNORE NULLS OVER (PARTITION BY {', '.join(SERIES)} ORDER BY year, quarter)"
-        before, after = f"lag({value}) {in_order}", f"lead({value}) {in_order}"
-        return f"coalesce(({before} + {after}) / 2, {before}, {after})"
+def _mean_of_quarters(term: str) -> str:
+    """SQL for the mean of the non-null values that ``term`` takes when ``{q}`` stands for each quarter."""
+    terms = [term.format(q=q) for q in QUARTERS]
+    total = " + ".join(f"coalesce({value}, 0)" for value in terms)
+    count = " + ".join(f"int(({value}) IS NOT NULL)" for value in terms)
+    return f"try_divide({total}, {count})"
 
-    industries = with_standing(rows).groupBy(*SERIES_KEY).agg(F.expr("avg(standing) AS industry_standing"))
-    series = with_standing(first_per_key(rows, [*FILE_KEY, *SERIES_KEY], ["row_no"])).selectExpr(
-        "*", f"{nearest('standing')} AS own_standing", f"{nearest('qtrly_estabs')} AS nearby_estabs"
+
+def _nearest(name: str) -> str:
+    """SQL for a year's own value, or else the mean of the series' closest values before and after it."""
+    in_order = f"IGNORE NULLS OVER (PARTITION BY {', '.join(SERIES)} ORDER BY year, excess)"
+    before, after = f"lag({name}) {in_order}", f"lead({name}) {in_order}"
+    return f"coalesce({name}, ({before} + {after}) / 2, {before}, {after}) AS nearest_{name}"
+
+
+def _series_years(wage_rows: DataFrame, is_visible: str) -> DataFrame:
+    """One row per series and year with its quarters side by side, its ``standing`` and its ``size``."""
+    rows = wage_rows.where(f"agglvl_code IN ({SECTOR_LEVEL}, {INDUSTRY_LEVEL})").dropna(subset=SERIES_KEY)
+    # A misnumbered quarter still needs its estimate. Its excess over 1 to 4 gives it a row of its own.
+    quarters = rows.selectExpr(
+        *SERIES,
+        "year",
+        "pmod(quarter - 1, 4) + 1 AS period",
+        "quarter - period AS excess",
+        "row_no",
+        "qtrly_estabs AS estabs",
+        f"{IS_WITHHELD} AS withheld",
+        f"IF(NOT {IS_WITHHELD} AND total_qtrly_wages > 0, total_qtrly_wages, NULL) AS wages",
     )
-    size = "coalesce(ln(qtrly_estabs), ln(nearby_estabs), 0)"
-    estimate = f"exp({size} + level + coalesce(own_standing, industry_standing, usual)) AS estimated_wages"
+    # One row per year, whatever the number of metros.
+    levels = F.broadcast(_general_levels(wage_rows))
+    standing = _mean_of_quarters("ln(wages_{q}) - ln(estabs_{q}) - level_{q}")
+    size = _mean_of_quarters("ln(estabs_{q})")
     return (
-        series.where(f"withheld OR ({is_tested} AND actual_wages IS NOT NULL)")
-        .join(industries, SERIES_KEY, "left")
-        .selectExpr(*FILE_KEY, *SERIES_KEY, "withheld", "actual_wages", estimate)
+        first_per_period(quarters, [*SERIES, "year", "excess"], QUARTERS, ["estabs", "withheld", "wages"])
+        .join(levels, "year", "left")
+        .fillna(0.0, levels.columns[1:])
+        .selectExpr("*", f"IF({is_visible}, {standing}, NULL) AS standing", f"{size} AS size")
+        .selectExpr("*", _nearest("standing"), _nearest("size"))
     )

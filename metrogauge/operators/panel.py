@@ -15,6 +15,7 @@ from metrogauge.functions.arithmetic import percent_change
 from metrogauge.functions.columns import bigint_array, columns, is_among
 
 METRO_YEAR = ["code", "year"]
+METRO_MONTH = ["code", "year", "month"]
 
 
 def metro_years(metros: DataFrame, years: Iterable[int]) -> DataFrame:
@@ -22,16 +23,20 @@ def metro_years(metros: DataFrame, years: Iterable[int]) -> DataFrame:
     return metros.withColumn("year", F.explode(bigint_array(years)))
 
 
-def _first_totals(rows: DataFrame, periods: Sequence[int], keys: Sequence[str]) -> DataFrame:
-    totals = [f"min_by(total, IF(period = {p}, row_no, NULL)) AS total_{p}" for p in periods]
+def first_per_period(
+    rows: DataFrame, keys: Sequence[str], periods: Sequence[int], values: Sequence[str] = ("total",)
+) -> DataFrame:
+    """One row per key with the ``values`` of each period's first row, in columns such as ``total_3``.
+
+    Bit ``p`` of the column ``seen`` tells whether period ``p`` had a row.
+    """
+    firsts = [f"min_by({name}, IF(period = {p}, row_no, NULL)) AS {name}_{p}" for name in values for p in periods]
     seen = "bit_or(shiftleft(1L, int(period))) AS seen"
-    return rows.where(is_among("period", periods)).groupBy(*keys).agg(*columns(seen, *totals))
+    return rows.where(is_among("period", periods)).groupBy(*keys).agg(*columns(seen, *firsts))
 
 
-def _summarize(wide: DataFrame, periods: Sequence[int], keys: Sequence[str]) -> DataFrame:
-    entries = [
-        f"struct({p}L AS period, total_{p} AS total, bit_get(seen, {p}) <=> 1 AS found)" for p in periods
-    ]
+def _summarize(wide: DataFrame, keys: Sequence[str], periods: Sequence[int]) -> DataFrame:
+    entries = [f"struct({p}L AS period, total_{p} AS total, bit_get(seen, {p}) <=> 1 AS found)" for p in periods]
     return wide.selectExpr(
         *keys,
         " + ".join(f"coalesce(total_{p}, 0)" for p in periods) + " AS total",
@@ -46,14 +51,14 @@ def yearly_totals(rows: DataFrame, periods: Sequence[int], keys: Sequence[str] =
     ``total`` sums the periods, missing ones counting 0, and ``reported`` counts those that are not null.
     ``periods`` lists each ``period`` with its ``total`` and whether a row was ``found``.
     """
-    return _summarize(_first_totals(rows, periods, keys), periods, keys)
+    return _summarize(first_per_period(rows, keys, periods), keys, periods)
 
 
 def metro_panel(metros: DataFrame, rows: DataFrame, years: Sequence[int], periods: Sequence[int]) -> DataFrame:
     """``yearly_totals`` for exactly the given metros and years, with or without source rows."""
-    totals = _first_totals(rows.where(is_among("year", years)), periods, METRO_YEAR)
+    totals = first_per_period(rows.where(is_among("year", years)), METRO_YEAR, periods)
     grid = metro_years(metros.select("area", "code"), years)
-    return _summarize(grid.join(totals, METRO_YEAR, "left"), periods, ["area", *METRO_YEAR])
+    return _summarize(grid.join(totals, METRO_YEAR, "left"), ["area", *METRO_YEAR], periods)
 
 
 def with_growth(series: DataFrame, value: str, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -16,20 +16,12 @@ from metrogauge.plans.publish import build_batch, publish
 from metrogauge.plans.refresh import PERMITS, WAGES, Measure, missing_keys, refresh
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import concurrently, materialize
+from metrogauge.sources.folders import RawFiles
 from metrogauge.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class RawFiles:
-    """The landed files, from a dataset or from the readers in ``sources.folders``."""
-
-    wage_files: DataFrame
-    report_lines: DataFrame
-    sheet_cells: DataFrame
-
-
 def analyze(
     warehouse: Warehouse, study: Study, wage_rows: DataFrame, permit_rows: DataFrame, rebuild: bool = False
 ) -> dict[str, int]:

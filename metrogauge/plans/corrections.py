@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogauge.functions.columns import columns
-from metrogauge.metrics.marts import with_pressure
-from metrogauge.metrics.permits import monthly_permits, with_permit_growth
+from metrogauge.functions.periods import QUARTER_OF_MONTH
+from metrogauge.metrics.marts import cumulative_metrics, with_pressure
+from metrogauge.metrics.permits import with_permit_growth
 from metrogauge.metrics.wages import with_wage_growth
 from metrogauge.operators.keyed import last_per_key
-from metrogauge.operators.panel import METRO_YEAR
+from metrogauge.operators.panel import METRO_MONTH, METRO_YEAR
 from metrogauge.operators.skew import salted_join
+from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import materialize
 from metrogauge.sources.table import Table
 
-METRO_MONTH = ["code", "year", "month"]
 PUBLISHED_KEY = ["code", "year", "quarter", "month"]
 STAGING_ORDER = ["batch_no", "stage_id"]
 
@@ -29,10 +30,9 @@ def monthly_store(spark: SparkSession, path: str) -> Table:
 
 def merge_permit_rows(store: Table, permit_rows: DataFrame) -> None:
     """Merge source rows into a ``monthly_store``. Of several rows for a month, the last in the file wins."""
-    rows = permit_rows.where("cbsa IS NOT NULL").selectExpr(
-        "cbsa AS code", "year", "month", "metro_name AS area", "total_units AS total_permits", "coverage_pct", "row_no"
-    )
-    store.upsert(rows, sequence="row_no")
+    rows = permit_rows.withColumnsRenamed({"cbsa": "code", "metro_name": "area", "total_units": "total_permits"})
+    coded = rows.where("code IS NOT NULL").select(*METRO_MONTH, "area", "total_permits", "coverage_pct", "row_no")
+    store.upsert(coded, sequence="row_no")
 
 
 def merge_corrections(store: Table, staged: DataFrame) -> None:
@@ -49,30 +49,40 @@ def surviving_rows(staged: DataFrame) -> DataFrame:
 
 
 def apply_batches(published: Table, staged: DataFrame) -> None:
-    """Apply any number of batches to the published monthly table with a single change of that table."""
+    """Apply any number of batches, repeats included, with a single change of the published monthly table."""
     published.create_if_absent()
     published.replace_keys(surviving_rows(staged))
 
 
-def corrected_totals(permit_panel: DataFrame, staged: DataFrame) -> DataFrame:
-    """``total_permits`` and the number of ``corrected_months`` for each panel year that has a correction."""
-    latest = last_per_key(staged, METRO_MONTH, STAGING_ORDER, ["total_permits"])
-    by_month = F.expr("map_from_entries(collect_list(struct(month, total_permits))) AS corrections")
-    corrections = latest.where("month BETWEEN 1 AND 12").groupBy(*METRO_YEAR).agg(by_month)
-    months = monthly_permits(permit_panel).join(corrections, METRO_YEAR)
-    totals = columns(
-        "count_if(is_corrected) AS corrected_months",
-        "double(coalesce(sum(IF(is_corrected, corrections[month], total_permits)), 0)) AS total_permits",
+def corrected_months(monthly_permits: DataFrame, staged: DataFrame) -> DataFrame:
+    """All months of the years that have a correction. A corrected one has the last staged total and ``batch_no``."""
+    latest = last_per_key(staged, METRO_MONTH, STAGING_ORDER, ["total_permits", "batch_no"])
+    # At most twelve entries, so that one join finds both the years and their corrections.
+    by_month = F.expr("map_from_entries(collect_list(struct(month, struct(total_permits, batch_no)))) AS staged")
+    years = latest.where("month BETWEEN 1 AND 12").groupBy(*METRO_YEAR).agg(by_month)
+    return (
+        monthly_permits.join(years, METRO_YEAR)
+        .selectExpr("*", "try_element_at(staged, month) AS correction")
+        .selectExpr(
+            "area",
+            *METRO_MONTH,
+            "IF(correction IS NULL, total_permits, correction.total_permits) AS total_permits",
+            "correction.batch_no",
+        )
     )
-    flagged = months.selectExpr("*", "map_contains_key(corrections, month) AS is_corrected")
-    return flagged.groupBy(*METRO_YEAR).agg(*totals).where("corrected_months > 0")
 
 
-def revise_mart(mart: Table, revised: DataFrame) -> None:
-    """Put new annual totals into the stored annual mart.
+def corrected_totals(months: DataFrame) -> DataFrame:
+    """Sum ``corrected_months`` by year, and count the months that were replaced."""
+    totals = columns("count(batch_no) AS corrected_months", "double(coalesce(sum(total_permits), 0)) AS total_permits")
+    return months.groupBy(*METRO_YEAR).agg(*totals).where("corrected_months > 0")
+
+
+def revise_mart(mart: Table, revised: DataFrame) -> DataFrame:
+    """Put new annual totals into the stored annual mart, and return the rows that were replaced.
 
     ``revised`` has ``code``, ``year`` and any of the mart's three totals; a null keeps the stored value.
-    Only those years and the years that follow them, whose growth changes too, are replaced.
+    Only those years and the years that follow them, whose growth changes too, are touched.
     """
     totals = [name for name in ("total_wages", "real_total_wages", "total_permits") if name in revised.columns]
     changes = revised.selectExpr(*METRO_YEAR, f"struct({', '.join(totals)}) AS new")
@@ -84,28 +94,36 @@ def revise_mart(mart: Table, revised: DataFrame) -> None:
     )
     rebuilt = with_pressure(with_permit_growth(with_wage_growth(rows)))
     cause = "coalesce(new, lag(new) OVER (PARTITION BY code ORDER BY year)) AS cause"
-    mart.replace_keys(rebuilt.selectExpr("*", cause).where("cause IS NOT NULL"))
+    return mart.replace_keys(rebuilt.selectExpr("*", cause).where("cause IS NOT NULL"))
 
 
-def correct_mart(mart: Table, permit_panel: DataFrame, staged: DataFrame) -> DataFrame:
-    """Carry all corrections so far into the stored annual mart, and return its rows before and after."""
+def correct_mart(mart: Table, monthly_permits: DataFrame, staged: DataFrame) -> DataFrame:
+    """Carry corrections into the stored annual mart, and return its permits and pressure before and after."""
     before = mart.read().selectExpr(
         *METRO_YEAR, "total_permits AS old_total_permits", "zoning_pressure AS old_zoning_pressure"
     )
-    revised = materialize(corrected_totals(permit_panel, staged))
+    revised = materialize(corrected_totals(corrected_months(monthly_permits, staged)))
     revise_mart(mart, revised)
+    permits = ["corrected_months", "old_total_permits", "total_permits", "change_permit"]
     return (
         mart.read()
         .join(before, METRO_YEAR)
         .join(revised.select(*METRO_YEAR, "corrected_months"), METRO_YEAR, "left")
         .fillna(0, "corrected_months")
-        .select(
-            *METRO_YEAR,
-            "corrected_months",
-            "old_total_permits",
-            "total_permits",
-            "change_permit",
-            "old_zoning_pressure",
-            "zoning_pressure",
-        )
+        .select(*METRO_YEAR, *permits, "old_zoning_pressure", "zoning_pressure")
     )
+
+
+def correct_warehouse(warehouse: Warehouse, staged: DataFrame, base_year: int) -> None:
+    """Correct the published months, and bring the annual store and both marts in line with them.
+
+    Corrections of months that were never published are ignored. Each step can be repeated, so a run that
+    was stopped is simply run again. Rebuilding a metro from its sources undoes its corrections.
+    """
+    months = materialize(corrected_months(warehouse.permits_metrics.read(), staged))
+    totals = materialize(corrected_totals(months))
+    replaced = months.where("batch_no IS NOT NULL").selectExpr("*", f"{QUARTER_OF_MONTH} AS quarter")
+    warehouse.permits_metrics.replace_keys(replaced)
+    warehouse.annual_permits.replace_keys(revise_mart(warehouse.annual_metrics, totals))
+    corrected_metros = warehouse.annual_metrics.read().join(totals, "code", "left_semi")
+    warehouse.cumulative_metrics.replace_keys(cumulative_metrics(corrected_metros, corrected_metros, base_year))

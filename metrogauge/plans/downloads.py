@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from metrogauge.defaults import QUARTERS
 from metrogauge.functions import file_names
-from metrogauge.functions.columns import bigint_array
-from metrogauge.functions.periods import YEAR_MONTH
+from metrogauge.functions.columns import bigint_array, is_among
+from metrogauge.functions.periods import YEAR_MONTH, months_of
+from metrogauge.metrics.study import Study
+from metrogauge.operators.panel import metro_years
+from metrogauge.plans.warehouse import Warehouse
+from metrogauge.sources.folders import RawFiles
 
 
 def wage_download_plan(keys: DataFrame, wage_rows: DataFrame, landed: DataFrame) -> DataFrame:
@@ -19,10 +23,11 @@ def wage_download_plan(keys: DataFrame, wage_rows: DataFrame, landed: DataFrame)
         "remote_path": file_names.wage_remote_path("area_id", "year", "quarter"),
         "file_name": file_names.wage_file_name("area_id", "year", "quarter"),
     }
+    loaded = wage_rows.selectExpr("cbsa_code AS code", "year", "quarter", "true AS loaded").distinct()
     wanted = (
         keys.where("code >= 0 AND year >= 0")
         .select("code", "year", F.explode(bigint_array(QUARTERS)).alias("quarter"))
-        .join(wage_rows.selectExpr("cbsa_code AS code", "year", "quarter", "true AS loaded").distinct(), quarter, "left")
+        .join(loaded, quarter, "left")
         .withColumn("area_id", file_names.area_id())
         .withColumns(names)
         .join(landed.selectExpr("file_name", "true AS landed"), "file_name", "left")
@@ -64,3 +69,19 @@ def permit_download_plan(
         .join(cached, ["year", "month"], "left")
         .selectExpr("year", "month", *names, "coalesce(landed_files, 0) AS landed_files", status)
     )
+
+
+def missing_downloads(warehouse: Warehouse, study: Study, raw: RawFiles) -> DataFrame:
+    """The ``url`` of every source that a study needs and that has not landed, and the ``file_name`` to save it as."""
+    span = min(study.years) * 100 + 1, max(study.years) * 100 + 12
+    wages = wage_download_plan(metro_years(study.metros, study.years), warehouse.wage_lake.read(), raw.wage_files)
+    permits = permit_download_plan(*span, warehouse.permit_cache.read(), raw.report_lines, raw.sheet_cells)
+    wages = wages.where(is_among("quarter", study.quarters))
+    permits = permits.where(is_among("year", study.years) & is_among("month", months_of(study.quarters)))
+
+    def missing(plan: DataFrame, address: str, name: str) -> DataFrame:
+        return plan.where("status = 'missing'").selectExpr(f"'{address}' || remote_path AS url", f"{name} AS file_name")
+
+    return missing(wages, file_names.WAGE_URL, "file_name").union(
+        missing(permits, file_names.PERMIT_URL, "landed_name")
+    )

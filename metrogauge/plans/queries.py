@@ -17,6 +17,7 @@ from metrogauge.plans.publish import as_published
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import concurrently, materialize, scratch_folder
 from metrogauge.sources.dataset import Dataset
+from metrogauge.sources.folders import RawFiles
 from metrogauge.sources.wage_files import FILE_KEY
 
 LAST_PLANNED_MONTH = 202512
@@ -85,7 +86,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: lake.import_wage_rows(warehouse.wage_lake, data["wage_rows"]),
         lambda: permit_cache.import_permit_rows(warehouse.permit_cache, data["permit_rows"]),
     )
-    raw = analysis.RawFiles(data["wage_files"], data["permit_report_lines"], data["permit_sheet_rows"])
+    raw = RawFiles(data["wage_files"], data["permit_report_lines"], data["permit_sheet_rows"])
     analysis.analyze_files(warehouse, metric_queries.default_study(data), raw, force_permits=True)
     return analysis.published_overview(warehouse)
 
@@ -113,7 +114,7 @@ def corrected_annual_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = materialize(metric_queries.permit_panel(data))
     annual_wages = wages.annual_wages(metric_queries.wage_panel(data), data.prices())
     mart.replace_keys(marts.annual_metrics(annual_wages, permits.annual_permits(panel)))
-    return corrections.correct_mart(mart, panel, data["staged_permits"])
+    return corrections.correct_mart(mart, permits.monthly_permits(panel), data["staged_permits"])
 
 
 def wage_source_plan(spark: SparkSession, data_dir: str) -> DataFrame:

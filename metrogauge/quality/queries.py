@@ -9,7 +9,7 @@ from metrogauge.metrics.wages import annual_wages, metro_total_rows
 from metrogauge.operators.keyed import replace_rows
 from metrogauge.plans.corrections import PUBLISHED_KEY, surviving_rows
 from metrogauge.plans.publish import as_published
-from metrogauge.quality import coverage, files, keys, reconciliation
+from metrogauge.quality import coverage, files, inventory, keys, reconciliation
 from metrogauge.session import materialize
 from metrogauge.sources.dataset import Dataset
 from metrogauge.sources.permit_sheets import sheet_headers, sheet_rows
@@ -76,6 +76,17 @@ def wage_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_wage_totals(Dataset(spark, data_dir)["wage_rows"])
 
 
+def permit_size_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly permit totals that disagree with their own breakdown by building size."""
+    return reconciliation.reconcile_permit_sizes(Dataset(spark, data_dir)["permit_rows"])
+
+
+def source_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows, areas and periods each source holds per year."""
+    data = Dataset(spark, data_dir)
+    return inventory.source_inventory(data["metros"], data["wage_rows"], data["permit_rows"])
+
+
 def sheet_ytd_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many permits the monthly figures miss, going by the sheets' year-to-date totals."""
     cells = Dataset(spark, data_dir)["permit_sheet_rows"]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from metrogauge.functions.columns import columns
-from metrogauge.metrics.permits import AREA_MONTH
+from metrogauge.metrics.permits import AREA_MONTH, SIZE_CLASSES
 from metrogauge.operators.keyed import first_per_key
 from metrogauge.sources.wage_files import (
     FILE_KEY,
@@ -44,6 +44,21 @@ def reconcile_wage_totals(wage_rows: DataFrame) -> DataFrame:
     return series.groupBy(*FILE_KEY).agg(*sums).selectExpr("*", status)
 
 
+def reconcile_permit_sizes(permit_rows: DataFrame) -> DataFrame:
+    """The months whose total, as the analysis takes it, is not the sum of its four building sizes.
+
+    The sum is the likely repair. Months that leave a size blank cannot be judged.
+    """
+    coded = permit_rows.where("cbsa IS NOT NULL").selectExpr(
+        *AREA_MONTH, "row_no", "total_units AS total_permits", f"{' + '.join(SIZE_CLASSES)} AS sum_of_sizes"
+    )
+    months = first_per_key(coded, AREA_MONTH, ["row_no"], ["total_permits", "sum_of_sizes"])
+    problem = """CASE WHEN total_permits IS NULL THEN 'no_total'
+                      WHEN total_permits = 10 * sum_of_sizes THEN 'extra_zero'
+                      ELSE 'mismatch' END AS problem"""
+    return months.where("sum_of_sizes IS NOT NULL AND NOT total_permits <=> sum_of_sizes").selectExpr("*", problem)
+
+
 def reconcile_year_to_date(sheet_rows: DataFrame) -> DataFrame:
     """Each month's year-to-date figure beside the sum of the months so far.
 

@@ -1,10 +1,16 @@
 """Reading folders of raw files into the same tables of texts, lines and cells that a dataset holds."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogauge.functions.columns import Expression, column
 from metrogauge.functions.text import csv_fields, csv_records, split_lines
+from metrogauge.session import no_rows
+from metrogauge.sources.dataset import SCHEMAS
 from metrogauge.sources.filesystem import Folder
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -45,7 +51,8 @@ def read_wage_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _numbered_lines(files: DataFrame, text: Column, *kept: str) -> DataFrame:
-    lines = files.select(*kept, F.posexplode(split_lines(text)).alias("position", "line_text"))
+    without_last_ending = F.regexp_replace(text, r"\r?\n\z", "")
+    lines = files.select(*kept, F.posexplode(split_lines(without_last_ending)).alias("position", "line_text"))
     return lines.selectExpr(*kept, "position + 1L AS line_no", "line_text")
 
 
@@ -70,3 +77,27 @@ def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_metro_list(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``line_text`` of the metro list, one CSV file."""
     return _numbered_lines(spark.read.format("binaryFile").load(str(path)), utf8_text())
+
+
+@dataclass(frozen=True)
+class RawFiles:
+    """The landed files of all three kinds."""
+
+    wage_files: DataFrame
+    report_lines: DataFrame
+    sheet_cells: DataFrame
+
+    @classmethod
+    def read(
+        cls, spark: SparkSession, wages: str | None = None, reports: str | None = None, sheets: str | None = None
+    ) -> Self:
+        """Read the given folders. A kind without a folder has no files."""
+
+        def files(reader: Callable[[SparkSession, str], DataFrame], folder: str | None, table: str) -> DataFrame:
+            return reader(spark, folder) if folder else no_rows(spark, SCHEMAS[table])
+
+        return cls(
+            files(read_wage_folder, wages, "wage_files"),
+            files(read_report_folder, reports, "permit_report_lines"),
+            files(read_sheet_folder, sheets, "permit_sheet_rows"),
+        )

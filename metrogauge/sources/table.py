@@ -22,6 +22,7 @@ from pyspark.sql.types import StructField, StructType
 
 from metrogauge.operators.checks import require_columns
 from metrogauge.operators.keyed import last_per_key, without_keys
+from metrogauge.session import no_rows
 from metrogauge.sources.filesystem import Folder
 
 
@@ -157,8 +158,7 @@ class Table:
 
     def _scan(self, snapshot: Snapshot) -> DataFrame:
         if not snapshot.folders:
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in snapshot.schema]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+            return no_rows(self.spark, snapshot.schema)
         reader = self.spark.read.schema(snapshot.schema).option("basePath", self._root.path)
         rows = reader.parquet(*[f"{self._root.path}/{folder}" for folder in snapshot.folders])
         return rows.selectExpr(*[f"`{name}`" for name in snapshot.schema.names])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from metrogauge.functions.columns import columns
-from metrogauge.plans.corrections import METRO_MONTH
+from metrogauge.operators.panel import METRO_MONTH
 from metrogauge.plans.lake import load_files
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.sources.wage_files import wage_manifest
@@ -16,7 +16,16 @@ def ingest_wage_files(warehouse: Warehouse, files: DataFrame, schedule: Schedule
 
     A file whose partition is already there is skipped, so a batch that runs twice adds nothing twice.
     """
-    return schedule.start(files, lambda batch: load_files(warehouse, batch, wage_manifest(batch)))
+
+    def store(batch: DataFrame) -> None:
+        # A micro-batch cannot prune columns, so without a cache each look at the names would read the texts.
+        batch.persist()
+        try:
+            load_files(warehouse, batch, wage_manifest(batch))
+        finally:
+            batch.unpersist()
+
+    return schedule.start(files, store)
 
 
 def latest_corrections(staged: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from metrogauge.session import no_rows, temporary_settings
 from metrogauge.sources.dataset import PERIOD_NAMES, SCHEMAS
 from metrogauge.sources.folders import BINARY_FILE_SCHEMA, utf8_text
 
@@ -21,16 +22,29 @@ class Schedule:
 
     With an ``interval`` such as ``"5 minutes"`` it runs until stopped. Without one it works off what has
     arrived and ends; started again with the same ``checkpoint``, it goes on from there.
+
+    Every state partition costs a task and a file in every batch, and their number is fixed at the first
+    start. It defaults to the cluster's cores; pass ``state_partitions`` if the cluster has yet to grow.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, updates: DataFrame, store: Callable[[DataFrame], object]) -> StreamingQuery:
         """Hand the rows that each micro-batch adds or changes to ``store``."""
+        spark = updates.sparkSession
+
+        def hand_over(batch: DataFrame, _batch_no: int) -> None:
+            # A stateful stream's own session has adaptive execution off, under which every state partition
+            # would write to every table partition. The union moves the batch to the caller's session.
+            store(no_rows(spark, batch.schema).union(batch))
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = updates.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
-        return writer.option("checkpointLocation", str(self.checkpoint)).trigger(**trigger).start()
+        writer = updates.writeStream.outputMode("update").foreachBatch(hand_over).trigger(**trigger)
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            return writer.option("checkpointLocation", str(self.checkpoint)).start()
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
