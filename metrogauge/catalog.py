@@ -11,11 +11,15 @@ Query = Callable[[SparkSession, str], DataFrame]
 _PACKAGES = ("metrics", "sources", "plans", "quality", "history", "analytics", "models")
 
 
-def all_queries() -> dict[str, Query]:
-    modules = [import_module(f"metrogauge.{package}.queries") for package in _PACKAGES]
+def queries_in(*modules: str) -> dict[str, Query]:
+    """The functions of the named modules that take ``spark`` and ``data_dir``."""
     return {
         name: function
         for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
+        for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def all_queries() -> dict[str, Query]:
+    return queries_in(*(f"metrogauge.{package}.queries" for package in _PACKAGES))

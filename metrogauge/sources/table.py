@@ -94,7 +94,24 @@ class Table:
 
     def replace_keys(self, rows: DataFrame, also_remove: DataFrame | None = None) -> DataFrame:
         """Remove the stored rows of every key in ``rows`` or ``also_remove``, then add all ``rows``."""
-        return self._replace(self.snapshot(), rows, also_remove)
+        current = self.snapshot()
+        # Writing the new rows first computes them once, and their folders name the partitions to revisit.
+        added = self._write(current, rows)
+        new_rows = self._scan(added)
+        touched = {_partition_of(folder) for folder in added.folders}
+        unwanted = new_rows.select(*self.keys)
+        if also_remove is not None and current.folders:
+            touched |= self._partitions_in(also_remove)
+            unwanted = unwanted.unionByName(also_remove.select(*self.keys))
+
+        affected = [folder for folder in current.folders if _partition_of(folder) in touched]
+        kept = [folder for folder in current.folders if _partition_of(folder) not in touched]
+        if affected:
+            survivors = without_keys(self._scan(replace(current, folders=affected)), unwanted, self.keys)
+            kept += self._write(current, survivors).folders
+        if added.folders or affected:
+            self._commit(added, kept)
+        return new_rows
 
     def upsert(self, rows: DataFrame, sequence: str | None = None) -> DataFrame:
         """Store one row per key, matching columns by name. A column that one side lacks is null there.
@@ -111,33 +128,15 @@ class Table:
         known = current.schema.names
         new_fields = [StructField(f.name, f.dataType) for f in winners.schema if f.name not in known]
         absent = [f"NULL AS `{name}`" for name in known if name not in winners.columns]
-        widened = replace(current, schema=StructType([*current.schema, *new_fields]))
-        return self._replace(widened, winners.selectExpr("*", *absent), None)
+        if new_fields:
+            self._commit(replace(current, schema=StructType([*current.schema, *new_fields])), [])
+        return self.replace_keys(winners.selectExpr("*", *absent))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and of unfinished writes. Ask only while nothing is being written."""
         in_use = set(self.snapshot().folders)
         return [f"{self._root.path}/{name}" for name in self._folders_of("write=*") if name not in in_use]
 
-    def _replace(self, current: Snapshot, rows: DataFrame, also_remove: DataFrame | None) -> DataFrame:
-        # Writing the new rows first computes them once, and their folders name the partitions to revisit.
-        added = self._write(current, rows)
-        new_rows = self._scan(added)
-        touched = {_partition_of(folder) for folder in added.folders}
-        unwanted = new_rows.select(*self.keys)
-        if also_remove is not None and current.folders:
-            touched |= self._partitions_in(also_remove)
-            unwanted = unwanted.unionByName(also_remove.select(*self.keys))
-
-        affected = [folder for folder in current.folders if _partition_of(folder) in touched]
-        kept = [folder for folder in current.folders if _partition_of(folder) not in touched]
-        if affected:
-            survivors = without_keys(self._scan(replace(current, folders=affected)), unwanted, self.keys)
-            kept += self._write(current, survivors).folders
-        if added.folders or affected:
-            self._commit(added, kept)
-        return new_rows
-
     def _partitions_in(self, rows: DataFrame) -> set[str]:
         partitions = rows.select(*self.partition_by).distinct().collect()
         return {"/".join(f"{name}={row[name]}" for name in self.partition_by) for row in partitions}

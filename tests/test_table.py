@@ -60,6 +60,11 @@ def test_upsert_keeps_the_last_row_and_matches_columns_by_name(spark, stored):
     assert rows_of(stored.read()) == [(1, 2014, None, 0.5), (2, 2014, "b", None), (9, 2016, "z", None)]
 
 
+def test_upsert_adds_columns_even_without_rows(spark, stored):
+    stored.upsert(frame(spark, "code int, year int, w double", []))
+    assert rows_of(stored.read()) == [(*row, None) for row in STORED]
+
+
 def test_rows_must_have_their_columns(spark, empty):
     with pytest.raises(DataError, match="year"):
         empty.upsert(frame(spark, "code bigint", [(1,)]))
