@@ -4,10 +4,8 @@ import math
 
 from pyspark.sql import DataFrame
 
-from metrogauge.functions.periods import MONTH_SERIAL
-
-_PER_METRO = "OVER (PARTITION BY code)"
-_IN_ORDER = "PARTITION BY code ORDER BY serial"
+from metrogauge.functions.windows import BY_MONTH, PER_METRO, rows_between
+from metrogauge.operators.panel import METRO_MONTH
 
 # The median distance between two draws of a standard normal variable.
 _MEDIAN_STEP = 0.954
@@ -27,24 +25,22 @@ _MIN_MONTHS = 18
 
 
 def _rows(first: int, last: int) -> str:
-    bounds = [f"{abs(offset)} {'PRECEDING' if offset < 0 else 'FOLLOWING'}" for offset in (first, last)]
-    return f"OVER ({_IN_ORDER} ROWS BETWEEN {' AND '.join(bounds)})"
+    return rows_between("year, month", first, last)
 
 
 def _clean_levels(monthly_permits: DataFrame) -> DataFrame:
     """The reported months' log ``level`` without season and spikes, and each metro's ``noise``."""
-    before, after = (f"{side}(adjusted) OVER ({_IN_ORDER})" for side in ("lag", "lead"))
+    noise = f"greatest(median(abs(adjusted - before)) {PER_METRO} / {_MEDIAN_STEP}, {_MIN_NOISE})"
     middle = "greatest(least(before, after), least(greatest(before, after), adjusted))"
     return (
         monthly_permits.where("total_permits >= 0")
-        .selectExpr("code", "year", "month", f"{MONTH_SERIAL} AS serial", "ln(1 + total_permits) AS raw")
+        .selectExpr(*METRO_MONTH, "ln(1 + total_permits) AS raw")
         .repartition("code")
         .selectExpr("*", "raw - median(raw) OVER (PARTITION BY code, year) AS swing")
         .selectExpr("*", "raw - median(swing) OVER (PARTITION BY code, month) AS adjusted")
-        .selectExpr("*", f"{before} AS before", f"{after} AS after")
-        .selectExpr("*", f"greatest(median(abs(adjusted - before)) {_PER_METRO} / {_MEDIAN_STEP}, {_MIN_NOISE}) AS noise")
-        .selectExpr("*", f"IF(abs(adjusted - {middle}) > {_SPIKE} * noise, {middle}, adjusted) AS level")
-        .select("code", "year", "month", "serial", "noise", "level")
+        .selectExpr("*", f"lag(adjusted) {BY_MONTH} AS before", f"lead(adjusted) {BY_MONTH} AS after")
+        .selectExpr("*", f"{noise} AS noise", f"{middle} AS middle")
+        .selectExpr(*METRO_MONTH, "noise", f"IF(abs(adjusted - middle) > {_SPIKE} * noise, middle, adjusted) AS level")
     )
 
 
@@ -56,27 +52,24 @@ def regime_breaks(monthly_permits: DataFrame, min_factor: float = 1.25, min_scor
     the largest shift within a year either way, and holds in both years on each side. That rules out
     gradual trends and slumps that are over within a year.
     """
-    windows = {
-        "old": f"avg(level) {_rows(-24, -1)}",
-        "new": f"avg(level) {_rows(0, 23)}",
-        "old_months": f"count(*) {_rows(-24, -1)}",
-        "new_months": f"count(*) {_rows(0, 23)}",
-        "old_years": f"array(avg(level) {_rows(-24, -13)}, avg(level) {_rows(-12, -1)})",
-        "new_years": f"array(avg(level) {_rows(0, 11)}, avg(level) {_rows(12, 23)})",
-    }
-    clearance = "IF(new > old, array_min(new_years) - array_max(old_years), array_min(old_years) - array_max(new_years))"
+    sides = _clean_levels(monthly_permits).selectExpr(
+        "*",
+        f"avg(level) {_rows(-24, -1)} AS old",
+        f"avg(level) {_rows(0, 23)} AS new",
+        f"count(*) {_rows(-24, -1)} AS old_months",
+        f"count(*) {_rows(0, 23)} AS new_months",
+        f"array(avg(level) {_rows(-24, -13)}, avg(level) {_rows(-12, -1)}) AS old_years",
+        f"array(avg(level) {_rows(0, 11)}, avg(level) {_rows(12, 23)}) AS new_years",
+    )
+    rise, fall = "array_min(new_years) - array_max(old_years)", "array_min(old_years) - array_max(new_years)"
     return (
-        _clean_levels(monthly_permits)
-        .selectExpr("*", *[f"{window} AS {name}" for name, window in windows.items()])
-        .selectExpr("*", "abs(new - old) / (noise * sqrt(try_divide(1, old_months) + 1 / new_months)) AS score")
+        sides.selectExpr("*", "abs(new - old) / (noise * sqrt(try_divide(1, old_months) + 1 / new_months)) AS score")
         .selectExpr("*", f"max(score) {_rows(-12, -1)} AS best_earlier", f"max(score) {_rows(1, 12)} AS best_later")
         .where(f"least(old_months, new_months) >= {_MIN_MONTHS} AND score > best_earlier AND score >= best_later")
         .where(f"score >= {min_score:f} AND abs(new - old) >= {math.log(min_factor):f}")
-        .where(f"{clearance} >= {_ABRUPTNESS} * abs(new - old)")
+        .where(f"IF(new > old, {rise}, {fall}) >= {_ABRUPTNESS} * abs(new - old)")
         .selectExpr(
-            "code",
-            "year",
-            "month",
+            *METRO_MONTH,
             "IF(new > old, 'up', 'down') AS direction",
             "greatest(expm1(old), 0) AS level_before",
             "greatest(expm1(new), 0) AS level_after",

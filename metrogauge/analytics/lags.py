@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from metrogauge.functions.columns import columns
+from metrogauge.functions.windows import BY_QUARTER
 
 
 def lag_correlations(quarterly_pressure: DataFrame, max_lag: int = 8, min_pairs: int = 8) -> DataFrame:
@@ -11,8 +12,7 @@ def lag_correlations(quarterly_pressure: DataFrame, max_lag: int = 8, min_pairs:
     The input must have a row for every quarter of its span. Both results are null with fewer than
     ``min_pairs`` pairs or if either side is constant.
     """
-    in_order = "OVER (PARTITION BY code ORDER BY year, quarter)"
-    later = ", ".join(f"lead(permit_index, {lag}) {in_order}" for lag in range(max_lag + 1))
+    later = ", ".join(f"lead(permit_index, {lag}) {BY_QUARTER}" for lag in range(max_lag + 1))
     pairs = (
         quarterly_pressure.selectExpr("code", "wage_index", f"array({later}) AS later")
         .selectExpr("code", "wage_index", "posexplode(later) AS (lag, permit_index)")

@@ -1,42 +1,36 @@
-"""Smoothing and screening each metro's monthly permits.
-
-All windows are per metro, whose rows the calendar bounds. Their frames are ranges of months, so a series
-with whole years left out is handled correctly.
-"""
+"""Smoothing and screening each metro's monthly permits."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.functions.arithmetic import sorted_median
 from metrogauge.functions.periods import MONTH_SERIAL
+from metrogauge.functions.windows import PER_METRO, START, periods_between
 from metrogauge.operators.panel import METRO_MONTH
 
 
-def _months_around(first: int, last: int) -> str:
-    """A window over a metro's months from ``first`` to ``last``, counted from the current one."""
-    bounds = [f"{abs(offset)} {'PRECEDING' if offset < 0 else 'FOLLOWING'}" for offset in (first, last)]
-    return f"OVER (PARTITION BY code ORDER BY serial RANGE BETWEEN {' AND '.join(bounds)})"
-
-
 def _numbered(monthly_permits: DataFrame) -> DataFrame:
     return monthly_permits.selectExpr(*METRO_MONTH, "total_permits", f"{MONTH_SERIAL} AS serial")
 
 
+def _months(first: float, last: float) -> str:
+    return periods_between("serial", first, last)
+
+
 def rolling_totals(monthly_permits: DataFrame) -> DataFrame:
     """Permits of the last twelve months if all were reported, against a year earlier and the peak so far."""
-    so_far = "OVER (PARTITION BY code ORDER BY serial ROWS UNBOUNDED PRECEDING)"
     return (
         _numbered(monthly_permits)
         .selectExpr(
             "*",
-            f"count(total_permits) {_months_around(-11, 0)} AS months_reported",
-            f"sum(total_permits) {_months_around(-11, 0)} AS reported_permits",
+            f"count(total_permits) {_months(-11, 0)} AS months_reported",
+            f"sum(total_permits) {_months(-11, 0)} AS reported_permits",
         )
         .selectExpr("*", "IF(months_reported = 12, reported_permits, NULL) AS trailing_permits")
         .selectExpr(
             "*",
-            f"max(trailing_permits) {so_far} AS peak_permits",
-            f"max(trailing_permits) {_months_around(-12, -12)} AS year_ago",
+            f"max(trailing_permits) {_months(START, 0)} AS peak_permits",
+            f"max(trailing_permits) {_months(-12, -12)} AS year_ago",
         )
         .selectExpr(
             *METRO_MONTH,
@@ -51,19 +45,19 @@ def rolling_totals(monthly_permits: DataFrame) -> DataFrame:
 
 def seasonal_adjustment(monthly_permits: DataFrame) -> DataFrame:
     """Classical multiplicative decomposition: a centred twelve-month ``trend`` and a factor per calendar month."""
-    outer, inner = _months_around(-6, 6), _months_around(-5, 5)
     # Adding the sums over 13 and 11 months gives the two outer months half the weight of the others.
-    trend = f"IF(count(total_permits) {outer} = 13, (sum(total_permits) {outer} + sum(total_permits) {inner}) / 24, NULL)"
+    average = f"(sum(total_permits) {_months(-6, 6)} + sum(total_permits) {_months(-5, 5)}) / 24"
+    trend = f"IF(count(total_permits) {_months(-6, 6)} = 13, {average}, NULL)"
     ratio = "IF(trend > 0, total_permits / trend, NULL)"
-    per_metro = "OVER (PARTITION BY code)"
-    typical = f"IF(count_if(month_ratio IS NULL) {per_metro} = 0, avg(month_ratio) {per_metro}, NULL)"
+    typical = f"IF(count_if(month_ratio IS NULL) {PER_METRO} = 0, avg(month_ratio) {PER_METRO}, NULL)"
     return (
         _numbered(monthly_permits)
         .selectExpr(*METRO_MONTH, "total_permits", f"{trend} AS trend")
         .selectExpr("*", f"avg({ratio}) OVER (PARTITION BY code, month) AS month_ratio")
         .selectExpr("*", f"{typical} AS typical")
-        .selectExpr(*METRO_MONTH, "total_permits", "trend", "IF(typical > 0, month_ratio / typical, NULL) AS seasonal_factor")
+        .selectExpr("*", "IF(typical > 0, month_ratio / typical, NULL) AS seasonal_factor")
         .selectExpr("*", "IF(seasonal_factor > 0, total_permits / seasonal_factor, NULL) AS adjusted_permits")
+        .drop("month_ratio", "typical")
     )
 
 
@@ -73,7 +67,7 @@ def outlier_months(monthly_permits: DataFrame, reach: int = 6, threshold: float
     A month needs ``reach`` reported neighbours to be judged. The deviation counts as at least one home, so
     that a flat series doesn't make every wobble an outlier.
     """
-    sides = ", ".join(f"collect_list(total_permits) {_months_around(*span)}" for span in ((-reach, -1), (1, reach)))
+    earlier, later = (f"collect_list(total_permits) {_months(*span)}" for span in ((-reach, -1), (1, reach)))
     deviations = "sort_array(transform(neighbours, units -> abs(units - neighbour_median))) AS deviations"
     score = "(total_permits - neighbour_median) / greatest(neighbour_mad, 1)"
     # Exploding stands in for a filter on the score, which would sort the neighbours again for every use.
@@ -81,7 +75,7 @@ def outlier_months(monthly_permits: DataFrame, reach: int = 6, threshold: float
     return (
         _numbered(monthly_permits)
         .where("total_permits IS NOT NULL")
-        .selectExpr("*", f"concat({sides}) AS neighbours")
+        .selectExpr("*", f"concat({earlier}, {later}) AS neighbours")
         .where(f"size(neighbours) >= {reach:d}")
         .withColumn("neighbours", F.sort_array("neighbours"))
         .withColumn("neighbour_median", sorted_median("neighbours"))

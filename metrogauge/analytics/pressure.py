@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from metrogauge.functions.arithmetic import is_finite_positive, sorted_median
 from metrogauge.functions.columns import columns
+from metrogauge.functions.windows import BY_YEAR, START, periods_between, rows_between
 from metrogauge.operators.ordered import scan, sum_before
 from metrogauge.operators.panel import METRO_YEAR
 from metrogauge.operators.skew import salted_join
@@ -27,7 +28,7 @@ def rank_by_pressure(annual_metrics: DataFrame) -> DataFrame:
     placed = scan(values, ["year"], ["descent"], {"higher": sum_before("metros")})
     # One row per year, whatever the number of metros.
     year_sizes = F.broadcast(rows.groupBy("year").agg(F.expr("count(*) AS ranked_metros")))
-    last_year = "OVER (PARTITION BY code ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    last_year = periods_between("year", -1, -1)
     return (
         salted_join(rows, placed, value, ["code"])
         .join(year_sizes, "year")
@@ -45,7 +46,7 @@ def rank_by_pressure(annual_metrics: DataFrame) -> DataFrame:
 def pressure_streaks(annual_metrics: DataFrame, final_year: int) -> DataFrame:
     """The runs of consecutive years with a finite pressure above 1. One that reaches ``final_year`` is ongoing."""
     tight = _finite_pressures(annual_metrics).where("zoning_pressure > 1")
-    streak = "year - row_number() OVER (PARTITION BY code ORDER BY year) AS streak"
+    streak = f"year - row_number() {BY_YEAR} AS streak"
     extent = columns(
         "min(year) AS first_year",
         "max(year) AS last_year",
@@ -62,11 +63,12 @@ def pressure_streaks(annual_metrics: DataFrame, final_year: int) -> DataFrame:
 
 def base_sensitivity(annual_totals: DataFrame) -> DataFrame:
     """The spread of each year's structural gap when every earlier year with positive totals is tried as base."""
-    earlier = "OVER (PARTITION BY code ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = rows_between("year", START, -1)
+    bases = f"collect_list(struct(real_total_wages AS wages, total_permits AS permits)) {earlier}"
     gaps = "transform(bases, base -> (real_total_wages / base.wages) / (total_permits / base.permits))"
     return (
         annual_totals.where("real_total_wages > 0 AND total_permits > 0")
-        .selectExpr("*", f"collect_list(struct(real_total_wages AS wages, total_permits AS permits)) {earlier} AS bases")
+        .selectExpr("*", f"{bases} AS bases")
         .where("size(bases) > 0")
         .selectExpr(*METRO_YEAR, "array_min(bases.permits) AS smallest_base_permits", f"sort_array({gaps}) AS gaps")
         .withColumn("median_gap", sorted_median("gaps"))

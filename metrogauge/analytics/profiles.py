@@ -11,7 +11,8 @@ PERCENTILES = (10, 50, 90, 99)
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 1000
 
-# Sketches with 2 to the power of this many registers have a standard error of 0.8%.
+# Theta sketches that keep 2 to the power of this many hashes have a standard error of 0.8%. Unlike those
+# of HyperLogLog sketches, their estimates depend neither on the order of rows nor on repeats.
 _SKETCH_BITS = 14
 
 _COUNTED = {
@@ -36,8 +37,8 @@ def series_counts(wage_rows: DataFrame) -> DataFrame:
 
     The latter merges the yearly sketches, so the rows are read once.
     """
-    sketches = [f"hll_sketch_agg({value}, {_SKETCH_BITS}) AS {name}" for name, value in _COUNTED.items()]
-    estimates = [f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in _COUNTED]
+    sketches = [f"theta_sketch_agg({value}, {_SKETCH_BITS}) AS {name}" for name, value in _COUNTED.items()]
+    estimates = [f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_BITS})) AS {name}" for name in _COUNTED]
     return (
         wage_rows.dropna(subset=SERIES_KEY)
         .groupBy("agglvl_code", "year")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from metrogauge.defaults import MONTHS, QUARTERS
 from metrogauge.functions.columns import columns
+from metrogauge.functions.windows import BY_YEAR
 from metrogauge.metrics.permits import AREA_MONTH, SIZE_CLASSES
 from metrogauge.operators.keyed import first_per_key
 from metrogauge.operators.panel import METRO_YEAR, yearly_totals
@@ -27,7 +28,7 @@ def permits_per_job(annual_permits: DataFrame, wage_rows: DataFrame) -> DataFram
     return (
         annual_permits.select(*METRO_YEAR, "total_permits")
         .join(whole_years.selectExpr(*METRO_YEAR, f"total / {len(MONTHS)} AS jobs"), METRO_YEAR, "left")
-        .selectExpr("*", "jobs - lag(jobs) OVER (PARTITION BY code ORDER BY year) AS new_jobs")
+        .selectExpr("*", f"jobs - lag(jobs) {BY_YEAR} AS new_jobs")
         .selectExpr(
             "*",
             "1000 * total_permits / jobs AS permits_per_1000_jobs",

@@ -50,6 +50,7 @@ _ARGUMENTS = {
     "--feeds": {"help": "folder with the feed folders wage_rows, permit_rows and staged_permits"},
     "--interval": {"help": "keep running and look for input this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "most files that one micro-batch takes from a feed"},
+    "--max-writes": {"type": int, "default": 8, "help": "leave partitions of up to this many writes alone"},
     "--output": {"help": "new folder for the whole result as Parquet (default: print its first rows)"},
     "--force": _flag("replace what is already loaded"),
     "--rebuild": _flag("rebuild stored years too"),
@@ -72,6 +73,7 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     commands.stream: ("warehouse", "job", *_STUDY, "--wage-folder", "--feeds", "--interval", "--files-per-batch"),
     commands.sql: ("warehouse", "statement", "--output"),
     commands.status: ("warehouse",),
+    commands.compact: ("warehouse", "--max-writes"),
     commands.query: ("query", "data", "--output"),
 }
 

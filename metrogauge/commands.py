@@ -178,6 +178,12 @@ def status(spark: SparkSession, options: Namespace) -> None:
             print(f"{name}: version {version}, {rows} rows, {unused} unused folders")
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files that many loads have left in a table's partitions."""
+    for table in Warehouse(spark, options.warehouse).tables.values():
+        table.compact(options.max_writes)
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a dataset."""
     _deliver(all_queries()[options.query](spark, options.data), options)

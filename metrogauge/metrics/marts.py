@@ -8,6 +8,7 @@ from metrogauge.functions.arithmetic import divide, finite_or_null, growth_index
 from metrogauge.functions.columns import Expression
 from metrogauge.functions.periods import QUARTER_SERIAL
 from metrogauge.functions.prices import PriceIndex
+from metrogauge.functions.windows import BY_YEAR, PER_METRO, periods_between
 from metrogauge.operators.checks import guard
 from metrogauge.operators.panel import METRO_YEAR
 
@@ -53,12 +54,12 @@ def cumulative_metrics(annual_wages: DataFrame, annual_permits: DataFrame, base_
     A metro without a base-year row keeps its rows with null indices. One with several fails the job.
     """
     totals = annual_totals(annual_wages, annual_permits).where(f"year >= {base_year:d}")
-    in_base_year, per_metro = f"year = {base_year:d}", "OVER (PARTITION BY code)"
+    in_base_year = f"year = {base_year:d}"
     based = totals.selectExpr(
         "*",
-        f"max(IF({in_base_year}, real_total_wages, NULL)) {per_metro} AS base_wage",
-        f"max(IF({in_base_year}, total_permits, NULL)) {per_metro} AS base_permits",
-        f"count_if({in_base_year}) {per_metro} AS base_rows",
+        f"max(IF({in_base_year}, real_total_wages, NULL)) {PER_METRO} AS base_wage",
+        f"max(IF({in_base_year}, total_permits, NULL)) {PER_METRO} AS base_permits",
+        f"count_if({in_base_year}) {PER_METRO} AS base_rows",
     )
     checked = guard(based, "base_rows <= 1", "'Metro ' || code || ' has more than one base-year row'")
     indices = {
@@ -71,8 +72,7 @@ def cumulative_metrics(annual_wages: DataFrame, annual_permits: DataFrame, base_
 
 def _shared_periods(panel: DataFrame) -> DataFrame:
     """Per panel row, the periods ``shared`` with the year before, and their totals ``now`` and ``before``."""
-    in_order = "OVER (PARTITION BY code ORDER BY year)"
-    earlier = f"IF(lag(year) {in_order} = year - 1, lag(totals) {in_order}, array()) AS earlier"
+    earlier = f"IF(lag(year) {BY_YEAR} = year - 1, lag(totals) {BY_YEAR}, array()) AS earlier"
     pairs = "filter(arrays_zip(totals, earlier), pair -> pair.totals IS NOT NULL AND pair.earlier IS NOT NULL) AS pairs"
     return (
         panel.selectExpr(*METRO_YEAR, "periods.total AS totals")
@@ -117,7 +117,7 @@ def quarterly_pressure(quarterly_wages: DataFrame, monthly_permits: DataFrame, p
             F.expr("IF(count(total_permits) = 3, sum(total_permits), NULL) AS total_permits"),
         )
     )
-    year_ago = f"OVER (PARTITION BY code ORDER BY {QUARTER_SERIAL} RANGE BETWEEN 4 PRECEDING AND 4 PRECEDING)"
+    year_ago = periods_between(QUARTER_SERIAL, -4, -4)
     indices = {
         "wage_index": positive_ratio("real_wages", f"max(real_wages) {year_ago}"),
         "permit_index": positive_ratio("total_permits", f"max(total_permits) {year_ago}"),

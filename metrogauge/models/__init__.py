@@ -1 +1 @@
-"""Estimates, forecasts and groupings. Each gives the same result for the same input."""
+"""Estimates, forecasts and groupings. Whatever they draw at random has a fixed seed."""

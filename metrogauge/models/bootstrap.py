@@ -5,8 +5,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.defaults import MONTHS
 from metrogauge.functions.arithmetic import is_finite_positive
+from metrogauge.functions.columns import columns
 from metrogauge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,27 +29,32 @@ def gap_intervals(
     same draws, so an interval depends on nothing but the metro's own figures.
     """
 
-    @F.pandas_udf("array<double>")
-    def interval(base_months: pd.Series, months: pd.Series) -> pd.Series:
-        draws = np.random.default_rng(seed).multinomial(len(MONTHS), np.full(len(MONTHS), 1 / len(MONTHS)), (2, resamples))
+    @F.pandas_udf("low double, high double")
+    def interval(base_months: pd.Series, months: pd.Series) -> pd.DataFrame:
+        draws = np.random.default_rng(seed).multinomial(12, np.full(12, 1 / 12), size=(2, resamples))
         totals = np.stack([np.stack(base_months.tolist()), np.stack(months.tolist())]).astype(float)
         chunks = np.array_split(totals, 1 + len(months) // _METROS_PER_CHUNK, axis=1)
-        return pd.Series([ends for chunk in chunks for ends in _relative_intervals(chunk, draws, confidence)])
-
-    def months_of(which: int) -> str:
-        return f"sort_array(collect_list(IF(year = {which:d}, total_permits, NULL)))"
+        ends = np.concatenate([_relative_intervals(chunk, draws, confidence) for chunk in chunks])
+        return pd.DataFrame(ends, columns=["low", "high"])
 
+    both_years = columns(
+        f"sort_array(collect_list(IF(year = {base_year:d}, total_permits, NULL))) AS base_months",
+        f"sort_array(collect_list(IF(year = {year:d}, total_permits, NULL))) AS months",
+    )
     permits = (
         monthly_permits.where(f"year IN ({base_year:d}, {year:d}) AND total_permits > 0")
         .groupBy("code")
-        .agg(F.expr(f"{months_of(base_year)} AS base_months"), F.expr(f"{months_of(year)} AS months"))
-        .where(f"size(base_months) = {len(MONTHS)} AND size(months) = {len(MONTHS)}")
+        .agg(*both_years)
+        .where("size(base_months) = 12 AND size(months) = 12")
     )
-    gaps = cumulative_metrics.where(f"year = {year:d}").where(is_finite_positive("structural_gap"))
     return (
-        gaps.join(permits, "code")
+        cumulative_metrics.where(f"year = {year:d}")
+        .where(is_finite_positive("structural_gap"))
+        .join(permits, "code")
         .withColumn("ends", interval("base_months", "months"))
-        .selectExpr("code", "structural_gap", "structural_gap * ends[0] AS gap_low", "structural_gap * ends[1] AS gap_high")
+        .selectExpr(
+            "code", "structural_gap", "structural_gap * ends.low AS gap_low", "structural_gap * ends.high AS gap_high"
+        )
     )
 
 
@@ -59,4 +64,5 @@ def _relative_intervals(totals: np.ndarray, draws: np.ndarray, confidence: float
     ``totals`` is year by metro by month; ``draws`` is year by resample by how often each month was drawn.
     """
     base, current = (totals / totals.sum(axis=2, keepdims=True)) @ draws.transpose(0, 2, 1).astype(float)
-    return np.quantile(base / current, [(1 - confidence) / 2, (1 + confidence) / 2], axis=1, method="inverted_cdf").T
+    tail = (1 - confidence) / 2
+    return np.quantile(base / current, [tail, 1 - tail], axis=1, method="inverted_cdf").T

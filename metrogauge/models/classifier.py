@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.functions.arithmetic import is_finite_positive
+from metrogauge.functions.windows import BY_YEAR, START, rows_between
 from metrogauge.session import materialize
 
-_IN_ORDER = "PARTITION BY code ORDER BY year"
-_EARLIER = f"OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-_BEFORE_LAST = f"OVER ({_IN_ORDER} ROWS BETWEEN 4 PRECEDING AND 2 PRECEDING)"
+_EARLIER = rows_between("year", START, -1)
+_BEFORE_LAST = rows_between("year", -4, -2)
 
 
 def _last(value: str) -> str:
-    return f"lag({value}) OVER ({_IN_ORDER})"
+    return f"lag({value}) {BY_YEAR}"
 
 
 def _log(ratio: str, limit: float) -> str:
@@ -48,7 +48,8 @@ def tightness_chances(annual_metrics: DataFrame, last_training_year: int) -> Dat
         "zoning_pressure > 1 AS is_tight",
         *[f"{feature} AS {name}" for name, feature in FEATURES.items()],
     )
-    cases = materialize(described.where(is_finite_positive("zoning_pressure") & is_finite_positive("previous_pressure")))
+    is_case = is_finite_positive("zoning_pressure") & is_finite_positive("previous_pressure")
+    cases = materialize(described.where(is_case))
     log_odds = _fit(cases.where(f"year <= {last_training_year:d}"))
     return cases.where(f"year > {last_training_year:d}").selectExpr(
         "code", "year", "previous_pressure", "is_tight", f"1 / (1 + exp(-({log_odds}))) AS probability"

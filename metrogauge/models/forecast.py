@@ -1,12 +1,14 @@
 """Forecasting each metro's monthly permits as a recent level, a damped trend and one yearly wave.
 
-The model works on square roots, where the noise of counts is about even. Its three constants were chosen
-on forecasts of 2021 to 2023.
+The model works on square roots, where the noise of counts is about even. Its decay and damping were
+chosen on forecasts of 2021 to 2023.
 """
 
 from pyspark.sql import DataFrame
 
 from metrogauge.functions.columns import columns
+from metrogauge.functions.windows import END, START, rows_between
+from metrogauge.operators.panel import METRO_MONTH
 
 # A month's root counts as at most this many times its year's median, which tames misreported totals.
 _CEILING = 1.8
@@ -17,8 +19,11 @@ _DECAY = 0.9
 # The share of the long-run trend that is expected to continue.
 _DAMPING = 0.75
 
+# Summing in calendar order makes the result the same to the last bit, however the rows were stored.
+_METRO = rows_between("year, month", START, END)
+_YEAR = "OVER (PARTITION BY code, year ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+
 _COS, _SIN = "cos(month * pi() / 6)", "sin(month * pi() / 6)"
-_SEASON = f"greatest(1 + wave_cos * {_COS} + wave_sin * {_SIN}, 0.25D)"
 
 
 def forecast_permits(monthly_permits: DataFrame, year: int, min_months: int = 24) -> DataFrame:
@@ -27,41 +32,45 @@ def forecast_permits(monthly_permits: DataFrame, year: int, min_months: int = 24
     The input must have rows for ``year``, whose totals may be null. They come back as ``actual_permits``
     beside ``last_year_permits``, the naive forecast. Metros with under ``min_months`` totals are left out.
     """
-    per_metro, per_year = "OVER (PARTITION BY code)", "OVER (PARTITION BY code, year)"
-
-    def wave(shape: str) -> str:
-        return f"coalesce(try_divide(2 * sum((root - year_mean) * {shape}) {per_metro}, sum(root) {per_metro}), 0)"
-
-    def recent(value: str) -> str:
-        return f"try_divide(sum(weight * {value}) {per_metro}, sum(weight) {per_metro})"
-
-    months = monthly_permits.where(f"year <= {year:d}").repartition("code").selectExpr(
-        "code",
-        "year",
-        "month",
+    months = monthly_permits.where(f"year <= {year:d}").selectExpr(
+        *METRO_MONTH,
         "total_permits",
         f"(year - {year:d}) * 12 + month AS step",
         f"IF(year < {year:d} AND total_permits IS NOT NULL, sqrt(greatest(total_permits, 0)), NULL) AS raw",
     )
-    fitted = (
-        months.selectExpr("*", f"{_CEILING}D * median(raw) {per_year} + 1 AS ceiling")
-        .selectExpr("*", "IF(raw > ceiling, ceiling, raw) AS root")
-        .selectExpr("*", f"avg(root) {per_year} AS year_mean")
-        .selectExpr("*", f"{wave(_COS)} AS wave_cos", f"{wave(_SIN)} AS wave_sin")
-        .selectExpr("*", f"root / {_SEASON} AS adjusted", f"IF(root IS NULL, NULL, pow({_DECAY}D, -step)) AS weight")
-        .selectExpr(
-            "*",
-            f"count(root) {per_metro} AS months_known",
-            f"{recent('adjusted')} AS level",
-            f"{recent('step')} AS level_step",
-            f"coalesce(regr_slope(adjusted, step) {per_metro}, 0) AS slope",
-        )
-        .where(f"year >= {year - 1:d} AND months_known >= {min_months:d}")
-    )
-    forecast = f"pow(greatest(level + {_DAMPING}D * slope * (step - level_step), 0) * {_SEASON}, 2)"
+    fitted = _with_trend(_with_season(months.repartition("code")))
+    forecast = f"pow(greatest(level + {_DAMPING}D * slope * (step - level_step), 0) * season, 2)"
     results = columns(
         f"max(total_permits) FILTER (WHERE year = {year:d}) AS actual_permits",
         f"max(total_permits) FILTER (WHERE year < {year:d}) AS last_year_permits",
         f"max({forecast}) FILTER (WHERE year = {year:d}) AS forecast_permits",
     )
-    return fitted.groupBy("code", "month").agg(*results)
+    last_two_years = fitted.where(f"year >= {year - 1:d} AND months_known >= {min_months:d}")
+    return last_two_years.groupBy("code", "month").agg(*results)
+
+
+def _with_season(months: DataFrame) -> DataFrame:
+    """Add each month's capped ``root``, and its ``season`` as a factor around 1."""
+
+    def wave(shape: str) -> str:
+        strength = f"try_divide(2 * sum((root - year_mean) * {shape}) {_METRO}, sum(root) {_METRO})"
+        return f"coalesce({strength}, 0) * {shape}"
+
+    return (
+        months.selectExpr("*", f"{_CEILING}D * median(raw) OVER (PARTITION BY code, year) + 1 AS ceiling")
+        .selectExpr("*", "IF(raw > ceiling, ceiling, raw) AS root")
+        .selectExpr("*", f"avg(root) {_YEAR} AS year_mean")
+        .selectExpr("*", f"greatest(1 + {wave(_COS)} + {wave(_SIN)}, 0.25D) AS season")
+    )
+
+
+def _with_trend(months: DataFrame) -> DataFrame:
+    """Add the recent ``level`` without season, the ``level_step`` that it stands for, and the long-run ``slope``."""
+    weight = f"IF(root IS NULL, NULL, pow({_DECAY}D, -step))"
+    return months.selectExpr("*", "root / season AS adjusted", f"{weight} AS weight").selectExpr(
+        "*",
+        f"count(root) {_METRO} AS months_known",
+        f"try_divide(sum(weight * adjusted) {_METRO}, sum(weight) {_METRO}) AS level",
+        f"try_divide(sum(weight * step) {_METRO}, sum(weight) {_METRO}) AS level_step",
+        f"coalesce(regr_slope(adjusted, step) {_METRO}, 0) AS slope",
+    )

@@ -39,7 +39,7 @@ def trend_and_cycle(
         .where(f"size(array_compact(level)) >= {min_quarters:d}")
         .withColumn("trend", smooth("level"))
         .selectExpr("code", "inline(arrays_zip(year, quarter, real_wages, level, trend))")
-        .selectExpr("code", "year", "quarter", "real_wages", "exp(trend) AS trend_wages", "exp(level - trend) AS cycle_ratio")
+        .selectExpr("* EXCEPT (level, trend)", "exp(trend) AS trend_wages", "exp(level - trend) AS cycle_ratio")
     )
 
 

@@ -33,12 +33,14 @@ def estimate_withheld(wage_rows: DataFrame, test_year: int | None = None) -> Dat
 
     wanted = years.where(" OR ".join([is_tested, *[f"withheld_{q}" for q in QUARTERS]]))
     quarters = ", ".join(f"excess + {q}, withheld_{q}, wages_{q}, estabs_{q}, level_{q}" for q in QUARTERS)
-    estimate = "exp(coalesce(ln(estabs), nearest_size, 0) + level + coalesce(nearest_standing, industry_standing, usual))"
+    size = "coalesce(ln(estabs), nearest_size, 0)"
+    standing = "coalesce(nearest_standing, industry_standing, usual)"
     return (
         lookup_join(wanted, industries, SERIES_KEY, ["cbsa_code"])
         .selectExpr("*", f"stack({len(QUARTERS)}, {quarters}) AS (quarter, withheld, actual_wages, estabs, level)")
         .where(f"withheld OR ({is_tested} AND actual_wages IS NOT NULL)")
-        .selectExpr(*FILE_KEY, *SERIES_KEY, "withheld", "actual_wages", f"{estimate} AS estimated_wages")
+        .withColumn("estimated_wages", F.expr(f"exp({size} + level + {standing})"))
+        .select(*FILE_KEY, *SERIES_KEY, "withheld", "actual_wages", "estimated_wages")
     )
 
 

@@ -122,8 +122,10 @@ def _compare(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
     rows = probes.unionByName(members, allowMissingColumns=True).selectExpr("*", "floor IS NULL AS is_member")
     # One row per pivot.
     tiling = rows.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(NOT is_member) / {block}) AS down"), F.expr(f"ceil(count_if(is_member) / {block}) AS across")
+        F.expr(f"ceil(count_if(NOT is_member) / {block}) AS down"),
+        F.expr(f"ceil(count_if(is_member) / {block}) AS across"),
     )
+    # A probe goes to every tile of one line, a member to one place in every line, so each pair meets once.
     tiles = """explode(IF(is_member,
         transform(sequence(0, down - 1), line -> line * across + pmod(xxhash64(id), across)),
         transform(sequence(0, across - 1), place -> pmod(xxhash64(id), down) * across + place)

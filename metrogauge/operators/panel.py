@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from metrogauge.functions.arithmetic import percent_change
 from metrogauge.functions.columns import bigint_array, columns, is_among
+from metrogauge.functions.windows import BY_YEAR
 
 METRO_YEAR = ["code", "year"]
 METRO_MONTH = ["code", "year", "month"]
@@ -63,7 +64,7 @@ def metro_panel(metros: DataFrame, rows: DataFrame, years: Sequence[int], period
 
 def with_growth(series: DataFrame, value: str, name: str) -> DataFrame:
     """Add the percent change of ``value`` since the metro's previous row, however many years back that is."""
-    return series.withColumn(name, percent_change(value, f"lag({value}) OVER (PARTITION BY code ORDER BY year)"))
+    return series.withColumn(name, percent_change(value, f"lag({value}) {BY_YEAR}"))
 
 
 def as_vectors(rows: DataFrame, order: str, *values: str) -> DataFrame:

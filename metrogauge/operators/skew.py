@@ -37,9 +37,10 @@ def salted_join(
     The rows of a hot key are dealt to shards by a hash of ``spread_by``, so that a retried task deals
     them the same way, and only that key's lookup rows are copied. Without hot keys this is a plain join.
     """
+    # The hint keeps Spark from broadcasting ``rows``, whose size it underestimates after an explode.
     hot = hot_keys(rows, keys)
     if hot is None:
-        return rows.join(lookup, list(keys), how)
+        return rows.join(lookup.hint("merge"), list(keys), how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return side.join(hot, list(keys), "left").withColumn("_salt", F.expr(salt)).drop("_shards")
@@ -47,7 +48,7 @@ def salted_join(
     shards = f"least(coalesce(_shards, 1), {_MAX_SHARDS})"
     dealt = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), {shards})")
     copied = salted(lookup, f"explode(sequence(0L, {shards} - 1))")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(

@@ -13,9 +13,9 @@ from metrogauge.operators.panel import METRO_YEAR
 from metrogauge.plans.lake import load_lake
 from metrogauge.plans.permit_cache import load_permits, permit_history
 from metrogauge.plans.publish import build_batch, publish
-from metrogauge.plans.refresh import PERMITS, WAGES, Measure, missing_keys, refresh
+from metrogauge.plans.refresh import PERMITS, WAGES, Measure, metros_among, missing_keys, refresh
 from metrogauge.plans.warehouse import Warehouse
-from metrogauge.session import concurrently, materialize
+from metrogauge.session import concurrently
 from metrogauge.sources.folders import RawFiles
 from metrogauge.sources.table import Table
 
@@ -81,7 +81,7 @@ def _series(
 
     # A run that stopped between storing and publishing leaves metros with annual rows but no detail.
     reused = replace(study, metros=without_keys(study.metros, result.rebuilt_metros, ["code"]))
-    behind = materialize(study.metros.join(missing_keys(reused, published.read()), "code", "left_semi"))
+    behind = metros_among(study, missing_keys(reused, published.read()))
     if behind.isEmpty():
         return Series(result.detail, result.annual)
     overdue = measure.detail(replace(study, metros=behind), measure.rows_of(source_rows, behind))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from metrogauge.functions.columns import columns
 from metrogauge.functions.periods import QUARTER_OF_MONTH
+from metrogauge.functions.windows import BY_YEAR
 from metrogauge.metrics.marts import cumulative_metrics, with_pressure
 from metrogauge.metrics.permits import with_permit_growth
 from metrogauge.metrics.wages import with_wage_growth
@@ -93,7 +94,7 @@ def revise_mart(mart: Table, revised: DataFrame) -> DataFrame:
         .withColumns({name: F.expr(f"coalesce(new.{name}, {name})") for name in totals})
     )
     rebuilt = with_pressure(with_permit_growth(with_wage_growth(rows)))
-    cause = "coalesce(new, lag(new) OVER (PARTITION BY code ORDER BY year)) AS cause"
+    cause = f"coalesce(new, lag(new) {BY_YEAR}) AS cause"
     return mart.replace_keys(rebuilt.selectExpr("*", cause).where("cause IS NOT NULL"))
 
 

@@ -68,6 +68,11 @@ def missing_keys(study: Study, stored: DataFrame) -> DataFrame:
     return without_keys(expected, stored.where(is_among("year", study.years)), METRO_YEAR)
 
 
+def metros_among(study: Study, keys: DataFrame) -> DataFrame:
+    """The study's metros that have any of ``keys``, computed once."""
+    return materialize(study.metros.join(keys.select("code").distinct(), "code", "left_semi"))
+
+
 def refresh(
     measure: Measure,
     store: Table,
@@ -84,7 +89,7 @@ def refresh(
     """
     stored = store.read()
     missing = missing_keys(study, stored)
-    stale = study.metros if force else materialize(study.metros.join(missing, "code", "left_semi"))
+    stale = study.metros if force else metros_among(study, missing)
     if stale.isEmpty():
         no_detail = measure.detail(study, source_rows).limit(0)
         return Refresh(requested_slice(stored, study), no_detail, missing, stale)

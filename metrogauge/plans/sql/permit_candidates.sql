@@ -4,7 +4,8 @@ WITH offered AS (
            metro_name AS name, total_units AS total_permits
     FROM permit_rows
     UNION ALL
-    SELECT 'text', file_path, line_no, year, month, if(regexp_full_match(cbsa, '[0-9]+'), cbsa, NULL)::BIGINT, name, total
+    SELECT 'text', file_path, line_no, year, month, if(regexp_full_match(cbsa, '[0-9]+'), cbsa, NULL)::BIGINT,
+           name, total
     FROM $convert_permit_reports WHERE year * 100 + month <= 201910
     UNION ALL
     SELECT 'sheet', file_path, row_no, year, month, cbsa, name, total

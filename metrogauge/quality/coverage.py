@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from metrogauge.defaults import MONTHS, QUARTERS
 from metrogauge.functions.columns import columns
 from metrogauge.functions.periods import MONTH_SERIAL, YEAR_MONTH
+from metrogauge.functions.windows import BY_MONTH, BY_YEAR
 from metrogauge.metrics.marts import annual_metrics
 from metrogauge.metrics.permits import area_total_rows, missing_months, with_permit_growth
 from metrogauge.metrics.requests import requested_metros
@@ -15,7 +16,7 @@ from metrogauge.metrics.wages import metro_total_rows
 def permit_gaps(monthly_permits: DataFrame) -> DataFrame:
     """The months without a permit row, each with the start and length of the gap that it lies in."""
     # Within a run of consecutive months, the serial number and the row number rise together.
-    gap = f"{MONTH_SERIAL} - row_number() OVER (PARTITION BY code ORDER BY year, month) AS gap"
+    gap = f"{MONTH_SERIAL} - row_number() {BY_MONTH} AS gap"
     months = missing_months(monthly_permits)
     return months.selectExpr("*", gap).selectExpr(
         *months.columns,
@@ -31,7 +32,7 @@ def zero_permit_years(annual_wages: DataFrame, permit_panel: DataFrame) -> DataF
         "code",
         "year",
         "double(total) AS total_permits",
-        "double(lag(total) OVER (PARTITION BY code ORDER BY year)) AS previous_permits",
+        f"double(lag(total) {BY_YEAR}) AS previous_permits",
         "reported AS months_reported",
     )
     falls = annual_metrics(annual_wages, with_permit_growth(permits)).where("permit_index = 0")

@@ -13,6 +13,7 @@ go. A table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -34,6 +35,12 @@ class Snapshot:
     schema: StructType
     folders: Sequence[str]
 
+    def split(self, partitions: set[str]) -> tuple["Snapshot", list[str]]:
+        """The part that holds ``partitions``, and the folders of the rest."""
+        inside = [folder for folder in self.folders if _partition_of(folder) in partitions]
+        outside = [folder for folder in self.folders if _partition_of(folder) not in partitions]
+        return replace(self, folders=inside), outside
+
 
 def _partition_of(folder: str) -> str:
     """``year=2014`` for ``write=5f0c/year=2014``."""
@@ -104,12 +111,10 @@ class Table:
             touched |= self._partitions_in(also_remove)
             unwanted = unwanted.unionByName(also_remove.select(*self.keys))
 
-        affected = [folder for folder in current.folders if _partition_of(folder) in touched]
-        kept = [folder for folder in current.folders if _partition_of(folder) not in touched]
-        if affected:
-            survivors = without_keys(self._scan(replace(current, folders=affected)), unwanted, self.keys)
-            kept += self._write(current, survivors).folders
-        if added.folders or affected:
+        affected, kept = current.split(touched)
+        if affected.folders:
+            kept += self._write(current, without_keys(self._scan(affected), unwanted, self.keys)).folders
+        if added.folders or affected.folders:
             self._commit(added, kept)
         return new_rows
 
@@ -132,6 +137,14 @@ class Table:
             self._commit(replace(current, schema=StructType([*current.schema, *new_fields])), [])
         return self.replace_keys(winners.selectExpr("*", *absent))
 
+    def compact(self, max_writes: int = 1) -> None:
+        """Rewrite the partitions that are spread over more than ``max_writes`` writes into evenly sized files."""
+        current = self.snapshot()
+        writes = Counter(map(_partition_of, current.folders))
+        scattered, kept = current.split({partition for partition, count in writes.items() if count > max_writes})
+        if scattered.folders:
+            self._commit(self._write(current, self._scan(scattered)), kept)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and of unfinished writes. Ask only while nothing is being written."""
         in_use = set(self.snapshot().folders)

@@ -40,9 +40,8 @@ def ready_quarters(wage_rows: DataFrame, permit_rows: DataFrame) -> DataFrame:
         .agg(*arrivals)
         .dropna(subset=parts)
         .selectExpr("code", "year", "quarter", "wages_at", f"greatest({', '.join(parts[1:])}) AS permits_at")
-        .selectExpr(
-            "*", "greatest(wages_at, permits_at) AS ready_at", "IF(permits_at > wages_at, 'permits', 'wages') AS waited_for"
-        )
+        .selectExpr("*", "greatest(wages_at, permits_at) AS ready_at")
+        .selectExpr("*", "IF(permits_at > wages_at, 'permits', 'wages') AS waited_for")
     )
 
 
@@ -74,7 +73,9 @@ def weekly_deliveries(wage_rows: DataFrame) -> DataFrame:
 def weekly_counts(deliveries: DataFrame) -> DataFrame:
     """Roll ``weekly_deliveries`` up to one row per week."""
     per_file = columns(
-        "sum(delivered_rows) AS delivered_rows", "sum(bit_count(rows_seen)) AS distinct_rows", "bool_or(is_late) AS is_late"
+        "sum(delivered_rows) AS delivered_rows",
+        "sum(bit_count(rows_seen)) AS distinct_rows",
+        "bool_or(is_late) AS is_late",
     )
     per_week = columns(
         "sum(delivered_rows) AS delivered_rows",
@@ -89,8 +90,9 @@ def monitor_arrivals(warehouse: Warehouse, wage_rows: DataFrame, schedule: Sched
     """Keep ``weekly_arrivals`` current, by way of the finer ``wage_deliveries``."""
 
     def store(changed: DataFrame) -> None:
+        stored = warehouse.wage_deliveries.replace_keys(changed)
         # One row per calendar week, whatever the size of the batch.
-        weeks = F.broadcast(warehouse.wage_deliveries.replace_keys(changed).select("arrival_year", "week_start").distinct())
+        weeks = F.broadcast(stored.select("arrival_year", "week_start").distinct())
         deliveries = warehouse.wage_deliveries.read().join(weeks, weeks.columns, "left_semi")
         warehouse.weekly_arrivals.replace_keys(weekly_counts(deliveries))
 
@@ -103,22 +105,26 @@ def two_year_windows(permit_rows: DataFrame) -> DataFrame:
     Each row counts towards two windows, so a year's alerts follow from its own window alone.
     """
     months = area_total_rows(permit_rows).where("period BETWEEN 1 AND 12")
-    twice = months.selectExpr("code AS cbsa", "row_no", "total", "stack(2, year, period + 12, year + 1, period) AS (year, period)")
+    both_windows = "stack(2, year, period + 12, year + 1, period) AS (year, period)"
+    twice = months.selectExpr("code AS cbsa", "row_no", "total", both_windows)
     return yearly_totals(twice, range(1, 25), ["cbsa", "year"]).selectExpr("cbsa", "year", "periods.total AS totals")
 
 
 def drop_alerts(windows: DataFrame) -> DataFrame:
     """The months of ``two_year_windows`` whose permits are below half the mean of the twelve before."""
-    history = "array_compact(slice(totals, month, 12))"
-    months = f"""inline(transform(sequence(1, 12), month -> struct(
-        bigint(month) AS month,
-        totals[month + 11] AS total_permits,
-        bigint(size({history})) AS history_months,
-        aggregate({history}, 0L, (so_far, total) -> so_far + total) AS history_sum
-    )))"""
+    history = [f"totals[position + {offset}]" for offset in range(12)]
+    history_sum = " + ".join(f"coalesce({total}, 0)" for total in history)
+    history_months = " + ".join(f"bigint({total} IS NOT NULL)" for total in history)
     return (
-        windows.selectExpr("cbsa", "year", months)
-        .selectExpr("* EXCEPT (history_sum)", "try_divide(history_sum, history_months) AS history_mean")
+        windows.selectExpr("*", "posexplode(slice(totals, 13, 12)) AS (position, total_permits)")
+        .selectExpr(
+            "cbsa",
+            "year",
+            "position + 1L AS month",
+            "total_permits",
+            f"{history_months} AS history_months",
+            f"try_divide({history_sum}, history_months) AS history_mean",
+        )
         .where(f"history_months >= {ALERT_MIN_MONTHS} AND history_mean >= {ALERT_MIN_MEAN}")
         .where("total_permits < history_mean / 2")
     )

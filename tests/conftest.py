@@ -12,6 +12,8 @@ from tests.odd_data import odd_tables, write_dataset
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
     }

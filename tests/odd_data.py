@@ -38,6 +38,7 @@ YEARS = range(2013, 2027)
 SERIES = [(40, 0, "10"), (41, 5, "10"), (41, 1, "10"), (44, 5, "11"), (44, 5, "31-33"), (44, 5, ""), (44, 1, "11")]
 SERIES += [(48, 5, "111110"), (48, 5, "111110 "), (48, 2, "a"), (48, 2, "B")]
 NUMBER_TEXTS = ["12", "7.0", "-3", "", "n/a", " 5", "5\t", "1.5", "1e3", "+4", "9" * 17, "9" * 19, "007", "٣", "4.00"]
+BAD_TOKENS = ["1,2", "-1", "1.5", ".", "9" * 19, "", "²"]
 
 
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
@@ -146,7 +147,8 @@ def _wage_csv(dice: Dice) -> str:
 def _wage_files(dice: Dice) -> list[tuple]:
     periods = itertools.product([1001, 1002, 1003, 2001, 123456, 7], [2015, 2018, 2019, 2027], range(1, 5))
     names = [f"C{area:04d}_{year}_{quarter}.csv" for area, year, quarter in periods]
-    names += ["C01001_2019_1.csv", "C1001_2019_5.csv", "c1001_2019_1.csv", "C1004_2019_1.csv\n", "x/C1004_2019_2.csv", ""]
+    names += ["C01001_2019_1.csv", "C1001_2019_5.csv", "c1001_2019_1.csv"]
+    names += ["C1004_2019_1.csv\n", "x/C1004_2019_2.csv", ""]
     return [(name, dice.moment(2026), _wage_csv(dice)) for name in names]
 
 
@@ -161,7 +163,7 @@ def _report_lines(dice: Dice):
         for _ in range(dice.choice([0, 14, 14, 14])):
             code = dice.choice(REPORTING_CODES)
             codes = dice.mostly(f"999 {code}"[-9:], "10010", "1 2 3", "9\t+1002", "9x 10010", probability=0.2).ljust(10)
-            tokens = [dice.mostly(str(dice.randrange(99)), "1,2", "-1", "1.5", ".", "9" * 19, "", "²") for _ in range(6)]
+            tokens = [dice.mostly(str(dice.randrange(99)), *BAD_TOKENS) for _ in range(6)]
             data = dice.choice([" ", "\t", "\x0b "]).join([*tokens, dice.choice(["100", "97.5", "5.", ".5", "1..2"])])
             name = dice.choice(["Cañada, NM", "", ' "Q" \\', "\xa0x\x85", "W" * 39, "\U0001d538, a\rb"])
             whole, rest = (codes + name).ljust(49) + data, dice.choice(["  End, GA", ""]).ljust(49) + data
@@ -173,6 +175,7 @@ def _report_lines(dice: Dice):
 
 def _sheet_rows(dice: Dice):
     extras = ["CSA", "Total", " Total", None, "", "NaN", "total", "Total_year_to_date", "year", "a.`b`", "source_row"]
+    numbers = NUMBER_TEXTS[:6] * 3 + NUMBER_TEXTS
     for path in _permit_paths("cbsamonthly_", "xls", [202401, 201910, 201911, 202402, 202404, 202508, 202400]):
         header = [dice.mostly("CBSA", "cbsa", "\tCBSA ", "Code", probability=0.3), "Name", "Total"]
         header += dice.sample(extras, dice.randrange(len(extras)))
@@ -181,7 +184,7 @@ def _sheet_rows(dice: Dice):
         for code in dice.choices(REPORTING_CODES, k=dice.choice([0, 15, 15, 15])):
             name = dice.choice([" Padded ", 'A "b", c', "Two\nlines\r\n", "", None, " ", "\\", "#", "null"])
             known = {"CBSA": dice.mostly(f"{code}.0", f" {code}", f"{code}*", None, probability=0.3), "Name": name}
-            cells = [known.get((title or "").strip(), dice.choice(NUMBER_TEXTS[:6] * 3 + NUMBER_TEXTS)) for title in header]
+            cells = [known.get((title or "").strip(), dice.choice(numbers)) for title in header]
             rows.append(dice.mostly(cells, [], cells[:2], [*cells, "1"], header, probability=0.15))
         yield from ((path, number + number // 12, cells) for number, cells in enumerate(rows))
 
@@ -192,7 +195,8 @@ def _staged_permits(dice: Dice):
         month = dice.choice([1, 1, 1, 2, 12, 0, 13])
         quarter, area = dice.mostly((month + 2) // 3, 3), dice.choice(["Alder", None])
         total = dice.choice([5, 5, 0, None, 40, -900])
-        yield stage_id, dice.randrange(4), dice.moment(year + dice.randrange(4)), area, code, year, quarter, month, total
+        batch_no, staged_at = dice.randrange(4), dice.moment(year + dice.randrange(4))
+        yield stage_id, batch_no, staged_at, area, code, year, quarter, month, total
 
 
 def _requests(dice: Dice):

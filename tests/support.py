@@ -1,14 +1,18 @@
-"""Comparing results with each other and with DuckDB."""
+"""Comparing results with each other and with DuckDB, and making jobs fail."""
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from metrogauge.sources.dataset import SCHEMAS
+from metrogauge.sources.filesystem import Folder
+from metrogauge.sources.table import Table
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -34,9 +38,25 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def crash_at(table: Table, after_commit: bool = False) -> Iterator[None]:
+    """Kill whatever job changes ``table``, once its files are written: just before or just after they count."""
+    create_text = Folder.create_text
+
+    def commit(folder: Folder, name: str, text: str) -> None:
+        is_victim = folder.path.endswith(table.path)
+        if after_commit or not is_victim:
+            create_text(folder, name, text)
+        if is_victim:
+            raise InterruptedError
+
+    with patch.object(Folder, "create_text", commit):
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding never changes the order of rows."""
-    exact = [(value is None, value) for value in row if not isinstance(value, float | list | None)]
+    exact = [value for value in row if not isinstance(value, float | list | None)]
     return repr(exact), repr([value is None for value in row])
 
 
@@ -51,8 +71,11 @@ def _same(actual: object, expected: object, tolerance: float) -> bool:
 def rows_of(frame: DataFrame, *names: str) -> list[tuple]:
     """The rows as tuples, sorted by all columns with nulls first."""
     chosen = frame.selectExpr(*names) if names else frame
-    rows = [tuple(row) for row in chosen.collect()]
-    return sorted(rows, key=lambda row: [(value is not None, repr(value) if isinstance(value, list) else value) for value in row])
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [_comparable(value) for value in row])
+
+
+def _comparable(value: object) -> tuple:
+    return value is not None, repr(value) if isinstance(value, list) else value
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9) -> None:

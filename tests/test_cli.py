@@ -25,7 +25,8 @@ def test_from_raw_files_to_a_corrected_chart(spark, warehouse, tmp_path, capsys)
     write_files(tmp_path, {"metros.csv": METRO_LIST, "prices.csv": "year,cpi\n2019,50\n2020,100\n2024,100\n"})
     wages = {"C1001_2019_1.csv": wage_csv(100), "C1001_2020_1.csv": wage_csv(600)}
     raw = ["--wage-folder", write_files(tmp_path / "wages", wages)]
-    raw += ["--report-folder", write_files(tmp_path / "reports", {"tb3u201901.txt": report_text({10010: 10})}, "latin-1")]
+    reports = {"tb3u201901.txt": report_text({10010: 10})}
+    raw += ["--report-folder", write_files(tmp_path / "reports", reports, "latin-1")]
     raw += ["--sheet-folder", write_files(tmp_path / "sheets", {"cbsamonthly_202001.csv": sheet_text({10010: 20})})]
     study = ["--state", "TX", "--years", "2019-2020"]
 
@@ -46,6 +47,7 @@ def test_from_raw_files_to_a_corrected_chart(spark, warehouse, tmp_path, capsys)
     run("correct", warehouse.root, tmp_path / "staged.parquet", "--base-year", 2020)
     run("chart", warehouse.root, "pressure", *study, "--output", tmp_path / "after")
     assert pq.read_table(tmp_path / "after").to_pylist() == [{"year": 2020, "Alder, 10010": 1.0}]
+    run("compact", warehouse.root, "--max-writes", 1)
     run("status", warehouse.root)
     assert "wage_lake: version 1, 2 rows, 0 unused folders" in capsys.readouterr().out
 

@@ -36,7 +36,8 @@ def test_whole_numbers(spark):
     cases = {"12": 12, "-7.0": -7, "007": 7, "9" * 18: int("9" * 18), "9" * 19: None, "1.5": None, "1,204": None}
     cases |= {"+1": None, "": None, "5\n": None, " 5": None, "٣": None}
     assert values(spark, "t string, n bigint", list(cases.items()), text.whole_number("t")) == list(cases.values())
-    assert values(spark, "t string", [("\t5.0 ",), ("\x0b5\x0c",)], text.whole_number("t", allow_padding=True)) == [5, 5]
+    padded = [("\t5.0 ",), ("\x0b5\x0c",)]
+    assert values(spark, "t string", padded, text.whole_number("t", allow_padding=True)) == [5, 5]
 
 
 @settings(max_examples=20, deadline=None, database=None, derandomize=True)

@@ -11,10 +11,9 @@ from metrogauge.metrics.wages import build_wages
 from metrogauge.plans import corrections, downloads, lake, permit_cache
 from metrogauge.plans.publish import build_batch, publish
 from metrogauge.plans.refresh import PERMITS, WAGES, refresh
-from metrogauge.sources.filesystem import Folder
 from tests import builders
 from tests.builders import metros, permit_row, staged_row, table, wage_csv, wage_row, write_files
-from tests.support import rows_of
+from tests.support import crash_at, rows_of
 
 PUBLISHED = ["annual_metrics", "cumulative_metrics", "wages_metrics", "permits_metrics"]
 YEARS = range(2030, 2034)
@@ -74,10 +73,20 @@ def test_lake_loads_skip_retry_and_force(spark, warehouse):
     assert rows_of(warehouse.wage_problems.read()) == [("C1001_2020_2.csv", "empty")]
 
 
+def test_a_stopped_lake_load_is_finished_by_running_it_again(spark, warehouse):
+    files = builders.wage_files(spark, {"C1001_2020_1.csv": wage_csv(10), "C1001_2020_2.csv": wage_csv(20)})
+    with crash_at(warehouse.wage_lake), pytest.raises(InterruptedError):
+        load_lake(warehouse, files)
+    assert warehouse.wage_lake.unused_folders()
+    assert load_lake(warehouse, files).written == 2
+    assert rows_of(warehouse.wage_lake.read(), "total_qtrly_wages") == [(10,), (20,)]
+
+
 def test_permit_months_come_from_their_era_and_are_converted_once(spark, warehouse, tmp_path):
     reports = {f"tb3u{month}.txt": builders.report_text({10010: 1, 10020: "n/a"}) for month in (201909, 201910, 201911)}
     sheets = {f"cbsamonthly_{month}.csv": builders.sheet_text({10010: 2}) for month in (201910, 201911)}
-    raw = RawFiles.read(spark, None, write_files(tmp_path / "r", reports, "latin-1"), write_files(tmp_path / "s", sheets))
+    folders = write_files(tmp_path / "reports", reports, "latin-1"), write_files(tmp_path / "sheets", sheets)
+    raw = RawFiles.read(spark, None, *folders)
     cache = warehouse.permit_cache
     permit_cache.import_permit_rows(cache, table(spark, "permit_rows", [permit_row(10030, 2019, 9, 7)]))
 
@@ -138,19 +147,11 @@ def test_publishing_replaces_its_keys_and_skips_empty_detail(warehouse, study, s
 
 
 @pytest.mark.parametrize("victim", ["annual_permits", "wages_metrics"])
-def test_a_stopped_analysis_is_finished_by_running_it_again(spark, warehouse, study, sources, monkeypatch, victim):
+def test_a_stopped_analysis_is_finished_by_running_it_again(spark, warehouse, study, sources, victim):
     undisturbed = Warehouse(spark, f"{warehouse.root}-undisturbed")
     analyze(undisturbed, study, *sources)
     warehouse.create_result_tables()
-    create_text = Folder.create_text
-
-    def die_at_victim(folder, name, text):
-        if folder.path.endswith(victim):
-            raise InterruptedError
-        create_text(folder, name, text)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "create_text", die_at_victim)
+    with crash_at(warehouse.tables[victim]), pytest.raises(InterruptedError):
         analyze(warehouse, study, *sources)
     assert warehouse.tables[victim].read().count() == 0
 

@@ -37,7 +37,9 @@ def test_pressure_through_a_collapse_and_recovery(collapse):
     assert annual_metrics(*collapse, keep_infinite=False).where("year = 2032").first().zoning_pressure is None
 
 
-@pytest.mark.parametrize(("base_year", "gaps"), [(2031, [1, inf, inf, 16]), (2032, [None, None, 0]), (2029, [None] * 5)])
+@pytest.mark.parametrize(
+    ("base_year", "gaps"), [(2031, [1, inf, inf, 16]), (2032, [None, None, 0]), (2029, [None] * 5)]
+)
 def test_gap_for_a_sound_a_zero_and_an_absent_base(collapse, base_year, gaps):
     assert [gap for _, gap in rows_of(cumulative_metrics(*collapse, base_year), "year", "structural_gap")] == gaps
 

@@ -8,10 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from metrogauge.analytics import breaks
+from metrogauge.analytics import breaks, profiles
 from metrogauge.analytics import queries as analytics
 from metrogauge.metrics import queries as metrics
 from metrogauge.models import bootstrap, classifier, clusters, elasticity, forecast, gap_fill, queries, withheld
+from metrogauge.sql_text import load_sql
 from tests.builders import frame, monthly_series, table, wage_row
 from tests.support import assert_same_rows, duck, given_dataset, rows_of
 
@@ -77,7 +78,7 @@ def test_elasticity_equals_a_regression_with_all_dummies(spark, data_dir):
 
 @pytest.mark.parametrize("wages", ["1e9 * (code + 1) * (quarter + 3)", "1e9 * (code + 1)", "0"])
 def test_elasticity_is_null_when_the_effects_explain_wages(spark, wages):
-    quarters = spark.range(21).selectExpr("id DIV 3 AS code", "2020 AS year", "id % 3 + 1 AS quarter", "id * id + 1 AS n")
+    quarters = spark.range(21).selectExpr("id DIV 3 AS code", "2020 AS year", "id % 3 + 1 AS quarter", "id * id AS n")
     fits = elasticity.supply_elasticity(quarters.selectExpr("*", f"{wages} AS real_wages", "n AS total_permits"))
     assert rows_of(fits, "elasticity", "residual_rms") == [(None, None)] * 5
 
@@ -187,11 +188,11 @@ def test_withheld_wages_are_estimated_within_a_few_percent(spark, scale):
 
 
 def test_every_withheld_and_tested_row_gets_an_estimate(spark, data_dir):
-    wanted = """SELECT cbsa_code, data_year, data_quarter, agglvl_code, own_code, industry_code,
-                       coalesce(disclosure_code = 'N', false) AS withheld, if(withheld, NULL, total_qtrly_wages) AS actual
-                FROM wage_rows WHERE agglvl_code IN (44, 48) AND own_code IS NOT NULL AND industry_code IS NOT NULL
-                QUALIFY (withheld OR data_year = 2024 AND actual > 0) AND 1 = row_number() OVER (
-                    PARTITION BY cbsa_code, data_year, data_quarter, agglvl_code, own_code, industry_code ORDER BY row_no)"""
+    wanted = f"""SELECT cbsa_code, year, quarter, agglvl_code, own_code, industry_code,
+                        coalesce(disclosure_code = 'N', false) AS withheld,
+                        if(withheld, NULL, total_qtrly_wages) AS actual
+                 FROM ({load_sql("first_series_rows")})
+                 WHERE agglvl_code IN (44, 48) AND (withheld OR year = 2024 AND actual > 0)"""
     rows = queries.suppressed_wage_estimates(spark, data_dir).collect()
     assert_same_rows([row[:-1] for row in rows], duck(data_dir).sql(wanted).fetchall())
     assert all(0 <= row.estimated_wages < np.inf for row in rows)
@@ -232,7 +233,8 @@ def test_breaks_are_steps_and_not_seasons_trends_spikes_or_gaps(spark):
 def test_pay_quantiles_are_close_in_rank(spark, data_dir):
     groups = defaultdict(list)
     disclosed = """SELECT data_year, agglvl_code, own_code, avg_wkly_wage FROM wage_rows
-                   WHERE agglvl_code + own_code IS NOT NULL AND avg_wkly_wage > 0 AND disclosure_code IS DISTINCT FROM 'N'"""
+                   WHERE agglvl_code + own_code IS NOT NULL AND avg_wkly_wage > 0
+                     AND disclosure_code IS DISTINCT FROM 'N'"""
     for *key, pay in duck(data_dir).sql(disclosed).fetchall():
         groups[tuple(key)].append(pay)
     rows = analytics.approx_pay_quantiles(spark, data_dir).collect()
@@ -247,6 +249,17 @@ def test_series_counts_are_within_three_percent(spark, data_dir):
                       count(DISTINCT industry_code), count(DISTINCT (cbsa_code, own_code, industry_code))
                FROM wage_rows WHERE agglvl_code + own_code IS NOT NULL AND industry_code IS NOT NULL
                GROUP BY agglvl_code, ROLLUP (data_year)"""
-    rows, expected = rows_of(analytics.approx_series_counts(spark, data_dir)), sorted(duck(data_dir).sql(exact).fetchall())
+    rows = rows_of(analytics.approx_series_counts(spark, data_dir))
+    expected = sorted(duck(data_dir).sql(exact).fetchall())
     assert [row[:3] for row in rows] == [row[:3] for row in expected]
     np.testing.assert_allclose([row[3:] for row in rows], [row[3:] for row in expected], rtol=0.03)
+
+
+def test_large_series_counts_ignore_order_and_repeats(spark):
+    def counts(copies, stride):
+        codes = spark.range(60_000 * copies, numPartitions=copies).selectExpr(f"id * {stride} % 60000 AS cbsa_code")
+        rows = codes.selectExpr("*", "2020 AS year", "48 AS agglvl_code", "5 AS own_code", "'' AS industry_code")
+        return rows_of(profiles.series_counts(rows), "metro_count", "industry_count", "series_count")
+
+    assert counts(1, 1) == counts(3, 7)
+    np.testing.assert_allclose(counts(1, 1), [(60_000, 1, 60_000)] * 2, rtol=0.03)

@@ -1,16 +1,18 @@
 """Reading raw files from folders. The files, damage included, are made up for the tests."""
 
 import csv
+import io
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from metrogauge import Dataset
 from metrogauge.session import ROWS_PER_TASK, temporary_settings
 from metrogauge.sources import folders, metro_list, permit_csv, permit_reports, permit_sheets, wage_files
 from tests import builders
 from tests.builders import write_files
-from tests.support import rows_of
+from tests.support import given_dataset, rows_of
 
 REPORT = "banner\n" * 11 + """\
 999 10010 Alder, TX                              30 20 2 3 5 1 100
@@ -148,3 +150,30 @@ def test_metro_list_lines_are_loaded_or_explained(spark, tmp_path):
     lines = folders.read_metro_list(spark, tmp_path / "list.csv")
     assert rows_of(metro_list.parse_metro_list(lines)) == [(2, 10010, "Elm, Greater", None)]
     assert rows_of(metro_list.unloadable_lines(lines), "line_no", "problem") == [(3, "bad_code"), (4, "field_count")]
+
+
+def test_a_dataset_written_out_as_files_reads_back_the_same(spark, tmp_path):
+    data = Dataset(spark, given_dataset("sf0.001"))
+    tables = folders.RawFiles(data["wage_files"], data["permit_report_lines"], data["permit_sheet_rows"])
+    lines, cells = tables.report_lines.toPandas(), tables.sheet_cells.toPandas()
+    wages = dict(tables.wage_files.select("file_name", "csv_text").collect())
+    reports = {path: "\r\n".join(file.sort_values("line_no")["line_text"]) for path, file in lines.groupby("file_path")}
+    sheets = {}
+    for path, file in cells.groupby("file_path"):
+        export = io.StringIO()
+        csv.writer(export).writerows(file.sort_values("row_no")["cells"])
+        sheets[path.replace(".xls", ".csv")] = export.getvalue()
+    files = folders.RawFiles.read(
+        spark,
+        write_files(tmp_path / "wages", wages),
+        write_files(tmp_path / "reports", reports, "latin-1"),
+        write_files(tmp_path / "sheets", sheets),
+    )
+
+    def converted(raw):
+        yield rows_of(wage_files.scan_wage_files(raw.wage_files))
+        yield rows_of(permit_reports.report_rows(permit_reports.report_records(raw.report_lines)))
+        yield rows_of(permit_sheets.sheet_rows(raw.sheet_cells, permit_sheets.sheet_headers(raw.sheet_cells)))
+
+    for from_files, from_tables in zip(converted(files), converted(tables)):
+        assert from_files == from_tables != []

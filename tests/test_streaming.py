@@ -3,7 +3,6 @@
 import uuid
 from datetime import date, datetime
 from math import inf
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,12 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from metrogauge import Study
 from metrogauge.session import temporary_settings
-from metrogauge.sources.filesystem import Folder
 from metrogauge.streaming import ingest, mart, monitors
 from metrogauge.streaming.runner import Schedule, read_feed, watch_wage_folder
 from tests.builders import metros, permit_row, staged_row, wage_csv, wage_row, write_files
 from tests.odd_data import arrow_table
-from tests.support import rows_of
+from tests.support import crash_at, rows_of
 
 
 @pytest.fixture
@@ -38,41 +36,23 @@ def deliver(spark, warehouse, schedule, tmp_path):
     return run
 
 
-@pytest.fixture
-def die_after_commit(monkeypatch):
-    """Make the next change of a table succeed and then kill the job, before the stream notes its progress."""
-
-    def arm(table):
-        create_text = Folder.create_text
-
-        def commit_and_die(folder, name, text):
-            create_text(folder, name, text)
-            if folder.path.endswith(Path(table.path).name):
-                monkeypatch.undo()
-                raise InterruptedError
-
-        monkeypatch.setattr(Folder, "create_text", commit_and_die)
-
-    return arm
-
-
-def test_each_landed_file_reaches_the_lake_once(spark, warehouse, schedule, tmp_path, die_after_commit):
+def test_each_landed_file_reaches_the_lake_once(spark, warehouse, schedule, tmp_path):
     def land(texts):
         files = watch_wage_folder(spark, write_files(tmp_path / "landing", texts))
         ingest.ingest_wage_files(warehouse, files, schedule).awaitTermination()
 
-    die_after_commit(warehouse.wage_lake)
-    with pytest.raises(StreamingQueryException):
+    with crash_at(warehouse.wage_lake, after_commit=True), pytest.raises(StreamingQueryException):
         land({"C1001_2020_1.csv": wage_csv(1, 2), "C1001_2020_2.csv": "<html>"})
     land({"C1001_2020_3.csv": wage_csv(3), "notes.txt": "hello"})
     assert rows_of(warehouse.wage_lake.read(), "quarter", "total_qtrly_wages") == [(1, 1), (1, 2), (3, 3)]
-    assert rows_of(warehouse.wage_problems.read()) == [("C1001_2020_2.csv", "missing_columns"), ("notes.txt", "bad_name")]
+    refused = rows_of(warehouse.wage_problems.read())
+    assert refused == [("C1001_2020_2.csv", "missing_columns"), ("notes.txt", "bad_name")]
 
 
-def test_late_and_repeated_corrections_do_not_overwrite_or_double(warehouse, deliver, die_after_commit):
-    newest, oldest = staged_row(1, 1, 2020, 1, None, at=datetime(2022, 1, 1)), staged_row(2, 1, 2020, 1, 5, at=datetime.min)
-    die_after_commit(warehouse.latest_permits)
-    with pytest.raises(StreamingQueryException):
+def test_late_and_repeated_corrections_do_not_overwrite_or_double(warehouse, deliver):
+    newest = staged_row(1, 1, 2020, 1, None, at=datetime(2022, 1, 1))
+    oldest = staged_row(2, 1, 2020, 1, 5, at=datetime(2021, 1, 1))
+    with crash_at(warehouse.latest_permits, after_commit=True), pytest.raises(StreamingQueryException):
         deliver(ingest.track_corrections, staged_permits=[newest])
     deliver(ingest.track_corrections, staged_permits=[oldest, newest])
     assert rows_of(warehouse.latest_permits.read(), "stage_id", "total_permits", "corrections") == [(1, None, 2)]

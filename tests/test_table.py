@@ -6,10 +6,9 @@ from pyspark.errors import SparkRuntimeException
 
 from metrogauge import DataError
 from metrogauge.operators.checks import guard
-from metrogauge.sources.filesystem import Folder
 from metrogauge.sources.table import Table
 from tests.builders import frame
-from tests.support import rows_of
+from tests.support import crash_at, rows_of
 
 SCHEMA = "code bigint, year bigint, v string"
 STORED = [(1, 2014, "a"), (2, 2014, "b"), (9, 2016, "z")]
@@ -78,6 +77,14 @@ def test_files_are_sorted_by_key(spark, empty):
     assert pq.ParquetFile(path).read()["code"].to_pylist() == list(range(200))
 
 
+def test_compacting_merges_only_scattered_partitions(spark, stored):
+    stored.append(frame(spark, SCHEMA, NEW))
+    stored.compact()
+    assert len(stored.read().inputFiles()) == 3
+    assert [Path(path).name for path in stored.unused_folders()] == ["year=2014"] * 2
+    assert rows_of(stored.read()) == sorted(STORED + NEW)
+
+
 def test_an_empty_batch_makes_no_new_version(spark, stored):
     stored.replace_keys(frame(spark, SCHEMA, []))
     stored.create_if_absent()
@@ -91,9 +98,8 @@ def test_a_failed_job_leaves_the_table_as_it_was(spark, stored):
     assert rows_of(stored.read()) == STORED
 
 
-def test_files_written_before_a_crash_stay_invisible(spark, stored, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Folder, "create_text", lambda *_: 1 / 0)
+def test_files_written_before_a_crash_stay_invisible(spark, stored):
+    with crash_at(stored), pytest.raises(InterruptedError):
         stored.replace_keys(frame(spark, SCHEMA, NEW))
     assert rows_of(stored.read()) == STORED
     assert len(stored.unused_folders()) == 3
