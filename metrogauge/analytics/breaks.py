@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
+from metrogauge.functions.periods import MONTH_SERIAL
 from metrogauge.functions.windows import BY_MONTH, PER_METRO, rows_between
 from metrogauge.operators.panel import METRO_MONTH
 
@@ -16,9 +17,8 @@ _MIN_NOISE = 0.02
 # A month further than this many times the noise from both its neighbours is a spike.
 _SPIKE = 3
 
-# The least share of a shift by which both years after it must clear both years before it. A clean step
-# reaches 1 and a steady trend 0.5.
-_ABRUPTNESS = 0.7
+# The least share of a shift by which both years after it must clear both years before it.
+_PERSISTENCE = 0.5
 
 # Reported months needed on either side of a break.
 _MIN_MONTHS = 18
@@ -29,28 +29,34 @@ def _rows(first: int, last: int) -> str:
 
 
 def _clean_levels(monthly_permits: DataFrame) -> DataFrame:
-    """The reported months' log ``level`` without season and spikes, and each metro's ``noise``."""
+    """The reported months' log ``level`` without season, spikes and long-run ``trend``, and each metro's ``noise``.
+
+    Medians estimate all of these, so a break hardly moves them.
+    """
+    pace = f"(raw - lag(raw, 12) {BY_MONTH}) / (serial - lag(serial, 12) {BY_MONTH})"
     noise = f"greatest(median(abs(adjusted - before)) {PER_METRO} / {_MEDIAN_STEP}, {_MIN_NOISE})"
     middle = "greatest(least(before, after), least(greatest(before, after), adjusted))"
     return (
         monthly_permits.where("total_permits >= 0")
-        .selectExpr(*METRO_MONTH, "ln(1 + total_permits) AS raw")
-        .repartition("code")
-        .selectExpr("*", "raw - median(raw) OVER (PARTITION BY code, year) AS swing")
-        .selectExpr("*", "raw - median(swing) OVER (PARTITION BY code, month) AS adjusted")
+        .selectExpr(*METRO_MONTH, f"{MONTH_SERIAL} AS serial", "ln(1 + total_permits) AS raw")
+        .selectExpr("*", f"{pace} AS pace")
+        .selectExpr("*", f"serial * coalesce(median(pace) {PER_METRO}, 0) AS trend")
+        .selectExpr("*", "raw - trend - median(raw - trend) OVER (PARTITION BY code, year) AS swing")
+        .selectExpr("*", "raw - trend - median(swing) OVER (PARTITION BY code, month) AS adjusted")
         .selectExpr("*", f"lag(adjusted) {BY_MONTH} AS before", f"lead(adjusted) {BY_MONTH} AS after")
         .selectExpr("*", f"{noise} AS noise", f"{middle} AS middle")
-        .selectExpr(*METRO_MONTH, "noise", f"IF(abs(adjusted - middle) > {_SPIKE} * noise, middle, adjusted) AS level")
+        .selectExpr("*", f"IF(abs(adjusted - middle) > {_SPIKE} * noise, middle, adjusted) AS level")
+        .select(*METRO_MONTH, "trend", "noise", "level")
     )
 
 
-def regime_breaks(monthly_permits: DataFrame, min_factor: float = 1.25, min_score: float = 5.0) -> DataFrame:
+def regime_breaks(monthly_permits: DataFrame, min_factor: float = 1.35, min_score: float = 5.0) -> DataFrame:
     """The first month of each new level, with the typical monthly permits before and after.
 
     The 24 reported months from a month on are compared with the 24 before it; missing months are skipped,
-    not read as zeros. A break changes the level by ``min_factor`` and by ``min_score`` standard errors, is
-    the largest shift within a year either way, and holds in both years on each side. That rules out
-    gradual trends and slumps that are over within a year.
+    not read as zeros. A break departs from the metro's long-run trend by ``min_factor`` and by ``min_score``
+    standard errors, is the largest shift within a year either way, and holds in both years on each side,
+    which rules out slumps that are over within a year.
     """
     sides = _clean_levels(monthly_permits).selectExpr(
         "*",
@@ -67,12 +73,12 @@ def regime_breaks(monthly_permits: DataFrame, min_factor: float = 1.25, min_scor
         .selectExpr("*", f"max(score) {_rows(-12, -1)} AS best_earlier", f"max(score) {_rows(1, 12)} AS best_later")
         .where(f"least(old_months, new_months) >= {_MIN_MONTHS} AND score > best_earlier AND score >= best_later")
         .where(f"score >= {min_score:f} AND abs(new - old) >= {math.log(min_factor):f}")
-        .where(f"IF(new > old, {rise}, {fall}) >= {_ABRUPTNESS} * abs(new - old)")
+        .where(f"IF(new > old, {rise}, {fall}) >= {_PERSISTENCE} * abs(new - old)")
         .selectExpr(
             *METRO_MONTH,
             "IF(new > old, 'up', 'down') AS direction",
-            "greatest(expm1(old), 0) AS level_before",
-            "greatest(expm1(new), 0) AS level_after",
+            "greatest(expm1(old + trend), 0) AS level_before",
+            "greatest(expm1(new + trend), 0) AS level_after",
             "score",
         )
     )

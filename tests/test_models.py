@@ -230,6 +230,14 @@ def test_breaks_are_steps_and_not_seasons_trends_spikes_or_gaps(spark):
     np.testing.assert_allclose([row[4:6] for row in found], [(100, 220), (400, 150), (150, 450)], rtol=0.12)
 
 
+def test_shifts_planted_in_realistic_series_are_found(spark):
+    months = metrics.monthly_permits(spark, given_dataset("sf0.01"))
+    cut = months.withColumn("total_permits", F.expr("total_permits DIV IF(year >= 2017 + code DIV 10 % 6, 3, 1)"))
+    on_time = breaks.regime_breaks(cut).where("abs((year - 2017 - code DIV 10 % 6) * 12 + month - 1) <= 3")
+    assert on_time.count() >= 48
+    assert breaks.regime_breaks(months).count() <= 12
+
+
 def test_pay_quantiles_are_close_in_rank(spark, data_dir):
     groups = defaultdict(list)
     disclosed = """SELECT data_year, agglvl_code, own_code, avg_wkly_wage FROM wage_rows

@@ -1,23 +1,36 @@
-"""Every query that has an SQL statement must agree with it."""
+"""Every query that has an SQL statement must agree with it, on realistic data and on odd data with hot keys."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from metrogauge.catalog import all_queries
-from metrogauge.session import ROWS_PER_TASK, temporary_settings
+from metrogauge.session import ROWS_PER_TASK
 from metrogauge.sql_text import load_sql, statement_paths
 from tests.support import assert_matches_sql, given_dataset
 
 QUERIES = all_queries()
-STATED = sorted(QUERIES.keys() & statement_paths().keys())
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_realistic_data(spark, name):
-    data_dir = given_dataset("sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), load_sql(name), data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dataset):
+    """Run the selected comparisons a few at a time, since one small query leaves most cores idle."""
+    strained = spark.newSession()
+    strained.conf.set(ROWS_PER_TASK, 5)
+    strained.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    inputs = {"realistic": (spark, given_dataset("sf0.01")), "odd": (strained, odd_dataset)}
+
+    def compare(name, data):
+        session, data_dir = inputs[data]
+        assert_matches_sql(QUERIES[name](session, data_dir), load_sql(name), data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_data_with_hot_keys(spark, odd_dataset, name):
-    with temporary_settings(spark, {ROWS_PER_TASK: 5, "spark.sql.session.timeZone": "Pacific/Auckland"}):
-        assert_matches_sql(QUERIES[name](spark, odd_dataset), load_sql(name), odd_dataset)
+@pytest.mark.parametrize("data", ["realistic", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & statement_paths().keys()))
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
