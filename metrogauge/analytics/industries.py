@@ -10,6 +10,7 @@ from metrogauge.defaults import QUARTERS
 from metrogauge.functions.columns import columns
 from metrogauge.functions.prices import PriceIndex
 from metrogauge.operators.panel import yearly_totals
+from metrogauge.operators.skew import lookup_join
 from metrogauge.session import materialize
 from metrogauge.sources.wage_files import INDUSTRY_LEVEL, IS_WITHHELD, SECTOR_LEVEL, SERIES_KEY
 
@@ -68,7 +69,7 @@ def shift_share(growth: DataFrame) -> DataFrame:
     sector = ["year", "own_code", "industry_code"]
     compared = growth.where(f"agglvl_code = {SECTOR_LEVEL} AND wage_index IS NOT NULL")
     rows = materialize(compared.selectExpr("cbsa_code", *sector, "real_total_wages AS now", "previous_wages AS before"))
-    sectors = (
+    sectors = materialize(
         rows.groupBy(*sector)
         .agg(*columns("sum(now) AS now", "sum(before) AS before"))
         .selectExpr(
@@ -83,7 +84,7 @@ def shift_share(growth: DataFrame) -> DataFrame:
         "max(national_index) AS national_index",
         "sum(before * sector_index) / sum(before) AS expected_index",
     )
-    metros = rows.join(sectors, sector).groupBy("cbsa_code", "year").agg(*indices)
+    metros = lookup_join(rows, sectors, sector, ["cbsa_code"]).groupBy("cbsa_code", "year").agg(*indices)
     return metros.selectExpr(
         "* EXCEPT (expected_index)",
         "expected_index / national_index AS mix_index",

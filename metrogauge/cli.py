@@ -6,10 +6,11 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from metrogauge import commands
 from metrogauge.catalog import all_queries
 from metrogauge.defaults import QUARTERS, YEARS
-from metrogauge.operators.checks import DataError
 from metrogauge.session import build_session
 
 
@@ -102,7 +103,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("metrogauge").setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
-    except (DataError, commands.UsageError) as error:
+    except (ValueError, AnalysisException) as error:
         print(f"metrogauge: {error}", file=sys.stderr)
         return 1
     return 0

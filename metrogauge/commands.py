@@ -19,12 +19,12 @@ from metrogauge.sources import folders, permit_csv
 from metrogauge.sources.dataset import PERIOD_NAMES, Dataset
 from metrogauge.sources.folders import RawFiles
 from metrogauge.streaming import ingest, mart, monitors
-from metrogauge.streaming.runner import Schedule, read_feed, watch_wage_folder
+from metrogauge.streaming.runner import StreamRunner, read_feed, watch_wage_folder
 
 # The mart and the measure behind each chart.
 CHARTS = {"pressure": ("annual_metrics", "zoning_pressure"), "gap": ("cumulative_metrics", "structural_gap")}
 
-# Each streaming job and what it takes between the warehouse and the schedule.
+# Each streaming job and what it takes between the warehouse and the runner.
 STREAMS = {
     "wage-files": (ingest.ingest_wage_files, ["wage_files"]),
     "corrections": (ingest.track_corrections, ["staged_permits"]),
@@ -35,7 +35,7 @@ STREAMS = {
 }
 
 
-class UsageError(Exception):
+class UsageError(ValueError):
     """The options don't give a command what it needs."""
 
 
@@ -160,8 +160,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         return read_feed(spark, name, f"{options.feeds}/{name}", options.files_per_batch)
 
     job, inputs = STREAMS[options.job]
-    schedule = Schedule(f"{warehouse.root}/_progress/{options.job}", options.interval)
-    job(warehouse, *map(argument, inputs), schedule).awaitTermination()
+    runner = StreamRunner(f"{warehouse.root}/_progress/{options.job}", options.interval)
+    job(warehouse, *map(argument, inputs), runner).awaitTermination()
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:

@@ -63,3 +63,8 @@ def lookup_join(
 def keep_keys(rows: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key is in ``wanted``, a table of key columns that is cheap to count."""
     return lookup_join(rows, wanted, wanted.columns, spread_by, "left_semi")
+
+
+def drop_keys(rows: DataFrame, unwanted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is not in ``unwanted``, a table of key columns that is cheap to read twice."""
+    return lookup_join(rows, unwanted.distinct(), unwanted.columns, spread_by, "left_anti")

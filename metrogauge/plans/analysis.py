@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from metrogauge.metrics.study import Series, Study
 from metrogauge.operators.checks import require_empty
 from metrogauge.operators.keyed import repeated_keys, without_keys
-from metrogauge.operators.panel import METRO_YEAR
 from metrogauge.plans.lake import load_lake
 from metrogauge.plans.permit_cache import load_permits, permit_history
 from metrogauge.plans.publish import build_batch, publish
@@ -86,10 +85,3 @@ def _series(
         return Series(result.detail, result.annual)
     overdue = measure.detail(replace(study, metros=behind), measure.rows_of(source_rows, behind))
     return Series(result.detail.unionByName(overdue), result.annual)
-
-
-def published_overview(warehouse: Warehouse) -> DataFrame:
-    """Totals, pressure and gap per metro and year, from the published marts."""
-    gaps = warehouse.cumulative_metrics.read().select(*METRO_YEAR, "structural_gap")
-    measures = ["total_wages", "real_total_wages", "total_permits", "zoning_pressure", "structural_gap"]
-    return warehouse.annual_metrics.read().join(gaps, METRO_YEAR, "left").select("area", *METRO_YEAR, *measures)

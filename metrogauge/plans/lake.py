@@ -11,9 +11,9 @@ from metrogauge.functions.file_names import WAGE_FILE_QUARTER, WAGE_FILE_YEAR, i
 from metrogauge.functions.periods import QUARTER_SERIAL
 from metrogauge.operators.checks import report
 from metrogauge.operators.keyed import without_keys
-from metrogauge.operators.skew import keep_keys
+from metrogauge.operators.skew import drop_keys, keep_keys
 from metrogauge.plans.warehouse import Warehouse
-from metrogauge.session import materialize
+from metrogauge.session import concurrently, materialize
 from metrogauge.sources import wage_files
 from metrogauge.sources.table import Table
 from metrogauge.sources.wage_files import FILE_KEY, TOTAL_LEVEL, TYPED_COLUMNS
@@ -34,12 +34,14 @@ class LakeLoad:
 def import_wage_rows(lake: Table, wage_rows: DataFrame) -> None:
     """Take over rows that were loaded elsewhere, each once. Partitions already in the lake stay as they are."""
     rows = wage_rows.select(*FILE_KEY, "row_no", *TYPED_COLUMNS).distinct()
-    lake.append(without_keys(rows, lake.read(), FILE_KEY).selectExpr("*", "NULL AS other_columns"))
+    new_rows = drop_keys(rows, lake.read().select(*FILE_KEY), ["row_no"])
+    lake.append(new_rows.selectExpr("*", "NULL AS other_columns"))
 
 
 def replace_manifest(warehouse: Warehouse, files: DataFrame) -> int:
     """List the landed files in the manifest table and return their number."""
-    listed = warehouse.wage_manifest.overwrite(wage_files.wage_manifest(files)).count()
+    warehouse.wage_manifest.overwrite(wage_files.wage_manifest(files))
+    listed = warehouse.wage_manifest.read().count()
     logger.info("The manifest lists %d wage files.", listed)
     return listed
 
@@ -67,14 +69,19 @@ def load_files(warehouse: Warehouse, files: DataFrame, manifest: DataFrame, forc
     # A filter on the name reaches the folder listing, so files of settled quarters are never opened.
     recent = files.where(is_wage_file() & is_among(f"{WAGE_FILE_YEAR} * 4 + {WAGE_FILE_QUARTER}", due))
     chosen = keep_keys(recent, pending.select("file_name"), ["file_name"])
-
-    refused = wage_files.misnamed_files(files).union(wage_files.unreadable_files(chosen))
-    failures = warehouse.wage_problems.replace_keys(refused, also_remove=pending).where(is_wage_file())
+    failures = materialize(wage_files.unreadable_files(chosen))
     failed = report(failures, "wage files that cannot be loaded")
     written, skipped = sum(due.values()) - failed, sum(listed.values()) - sum(due.values())
-    if written:
-        store = lake.replace_keys if force else lake.append
-        store(wage_files.scan_wage_files(chosen))
+
+    def store_rows() -> None:
+        if written:
+            write = lake.replace_keys if force else lake.append
+            write(wage_files.scan_wage_files(chosen))
+
+    def store_problems() -> None:
+        warehouse.wage_problems.replace_keys(wage_files.misnamed_files(files).union(failures), also_remove=pending)
+
+    concurrently(warehouse.spark, store_rows, store_problems)
     logger.info("Wage files written: %d, skipped: %d, failed: %d.", written, skipped, failed)
 
     status = "CASE WHEN problem IS NOT NULL THEN 'failed' WHEN tried THEN 'written' ELSE 'skipped' END AS status"
@@ -106,6 +113,20 @@ def with_partition_summary(manifest: DataFrame, lake_rows: DataFrame) -> DataFra
     return manifest.join(partition_summary(lake_rows), FILE_KEY, "left").fillna(0, "lake_rows")
 
 
+def file_statuses(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Whether each landed file is ``written``, ``ignored`` for its name, has ``failed``, or is still ``pending``."""
+    loaded = with_partition_summary(wage_files.wage_manifest(files), warehouse.wage_lake.read())
+    status = """CASE WHEN lake_rows > 0 THEN 'written'
+                     WHEN problem = 'bad_name' THEN 'ignored'
+                     WHEN problem IS NOT NULL THEN 'failed'
+                     ELSE 'pending' END AS status"""
+    return (
+        files.join(loaded, "file_name", "left")
+        .join(warehouse.wage_problems.read(), "file_name", "left")
+        .selectExpr("file_name", status, "coalesce(lake_rows, 0) AS lake_rows", "total_wages")
+    )
+
+
 def partition_changes(before: DataFrame, after: DataFrame, load: LakeLoad) -> DataFrame:
     """Every partition after a load, with its ``origin``: kept, replaced or added."""
     old_sizes = partition_summary(before).selectExpr(*FILE_KEY, "lake_rows AS rows_before")

@@ -1,13 +1,15 @@
-"""Publishing the two marts and the two detail tables."""
+"""Publishing the two marts and the two detail tables, and reading them back together."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrogauge.functions.columns import columns
 from metrogauge.metrics import marts
 from metrogauge.metrics.study import Series
+from metrogauge.operators.panel import METRO_YEAR
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import concurrently
 from metrogauge.sources.table import Table
@@ -50,3 +52,50 @@ def publish(warehouse: Warehouse, batch: Batch) -> dict[str, int]:
     warehouse.create_result_tables()
     steps = {name: partial(store, warehouse.tables[name], rows) for name, rows in vars(batch).items()}
     return dict(zip(steps, concurrently(warehouse.spark, *steps.values())))
+
+
+def published_overview(warehouse: Warehouse) -> DataFrame:
+    """Totals, pressure and gap per metro and year, from the published marts."""
+    gaps = warehouse.cumulative_metrics.read().select(*METRO_YEAR, "structural_gap")
+    measures = ["total_wages", "real_total_wages", "total_permits", "zoning_pressure", "structural_gap"]
+    return warehouse.annual_metrics.read().join(gaps, METRO_YEAR, "left").select("area", *METRO_YEAR, *measures)
+
+
+def published_measures(warehouse: Warehouse) -> DataFrame:
+    """Every published row's main ``measure`` in one long table. ``period`` is the quarter or month, else 0."""
+
+    def rows_of(name: str, period: str, measure: str) -> DataFrame:
+        shape = f"'{name}' AS table_name", "area", *METRO_YEAR, f"{period} AS period", f"double({measure}) AS measure"
+        return warehouse.tables[name].read().selectExpr(*shape)
+
+    return (
+        rows_of("annual_metrics", "0L", "zoning_pressure")
+        .union(rows_of("cumulative_metrics", "0L", "structural_gap"))
+        .union(rows_of("wages_metrics", "quarter", "total_wages"))
+        .union(rows_of("permits_metrics", "month", "total_permits"))
+    )
+
+
+def publication_audit(warehouse: Warehouse) -> DataFrame:
+    """How many rows each published table has per metro and year, which shows anything lost or doubled.
+
+    The two totals are summed from the detail tables.
+    """
+    parts = [
+        warehouse.annual_metrics.read().selectExpr(*METRO_YEAR, "1 AS in_annual", "zoning_pressure"),
+        warehouse.cumulative_metrics.read().selectExpr(*METRO_YEAR, "1 AS in_cumulative", "structural_gap"),
+        warehouse.wages_metrics.read().select(*METRO_YEAR, "quarter", "total_wages"),
+        warehouse.permits_metrics.read().select(*METRO_YEAR, "month", "total_permits"),
+    ]
+    tallies = columns(
+        "count(in_annual) AS annual_rows",
+        "count(in_cumulative) AS cumulative_rows",
+        "count(quarter) AS quarter_rows",
+        "count(month) AS month_rows",
+        "coalesce(sum(total_wages), 0) AS total_wages",
+        "coalesce(sum(total_permits), 0) AS total_permits",
+        "max(zoning_pressure) AS zoning_pressure",
+        "max(structural_gap) AS structural_gap",
+    )
+    rows = reduce(lambda so_far, part: so_far.unionByName(part, allowMissingColumns=True), parts)
+    return rows.groupBy(*METRO_YEAR).agg(*tallies)

@@ -13,7 +13,7 @@ from metrogauge.metrics.permits import AREA_MONTH
 from metrogauge.metrics.requests import requested_keys
 from metrogauge.plans import analysis, corrections, downloads, lake, permit_cache
 from metrogauge.plans import warehouse as setup
-from metrogauge.plans.publish import as_published
+from metrogauge.plans.publish import as_published, published_overview
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import concurrently, materialize, scratch_folder
 from metrogauge.sources.dataset import Dataset
@@ -88,7 +88,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     raw = RawFiles(data["wage_files"], data["permit_report_lines"], data["permit_sheet_rows"])
     analysis.analyze_files(warehouse, metric_queries.default_study(data), raw, force_permits=True)
-    return analysis.published_overview(warehouse)
+    return published_overview(warehouse)
 
 
 def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

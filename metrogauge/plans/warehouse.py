@@ -68,7 +68,7 @@ class Warehouse:
         self.wage_manifest = self._table("wage_manifest", WAGE_MANIFEST, FILE_KEY)
         self.wage_lake = self._table("wage_lake", WAGE_LAKE, FILE_KEY, ["year", "quarter"], ["row_no"])
         self.wage_problems = self._table("wage_problems", WAGE_PROBLEMS, ["file_name"])
-        self.permit_cache = self._table("permit_cache", PERMIT_CACHE, ["year", "month"], ["year"], ["cbsa"])
+        self.permit_cache = self._table("permit_cache", PERMIT_CACHE, ["year", "month"], ["year"], ["cbsa", "row_no"])
         self.permit_problems = self._table("permit_problems", PERMIT_PROBLEMS, ["file_path"])
 
         # Derived stores, which spare later runs the sources.
@@ -82,6 +82,7 @@ class Warehouse:
         self.permits_metrics = self._yearly("permits_metrics", PERMITS_METRICS, "quarter", "month")
 
         # Results of the streaming jobs.
+        self.live_metrics = self._yearly("live_metrics", ANNUAL_METRICS)
         self.latest_permits = self._yearly("latest_permits", LATEST_PERMITS, "month")
         self.ready_quarters = self._yearly("ready_quarters", READY_QUARTERS, "quarter")
         delivery = ["arrival_year", "week_start", *FILE_KEY, "block"]
@@ -118,7 +119,8 @@ class Warehouse:
 def build_warehouse(warehouse: Warehouse, metro_list_lines: DataFrame) -> int:
     """Replace the metro dimension and create the result tables that are absent. Returns the rows loaded."""
     report(unloadable_lines(metro_list_lines), "lines of the metro list that cannot be loaded")
-    loaded = warehouse.dim_metro.overwrite(parse_metro_list(metro_list_lines)).count()
+    warehouse.dim_metro.overwrite(parse_metro_list(metro_list_lines))
+    loaded = warehouse.dim_metro.read().count()
     logger.info("The metro dimension has %d rows.", loaded)
     warehouse.create_result_tables()
     return loaded

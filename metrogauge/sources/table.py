@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from metrogauge.operators.checks import require_columns
-from metrogauge.operators.keyed import last_per_key, without_keys
+from metrogauge.operators.keyed import last_per_key
+from metrogauge.operators.skew import drop_keys
 from metrogauge.session import no_rows
 from metrogauge.sources.filesystem import Folder
 
@@ -53,7 +54,7 @@ class Table:
 
     ``keys`` say which stored rows a new row replaces. They include the integer columns ``partition_by``,
     so a change rewrites only the partitions that its rows fall in. Files are sorted by ``keys`` and then
-    ``sort_by``. Every write returns the rows it added, read back from storage.
+    ``sort_by``.
     """
 
     spark: SparkSession
@@ -87,20 +88,20 @@ class Table:
         if current.version == 0:
             self._commit(current, [])
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        added = self._write(self.snapshot(), rows)
-        self._commit(added, [])
-        return self._scan(added)
+    def overwrite(self, rows: DataFrame) -> None:
+        self._commit(self._write(self.snapshot(), rows), [])
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame) -> None:
         current = self.snapshot()
         added = self._write(current, rows)
         if added.folders:
             self._commit(added, current.folders)
-        return self._scan(added)
 
     def replace_keys(self, rows: DataFrame, also_remove: DataFrame | None = None) -> DataFrame:
-        """Remove the stored rows of every key in ``rows`` or ``also_remove``, then add all ``rows``."""
+        """Remove the stored rows of every key in ``rows`` or ``also_remove``, then add all ``rows``.
+
+        Returns the added rows as read back from storage.
+        """
         current = self.snapshot()
         # Writing the new rows first computes them once, and their folders name the partitions to revisit.
         added = self._write(current, rows)
@@ -113,12 +114,13 @@ class Table:
 
         affected, kept = current.split(touched)
         if affected.folders:
-            kept += self._write(current, without_keys(self._scan(affected), unwanted, self.keys)).folders
+            survivors = drop_keys(self._scan(affected), unwanted, spread_by=self.sort_by or ["*"])
+            kept += self._write(current, survivors).folders
         if added.folders or affected.folders:
             self._commit(added, kept)
         return new_rows
 
-    def upsert(self, rows: DataFrame, sequence: str | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, sequence: str | None = None) -> None:
         """Store one row per key, matching columns by name. A column that one side lacks is null there.
 
         Among new rows of one key, the highest value in the column ``sequence`` wins; that column is not
@@ -135,7 +137,7 @@ class Table:
         absent = [f"NULL AS `{name}`" for name in known if name not in winners.columns]
         if new_fields:
             self._commit(replace(current, schema=StructType([*current.schema, *new_fields])), [])
-        return self.replace_keys(winners.selectExpr("*", *absent))
+        self.replace_keys(winners.selectExpr("*", *absent))
 
     def compact(self, max_writes: int = 1) -> None:
         """Rewrite the partitions that are spread over more than ``max_writes`` writes into evenly sized files."""

@@ -8,10 +8,10 @@ from metrogauge.operators.panel import METRO_MONTH
 from metrogauge.plans.lake import load_files
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.sources.wage_files import wage_manifest
-from metrogauge.streaming.runner import Schedule
+from metrogauge.streaming.runner import StreamRunner
 
 
-def ingest_wage_files(warehouse: Warehouse, files: DataFrame, schedule: Schedule) -> StreamingQuery:
+def ingest_wage_files(warehouse: Warehouse, files: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Add each landed file to ``wage_lake``, and record refused ones in ``wage_problems``.
 
     A file whose partition is already there is skipped, so a batch that runs twice adds nothing twice.
@@ -25,7 +25,7 @@ def ingest_wage_files(warehouse: Warehouse, files: DataFrame, schedule: Schedule
         finally:
             batch.unpersist()
 
-    return schedule.start(files, store)
+    return runner.start(files, store)
 
 
 def latest_corrections(staged: DataFrame) -> DataFrame:
@@ -39,6 +39,6 @@ def latest_corrections(staged: DataFrame) -> DataFrame:
     )
 
 
-def track_corrections(warehouse: Warehouse, staged: DataFrame, schedule: Schedule) -> StreamingQuery:
+def track_corrections(warehouse: Warehouse, staged: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Keep ``latest_permits`` current. An older correction that arrives late only raises the count."""
-    return schedule.start(latest_corrections(staged), warehouse.latest_permits.replace_keys)
+    return runner.start(latest_corrections(staged), warehouse.latest_permits.replace_keys)

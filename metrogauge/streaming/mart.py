@@ -16,18 +16,18 @@ from metrogauge.plans.corrections import revise_mart
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import materialize
 from metrogauge.sources.table import Table
-from metrogauge.streaming.runner import Schedule
+from metrogauge.streaming.runner import StreamRunner
 
 
 def maintain_annual_metrics(
-    warehouse: Warehouse, study: Study, wage_rows: DataFrame, permit_rows: DataFrame, schedule: Schedule
+    warehouse: Warehouse, study: Study, wage_rows: DataFrame, permit_rows: DataFrame, runner: StreamRunner
 ) -> StreamingQuery:
-    """Keep ``annual_metrics`` equal to a batch build over all rows that the two streams have delivered.
+    """Keep ``live_metrics`` equal to the annual mart of all rows that the two streams have delivered.
 
     The state holds the first row so far of each quarter and month, so a late row that stands earlier in
     its file displaces the one taken before, and repeated rows change nothing.
     """
-    mart = warehouse.annual_metrics
+    mart = warehouse.live_metrics
     _add_empty_years(mart, study)
     wages = metro_total_rows(wage_rows).where(is_among("period", study.quarters))
     permits = area_total_rows(permit_rows).where(is_among("period", months_of(study.quarters)))
@@ -42,7 +42,7 @@ def maintain_annual_metrics(
         revised = changed.groupBy(*METRO_YEAR).agg(*sides)
         revise_mart(mart, materialize(revised.withColumn("real_total_wages", study.prices.restate("total_wages"))))
 
-    return schedule.start(totals.select("is_wage", *METRO_YEAR, "total"), store)
+    return runner.start(totals.select("is_wage", *METRO_YEAR, "total"), store)
 
 
 def _add_empty_years(mart: Table, study: Study) -> None:

@@ -11,7 +11,7 @@ from metrogauge.operators.panel import yearly_totals
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import materialize
 from metrogauge.sources.wage_files import FILE_KEY, TOTAL_LEVEL
-from metrogauge.streaming.runner import Schedule
+from metrogauge.streaming.runner import StreamRunner
 
 # A wage file is late if it arrives this many calendar quarters after its own, or more.
 LATE_AFTER_QUARTERS = 3
@@ -46,10 +46,10 @@ def ready_quarters(wage_rows: DataFrame, permit_rows: DataFrame) -> DataFrame:
 
 
 def announce_ready_quarters(
-    warehouse: Warehouse, wage_rows: DataFrame, permit_rows: DataFrame, schedule: Schedule
+    warehouse: Warehouse, wage_rows: DataFrame, permit_rows: DataFrame, runner: StreamRunner
 ) -> StreamingQuery:
     """Keep the table ``ready_quarters`` current."""
-    return schedule.start(ready_quarters(wage_rows, permit_rows), warehouse.ready_quarters.replace_keys)
+    return runner.start(ready_quarters(wage_rows, permit_rows), warehouse.ready_quarters.replace_keys)
 
 
 def weekly_deliveries(wage_rows: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def weekly_counts(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("week_start", *FILE_KEY).agg(*per_file).groupBy("week_start").agg(*per_week)
 
 
-def monitor_arrivals(warehouse: Warehouse, wage_rows: DataFrame, schedule: Schedule) -> StreamingQuery:
+def monitor_arrivals(warehouse: Warehouse, wage_rows: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Keep ``weekly_arrivals`` current, by way of the finer ``wage_deliveries``."""
 
     def store(changed: DataFrame) -> None:
@@ -96,7 +96,7 @@ def monitor_arrivals(warehouse: Warehouse, wage_rows: DataFrame, schedule: Sched
         deliveries = warehouse.wage_deliveries.read().join(weeks, weeks.columns, "left_semi")
         warehouse.weekly_arrivals.replace_keys(weekly_counts(deliveries))
 
-    return schedule.start(weekly_deliveries(wage_rows), store)
+    return runner.start(weekly_deliveries(wage_rows), store)
 
 
 def two_year_windows(permit_rows: DataFrame) -> DataFrame:
@@ -130,11 +130,11 @@ def drop_alerts(windows: DataFrame) -> DataFrame:
     )
 
 
-def alert_on_permit_drops(warehouse: Warehouse, permit_rows: DataFrame, schedule: Schedule) -> StreamingQuery:
+def alert_on_permit_drops(warehouse: Warehouse, permit_rows: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Keep ``permit_alerts`` current. A late row can raise an alert as well as withdraw one."""
 
     def store(changed: DataFrame) -> None:
         windows = materialize(changed)
         warehouse.permit_alerts.replace_keys(drop_alerts(windows), also_remove=windows)
 
-    return schedule.start(two_year_windows(permit_rows), store)
+    return runner.start(two_year_windows(permit_rows), store)

@@ -17,7 +17,7 @@ from metrogauge.sources.folders import BINARY_FILE_SCHEMA, utf8_text
 
 
 @dataclass(frozen=True)
-class Schedule:
+class StreamRunner:
     """Where a job records its progress, and when it looks for input.
 
     With an ``interval`` such as ``"5 minutes"`` it runs until stopped. Without one it works off what has

@@ -81,3 +81,5 @@ def test_mistakes_end_with_a_message(spark, warehouse, capsys):
     assert "build-warehouse" in capsys.readouterr().err
     assert main(["load-permits", warehouse.root]) == 1
     assert "--report-folder or --sheet-folder" in capsys.readouterr().err
+    assert main(["load-wages", warehouse.root, "--wage-folder", f"{warehouse.root}/absent"]) == 1
+    assert "does not exist" in capsys.readouterr().err

@@ -9,7 +9,7 @@ from metrogauge import DataError, RawFiles, Study, Warehouse, analyze, build_war
 from metrogauge.metrics.permits import build_permits
 from metrogauge.metrics.wages import build_wages
 from metrogauge.plans import corrections, downloads, lake, permit_cache
-from metrogauge.plans.publish import build_batch, publish
+from metrogauge.plans.publish import build_batch, publication_audit, publish, published_measures
 from metrogauge.plans.refresh import PERMITS, WAGES, refresh
 from tests import builders
 from tests.builders import metros, permit_row, staged_row, table, wage_csv, wage_row, write_files
@@ -144,6 +144,8 @@ def test_publishing_replaces_its_keys_and_skips_empty_detail(warehouse, study, s
     assert [len(rows) for rows in contents(warehouse).values()] == [8, 6, 32, 96]
     bases = rows_of(warehouse.cumulative_metrics.read().where("code = 1"), "year", "base_wage")
     assert bases == [(2031, 8), (2032, 8), (2033, 32)]
+    assert rows_of(publication_audit(warehouse))[-1] == (2, 2033, 1, 1, 4, 12, 32, 480, 1.5, 1)
+    assert published_measures(warehouse).count() == 8 + 6 + 32 + 96
 
 
 @pytest.mark.parametrize("victim", ["annual_permits", "wages_metrics"])

@@ -9,21 +9,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from metrogauge import Study
+from metrogauge.plans.lake import file_statuses
 from metrogauge.session import temporary_settings
+from metrogauge.sources.folders import read_wage_folder
 from metrogauge.streaming import ingest, mart, monitors
-from metrogauge.streaming.runner import Schedule, read_feed, watch_wage_folder
+from metrogauge.streaming.runner import StreamRunner, read_feed, watch_wage_folder
 from tests.builders import metros, permit_row, staged_row, wage_csv, wage_row, write_files
 from tests.odd_data import arrow_table
 from tests.support import crash_at, rows_of
 
 
 @pytest.fixture
-def schedule(tmp_path):
-    return Schedule(tmp_path / "progress", state_partitions=2)
+def runner(tmp_path):
+    return StreamRunner(tmp_path / "progress", state_partitions=2)
 
 
 @pytest.fixture
-def deliver(spark, warehouse, schedule, tmp_path):
+def deliver(spark, warehouse, runner, tmp_path):
     """Land rows in the named feeds, then run a job until it has caught up."""
 
     def run(job, *arguments, **feeds):
@@ -31,15 +33,15 @@ def deliver(spark, warehouse, schedule, tmp_path):
             (tmp_path / name).mkdir(exist_ok=True)
             pq.write_table(arrow_table(name, rows), tmp_path / name / f"{uuid.uuid4()}.parquet")
         streams = [read_feed(spark, name, tmp_path / name) for name in feeds]
-        job(warehouse, *arguments, *streams, schedule).awaitTermination()
+        job(warehouse, *arguments, *streams, runner).awaitTermination()
 
     return run
 
 
-def test_each_landed_file_reaches_the_lake_once(spark, warehouse, schedule, tmp_path):
+def test_each_landed_file_reaches_the_lake_once(spark, warehouse, runner, tmp_path):
     def land(texts):
         files = watch_wage_folder(spark, write_files(tmp_path / "landing", texts))
-        ingest.ingest_wage_files(warehouse, files, schedule).awaitTermination()
+        ingest.ingest_wage_files(warehouse, files, runner).awaitTermination()
 
     with crash_at(warehouse.wage_lake, after_commit=True), pytest.raises(StreamingQueryException):
         land({"C1001_2020_1.csv": wage_csv(1, 2), "C1001_2020_2.csv": "<html>"})
@@ -47,6 +49,9 @@ def test_each_landed_file_reaches_the_lake_once(spark, warehouse, schedule, tmp_
     assert rows_of(warehouse.wage_lake.read(), "quarter", "total_qtrly_wages") == [(1, 1), (1, 2), (3, 3)]
     refused = rows_of(warehouse.wage_problems.read())
     assert refused == [("C1001_2020_2.csv", "missing_columns"), ("notes.txt", "bad_name")]
+    landed = read_wage_folder(spark, write_files(tmp_path / "landing", {"C1001_2020_4.csv": wage_csv(4)}))
+    statuses = [status for _, status in rows_of(file_statuses(warehouse, landed), "file_name", "status")]
+    assert statuses == ["written", "failed", "written", "pending", "ignored"]
 
 
 def test_late_and_repeated_corrections_do_not_overwrite_or_double(warehouse, deliver):
@@ -60,7 +65,7 @@ def test_late_and_repeated_corrections_do_not_overwrite_or_double(warehouse, del
 
 def test_a_late_first_row_corrects_its_year_and_the_next(spark, warehouse, deliver):
     def pressures():
-        return rows_of(warehouse.annual_metrics.read(), "code", "year", "total_wages", "zoning_pressure")
+        return rows_of(warehouse.live_metrics.read(), "code", "year", "total_wages", "zoning_pressure")
 
     study, silent = Study(metros(spark, 1, 2), [2030, 2031]), [(2, 2030, 0, None), (2, 2031, 0, None)]
     wage_rows = [wage_row(1, 2030, 1, 100, row_no=5), wage_row(1, 2031, 1, 200), wage_row(9, 2031, 1, 1)]
