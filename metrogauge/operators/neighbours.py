@@ -7,7 +7,7 @@ most, and it then visits only the other cells whose border lies within that dist
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,15 +18,18 @@ from metrogauge.session import materialize, rows_per_task, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Pivots travel to every task. Any unit vector will do as one, so a long vector is shortened for the role.
 _MAX_PIVOTS = 4096
+_MAX_PIVOT_TERMS = 256
 
-# A task compares at most this many vectors with at most this many others at a time.
+# A task multiplies at most this many vectors by this many others, over this many terms at a time.
 _BLOCK = 2048
+_TERM_BLOCK = 256
 
 # Similarities are cut to this many decimals, so that equal vectors tie however the work was split.
 _DECIMALS = 12
 
-_VECTOR = "id bigint, terms array<bigint>, weights array<double>"
+_PLACED = "id bigint, terms array<bigint>, weights array<double>, cell int"
 
 
 def nearest_neighbours(entries: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
@@ -36,84 +39,35 @@ def nearest_neighbours(entries: DataFrame, k: int, reach: float = 1.0) -> DataFr
     The result is exact. A ``reach`` below 1 shrinks the distance searched and trades a few true
     neighbours for speed.
     """
-    vectors = materialize(_unit_vectors(entries))
-    count = vectors.count()
-    pivots = _Pivots.draw(vectors, min(math.isqrt(count) + 1, _MAX_PIVOTS))
-    placed = materialize(vectors.mapInPandas(pivots.place, f"{_VECTOR}, cell int"))
+    pairs = F.expr("sort_array(collect_list(struct(xxhash64(term) AS terms, double(weight) AS weights))) AS pairs")
+    vectors = materialize(_unit_length(entries.groupBy("id").agg(pairs).select("id", "pairs.terms", "pairs.weights")))
+    pivots = _draw_pivots(vectors)
+    placed = materialize(vectors.mapInPandas(partial(_place, pivots), _PLACED))
 
     # Copies of one vector tie everywhere, so only the lowest ids among them can be anybody's neighbours.
     copy_no = "row_number() OVER (PARTITION BY terms, weights ORDER BY id) AS copy_no"
     members = placed.selectExpr("*", copy_no).where(f"copy_no <= {k + 1:d}").drop("copy_no")
 
+    # A vector's floor is the similarity that a further neighbour has to reach.
     at_home = materialize(_best(_compare(placed.selectExpr("*", "-1D AS floor"), members, k), k))
     floors = at_home.where(f"rank = {k:d}").selectExpr("id", "similarity AS floor")
     travellers = placed.join(floors, "id", "left").fillna(-1.0, "floor")
-    visits = travellers.mapInPandas(lambda batches: pivots.visit(batches, reach), f"{_VECTOR}, cell int, floor double")
-    return _best(at_home.drop("rank").union(_compare(materialize(visits), members, k)), k)
+    visits = materialize(travellers.mapInPandas(partial(_visit, pivots, reach), f"{_PLACED}, floor double"))
+    return _best(at_home.drop("rank").union(_compare(visits, members, k)), k)
 
 
-def _unit_vectors(entries: DataFrame) -> DataFrame:
-    pairs = F.expr("sort_array(collect_list(struct(xxhash64(term) AS term, double(weight) AS weight))) AS pairs")
-    length = "sqrt(aggregate(pairs.weight, 0D, (so_far, weight) -> so_far + weight * weight)) AS length"
-    weights = f"transform(pairs.weight, weight -> rint(weight / length * 1e{_DECIMALS + 2}) / 1e{_DECIMALS + 2})"
-    vectors = entries.groupBy("id").agg(pairs).selectExpr("*", length)
-    return vectors.selectExpr("id", "pairs.term AS terms", f"{weights} AS weights")
+def _unit_length(vectors: DataFrame) -> DataFrame:
+    """Scale ``weights`` to length 1, without the last digits, in which multiples of one vector would differ."""
+    length = "sqrt(aggregate(weights, 0D, (so_far, weight) -> so_far + weight * weight))"
+    scaled = f"(weight, length) -> rint(weight / length * 1e{_DECIMALS + 2}) / 1e{_DECIMALS + 2}"
+    return vectors.withColumn("weights", F.expr(f"zip_with(weights, array_repeat({length}, size(weights)), {scaled})"))
 
 
-def _vocabulary(vectors: pd.DataFrame) -> np.ndarray:
-    return np.unique(np.concatenate([np.empty(0, np.int64), *vectors["terms"]]))
-
-
-def _dense(vectors: pd.DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """The vectors as rows of a matrix with one column per term of ``vocabulary``; other terms are dropped."""
-    matrix = np.zeros((len(vectors), len(vocabulary)))
-    if len(vectors):
-        terms, weights = (np.concatenate(vectors[name].tolist()) for name in ("terms", "weights"))
-        rows = np.repeat(np.arange(len(vectors)), vectors["terms"].map(len))
-        known = np.isin(terms, vocabulary)
-        matrix[rows[known], np.searchsorted(vocabulary, terms[known])] = weights[known]
-    return matrix
-
-
-@dataclass(frozen=True)
-class _Pivots:
-    vocabulary: np.ndarray
-    points: np.ndarray
-
-    @classmethod
-    def draw(cls, vectors: DataFrame, count: int) -> "_Pivots":
-        distinct = vectors.select("terms", "weights").distinct()
-        drawn = pd.DataFrame(distinct.orderBy(F.xxhash64("terms", "weights")).take(count), columns=distinct.columns)
-        vocabulary = _vocabulary(drawn)
-        return cls(vocabulary, _dense(drawn, vocabulary))
-
-    def _similarities(self, batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
-        for batch in batches:
-            for start in range(0, len(batch), _BLOCK):
-                block = batch.iloc[start : start + _BLOCK]
-                yield block, _dense(block, self.vocabulary) @ self.points.T
-
-    def place(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, similarities in self._similarities(batches):
-            yield block.assign(cell=similarities.argmax(axis=1))
-
-    def visit(self, batches: Iterator[pd.DataFrame], reach: float) -> Iterator[pd.DataFrame]:
-        """Send each vector to the other cells that could hold one more similar than its ``floor``."""
-        for block, similarities in self._similarities(batches):
-            rows, home = np.arange(len(block)), block["cell"].to_numpy()
-            # The border of two cells is the plane halfway between their pivots. A vector's distance
-            # from it is its lead in similarity over the distance between the pivots.
-            lead = similarities[rows, home][:, None] - similarities
-            radius = _distance(block["floor"].to_numpy())[:, None]
-            within = lead <= reach * radius * _distance(self.points[home] @ self.points.T)
-            within[rows, home] = False
-            visitors, cells = np.nonzero(within)
-            yield block.iloc[visitors].assign(cell=cells)
-
-
-def _distance(similarity: np.ndarray) -> np.ndarray:
-    """The distance between unit vectors of a given cosine, erring on the long side."""
-    return np.sqrt(np.maximum(2 - 2 * similarity, 0) + 2 * 10.0**-_DECIMALS)
+def _draw_pivots(vectors: DataFrame) -> pd.DataFrame:
+    count = min(math.isqrt(vectors.count()) + 1, _MAX_PIVOTS)
+    heaviest = f"slice(sort_array(arrays_zip(weights, terms), false), 1, {_MAX_PIVOT_TERMS}) AS pairs"
+    candidates = _unit_length(vectors.selectExpr(heaviest).select("pairs.terms", "pairs.weights")).distinct()
+    return pd.DataFrame(candidates.orderBy(F.xxhash64("terms", "weights")).take(count), columns=candidates.columns)
 
 
 def _compare(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
@@ -132,15 +86,41 @@ def _compare(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
     )) AS tile"""
 
     def search(tile: pd.DataFrame) -> pd.DataFrame:
-        return _search_tile(tile[~tile["is_member"]], tile[tile["is_member"]].sort_values("id"), k)
+        return _search(tile[~tile["is_member"]], tile[tile["is_member"]].sort_values("id"), k)
 
     tiled = rows.join(F.broadcast(tiling.where("down > 0 AND across > 0")), "cell").selectExpr("*", tiles)
     return tiled.groupBy("cell", "tile").applyInPandas(search, "id bigint, neighbour bigint, similarity double")
 
 
-def _search_tile(probes: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.DataFrame:
-    vocabulary = _vocabulary(members)
-    similarities = np.round(_dense(probes, vocabulary) @ _dense(members, vocabulary).T, _DECIMALS)
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY id ORDER BY similarity DESC, neighbour) AS rank"
+    return candidates.selectExpr("id", rank, "neighbour", "similarity").where(f"rank <= {k:d}")
+
+
+# The functions below run inside tasks.
+
+
+def _place(pivots: pd.DataFrame, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for block in _blocks(batches):
+        yield block.assign(cell=_dot_products(block, pivots).argmax(axis=1))
+
+
+def _visit(pivots: pd.DataFrame, reach: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Send each vector to the other cells that could hold one as similar as its ``floor``."""
+    for block in _blocks(batches):
+        similarities, rows, home = _dot_products(block, pivots), np.arange(len(block)), block["cell"].to_numpy()
+        # The border of two cells is the plane halfway between their pivots. A vector's distance from it
+        # is its lead in similarity over the distance between the pivots.
+        lead = similarities[rows, home][:, None] - similarities
+        radius = _distance(block["floor"].to_numpy())[:, None]
+        within = lead <= reach * radius * _distance(_dot_products(pivots.iloc[home], pivots))
+        within[rows, home] = False
+        visitors, cells = np.nonzero(within)
+        yield block.iloc[visitors].assign(cell=cells)
+
+
+def _search(probes: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.DataFrame:
+    similarities = np.round(_dot_products(probes, members), _DECIMALS)
     probe_ids, member_ids, floors = probes["id"].to_numpy(), members["id"].to_numpy(), probes["floor"].to_numpy()
     similarities[probe_ids[:, None] == member_ids] = -np.inf
     rows = np.flatnonzero(similarities.max(axis=1, initial=-np.inf) >= floors)
@@ -150,6 +130,34 @@ def _search_tile(probes: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.Data
     return found[found["similarity"] >= floors[rows]]
 
 
-def _best(candidates: DataFrame, k: int) -> DataFrame:
-    rank = "row_number() OVER (PARTITION BY id ORDER BY similarity DESC, neighbour) AS rank"
-    return candidates.selectExpr("id", rank, "neighbour", "similarity").where(f"rank <= {k:d}")
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield from (batch.iloc[start : start + _BLOCK] for start in range(0, len(batch), _BLOCK))
+
+
+def _distance(similarity: np.ndarray) -> np.ndarray:
+    """The distance between unit vectors of a given cosine, erring on the long side."""
+    return np.sqrt(np.maximum(2 - 2 * similarity, 0) + 2 * 10.0**-_DECIMALS)
+
+
+def _dot_products(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    products = np.zeros((len(left), len(right)))
+    if products.size:
+        sides = _entries(left), _entries(right)
+        shared = np.intersect1d(*(terms for _, terms, _ in sides))
+        for vocabulary in np.array_split(shared, 1 + len(shared) // _TERM_BLOCK):
+            products += _dense(*sides[0], vocabulary) @ _dense(*sides[1], vocabulary).T
+    return products
+
+
+def _entries(vectors: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, term and weight of every entry."""
+    rows = np.repeat(np.arange(len(vectors)), vectors["terms"].map(len))
+    return rows, np.concatenate(vectors["terms"].tolist()), np.concatenate(vectors["weights"].tolist())
+
+
+def _dense(rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    matrix = np.zeros((rows[-1] + 1, len(vocabulary)))
+    known = np.isin(terms, vocabulary)
+    matrix[rows[known], np.searchsorted(vocabulary, terms[known])] = weights[known]
+    return matrix

@@ -84,19 +84,20 @@ def test_no_edges_give_no_components(spark):
     assert connected_components(frame(spark, "a bigint, b bigint", [])).count() == 0
 
 
-def neighbour_case(spark, count):
+def neighbour_case(spark, count, rare_terms=0):
     dice = np.random.default_rng(5)
     vectors = dice.integers(1, 1000, (count, 7)) * (dice.random((count, 7)) < 0.5)
     vectors[::3] = np.outer(np.arange(1, len(vectors[::3]) + 1), [1, 2, 0, 0, 3, 0, 0])
     vectors[vectors.sum(axis=1) == 0, 6] = 1
+    vectors = np.hstack([vectors, dice.integers(1, 50, (count, rare_terms)) * (np.arange(count) % 4 == 1)[:, None]])
     entries = [(int(i), f"term {j}", int(vectors[i, j])) for i, j in zip(*np.nonzero(vectors))]
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     return frame(spark, "id bigint, term string, weight bigint", entries), np.round(units @ units.T, 12)
 
 
-@pytest.mark.parametrize("count", [0, 1, 3, 150])
-def test_neighbours_equal_brute_force_though_a_third_are_copies(spark, both_paths, count):
-    entries, similarities = neighbour_case(spark, count)
+@pytest.mark.parametrize(("count", "rare_terms"), [(0, 0), (1, 0), (3, 0), (150, 0), (20, 700)])
+def test_neighbours_equal_brute_force_though_a_third_are_copies(spark, both_paths, count, rare_terms):
+    entries, similarities = neighbour_case(spark, count, rare_terms)
     expected = []
     for own, row in enumerate(similarities):
         best = sorted((other for other in range(count) if other != own), key=lambda other: -row[other])[:4]
