@@ -4,7 +4,7 @@ Overwriting Parquet in place leaves half a table behind when a job dies. Here ev
 folder, and a small snapshot file, created last, lists the partition folders that make up the table::
 
     annual_metrics/_snapshots/0000000002.json
-    annual_metrics/write=5f0c.../year=2014/part-....parquet
+    annual_metrics/write=w5f0c.../year=2014/part-....parquet
 
 Readers follow the newest snapshot, so they never see an unfinished write, and a DataFrame that was read
 before a change keeps its rows. Nothing is ever deleted; ``unused_folders`` tells a retention job what may
@@ -19,10 +19,10 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from metrogauge.operators.checks import require_columns
-from metrogauge.operators.keyed import last_per_key
 from metrogauge.operators.skew import drop_keys
 from metrogauge.session import no_rows
 from metrogauge.sources.filesystem import Folder
@@ -44,7 +44,7 @@ class Snapshot:
 
 
 def _partition_of(folder: str) -> str:
-    """``year=2014`` for ``write=5f0c/year=2014``."""
+    """``year=2014`` for ``write=w5f0c/year=2014``."""
     return folder.partition("/")[2]
 
 
@@ -127,10 +127,9 @@ class Table:
         stored. Without it, the row that sorts last wins.
         """
         require_columns(rows, self.keys, "rows to upsert")
-        if sequence:
-            winners = last_per_key(rows, self.keys, [sequence]).drop(sequence)
-        else:
-            winners = last_per_key(rows, self.keys, [f"`{name}`" for name in rows.columns])
+        order = [sequence] if sequence else []
+        last = F.max(F.struct(*order, *rows.drop(*self.keys, *order).columns)).alias("_last")
+        winners = rows.groupBy(*self.keys).agg(last).select(*self.keys, "_last.*").drop(*order)
         current = self.snapshot()
         known = current.schema.names
         new_fields = [StructField(f.name, f.dataType) for f in winners.schema if f.name not in known]
@@ -166,6 +165,7 @@ class Table:
         order = dict.fromkeys([*self.partition_by, *self.keys, *self.sort_by])
         # Rebalancing merges small partitions and splits large ones, so files come out evenly sized.
         laid_out = rows.selectExpr(*casts).hint("rebalance", *self.partition_by).sortWithinPartitions(*order)
+        # The letter keeps Spark from reading an id such as 123e4567 as a number.
         write = f"write=w{uuid.uuid4().hex}"
         laid_out.write.partitionBy(*self.partition_by).parquet(f"{self._root.path}/{write}")
         return replace(current, folders=self._folders_of(write))

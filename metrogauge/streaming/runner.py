@@ -48,7 +48,8 @@ class StreamRunner:
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
+    # By default Spark ignores a file that is dated over a week before the newest one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -11,6 +11,7 @@ from metrogauge.metrics.wages import build_wages
 from metrogauge.plans import corrections, downloads, lake, permit_cache
 from metrogauge.plans.publish import build_batch, publication_audit, publish, published_measures
 from metrogauge.plans.refresh import PERMITS, WAGES, refresh
+from metrogauge.session import temporary_settings
 from tests import builders
 from tests.builders import metros, permit_row, staged_row, table, wage_csv, wage_row, write_files
 from tests.support import crash_at, rows_of
@@ -73,6 +74,22 @@ def test_lake_loads_skip_retry_and_force(spark, warehouse):
     assert rows_of(warehouse.wage_problems.read()) == [("C1001_2020_2.csv", "empty")]
 
 
+def test_files_of_settled_periods_are_not_opened_again(spark, warehouse, tmp_path):
+    def load(period, padding):
+        raw = RawFiles.read(
+            spark,
+            write_files(tmp_path / "wages", {f"C1001_2020_{period}.csv": wage_csv(1) + padding}),
+            write_files(tmp_path / "reports", {f"tb3u20150{period}.txt": builders.report_text({10010: 1}) + padding}),
+            write_files(tmp_path / "sheets", {f"cbsamonthly_20200{period}.csv": builders.sheet_text({1: 1}) + padding}),
+        )
+        return load_lake(warehouse, raw.wage_files).written, load_permits(warehouse, raw.report_lines, raw.sheet_cells)
+
+    assert load(1, "\n" * 1000) == (1, [201501, 202001])
+    # Under this limit, opening any of the padded files would fail the job.
+    with temporary_settings(spark, {"spark.sql.sources.binaryFile.maxLength": 500}):
+        assert load(2, "") == (1, [201502, 202002])
+
+
 def test_a_stopped_lake_load_is_finished_by_running_it_again(spark, warehouse):
     files = builders.wage_files(spark, {"C1001_2020_1.csv": wage_csv(10), "C1001_2020_2.csv": wage_csv(20)})
     with crash_at(warehouse.wage_lake), pytest.raises(InterruptedError):

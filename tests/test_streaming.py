@@ -1,5 +1,6 @@
 """The streaming jobs, fed late, repeated and out of order, and restarted after every delivery."""
 
+import os
 import uuid
 from datetime import date, datetime
 from math import inf
@@ -54,6 +55,15 @@ def test_each_landed_file_reaches_the_lake_once(spark, warehouse, runner, tmp_pa
     assert statuses == ["written", "failed", "written", "pending", "ignored"]
 
 
+def test_a_file_with_an_old_date_is_still_picked_up(spark, runner, tmp_path):
+    seen = []
+    for name, modified in (("new.csv", 2e9), ("old.csv", 1e9)):
+        folder = write_files(tmp_path / "landing", {name: "text"})
+        os.utime(f"{folder}/{name}", (modified, modified))
+        runner.start(watch_wage_folder(spark, folder), lambda batch: seen.extend(rows_of(batch))).awaitTermination()
+    assert seen == [("new.csv", "text"), ("old.csv", "text")]
+
+
 def test_late_and_repeated_corrections_do_not_overwrite_or_double(warehouse, deliver):
     newest = staged_row(1, 1, 2020, 1, None, at=datetime(2022, 1, 1))
     oldest = staged_row(2, 1, 2020, 1, 5, at=datetime(2021, 1, 1))
