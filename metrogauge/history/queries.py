@@ -7,7 +7,6 @@ from metrogauge.metrics.metros import distinct_metros
 from metrogauge.metrics.study import Study
 from metrogauge.sources.dataset import Dataset
 from metrogauge.sources.metro_list import parse_metro_list
-from metrogauge.sources.wage_files import scan_wage_files
 
 
 def permit_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +29,7 @@ def request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def wage_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wage series that new downloads revise, add or withdraw in quarters that are already loaded."""
     data = Dataset(spark, data_dir)
-    return revisions.wage_revisions(data["wage_rows"], scan_wage_files(data["wage_files"]))
+    return revisions.wage_revisions(data["wage_rows"], data["wage_files"])
 
 
 def metro_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:

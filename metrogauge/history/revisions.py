@@ -5,27 +5,32 @@ from pyspark.sql import DataFrame
 from metrogauge.functions.columns import columns
 from metrogauge.operators.skew import keep_keys
 from metrogauge.session import materialize
-from metrogauge.sources.wage_files import FILE_KEY, SERIES_KEY
+from metrogauge.sources.wage_files import FILE_KEY, SERIES_KEY, scan_wage_files, wage_manifest
 
 
-def wage_revisions(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The series that were revised, added or withdrawn, in the quarters that both sides have."""
+def wage_revisions(loaded_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The series that landed ``files`` revise, add or withdraw in quarters that are already loaded.
+
+    Only the files of those quarters are parsed, and only their loaded rows are shuffled.
+    """
+    repeats = wage_manifest(files).join(loaded_rows.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")
+    new_rows = scan_wage_files(keep_keys(files, materialize(repeats.select("file_name")), ["file_name"]))
     used = [*FILE_KEY, *SERIES_KEY, "row_no", "total_qtrly_wages AS wages"]
     new = materialize(new_rows.selectExpr(*used, "true AS is_new"))
-    old = old_rows.selectExpr(*used, "false AS is_new")
-    shared = materialize(new.select(*FILE_KEY).distinct().join(old.select(*FILE_KEY).distinct(), FILE_KEY))
+    old = keep_keys(loaded_rows, new.select(*FILE_KEY).distinct(), ["row_no"]).selectExpr(*used, "false AS is_new")
     sides = columns(
         "bool_or(NOT is_new) AS in_old",
         "bool_or(is_new) AS in_new",
         "min_by(wages, IF(is_new, NULL, row_no)) AS old_wages",
         "min_by(wages, IF(is_new, row_no, NULL)) AS new_wages",
     )
-    rows = keep_keys(old.union(new).dropna(subset=SERIES_KEY), shared, ["row_no"])
     change = """CASE WHEN NOT in_old THEN 'added'
                      WHEN NOT in_new THEN 'withdrawn'
                      WHEN NOT old_wages <=> new_wages THEN 'revised' END AS change"""
     return (
-        rows.groupBy(*FILE_KEY, *SERIES_KEY)
+        old.union(new)
+        .dropna(subset=SERIES_KEY)
+        .groupBy(*FILE_KEY, *SERIES_KEY)
         .agg(*sides)
         .selectExpr(*FILE_KEY, *SERIES_KEY, change, "old_wages", "new_wages", "new_wages - old_wages AS difference")
         .where("change IS NOT NULL")

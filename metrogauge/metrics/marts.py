@@ -9,6 +9,8 @@ from metrogauge.functions.columns import Expression
 from metrogauge.functions.periods import QUARTER_SERIAL
 from metrogauge.functions.prices import PriceIndex
 from metrogauge.functions.windows import BY_YEAR, PER_METRO, periods_between
+from metrogauge.metrics.permits import with_permit_growth
+from metrogauge.metrics.wages import with_wage_growth
 from metrogauge.operators.checks import guard
 from metrogauge.operators.panel import METRO_YEAR
 
@@ -34,6 +36,21 @@ def annual_metrics(annual_wages: DataFrame, annual_permits: DataFrame, keep_infi
     return mart if keep_infinite else mart.withColumn("zoning_pressure", finite_or_null("zoning_pressure"))
 
 
+def pressure_from_totals(totals: DataFrame) -> DataFrame:
+    """Compute both growth rates and the pressure anew from ``real_total_wages`` and ``total_permits``."""
+    return with_pressure(with_permit_growth(with_wage_growth(totals)))
+
+
+def study_metrics(annual_wages: DataFrame, annual_permits: DataFrame) -> DataFrame:
+    """``annual_metrics`` for two series that were built from the same study, with three shuffles fewer.
+
+    Such series have the same names and years, so they can be joined before growth is taken.
+    """
+    permit_columns = annual_permits.drop("area", *METRO_YEAR).columns
+    joined = annual_wages.join(annual_permits.drop("area"), METRO_YEAR).select(*annual_wages.columns, *permit_columns)
+    return pressure_from_totals(joined)
+
+
 def structural_gap(
     wages: Expression, base_wage: Expression, permits: Expression, base_permits: Expression
 ) -> Column:

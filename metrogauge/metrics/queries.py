@@ -50,7 +50,7 @@ def annual_permits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zoning pressure of every metro and year: did real wages grow faster than permits?"""
-    return marts.annual_metrics(*annual_series(Dataset(spark, data_dir)))
+    return marts.study_metrics(*annual_series(Dataset(spark, data_dir)))
 
 
 def cumulative_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

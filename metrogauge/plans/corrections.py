@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from metrogauge.functions.columns import columns
 from metrogauge.functions.periods import QUARTER_OF_MONTH
 from metrogauge.functions.windows import BY_YEAR
-from metrogauge.metrics.marts import cumulative_metrics, with_pressure
-from metrogauge.metrics.permits import with_permit_growth
-from metrogauge.metrics.wages import with_wage_growth
+from metrogauge.metrics.marts import cumulative_metrics, pressure_from_totals
 from metrogauge.operators.keyed import last_per_key
 from metrogauge.operators.panel import METRO_MONTH, METRO_YEAR
 from metrogauge.operators.skew import salted_join
@@ -93,9 +91,8 @@ def revise_mart(mart: Table, revised: DataFrame) -> DataFrame:
         .join(changes, METRO_YEAR, "left")
         .withColumns({name: F.expr(f"coalesce(new.{name}, {name})") for name in totals})
     )
-    rebuilt = with_pressure(with_permit_growth(with_wage_growth(rows)))
     cause = f"coalesce(new, lag(new) {BY_YEAR}) AS cause"
-    return mart.replace_keys(rebuilt.selectExpr("*", cause).where("cause IS NOT NULL"))
+    return mart.replace_keys(pressure_from_totals(rows).selectExpr("*", cause).where("cause IS NOT NULL"))
 
 
 def correct_mart(mart: Table, monthly_permits: DataFrame, staged: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def corrected_annual_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     data, mart = Dataset(spark, data_dir), Warehouse.temporary(spark).annual_metrics
     panel = materialize(metric_queries.permit_panel(data))
     annual_wages = wages.annual_wages(metric_queries.wage_panel(data), data.prices())
-    mart.replace_keys(marts.annual_metrics(annual_wages, permits.annual_permits(panel)))
+    mart.replace_keys(marts.study_metrics(annual_wages, permits.annual_permits(panel)))
     return corrections.correct_mart(mart, permits.monthly_permits(panel), data["staged_permits"])
 
 

@@ -7,7 +7,7 @@ from metrogauge.defaults import MONTHS, QUARTERS
 from metrogauge.functions.columns import columns
 from metrogauge.functions.periods import MONTH_SERIAL, YEAR_MONTH
 from metrogauge.functions.windows import BY_MONTH, BY_YEAR
-from metrogauge.metrics.marts import annual_metrics
+from metrogauge.metrics.marts import study_metrics
 from metrogauge.metrics.permits import area_total_rows, missing_months, with_permit_growth
 from metrogauge.metrics.requests import requested_metros
 from metrogauge.metrics.wages import metro_total_rows
@@ -27,17 +27,10 @@ def permit_gaps(monthly_permits: DataFrame) -> DataFrame:
 
 def zero_permit_years(annual_wages: DataFrame, permit_panel: DataFrame) -> DataFrame:
     """The years in which permits fell to zero, with a ``cause`` that tells data gaps from reported zeros."""
-    permits = permit_panel.selectExpr(
-        "area",
-        "code",
-        "year",
-        "double(total) AS total_permits",
-        f"double(lag(total) {BY_YEAR}) AS previous_permits",
-        "reported AS months_reported",
-    )
-    falls = annual_metrics(annual_wages, with_permit_growth(permits)).where("permit_index = 0")
+    permits = permit_panel.selectExpr("code", "year", "double(total) AS total_permits", "reported AS months_reported")
+    mart = study_metrics(annual_wages, permits).selectExpr("*", f"lag(total_permits) {BY_YEAR} AS previous_permits")
     cause = "CASE months_reported WHEN 0 THEN 'no_data' WHEN 12 THEN 'reported_zero' ELSE 'partial' END AS cause"
-    return falls.selectExpr(
+    return mart.where("permit_index = 0").selectExpr(
         "area", "code", "year", "previous_permits", "wage_index", "zoning_pressure", "months_reported", cause
     )
 

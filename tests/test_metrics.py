@@ -54,6 +54,11 @@ def test_real_wage_index_is_exact_to_the_last_bit(spark):
     ]
 
 
+def test_both_routes_to_the_annual_mart_agree(collapse):
+    general, direct = annual_metrics(*collapse), marts.study_metrics(*collapse)
+    assert (direct.dtypes, rows_of(direct)) == (general.dtypes, rows_of(general))
+
+
 def test_a_renamed_metro_leaves_only_the_annual_mart(collapse):
     annual_wages, renamed = collapse[0], collapse[1].withColumn("area", F.lit("Other"))
     assert annual_metrics(annual_wages, renamed).count() == 0

@@ -31,6 +31,8 @@ def plan_of(spark, capsys):
     [
         ("quarterly_wages", 2),
         ("monthly_permits", 2),
+        ("annual_metrics", 5),
+        ("pressure_streaks", 5),
         ("cumulative_metrics", 5),
         ("quarterly_pressure", 5),
         ("permit_seasonal_adjustment", 3),
