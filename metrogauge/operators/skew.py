@@ -51,11 +51,16 @@ def salted_join(
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def is_short(lookup: DataFrame) -> bool:
+    """Whether a table has few enough rows to be broadcast. This runs a count."""
+    return lookup.count() <= rows_per_task(lookup.sparkSession)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """``salted_join`` for a ``lookup`` that is cheap to count. A short one is broadcast instead."""
-    if lookup.count() <= rows_per_task(rows.sparkSession):
+    if is_short(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)
 

@@ -8,7 +8,7 @@ from metrogauge.functions.columns import columns
 from metrogauge.functions.periods import MONTH_SERIAL, YEAR_MONTH
 from metrogauge.functions.windows import BY_MONTH, BY_YEAR
 from metrogauge.metrics.marts import study_metrics
-from metrogauge.metrics.permits import area_total_rows, missing_months, with_permit_growth
+from metrogauge.metrics.permits import area_total_rows, missing_months
 from metrogauge.metrics.requests import requested_metros
 from metrogauge.metrics.wages import metro_total_rows
 

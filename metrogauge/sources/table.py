@@ -17,16 +17,20 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from metrogauge.operators.checks import require_columns
-from metrogauge.operators.skew import drop_keys
+from metrogauge.operators.skew import drop_keys, is_short
 from metrogauge.session import no_rows
 from metrogauge.sources.filesystem import Folder
 
+# Files below this size cost Spark more to open than to read.
+_SMALL_FILE_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -114,8 +118,7 @@ class Table:
 
         affected, kept = current.split(touched)
         if affected.folders:
-            survivors = drop_keys(self._scan(affected), unwanted, spread_by=self.sort_by or ["*"])
-            kept += self._write(current, survivors).folders
+            kept += self._rewrite_without(affected, unwanted.distinct()).folders
         if added.folders or affected.folders:
             self._commit(added, kept)
         return new_rows
@@ -151,6 +154,14 @@ class Table:
         in_use = set(self.snapshot().folders)
         return [f"{self._root.path}/{name}" for name in self._folders_of("write=*") if name not in in_use]
 
+    def _rewrite_without(self, part: Snapshot, unwanted: DataFrame) -> Snapshot:
+        stored = self._scan(part)
+        mean_size = fmean(map(self._root.mean_file_size, part.folders))
+        if mean_size >= _SMALL_FILE_BYTES and is_short(unwanted):
+            # The files need no merging, so each is filtered and written by the task that reads it.
+            return self._write(part, stored.join(F.broadcast(unwanted), list(self.keys), "anti"), rebalance=False)
+        return self._write(part, drop_keys(stored, unwanted, spread_by=self.sort_by or ["*"]))
+
     def _partitions_in(self, rows: DataFrame) -> set[str]:
         partitions = rows.select(*self.partition_by).distinct().collect()
         return {"/".join(f"{name}={row[name]}" for name in self.partition_by) for row in partitions}
@@ -158,13 +169,15 @@ class Table:
     def _folders_of(self, write: str) -> list[str]:
         return self._root.names("/".join([write, *(f"{name}=*" for name in self.partition_by)]))
 
-    def _write(self, current: Snapshot, rows: DataFrame) -> Snapshot:
+    def _write(self, current: Snapshot, rows: DataFrame, rebalance: bool = True) -> Snapshot:
         """Write ``rows`` where no reader looks yet, and describe them as a snapshot of their own."""
         require_columns(rows, current.schema.names, f"rows for {self.path}")
         casts = [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in current.schema]
-        order = dict.fromkeys([*self.partition_by, *self.keys, *self.sort_by])
-        # Rebalancing merges small partitions and splits large ones, so files come out evenly sized.
-        laid_out = rows.selectExpr(*casts).hint("rebalance", *self.partition_by).sortWithinPartitions(*order)
+        typed = rows.selectExpr(*casts)
+        if rebalance:
+            # This merges small partitions and splits large ones, so files come out evenly sized.
+            typed = typed.hint("rebalance", *self.partition_by)
+        laid_out = typed.sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.keys, *self.sort_by]))
         # The letter keeps Spark from reading an id such as 123e4567 as a number.
         write = f"write=w{uuid.uuid4().hex}"
         laid_out.write.partitionBy(*self.partition_by).parquet(f"{self._root.path}/{write}")

@@ -105,8 +105,9 @@ def two_year_windows(permit_rows: DataFrame) -> DataFrame:
     Each row counts towards two windows, so a year's alerts follow from its own window alone.
     """
     months = area_total_rows(permit_rows).where("period BETWEEN 1 AND 12")
-    both_windows = "stack(2, year, period + 12, year + 1, period) AS (year, period)"
-    twice = months.selectExpr("code AS cbsa", "row_no", "total", both_windows)
+    twice = months.selectExpr("*", "explode(array(0, 1)) AS ahead").selectExpr(
+        "code AS cbsa", "year + ahead AS year", "period + 12 * (1 - ahead) AS period", "row_no", "total"
+    )
     return yearly_totals(twice, range(1, 25), ["cbsa", "year"]).selectExpr("cbsa", "year", "periods.total AS totals")
 
 
@@ -117,13 +118,15 @@ def drop_alerts(windows: DataFrame) -> DataFrame:
     history_months = " + ".join(f"bigint({total} IS NOT NULL)" for total in history)
     return (
         windows.selectExpr("*", "posexplode(slice(totals, 13, 12)) AS (position, total_permits)")
+        # Filters don't pass a generator, so they won't each repeat the two long sums.
+        .selectExpr("*", f"stack(1, {history_months}, {history_sum}) AS (history_months, history_sum)")
         .selectExpr(
             "cbsa",
             "year",
             "position + 1L AS month",
             "total_permits",
-            f"{history_months} AS history_months",
-            f"try_divide({history_sum}, history_months) AS history_mean",
+            "history_months",
+            "try_divide(history_sum, history_months) AS history_mean",
         )
         .where(f"history_months >= {ALERT_MIN_MONTHS} AND history_mean >= {ALERT_MIN_MEAN}")
         .where("total_permits < history_mean / 2")

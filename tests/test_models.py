@@ -22,6 +22,41 @@ def data_dir(request, odd_dataset):
     return odd_dataset if request.param == "odd" else given_dataset("sf0.01")
 
 
+# The rows that each model must return, with those of its columns that are not estimates.
+GIVEN_COLUMNS = {
+    queries.permit_forecast: f"""
+        SELECT code, month, max(total_permits) FILTER (WHERE year = 2024) AS actual_permits,
+               max(total_permits) FILTER (WHERE year = 2023) AS last_year_permits
+        FROM ({load_sql("monthly_permits")}) GROUP BY code, month
+        QUALIFY sum(count(total_permits) FILTER (WHERE year < 2024)) OVER (PARTITION BY code) >= 24""",
+    queries.pressure_classifier: f"""
+        SELECT code, year, lag(zoning_pressure) OVER (PARTITION BY code ORDER BY year) AS previous_pressure,
+               zoning_pressure > 1 AS is_tight
+        FROM ({load_sql("annual_metrics")})
+        QUALIFY year > 2022 AND zoning_pressure > 0 AND previous_pressure > 0
+            AND isfinite(zoning_pressure + previous_pressure)""",
+    queries.metro_clusters: f"""
+        SELECT code, arg_max(structural_gap, year) AS final_gap
+        FROM ({load_sql("cumulative_metrics")})
+        WHERE year > 2015 AND cumul_wage_index > 0 AND cumul_permit_index > 0
+          AND isfinite(cumul_wage_index + cumul_permit_index)
+        GROUP BY code HAVING count(*) = 9""",
+    queries.gap_bootstrap_interval: f"""
+        SELECT code, structural_gap
+        FROM ({load_sql("cumulative_metrics")}) g JOIN ({load_sql("monthly_permits")}) m USING (code)
+        WHERE g.year = 2024 AND structural_gap > 0 AND isfinite(structural_gap)
+          AND m.year IN (2015, 2024) AND m.total_permits > 0
+        GROUP BY ALL HAVING count(*) = 24""",
+}
+
+
+@pytest.mark.parametrize("query", GIVEN_COLUMNS)
+def test_a_model_covers_exactly_its_cases_with_finite_estimates(spark, data_dir, query):
+    result, expected = query(spark, data_dir), duck(data_dir).sql(GIVEN_COLUMNS[query])
+    assert_same_rows(rows_of(result, *expected.columns), expected.fetchall())
+    assert all(0 <= value < np.inf for row in rows_of(result.drop(*expected.columns)) for value in row)
+
+
 def matrix(rows: pd.DataFrame, period: str, value: str) -> np.ndarray:
     return rows.pivot(index="code", columns=["year", period], values=value).sort_index(axis=1).to_numpy(float)
 

@@ -32,7 +32,9 @@ def test_an_absent_table_reads_as_empty_and_typed(empty):
     assert not Path(empty.path).exists()
 
 
-def test_replacing_keeps_staged_repeats_and_other_keys(spark, stored):
+@pytest.mark.parametrize("small_file_bytes", [1, 2**30])
+def test_replacing_keeps_staged_repeats_and_other_keys(spark, stored, monkeypatch, small_file_bytes):
+    monkeypatch.setattr("metrogauge.sources.table._SMALL_FILE_BYTES", small_file_bytes)
     for _ in range(2):
         stored.replace_keys(frame(spark, SCHEMA, NEW))
         assert rows_of(stored.read()) == sorted(NEW + STORED[1:])
