@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.session import rows_per_task
+from metrogauge.session import broadcast_rows, rows_per_task
 
 # A key outside the thousand largest holds less than a thousandth of the rows and is handled unsplit.
 _MAX_HOT_KEYS = 1000
@@ -53,7 +53,7 @@ def salted_join(
 
 def is_short(lookup: DataFrame) -> bool:
     """Whether a table has few enough rows to be broadcast. This runs a count."""
-    return lookup.count() <= rows_per_task(lookup.sparkSession)
+    return lookup.count() <= broadcast_rows(lookup.sparkSession)
 
 
 def lookup_join(

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.metrogauge.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 250_000
+BROADCAST_ROWS = "spark.metrogauge.broadcastRows"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -51,8 +51,13 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The most rows of one key that a task handles, and the most keys that are ever broadcast."""
-    return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+    """The number of rows beyond which a key or group is split over several tasks."""
+    return int(spark.conf.get(ROWS_PER_TASK, "50000"))
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows of a table that grows with the data that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS, "250000"))
 
 
 def _shared_folder(spark: SparkSession) -> str:

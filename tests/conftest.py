@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from metrogauge import Warehouse, build_session
-from metrogauge.session import ROWS_PER_TASK, temporary_settings
+from metrogauge.session import BROADCAST_ROWS, ROWS_PER_TASK, temporary_settings
 from tests.odd_data import odd_tables, write_dataset
 
 
@@ -25,7 +25,8 @@ def spark() -> SparkSession:
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Make any key with more than a few rows count as hot, so that small inputs take the large-scale paths."""
-    with temporary_settings(spark, {ROWS_PER_TASK: 5, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    limits = {ROWS_PER_TASK: 5, BROADCAST_ROWS: 5, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with temporary_settings(spark, limits):
         yield
 
 

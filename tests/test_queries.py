@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from metrogauge.catalog import all_queries
-from metrogauge.session import ROWS_PER_TASK
+from metrogauge.session import BROADCAST_ROWS, ROWS_PER_TASK
 from metrogauge.sql_text import load_sql, statement_paths
 from tests.support import assert_matches_sql, given_dataset
 
@@ -17,6 +17,7 @@ def comparisons(request, spark, odd_dataset):
     """Run the selected comparisons a few at a time, since one small query leaves most cores idle."""
     strained = spark.newSession()
     strained.conf.set(ROWS_PER_TASK, 5)
+    strained.conf.set(BROADCAST_ROWS, 5)
     strained.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     inputs = {"realistic": (spark, given_dataset("sf0.01")), "odd": (strained, odd_dataset)}
 
