@@ -2,20 +2,15 @@
 
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass every
 node merges into the neighbour with the lowest hash. That removes a constant share of the nodes whatever
-the graph's shape, so even one long chain needs only a logarithmic number of passes.
+the graph's shape, so even one long chain needs only a logarithmic number of passes. The passes go on
+until no link is left, and are then undone in reverse to label every node.
 """
 
-import itertools
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.operators.skew import salted_join
-from metrogauge.session import materialize, rows_per_task, ship_with_tasks
-
-ship_with_tasks(__name__)
+from metrogauge.operators.skew import oversized, sharded_join
+from metrogauge.session import materialize, no_rows
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,21 +18,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes; which one is arbitrary.
     """
-    limit = rows_per_task(edges.sparkSession)
     edges = _distinct_links(edges)
     passes = []
-    for seed in itertools.count():
-        if edges.count() <= limit:
-            break
-        merges = materialize(_merge_targets(edges, seed))
-        passes.append(merges)
-        edges = _distinct_links(_contract(edges, merges))
-
-    # What is left has been counted and is small, so one task finishes it faster than more passes would.
-    labels = edges.coalesce(1).mapInPandas(_label_remainder, "node bigint, component bigint")
-    for merges in reversed(passes):
-        merged = salted_join(merges, labels.withColumnRenamed("node", "target"), ["target"], ["node"], "left")
-        labels = materialize(merged.selectExpr("node", "coalesce(component, target) AS component"))
+    while not edges.isEmpty():
+        targets = materialize(_merge_targets(edges, len(passes)))
+        merges, hubs = targets.drop("degree"), oversized(targets, ["node"], "degree")
+        passes.append((merges, hubs))
+        edges = _distinct_links(_contract(edges, merges, hubs))
+    if not passes:
+        return no_rows(edges.sparkSession, "node bigint, component bigint")
+
+    labels = passes.pop()[0].withColumnRenamed("target", "component")
+    for merges, hubs in reversed(passes):
+        # Only neighbours merge into a node, so a target with many members was a hub of that pass.
+        members = merges.selectExpr("node AS member", "target AS node")
+        merged = sharded_join(members, labels, ["node"], ["member"], hubs, "left")
+        labels = materialize(merged.selectExpr("member AS node", "coalesce(component, node) AS component"))
     return labels
 
 
@@ -45,31 +41,22 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the ``target`` with the lowest hash among itself and its neighbours."""
-    lower_end = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS target"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", lower_end)
-    return offers.groupBy("node").agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS target"))
-
-
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    for end, other in (("a", "b"), ("b", "a")):
-        moved = salted_join(edges, merges.withColumnRenamed("node", end), [end], [other])
-        edges = moved.selectExpr(f"target AS {end}", other).distinct()
-    return edges
+def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
+    """For each ``node``, its ``degree`` and the ``target`` with the lowest hash among itself and its neighbours.
 
-
-def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
-            parent[root(a)] = root(b)
-    nodes = list(parent)
-    yield pd.DataFrame({"node": nodes, "component": [root(node) for node in nodes]}, dtype="int64")
+    Every second pass leaves the node itself out, which folds all leaves of a star together at once.
+    """
+    ends = edges.selectExpr("inline(array(struct(a AS node, b AS target), struct(b AS node, a AS target)))")
+    if pass_no % 2 == 0:
+        lower = f"IF(xxhash64({pass_no}, node) < xxhash64({pass_no}, target), node, target)"
+        ends = ends.withColumn("target", F.expr(lower))
+    lowest = f"min_by(target, xxhash64({pass_no}, target)) AS target"
+    return ends.groupBy("node").agg(F.expr(lowest), F.expr("count(*) AS degree"))
+
+
+def _contract(edges: DataFrame, merges: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """Move both ends of every link to their targets."""
+    links = edges.selectExpr("a AS node", "b AS other")
+    half = sharded_join(links, merges, ["node"], ["other"], hubs)
+    turned = half.selectExpr("other AS node", "node AS other", "target AS a")
+    return sharded_join(turned, merges, ["node"], ["other"], hubs).selectExpr("a", "target AS b")

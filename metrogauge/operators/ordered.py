@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from metrogauge.functions.columns import Expression, column
-from metrogauge.operators.skew import hot_keys
+from metrogauge.operators.skew import hot_keys, with_shards
 from metrogauge.session import materialize
 
 
@@ -71,7 +71,7 @@ def scan(
     carries: Mapping[str, Carry],
     slice_by: Expression | None = None,
 ) -> DataFrame:
-    """Add one column per carry, going through each ``group`` in rising ``order``, which has no ties.
+    """Add one column per carry, going through each ``group`` in rising ``order``. Rows that tie come in any order.
 
     Pass ``slice_by`` if an expression that never falls along the order is known to give small slices,
     such as a line number divided by a block size. Otherwise the groups are counted first, so ``rows``
@@ -86,9 +86,13 @@ def scan(
 
     small, large = rows.limit(0), rows
     if group:
-        small, large = (rows.join(hot, list(group), how).select(*rows.columns) for how in ("anti", "semi"))
-    sliced = materialize(large.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-    return _scan_whole(small, group, order, carries).unionByName(_scan_slices(sliced, group, order, carries))
+        marked = with_shards(rows, hot)
+        small, large = (marked.where(size).drop("_shards") for size in ("_shards = 1", "_shards > 1"))
+    # The stored tie-breaker lets even a run of equal rows be cut.
+    large = materialize(large.withColumn("_tie", F.monotonically_increasing_id()))
+    sliced = materialize(large.repartitionByRange(*group, *order, "_tie").withColumn("_slice", F.spark_partition_id()))
+    across_slices = _scan_slices(sliced, group, [*order, "_tie"], carries).drop("_tie")
+    return _scan_whole(small, group, order, carries).unionByName(across_slices)
 
 
 def _scan_whole(rows: DataFrame, group: Sequence[str], order: Sequence[str], carries: Mapping[str, Carry]) -> DataFrame:

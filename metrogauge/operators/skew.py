@@ -9,64 +9,99 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from metrogauge.session import broadcast_rows, rows_per_task
+from metrogauge.session import broadcast_bytes, broadcast_rows, materialize, rows_per_task, shuffle_partitions
 
-# A key outside the thousand largest holds less than a thousandth of the rows and is handled unsplit.
-_MAX_HOT_KEYS = 1000
-_MAX_SHARDS = 4096
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task and the ``_shards`` that each needs, or None if there are none.
 
-    This runs a count over the key columns. The result is short and marked for broadcast.
+    This runs a count over the key columns. Null is a key like any other.
     """
-    spark = rows.sparkSession
-    shards = f"ceil(count(*) / {rows_per_task(spark)}) AS _shards"
-    oversized = rows.groupBy(*keys).agg(F.expr(shards)).where("_shards > 1")
-    largest = oversized.orderBy("_shards", ascending=False).limit(_MAX_HOT_KEYS).toArrow()
-    return F.broadcast(spark.createDataFrame(largest, oversized.schema)) if largest.num_rows else None
+    return oversized(rows.groupBy(*keys).agg(F.expr("count(*) AS _rows")), keys, "_rows")
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has few rows per key. ``how`` is inner or one of the left joins.
+def oversized(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame | None:
+    """``hot_keys`` for a table that already has one row per key, with its ``count``.
 
-    The rows of a hot key are dealt to shards by a hash of ``spread_by``, so that a retried task deals
-    them the same way, and only that key's lookup rows are copied. Without hot keys this is a plain join.
+    A key is hot if it has more rows than ``rows_per_task`` and than an even share of one shuffle partition.
+    There are thus fewer hot keys than partitions, so the result is marked for broadcast.
     """
+    spark = counts.sparkSession
+    total, largest = counts.selectExpr(f"coalesce(sum({count}), 0)", f"coalesce(max({count}), 0)").first()
+    limit = max(rows_per_task(spark), total // shuffle_partitions(spark))
+    if largest <= limit:
+        return None
+    hot = counts.where(f"{count} > {limit}").select(*keys, F.expr(f"ceil({count} / {limit}) AS _shards"))
+    return F.broadcast(materialize(hot))
+
+
+def with_shards(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add the ``_shards`` of each row's key, which is 1 unless the key is in ``hot``."""
+    names = {key: f"_hot_{key}" for key in hot.columns if key != "_shards"}
+    same_key = " AND ".join(f"`{key}` <=> `{name}`" for key, name in names.items()) or "true"
+    matched = rows.join(hot.withColumnsRenamed(names), F.expr(same_key), "left")
+    return matched.withColumn("_shards", F.expr("coalesce(_shards, 1)")).drop(*names.values())
+
+
+def sharded_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    hot: DataFrame | None,
+    how: str = "inner",
+) -> DataFrame:
+    """``salted_join`` for a caller that already knows the ``hot`` keys."""
     # The hint keeps Spark from broadcasting ``rows``, whose size it underestimates after an explode.
-    hot = hot_keys(rows, keys)
     if hot is None:
         return rows.join(lookup.hint("merge"), list(keys), how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(hot, list(keys), "left").withColumn("_salt", F.expr(salt)).drop("_shards")
+        return with_shards(side, hot).withColumn("_salt", F.expr(salt)).drop("_shards")
 
-    shards = f"least(coalesce(_shards, 1), {_MAX_SHARDS})"
-    dealt = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), {shards})")
-    copied = salted(lookup, f"explode(sequence(0L, {shards} - 1))")
+    dealt = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), _shards)")
+    copied = salted(lookup, "explode(sequence(0L, _shards - 1))")
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that has few rows per key. ``how`` is inner or one of the left joins.
+
+    The rows of a hot key are dealt to shards by a hash of ``spread_by``, so that a retried task deals
+    them the same way, and only that key's lookup rows are copied. Without hot keys this is a plain join.
+    """
+    return sharded_join(rows, lookup, keys, spread_by, hot_keys(rows, keys), how)
+
+
 def is_short(lookup: DataFrame) -> bool:
-    """Whether a table has few enough rows to be broadcast. This runs a count."""
-    return lookup.count() <= broadcast_rows(lookup.sparkSession)
+    """Whether a table has few enough rows and bytes to be broadcast. This reads it once."""
+    widths = [
+        f"coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0) + 8L"
+        if isinstance(field.dataType, _VARIABLE_WIDTH)
+        else "8L"
+        for field in lookup.schema
+    ]
+    count, size = lookup.selectExpr("count(*)", f"coalesce(sum({' + '.join(widths)}), 0)").first()
+    return count <= broadcast_rows(lookup.sparkSession) and size <= broadcast_bytes(lookup.sparkSession)
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """``salted_join`` for a ``lookup`` that is cheap to count. A short one is broadcast instead."""
+    """``salted_join`` for a ``lookup`` that is cheap to read twice. A short one is broadcast instead."""
     if is_short(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)
 
 
 def keep_keys(rows: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is in ``wanted``, a table of key columns that is cheap to count."""
+    """The ``rows`` whose key is in ``wanted``, a table of key columns that is cheap to read twice."""
     return lookup_join(rows, wanted, wanted.columns, spread_by, "left_semi")
 
 

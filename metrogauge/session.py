@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.metrogauge.rowsPerTask"
 BROADCAST_ROWS = "spark.metrogauge.broadcastRows"
+BROADCAST_BYTES = "spark.metrogauge.broadcastBytes"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -51,7 +52,7 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows beyond which a key or group is split over several tasks."""
+    """The number of rows up to which a key or group is never split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "50000"))
 
 
@@ -60,6 +61,15 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "250000"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most bytes of a table that grows with the data that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
     context = spark.sparkContext

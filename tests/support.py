@@ -10,7 +10,6 @@ from unittest.mock import patch
 import duckdb
 from pyspark.sql import DataFrame
 
-from metrogauge.sources.dataset import SCHEMAS
 from metrogauge.sources.filesystem import Folder
 from metrogauge.sources.table import Table
 
@@ -20,6 +19,7 @@ SPARK_TYPES = {
     "DATE": "date",
     "DOUBLE": "double",
     "DOUBLE[]": "array<double>",
+    "INTEGER": "int",
     "TIMESTAMP": "timestamp_ntz",
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -27,14 +27,16 @@ SPARK_TYPES = {
 
 
 def given_dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the datasets sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with a view for each table of a dataset."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection
 
 

@@ -12,6 +12,7 @@ from metrogauge.operators import checks, keyed, ordered, skew
 from metrogauge.operators.components import connected_components
 from metrogauge.operators.moments import sum_arrays
 from metrogauge.operators.neighbours import nearest_neighbours
+from metrogauge.session import BROADCAST_BYTES, temporary_settings
 from tests.builders import frame
 from tests.support import assert_same_rows, rows_of
 
@@ -49,6 +50,33 @@ def test_only_oversized_keys_are_hot(spark, tiny_tasks):
     assert skew.hot_keys(rows.where("k = 1"), ["k"]) is None
 
 
+def test_every_key_above_the_threshold_is_hot_even_null(spark, tiny_tasks):
+    counts = spark.range(1500, numPartitions=2).selectExpr("nullif(id, 0) AS k", "12 AS n")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 3000}):
+        hot = rows_of(skew.oversized(counts, ["k"], "n"))
+    assert hot == [(None, 2), *((key, 2) for key in range(1, 1500))]
+    # With 8 partitions each of these keys is a small part of one task's share.
+    assert skew.oversized(counts, ["k"], "n") is None
+
+
+def test_a_hot_null_key_is_sharded(spark, tiny_tasks):
+    rows = frame(spark, "k int", [(None,)] * 11 + [(1,)])
+    assert set(rows_of(skew.with_shards(rows, skew.hot_keys(rows, ["k"])))) == {(None, 3), (1, 1)}
+
+
+def test_few_but_wide_rows_are_not_broadcast(spark):
+    wide = spark.range(3).selectExpr("id", "array_repeat('title', 1000) AS titles")
+    with temporary_settings(spark, {BROADCAST_BYTES: 10_000}):
+        assert skew.is_short(wide.select("id"))
+        assert not skew.is_short(wide)
+
+
+def test_scan_numbers_a_hot_run_of_equal_rows(spark, tiny_tasks):
+    rows = frame(spark, "k int, step int", [(None, 1)] * 40)
+    numbered = ordered.scan(rows, ["k"], ["step"], {"before": ordered.sum_before("1")})
+    assert rows_of(numbered, "before") == [(n,) for n in range(40)]
+
+
 @pytest.mark.parametrize(("group", "slice_by"), [(["k"], None), ([], None), (["k"], "step DIV 20")])
 def test_scan_equals_a_loop(spark, both_paths, group, slice_by):
     rows = sorted(skewed_rows(), key=lambda row: row[1])
