@@ -79,9 +79,8 @@ def hamming_links(
 
     # Closeness is symmetric, so a cell probes only the values up to its own.
     balls = ", ".join(f"array({', '.join(f'{mask}L' for mask in segment.ball())})" for segment in segments)
-    probes = cells.selectExpr(
-        "segment", "value AS own_value", "cell AS own_cell", "stored AS own", f"explode(array({balls})[segment]) AS flip"
-    )
+    flips = f"explode(array({balls})[segment]) AS flip"
+    probes = cells.selectExpr("segment", "value AS own_value", "cell AS own_cell", "stored AS own", flips)
     probes = probes.withColumn("value", F.expr("own_value ^ flip")).where("value <= own_value").drop("flip")
     tiles = sharded_join(probes, cells, bucket, ["own_value", "own_cell"], oversized(crowded, bucket, "n"))
     has_link = f"exists(own, a -> exists(stored, b -> bit_count(a ^ b) BETWEEN 1 AND {max_distance:d}))"

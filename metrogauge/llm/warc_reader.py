@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metrogauge.llm.warc_format import FIELDS, MAGIC, parse
+from metrogauge.llm.warc_format import BLANK_LINE, FIELDS, MAGIC, parse
 from metrogauge.operators.ordered import max_before, scan, sum_before
 from metrogauge.operators.skew import keep_keys, salted_join
 from metrogauge.session import materialize
