@@ -27,12 +27,12 @@ from tokenizers import Tokenizer
 
 from metrogauge.llm.batches import concatenated_ranges, portions
 from metrogauge.llm.documents import keyed, text_of
-from metrogauge.llm.tokens import Encoder, Vocabulary, word_starts
+from metrogauge.llm.tokens import Encoder, Vocabulary, WordRules
 from metrogauge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 2 << 20
 _WINDOWS = "doc_id bigint, copy bigint, doc_tokens bigint, start bigint, length bigint, ids binary"
 _PIECES = f"{_WINDOWS}, sequence_id bigint, offset bigint, tier bigint, step_id bigint, rank bigint"
 
@@ -81,10 +81,10 @@ def pack_documents(
     definition = vocabulary.definition()
     largest_id = max(vocabulary.end_id, *Tokenizer.from_str(definition).get_vocab().values())
     shuffled_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
-    encoding = docs.sparkSession.sparkContext.broadcast((definition, word_starts(definition), vocabulary.end_id))
+    rules = WordRules.of(definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*encoding.value)
+        encoder = Encoder(definition, rules, vocabulary.end_id)
         for batch in batches:
             for portion in portions(batch["text"], _PORTION_BYTES):
                 ids, counts = encoder.encode(batch["text"][portion])

@@ -1,13 +1,19 @@
-"""Turning texts into token ids inside a task."""
+"""Turning texts into token ids inside a task.
+
+A byte-level tokenizer splits a text into words before it merges bytes, so a word has the same ids wherever it
+stands. Each task therefore hands a word to the tokenizer once and copies its ids to all its occurrences.
+"""
 
 import itertools
 import json
 import os
+import string
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from metrogauge.llm.batches import concatenated_ranges
@@ -17,7 +23,8 @@ ship_with_tasks(__name__)
 
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_WORDS_AT_ONCE = 1 << 14
+_WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -33,54 +40,116 @@ class Vocabulary:
         return Path(self.folder or os.environ["TOKENIZER_DIR"], self.file_name).read_text(encoding="utf-8")
 
 
-def word_starts(definition: str) -> np.ndarray:
-    """For each byte, whether a text can be cut before a space that is followed by it, without changing any id.
-
-    A plain byte-level tokenizer always starts a token at a space before a visible character, unless an added token
-    begins there. Nothing is assumed of other tokenizers, which therefore see whole texts.
-    """
-    settings = json.loads(definition)
-    splitter = settings.get("pre_tokenizer") or {}
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not settings.get("normalizer")
-    starts = (np.arange(256) > ord(" ")) & bool(plain)
-    starts[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in settings["added_tokens"])]] = False
-    return starts & all(" " not in token["content"] and not token["rstrip"] for token in settings["added_tokens"])
+@dataclass(frozen=True)
+class WordRules:
+    """Where a byte-level tokenizer is sure to start a token, so that a cut there changes no id."""
+
+    # By byte: whether a space before it starts a token. That holds for visible characters.
+    after_space: np.ndarray
+    # By 256 times a byte plus the next: whether a token starts between them. That holds where a run of letters ends.
+    between: np.ndarray
+    # By id: the bytes of text that it stands for.
+    token_bytes: np.ndarray
+
+    @classmethod
+    def of(cls, definition: str) -> "WordRules | None":
+        """The rules of a plain byte-level tokenizer. Nothing is assumed of any other."""
+        settings = json.loads(definition)
+        splitter, added = settings.get("pre_tokenizer") or {}, settings["added_tokens"]
+        if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or splitter["add_prefix_space"]:
+            return None
+        reaches_out = any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in added)
+        if settings.get("normalizer") or reaches_out:
+            return None
+
+        after_space = np.arange(256) > ord(" ")
+        after_space[list(_WIDE_SPACE_LEADS)] = False
+        is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+        between = np.outer(is_letter, ~is_letter & (np.arange(256) < 128))
+        sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+        for token in added:
+            content = list(token["content"].encode())
+            sizes[token["id"]] = len(content)
+            between[content[:-1], content[1:]] = False
+            after_space[content[0]] = False
+        return cls(after_space, between.ravel(), np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)]))
+
+    def spaced_starts(self, chars: np.ndarray) -> np.ndarray:
+        """For each offset up to the end, whether a space there starts a token whatever precedes it."""
+        starts = np.zeros(len(chars) + 1, bool)
+        starts[:-2] = (chars[:-1] == ord(" ")) & self.after_space[chars[1:]]
+        return starts
 
 
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode`` without special tokens, but encodes each distinct word only once."""
+    """Gives the ids of ``Tokenizer.encode`` without special tokens. Without ``rules``, texts are encoded whole."""
 
-    def __init__(self, definition: str, starts: np.ndarray, end_id: int):
+    def __init__(self, definition: str, rules: WordRules | None, end_id: int):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts = starts
+        self._rules = rules
         self._end_id = end_id
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many belong to each text."""
-        texts = texts.cast(pa.large_string())
-        _, offsets, data = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-        chars = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-        is_cut = np.zeros(len(chars) + 1, bool)
-        is_cut[:-2] = (chars[:-1] == ord(" ")) & self._starts.take(chars[1:])
-        is_cut[bounds - bounds[0]] = True
-        cuts = np.flatnonzero(is_cut) + bounds[0]
-
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
-        known_ids, known_lengths = self._encode_each(words.dictionary)
-        which = words.indices.to_numpy()
-        lengths = known_lengths.take(which)
-        ids = known_ids.take(concatenated_ranges((np.cumsum(known_lengths) - known_lengths).take(which), lengths))
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(cuts, bounds)]
-        return np.insert(ids, ends[1:], self._end_id), np.diff(ends) + 1
-
-    def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.zeros(0, np.uint32)], []
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[start : start + _WORDS_AT_ONCE].to_pylist()
-            encoded = [item.ids for item in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(itertools.chain.from_iterable(encoded), np.uint32))
-            lengths += map(len, encoded)
-        return np.concatenate(ids), np.array(lengths, np.int64)
+        ids, bounds = self._by_words(texts.cast(pa.large_string())) if self._rules else self._whole(texts)
+        return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
+
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = self._tokenizer.encode_batch_fast
+        encoded = [encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
+        return np.fromiter(itertools.chain.from_iterable(encoded), np.uint32), np.cumsum([0, *map(len, encoded)])
+
+    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        chars, text_bounds = _buffers(texts)
+        is_cut = self._rules.spaced_starts(chars)
+        is_cut[1:-1] |= self._rules.between[chars[:-1].astype(np.uint16) << 8 | chars[1:]]
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+
+        words = _strings(chars, cuts).dictionary_encode()
+        places = self._learn(words.dictionary)
+        starts = self._bounds[places]
+        lengths = (self._bounds[places + 1] - starts).take(words.indices)
+        ids = self._ids.take(concatenated_ranges(starts.take(words.indices), lengths))
+        return ids, np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(cuts, text_bounds)]
+
+    def _forget(self) -> None:
+        # The ids of word ``i`` are ``_ids[_bounds[i] : _bounds[i + 1]]``.
+        self._words, self._ids, self._bounds = pa.array([], pa.large_string()), np.zeros(0, np.uint32), np.array([0])
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode those of the distinct ``words`` that are new, and return the places of all among the known ones."""
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._forget()
+        found = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        # Words that begin with a space can be encoded in one string. The bytes of the ids tell them apart again.
+        chars, word_bounds = _buffers(new)
+        is_break = ~self._rules.spaced_starts(chars)[word_bounds] | (np.diff(word_bounds, append=0) < 2)
+        is_break[::_WORDS_PER_CALL] = True
+        ids, _ = self._whole(_strings(chars, word_bounds[is_break]))
+        ends = np.searchsorted(np.cumsum(self._rules.token_bytes[ids]), word_bounds[1:], side="right")
+        self._words = pa.concat_arrays([self._words, new])
+        self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
+        self._ids = np.concatenate([self._ids, ids])
+        return places
+
+
+def _buffers(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and the offsets at which each begins and the last one ends."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _strings(chars: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(chars))

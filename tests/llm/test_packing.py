@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from metrogauge.llm.packing import PackingLayout, assemble_sequences, pack_documents
-from metrogauge.llm.tokens import Encoder, Vocabulary, word_starts
+from metrogauge.llm.tokens import Encoder, Vocabulary, WordRules
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
 
@@ -41,14 +41,16 @@ def assert_packs(pieces, rows):
 
 
 @pytest.mark.parametrize("file_name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_by_words_changes_no_id(file_name):
+def test_encoding_by_words_changes_no_id(file_name, monkeypatch):
+    monkeypatch.setattr("metrogauge.llm.tokens._REMEMBERED_WORDS", 3000)
     dice = random.Random(8)
     parts = [*" " * 6, *"\n\t\r\xa0 　\x85\x1f'.1é語😀", "\n\n", "'s", "the", "ing", "<|endoftext|>", "<"]
     texts = ["", *("".join(dice.choices(parts, k=dice.randint(0, 30))) for _ in range(3000)), ""]
     vocabulary = Vocabulary(file_name)
-    encoder = Encoder(vocabulary.definition(), word_starts(vocabulary.definition()), 0)
-    ids, counts = encoder.encode(pa.array(["sliced off", *texts])[1:])
-    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == plain_ids(texts, vocabulary)
+    encoder = Encoder(vocabulary.definition(), WordRules.of(vocabulary.definition()), 0)
+    for part in (slice(0, 1), slice(0, 600), slice(500, 600), slice(400, 2500), slice(2000, None)):
+        ids, counts = encoder.encode(pa.array(texts)[part])
+        assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == plain_ids(texts[part], vocabulary)
 
 
 def test_gaps_are_filled_from_shorter_tiers_and_whole_where_possible(spark):
