@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from metrogauge import commands
 from metrogauge.catalog import all_queries
-from metrogauge.defaults import QUARTERS, YEARS
+from metrogauge.defaults import MONTHS, QUARTERS, YEARS
 from metrogauge.session import build_session
 
 
@@ -32,6 +32,7 @@ _ARGUMENTS = {
     "data": {"help": "folder of a dataset's Parquet tables"},
     "metro_list": {"help": "CSV file of code, area and title"},
     "corrections": {"help": "Parquet table of staged corrections"},
+    "requests": {"help": "Parquet table of analyst requests"},
     "target": {"help": "new folder to write to"},
     "statement": {"help": "Spark SQL over the warehouse's tables"},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "a name from the list command"},
@@ -41,6 +42,7 @@ _ARGUMENTS = {
     "--state": {"help": "only metros with exactly this title"},
     "--years": {"type": number_list, "default": YEARS, "help": "years such as 2014-2020,2024"},
     "--quarters": {"type": number_list, "default": QUARTERS, "help": "quarters that make up each year"},
+    "--months": {"type": number_list, "default": MONTHS, "help": "months of each year, such as 1-3 (default: all)"},
     "--base-year": {"type": int, "help": "base of the structural gap (default: the second year)"},
     "--price-index": {"help": "CSV file of year and cpi (default: the built-in CPI-U)"},
     "--wage-folder": {"help": "folder of wage CSVs"},
@@ -55,21 +57,28 @@ _ARGUMENTS = {
     "--output": {"help": "new folder for the whole result as Parquet (default: print its first rows)"},
     "--force": _flag("replace what is already loaded"),
     "--rebuild": _flag("rebuild stored years too"),
-    "--strict": _flag("fail on a quarter without a wage total"),
+    "--keep-stored": _flag("rebuild only metros that lack a year, even where new files would change others"),
+    "--strict": _flag("fail before publishing on a quarter without a wage total or a month without a permit file"),
 }
 
-_STUDY = ("--codes", "--state", "--years", "--quarters", "--base-year", "--price-index", "--strict")
+_METHOD = ("--years", "--quarters", "--base-year", "--price-index", "--strict")
+_STUDY = ("--codes", "--state", *_METHOD)
 _PERMIT_FOLDERS = ("--report-folder", "--sheet-folder")
+_FOLDERS = ("--wage-folder", *_PERMIT_FOLDERS)
 
 _COMMANDS: dict[Callable, Sequence[str]] = {
     commands.build_warehouse: ("warehouse", "metro_list"),
     commands.take_over: ("warehouse", "--dataset", "--permit-csvs"),
-    commands.plan_downloads: ("warehouse", *_STUDY, "--wage-folder", *_PERMIT_FOLDERS, "--output"),
+    commands.plan_downloads: ("warehouse", *_STUDY, *_FOLDERS, "--output"),
     commands.load_wages: ("warehouse", "--wage-folder", "--force"),
     commands.load_permits: ("warehouse", *_PERMIT_FOLDERS, "--force"),
     commands.convert_permits: ("target", *_PERMIT_FOLDERS),
-    commands.analyze: ("warehouse", *_STUDY, "--wage-folder", *_PERMIT_FOLDERS, "--force", "--rebuild"),
-    commands.correct: ("warehouse", "corrections", "--base-year"),
+    commands.reload: ("warehouse", "--codes", "--state", "--years", "--months", *_FOLDERS),
+    commands.analyze: ("warehouse", *_STUDY, *_FOLDERS, "--force", "--rebuild", "--keep-stored"),
+    commands.publish_checked: ("warehouse", *_STUDY),
+    commands.run_requests: ("warehouse", "requests", "--price-index", "--output"),
+    commands.migrate: ("warehouse", "metro_list", *_METHOD, "--output"),
+    commands.correct: ("warehouse", "corrections"),
     commands.chart: ("warehouse", "measure", *_STUDY, "--output"),
     commands.stream: ("warehouse", "job", *_STUDY, "--wage-folder", "--feeds", "--interval", "--files-per-batch"),
     commands.sql: ("warehouse", "statement", "--output"),

@@ -5,28 +5,31 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from metrogauge.catalog import all_queries
-from metrogauge.defaults import BASE_YEAR
 from metrogauge.functions.columns import is_among
 from metrogauge.functions.prices import PriceIndex
-from metrogauge.metrics.charts import chart_table
+from metrogauge.metrics.charts import chart_table, gap_matrix, pressure_matrix
 from metrogauge.metrics.study import Study
-from metrogauge.plans import analysis, corrections, downloads, lake, permit_cache
+from metrogauge.plans import analysis, corrections, downloads, gate, lake, migration, permit_cache, request_runs
 from metrogauge.plans import warehouse as setup
 from metrogauge.plans.refresh import requested_slice
+from metrogauge.plans.reload import reload_scope
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import materialize
 from metrogauge.sources import folders, permit_csv
 from metrogauge.sources.dataset import PERIOD_NAMES, Dataset
 from metrogauge.sources.folders import RawFiles
 from metrogauge.streaming import ingest, mart, monitors
-from metrogauge.streaming.runner import StreamRunner, read_feed, watch_wage_folder
+from metrogauge.streaming.runner import StreamRunner, read_feed
 
-# The mart and the measure behind each chart.
-CHARTS = {"pressure": ("annual_metrics", "zoning_pressure"), "gap": ("cumulative_metrics", "structural_gap")}
+# The mart, the measure and the matrix behind each chart.
+CHARTS = {
+    "pressure": ("annual_metrics", "zoning_pressure", pressure_matrix),
+    "gap": ("cumulative_metrics", "structural_gap", gap_matrix),
+}
 
 # Each streaming job and what it takes between the warehouse and the runner.
 STREAMS = {
-    "wage-files": (ingest.ingest_wage_files, ["wage_files"]),
+    "wage-files": (ingest.ingest_wage_folder, ["wage_folder", "files_per_batch"]),
     "corrections": (ingest.track_corrections, ["staged_permits"]),
     "annual-metrics": (mart.maintain_annual_metrics, ["study", "wage_rows", "permit_rows"]),
     "ready-quarters": (monitors.announce_ready_quarters, ["wage_rows", "permit_rows"]),
@@ -44,7 +47,7 @@ def _require_any(options: Namespace, *names: str) -> None:
         raise UsageError("Pass " + " or ".join(f"--{name.replace('_', '-')}" for name in names) + ".")
 
 
-def _study(warehouse: Warehouse, options: Namespace) -> Study:
+def _metros(warehouse: Warehouse, options: Namespace) -> DataFrame:
     metros = warehouse.metros()
     if options.codes:
         metros = metros.where(is_among("code", options.codes))
@@ -53,15 +56,35 @@ def _study(warehouse: Warehouse, options: Namespace) -> Study:
     metros = materialize(metros)
     if metros.isEmpty():
         raise UsageError(f"No metro in {warehouse.root} matches. Has build-warehouse been run?")
+    return metros
+
+
+def _study(warehouse: Warehouse, options: Namespace) -> Study:
+    return _study_of(_metros(warehouse, options), options)
+
 
-    prices = PriceIndex()
-    if options.price_index:
-        levels = warehouse.spark.read.csv(options.price_index, "year bigint, cpi double", header=True, mode="FAILFAST")
-        prices = PriceIndex.from_table(levels)
+def _study_of(metros: DataFrame, options: Namespace) -> Study:
     base_year = options.base_year or options.years[:2][-1]
+    prices = _prices(metros.sparkSession, options)
     return Study(metros, options.years, options.quarters, base_year, prices, options.strict)
 
 
+def _prices(spark: SparkSession, options: Namespace) -> PriceIndex:
+    if not options.price_index:
+        return PriceIndex()
+    levels = spark.read.csv(options.price_index, "year bigint, cpi double", header=True, mode="FAILFAST")
+    return PriceIndex.from_table(levels)
+
+
+def _loaded_rows(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    return warehouse.wage_lake.read(), permit_cache.permit_history(warehouse.permit_cache.read())
+
+
+def _corrected_rows(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    wage_rows, permit_rows = _loaded_rows(warehouse)
+    return wage_rows, corrections.with_corrections(permit_rows, warehouse.permit_corrections.read())
+
+
 def _raw_files(spark: SparkSession, options: Namespace) -> RawFiles:
     return RawFiles.read(spark, getattr(options, "wage_folder", None), options.report_folder, options.sheet_folder)
 
@@ -108,8 +131,16 @@ def load_wages(spark: SparkSession, options: Namespace) -> None:
 def load_permits(spark: SparkSession, options: Namespace) -> None:
     """Convert permit reports and sheets into the permit cache."""
     _require_any(options, "report_folder", "sheet_folder")
-    raw = _raw_files(spark, options)
-    permit_cache.load_permits(Warehouse(spark, options.warehouse), raw.report_lines, raw.sheet_cells, options.force)
+    warehouse, raw = Warehouse(spark, options.warehouse), _raw_files(spark, options)
+    permit_cache.load_permits(warehouse, raw.report_lines, raw.sheet_cells, options.force)
+    permit_cache.record_unexported(warehouse, raw)
+
+
+def reload(spark: SparkSession, options: Namespace) -> None:
+    """Force fresh downloads in for some metros, years and months, and leave all else as it is."""
+    _require_any(options, "wage_folder", "report_folder", "sheet_folder")
+    warehouse = Warehouse(spark, options.warehouse)
+    reload_scope(warehouse, _raw_files(spark, options), _metros(warehouse, options), options.years, options.months)
 
 
 def convert_permits(spark: SparkSession, options: Namespace) -> None:
@@ -127,35 +158,63 @@ def analyze(spark: SparkSession, options: Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     study = _study(warehouse, options)
     if options.wage_folder or options.report_folder or options.sheet_folder:
-        analysis.analyze_files(warehouse, study, _raw_files(spark, options), options.force, options.force)
+        raw, force = _raw_files(spark, options), options.force
+        analysis.analyze_files(warehouse, study, raw, force, force, options.rebuild, options.keep_stored)
+    elif options.keep_stored or options.force:
+        _require_any(options, "wage_folder", "report_folder", "sheet_folder")
     else:
-        permit_rows = permit_cache.permit_history(warehouse.permit_cache.read())
-        analysis.analyze(warehouse, study, warehouse.wage_lake.read(), permit_rows, options.rebuild)
+        analysis.analyze(warehouse, study, *_loaded_rows(warehouse), options.rebuild)
+
+
+def publish_checked(spark: SparkSession, options: Namespace) -> None:
+    """Publish the pressures and gaps that rest on complete data, and quarantine the others."""
+    warehouse = Warehouse(spark, options.warehouse)
+    gate.publish_checked(warehouse, _study(warehouse, options), *_corrected_rows(warehouse))
+
+
+def run_requests(spark: SparkSession, options: Namespace) -> None:
+    """Answer a table of analyst requests, refusing those with an absent source."""
+    warehouse, requests = Warehouse(spark, options.warehouse), spark.read.parquet(options.requests)
+    inputs = requests, warehouse.metros(), *_corrected_rows(warehouse), _prices(spark, options)
+    _deliver(request_runs.run_requests(warehouse, *inputs), options)
+
+
+def migrate(spark: SparkSession, options: Namespace) -> None:
+    """Move the stored results to a new edition of the metro list."""
+    warehouse, lines = Warehouse(spark, options.warehouse), folders.read_metro_list(spark, options.metro_list)
+    study = _study_of(warehouse.metros(), options)
+    _deliver(migration.migrate(warehouse, lines, study, *_loaded_rows(warehouse)), options)
 
 
 def correct(spark: SparkSession, options: Namespace) -> None:
     """Apply staged permit corrections to the published months and to all that is derived from them."""
     staged = spark.read.parquet(options.corrections).withColumnsRenamed(PERIOD_NAMES)
-    corrections.correct_warehouse(Warehouse(spark, options.warehouse), staged, options.base_year or BASE_YEAR)
+    corrections.correct_warehouse(Warehouse(spark, options.warehouse), staged)
 
 
 def chart(spark: SparkSession, options: Namespace) -> None:
-    """Lay out a published measure with a row per year and a column per metro."""
+    """Lay out a published measure with a row per metro, or for a list of codes with a row per year."""
     warehouse = Warehouse(spark, options.warehouse)
-    table, measure = CHARTS[options.measure]
-    _deliver(chart_table(requested_slice(warehouse.tables[table].read(), _study(warehouse, options)), measure), options)
+    table, measure, matrix = CHARTS[options.measure]
+    rows, exact = requested_slice(warehouse.tables[table].read(), _study(warehouse, options)), options.measure == "gap"
+    if options.codes:
+        _deliver(chart_table(rows, measure, exact), options)
+        return
+    shown = rows if exact else rows.dropna(subset=measure)
+    years = sorted(year for (year,) in shown.select("year").distinct().collect())
+    _deliver(matrix(rows, years or options.years).orderBy("label"), options)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job over what has arrived since its last run."""
     warehouse = Warehouse(spark, options.warehouse)
 
-    def argument(name: str) -> DataFrame | Study:
+    def argument(name: str) -> object:
         if name == "study":
             return _study(warehouse, options)
-        if name == "wage_files":
+        if name in ("wage_folder", "files_per_batch"):
             _require_any(options, "wage_folder")
-            return watch_wage_folder(spark, options.wage_folder, options.files_per_batch)
+            return getattr(options, name)
         _require_any(options, "feeds")
         return read_feed(spark, name, f"{options.feeds}/{name}", options.files_per_batch)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from metrogauge.functions.columns import Expression, column
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
+EMPTY_LINES = r"(?:\r?\n)*+"
 
 # Eighteen digits always fit a bigint. Spreadsheet exports write whole numbers as 30.0.
 _WHOLE_NUMBER = r"-?[0-9]{1,18}(?:\.0)?"
@@ -58,6 +59,12 @@ def csv_fields(record: Expression) -> Column:
     return F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
 
 
+def csv_record(fields: Expression) -> Column:
+    """An array of texts as one CSV record, every field quoted and null written as empty."""
+    escaped = F.transform(column(fields), lambda field: F.replace(field, F.lit('"'), F.lit('""')))
+    return F.concat(F.lit('"'), F.array_join(escaped, '","', ""), F.lit('"'))
+
+
 def comma_columns(line: Expression) -> Column:
     """The number of columns that a line would have if every comma separated two of them."""
     line = column(line)

@@ -6,10 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.functions.columns import columns
-from metrogauge.operators.checks import DataError, guard
-
-# The most lines that one chart may have.
-MAX_SERIES = 100
+from metrogauge.operators.checks import guard
 
 
 def series_label() -> Column:
@@ -33,32 +30,34 @@ def gap_matrix(cumulative_metrics: DataFrame, years: Sequence[int]) -> DataFrame
     return checked.select(series_label(), *[f"y{year}" for year in years])
 
 
-def chart_table(mart: DataFrame, measure: str) -> DataFrame:
-    """A few metros the way plotting tools want them: a row per year and a column per ``series_label``.
+def chart_table(mart: DataFrame, measure: str, exact: bool = False) -> DataFrame:
+    """A selection of metros the way plotting tools want it: a row per year and a column per ``series_label``.
 
-    Years and metros without any value are left out. Use the matrices for more than ``MAX_SERIES`` metros.
+    Repeated cells are averaged, and years and metros without any value are left out. With ``exact`` those stay,
+    and a repeated cell fails the job. The labels become column names, so use the matrices for a whole mart.
     """
-    points = mart.where(F.col(measure).isNotNull()).select("year", series_label(), measure)
-    labels = [row.label for row in points.select("label").distinct().take(MAX_SERIES + 1)]
-    if len(labels) > MAX_SERIES:
-        raise DataError(f"A chart table holds at most {MAX_SERIES} metros.")
-    return points.groupBy("year").pivot("label", sorted(labels)).avg(measure).orderBy("year")
+    points = mart if exact else mart.where(F.col(measure).isNotNull())
+    cells = points.groupBy("year", series_label()).agg(F.avg(measure).alias("value"), F.expr("count(*) AS repeats"))
+    if exact:
+        cells = guard(cells, "repeats = 1", "label || ' has more than one value for ' || year")
+    labels = sorted(label for (label,) in cells.select("label").distinct().collect())
+    return cells.groupBy("year").pivot("label", labels).max("value").orderBy("year")
 
 
-def request_charts(request_metrics: DataFrame, listings: DataFrame, page_size: int = MAX_SERIES) -> DataFrame:
+def request_charts(request_metrics: DataFrame, listings: DataFrame) -> DataFrame:
     """The pressure and gap chart tables of all requests, with one row per request, ``chart`` and year.
 
-    Requests differ in their metros, so a table's columns are the parallel arrays ``labels`` and
-    ``cells``, in display order. A long list continues on further pages of ``page_size`` metros. Both charts
-    start in the request's second year, since the first only serves as a comparison.
+    Requests differ in their metros, so a table's columns are the parallel arrays ``labels`` and ``cells``, in
+    display order. They are no longer than the request's own list of codes. Both charts start in the request's
+    second year, since the first only serves as a comparison.
     """
-    places = listings.selectExpr("request_id", "code", "list_no", f"(list_no - 1) DIV {page_size:d} + 1 AS page_no")
+    places = listings.select("request_id", "code", "list_no")
     points = request_metrics.where("year >= base_year").join(places, ["request_id", "code"])
     point = F.struct("list_no", series_label(), "zoning_pressure", "structural_gap")
-    rows = points.groupBy("request_id", "page_no", "year").agg(F.sort_array(F.collect_list(point)).alias("points"))
+    rows = points.groupBy("request_id", "year").agg(F.sort_array(F.collect_list(point)).alias("points"))
     both = "stack(2, 'pressure', points.zoning_pressure, 'gap', points.structural_gap) AS (chart, cells)"
-    charts = rows.selectExpr("request_id", "page_no", "year", "points.label AS labels", both)
-    return charts.select("request_id", "chart", "page_no", "year", "labels", "cells")
+    charts = rows.selectExpr("request_id", "year", "points.label AS labels", both)
+    return charts.select("request_id", "chart", "year", "labels", "cells")
 
 
 def pressure_preview(annual_metrics: DataFrame, limit: int = 10) -> DataFrame:

@@ -79,12 +79,16 @@ def cumulative_metrics(annual_wages: DataFrame, annual_permits: DataFrame, base_
         f"count_if({in_base_year}) {PER_METRO} AS base_rows",
     )
     checked = guard(based, "base_rows <= 1", "'Metro ' || code || ' has more than one base-year row'")
+    return with_gap(checked.drop("base_rows"))
+
+
+def with_gap(based: DataFrame) -> DataFrame:
+    """Index both totals to ``base_wage`` and ``base_permits``, and take the ratio of the indices."""
     indices = {
         "cumul_wage_index": divide("real_total_wages", "base_wage"),
         "cumul_permit_index": divide("total_permits", "base_permits"),
     }
-    indexed = checked.drop("base_rows").withColumns(indices)
-    return indexed.withColumn("structural_gap", divide("cumul_wage_index", "cumul_permit_index"))
+    return based.withColumns(indices).withColumn("structural_gap", divide("cumul_wage_index", "cumul_permit_index"))
 
 
 def _shared_periods(panel: DataFrame) -> DataFrame:

@@ -24,3 +24,9 @@ def first_metros_by_state(metros: DataFrame, limit: int = 8) -> DataFrame:
     position = "row_number() OVER (PARTITION BY title ORDER BY area, code) AS position"
     first = metros.where("title IS NOT NULL").selectExpr("*", position).where(f"position <= {limit:d}")
     return first.selectExpr("title", "bigint(position) AS list_no", "code", "area")
+
+
+def metros_of_commonest_title(metros: DataFrame) -> DataFrame:
+    """The metros of the title that has the most; of several such titles, the first."""
+    titles = metros.where("title IS NOT NULL").groupBy("title").count()
+    return metros.join(titles.orderBy(F.desc("count"), "title").limit(1), "title", "left_semi")

@@ -15,7 +15,8 @@ from metrogauge.metrics.permits import area_total_rows
 from metrogauge.metrics.wages import metro_total_rows
 from metrogauge.operators.ordered import scan, sum_before
 from metrogauge.operators.panel import yearly_totals
-from metrogauge.operators.skew import salted_join
+from metrogauge.operators.skew import lookup_join, salted_join
+from metrogauge.session import materialize
 
 
 def clean_requests(requests: DataFrame) -> DataFrame:
@@ -46,9 +47,8 @@ def requested_keys(requests: DataFrame, metros: DataFrame) -> DataFrame:
 
 def request_listings(requests: DataFrame, metros: DataFrame) -> DataFrame:
     """Each request's metros, numbered in display order: by area, then title with nulls last, then code."""
-    listed = requested_metros(requests, metros).selectExpr(
-        "request_id", "code", "area", "title", "title IS NULL AS untitled"
-    )
+    known = lookup_join(requested_codes(requests), metros, ["code"], ["request_id"])
+    listed = materialize(known.selectExpr("request_id", "code", "area", "title", "title IS NULL AS untitled"))
     numbered = scan(listed, ["request_id"], ["area", "untitled", "title", "code"], {"ahead": sum_before("1")})
     return numbered.selectExpr("request_id", "code", "area", "title", "ahead + 1 AS list_no")
 

@@ -1,4 +1,4 @@
-SELECT request_id, chart, (list_no - 1) // 100 + 1 AS page_no, year,
+SELECT request_id, chart, year,
        list(area || ', ' || code ORDER BY list_no) AS labels,
        list(if(chart = 'gap', structural_gap, zoning_pressure) ORDER BY list_no) AS cells
 FROM $request_metrics JOIN $metros_by_code USING (request_id, code), (VALUES ('pressure'), ('gap')) c(chart)

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from metrogauge.defaults import BASE_YEAR, QUARTERS, YEARS
+from metrogauge.functions.periods import months_of
 from metrogauge.functions.prices import PriceIndex
 
 
@@ -19,9 +20,13 @@ class Study:
     quarters: Sequence[int] = QUARTERS
     base_year: int = BASE_YEAR
     prices: PriceIndex = field(default_factory=PriceIndex)
-    # Whether a quarter without a wage total is an error rather than a gap.
+    # Whether a quarter without a wage total, or a month without a permit file, is an error rather than a gap.
     strict: bool = False
 
+    def months(self) -> list[int]:
+        """All months of the study, such as 201911."""
+        return [year * 100 + month for year in self.years for month in months_of(self.quarters)]
+
 
 class Series(NamedTuple):
     """One measure by quarter or month, and by year."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.functions.periods import MONTH_SERIAL
+from metrogauge.operators.checks import DataError
 from metrogauge.operators.moments import sum_arrays
 from metrogauge.operators.panel import as_vectors
 from metrogauge.session import materialize, ship_with_tasks
@@ -22,6 +23,8 @@ logger = logging.getLogger(__name__)
 ship_with_tasks(__name__)
 
 _TOLERANCE = 1e-11
+
+# A fit that exists is reached long before this many steps. One that does not would drift for ever.
 _MAX_STEPS = 40
 
 # No step changes the logarithm of a factor by more than this, which keeps early steps from overshooting.
@@ -31,7 +34,8 @@ _MAX_STRIDE = 2.0
 def fill_gaps(monthly_permits: DataFrame) -> DataFrame:
     """Add ``fitted_permits`` to every month, and ``filled_permits``, which is the total where one was observed.
 
-    Both are null where the metro or the month was never observed.
+    Both are null where the metro or the month was never observed. If the observed cells admit no finite factors,
+    the closest fit is returned with a warning; failing to reach a fit that exists is a ``DataError``.
     """
     cells = monthly_permits.selectExpr("*", "double(IF(total_permits >= 0, total_permits, NULL)) AS units")
     metros = materialize(as_vectors(cells, MONTH_SERIAL, "year", "month", "units"))
@@ -76,10 +80,31 @@ def _month_factors(metros: DataFrame, months: int) -> np.ndarray:
         step = np.linalg.lstsq(response, misfit, rcond=1e-12)[0]
         factors[live] *= np.exp(step / max(1, np.abs(step).max() / _MAX_STRIDE))
     else:
+        if _is_determined(metros, months):
+            raise DataError(f"The gap fill has a solution but did not reach it in {_MAX_STEPS} steps.")
         logger.warning("The observed months are too sparse to determine all fitted permits.")
     return np.where(reporters > 0, factors, np.nan)
 
 
+def _is_determined(metros: DataFrame, months: int) -> bool:
+    """Whether finite factors fit the margins.
+
+    One month leads to another if some metro has permits in the first and is observed in the second. Permits can
+    be spread into every observed cell without changing a margin just if every such step can be retraced.
+    """
+    leads = sum_arrays(metros, _month_links, (months, months)) > 0
+    live = leads.diagonal()
+    leads = leads[np.ix_(live, live)]
+    for _ in range(months.bit_length()):
+        leads = leads @ leads
+    return np.array_equal(leads, leads.T)
+
+
+def _month_links(batch: pd.DataFrame) -> np.ndarray:
+    units = np.stack(batch["units"].tolist()).astype(float)
+    return (units > 0).T.astype(float) @ ~np.isnan(units)
+
+
 def _margins(batch: pd.DataFrame, factors: np.ndarray) -> np.ndarray:
     """Per month: the metros observed, their observed and fitted totals, and the overlap with other months."""
     units = np.stack(batch["units"].tolist()).astype(float)

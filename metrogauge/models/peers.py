@@ -8,11 +8,11 @@ from metrogauge.operators.skew import keep_keys
 from metrogauge.sources.wage_files import PRIVATE_OWNERSHIP, SECTOR_LEVEL
 
 
-def peer_metros(metros: DataFrame, wage_rows: DataFrame, year: int, peers: int = 5, reach: float = 1.0) -> DataFrame:
+def peer_metros(metros: DataFrame, wage_rows: DataFrame, year: int, peers: int = 5) -> DataFrame:
     """For each metro, the ``peers`` others whose private wages of ``year`` split over sectors most alike."""
     sectors = wage_rows.where(f"year = {year:d} AND agglvl_code = {SECTOR_LEVEL} AND own_code = {PRIVATE_OWNERSHIP}")
     listed = keep_keys(sectors, metros.selectExpr("code AS cbsa_code"), ["row_no"])
     entries = series_totals(listed).selectExpr("cbsa_code AS id", "industry_code AS term", "total_wages AS weight")
-    return nearest_neighbours(entries.where("weight > 0"), peers, reach).selectExpr(
+    return nearest_neighbours(entries.where("weight > 0"), peers).selectExpr(
         "id AS code", "bigint(rank) AS peer_rank", "neighbour AS peer_code", "similarity"
     )

@@ -7,6 +7,10 @@ import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The totals of the tasks are first added up in this many branches, so that no task receives all of them.
+_BRANCHES = 256
 
 
 def sum_arrays(rows: DataFrame, compute: Callable[[pd.DataFrame], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
@@ -14,9 +18,14 @@ def sum_arrays(rows: DataFrame, compute: Callable[[pd.DataFrame], np.ndarray], s
 
     def task_total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = sum((compute(batch) for batch in batches if len(batch)), np.zeros(shape))
-        yield pd.DataFrame({"part": [0], "total": [total.ravel()]})
+        yield pd.DataFrame({"total": [total.ravel()]})
 
-    totals = rows.mapInPandas(task_total, "part int, total array<double>")
-    # Grouping by a constant makes an input without partitions give no row instead of an error.
-    result = totals.groupBy("part").agg(Summarizer.sum(array_to_vector("total")).alias("total")).collect()
+    result = sum_in_tree(rows.mapInPandas(task_total, "total array<double>")).collect()
     return result[0].total.toArray().reshape(shape) if result else np.zeros(shape)
+
+
+def sum_in_tree(totals: DataFrame) -> DataFrame:
+    """The sum of the arrays in ``total`` as one vector, or no row if there are none."""
+    total = Summarizer.sum(F.col("total")).alias("total")
+    vectors = totals.select((F.spark_partition_id() % _BRANCHES).alias("part"), array_to_vector("total").alias("total"))
+    return vectors.groupBy("part").agg(total).groupBy(F.expr(f"part DIV {_BRANCHES}")).agg(total)

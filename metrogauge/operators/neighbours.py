@@ -1,8 +1,10 @@
-"""Nearest neighbours by cosine similarity, without comparing all pairs.
+"""Approximate nearest neighbours by cosine similarity, with a bounded number of comparisons per vector.
 
-About the square root of the vectors serve as pivots, and each vector belongs to the cell of its nearest
-pivot. A vector is first compared with its own cell. That tells how far away its k-th neighbour can be at
-most, and it then visits only the other cells whose border lies within that distance.
+A few random trees give every vector a first list of candidates: each tree sorts the vectors by the sides of
+random hyperplanes on which they lie, and neighbours in that order form a leaf. The lists are then improved by
+neighbour descent (Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction for generic similarity
+measures", WWW 2011): a neighbour's neighbour is probably a neighbour too, so those around each vector are compared
+with each other. Every comparison happens in a small group, and every similarity that is returned is exact.
 """
 
 import math
@@ -14,46 +16,47 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.session import materialize, rows_per_task, ship_with_tasks
+from metrogauge.operators.moments import sum_arrays
+from metrogauge.operators.ordered import scan, sum_before
+from metrogauge.operators.skew import salted_join
+from metrogauge.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Pivots travel to every task. Any unit vector will do as one, so a long vector is shortened for the role.
-_MAX_PIVOTS = 4096
-_MAX_PIVOT_TERMS = 256
+_TREES = 8
+_LEAF_SIZE = 64
 
-# A task multiplies at most this many vectors by this many others, over this many terms at a time.
+# While searching, each vector keeps this many times the neighbours that are asked for.
+_POOL_FACTOR = 3
+
+# The descent ends with the first pass that finds better neighbours for at most this share of the vectors.
+_SETTLED_SHARE = 0.05
+
+# A task projects at most this many vectors, and multiplies over this many terms, at a time.
 _BLOCK = 2048
 _TERM_BLOCK = 256
 
 # Similarities are cut to this many decimals, so that equal vectors tie however the work was split.
 _DECIMALS = 12
 
-_PLACED = "id bigint, terms array<bigint>, weights array<double>, cell int"
 
+def nearest_neighbours(entries: DataFrame, k: int) -> DataFrame:
+    """For each vector, ``k`` others that are most like it: ``id``, ``rank``, ``neighbour`` and ``similarity``.
 
-def nearest_neighbours(entries: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
-    """For each vector, the ``k`` others most like it: ``id``, ``rank``, ``neighbour`` and ``similarity``.
-
-    ``entries`` has one row per ``id`` and ``term`` with a positive ``weight``. Ties go to the lower id.
-    The result is exact. A ``reach`` below 1 shrinks the distance searched and trades a few true
-    neighbours for speed.
+    ``entries`` has one row per ``id`` and ``term`` with a positive ``weight``. Every vector gets ``k`` neighbours,
+    or all others if there are fewer. Among those found, ties go to the lower id.
     """
     pairs = F.expr("sort_array(collect_list(struct(xxhash64(term) AS terms, double(weight) AS weights))) AS pairs")
     vectors = materialize(_unit_length(entries.groupBy("id").agg(pairs).select("id", "pairs.terms", "pairs.weights")))
-    pivots = _draw_pivots(vectors)
-    placed = materialize(vectors.mapInPandas(partial(_place, pivots), _PLACED))
-
-    # Copies of one vector tie everywhere, so only the lowest ids among them can be anybody's neighbours.
-    copy_no = "row_number() OVER (PARTITION BY terms, weights ORDER BY id) AS copy_no"
-    members = placed.selectExpr("*", copy_no).where(f"copy_no <= {k + 1:d}").drop("copy_no")
+    count, pool = vectors.count(), _POOL_FACTOR * k
 
-    # A vector's floor is the similarity that a further neighbour has to reach.
-    at_home = materialize(_best(_compare(placed.selectExpr("*", "-1D AS floor"), members, k), k))
-    floors = at_home.where(f"rank = {k:d}").selectExpr("id", "similarity AS floor")
-    travellers = placed.join(floors, "id", "left").fillna(-1.0, "floor")
-    visits = materialize(travellers.mapInPandas(partial(_visit, pivots, reach), f"{_PLACED}, floor double"))
-    return _best(at_home.drop("rank").union(_compare(visits, members, k)), k)
+    lists = materialize(_best(_compare(_leaves(vectors, count, max(_LEAF_SIZE, 2 * k + 2)), vectors, pool), pool))
+    while True:
+        before, found = lists, _compare(_neighbourhoods(lists, pool), vectors, pool)
+        lists = materialize(_best(lists.drop("rank").union(found), pool))
+        gains = _quality(lists, k, "new").join(_quality(before, k, "old"), "id").where("new > old + 1e-9")
+        if gains.count() <= _SETTLED_SHARE * count:
+            return lists.where(f"rank <= {k:d}")
 
 
 def _unit_length(vectors: DataFrame) -> DataFrame:
@@ -63,101 +66,90 @@ def _unit_length(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("weights", F.expr(f"zip_with(weights, array_repeat({length}, size(weights)), {scaled})"))
 
 
-def _draw_pivots(vectors: DataFrame) -> pd.DataFrame:
-    count = min(math.isqrt(vectors.count()) + 1, _MAX_PIVOTS)
-    heaviest = f"slice(sort_array(arrays_zip(weights, terms), false), 1, {_MAX_PIVOT_TERMS}) AS pairs"
-    candidates = _unit_length(vectors.selectExpr(heaviest).select("pairs.terms", "pairs.weights")).distinct()
-    return pd.DataFrame(candidates.orderBy(F.xxhash64("terms", "weights")).take(count), columns=candidates.columns)
+def _leaves(vectors: DataFrame, count: int, leaf_size: int) -> DataFrame:
+    """Each ``id`` once per tree, with its leaf as the ``group``. Leaves are of even size, even among copies."""
+    # Hyperplanes through the mean split the vectors, which all point into one corner, about in half.
+    middle = sum_arrays(vectors, _projection_sum, (_TREES * 64,)) / max(count, 1)
+    paths = materialize(vectors.mapInPandas(partial(_paths, middle), "id bigint, tree bigint, path bigint"))
+    placed = scan(paths, ["tree"], ["path", "id"], {"place": sum_before("1")})
+    leaves = math.ceil(count / leaf_size)
+    return placed.selectExpr(f"tree * {leaves} + place * {leaves} DIV {max(count, 1)} AS group", "id")
 
 
-def _compare(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Each probe's best ``k`` members of its ``cell``. A crowded cell is tiled into blocks on both sides."""
-    block = min(_BLOCK, rows_per_task(probes.sparkSession))
-    rows = probes.unionByName(members, allowMissingColumns=True).selectExpr("*", "floor IS NULL AS is_member")
-    # One row per pivot.
-    tiling = rows.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(NOT is_member) / {block}) AS down"),
-        F.expr(f"ceil(count_if(is_member) / {block}) AS across"),
-    )
-    # A probe goes to every tile of one line, a member to one place in every line, so each pair meets once.
-    tiles = """explode(IF(is_member,
-        transform(sequence(0, down - 1), line -> line * across + pmod(xxhash64(id), across)),
-        transform(sequence(0, across - 1), place -> pmod(xxhash64(id), down) * across + place)
-    )) AS tile"""
+def _neighbourhoods(lists: DataFrame, pool: int) -> DataFrame:
+    """One ``group`` around each vector: itself, its list, and the closest of those that have it on theirs."""
+    reverse = _best(lists.selectExpr("neighbour AS id", "id AS neighbour", "similarity"), pool)
+    return lists.union(reverse).selectExpr("id AS group", "explode(array(id, neighbour)) AS id").distinct()
 
-    def search(tile: pd.DataFrame) -> pd.DataFrame:
-        return _search(tile[~tile["is_member"]], tile[tile["is_member"]].sort_values("id"), k)
 
-    tiled = rows.join(F.broadcast(tiling.where("down > 0 AND across > 0")), "cell").selectExpr("*", tiles)
-    return tiled.groupBy("cell", "tile").applyInPandas(search, "id bigint, neighbour bigint, similarity double")
+def _compare(groups: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """Each member's best ``k`` fellow members in each of its groups."""
+    members = salted_join(groups, vectors, ["id"], ["group"])
+    packed = members.groupBy("group").agg(F.expr("sort_array(collect_list(struct(id, terms, weights))) AS members"))
+    packed = packed.select("members.id", "members.terms", "members.weights")
+    return packed.mapInPandas(partial(_search, k), "id bigint, neighbour bigint, similarity double")
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY id ORDER BY similarity DESC, neighbour) AS rank"
-    return candidates.selectExpr("id", rank, "neighbour", "similarity").where(f"rank <= {k:d}")
+    once = candidates.groupBy("id", "neighbour").agg(F.expr("max(similarity) AS similarity"))
+    return once.selectExpr("id", rank, "neighbour", "similarity").where(f"rank <= {k:d}")
 
 
-# The functions below run inside tasks.
+def _quality(lists: DataFrame, k: int, name: str) -> DataFrame:
+    return lists.where(f"rank <= {k:d}").groupBy("id").agg(F.sum("similarity").alias(name))
 
 
-def _place(pivots: pd.DataFrame, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for block in _blocks(batches):
-        yield block.assign(cell=_dot_products(block, pivots).argmax(axis=1))
+# The functions below run inside tasks.
 
 
-def _visit(pivots: pd.DataFrame, reach: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Send each vector to the other cells that could hold one as similar as its ``floor``."""
+def _search(k: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for block in _blocks(batches):
-        similarities, rows, home = _dot_products(block, pivots), np.arange(len(block)), block["cell"].to_numpy()
-        # The border of two cells is the plane halfway between their pivots. A vector's distance from it
-        # is its lead in similarity over the distance between the pivots.
-        lead = similarities[rows, home][:, None] - similarities
-        radius = _distance(block["floor"].to_numpy())[:, None]
-        within = lead <= reach * radius * _distance(_dot_products(pivots.iloc[home], pivots))
-        within[rows, home] = False
-        visitors, cells = np.nonzero(within)
-        yield block.iloc[visitors].assign(cell=cells)
-
-
-def _search(probes: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.DataFrame:
-    similarities = np.round(_dot_products(probes, members), _DECIMALS)
-    probe_ids, member_ids, floors = probes["id"].to_numpy(), members["id"].to_numpy(), probes["floor"].to_numpy()
-    similarities[probe_ids[:, None] == member_ids] = -np.inf
-    rows = np.flatnonzero(similarities.max(axis=1, initial=-np.inf) >= floors)
-    best = np.argsort(-similarities[rows], axis=1, kind="stable")[:, :k]
-    rows, best = np.repeat(rows, best.shape[1]), best.ravel()
-    found = pd.DataFrame({"id": probe_ids[rows], "neighbour": member_ids[best], "similarity": similarities[rows, best]})
-    return found[found["similarity"] >= floors[rows]]
-
-
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield from (batch.iloc[start : start + _BLOCK] for start in range(0, len(batch), _BLOCK))
+        found = []
+        for ids, terms, weights in block.itertuples(index=False):
+            products = sum(matrix @ matrix.T for _, matrix in _dense_slices(terms, weights))
+            similarities = np.round(products, _DECIMALS)
+            np.fill_diagonal(similarities, -np.inf)
+            best = np.argsort(-similarities, axis=1, kind="stable")[:, : min(k, len(ids) - 1)]
+            scores = np.take_along_axis(similarities, best, axis=1)
+            found.append((np.repeat(ids, best.shape[1]), ids[best].ravel(), scores.ravel()))
+        yield pd.DataFrame(dict(zip(("id", "neighbour", "similarity"), map(np.concatenate, zip(*found)))))
+
+
+def _paths(middle: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each vector and tree, one bit per hyperplane that tells the side on which the vector lies."""
+    for block in _blocks(batches):
+        paths = np.packbits(_projections(block) > middle).view(">i8").astype(np.int64)
+        ids = np.repeat(block["id"].to_numpy(), _TREES)
+        yield pd.DataFrame({"id": ids, "tree": np.tile(np.arange(_TREES), len(block)), "path": paths})
 
 
-def _distance(similarity: np.ndarray) -> np.ndarray:
-    """The distance between unit vectors of a given cosine, erring on the long side."""
-    return np.sqrt(np.maximum(2 - 2 * similarity, 0) + 2 * 10.0**-_DECIMALS)
+def _projection_sum(batch: pd.DataFrame) -> np.ndarray:
+    return sum(_projections(block).sum(axis=0) for block in _blocks([batch]))
 
 
-def _dot_products(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
-    products = np.zeros((len(left), len(right)))
-    if products.size:
-        sides = _entries(left), _entries(right)
-        shared = np.intersect1d(*(terms for _, terms, _ in sides))
-        for vocabulary in np.array_split(shared, 1 + len(shared) // _TERM_BLOCK):
-            products += _dense(*sides[0], vocabulary) @ _dense(*sides[1], vocabulary).T
-    return products
+def _projections(block: pd.DataFrame) -> np.ndarray:
+    """The products with 64 random sign vectors per tree. A term's signs are the bits of a hash of it."""
+    total = np.zeros((len(block), _TREES * 64))
+    for terms, matrix in _dense_slices(block["terms"], block["weights"]):
+        hashes = pd.util.hash_array((terms[:, None] ^ np.arange(_TREES)).ravel())
+        total += matrix @ (np.unpackbits(hashes.view(np.uint8)).reshape(len(terms), -1) - 0.5)
+    return total
 
 
-def _entries(vectors: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, term and weight of every entry."""
-    rows = np.repeat(np.arange(len(vectors)), vectors["terms"].map(len))
-    return rows, np.concatenate(vectors["terms"].tolist()), np.concatenate(vectors["weights"].tolist())
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield from (batch.iloc[start : start + _BLOCK] for start in range(0, len(batch), _BLOCK))
 
 
-def _dense(rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    matrix = np.zeros((rows[-1] + 1, len(vocabulary)))
-    known = np.isin(terms, vocabulary)
-    matrix[rows[known], np.searchsorted(vocabulary, terms[known])] = weights[known]
-    return matrix
+def _dense_slices(terms: pd.Series, weights: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sparse vectors as dense matrices over a few of their terms at a time, each with those terms."""
+    rows = np.repeat(np.arange(len(terms)), list(map(len, terms)))
+    vocabulary, columns = np.unique(np.concatenate(list(terms)), return_inverse=True)
+    values, order = np.concatenate(list(weights)), np.argsort(columns)
+    starts = np.arange(0, len(vocabulary), _TERM_BLOCK)
+    for start, own in zip(starts, np.split(order, np.searchsorted(columns[order], starts[1:]))):
+        some = vocabulary[start : start + _TERM_BLOCK]
+        matrix = np.zeros((len(terms), len(some)))
+        matrix[rows[own], columns[own] - start] = values[own]
+        yield some, matrix

@@ -2,17 +2,21 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
+from metrogauge.functions.columns import is_among
 from metrogauge.metrics.study import Series, Study
-from metrogauge.operators.checks import require_empty
+from metrogauge.metrics.wages import quarterly_wages, wage_panel
+from metrogauge.operators.checks import DataError, require_empty
 from metrogauge.operators.keyed import repeated_keys, without_keys
+from metrogauge.plans.corrections import with_corrections, with_staging_batches
 from metrogauge.plans.lake import load_lake
-from metrogauge.plans.permit_cache import load_permits, permit_history
+from metrogauge.plans.permit_cache import cached_months, load_permits, permit_history, record_unexported
 from metrogauge.plans.publish import build_batch, publish
-from metrogauge.plans.refresh import PERMITS, WAGES, Measure, metros_among, missing_keys, refresh
+from metrogauge.plans.refresh import PERMITS, WAGES, Measure, metros_among, missing_keys, refresh, requested_slice
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import concurrently
 from metrogauge.sources.folders import RawFiles
@@ -21,34 +25,69 @@ from metrogauge.sources.table import Table
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Branch:
+    """Wages or permits, from their source rows to their tables."""
+
+    measure: Measure
+    source_rows: Callable[[], DataFrame]
+    store: Table
+    stale: Table
+    published: Table
+    as_published: Callable[[DataFrame], DataFrame]
+
+
 def analyze(
     warehouse: Warehouse, study: Study, wage_rows: DataFrame, permit_rows: DataFrame, rebuild: bool = False
 ) -> dict[str, int]:
     """Bring the annual stores up to date and publish the study. Returns the rows written per table.
 
-    Stored years are reused unless ``rebuild`` is set. All progress lives in the warehouse, so a run
-    that was stopped at any point is resumed by running it again.
+    A metro is rebuilt if it lacks a year or if a load has changed one of its years since, or with ``rebuild``
+    in any case. Corrections that were applied before still hold afterwards. All progress lives in the
+    warehouse, so a run that was stopped at any point is resumed by running it again.
     """
-    return _run(warehouse, study, lambda: wage_rows, lambda: permit_rows, rebuild)
+    return _run(warehouse, study, lambda: wage_rows, lambda: permit_rows, partial(_updated_series, rebuild=rebuild))
 
 
 def analyze_files(
-    warehouse: Warehouse, study: Study, raw: RawFiles, force_wages: bool = False, force_permits: bool = False
+    warehouse: Warehouse,
+    study: Study,
+    raw: RawFiles,
+    force_wages: bool = False,
+    force_permits: bool = False,
+    rebuild: bool = False,
+    keep_stored: bool = False,
 ) -> dict[str, int]:
-    """Load the raw files into the lake and the permit cache, then ``analyze`` those.
+    """Load the new raw files into the lake and the permit cache, then ``analyze`` those.
 
-    A new file may belong to a year that is already stored, so the study is always rebuilt.
+    Forcing also replaces what is loaded, but only within the study's metros and periods. With ``keep_stored``,
+    only metros that lack a year are rebuilt and have their detail published, whatever the files now say.
     """
+    if rebuild and keep_stored:
+        raise ValueError("Stored years cannot be both rebuilt and kept.")
 
+    @cache
     def wage_rows() -> DataFrame:
-        load_lake(warehouse, raw.wage_files, force_wages)
+        load_lake(warehouse, raw.wage_files, force_wages, within=study)
         return warehouse.wage_lake.read()
 
+    @cache
     def permit_rows() -> DataFrame:
-        load_permits(warehouse, raw.report_lines, raw.sheet_cells, force_permits)
+        load_permits(warehouse, raw.report_lines, raw.sheet_cells, force_permits, within=study.months())
+        record_unexported(warehouse, raw)
         return permit_history(warehouse.permit_cache.read())
 
-    return _run(warehouse, study, wage_rows, permit_rows, rebuild=True)
+    if keep_stored:
+        return _run(warehouse, study, wage_rows, permit_rows, _completed_series, settles_loads=False)
+    return _run(warehouse, study, wage_rows, permit_rows, partial(_updated_series, rebuild=rebuild))
+
+
+def require_sources(study: Study, wage_rows: DataFrame, permit_rows: DataFrame) -> None:
+    """Fail if a metro has a quarter without a wage total, or if a month has no permit row for any area."""
+    quarterly_wages(wage_panel(study, wage_rows), strict=True)
+    present = cached_months(permit_rows.where(is_among("year", study.years)).where("cbsa IS NOT NULL"))
+    if absent := sorted(set(study.months()) - set(present)):
+        raise DataError(f"Found {len(absent)} months without a permit file, such as {absent[0]}.")
 
 
 def _run(
@@ -56,32 +95,67 @@ def _run(
     study: Study,
     wage_rows: Callable[[], DataFrame],
     permit_rows: Callable[[], DataFrame],
-    rebuild: bool,
+    series_of: Callable[[_Branch, Study], Series],
+    settles_loads: bool = True,
 ) -> dict[str, int]:
+    spark = warehouse.spark
     require_empty(repeated_keys(study.metros, ["code"]), "metros that would have several base-year rows")
-    wages, permits = concurrently(
-        warehouse.spark,
-        lambda: _series(WAGES, warehouse.annual_wages, warehouse.wages_metrics, study, wage_rows(), rebuild),
-        lambda: _series(PERMITS, warehouse.annual_permits, warehouse.permits_metrics, study, permit_rows(), rebuild),
+    if study.strict:
+        require_sources(study, *concurrently(spark, wage_rows, permit_rows))
+
+    wage_tables = warehouse.annual_wages, warehouse.stale_wages, warehouse.wages_metrics
+    permit_tables = warehouse.annual_permits, warehouse.stale_permits, warehouse.permits_metrics
+    corrections = warehouse.permit_corrections.read()
+    branches = (
+        _Branch(WAGES, wage_rows, *wage_tables, lambda quarters: quarters),
+        _Branch(
+            PERMITS,
+            lambda: with_corrections(permit_rows(), corrections),
+            *permit_tables,
+            lambda months: with_staging_batches(months, corrections),
+        ),
     )
+
+    def covered_series(branch: _Branch) -> Series:
+        series = series_of(branch, study)
+        absent = missing_keys(study, branch.store.read())
+        require_empty(absent, f"requested metro years missing from {branch.store.path}")
+        return Series(branch.as_published(series.detail), series.annual)
+
+    wages, permits = concurrently(spark, *[partial(covered_series, branch) for branch in branches])
     written = publish(warehouse, build_batch(wages, permits, study.base_year))
     logger.info("Published rows: %s.", written)
+    if settles_loads:
+        for branch in branches:
+            branch.stale.remove_keys(requested_slice(branch.stale.read(), study))
     return written
 
 
-def _series(
-    measure: Measure, store: Table, published: Table, study: Study, source_rows: DataFrame, rebuild: bool
-) -> Series:
-    """The study's annual rows, and whatever detail is new or has yet to reach the ``published`` table."""
-    result = refresh(measure, store, study, source_rows, force=rebuild)
-    require_empty(missing_keys(study, store.read()), f"requested metro years missing from {store.path}")
-    if rebuild:
+def _updated_series(branch: _Branch, study: Study, rebuild: bool) -> Series:
+    """The study's annual rows, and whatever detail is new or has yet to be published."""
+    measure, source_rows = branch.measure, branch.source_rows()
+    everything = rebuild or branch.store.is_empty()
+    result = refresh(measure, branch.store, study, source_rows, force=everything, outdated=branch.stale.read())
+    if everything:
         return Series(result.detail, result.annual)
 
     # A run that stopped between storing and publishing leaves metros with annual rows but no detail.
     reused = replace(study, metros=without_keys(study.metros, result.rebuilt_metros, ["code"]))
-    behind = metros_among(study, missing_keys(reused, published.read()))
-    if behind.isEmpty():
+    behind = replace(study, metros=metros_among(study, missing_keys(reused, branch.published.read())))
+    if behind.metros.isEmpty():
         return Series(result.detail, result.annual)
-    overdue = measure.detail(replace(study, metros=behind), measure.rows_of(source_rows, behind))
+    overdue = measure.detail(behind, measure.rows_of(source_rows, behind))
     return Series(result.detail.unionByName(overdue), result.annual)
+
+
+def _completed_series(branch: _Branch, study: Study) -> Series:
+    """The study's annual rows, of which only the missing ones come from the sources.
+
+    Absent detail is no sign of a stopped run here, so new detail is published before its years count as stored.
+    """
+
+    def publish_detail(detail: DataFrame) -> None:
+        branch.published.replace_keys(branch.as_published(detail))
+
+    result = refresh(branch.measure, branch.store, study, branch.source_rows(), before_storing=publish_detail)
+    return Series(result.detail.limit(0), result.annual)

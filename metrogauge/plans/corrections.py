@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from metrogauge.functions.columns import columns
 from metrogauge.functions.periods import QUARTER_OF_MONTH
 from metrogauge.functions.windows import BY_YEAR
-from metrogauge.metrics.marts import cumulative_metrics, pressure_from_totals
+from metrogauge.metrics.marts import pressure_from_totals, with_gap
+from metrogauge.operators.checks import require_columns
 from metrogauge.operators.keyed import last_per_key
 from metrogauge.operators.panel import METRO_MONTH, METRO_YEAR
 from metrogauge.operators.skew import salted_join
@@ -23,15 +24,15 @@ STAGING_ORDER = ["batch_no", "stage_id"]
 
 
 def monthly_store(spark: SparkSession, path: str) -> Table:
-    """A store of one row per metro and month. It gains the columns of whatever is merged into it."""
-    return Table(spark, path, "code bigint, year bigint, month bigint", METRO_MONTH, ["year"])
+    """A store of permits by metro and month. It gains the columns of whatever is merged into it."""
+    schema = "code bigint, year bigint, month bigint, area string, total_permits bigint, coverage_pct double"
+    return Table(spark, path, f"{schema}, row_no bigint", METRO_MONTH, ["year"], ["row_no"])
 
 
-def merge_permit_rows(store: Table, permit_rows: DataFrame) -> None:
-    """Merge source rows into a ``monthly_store``. Of several rows for a month, the last in the file wins."""
+def add_permit_rows(store: Table, permit_rows: DataFrame) -> None:
+    """Add source rows to a ``monthly_store``. Of several for a month, the next merge leaves the last in the file."""
     rows = permit_rows.withColumnsRenamed({"cbsa": "code", "metro_name": "area", "total_units": "total_permits"})
-    coded = rows.where("code IS NOT NULL").select(*METRO_MONTH, "area", "total_permits", "coverage_pct", "row_no")
-    store.upsert(coded, sequence="row_no")
+    store.append(rows.where("code IS NOT NULL"))
 
 
 def merge_corrections(store: Table, staged: DataFrame) -> None:
@@ -112,16 +113,62 @@ def correct_mart(mart: Table, monthly_permits: DataFrame, staged: DataFrame) ->
     )
 
 
-def correct_warehouse(warehouse: Warehouse, staged: DataFrame, base_year: int) -> None:
+def revise_gaps(mart: Table, revised: DataFrame) -> None:
+    """Put new annual ``total_permits`` into the stored gap mart. Every row keeps the base year it was published with.
+
+    Only the rows whose own year or base year is ``revised`` are touched.
+    """
+    own = revised.selectExpr(*METRO_YEAR, "total_permits AS new_total")
+    bases = revised.selectExpr("code", "year AS base_year", "total_permits AS new_base")
+    rows = mart.read().join(own, METRO_YEAR, "left").join(bases, ["code", "base_year"], "left")
+    totals = {
+        "total_permits": F.coalesce("new_total", "total_permits"),
+        "base_permits": F.coalesce("new_base", "base_permits"),
+    }
+    mart.replace_keys(with_gap(rows.where("coalesce(new_total, new_base) IS NOT NULL").withColumns(totals)))
+
+
+def correct_gaps(mart: Table, monthly_permits: DataFrame, staged: DataFrame) -> DataFrame:
+    """Carry corrections into the stored gap mart, and return its permits and gaps before and after."""
+    before = mart.read().selectExpr(
+        *METRO_YEAR, "total_permits AS old_total_permits", "structural_gap AS old_structural_gap"
+    )
+    revised = materialize(corrected_totals(corrected_months(monthly_permits, staged)))
+    revise_gaps(mart, revised)
+    permits = ["old_total_permits", "total_permits", "base_permits", "cumul_permit_index"]
+    return (
+        mart.read()
+        .join(before, METRO_YEAR)
+        .join(revised.select(*METRO_YEAR, "corrected_months"), METRO_YEAR, "left")
+        .join(revised.selectExpr("code", "year AS base_year", "true AS base_corrected"), ["code", "base_year"], "left")
+        .fillna({"corrected_months": 0, "base_corrected": False})
+        .select(*METRO_YEAR, "corrected_months", "base_corrected", *permits, "old_structural_gap", "structural_gap")
+    )
+
+
+def correct_warehouse(warehouse: Warehouse, staged: DataFrame) -> None:
     """Correct the published months, and bring the annual store and both marts in line with them.
 
-    Corrections of months that were never published are ignored. Each step can be repeated, so a run that
-    was stopped is simply run again. Rebuilding a metro from its sources undoes its corrections.
+    Corrections of months that were never published are ignored. The others are recorded, so they also hold after
+    a metro is rebuilt from its sources. Each step can be repeated, so a run that was stopped is simply run again.
     """
     months = materialize(corrected_months(warehouse.permits_metrics.read(), staged))
     totals = materialize(corrected_totals(months))
     replaced = months.where("batch_no IS NOT NULL").selectExpr("*", f"{QUARTER_OF_MONTH} AS quarter")
+    warehouse.permit_corrections.replace_keys(replaced)
     warehouse.permits_metrics.replace_keys(replaced)
     warehouse.annual_permits.replace_keys(revise_mart(warehouse.annual_metrics, totals))
-    corrected_metros = warehouse.annual_metrics.read().join(totals, "code", "left_semi")
-    warehouse.cumulative_metrics.replace_keys(cumulative_metrics(corrected_metros, corrected_metros, base_year))
+    revise_gaps(warehouse.cumulative_metrics, totals)
+
+
+def with_corrections(permit_rows: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Source rows with the ``recorded`` corrections ahead of them, where the first-row rule makes those win."""
+    first = f"{-(2**63)}L AS row_no"
+    corrections = recorded.selectExpr("code AS cbsa", "year", "month", first, "total_permits AS total_units")
+    require_columns(permit_rows, corrections.columns, "permit rows")
+    return permit_rows.unionByName(corrections, allowMissingColumns=True)
+
+
+def with_staging_batches(months: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Monthly permits with the ``batch_no`` of the ``recorded`` correction behind each, or 0 if there is none."""
+    return months.join(recorded.select(*METRO_MONTH, "batch_no"), METRO_MONTH, "left").fillna(0, "batch_no")

@@ -75,7 +75,7 @@ def missing_downloads(warehouse: Warehouse, study: Study, raw: RawFiles) -> Data
     """The ``url`` of every source that a study needs and that has not landed, and the ``file_name`` to save it as."""
     span = min(study.years) * 100 + 1, max(study.years) * 100 + 12
     wages = wage_download_plan(metro_years(study.metros, study.years), warehouse.wage_lake.read(), raw.wage_files)
-    permits = permit_download_plan(*span, warehouse.permit_cache.read(), raw.report_lines, raw.sheet_cells)
+    permits = permit_download_plan(*span, warehouse.permit_cache.read(), *raw.permit_paths())
     wages = wages.where(is_among("quarter", study.quarters))
     permits = permits.where(is_among("year", study.years) & is_among("month", months_of(study.quarters)))
 

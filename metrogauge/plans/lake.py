@@ -4,14 +4,17 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from metrogauge.functions.columns import columns, is_among
 from metrogauge.functions.file_names import WAGE_FILE_QUARTER, WAGE_FILE_YEAR, is_wage_file
 from metrogauge.functions.periods import QUARTER_SERIAL
+from metrogauge.metrics.study import Study
 from metrogauge.operators.checks import report
 from metrogauge.operators.keyed import without_keys
 from metrogauge.operators.skew import drop_keys, keep_keys
+from metrogauge.plans.refresh import mark_stale
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import concurrently, materialize
 from metrogauge.sources import wage_files
@@ -33,9 +36,12 @@ class LakeLoad:
 
 def import_wage_rows(lake: Table, wage_rows: DataFrame) -> None:
     """Take over rows that were loaded elsewhere, each once. Partitions already in the lake stay as they are."""
-    rows = wage_rows.select(*FILE_KEY, "row_no", *TYPED_COLUMNS).distinct()
-    new_rows = drop_keys(rows, lake.read().select(*FILE_KEY), ["row_no"])
-    lake.append(new_rows.selectExpr("*", "NULL AS other_columns"))
+    rows = wage_rows.select(*FILE_KEY, "row_no", *TYPED_COLUMNS)
+    if not lake.is_empty():
+        rows = drop_keys(rows, lake.read().select(*FILE_KEY), ["row_no"])
+    # One exchange brings copies together and also cuts the rows into the ranges that become files.
+    distinct = rows.repartitionByRange("year", "quarter", "cbsa_code", "row_no").distinct()
+    lake.append(distinct.selectExpr("*", "NULL AS other_columns"), rebalance=False)
 
 
 def replace_manifest(warehouse: Warehouse, files: DataFrame) -> int:
@@ -46,42 +52,55 @@ def replace_manifest(warehouse: Warehouse, files: DataFrame) -> int:
     return listed
 
 
-def load_lake(warehouse: Warehouse, files: DataFrame, force: bool = False) -> LakeLoad:
+def load_lake(warehouse: Warehouse, files: DataFrame, force: bool = False, within: Study | None = None) -> LakeLoad:
     """Replace the manifest with all landed ``files``, then ``load_files`` if it lists any."""
     listed = replace_manifest(warehouse, files)
     manifest = warehouse.wage_manifest.read()
     if not listed:
         return LakeLoad(manifest.selectExpr("*", "string(NULL) AS status"))
-    return load_files(warehouse, files, manifest, force)
+    return load_files(warehouse, files, manifest, force, within)
 
 
-def load_files(warehouse: Warehouse, files: DataFrame, manifest: DataFrame, force: bool = False) -> LakeLoad:
-    """Load the files of ``manifest`` whose partition is not in the lake yet; with ``force``, all of them.
+def load_files(
+    warehouse: Warehouse, files: DataFrame, manifest: DataFrame, force: bool = False, within: Study | None = None
+) -> LakeLoad:
+    """Load the files of ``manifest`` whose partition is not in the lake yet.
 
-    A forced file replaces its partition whole. Files that give no rows change nothing and are recorded
-    in ``wage_problems``. The lake changes in one step, so a load that was stopped is simply run again.
+    With ``force``, load the others too, or only those ``within`` a study; a forced file replaces its partition
+    whole. Files that give no rows change nothing and are recorded in ``wage_problems``. The lake changes in one
+    step, so a load that was stopped is simply run again.
     """
     lake = warehouse.wage_lake
     listed = _files_per_quarter(manifest)
-    pending = manifest if force else materialize(_absent_from(lake, manifest, listed))
-    due = listed if force else _files_per_quarter(pending)
+    if force and within is None:
+        pending, due = manifest, listed
+    else:
+        pending = _absent_from(lake, manifest, listed)
+        pending = materialize(pending.unionByName(files_of_study(manifest, within)).distinct() if force else pending)
+        due = _files_per_quarter(pending)
 
     # A filter on the name reaches the folder listing, so files of settled quarters are never opened.
     recent = files.where(is_wage_file() & is_among(f"{WAGE_FILE_YEAR} * 4 + {WAGE_FILE_QUARTER}", due))
-    chosen = keep_keys(recent, pending.select("file_name"), ["file_name"])
-    failures = materialize(wage_files.unreadable_files(chosen))
-    failed = report(failures, "wage files that cannot be loaded")
-    written, skipped = sum(due.values()) - failed, sum(listed.values()) - sum(due.values())
+    # Each text is fetched once and then kept on its executor's disk for the check and for parsing.
+    chosen = keep_keys(recent, pending.select("file_name"), ["file_name"]).persist(StorageLevel.DISK_ONLY)
 
     def store_rows() -> None:
         if written:
+            years = without_keys(pending, failures, ["file_name"]).selectExpr("cbsa_code AS code", "year")
+            mark_stale(warehouse.stale_wages, warehouse.annual_wages, years)
             write = lake.replace_keys if force else lake.append
             write(wage_files.scan_wage_files(chosen))
 
     def store_problems() -> None:
         warehouse.wage_problems.replace_keys(wage_files.misnamed_files(files).union(failures), also_remove=pending)
 
-    concurrently(warehouse.spark, store_rows, store_problems)
+    try:
+        failures = materialize(wage_files.unreadable_files(chosen))
+        failed = report(failures, "wage files that cannot be loaded")
+        written, skipped = sum(due.values()) - failed, sum(listed.values()) - sum(due.values())
+        concurrently(warehouse.spark, store_rows, store_problems)
+    finally:
+        chosen.unpersist()
     logger.info("Wage files written: %d, skipped: %d, failed: %d.", written, skipped, failed)
 
     status = "CASE WHEN problem IS NOT NULL THEN 'failed' WHEN tried THEN 'written' ELSE 'skipped' END AS status"
@@ -93,6 +112,12 @@ def load_files(warehouse: Warehouse, files: DataFrame, manifest: DataFrame, forc
     return LakeLoad(outcomes, written, skipped, failed)
 
 
+def files_of_study(manifest: DataFrame, study: Study) -> DataFrame:
+    """The ``manifest`` rows of a study's metros, years and quarters."""
+    in_period = manifest.where(is_among("year", study.years) & is_among("quarter", study.quarters))
+    return in_period.join(study.metros.selectExpr("code AS cbsa_code"), "cbsa_code", "left_semi")
+
+
 def _files_per_quarter(manifest: DataFrame) -> dict[int, int]:
     """The number of files by the serial number of their quarter. Four-digit years keep it short."""
     return dict(manifest.selectExpr(f"{QUARTER_SERIAL} AS serial").groupBy("serial").count().collect())

@@ -5,6 +5,7 @@ served whole by one source: ``text``, ``sheet``, or ``cache`` for rows that were
 """
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
@@ -20,8 +21,10 @@ from metrogauge.functions.periods import YEAR_MONTH
 from metrogauge.metrics.permits import AREA_MONTH
 from metrogauge.operators.checks import report
 from metrogauge.operators.keyed import first_per_key
+from metrogauge.plans.refresh import mark_stale
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import concurrently, materialize
+from metrogauge.sources.folders import RawFiles
 from metrogauge.sources.permit_reports import COUNT_COLUMNS, rejected_records, report_records, report_rows
 from metrogauge.sources.permit_sheets import missing_sheet_columns, sheet_headers, sheet_rows
 from metrogauge.sources.table import Table
@@ -48,15 +51,21 @@ def as_permit_rows(converted: DataFrame) -> DataFrame:
 
 
 def load_permits(
-    warehouse: Warehouse, report_lines: DataFrame, sheet_cells: DataFrame, force: bool = False
+    warehouse: Warehouse,
+    report_lines: DataFrame,
+    sheet_cells: DataFrame,
+    force: bool = False,
+    within: Collection[int] | None = None,
 ) -> list[int]:
-    """Convert the months that the cache lacks, or with ``force`` all of them, and return those written.
+    """Convert the months that the cache lacks, and return those written.
 
-    A converted month replaces the cached one whole, unless none of its rows has a usable metro code.
-    Files of the wrong era are ignored. Malformed records and sheets are recorded in ``permit_problems``.
+    With ``force``, convert the cached months too, or only those ``within`` a list such as ``[201911]``. A converted
+    month replaces the cached one whole, unless none of its rows has a usable metro code. Files of the wrong era
+    are ignored. Malformed records and sheets are recorded in ``permit_problems``.
     """
     cache = warehouse.permit_cache
-    is_due = ~is_among(PERMIT_FILE_MONTH, [] if force else cached_months(cache.read()))
+    settled = set() if force and within is None else set(cached_months(cache.read())) - set(within if force else ())
+    is_due = ~is_among(PERMIT_FILE_MONTH, settled)
     report_era = f"{PERMIT_FILE_MONTH} BETWEEN {FIRST_REPORT_MONTH} AND {FIRST_SHEET_MONTH - 1}"
     lines = report_lines.where(is_permit_report() & is_due).where(report_era)
     cells = sheet_cells.where(is_permit_sheet() & is_due).where(f"{PERMIT_FILE_MONTH} >= {FIRST_SHEET_MONTH}")
@@ -70,7 +79,9 @@ def load_permits(
 
     def store_rows() -> list[int]:
         rows = _cache_rows(_numeric_codes(report_rows(records)), "text")
-        return cached_months(cache.replace_keys(rows.union(_cache_rows(sheet_rows(cells, headers), "sheet"))))
+        rows = rows.union(_cache_rows(sheet_rows(cells, headers), "sheet"))
+        mark_stale(warehouse.stale_permits, warehouse.annual_permits, rows.select("year"))
+        return cached_months(cache.replace_keys(rows))
 
     def store_problems() -> None:
         rejects = rejected_records(records).selectExpr("file_path", "line_no", "reason AS problem")
@@ -83,6 +94,14 @@ def load_permits(
     return months
 
 
+def record_unexported(warehouse: Warehouse, raw: RawFiles) -> None:
+    """Record the landed workbooks that cannot be read in ``permit_problems``, until their export is converted."""
+    if raw.workbooks is not None:
+        problem = "file_path", "NULL AS line_no", "'workbook has no CSV export' AS problem"
+        unexported = raw.workbooks.where(is_permit_sheet()).where("NOT is_exported").selectExpr(*problem)
+        report(warehouse.permit_problems.replace_keys(unexported), "workbooks without a CSV export")
+
+
 def _numeric_codes(rows: DataFrame) -> DataFrame:
     codes = [f"IF({code} RLIKE '[^0-9]', NULL, try_cast({code} AS BIGINT)) AS {code}" for code in ("csa", "cbsa")]
     return rows.selectExpr("* EXCEPT (csa, cbsa)", "line_no AS row_no", *codes)

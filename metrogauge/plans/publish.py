@@ -26,14 +26,20 @@ class Batch:
 
 
 def as_published(monthly_permits: DataFrame) -> DataFrame:
-    """Monthly permits as rows of ``permits_metrics``. Batch 0 tells them from later corrections."""
-    return monthly_permits.drop("found").withColumn("batch_no", F.expr("0L"))
+    """Monthly permits as rows of ``permits_metrics``. Batch 0 tells the sources' own figures from corrections."""
+    rows = monthly_permits.drop("found")
+    return rows if "batch_no" in rows.columns else rows.withColumn("batch_no", F.expr("0L"))
+
+
+def published_gaps(annual_wages: DataFrame, annual_permits: DataFrame, base_year: int) -> DataFrame:
+    """Rows of ``cumulative_metrics``. Each names its base year, as studies with different bases share the table."""
+    return marts.cumulative_metrics(annual_wages, annual_permits, base_year).withColumn("base_year", F.lit(base_year))
 
 
 def build_batch(wages: Series, permits: Series, base_year: int) -> Batch:
     return Batch(
         marts.annual_metrics(wages.annual, permits.annual),
-        marts.cumulative_metrics(wages.annual, permits.annual, base_year),
+        published_gaps(wages.annual, permits.annual, base_year),
         wages.detail,
         as_published(permits.detail),
     )
@@ -61,6 +67,16 @@ def published_overview(warehouse: Warehouse) -> DataFrame:
     return warehouse.annual_metrics.read().join(gaps, METRO_YEAR, "left").select("area", *METRO_YEAR, *measures)
 
 
+def rebuild_overview(warehouse: Warehouse) -> DataFrame:
+    """``published_overview``, telling for each metro which series were built from the sources and so have detail."""
+    rows = published_overview(warehouse).drop("area")
+    measures = rows.drop(*METRO_YEAR).columns
+    details = {"wages_rebuilt": warehouse.wages_metrics, "permits_rebuilt": warehouse.permits_metrics}
+    for flag, table in details.items():
+        rows = rows.join(table.read().selectExpr("code", f"true AS {flag}").distinct(), "code", "left")
+    return rows.select(*METRO_YEAR, *details, *measures).fillna(False)
+
+
 def published_measures(warehouse: Warehouse) -> DataFrame:
     """Every published row's main ``measure`` in one long table. ``period`` is the quarter or month, else 0."""
 

@@ -4,16 +4,20 @@ Each works in a new warehouse in the shared scratch space, takes over what the d
 runs its job and returns the stored result. That shows what the job would do without touching real tables.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from metrogauge.defaults import BASE_YEAR
 from metrogauge.functions.file_names import FIRST_REPORT_MONTH
 from metrogauge.metrics import marts, permits, wages
 from metrogauge.metrics import queries as metric_queries
+from metrogauge.metrics.metros import metros_of_commonest_title
 from metrogauge.metrics.permits import AREA_MONTH
 from metrogauge.metrics.requests import requested_keys
-from metrogauge.plans import analysis, corrections, downloads, lake, permit_cache
+from metrogauge.plans import analysis, corrections, downloads, gate, lake, migration, permit_cache, reload, request_runs
 from metrogauge.plans import warehouse as setup
-from metrogauge.plans.publish import as_published, published_overview
+from metrogauge.plans.publish import as_published, published_gaps, published_overview
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import concurrently, materialize, scratch_folder
 from metrogauge.sources.dataset import Dataset
@@ -23,6 +27,17 @@ from metrogauge.sources.wage_files import FILE_KEY
 LAST_PLANNED_MONTH = 202512
 
 
+def loaded_warehouse(data: Dataset) -> tuple[Warehouse, RawFiles]:
+    """A new warehouse with the dataset's loaded rows in its lake and cache, and the dataset's landed files."""
+    warehouse = Warehouse.temporary(data.spark)
+    concurrently(
+        data.spark,
+        lambda: lake.import_wage_rows(warehouse.wage_lake, data["wage_rows"]),
+        lambda: permit_cache.import_permit_rows(warehouse.permit_cache, data["permit_rows"]),
+    )
+    return warehouse, RawFiles(data["wage_files"], data["permit_report_lines"], data["permit_sheet_rows"])
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the metro list, create the result tables, and return the stored dimension."""
     warehouse = Warehouse.temporary(spark)
@@ -80,24 +95,57 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Loaded wage quarters stay, while the raw permit files, which are the later release, replace the cache.
     """
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data = Dataset(spark, data_dir)
+    warehouse, raw = loaded_warehouse(data)
+    analysis.analyze_files(warehouse, metric_queries.default_study(data), raw, force_permits=True)
+    return published_overview(warehouse)
+
+
+def strict_analysis_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every request from the raw files, refuse those with an absent source, and summarise each."""
+    data = Dataset(spark, data_dir)
+    warehouse, raw = loaded_warehouse(data)
     concurrently(
         spark,
-        lambda: lake.import_wage_rows(warehouse.wage_lake, data["wage_rows"]),
-        lambda: permit_cache.import_permit_rows(warehouse.permit_cache, data["permit_rows"]),
+        lambda: lake.load_lake(warehouse, raw.wage_files),
+        lambda: permit_cache.load_permits(warehouse, raw.report_lines, raw.sheet_cells, force=True),
     )
-    raw = RawFiles(data["wage_files"], data["permit_report_lines"], data["permit_sheet_rows"])
-    analysis.analyze_files(warehouse, metric_queries.default_study(data), raw, force_permits=True)
-    return published_overview(warehouse)
+    sources = warehouse.wage_lake.read(), permit_cache.permit_history(warehouse.permit_cache.read())
+    return request_runs.run_requests(warehouse, data["run_requests"], data["metros"], *sources, data.prices())
+
+
+def scoped_forced_reload(spark: SparkSession, data_dir: str, years: Sequence[int] = (2019, 2020)) -> DataFrame:
+    """Force the files of two years in for the state with the most metros, and compare all stored totals."""
+    data = Dataset(spark, data_dir)
+    warehouse, raw = loaded_warehouse(data)
+    reloaded = reload.reload_scope(warehouse, raw, metros_of_commonest_title(data["metros"]), years)
+    return reload.reload_report(warehouse, reloaded)
+
+
+def quality_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish pressure and gap, holding back the values that rest on missing periods or on totals of zero."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    gate.publish_checked(warehouse, metric_queries.default_study(data), data["wage_rows"], data["permit_rows"])
+    return gate.checked_overview(warehouse)
+
+
+def metro_list_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the results of the current metros to the next edition of the list, and return marts and archive."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    study, sources = metric_queries.default_study(data), (data["wage_rows"], data["permit_rows"])
+    warehouse.dim_metro.overwrite(study.metros.selectExpr("*", "0 AS line_no"))
+    analysis.analyze(warehouse, study, *sources)
+    changes = migration.migrate(warehouse, data["metro_list_lines"], study, *sources)
+    return migration.migration_report(warehouse, changes)
 
 
 def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged corrections into a store of monthly permits, the last row of each month winning."""
     data = Dataset(spark, data_dir)
     store = corrections.monthly_store(spark, scratch_folder(spark, "monthly-permits"))
-    corrections.merge_permit_rows(store, data["permit_rows"])
+    corrections.add_permit_rows(store, data["permit_rows"])
     corrections.merge_corrections(store, data["staged_permits"])
-    return store.read()
+    return store.read().drop("row_no")
 
 
 def replace_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +165,15 @@ def corrected_annual_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.correct_mart(mart, permits.monthly_permits(panel), data["staged_permits"])
 
 
+def corrected_cumulative_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permits and gaps in the stored structural gap mart, before and after the staged corrections."""
+    data, mart = Dataset(spark, data_dir), Warehouse.temporary(spark).cumulative_metrics
+    panel = materialize(metric_queries.permit_panel(data))
+    annual_wages = wages.annual_wages(metric_queries.wage_panel(data), data.prices())
+    mart.replace_keys(published_gaps(annual_wages, permits.annual_permits(panel), BASE_YEAR))
+    return corrections.correct_gaps(mart, permits.monthly_permits(panel), data["staged_permits"])
+
+
 def wage_source_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wage file behind every requested metro and quarter, and whether it must still be fetched."""
     data = Dataset(spark, data_dir)

@@ -14,6 +14,7 @@ from metrogauge.operators.panel import METRO_YEAR, metro_years
 from metrogauge.operators.skew import keep_keys
 from metrogauge.session import materialize
 from metrogauge.sources.table import Table
+from metrogauge.sources.wage_files import TOTAL_LEVEL
 
 logger = logging.getLogger(__name__)
 
@@ -23,22 +24,28 @@ class Measure:
     """How wages or permits are built from their source rows."""
 
     code_column: str
+    # The condition that picks the source rows with an area's total.
+    is_total: str
     build: Callable[[Study, DataFrame], Series]
     detail: Callable[[Study, DataFrame], DataFrame]
     with_growth: Callable[[DataFrame], DataFrame]
 
-    def rows_of(self, source_rows: DataFrame, metros: DataFrame) -> DataFrame:
-        return keep_keys(source_rows, metros.selectExpr(f"code AS {self.code_column}"), ["year", "row_no"])
+    def rows_of(self, source_rows: DataFrame, study: Study) -> DataFrame:
+        """The source rows that a study is built from."""
+        totals = source_rows.where(self.is_total).where(is_among("year", study.years))
+        return keep_keys(totals, study.metros.selectExpr(f"code AS {self.code_column}"), ["year", "row_no"])
 
 
 WAGES = Measure(
     "cbsa_code",
+    f"agglvl_code = {TOTAL_LEVEL}",
     wages.build_wages,
     lambda study, rows: wages.quarterly_wages(wages.wage_panel(study, rows)),
     wages.with_wage_growth,
 )
 PERMITS = Measure(
     "cbsa",
+    "cbsa IS NOT NULL",
     permits.build_permits,
     lambda study, rows: permits.monthly_permits(permits.permit_panel(study, rows)),
     permits.with_permit_growth,
@@ -73,6 +80,15 @@ def metros_among(study: Study, keys: DataFrame) -> DataFrame:
     return materialize(study.metros.join(keys.select("code").distinct(), "code", "left_semi"))
 
 
+def mark_stale(stale: Table, store: Table, changed: DataFrame) -> None:
+    """Note the stored years that match ``changed``, a table of years and perhaps codes, for the next rebuild.
+
+    Loads call this before they change a source, so that no stop in between can leave a stale year unmarked.
+    """
+    if not store.is_empty():
+        stale.replace_keys(keep_keys(store.read().select(*METRO_YEAR), materialize(changed.distinct()), ["code"]))
+
+
 def refresh(
     measure: Measure,
     store: Table,
@@ -80,21 +96,27 @@ def refresh(
     source_rows: DataFrame,
     force: bool = False,
     recompute_growth: bool = False,
+    outdated: DataFrame | None = None,
+    before_storing: Callable[[DataFrame], object] | None = None,
 ) -> Refresh:
-    """Rebuild the metros that lack any of the study's years, or with ``force`` all of them.
+    """Rebuild the metros that lack any of the study's years or have one in ``outdated``; with ``force``, all.
 
     A metro is rebuilt for all of the study's years, and its growth sees only those, so the first has
     none. With ``recompute_growth`` it sees the metro's other stored years too. If nothing is missing, the
-    sources are not read and nothing is written.
+    sources are not read and nothing is written. Otherwise ``before_storing`` gets the new detail rows first.
     """
     stored = store.read()
     missing = missing_keys(study, stored)
-    stale = study.metros if force else metros_among(study, missing)
+    due = missing if outdated is None else missing.unionByName(outdated.where(is_among("year", study.years)))
+    stale = study.metros if force else metros_among(study, due)
     if stale.isEmpty():
         no_detail = measure.detail(study, source_rows).limit(0)
         return Refresh(requested_slice(stored, study), no_detail, missing, stale)
 
-    detail, annual = measure.build(replace(study, metros=stale), measure.rows_of(source_rows, stale))
+    part = replace(study, metros=stale)
+    detail, annual = measure.build(part, measure.rows_of(source_rows, part))
+    if before_storing:
+        before_storing(detail)
     if recompute_growth:
         history = stored.join(stale, "code", "left_semi")
         annual = measure.with_growth(replace_rows(history, annual, METRO_YEAR))

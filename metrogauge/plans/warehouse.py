@@ -36,9 +36,17 @@ ANNUAL_METRICS = f"""
     zoning_pressure double"""
 CUMULATIVE_METRICS = f"""
     {_METRO_YEAR}, real_total_wages double, total_permits double, base_wage double, base_permits double,
-    cumul_wage_index double, cumul_permit_index double, structural_gap double"""
+    cumul_wage_index double, cumul_permit_index double, structural_gap double, base_year bigint"""
 WAGES_METRICS = f"{_METRO_YEAR}, quarter bigint, total_wages bigint"
 PERMITS_METRICS = f"{_METRO_YEAR}, quarter bigint, month bigint, total_permits bigint, batch_no bigint"
+STALE_YEARS = "code bigint, year bigint"
+PERMIT_CORRECTIONS = "code bigint, year bigint, month bigint, total_permits bigint, batch_no bigint"
+CHECKED_METRICS = "metric string, code bigint, year bigint, published_value double"
+QUARANTINE = "metric string, code bigint, year bigint, raw_value double, reason string"
+REQUEST_RESULTS = f"""
+    request_id bigint, {_METRO_YEAR}, base_year bigint, real_total_wages double, total_permits double,
+    zoning_pressure double, structural_gap double"""
+ABSENT_SOURCES = "source string, code bigint, year bigint, period bigint"
 LATEST_PERMITS = """
     code bigint, year bigint, month bigint, area string, total_permits bigint, stage_id bigint,
     staged_at timestamp_ntz, corrections bigint"""
@@ -75,12 +83,23 @@ class Warehouse:
         self.annual_wages = self._yearly("annual_wages", ANNUAL_WAGES)
         self.annual_permits = self._yearly("annual_permits", ANNUAL_PERMITS)
 
+        # The stored years whose sources a load has changed since, and the corrections that outlast a rebuild.
+        self.stale_wages = self._yearly("stale_wages", STALE_YEARS)
+        self.stale_permits = self._yearly("stale_permits", STALE_YEARS)
+        self.permit_corrections = self._yearly("permit_corrections", PERMIT_CORRECTIONS, "month")
+
         # Published results.
         self.annual_metrics = self._yearly("annual_metrics", ANNUAL_METRICS)
         self.cumulative_metrics = self._yearly("cumulative_metrics", CUMULATIVE_METRICS)
         self.wages_metrics = self._yearly("wages_metrics", WAGES_METRICS, "quarter")
         self.permits_metrics = self._yearly("permits_metrics", PERMITS_METRICS, "quarter", "month")
 
+        # Results that are published only after a check, and what failed it.
+        self.checked_metrics = self._table("checked_metrics", CHECKED_METRICS, [*METRO_YEAR, "metric"], ["year"])
+        self.quarantine = self._table("quarantine", QUARANTINE, [*METRO_YEAR, "metric"], ["year"])
+        self.request_results = self._table("request_results", REQUEST_RESULTS, ["request_id"], [], METRO_YEAR)
+        self.absent_sources = self._table("absent_sources", ABSENT_SOURCES, ["source", *METRO_YEAR, "period"])
+
         # Results of the streaming jobs.
         self.live_metrics = self._yearly("live_metrics", ANNUAL_METRICS)
         self.latest_permits = self._yearly("latest_permits", LATEST_PERMITS, "month")
@@ -95,6 +114,10 @@ class Warehouse:
         """An empty warehouse in the cluster's shared scratch space."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def archive(self) -> Self:
+        """The same tables for the rows of metros that have left the metro list."""
+        return type(self)(self.spark, f"{self.root}/archive")
+
     def _table(self, name: str, schema: str, *layout: list[str]) -> Table:
         self.tables[name] = Table(self.spark, f"{self.root}/{name}", schema, *layout)
         return self.tables[name]

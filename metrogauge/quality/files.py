@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.functions.text import comma_columns, split_lines
+from metrogauge.sources.headers import RECORDS_PER_BLOCK, in_blocks
 from metrogauge.sources.metro_list import METRO_LIST_FIELDS
 from metrogauge.sources.permit_sheets import missing_sheet_columns, sheet_headers
 from metrogauge.sources.wage_files import missing_wage_columns
@@ -30,10 +31,9 @@ def misshapen_lines(metro_list_lines: DataFrame, wage_files: DataFrame, list_nam
         f"{METRO_LIST_FIELDS}L AS expected_columns",
     )
     wage_lines = (
-        wage_files.select("file_name", split_lines("csv_text").alias("lines"))
-        .withColumn("expected_columns", comma_columns("get(array_remove(lines, ''), 0)"))
-        .selectExpr("file_name", "expected_columns", "posexplode_outer(lines) AS (position, raw_line)")
-        .selectExpr("'wage'", "file_name", "position + 1L", "raw_line", "expected_columns")
+        in_blocks(wage_files, ["file_name"], _line_blocks)
+        .selectExpr("file_name", "expected_columns", "skipped", "posexplode_outer(block) AS (position, raw_line)")
+        .selectExpr("'wage'", "file_name", "1L + skipped + position", "raw_line", "expected_columns")
     )
     return (
         list_lines.union(wage_lines)
@@ -41,3 +41,15 @@ def misshapen_lines(metro_list_lines: DataFrame, wage_files: DataFrame, list_nam
         .where("raw_line <> '' AND NOT inferred_columns <=> expected_columns")
         .select("source", "file_name", "line_no", "raw_line", "inferred_columns", "expected_columns")
     )
+
+
+def _line_blocks(files: DataFrame) -> DataFrame:
+    size = RECORDS_PER_BLOCK
+    blocks = f"""inline(transform(
+        sequence(0, size(lines) - 1, {size}), skipped -> struct(skipped, slice(lines, skipped + 1, {size}))
+    )) AS (skipped, block)"""
+    return (
+        files.select("file_name", split_lines("csv_text").alias("lines"))
+        .withColumn("expected_columns", comma_columns("get(array_remove(lines, ''), 0)"))
+        .selectExpr("file_name", "expected_columns", blocks)
+    )

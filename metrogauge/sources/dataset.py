@@ -22,6 +22,7 @@ SCHEMAS = {
         structures_5_plus bigint, coverage_pct double, fetched_at timestamp_ntz""",
     "permit_report_lines": "file_path string, line_no bigint, line_text string",
     "permit_sheet_rows": "file_path string, row_no bigint, cells array<string>",
+    "permit_files": "file_path string, csv_text string",
     "staged_permits": """
         stage_id bigint, batch_no bigint, staged_at timestamp_ntz, area string, code bigint,
         data_year bigint, data_quarter bigint, data_month bigint, total_permits bigint""",

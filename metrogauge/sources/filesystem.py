@@ -30,10 +30,9 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern))
         return self._name(matches[-1]) if matches else None
 
-    def mean_file_size(self, name: str) -> float:
-        """The mean number of bytes in the files below a subfolder."""
-        summary = self._files.getContentSummary(self._child(name))
-        return summary.getLength() / max(summary.getFileCount(), 1)
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"{self.path}/{name} could not be renamed to {new_name}.")
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

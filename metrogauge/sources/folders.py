@@ -21,6 +21,19 @@ def _files_below(spark: SparkSession, folder: str, pattern: str = "*") -> DataFr
     return reader.load(str(folder)).withColumn("file_path", relative_path(spark, folder))
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``file_path`` of every file below ``folder``, without opening any. Unlike a scan, it has the empty ones."""
+    return _listing(_files_below(spark, folder, pattern), folder)
+
+
+def _listing(files: DataFrame, folder: str) -> DataFrame:
+    # Spark's own listing becomes a table without leaving the JVM.
+    spark = files.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    rows = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(rows.toDF(), spark).select(relative_path(spark, folder, "value").alias("file_path"))
+
+
 def relative_path(spark: SparkSession, folder: str, uri: Expression = "_metadata.file_path") -> Column:
     """A file's path below ``folder``. Filters on it skip files before they are opened."""
     depth = len([part for part in Folder(spark, folder).path.split("/") if part])
@@ -34,20 +47,33 @@ def utf8_text(content: str = "content") -> Column:
     return F.expr(f"make_valid_utf8(string({unmarked}))")
 
 
+def _texts(files: DataFrame) -> DataFrame:
+    return files.select("file_path", utf8_text().alias("csv_text"), F.col("length").alias("file_bytes"))
+
+
+def _empty_texts(files: DataFrame, folder: str) -> DataFrame:
+    empty = _listing(files, folder).join(files.select("file_path"), "file_path", "left_anti")
+    return empty.selectExpr("file_path", "'' AS csv_text", "0L AS file_bytes")
+
+
+def _directly_inside(texts: DataFrame) -> DataFrame:
+    return texts.where("NOT contains(file_path, '/')").withColumnRenamed("file_path", "file_name")
+
+
 def read_csv_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``csv_text`` of the CSV files in a folder and its subfolders."""
-    return _files_below(spark, folder, "*.csv").select("file_path", utf8_text().alias("csv_text"))
+    """``file_path``, ``csv_text`` and ``file_bytes`` of the CSV files in a folder and its subfolders."""
+    return _texts(_files_below(spark, folder, "*.csv"))
 
 
 def read_wage_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``csv_text`` of every file that lies directly in ``folder``."""
+    """``file_name``, ``csv_text`` and ``file_bytes`` of every file that lies directly in ``folder``."""
     files = _files_below(spark, folder)
-    # Spark scans no empty file, but an empty download must be reported. Its own listing has them all.
-    listing = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    names = listing.select(relative_path(spark, folder, "uri").alias("file_path"))
-    empty = names.join(files.select("file_path"), "file_path", "left_anti").withColumn("csv_text", F.lit(""))
-    texts = files.select("file_path", utf8_text().alias("csv_text")).unionByName(empty)
-    return texts.where("NOT contains(file_path, '/')").withColumnRenamed("file_path", "file_name")
+    return _directly_inside(_texts(files).unionByName(_empty_texts(files, folder)))
+
+
+def empty_wage_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The part of ``read_wage_folder`` that Spark's scans skip, although an empty download must be reported."""
+    return _directly_inside(_empty_texts(_files_below(spark, folder), folder))
 
 
 def _numbered_lines(files: DataFrame, text: Column, *kept: str) -> DataFrame:
@@ -74,6 +100,13 @@ def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     return records.selectExpr("file_path", "bigint(position) AS row_no", "cells")
 
 
+def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` of each workbook that has landed itself or as an export, and whether it ``is_exported``."""
+    workbook = F.regexp_replace("file_path", r"\.csv\z", ".xls").alias("file_path")
+    is_exported = F.expr("bool_or(endswith(file_path, '.csv')) AS is_exported")
+    return list_files(spark, folder, "*.{csv,xls}").groupBy(workbook).agg(is_exported)
+
+
 def read_metro_list(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``line_text`` of the metro list, one CSV file."""
     return _numbered_lines(spark.read.format("binaryFile").load(str(path)), utf8_text())
@@ -86,6 +119,9 @@ class RawFiles:
     wage_files: DataFrame
     report_lines: DataFrame
     sheet_cells: DataFrame
+    # The listings of the two permit folders, where there are folders to list.
+    reports: DataFrame | None = None
+    workbooks: DataFrame | None = None
 
     @classmethod
     def read(
@@ -100,4 +136,13 @@ class RawFiles:
             files(read_wage_folder, wages, "wage_files"),
             files(read_report_folder, reports, "permit_report_lines"),
             files(read_sheet_folder, sheets, "permit_sheet_rows"),
+            list_files(spark, reports, "*.txt") if reports else None,
+            list_workbooks(spark, sheets) if sheets else None,
+        )
+
+    def permit_paths(self) -> tuple[DataFrame, DataFrame]:
+        """Tables with the ``file_path`` of every landed report and workbook. From folders, they open no file."""
+        return (
+            self.report_lines if self.reports is None else self.reports,
+            self.sheet_cells if self.workbooks is None else self.workbooks,
         )

@@ -4,15 +4,18 @@ Spark's CSV reader binds by position across files, which silently puts values in
 headers differ. It also has no row number, and here the first of several rows is the one that counts.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.functions.columns import Expression, column
-from metrogauge.functions.text import csv_fields
+from metrogauge.functions.text import EMPTY_LINES, csv_fields
 
-_RECORDS_PER_BLOCK = 2000
+RECORDS_PER_BLOCK = 2000
+
+# A file of up to this size is parsed by the task that reads it.
+_LONG_FILE_BYTES = 1 << 20
 
 
 def _name_array(names: Iterable[str]) -> Column:
@@ -24,6 +27,12 @@ def missing_names(header: Expression, required: Iterable[str]) -> Column:
     return F.array_except(_name_array(required), F.coalesce(column(header), F.array()))
 
 
+def missing_titles(required: Iterable[str]) -> Column:
+    """The ``required`` names that the first non-empty line of ``csv_text`` lacks."""
+    header = F.regexp_extract("csv_text", rf"\A{EMPTY_LINES}([^\n]*?)(?:\r?\n|\z)", 1)
+    return missing_names(csv_fields(header), required)
+
+
 def positions(header: Expression, names: Iterable[str]) -> Column:
     """Where each of ``names`` first stands in a header, from 0, and -1 if nowhere."""
     header = column(header)
@@ -35,23 +44,39 @@ def bound_fields(names: Iterable[str], fields: str = "fields") -> dict[str, str]
     return {name: f"get({fields}, positions[{index}])" for index, name in enumerate(names)}
 
 
+def unbound_positions() -> Column:
+    """Where the titles of a ``header`` stand that are not among its ``positions``."""
+    return F.expr("array_except(sequence(0, size(header) - 1), positions)")
+
+
+def in_blocks(files: DataFrame, keys: Sequence[str], cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``cut`` files into blocks, numbered by ``skipped``, and spread those of long files over the cluster.
+
+    Parsing is the costly part, so a huge file is parsed by many tasks. No other text is shuffled, and files
+    that come with their ``file_bytes`` are sorted into long and short before they are opened.
+    """
+    size = F.expr("file_bytes" if "file_bytes" in files.columns else "coalesce(octet_length(csv_text), 0)")
+    spread = cut(files.where(size > _LONG_FILE_BYTES)).repartition(*keys, "skipped")
+    return cut(files.where(size <= _LONG_FILE_BYTES)).union(spread)
+
+
 def record_blocks(files: DataFrame, keys: Sequence[str], records: Column) -> DataFrame:
-    """Cut each file's ``records`` after the first into blocks, and spread the blocks over the cluster.
+    """Each file's ``records`` after the first, ``in_blocks``.
 
     A block has the file's ``keys``, its parsed ``header``, the ``block`` of records and the number of
-    records ``skipped`` before it. Parsing is the costly part, so a huge file is parsed by many tasks.
+    records ``skipped`` before it.
     """
-    size = _RECORDS_PER_BLOCK
+    size = RECORDS_PER_BLOCK
     blocks = f"""inline(transform(
         sequence(0, greatest(size(records) - 2, 0), {size}),
-        skipped -> struct(get(records, 0) AS header, skipped, slice(records, skipped + 2, {size}) AS block)
+        skipped -> struct(header, skipped, slice(records, skipped + 2, {size}) AS block)
     )) AS (header, skipped, block)"""
-    return (
-        files.select(*keys, F.array_remove(records, "").alias("records"))
-        .selectExpr(*keys, blocks)
-        .repartition(*keys, "skipped")
-        .withColumn("header", csv_fields("header"))
-    )
+
+    def cut(some: DataFrame) -> DataFrame:
+        split = some.select(*keys, F.array_remove(records, "").alias("records"))
+        return split.withColumn("header", csv_fields("get(records, 0)")).selectExpr(*keys, blocks)
+
+    return in_blocks(files, keys, cut)
 
 
 def block_rows(blocks: DataFrame, *kept: str) -> DataFrame:

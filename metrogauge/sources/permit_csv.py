@@ -4,31 +4,37 @@ They are written to ``year=2015/month=1/`` folders, with two more columns that t
 from. The reader also takes single files named like ``CBSA_2015_01.csv``.
 """
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogauge.functions.file_names import is_permit_report
-from metrogauge.functions.text import csv_records, whole_number
-from metrogauge.operators.checks import DataError, guard, report
+from metrogauge.functions.text import csv_record, csv_records, empty_to_null, split_lines, whole_number
+from metrogauge.operators.checks import guard, report
 from metrogauge.session import materialize
 from metrogauge.sources import permit_sheets
+from metrogauge.sources.filesystem import Folder
 from metrogauge.sources.folders import read_csv_texts
-from metrogauge.sources.headers import block_rows, bound_fields, missing_names, positions, record_blocks
-from metrogauge.sources.permit_reports import rejected_records, report_records, report_rows
+from metrogauge.sources.headers import (
+    block_rows,
+    bound_fields,
+    missing_names,
+    missing_titles,
+    positions,
+    record_blocks,
+    unbound_positions,
+)
+from metrogauge.sources.permit_reports import COUNT_COLUMNS, rejected_records, report_records, report_rows
 from metrogauge.sources.permit_sheets import COLUMN_NAMES, REQUIRED_COLUMNS
 
+_FILE = ["file_path", "year", "month"]
 _ORIGIN_COLUMNS = ("source_file", "source_row")
 
 # Either layout of paths. The groups are the year and the month.
 _MONTHLY_CSV = r"(?:\A|/)(?:CBSA_|year=)([0-9]{1,4})(?:_|/month=)([0-9]{1,2})(?:/[^/]+)?\.csv\z"
-
-# The most columns that Spark's CSV reader accepts by default.
-_MAX_COLUMNS = 20_480
+_CACHE_FILE = r"(?:\A|/)CBSA_([0-9]{4})_(0[1-9]|1[0-2])\.csv\z"
 
 # A file is read back by one task, so none may grow large.
-_ROWS_PER_FILE = 100_000
+_ROWS_PER_FILE = 50_000
 
 # Standard quoting, and no trimming, so that every text comes back as it was written.
 _CSV_OPTIONS = {
@@ -40,11 +46,6 @@ _CSV_OPTIONS = {
 }
 
 
-def _write_by_month(rows: DataFrame, folder: str) -> None:
-    writer = rows.hint("rebalance", "year", "month").write.partitionBy("year", "month")
-    writer.options(**_CSV_OPTIONS, quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE).csv(str(folder))
-
-
 def convert_reports(lines: DataFrame, folder: str) -> DataFrame:
     """Write fixed-width reports to the new ``folder`` and return their ``report_rows`` as read from there.
 
@@ -56,7 +57,8 @@ def convert_reports(lines: DataFrame, folder: str) -> DataFrame:
     titles = {name: title for title, name in COLUMN_NAMES.items()}
     titles.update(zip(("file_path", "line_no"), _ORIGIN_COLUMNS))
     titled = rows.toDF(*[titles.get(name, name) for name in rows.columns])
-    _write_by_month(titled, folder)
+    writer = titled.hint("rebalance", "year", "month").write.partitionBy("year", "month")
+    writer.options(**_CSV_OPTIONS, quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE).csv(str(folder))
     reader = lines.sparkSession.read.schema(titled.schema).options(**_CSV_OPTIONS, multiLine=True)
     return reader.csv(str(folder)).selectExpr(*[f"`{titles.get(name, name)}` AS {name}" for name in rows.columns])
 
@@ -64,63 +66,86 @@ def convert_reports(lines: DataFrame, folder: str) -> DataFrame:
 def convert_sheets(cells: DataFrame, folder: str) -> DataFrame:
     """Write sheets with all their columns to the new ``folder`` and return them as read from there.
 
-    Sheets that lack a required column are logged and left out. The others share one header, in which
-    a sheet leaves empty the columns that it doesn't have.
+    Sheets that lack a required column are logged and left out. Every other one keeps its own header.
     """
     headers = materialize(permit_sheets.sheet_headers(cells))
     report(permit_sheets.missing_sheet_columns(cells, headers), "required columns missing from permit sheets")
-    titles = _all_titles(headers)
-    rows = permit_sheets.rows_below_header(cells, headers, titles)
-    rows = rows.selectExpr("year", "month", "file_path", "row_no", *bound_fields(titles, "cells").values())
-    _write_by_month(rows.toDF(*_distinct_names(["year", "month", *_ORIGIN_COLUMNS, *titles])), folder)
-    return read_permit_csvs(cells.sparkSession, folder)
-
-
-def _all_titles(headers: DataFrame) -> list[str]:
-    """The column names of all usable sheets, each once, from left to right."""
-    names = permit_sheets.usable_headers(headers).selectExpr("posexplode(names) AS (position, title)")
-    titles = names.groupBy("title").agg(F.min("position")).take(_MAX_COLUMNS + 1)
-    if len(titles) > _MAX_COLUMNS:
-        raise DataError(f"The sheets have over {_MAX_COLUMNS} different columns; convert fewer at a time.")
-    return [title for title, _ in sorted(titles, key=lambda row: row[::-1])]
-
+    rows = permit_sheets.rows_below_header(cells, headers, F.size("names").alias("width"))
+    fitted = "slice(cells || array_repeat('', width), 1, width)"
+    line = F.struct("row_no", csv_record(f"array(file_path, string(row_no)) || {fitted}").alias("text"))
+    parts = rows.groupBy(*_FILE, F.expr(f"row_no DIV {_ROWS_PER_FILE}")).agg(
+        F.sort_array(F.collect_list(line))["text"].alias("lines")
+    )
 
-def _distinct_names(names: Iterable[str]) -> list[str]:
-    """Add underscores to names that Spark, which ignores case, would take for an earlier or standard one."""
-    taken = {title.lower() for title in COLUMN_NAMES}
-    distinct = []
-    for name in names:
-        while name not in COLUMN_NAMES and name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        distinct.append(name)
-    return distinct
+    # Spark's CSV writer has one header for a whole job, so each file's text is put together here and written whole.
+    text = F.concat_ws("\n", csv_record(F.concat(F.lit(list(_ORIGIN_COLUMNS)), "names")), "lines")
+    texts = parts.join(headers, "file_path").select("year", "month", text)
+    texts.write.partitionBy("year", "month").option("maxRecordsPerFile", 1).text(str(folder))
+    written = Folder(cells.sparkSession, folder)
+    for name in written.names("year=*/month=*/part-*.txt"):
+        written.rename(name, f"{name.removesuffix('.txt')}.csv")
+    return read_permit_csvs(cells.sparkSession, folder)
 
 
 def read_permit_csvs(spark: SparkSession, folder: str) -> DataFrame:
-    """Read normalised CSVs by column name into the same typed rows as ``sheet_rows``.
+    """Read normalised CSVs by column name into the typed rows of ``sheet_rows``, with all further columns as text.
 
-    ``file_path`` and ``row_no`` are the row's recorded origin, or else its place in the CSV itself.
-    Reading a file that lacks a required column fails the job.
+    Those are in the parallel arrays ``other_names`` and ``other_cells``. ``file_path`` and ``row_no`` are the row's
+    recorded origin, or else its place in the CSV itself. Reading a file that lacks a required column fails the job.
     """
-    year, month = (F.regexp_extract("file_path", _MONTHLY_CSV, group).try_cast("bigint") for group in (1, 2))
-    files = read_csv_texts(spark, folder).where(F.col("file_path").rlike(_MONTHLY_CSV))
-    files = files.withColumns({"year": year, "month": month})
-    keys = ["file_path", "year", "month"]
     blocks = guard(
-        record_blocks(files, keys, csv_records("csv_text")),
-        F.size(missing_names("header", REQUIRED_COLUMNS)) == 0,
+        record_blocks(_dated(read_csv_texts(spark, folder), _MONTHLY_CSV), _FILE, csv_records("csv_text")),
+        _has_required_columns(),
         f"file_path || ' lacks one of the columns {', '.join(REQUIRED_COLUMNS)}'",
     )
     titles = [*COLUMN_NAMES, *_ORIGIN_COLUMNS]
-    # Files converted from text reports elsewhere spell this title in the singular.
-    header = "transform(header, title -> IF(title = '2 Unit', '2 Units', title))"
-    rows = block_rows(blocks.withColumn("positions", positions(header, titles)), *keys, "positions")
     fields = bound_fields(titles)
-    return rows.select(
+    return _bound_rows(blocks, titles).select(
         F.expr(f"coalesce({fields['source_file']}, file_path) AS file_path"),
         F.coalesce(whole_number(fields["source_row"]), "row_no").alias("row_no"),
         "year",
         "month",
         *permit_sheets.typed_cells("fields"),
+        "other_names",
+        "other_cells",
     )
+
+
+def scan_permit_files(files: DataFrame) -> DataFrame:
+    """Every line of a cache of files like ``CBSA_2015_01.csv``, exactly as it stands there, whatever their headers.
+
+    ``files`` has ``file_path`` and ``csv_text``, as ``read_csv_texts`` gives them for a folder. Codes, name and
+    counts are typed, without trimming, and all other columns are kept in ``other_names`` and ``other_cells``.
+    Files that lack a required column are logged and give no rows.
+    """
+    files = _dated(files, _CACHE_FILE)
+    lacking = files.select("file_path", F.explode(missing_titles(REQUIRED_COLUMNS)).alias("missing_column"))
+    report(lacking, "required columns missing from permit files")
+
+    names = {title: name for title, name in COLUMN_NAMES.items() if name in ("csa", "cbsa", "name", *COUNT_COLUMNS)}
+    typed = [
+        (empty_to_null if name == "name" else whole_number)(field).alias(name)
+        for name, field in bound_fields(names.values()).items()
+    ]
+    rows = _bound_rows(record_blocks(files, _FILE, split_lines("csv_text")).where(_has_required_columns()), list(names))
+    return rows.select("file_path", "row_no", "year", "month", *typed, "other_names", "other_cells")
+
+
+def _dated(files: DataFrame, pattern: str) -> DataFrame:
+    """The files whose path matches ``pattern``, with its two groups as ``year`` and ``month``."""
+    year, month = (F.regexp_extract("file_path", pattern, group).try_cast("bigint") for group in (1, 2))
+    return files.where(F.col("file_path").rlike(pattern)).withColumns({"year": year, "month": month})
+
+
+def _has_required_columns() -> Column:
+    return F.size(missing_names("header", REQUIRED_COLUMNS)) == 0
+
+
+def _bound_rows(blocks: DataFrame, titles: list[str]) -> DataFrame:
+    """``block_rows`` with the ``positions`` of ``titles``, and the names and cells of all other columns."""
+    # Files converted from text reports elsewhere spell this title in the singular.
+    header = "transform(header, title -> IF(title = '2 Unit', '2 Units', title))"
+    blocks = blocks.withColumn("positions", positions(header, titles)).withColumn("others", unbound_positions())
+    blocks = blocks.withColumn("other_names", F.expr("transform(others, i -> header[i])"))
+    rows = block_rows(blocks, *_FILE, "positions", "others", "other_names")
+    return rows.withColumn("other_cells", F.expr("transform(others, i -> nullif(get(fields, i), ''))"))

@@ -74,11 +74,9 @@ def usable_headers(headers: DataFrame) -> DataFrame:
     return headers.where(is_permit_sheet() & is_complete).withColumns(permit_file_period())
 
 
-def rows_below_header(cells: DataFrame, headers: DataFrame, titles: list[str]) -> DataFrame:
-    """The rows under each usable header, with the ``positions`` of ``titles`` in their own sheet."""
-    layouts = usable_headers(headers).select(
-        "file_path", "header_row", "year", "month", positions("names", titles).alias("positions")
-    )
+def rows_below_header(cells: DataFrame, headers: DataFrame, layout: Column) -> DataFrame:
+    """The rows under each usable header, each with the column ``layout``, an expression of its sheet's ``names``."""
+    layouts = usable_headers(headers).select("file_path", "header_row", "year", "month", layout)
     return lookup_join(cells, layouts, ["file_path"], ["row_no"]).where("row_no > header_row")
 
 
@@ -100,5 +98,5 @@ def sheet_rows(cells: DataFrame, headers: DataFrame) -> DataFrame:
 
     ``headers`` is read twice, so pass ``sheet_headers`` materialized.
     """
-    rows = rows_below_header(cells, headers, list(COLUMN_NAMES))
+    rows = rows_below_header(cells, headers, positions("names", COLUMN_NAMES).alias("positions"))
     return rows.select("file_path", "row_no", "year", "month", *typed_cells("cells"))

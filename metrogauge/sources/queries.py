@@ -21,6 +21,11 @@ def wage_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return wage_files.scan_wage_files(files).drop("other_columns")
 
 
+def permit_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An existing cache of monthly permit CSVs as one table with all its columns. Unusable files are logged."""
+    return permit_csv.scan_permit_files(Dataset(spark, data_dir)["permit_files"])
+
+
 def fixed_width_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the permit reports, without banners and footers and with wrapped lines joined."""
     return permit_reports.report_records(Dataset(spark, data_dir)["permit_report_lines"])

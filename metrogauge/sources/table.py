@@ -7,8 +7,8 @@ folder, and a small snapshot file, created last, lists the partition folders tha
     annual_metrics/write=w5f0c.../year=2014/part-....parquet
 
 Readers follow the newest snapshot, so they never see an unfinished write, and a DataFrame that was read
-before a change keeps its rows. Nothing is ever deleted; ``unused_folders`` tells a retention job what may
-go. A table has one writer at a time.
+before a change keeps its rows. Nothing is ever deleted; ``unused_folders`` and ``unused_files`` tell a
+retention job what may go. A table has one writer at a time.
 """
 
 import json
@@ -17,20 +17,17 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from metrogauge.operators.checks import require_columns
-from metrogauge.operators.skew import drop_keys, is_short
-from metrogauge.session import no_rows
+from metrogauge.operators.keyed import repeated_keys
+from metrogauge.operators.skew import is_short, keep_keys, salted_join
+from metrogauge.session import materialize, no_rows
 from metrogauge.sources.filesystem import Folder
 
-# Files below this size cost Spark more to open than to read.
-_SMALL_FILE_BYTES = 4 * 2**20
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -38,27 +35,31 @@ class Snapshot:
 
     version: int
     schema: StructType
-    folders: Sequence[str]
+    # Whole folders, and the remaining files of folders in which some were replaced.
+    paths: Sequence[str]
+    # Whether it is known that no key occurs twice.
+    unique_keys: bool = False
+
+    def part(self, partitions: set[str]) -> "Snapshot":
+        return replace(self, paths=[path for path in self.paths if _partition_of(path) in partitions])
+
 
-    def split(self, partitions: set[str]) -> tuple["Snapshot", list[str]]:
-        """The part that holds ``partitions``, and the folders of the rest."""
-        inside = [folder for folder in self.folders if _partition_of(folder) in partitions]
-        outside = [folder for folder in self.folders if _partition_of(folder) not in partitions]
-        return replace(self, folders=inside), outside
+def _folder_of(path: str) -> str:
+    return path.rpartition("/")[0] if path.endswith(".parquet") else path
 
 
-def _partition_of(folder: str) -> str:
-    """``year=2014`` for ``write=w5f0c/year=2014``."""
-    return folder.partition("/")[2]
+def _partition_of(path: str) -> str:
+    """``year=2014`` for ``write=w5f0c/year=2014`` and for the files in it."""
+    return _folder_of(path).partition("/")[2]
 
 
 @dataclass(frozen=True)
 class Table:
     """A typed table at ``path``.
 
-    ``keys`` say which stored rows a new row replaces. They include the integer columns ``partition_by``,
-    so a change rewrites only the partitions that its rows fall in. Files are sorted by ``keys`` and then
-    ``sort_by``.
+    ``keys`` say which stored rows a new row replaces. They include the integer columns ``partition_by``, so a
+    change searches only the partitions that its rows fall in, and rewrites only the files that hold its keys.
+    Files are sorted by ``keys`` and then ``sort_by``.
     """
 
     spark: SparkSession
@@ -81,7 +82,11 @@ class Table:
         if name is None:
             return Snapshot(0, StructType.fromDDL(self.schema), [])
         saved = json.loads(self._root.read_text(name))
-        return Snapshot(saved["version"], StructType.fromJson(saved["schema"]), saved["folders"])
+        return Snapshot(**{**saved, "schema": StructType.fromJson(saved["schema"])})
+
+    def is_empty(self) -> bool:
+        """Whether the table has no rows. This runs no job."""
+        return not self.snapshot().paths
 
     def read(self) -> DataFrame:
         """The current rows, or no rows with the right columns if the table is absent."""
@@ -95,11 +100,12 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         self._commit(self._write(self.snapshot(), rows), [])
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows. Turn ``rebalance`` off if they already come in even ranges of their partition and key."""
         current = self.snapshot()
-        added = self._write(current, rows)
-        if added.folders:
-            self._commit(added, current.folders)
+        added = self._write(current, rows, rebalance)
+        if added.paths:
+            self._commit(added, current.paths)
 
     def replace_keys(self, rows: DataFrame, also_remove: DataFrame | None = None) -> DataFrame:
         """Remove the stored rows of every key in ``rows`` or ``also_remove``, then add all ``rows``.
@@ -107,60 +113,103 @@ class Table:
         Returns the added rows as read back from storage.
         """
         current = self.snapshot()
-        # Writing the new rows first computes them once, and their folders name the partitions to revisit.
+        # Writing the new rows first computes them once, and their folders name the partitions to search.
         added = self._write(current, rows)
-        new_rows = self._scan(added)
-        touched = {_partition_of(folder) for folder in added.folders}
-        unwanted = new_rows.select(*self.keys)
-        if also_remove is not None and current.folders:
-            touched |= self._partitions_in(also_remove)
-            unwanted = unwanted.unionByName(also_remove.select(*self.keys))
-
-        affected, kept = current.split(touched)
-        if affected.folders:
-            kept += self._rewrite_without(affected, unwanted.distinct()).folders
-        if added.folders or affected.folders:
+        kept = self._make_room(current, added, also_remove)
+        if added.paths or kept != current.paths:
             self._commit(added, kept)
-        return new_rows
+        return self._scan(added)
+
+    def remove_keys(self, keys: DataFrame) -> None:
+        current = self.snapshot()
+        nothing = replace(current, paths=[])
+        kept = self._make_room(current, nothing, keys)
+        if kept != current.paths:
+            self._commit(nothing, kept)
 
     def upsert(self, rows: DataFrame, sequence: str | None = None) -> None:
-        """Store one row per key, matching columns by name. A column that one side lacks is null there.
+        """Leave one row per key, matching columns by name. A column that one side lacks is null there.
 
-        Among new rows of one key, the highest value in the column ``sequence`` wins; that column is not
-        stored. Without it, the row that sorts last wins.
+        New rows win over stored ones. Among new rows of one key, the highest value in the column ``sequence``
+        wins; that column is not stored. Among stored ones, the last by ``sort_by`` wins. Remaining ties go to
+        the row that sorts last. New columns and rows appear together or not at all.
         """
         require_columns(rows, self.keys, "rows to upsert")
         order = [sequence] if sequence else []
-        last = F.max(F.struct(*order, *rows.drop(*self.keys, *order).columns)).alias("_last")
-        winners = rows.groupBy(*self.keys).agg(last).select(*self.keys, "_last.*").drop(*order)
-        current = self.snapshot()
-        known = current.schema.names
-        new_fields = [StructField(f.name, f.dataType) for f in winners.schema if f.name not in known]
-        absent = [f"NULL AS `{name}`" for name in known if name not in winners.columns]
-        if new_fields:
-            self._commit(replace(current, schema=StructType([*current.schema, *new_fields])), [])
-        self.replace_keys(winners.selectExpr("*", *absent))
+        winners = self._last_rows(rows, order).drop(*order)
+        before = self.snapshot()
+        new_fields = [StructField(f.name, f.dataType) for f in winners.schema if f.name not in before.schema.names]
+        current = replace(before, schema=StructType([*before.schema, *new_fields]))
+        absent = [f"NULL AS `{name}`" for name in current.schema.names if name not in winners.columns]
+        winners = self._typed(current, winners.selectExpr("*", *absent))
+
+        if (repeats := self._stored_repeats(current)) is not None:
+            rivals = repeats.selectExpr("*", "false AS _is_new").union(winners.selectExpr("*", "true"))
+            winners = self._last_rows(rivals, ["_is_new", *self.sort_by])
+        added = self._write(current, winners)
+        if added.paths or new_fields:
+            self._commit(replace(added, unique_keys=True), self._make_room(current, added))
 
     def compact(self, max_writes: int = 1) -> None:
         """Rewrite the partitions that are spread over more than ``max_writes`` writes into evenly sized files."""
         current = self.snapshot()
-        writes = Counter(map(_partition_of, current.folders))
-        scattered, kept = current.split({partition for partition, count in writes.items() if count > max_writes})
-        if scattered.folders:
-            self._commit(self._write(current, self._scan(scattered)), kept)
+        writes = Counter(map(_partition_of, set(map(_folder_of, current.paths))))
+        scattered = {partition for partition, count in writes.items() if count > max_writes}
+        if scattered:
+            merged = self._write(current, self._scan(current.part(scattered)))
+            self._commit(merged, current.part(writes.keys() - scattered).paths)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and of unfinished writes. Ask only while nothing is being written."""
-        in_use = set(self.snapshot().folders)
+        in_use = set(map(_folder_of, self.snapshot().paths))
         return [f"{self._root.path}/{name}" for name in self._folders_of("write=*") if name not in in_use]
 
-    def _rewrite_without(self, part: Snapshot, unwanted: DataFrame) -> Snapshot:
-        stored = self._scan(part)
-        mean_size = fmean(map(self._root.mean_file_size, part.folders))
-        if mean_size >= _SMALL_FILE_BYTES and is_short(unwanted):
-            # The files need no merging, so each is filtered and written by the task that reads it.
-            return self._write(part, stored.join(F.broadcast(unwanted), list(self.keys), "anti"), rebalance=False)
-        return self._write(part, drop_keys(stored, unwanted, spread_by=self.sort_by or ["*"]))
+    def unused_files(self) -> list[str]:
+        """The replaced files in folders that are still partly in use."""
+        in_use = set(self.snapshot().paths)
+        files = self._files_in(set(map(_folder_of, in_use)) - in_use)
+        return [f"{self._root.path}/{name}" for name in files if name not in in_use]
+
+    def _last_rows(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        last = F.max(F.struct(*order, *rows.drop(*self.keys, *order).columns)).alias("_last")
+        return rows.groupBy(*self.keys).agg(last).select(*self.keys, "_last.*")
+
+    def _stored_repeats(self, current: Snapshot) -> DataFrame | None:
+        """All rows of the keys that are stored more than once, if there are any."""
+        if current.unique_keys or not current.paths:
+            return None
+        stored = self._scan(current)
+        keys = materialize(repeated_keys(stored, self.keys).select(*self.keys))
+        return None if keys.isEmpty() else keep_keys(stored, keys, self.sort_by or ["*"])
+
+    def _make_room(self, current: Snapshot, added: Snapshot, also_remove: DataFrame | None = None) -> Sequence[str]:
+        """Rewrite the files that hold a key of ``added`` or ``also_remove``. Returns the paths of all other rows."""
+        touched = set(map(_partition_of, added.paths))
+        if also_remove is not None and current.paths:
+            touched |= self._partitions_in(also_remove)
+        searched = current.part(touched)
+        if not searched.paths:
+            return current.paths
+        unwanted = self._scan(added).select(*self.keys)
+        if also_remove is not None:
+            unwanted = unwanted.unionByName(also_remove.select(*self.keys))
+        unwanted = unwanted.distinct()
+        in_place = is_short(unwanted)
+
+        def match(stored: DataFrame, how: str) -> DataFrame:
+            if in_place:
+                return stored.join(F.broadcast(unwanted), list(self.keys), how)
+            return salted_join(stored, unwanted, self.keys, self.sort_by or ["*"], how)
+
+        file = f"substring_index(_metadata.file_path, '/', {-2 - len(self.partition_by)}) AS _file"
+        hits = match(self._scan(searched, file), "left_semi").select("_file").distinct()
+        holders = {name for (name,) in hits.collect()}
+        if not holders:
+            return current.paths
+        others = match(self._scan(replace(current, paths=sorted(holders))), "left_anti")
+        opened = set(map(_folder_of, holders)) & set(current.paths)
+        untouched = {*current.paths, *self._files_in(opened)} - opened - holders
+        return [*sorted(untouched), *self._write(current, others, rebalance=not in_place).paths]
 
     def _partitions_in(self, rows: DataFrame) -> set[str]:
         partitions = rows.select(*self.partition_by).distinct().collect()
@@ -169,11 +218,17 @@ class Table:
     def _folders_of(self, write: str) -> list[str]:
         return self._root.names("/".join([write, *(f"{name}=*" for name in self.partition_by)]))
 
-    def _write(self, current: Snapshot, rows: DataFrame, rebalance: bool = True) -> Snapshot:
-        """Write ``rows`` where no reader looks yet, and describe them as a snapshot of their own."""
+    def _files_in(self, folders: set[str]) -> list[str]:
+        return [name for folder in sorted(folders) for name in self._root.names(f"{folder}/*.parquet")]
+
+    def _typed(self, current: Snapshot, rows: DataFrame) -> DataFrame:
         require_columns(rows, current.schema.names, f"rows for {self.path}")
         casts = [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in current.schema]
-        typed = rows.selectExpr(*casts)
+        return rows.selectExpr(*casts)
+
+    def _write(self, current: Snapshot, rows: DataFrame, rebalance: bool = True) -> Snapshot:
+        """Write ``rows`` where no reader looks yet, and describe them as a snapshot of their own."""
+        typed = self._typed(current, rows)
         if rebalance:
             # This merges small partitions and splits large ones, so files come out evenly sized.
             typed = typed.hint("rebalance", *self.partition_by)
@@ -181,16 +236,18 @@ class Table:
         # The letter keeps Spark from reading an id such as 123e4567 as a number.
         write = f"write=w{uuid.uuid4().hex}"
         laid_out.write.partitionBy(*self.partition_by).parquet(f"{self._root.path}/{write}")
-        return replace(current, folders=self._folders_of(write))
+        written = Snapshot(current.version, current.schema, self._folders_of(write))
+        # Without partitions, Spark leaves a file even for no rows.
+        return written if self.partition_by or not self._scan(written).isEmpty() else replace(written, paths=[])
 
-    def _scan(self, snapshot: Snapshot) -> DataFrame:
-        if not snapshot.folders:
+    def _scan(self, snapshot: Snapshot, *more: str) -> DataFrame:
+        if not snapshot.paths:
             return no_rows(self.spark, snapshot.schema)
         reader = self.spark.read.schema(snapshot.schema).option("basePath", self._root.path)
-        rows = reader.parquet(*[f"{self._root.path}/{folder}" for folder in snapshot.folders])
-        return rows.selectExpr(*[f"`{name}`" for name in snapshot.schema.names])
+        rows = reader.parquet(*[f"{self._root.path}/{path}" for path in snapshot.paths])
+        return rows.selectExpr(*[f"`{name}`" for name in snapshot.schema.names], *more)
 
     def _commit(self, added: Snapshot, kept: Sequence[str]) -> None:
-        version = added.version + 1
-        state = {"version": version, "schema": added.schema.jsonValue(), "folders": [*kept, *added.folders]}
-        self._root.create_text(f"_snapshots/{version:010d}.json", json.dumps(state))
+        state = replace(added, version=added.version + 1, paths=[*kept, *added.paths])
+        saved = {**vars(state), "schema": state.schema.jsonValue()}
+        self._root.create_text(f"_snapshots/{state.version:010d}.json", json.dumps(saved))

@@ -1,11 +1,19 @@
 """Quarterly wage CSVs, one per metro and quarter, given as a table of ``file_name`` and ``csv_text``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.functions.file_names import WAGE_FILE_QUARTER, WAGE_FILE_YEAR, is_wage_file, metro_code
-from metrogauge.functions.text import csv_fields, empty_to_null, split_lines, whole_number
-from metrogauge.sources.headers import block_rows, bound_fields, missing_names, positions, record_blocks
+from metrogauge.functions.text import EMPTY_LINES, empty_to_null, split_lines, whole_number
+from metrogauge.sources.headers import (
+    block_rows,
+    bound_fields,
+    missing_names,
+    missing_titles,
+    positions,
+    record_blocks,
+    unbound_positions,
+)
 
 # What a file's name says about all of its rows.
 FILE_KEY = ["cbsa_code", "year", "quarter"]
@@ -36,8 +44,6 @@ INDUSTRY_LEVEL = 48
 PRIVATE_OWNERSHIP = 5
 IS_WITHHELD = "(disclosure_code <=> 'N')"
 
-_EMPTY_LINES = r"(?:\r?\n)*+"
-
 
 def _well_named(files: DataFrame) -> DataFrame:
     named = files.where(is_wage_file()).selectExpr("*", "substring_index(file_name, '_', 1) AS area_id")
@@ -60,7 +66,7 @@ def scan_wage_files(files: DataFrame) -> DataFrame:
         record_blocks(_well_named(files), FILE_KEY, split_lines("csv_text"))
         .where(F.size(missing_names("header", REQUIRED_COLUMNS)) == 0)
         .withColumn("positions", positions("header", TYPED_COLUMNS))
-        .withColumn("others", F.expr("array_except(sequence(0, size(header) - 1), positions)"))
+        .withColumn("others", unbound_positions())
     )
     parsers = {"bigint": whole_number, "string": empty_to_null}
     typed = [
@@ -71,14 +77,10 @@ def scan_wage_files(files: DataFrame) -> DataFrame:
     return rows.select(*FILE_KEY, "row_no", *typed, others)
 
 
-def _missing_columns() -> Column:
-    header = F.regexp_extract("csv_text", rf"\A{_EMPTY_LINES}([^\n]*?)(?:\r?\n|\z)", 1)
-    return missing_names(csv_fields(header), REQUIRED_COLUMNS)
-
-
 def missing_wage_columns(files: DataFrame) -> DataFrame:
     """``file_name`` and ``missing_column`` for every required column that a well-named file lacks."""
-    return files.where(is_wage_file()).select("file_name", F.explode(_missing_columns()).alias("missing_column"))
+    missing = F.explode(missing_titles(REQUIRED_COLUMNS)).alias("missing_column")
+    return files.where(is_wage_file()).select("file_name", missing)
 
 
 def misnamed_files(files: DataFrame) -> DataFrame:
@@ -90,8 +92,8 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     """``file_name`` and ``problem`` of the well-named files that give no rows in ``scan_wage_files``."""
     text = F.col("csv_text")
     problem = (
-        F.when(text.rlike(rf"\A{_EMPTY_LINES}\z"), "empty")
-        .when(F.size(_missing_columns()) > 0, "missing_columns")
-        .when(text.rlike(rf"\A{_EMPTY_LINES}[^\n]*+{_EMPTY_LINES}\z"), "header_only")
+        F.when(text.rlike(rf"\A{EMPTY_LINES}\z"), "empty")
+        .when(F.size(missing_titles(REQUIRED_COLUMNS)) > 0, "missing_columns")
+        .when(text.rlike(rf"\A{EMPTY_LINES}[^\n]*+{EMPTY_LINES}\z"), "header_only")
     )
     return files.where(is_wage_file()).select("file_name", problem.alias("problem")).where("problem IS NOT NULL")

@@ -7,8 +7,9 @@ from metrogauge.functions.columns import columns
 from metrogauge.operators.panel import METRO_MONTH
 from metrogauge.plans.lake import load_files
 from metrogauge.plans.warehouse import Warehouse
+from metrogauge.sources.folders import empty_wage_files
 from metrogauge.sources.wage_files import wage_manifest
-from metrogauge.streaming.runner import StreamRunner
+from metrogauge.streaming.runner import StreamRunner, watch_wage_folder
 
 
 def ingest_wage_files(warehouse: Warehouse, files: DataFrame, runner: StreamRunner) -> StreamingQuery:
@@ -16,16 +17,27 @@ def ingest_wage_files(warehouse: Warehouse, files: DataFrame, runner: StreamRunn
 
     A file whose partition is already there is skipped, so a batch that runs twice adds nothing twice.
     """
+    return runner.start(files, lambda batch: _load_batch(warehouse, batch))
+
+
+def ingest_wage_folder(
+    warehouse: Warehouse, folder: str, files_per_batch: int | None, runner: StreamRunner
+) -> StreamingQuery:
+    """``ingest_wage_files`` for a landing folder. A stream has no row for an empty file, so the listing adds those."""
 
     def store(batch: DataFrame) -> None:
-        # A micro-batch cannot prune columns, so without a cache each look at the names would read the texts.
-        batch.persist()
-        try:
-            load_files(warehouse, batch, wage_manifest(batch))
-        finally:
-            batch.unpersist()
-
-    return runner.start(files, store)
+        _load_batch(warehouse, batch.union(empty_wage_files(warehouse.spark, folder).select(*batch.columns)))
+
+    return runner.start(watch_wage_folder(warehouse.spark, folder, files_per_batch), store)
+
+
+def _load_batch(warehouse: Warehouse, batch: DataFrame) -> None:
+    # A micro-batch cannot prune columns, so without a cache each look at the names would read the texts.
+    batch.persist()
+    try:
+        load_files(warehouse, batch, wage_manifest(batch))
+    finally:
+        batch.unpersist()
 
 
 def latest_corrections(staged: DataFrame) -> DataFrame:

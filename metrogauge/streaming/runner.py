@@ -1,8 +1,9 @@
 """Reading feeds as streams, and running a stream into stored tables.
 
-Source rows can be years late and still count, so no job has a watermark. State is kept per result key
-instead, and each micro-batch replaces the keys that it changed. Replacing is idempotent, which makes the
-tables exact even when a batch runs again after a failure.
+Source rows can be years late and still count, so no job has a watermark and no state is ever dropped. Most jobs
+keep one entry per result key; that for corrections also remembers each row's id. The state therefore lives in
+RocksDB, on the executors' disks. Each micro-batch replaces the keys that it changed. Replacing is idempotent,
+which makes the tables exact even when a batch runs again after a failure.
 """
 
 from collections.abc import Callable
@@ -15,6 +16,14 @@ from metrogauge.session import no_rows, temporary_settings
 from metrogauge.sources.dataset import PERIOD_NAMES, SCHEMAS
 from metrogauge.sources.folders import BINARY_FILE_SCHEMA, utf8_text
 
+# These hold unless the session sets its own. With a changelog, a batch uploads only what it changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -43,7 +52,8 @@ class StreamRunner:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = updates.writeStream.outputMode("update").foreachBatch(hand_over).trigger(**trigger)
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        with temporary_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        state_store = {key: spark.conf.get(key, value) for key, value in _STATE_STORE.items()}
+        with temporary_settings(spark, {**state_store, "spark.sql.shuffle.partitions": partitions}):
             return writer.option("checkpointLocation", str(self.checkpoint)).start()
 
 

@@ -85,7 +85,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         dice.shuffle(rows)
-    return tables
+    return tables | {"permit_files": list(_permit_files(dice))}
 
 
 def _metro_list_lines() -> list[tuple]:
@@ -189,6 +189,17 @@ def _sheet_rows(dice: Dice):
         yield from ((path, number + number // 12, cells) for number, cells in enumerate(rows))
 
 
+def _permit_files(dice: Dice):
+    extras = ["CSA", "Total", "total", "2 Unit", "2 Units", "1 Unit", "nan", "", " Name", "Total_year_to_date"]
+    paths = [f"{volume}CBSA_2020_{month:02d}.csv" for volume in ("", "v1/", "x") for month in range(14)]
+    for path in [*paths, "CBSA_2020_01.csv.tmp", "cbsa_2020_01.csv"]:
+        header = ["CBSA", dice.mostly("Name", "name", probability=0.2), "Total", *dice.sample(extras, 6)]
+        dice.shuffle(header)
+        rows = [dice.choices([*NUMBER_TEXTS, 'a, "b"'], k=dice.choice([0, 1, 9, 9, 11])) for _ in range(5)]
+        lines = [",".join('"' + field.replace('"', '""') + '"' for field in row) for row in [header, *rows]]
+        yield path, dice.mostly(dice.choice(["\n", "\r\n"]).join([*lines, ",,,"]), "", lines[0], probability=0.2)
+
+
 def _staged_permits(dice: Dice):
     for stage_id in dice.sample(range(-5, 1000), 300):
         code, year = dice.choice([10010, 10010, 10020, 10040, 70, 20010]), dice.choice([2015, 2015, 2018, 2024, 2025])

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from metrogauge.cli import main, number_list
-from tests.builders import report_text, sheet_text, staged_row, wage_csv, write_files
+from tests.builders import SOME_DAY, report_text, sheet_text, staged_row, wage_csv, write_files
 from tests.odd_data import arrow_table
 from tests.support import given_dataset, rows_of
 
@@ -40,13 +40,15 @@ def test_from_raw_files_to_a_corrected_chart(spark, warehouse, tmp_path, capsys)
     run("analyze", warehouse.root, *study, *raw, "--price-index", tmp_path / "prices.csv")
     run("sql", warehouse.root, "SELECT concat('gap ', structural_gap) FROM cumulative_metrics")
     assert "gap 1.0" in capsys.readouterr().out
-    run("chart", warehouse.root, "pressure", *study, "--output", tmp_path / "before")
+    run("chart", warehouse.root, "pressure", *study, "--codes", 10010, "--output", tmp_path / "before")
     assert pq.read_table(tmp_path / "before").to_pylist() == [{"year": 2020, "Alder, 10010": 1.5}]
 
     pq.write_table(arrow_table("staged_permits", [staged_row(1, 10010, 2020, 2, 10)]), tmp_path / "staged.parquet")
-    run("correct", warehouse.root, tmp_path / "staged.parquet", "--base-year", 2020)
+    run("correct", warehouse.root, tmp_path / "staged.parquet")
     run("chart", warehouse.root, "pressure", *study, "--output", tmp_path / "after")
-    assert pq.read_table(tmp_path / "after").to_pylist() == [{"year": 2020, "Alder, 10010": 1.0}]
+    assert pq.read_table(tmp_path / "after").to_pylist() == [{"label": "Alder, 10010", "y2020": 1.0}]
+    run("chart", warehouse.root, "gap", "--output", tmp_path / "gap")
+    assert pq.read_table(tmp_path / "gap").to_pylist() == [{"label": "Alder, 10010", "y2020": 1.0}]
     run("compact", warehouse.root, "--max-writes", 1)
     run("status", warehouse.root)
     assert "wage_lake: version 1, 2 rows, 0 unused folders" in capsys.readouterr().out
@@ -69,6 +71,22 @@ def test_sources_can_be_loaded_one_at_a_time(spark, warehouse, tmp_path):
     assert published == [("Birch", 1, 10), ("Birch", 2, 20)]
 
 
+def test_reloading_checking_requests_and_migrating(spark, warehouse, tmp_path, capsys):
+    write_files(tmp_path, {"metros.csv": METRO_LIST, "next.csv": METRO_LIST.replace("Alder", "Aspen")})
+    wages = write_files(tmp_path / "wages", {f"C100{n}_2020_1.csv": wage_csv(n) for n in (1, 2)})
+    run("build-warehouse", warehouse.root, tmp_path / "metros.csv")
+    run("reload", warehouse.root, "--state", "OH", "--years", 2020, "--months", "1-3", "--wage-folder", wages)
+    assert rows_of(warehouse.wage_lake.read(), "cbsa_code") == [(10020,)]
+    run("publish-checked", warehouse.root, "--years", "2020-2021")
+    assert rows_of(warehouse.quarantine.read(), "reason") == [("incomplete_wages",)] * 4
+
+    pq.write_table(arrow_table("run_requests", [(1, SOME_DAY, [10020], [2020])]), tmp_path / "requests.parquet")
+    run("run-requests", warehouse.root, tmp_path / "requests.parquet")
+    assert "no_wages" in capsys.readouterr().out
+    run("migrate", warehouse.root, tmp_path / "next.csv")
+    assert rows_of(warehouse.metros(), "area") == [("Aspen",), ("Birch",)]
+
+
 def test_queries_can_be_listed_and_run(spark, tmp_path, capsys):
     run("list")
     assert "annual_metrics: Zoning pressure" in capsys.readouterr().out

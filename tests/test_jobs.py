@@ -198,7 +198,7 @@ def test_corrections_give_what_a_rebuild_from_corrected_rows_gives(spark, wareho
     staged += [staged_row(4, 99, 2031, 1, 5), staged_row(5, 1, 2040, 1, 5)]
     analyze(warehouse, study, *sources)
     for _ in range(2):
-        corrections.correct_warehouse(warehouse, table(spark, "staged_permits", staged), study.base_year)
+        corrections.correct_warehouse(warehouse, table(spark, "staged_permits", staged))
 
     rebuilt = Warehouse(spark, f"{warehouse.root}-rebuilt")
     overrides = table(spark, "permit_rows", [permit_row(1, 2031, 1, 500, 0), permit_row(2, 2033, 5, None, 0)])

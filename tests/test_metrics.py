@@ -123,7 +123,13 @@ def test_chart_table_has_a_column_per_metro_with_values(spark):
     assert rows_of(chart) == [(2015, 2, None), (2016, None, 3)]
 
 
-def test_chart_table_refuses_too_many_metros(spark):
-    mart = spark.range(charts.MAX_SERIES + 1).selectExpr("'A' AS area", "id AS code", "1 AS year", "1D AS v")
-    with pytest.raises(DataError, match="at most"):
-        charts.chart_table(mart, "v")
+def test_chart_table_takes_any_number_of_metros(spark):
+    mart = spark.range(600).selectExpr("'A' AS area", "id AS code", "1 AS year", "double(id) AS v")
+    assert charts.chart_table(mart, "v").first().asDict() == {"year": 1} | {f"A, {n}": n for n in range(600)}
+
+
+def test_an_exact_chart_table_keeps_empty_cells_and_refuses_repeated_ones(spark):
+    mart = frame(spark, "area string, code int, year int, v double", [("A", 1, 2014, None), ("B", 2, 2015, 3.0)])
+    assert rows_of(charts.chart_table(mart, "v", exact=True)) == [(2014, None, None), (2015, None, 3)]
+    with pytest.raises(SparkRuntimeException, match="more than one value"):
+        charts.chart_table(mart.union(mart), "v", exact=True)

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from metrogauge import DataError
 from metrogauge.analytics import breaks, profiles
 from metrogauge.analytics import queries as analytics
 from metrogauge.metrics import queries as metrics
@@ -84,6 +85,23 @@ def test_gap_fill_equals_proportional_fitting(spark, data_dir):
     assert_gaps_filled(metrics.monthly_permits(spark, data_dir))
 
 
+def test_an_unfinished_gap_fill_fails_unless_no_fit_exists(spark, monkeypatch, caplog):
+    monkeypatch.setattr(gap_fill, "_MAX_STEPS", 2)
+    with pytest.raises(DataError, match="has a solution"):
+        gap_fill.fill_gaps(monthly_series(spark, {1: [900, 3, None], 2: [None, 1, 70], 3: [5, None, 2]}))
+    gap_fill.fill_gaps(monthly_series(spark, {1: [5, 0], 2: [None, 7]}))
+    assert "too sparse" in caplog.text
+
+
+def test_nine_in_ten_peers_are_among_the_best(spark):
+    with duck(given_dataset("sf0.1")) as connection:
+        exact = connection.sql(load_sql("peer_metros")).fetchall()
+    fifth_best = {code: similarity for code, rank, _, similarity in exact if rank == 5}
+    peers = queries.peer_metros(spark, given_dataset("sf0.1")).collect()
+    assert sorted(row[:2] for row in peers) == sorted(row[:2] for row in exact)
+    assert np.mean([row.similarity >= fifth_best[row.code] - 1e-9 for row in peers]) >= 0.9
+
+
 def test_gap_fill_with_zero_unseen_and_barely_linked_parts(spark):
     series = {
         1: [900, 3, None, None, 0, None],

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from metrogauge.operators import checks, keyed, ordered, skew
+from metrogauge.operators import checks, keyed, neighbours, ordered, skew
 from metrogauge.operators.components import connected_components
 from metrogauge.operators.moments import sum_arrays
 from metrogauge.operators.neighbours import nearest_neighbours
@@ -133,12 +133,21 @@ def test_neighbours_equal_brute_force_though_a_third_are_copies(spark, both_path
     assert_same_rows(nearest_neighbours(entries, 4).collect(), expected)
 
 
-def test_a_shorter_reach_still_finds_nearly_all_neighbours(spark):
-    entries, similarities = neighbour_case(spark, 600)
-    fourth_best = np.sort(similarities, axis=1)[:, -5]
-    found = nearest_neighbours(entries, 4, reach=0.5).collect()
-    assert len(found) == 600 * 4
-    assert np.mean([row.similarity >= fourth_best[row.id] - 1e-9 for row in found]) > 0.95
+def test_ten_times_the_vectors_take_about_ten_times_the_comparisons(spark, monkeypatch):
+    compare, comparisons = neighbours._compare, []
+
+    def counting(groups, vectors, k):
+        comparisons[-1] += groups.groupBy("group").count().selectExpr("sum(count * (count - 1))").first()[0]
+        return compare(groups, vectors, k)
+
+    monkeypatch.setattr(neighbours, "_compare", counting)
+    for count in (400, 4000):
+        entries, similarities = neighbour_case(spark, count)
+        comparisons.append(0)
+        found, fourth_best = nearest_neighbours(entries, 4).collect(), np.sort(similarities, axis=1)[:, -5]
+        assert len(found) == count * 4
+        assert np.mean([row.similarity >= fourth_best[row.id] - 1e-9 for row in found]) > 0.95
+    assert comparisons[1] <= 15 * comparisons[0]
 
 
 def test_arrays_add_up_across_partitions(spark):

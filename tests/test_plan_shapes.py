@@ -7,9 +7,11 @@ import pytest
 from metrogauge import Study
 from metrogauge.catalog import all_queries
 from metrogauge.metrics.wages import wage_panel
+from metrogauge.operators.moments import sum_in_tree
 from metrogauge.plans.lake import import_wage_rows
 from metrogauge.session import temporary_settings
-from tests.builders import metros, table, wage_row
+from metrogauge.sources.folders import read_wage_folder
+from tests.builders import metros, table, wage_row, write_files
 from tests.support import given_dataset
 
 
@@ -63,3 +65,24 @@ def test_a_study_opens_only_its_own_quarters_of_the_lake(spark, warehouse, plan_
     import_wage_rows(warehouse.wage_lake, table(spark, "wage_rows", [wage_row(1, 2020, 1, 5)]))
     plan = plan_of(wage_panel(Study(metros(spark, 1), [2020], [3]), warehouse.wage_lake.read()))
     assert re.search(r"PartitionFilters: \[[^\]]*= 2020\)[^\]]*= 3\)", plan)
+
+
+@pytest.mark.parametrize("name", ["wage_csv_scan", "permit_csv_scan", "csv_shape_audit"])
+def test_only_long_files_are_spread_over_tasks(plan_of, name):
+    _, spread = plan_of(name).split("Exchange hashpartitioning")
+    assert re.search(r"octet_length\(csv_text#\d+\), 0\) > ", spread)
+    assert not re.search(r"octet_length\(csv_text#\d+\), 0\) <= ", spread)
+
+
+def test_a_folder_listing_stays_in_the_jvm(spark, tmp_path, plan_of):
+    plan = plan_of(read_wage_folder(spark, write_files(tmp_path, {"C1001_2020_1.csv": ""})))
+    assert "LocalTableScan" in plan
+    assert "ExistingRDD" not in plan
+
+
+def test_task_totals_are_added_up_in_two_levels(spark, plan_of):
+    assert plan_of(sum_in_tree(spark.range(9).selectExpr("array(double(id)) AS total"))).count("Exchange") == 2
+
+
+def test_requests_are_joined_to_their_metros_only_once(plan_of):
+    assert "Join" not in plan_of("metros_by_code")

@@ -140,6 +140,32 @@ def test_csvs_with_differing_columns_are_read_back_by_name(spark, tmp_path, capl
     ]
 
 
+def test_each_sheet_keeps_its_own_header_and_all_its_columns(spark, tmp_path):
+    sheets = {"cbsamonthly_202401.csv": "CBSA,Name,Total,1 Unit,1 Unit\n1,Elm,3,2,20\n"}
+    sheets["cbsamonthly_202402.csv"] = 'Type,Total,Name,CBSA\n"a ""b""",4,Elm,1,beyond\n'
+    cells = folders.read_sheet_folder(spark, write_files(tmp_path / "sheets", sheets))
+    rows = permit_csv.convert_sheets(cells, tmp_path / "csv")
+    assert {header[2:] for header in csv_headers(tmp_path / "csv")} == {
+        ("CBSA", "Name", "Total", "1 Unit", "1 Unit_year_to_date"),
+        ("Type", "Total", "Name", "CBSA"),
+    }
+    assert rows_of(rows, "month", "total", "units_1", "other_names", "other_cells") == [
+        (1, 3, 2, ["1 Unit_year_to_date"], ["20"]),
+        (2, 4, None, ["Type"], ['a "b"']),
+    ]
+
+
+def test_a_cache_folder_is_scanned_as_it_stands(spark, tmp_path, caplog):
+    texts = {"v1/CBSA_2016_02.csv": "Total,2 Unit,2 Units,Name,CBSA\r\n8.0,2,3, Elm, 1\r\n\r\n,,,"}
+    texts |= {"CBSA_2016_03.csv": "CBSA,Name\n1,x", "CBSA_2016_13.csv": "CBSA,Name,Total\n1,x,1"}
+    rows = permit_csv.scan_permit_files(folders.read_csv_texts(spark, write_files(tmp_path, texts)))
+    assert rows_of(rows, "row_no", "cbsa", "name", "total", "units_2", "other_names", "other_cells") == [
+        (1, None, " Elm", 8, 2, ["2 Units"], ["3"]),
+        (2, None, None, None, None, ["2 Units"], [None]),
+    ]
+    assert "CBSA_2016_03.csv" in caplog.text
+
+
 def test_a_csv_without_totals_fails_the_job(spark, tmp_path):
     with pytest.raises(SparkRuntimeException, match="CBSA_2016_02.csv lacks"):
         permit_csv.read_permit_csvs(spark, write_files(tmp_path, {"CBSA_2016_02.csv": "CBSA,Name\n1,x"})).collect()

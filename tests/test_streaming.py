@@ -55,6 +55,21 @@ def test_each_landed_file_reaches_the_lake_once(spark, warehouse, runner, tmp_pa
     assert statuses == ["written", "failed", "written", "pending", "ignored"]
 
 
+def test_an_empty_landed_file_has_failed(spark, warehouse, runner, tmp_path):
+    folder = write_files(tmp_path / "landing", {"C1001_2020_1.csv": ""})
+    ingest.ingest_wage_folder(warehouse, folder, None, runner).awaitTermination()
+    assert rows_of(warehouse.wage_problems.read()) == [("C1001_2020_1.csv", "empty")]
+    assert rows_of(file_statuses(warehouse, read_wage_folder(spark, folder)), "status") == [("failed",)]
+
+
+def test_state_lives_in_rocksdb_and_a_new_key_rewrites_no_file(warehouse, runner, deliver):
+    deliver(ingest.track_corrections, staged_permits=[staged_row(1, 1, 2020, 1, 5)])
+    files = set(warehouse.latest_permits.read().inputFiles())
+    deliver(ingest.track_corrections, staged_permits=[staged_row(2, 2, 2020, 1, 5)])
+    assert files < set(warehouse.latest_permits.read().inputFiles())
+    assert list(runner.checkpoint.rglob("*.changelog"))
+
+
 def test_a_file_with_an_old_date_is_still_picked_up(spark, runner, tmp_path):
     seen = []
     for name, modified in (("new.csv", 2e9), ("old.csv", 1e9)):

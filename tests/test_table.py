@@ -6,6 +6,7 @@ from pyspark.errors import SparkRuntimeException
 
 from metrogauge import DataError
 from metrogauge.operators.checks import guard
+from metrogauge.session import BROADCAST_ROWS, temporary_settings
 from metrogauge.sources.table import Table
 from tests.builders import frame
 from tests.support import crash_at, rows_of
@@ -32,14 +33,40 @@ def test_an_absent_table_reads_as_empty_and_typed(empty):
     assert not Path(empty.path).exists()
 
 
-@pytest.mark.parametrize("small_file_bytes", [1, 2**30])
-def test_replacing_keeps_staged_repeats_and_other_keys(spark, stored, monkeypatch, small_file_bytes):
-    monkeypatch.setattr("metrogauge.sources.table._SMALL_FILE_BYTES", small_file_bytes)
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_replacing_keeps_staged_repeats_and_other_keys(spark, stored, broadcast_rows):
     for _ in range(2):
-        stored.replace_keys(frame(spark, SCHEMA, NEW))
+        with temporary_settings(spark, {BROADCAST_ROWS: broadcast_rows}):
+            stored.replace_keys(frame(spark, SCHEMA, NEW))
         assert rows_of(stored.read()) == sorted(NEW + STORED[1:])
 
 
+def test_only_the_files_that_hold_a_replaced_key_are_rewritten(spark, empty):
+    empty.append(spark.range(40, numPartitions=4).selectExpr("id AS code", "2020 AS year", "'' AS v"), rebalance=False)
+    files = set(empty.read().inputFiles())
+    empty.upsert(frame(spark, SCHEMA, [(99, 2020, "new")]))
+    assert files < set(empty.read().inputFiles())
+
+    empty.replace_keys(frame(spark, SCHEMA, [(15, 2020, "new")]))
+    (replaced,) = files - set(empty.read().inputFiles())
+    assert ([Path(path).name for path in empty.unused_files()], empty.unused_folders()) == ([Path(replaced).name], [])
+    empty.remove_keys(frame(spark, SCHEMA, [(0, 2020, None)]))
+    assert rows_of(empty.read(), "code", "v") == [(n, "new" * (n in (15, 99))) for n in (*range(1, 40), 99)]
+
+
+def test_upsert_collapses_stored_repeats_in_every_partition(spark, stored):
+    stored.append(frame(spark, SCHEMA, [(1, 2014, "y"), (2, 2014, "z"), (9, 2016, "z")]))
+    stored.upsert(frame(spark, SCHEMA, [(2, 2014, None)]))
+    assert rows_of(stored.read()) == [(1, 2014, "y"), (2, 2014, None), (9, 2016, "z")]
+
+
+def test_a_failed_upsert_adds_no_column(spark, stored):
+    before, rows = stored.snapshot(), spark.range(9).selectExpr("id AS code", "2014 AS year", "0.5D AS w")
+    with pytest.raises(SparkRuntimeException):
+        stored.upsert(guard(rows, "code < 8", "'stop'"))
+    assert stored.snapshot() == before
+
+
 def test_replacing_leaves_untouched_partitions_and_earlier_reads_alone(spark, stored):
     before = stored.read()
     stored.replace_keys(frame(spark, SCHEMA, NEW))
