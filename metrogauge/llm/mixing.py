@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.llm.documents import join_on_key, keyed, text_of
+from metrogauge.llm.documents import keyed, text_of
 from metrogauge.operators.ordered import scan, sum_before
 from metrogauge.operators.skew import lookup_join
 from metrogauge.session import materialize
@@ -66,7 +66,7 @@ def mix_sources(
     """Every row as often as ``plan_mixture`` takes it, with all its columns unchanged."""
     rows = keyed(docs, id_col)
     copies = _copies(rows, mixture, text_col, source_col).where("copies > 0").select("key", "copies")
-    return join_on_key(rows, copies).selectExpr("row", "explode(sequence(1, copies))").select("row.*")
+    return rows.join(copies.hint("merge"), "key").selectExpr("row", "explode(sequence(1, copies))").select("row.*")
 
 
 def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
