@@ -1,7 +1,7 @@
 """Removing lines or paragraphs that occur earlier in the corpus.
 
 Each unit is normalised and hashed where its document lies. Only digests and offsets are grouped, with a partial
-aggregation that reduces a line of a billion documents to one row per task. The texts move at most once, to be cut.
+aggregation that reduces a line of a billion documents to one row per task. The texts move once, to be cut.
 """
 
 import hashlib
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.llm.batches import strings
-from metrogauge.llm.documents import join_on_key, keyed, text_of
+from metrogauge.llm.documents import keyed, text_of
 from metrogauge.operators.skew import oversized, sharded_join
 from metrogauge.session import materialize, ship_with_tasks
 
@@ -64,7 +64,8 @@ def remove_repeated_units(
     # The outer form keeps Spark from computing the units a second time to filter out documents without any.
     units = rows.select("key", "row.rank", F.inline_outer(units_of("row.text")))
     removals = _later_occurrences(materialize(units).where("digest IS NOT NULL"))
-    marked = join_on_key(rows, removals, "left").withColumn("removed", F.expr("coalesce(removed, array())"))
+    marked = rows.join(removals.hint("merge"), "key", "left")
+    marked = marked.withColumn("removed", F.expr("coalesce(removed, array())"))
     return marked.select(
         F.expr("key.id AS doc_id"),
         cut("row.text", "removed.start", "removed.end").alias("text"),
