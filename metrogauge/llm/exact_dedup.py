@@ -67,10 +67,11 @@ def _members(rows: DataFrame, text_col: str, normalise: TextFunction, digest: Te
     hot = oversized(groups.groupBy("digest").agg(F.expr("sum(group_size) AS members")), ["digest"], "members")
 
     # If combining found one content per digest, the digest names the group and no text has to move again.
+    # Every row has a group, but an inner join would compute each digest twice, first to test it for null.
     if repeated_keys(groups, ["digest"]).isEmpty():
-        return sharded_join(contents.drop("content"), groups, ["digest"], ["key"], hot)
+        return sharded_join(contents.drop("content"), groups, ["digest"], ["key"], hot, "left")
     groups = groups.join(contents.selectExpr("key AS winner", "content"), "winner")
-    return sharded_join(contents, groups, ["digest", "content"], ["key"], hot).drop("content")
+    return sharded_join(contents, groups, ["digest", "content"], ["key"], hot, "left").drop("content")
 
 
 def _combine(contents: DataFrame, salts: int) -> DataFrame:
