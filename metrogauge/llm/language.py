@@ -84,7 +84,7 @@ def learn_languages(
 
     An n-gram enters a language's filter if it makes up ``min_share`` of that language's n-grams, which bounds the
     filter's load, and is at least ``min_contrast`` times as common there as in any other language, which keeps
-    quotations and wrong labels out. Only the filters reach the driver; more than ``max_languages`` are an error.
+    quotations and wrong labels out. Only the filters are collected; more than ``max_languages`` are an error.
     A label whose texts are all null or without letters is not learned, and repeated rows count each time.
     """
     labelled = docs.select(F.col(label_col).cast("string").alias("lang"), text_of(text_col).alias("text"))

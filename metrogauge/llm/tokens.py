@@ -29,7 +29,7 @@ _REMEMBERED_WORDS = 1 << 20
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A ``tokenizers`` file and the id that ends each document. Only the driver needs to reach the file."""
+    """A ``tokenizers`` file and the id that ends each document. Executors need no access to the file."""
 
     file_name: str = "byte_bpe_50k.json"
     # By default the folder that the environment variable TOKENIZER_DIR names.
