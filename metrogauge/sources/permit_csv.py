@@ -70,16 +70,15 @@ def convert_sheets(cells: DataFrame, folder: str) -> DataFrame:
     """
     headers = materialize(permit_sheets.sheet_headers(cells))
     report(permit_sheets.missing_sheet_columns(cells, headers), "required columns missing from permit sheets")
-    rows = permit_sheets.rows_below_header(cells, headers, F.size("names").alias("width"))
-    fitted = "slice(cells || array_repeat('', width), 1, width)"
+    titles = csv_record(F.concat(F.lit(list(_ORIGIN_COLUMNS)), "names"))
+    layout = F.struct(titles.alias("titles"), F.size("names").alias("width")).alias("layout")
+    rows = permit_sheets.rows_below_header(cells, headers, layout)
+    fitted = "slice(cells || array_repeat('', layout.width), 1, layout.width)"
     line = F.struct("row_no", csv_record(f"array(file_path, string(row_no)) || {fitted}").alias("text"))
-    parts = rows.groupBy(*_FILE, F.expr(f"row_no DIV {_ROWS_PER_FILE}")).agg(
-        F.sort_array(F.collect_list(line))["text"].alias("lines")
-    )
 
     # Spark's CSV writer has one header for a whole job, so each file's text is put together here and written whole.
-    text = F.concat_ws("\n", csv_record(F.concat(F.lit(list(_ORIGIN_COLUMNS)), "names")), "lines")
-    texts = parts.join(headers, "file_path").select("year", "month", text)
+    text = F.concat_ws("\n", F.first("layout.titles"), F.sort_array(F.collect_list(line))["text"]).alias("text")
+    texts = rows.groupBy(*_FILE, F.expr(f"row_no DIV {_ROWS_PER_FILE}")).agg(text).select("year", "month", "text")
     texts.write.partitionBy("year", "month").option("maxRecordsPerFile", 1).text(str(folder))
     written = Folder(cells.sparkSession, folder)
     for name in written.names("year=*/month=*/part-*.txt"):
