@@ -6,6 +6,8 @@ from math import inf
 import pytest
 
 from metrogauge.catalog import all_queries
+from metrogauge.metrics.permits import SIZE_CLASSES
+from metrogauge.sources.dataset import SCHEMAS
 from tests.builders import SOME_DAY, permit_row, staged_row, wage_row
 from tests.odd_data import write_dataset
 from tests.support import assert_same_rows, rows_of
@@ -27,6 +29,15 @@ def yearly(series):
     }
 
 
+def changed(table, row, **values):
+    names = [field.split()[0] for field in SCHEMAS[table].split(",")]
+    return tuple((dict(zip(names, row)) | values).values())
+
+
+def sized_row(code, month, total, sizes):
+    return changed("permit_rows", permit_row(code, 2020, month, total), **dict(zip(SIZE_CLASSES, sizes)))
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     return lambda name, **tables: all_queries()[name](spark, write_dataset(tmp_path / name, tables))
@@ -282,3 +293,88 @@ def test_industry_growth(run):
     assert rows_of(series, "usable_quarters", "total_wages", "wage_index") == [(3, 270, None), (4, 120, 3)]
     leaders = run("industry_growth_leaders", wage_rows=rows).select("gain_rank", "industry_code", "gain_share")
     assert_same_rows(leaders.collect(), [(1, "b", 0.4), (2, "a", 0.2), (3, "c", 0.2)])
+
+
+def test_source_inventory(run):
+    wages = [wage_row(1, 2020, 1, 5, at=JAN)] * 2 + [wage_row(9, 2020, 2, None, at=FEB)]
+    permits = [permit_row(1, 2020, 1, 0, at=MAR), permit_row(None, 2020, 1, None, 9, at=APR)]
+    found = run("source_inventory", metros=towns(1), wage_rows=wages, permit_rows=permits)
+    assert rows_of(found) == [("permits", 2020, 1, 1, 1, 1, MAR), ("wages", 2020, 3, 2, 1, 2, FEB)]
+
+
+def test_permit_size_reconciliation(run):
+    rows = [sized_row(1, month, total, (3, 1, 0, 0)) for month, total in enumerate([4, 40, None, 0], 1)]
+    found = run("permit_size_reconciliation", permit_rows=[*rows, sized_row(1, 5, 9, (1, None, 0, 0))])
+    assert rows_of(found, "month", "problem") == [(2, "extra_zero"), (3, "no_total"), (4, "mismatch")]
+
+
+def test_permit_structure_mix(run):
+    rows = [sized_row(1, 1, 99, (3, 1, 0, 0)), sized_row(1, 2, 9, (9, None, 0, 0)), sized_row(2, 1, 4, (1, 3, 0, 0))]
+    found = run("permit_structure_mix", metros=towns(1, 2), permit_rows=[*rows, sized_row(9, 1, 8, (0, 0, 8, 0))])
+    assert rows_of(found.where("code = 1").drop("code", "year")) == [
+        ("units_1", 3, 0.75, 0.5, 1.5),
+        ("units_2", 1, 0.25, 0.5, 0.5),
+        ("units_3_4", 0, 0, 0, None),
+        ("units_5_plus", 0, 0, 0, None),
+    ]
+
+
+def test_combined_area_gap(run):
+    series = {1: [(10, 2), (40, 2)], 2: [(10, 2), (20, 4)], 3: [(10, 1), (10, 0)], 4: [(1, 1), (1, 1)]}
+    tables = yearly({code: [(1, 1), *own] for code, own in series.items()})
+    later = [(1, 2025, 7), (1, 2026, None), (2, 2025, 7), (3, 2025, 8)]
+    tables["permit_rows"] += [changed("permit_rows", permit_row(code, y, 1, 0), csa=csa) for code, y, csa in later]
+    assert rows_of(run("combined_area_gap", **tables).where("year = 2016").drop("year")) == [
+        (1, 7, 2, 4, 2, 1),
+        (2, 7, 2, 1, 2, 4),
+        (3, 8, 1, inf, inf, None),
+    ]
+
+
+def test_wage_shift_share(run):
+    rows = [
+        wage_row(code, year, quarter, 10 * factor ** (year - 2020), row_no, 44, sector)
+        for row_no, (code, sector, factor) in enumerate([(1, "a", 3), (1, "b", 1), (2, "a", 1), (2, "b", 0)])
+        for year in (2020, 2021)
+        for quarter in range(1, 5)
+    ]
+    expected = [(1, 2021, 2, 2, 5 / 3, 0.9, 4 / 3), (2, 2021, 1, 1, 5 / 3, 1.2, 0.5)]
+    assert rows_of(run("wage_shift_share", wage_rows=rows)) == [pytest.approx(row) for row in expected]
+
+
+def test_permits_per_new_job(run):
+    jobs = {2014: 100, 2015: 125, 2016: 125, 2017: 0}
+    wages = [
+        changed("wage_rows", wage_row(1, year, quarter, 1), month1_emplvl=n, month2_emplvl=n, month3_emplvl=n)
+        for year, n in jobs.items()
+        for quarter in range(1, 5)
+    ]
+    permits = [permit_row(1, year, 1, 5) for year in jobs]
+    found = run("permits_per_new_job", metros=towns(1), wage_rows=wages, permit_rows=permits)
+    assert rows_of(found.where("year <= 2017").drop("code", "total_permits")) == [
+        (2014, 100, None, 50, None),
+        (2015, 125, 25, 40, 0.2),
+        (2016, 125, 0, 40, None),
+        (2017, None, None, None, None),
+    ]
+
+
+def test_permit_seasonal_adjustment(run):
+    rows = [permit_row(1, year, m, units) for year in (2014, 2015) for m, units in enumerate([0, 24, *[12] * 10], 1)]
+    found = run("permit_seasonal_adjustment", metros=towns(1), permit_rows=rows).where("year <= 2015 AND month <= 2")
+    assert rows_of(found.drop("code")) == [
+        (2014, 1, 0, None, 0, None),
+        (2014, 2, 24, None, 2, 12),
+        (2015, 1, 0, 12, 0, None),
+        (2015, 2, 24, 12, 2, 12),
+    ]
+
+
+def test_wage_permit_lag_correlation(run):
+    wages = [wage_row(1, 2014 + n, quarter, quarter**n) for n in range(3) for quarter in range(1, 5)]
+    permits = [permit_row(1, 2014 + n, m, (2 * ((m + 2) // 3)) ** n) for n in range(3) for m in range(1, 13)]
+    found = run("wage_permit_lag_correlation", metros=towns(1), wage_rows=wages, permit_rows=permits)
+    assert rows_of(found.drop("code")) == [
+        pytest.approx((0, 8, 1, 2)),
+        *((lag, 8 - lag, None, None) for lag in range(1, 9)),
+    ]
