@@ -5,6 +5,7 @@ tried only there, and a credential that carries a checksum counts only if the ch
 """
 
 import hashlib
+import heapq
 import re
 import string
 import zlib
@@ -126,7 +127,7 @@ def find_secrets(
 
     @F.arrow_udf("array<struct<kind string, start bigint, end bigint>>")
     def secrets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(rules)
+        scanner = Scanner(rules)
         for texts in batches:
             yield pa.array([scanner.spans(text) for text in strings(texts)], _SPANS)
 
@@ -138,7 +139,9 @@ def _fold(text: str) -> str:
     return text.encode("ascii", "replace").translate(_FOLD).decode("ascii")
 
 
-class _Scanner:
+class Scanner:
+    """Applies the rules to one text at a time."""
+
     def __init__(self, rules: Sequence[Rule]):
         self._rules = rules
         self._patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
@@ -150,14 +153,23 @@ class _Scanner:
         for keyword, numbers in triggered.items():
             self._automaton.add_word(keyword, (len(keyword), numbers))
         self._automaton.make_automaton()
+        self._longest = max(map(len, triggered))
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
-        hits = self._automaton.iter(_fold(text))
-        starts = sorted((last + 1 - length, number) for last, (length, numbers) in hits for number in numbers)
         spans, free_from = [], [0] * len(self._rules)
-        for start, number in starts:
+        for start, number in self._starts(text):
             if start >= free_from[number] and (match := self._patterns[number].match(text, start)):
                 free_from[number] = match.end()
                 if self._rules[number].accepts(match):
                     spans.append((self._rules[number].kind, start, match.end()))
         return spans
+
+    def _starts(self, text: str) -> Iterator[tuple[int, int]]:
+        """Each hit's offset and rule, in order. Hits arrive by their end, so only those of the last few places wait."""
+        waiting = []
+        for last, (length, numbers) in self._automaton.iter(_fold(text)):
+            while waiting and waiting[0][0] <= last - self._longest:
+                yield heapq.heappop(waiting)
+            for number in numbers:
+                heapq.heappush(waiting, (last + 1 - length, number))
+        yield from sorted(waiting)

@@ -4,9 +4,10 @@ import hashlib
 import random
 import re
 import string
+import tracemalloc
 import zlib
 
-from metrogauge.llm.secrets import RULES, bech32_holds, find_secrets
+from metrogauge.llm.secrets import RULES, Scanner, bech32_holds, find_secrets
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
 
@@ -91,3 +92,15 @@ def test_repeated_rows_and_empty_tables(spark):
     found = find_secrets(documents(spark, [(None, None), (None, None), (1, "")]))
     assert rows_of(found) == [(None, []), (None, []), (1, [])]
     assert find_secrets(documents(spark, [])).count() == 0
+
+
+def test_a_text_with_a_hit_at_every_place_needs_little_memory():
+    scanner, text = Scanner(RULES), "a" * 100_000
+    tracemalloc.start()
+    try:
+        spans = scanner.spans(text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert spans == [("hex", 0, len(text))]
+    assert peak < 10 * len(text)
