@@ -57,6 +57,15 @@ def split_fingerprint(count: int, max_distance: int) -> list[Segment]:
     return [segment for segment in segments if segment.radius >= 0]
 
 
+def cheapest_segments(fingerprints: int, max_distance: int) -> list[Segment]:
+    """The cheapest layout among those with few enough segments to be searched by balls.
+
+    One segment per differing bit would need no balls, but its few buckets grow in step with the corpus.
+    """
+    layouts = [split_fingerprint(count, max_distance) for count in range(2, max(max_distance // 2, 1) + 2)]
+    return min(layouts, key=lambda layout: sum(segment.cost(fingerprints) for segment in layout))
+
+
 def hamming_links(
     fingerprints: DataFrame, max_distance: int, segment_count: int | None = None, cell_size: int = 1024
 ) -> DataFrame:
@@ -65,9 +74,10 @@ def hamming_links(
     The input should be cheap to read. ``segment_count`` and ``cell_size`` change only the speed; by default the
     number of segments is the cheapest one for the number of fingerprints.
     """
-    total = fingerprints.count()
-    layouts = [split_fingerprint(count, max_distance) for count in ([segment_count] if segment_count else range(2, 9))]
-    segments = min(layouts, key=lambda layout: sum(segment.cost(total) for segment in layout))
+    if segment_count:
+        segments = split_fingerprint(segment_count, max_distance)
+    else:
+        segments = cheapest_segments(fingerprints.count(), max_distance)
 
     values = ", ".join(f"shiftrightunsigned(fingerprint, {s.shift}) & {(1 << s.bits) - 1}L" for s in segments)
     entries = fingerprints.selectExpr("fingerprint", f"posexplode(array({values})) AS (segment, value)")

@@ -6,7 +6,7 @@ import string
 import pytest
 import xxhash
 
-from metrogauge.llm.hamming import hamming_links, split_fingerprint
+from metrogauge.llm.hamming import cheapest_segments, hamming_links, split_fingerprint
 from metrogauge.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
 from tests.builders import frame
 from tests.llm.corpus import documents, prose
@@ -49,6 +49,11 @@ def test_no_close_pair_escapes_all_segments():
         assert sum(segment.radius + 1 for segment in split_fingerprint(count, distance)) == distance + 1
 
 
+@pytest.mark.parametrize(("fingerprints", "balls"), [(10, [1, 22, 23]), (10**7, [1, 22, 23]), (10**11, [33, 529])])
+def test_corpora_of_every_size_are_searched_by_balls(fingerprints, balls):
+    assert [len(segment.ball()) for segment in cheapest_segments(fingerprints, 4)] == balls
+
+
 @pytest.mark.parametrize(("segment_count", "cell_size"), [(2, 1024), (3, 4), (4, 40)])
 def test_links_connect_what_all_close_pairs_connect(spark, tiny_tasks, segment_count, cell_size):
     dice = random.Random(segment_count)
