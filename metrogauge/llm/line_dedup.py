@@ -1,30 +1,26 @@
-"""Removing lines or paragraphs that occur earlier in the corpus.
+"""Removing lines, paragraphs and long passages that occur earlier in the corpus.
 
 Each unit is normalised and hashed where its document lies. Only digests and offsets are grouped, with a partial
 aggregation that reduces a line of a billion documents to one row per task. The texts move once, to be cut.
 """
 
-import hashlib
-import itertools
-import re
-import unicodedata
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from metrogauge.llm.batches import strings
+from metrogauge.llm.batches import portions
 from metrogauge.llm.documents import keyed, text_of
+from metrogauge.llm.text_units import ENDINGS, Unit, delimited_units, phrase_units
 from metrogauge.operators.skew import oversized, sharded_join
 from metrogauge.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# What ends a unit: a line break, or one that is followed by blank lines.
-_ENDINGS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[^\S\n]*\n)+")}
-
-_UNITS = pa.list_(pa.struct([("digest", pa.binary()), ("start", pa.int64()), ("end", pa.int64())]))
+_OFFSETS = [("start", pa.int64()), ("end", pa.int64())]
+_UNITS = pa.list_(pa.struct([("digest", pa.binary()), *_OFFSETS]))
+_SPAN = pa.struct([*_OFFSETS, ("kept_in", pa.int64()), ("kept_at", pa.int64())])
+_CUT = pa.struct([("text", pa.string()), ("removed", pa.list_(_SPAN))])
 
 
 def remove_repeated_units(
@@ -34,43 +30,54 @@ def remove_repeated_units(
     unit: str = "line",
     min_chars: int = 20,
     rank_col: str | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Keep the earliest occurrence of every ``unit``, a line or a paragraph, and cut out all others.
 
     Returns for every row ``doc_id``, the remaining ``text``, ``removed_chars`` and the ``removed`` spans. Their
     ``start`` and ``end`` count code points of the original text and include the line break that ends the unit;
-    ``kept_in`` and ``kept_at`` are the id and offset of the occurrence that stays.
+    ``kept_in`` and ``kept_at`` are the id and offset of the earliest occurrence. Units that overlap come as one
+    span, which names the origin of the first.
 
     Units are equal if they agree after NFKC, case folding and collapsing white space. Those left with fewer than
-    ``min_chars`` characters repeat by chance and always stay. Occurrences rank by ``rank_col`` if there is one,
+    ``min_chars`` characters repeat by chance and are left out. Occurrences rank by ``rank_col`` if there is one,
     then by id, both with null last, and then by offset, so a unit that repeats within a document also goes.
 
+    With ``passage_words``, some phrases of just over half that many words are units too. Every repeated passage of
+    that length or more is then caught, even if it shares no whole line with its original, and fewer than half that
+    many words remain at either end of it. Apart from whole units, nothing shorter than a phrase is ever cut.
+
     A null text is empty, and a document that loses everything keeps its row. Of repeated rows, one keeps its text.
     Other columns are ignored, and an empty table gives no rows.
     """
-    ending = _ENDINGS[unit]
+    ending = ENDINGS[unit]
     rank = F.struct(F.isnull(rank_col), rank_col) if rank_col else F.lit(0)
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"), rank.alias("rank"))
     rows = keyed(texts, "id")
 
-    @F.arrow_udf("array<struct<digest binary, start bigint, end bigint>>")
+    def split(text: str) -> list[Unit]:
+        phrases = phrase_units(text, passage_words) if passage_words else ()
+        return [*delimited_units(text, ending, min_chars), *phrases]
+
+    @F.arrow_udf(from_arrow_type(_UNITS))
     def units_of(texts: pa.Array) -> pa.Array:
-        return pa.array([list(_units(text, ending, min_chars)) for text in strings(texts)], _UNITS)
+        return pa.concat_arrays([pa.array(map(split, texts[part].to_pylist()), _UNITS) for part in portions(texts)])
 
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        return pa.array(map(_outside, strings(texts), starts.to_pylist(), ends.to_pylist()), pa.string())
+    @F.arrow_udf(from_arrow_type(_CUT))
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        results = (map(_cut, texts[part].to_pylist(), spans[part].to_pylist()) for part in portions(texts))
+        return pa.concat_arrays([pa.array(result, _CUT) for result in results])
 
     # The outer form keeps Spark from computing the units a second time to filter out documents without any.
     units = rows.select("key", "row.rank", F.inline_outer(units_of("row.text")))
     removals = _later_occurrences(materialize(units).where("digest IS NOT NULL"))
     marked = rows.join(removals.hint("merge"), "key", "left")
-    marked = marked.withColumn("removed", F.expr("coalesce(removed, array())"))
-    return marked.select(
-        F.expr("key.id AS doc_id"),
-        cut("row.text", "removed.start", "removed.end").alias("text"),
-        F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS removed_chars"),
-        "removed",
+    cleaned = marked.select("key", cut("row.text", F.expr("coalesce(removed, array())")).alias("cut"))
+    return cleaned.selectExpr(
+        "key.id AS doc_id",
+        "cut.text",
+        "aggregate(cut.removed, 0L, (total, span) -> total + span.end - span.start) AS removed_chars",
+        "cut.removed",
     )
 
 
@@ -85,13 +92,12 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     return later.groupBy("key").agg(F.expr(f"sort_array(collect_list({span})) AS removed"))
 
 
-def _units(text: str, ending: re.Pattern, min_chars: int) -> Iterator[tuple[bytes, int, int]]:
-    bounds = itertools.chain([0], (match.end() for match in ending.finditer(text)), [len(text)])
-    for start, end in itertools.pairwise(bounds):
-        normalised = " ".join(unicodedata.normalize("NFKC", text[start:end]).casefold().split())
-        if normalised and len(normalised) >= min_chars:
-            yield hashlib.blake2b(normalised.encode(), digest_size=16).digest(), start, end
-
-
-def _outside(text: str, starts: list[int], ends: list[int]) -> str:
-    return "".join(text[after:before] for after, before in zip([0, *ends], [*starts, len(text)]))
+def _cut(text: str, spans: list[dict]) -> tuple[str, list[dict]]:
+    """The text outside the sorted ``spans``, and the spans with those that overlap merged into the first."""
+    kept, merged, position = [], [], 0
+    for span in spans:
+        if span["start"] >= position:
+            kept.append(text[position : span["start"]])
+            merged.append(span)
+        position = merged[-1]["end"] = max(position, span["end"])
+    return "".join([*kept, text[position:]]), merged

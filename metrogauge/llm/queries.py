@@ -70,8 +70,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier one has, and where those lines were."""
-    return remove_repeated_units(read_table(spark, data_dir, "documents"))
+    """Every document without the lines and long passages that an earlier one has, and where those were."""
+    return remove_repeated_units(read_table(spark, data_dir, "documents"), passage_words=50)
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
+import itertools
 import random
 
+import pytest
+
 from metrogauge.llm.line_dedup import remove_repeated_units
+from metrogauge.llm.text_units import phrase_units
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
 
@@ -36,6 +40,40 @@ def test_result_equals_a_loop_though_one_line_is_everywhere(spark, tiny_tasks):
     assert rows_of(cleaned.drop("removed")) == expected
 
 
+def numbered(stem, count):
+    return [f"{stem}x{n}" for n in range(count)]
+
+
+def test_passages_inside_lines_go_and_other_text_stays(spark, tiny_tasks):
+    passages = [numbered(f"é{size}", size) for size in (50, 51, 60, 300)]
+    originals = [" ".join(["😀", *passage, "end"]) for passage in passages]
+    copies = [
+        " ".join([*numbered(f"a{n}", n), *map(str.upper, passages[n % 4]), *numbered(f"z{n}", 30)]) for n in range(24)
+    ]
+    quotation = " ".join([*numbered("before", 40), *passages[3][100:125], *numbered("after", 40)])
+    texts = [*originals, *copies, quotation]
+    docs = documents(spark, list(enumerate(texts)))
+    cleaned = sorted(remove_repeated_units(docs, passage_words=50).collect())
+
+    assert [row.text for row in cleaned if not row.removed] == [*originals, quotation]
+    for row in cleaned[4:-1]:
+        ((start, end, kept_in, kept_at),) = row.removed
+        text, passage = texts[row.doc_id], passages[row.doc_id % 4]
+        assert (row.text, row.removed_chars, kept_in) == (text[:start] + text[end:], end - start, row.doc_id % 4)
+        assert texts[kept_in][kept_at:].startswith(text[start:end].lower())
+        assert len(text[start:end].split()) >= max(len(passage) - 48, 26)
+    assert remove_repeated_units(docs).where("removed_chars > 0").isEmpty()
+
+
+@pytest.mark.parametrize("passage_words", [1, 7, 50])
+def test_phrases_depend_on_neither_position_nor_line_breaks(passage_words):
+    words = numbered("w", 40_000)
+    phrases = list(phrase_units(" ".join(words), passage_words))
+    moved = list(phrase_units("\n".join([*numbered("lead", 777), *words]), passage_words))
+    assert [digest for digest, *_ in phrases] == [digest for digest, *_ in moved[-len(phrases) :]]
+    assert all(start < following <= end for (_, start, end), (_, following, _) in itertools.pairwise(phrases))
+
+
 def test_nulls_and_repeated_rows(spark):
     docs = documents(spark, [(1, "line"), (1, "line"), (None, "line"), (2, None), (3, ""), (4, "\n\n")])
     cleaned = remove_repeated_units(docs, min_chars=0)

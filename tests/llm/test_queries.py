@@ -53,6 +53,18 @@ def test_held_out_languages(spark, data_dir, docs):
     assert sum(row.lang_pred == docs[row.doc_id].lang for row in held_out) >= 0.98 * len(held_out)
 
 
+def test_every_document_that_repeats_a_long_passage_is_cut(spark, data_dir, docs):
+    seen, repeating = set(), set()
+    for n in sorted(docs):
+        words = (docs[n].text or "").split()
+        passages = {" ".join(words[first : first + 50]) for first in range(len(words) - 49)}
+        if passages & seen:
+            repeating.add(n)
+        seen |= passages
+    cut = {row.doc_id for row in queries.repeated_line_removal(spark, data_dir).collect() if row.removed}
+    assert repeating and repeating <= cut
+
+
 def test_packed_pieces(spark, data_dir, docs):
     ids = dict(zip(docs, plain_ids(row.text for row in docs.values())))
     filled = Counter()
