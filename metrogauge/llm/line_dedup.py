@@ -1,7 +1,8 @@
 """Removing lines, paragraphs and long passages that occur earlier in the corpus.
 
-Each unit is normalised and hashed where its document lies. Only digests and offsets are grouped, with a partial
-aggregation that reduces a line of a billion documents to one row per task. The texts move once, to be cut.
+Each unit is normalised and hashed where its document lies, and only digests and offsets are grouped. A line of a
+billion documents is reduced to one row per task, and its verdict returns by a salted join. The texts move once,
+to be cut.
 """
 
 import pyarrow as pa
@@ -12,11 +13,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 from metrogauge.llm.batches import portions
 from metrogauge.llm.documents import keyed, text_of
 from metrogauge.llm.text_units import ENDINGS, Unit, delimited_units, phrase_units
-from metrogauge.operators.skew import oversized, sharded_join
-from metrogauge.session import materialize, ship_with_tasks
+from metrogauge.operators.skew import hot_keys, oversized, sharded_join, with_shards
+from metrogauge.session import materialize, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
+_BUCKETS_PER_PARTITION = 64
+_OCCURRENCE = ("digest", "rank", "key", "start", "end")
+_EARLIEST = "min(struct(rank, key, start))"
+
 _OFFSETS = [("start", pa.int64()), ("end", pa.int64())]
 _UNITS = pa.list_(pa.struct([("digest", pa.binary()), *_OFFSETS]))
 _SPAN = pa.struct([*_OFFSETS, ("kept_in", pa.int64()), ("kept_at", pa.int64())])
@@ -83,15 +88,33 @@ def remove_repeated_units(
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
     """The spans to be ``removed``, in order, for each ``key`` that has any."""
-    groups = units.groupBy("digest").agg(F.expr("min(struct(rank, key, start)) AS earliest"), F.expr("count(*) AS n"))
-    repeated = materialize(groups.where("n > 1"))
-    hot = oversized(repeated, ["digest"], "n")
-    occurrences = sharded_join(units, repeated, ["digest"], ["key", "start"], hot)
+    # Counting buckets of digests shuffles next to nothing, and a digest can only be hot if its bucket is.
+    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(units.sparkSession)
+    units = units.withColumn("bucket", F.pmod(F.xxhash64("digest"), buckets))
+    hot = hot_keys(units, ["bucket"])
+    if hot is None:
+        occurrences = _earliest_by_window(units)
+    else:
+        ordinary, crowded = (with_shards(units, hot).where(size) for size in ("_shards = 1", "_shards > 1"))
+        occurrences = _earliest_by_window(ordinary).unionByName(_earliest_by_join(crowded))
     span = "struct(start, end, earliest.key.id AS kept_in, earliest.start AS kept_at)"
     later = occurrences.where("key <> earliest.key OR start <> earliest.start")
     return later.groupBy("key").agg(F.expr(f"sort_array(collect_list({span})) AS removed"))
 
 
+def _earliest_by_window(units: DataFrame) -> DataFrame:
+    """Add each digest's ``earliest`` occurrence in one shuffle, which brings all of them to one task."""
+    return units.select(*_OCCURRENCE).withColumn("earliest", F.expr(f"{_EARLIEST} OVER (PARTITION BY digest)"))
+
+
+def _earliest_by_join(units: DataFrame) -> DataFrame:
+    """Add the ``earliest`` occurrence to the units that repeat, however often they do."""
+    groups = units.groupBy("digest").agg(F.expr(f"{_EARLIEST} AS earliest"), F.expr("count(*) AS n"))
+    repeated = materialize(groups.where("n > 1"))
+    hot = oversized(repeated, ["digest"], "n")
+    return sharded_join(units.select(*_OCCURRENCE), repeated.drop("n"), ["digest"], ["key", "start"], hot)
+
+
 def _cut(text: str, spans: list[dict]) -> tuple[str, list[dict]]:
     """The text outside the sorted ``spans``, and the spans with those that overlap merged into the first."""
     kept, merged, position = [], [], 0

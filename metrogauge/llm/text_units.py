@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 
 from metrogauge.session import ship_with_tasks
 
@@ -22,9 +21,10 @@ ship_with_tasks(__name__)
 # What ends a unit: a line break, or one that is followed by blank lines.
 ENDINGS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[^\S\n]*\n)+")}
 
-# A word, and the white space that follows it on its line.
-_WORD = re.compile(r"(\S+)[^\S\r\n]*")
-_WORDS_AT_ONCE = 1 << 14
+_WORD_START = re.compile(r"(?<=\s)\S")
+# By code point, up to the one after the last white space character.
+_IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
+_STRETCH_CHARS = 1 << 17
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # A digest, and the code points at which its text starts and ends.
@@ -37,31 +37,45 @@ def delimited_units(text: str, ending: re.Pattern, min_chars: int) -> Iterator[U
     for start, end in itertools.pairwise(bounds):
         normalised = " ".join(_fold(text[start:end]).split())
         if normalised and len(normalised) >= min_chars:
-            yield _digest(normalised.encode()), start, end
+            yield hashlib.blake2b(normalised.encode(), digest_size=16).digest(), start, end
 
 
 def phrase_units(text: str, passage_words: int) -> Iterator[Unit]:
     """From every run of ``passage_words`` words, the phrase with the lowest hash, and of equal ones the first.
 
     A phrase is just over half as long as the run, so those of a longer passage leave no word out between them.
+    Its span includes the white space that follows it.
     """
     size = passage_words // 2 + 1
-    weights = np.cumprod(np.full(size, _MULTIPLIER))
-    matches, words, latest = _WORD.finditer(text), [], -1
-    while len(words := words + list(itertools.islice(matches, max(_WORDS_AT_ONCE, passage_words)))) >= passage_words:
-        folded = _fold("\n".join([word[1] for word in words])).encode().split(b"\n")
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, folded), "<u8")
-        rivals = sliding_window_view(sliding_window_view(hashes, size) @ weights, passage_words - size + 1)
-        for first in np.unique(rivals.argmin(axis=1) + np.arange(len(rivals))).tolist():
-            if words[first].start() > latest:
-                latest = words[first].start()
-                yield _digest(hashes[first : first + size].tobytes()), latest, words[first + size - 1].end()
-        words = words[len(rivals) :]
+    start, end, latest = 0, 0, -1
+    # A long text is read in stretches that overlap by one word less than a run.
+    while end < len(text):
+        following = _WORD_START.search(text, end + _STRETCH_CHARS)
+        end = following.start() if following else len(text)
+        words = text[start:end].split()
+        if len(words) < passage_words:
+            continue
+        folded = _fold("\n".join(words)).encode().split(b"\n")
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, folded), "<u8", len(words))
+        bounds = [*(_word_starts(text[start:end]) + start).tolist(), end]
+        for first in _winnow(hashes, size, passage_words - size + 1):
+            if bounds[first] > latest:
+                latest = bounds[first]
+                yield xxhash.xxh3_128_digest(b" ".join(folded[first : first + size])), latest, bounds[first + size]
+        start = bounds[-passage_words]
+
+
+def _word_starts(text: str) -> np.ndarray:
+    is_space = _IS_SPACE.take(np.frombuffer(f" {text}".encode("utf-32-le"), "<u4"), mode="clip")
+    return (is_space[:-1] > is_space[1:]).nonzero()[0]
+
+
+def _winnow(word_hashes: np.ndarray, size: int, rivals: int) -> list[int]:
+    """Where those phrases of ``size`` words begin that have the lowest hash of any ``rivals`` in a row."""
+    hashes = np.correlate(word_hashes, np.full(size, _MULTIPLIER).cumprod())
+    runs = np.ndarray((len(hashes) - rivals + 1, rivals), hashes.dtype, hashes, strides=hashes.strides * 2)
+    return np.bincount(runs.argmin(axis=1) + np.arange(len(runs))).nonzero()[0].tolist()
 
 
 def _fold(text: str) -> str:
     return unicodedata.normalize("NFKC", text).casefold()
-
-
-def _digest(content: bytes) -> bytes:
-    return hashlib.blake2b(content, digest_size=16).digest()
