@@ -16,23 +16,23 @@ from metrogauge.session import broadcast_bytes, broadcast_rows, materialize, row
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> DataFrame | None:
     """The keys with too many rows for one task and the ``_shards`` that each needs, or None if there are none.
 
     This runs a count over the key columns. Null is a key like any other.
     """
-    return oversized(rows.groupBy(*keys).agg(F.expr("count(*) AS _rows")), keys, "_rows")
+    return oversized(rows.groupBy(*keys).agg(F.expr("count(*) AS _rows")), keys, "_rows", min_rows)
 
 
-def oversized(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame | None:
+def oversized(counts: DataFrame, keys: Sequence[str], count: str, min_rows: int | None = None) -> DataFrame | None:
     """``hot_keys`` for a table that already has one row per key, with its ``count``.
 
-    A key is hot if it has more rows than ``rows_per_task`` and than an even share of one shuffle partition.
-    There are thus fewer hot keys than partitions, so the result is marked for broadcast.
+    A key is hot if it has more than ``min_rows``, by default ``rows_per_task``, and more than an even share of one
+    shuffle partition. There are thus fewer hot keys than partitions, so the result is marked for broadcast.
     """
     spark = counts.sparkSession
     total, largest = counts.selectExpr(f"coalesce(sum({count}), 0)", f"coalesce(max({count}), 0)").first()
-    limit = max(rows_per_task(spark), total // shuffle_partitions(spark))
+    limit = max(min_rows or rows_per_task(spark), total // shuffle_partitions(spark))
     if largest <= limit:
         return None
     hot = counts.where(f"{count} > {limit}").select(*keys, F.expr(f"ceil({count} / {limit}) AS _shards"))
