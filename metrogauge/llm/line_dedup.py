@@ -91,7 +91,7 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     # Counting buckets of digests shuffles next to nothing, and a digest can only be hot if its bucket is.
     buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(units.sparkSession)
     units = units.withColumn("bucket", F.pmod(F.xxhash64("digest"), buckets))
-    hot = hot_keys(units, ["bucket"])
+    hot = hot_keys(units, ["bucket"], min_rows=1)
     if hot is None:
         occurrences = _earliest_by_window(units)
     else:
@@ -111,7 +111,7 @@ def _earliest_by_join(units: DataFrame) -> DataFrame:
     """Add the ``earliest`` occurrence to the units that repeat, however often they do."""
     groups = units.groupBy("digest").agg(F.expr(f"{_EARLIEST} AS earliest"), F.expr("count(*) AS n"))
     repeated = materialize(groups.where("n > 1"))
-    hot = oversized(repeated, ["digest"], "n")
+    hot = oversized(repeated, ["digest"], "n", min_rows=1)
     return sharded_join(units.select(*_OCCURRENCE), repeated.drop("n"), ["digest"], ["key", "start"], hot)
 
 
