@@ -4,9 +4,12 @@ The operators decide on short summaries and then return to the documents, so the
 and the same on every read. An id alone is not that if it can be null or repeated.
 """
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrogauge.llm.key_screen import KeyScreen
 from metrogauge.operators.keyed import repeated_keys
 from metrogauge.operators.ordered import scan, sum_before
 from metrogauge.operators.skew import is_short
@@ -33,10 +36,19 @@ def keyed(docs: DataFrame, id_col: str) -> DataFrame:
     return rows.selectExpr("struct(isnull(id) AS unknown, id, copy) AS key", "row")
 
 
-def join_on_key(rows: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
-    """Join ``keyed`` rows to a table with at most one row per key. The texts stay in place if it is short."""
+def join_on_key(rows: DataFrame, decisions: DataFrame, how: Literal["left", "left_anti"]) -> DataFrame:
+    """Join ``keyed`` rows to a table with at most one row per key, moving as few texts as possible.
+
+    None move if that table is short. Otherwise only those move that a Bloom filter of its keys cannot clear, and all
+    of them only if no such filter fits a broadcast. The result is the same each way.
+    """
     decisions = materialize(decisions)
-    return rows.join(F.broadcast(decisions) if is_short(decisions) else decisions.hint("merge"), "key", how)
+    if is_short(decisions):
+        return rows.join(F.broadcast(decisions), "key", how)
+    if (screen := KeyScreen.of(decisions)) is None:
+        return rows.join(decisions.hint("merge"), "key", how)
+    suspects, cleared = screen.split(rows)
+    return suspects.join(decisions.hint("merge"), "key", how).unionByName(cleared, allowMissingColumns=True)
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
