@@ -11,17 +11,18 @@ dealt into ``m`` slices, and each slice gives a query one list of partial scores
    cutoff have their missing parts looked up, and the best exact scores are merged.
 
 A task holds all lists of one block of candidates for one block of queries. The many entries of the second phase
-therefore never cross the network: at most k rows per query and block do, however many candidates tie.
+therefore never cross the network: at most k rows per query and block do, however many candidates tie. A vector is
+copied once per block of the other side, so blocks are as large as memory allows, and are scored in small tiles.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from metrogauge.session import materialize, ship_with_tasks, shuffle_partitions
@@ -30,7 +31,11 @@ ship_with_tasks(__name__)
 
 # Scores stay within this size, which leaves room in 64 bits for the bounds built on them.
 _LARGEST = 1 << 61
-_QUERIES_AT_ONCE = 256
+# The mean number of components in a block, at most. They take 8 bytes each.
+_BLOCK_VALUES = 1 << 22
+# Blocks are not made smaller than this just to occupy more tasks.
+_WORTHWHILE_ROWS = 4096
+_TILE_CELLS = 1 << 20
 _SCORES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 # The row, the column and the exact score of some cells of a tile.
@@ -51,7 +56,7 @@ def top_k_search(
     vector_col: str = "embedding",
     skip_own_id: bool = True,
     lists: int = 2,
-    block_rows: int = 4096,
+    block_rows: int = 1 << 16,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products of whole-number vectors: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -59,18 +64,22 @@ def top_k_search(
     vector or any component is null. Rows that share an id count once, with the greatest of their vectors. Shorter
     vectors, even empty ones, are filled up with zeros. Vectors whose lengths multiply to 2^61 are an error, as their
     scores could overflow. Other columns are ignored, and an empty table on either side gives no rows.
+
+    ``lists`` and ``block_rows`` change only the speed. Blocks have fewer rows if the vectors are wide.
     """
-    queries, query_blocks = _in_blocks(queries, id_col, vector_col, block_rows, "query_block")
-    candidates, blocks = _in_blocks(candidates, id_col, vector_col, block_rows, "block")
-    candidate_tiles = _in_tiles(candidates, "query_block", query_blocks)
+    queries, candidates = (_usable(rows, id_col, vector_col) for rows in (queries, candidates))
+    (query_count, query_width), (count, width) = _shape(queries), _shape(candidates)
+    partitions = shuffle_partitions(candidates.sparkSession)
+    query_blocks, blocks = block_counts(query_count, count, max(query_width, width), block_rows, partitions)
+    counts = {"query_block": query_blocks, "block": blocks}
 
     def best_over_blocks(askers: DataFrame, search: Callable[[_Tile], Cells]) -> DataFrame:
-        def search_tile(asking: pa.Table, stored: pa.Table) -> pa.Table:
+        def search_pair(asking: pa.Table, stored: pa.Table) -> pa.Table:
             found = [tile.best(*search(tile)) for tile in _Tile.split(asking, stored, k, lists, skip_own_id)]
             return pa.Table.from_batches(found, _SCORES)
 
-        tiles = _in_tiles(askers, "block", blocks).cogroup(candidate_tiles)
-        scores = tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
+        pairs = _paired(askers, "query_block", counts).cogroup(_paired(candidates, "block", counts))
+        scores = pairs.applyInArrow(search_pair, "query_id bigint, vec_id bigint, score bigint")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -80,23 +89,37 @@ def top_k_search(
     return best_over_blocks(queries.join(materialize(cutoffs), "id"), _Tile.above_cutoff)
 
 
-def _in_blocks(rows: DataFrame, id_col: str, vector_col: str, block_rows: int, name: str) -> tuple[DataFrame, int]:
-    """The usable vectors, each with the number of its block under ``name``, and the count of blocks."""
+def block_counts(queries: int, candidates: int, width: int, block_rows: int, partitions: int) -> tuple[int, int]:
+    """The fewest blocks of queries and of candidates that fit a task and still give every partition work."""
+    rows = max(min(block_rows, _BLOCK_VALUES // max(width, 1)), 1)
+    query_blocks = max(math.ceil(queries / rows), 1)
+    busy = min(math.ceil(partitions / query_blocks), math.ceil(candidates / _WORTHWHILE_ROWS))
+    return query_blocks, max(math.ceil(candidates / rows), busy, 1)
+
+
+def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """One ``vector`` for each ``id`` that takes part."""
     vectors = rows.select(
         F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<bigint>").alias("vector")
     )
     usable = vectors.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    vectors = materialize(usable.groupBy("id").agg(F.expr("max(vector) AS vector")))
-    blocks = max(math.ceil(vectors.count() / block_rows), 1)
-    return vectors.withColumn(name, F.expr(f"pmod(xxhash64(id), {blocks})")), blocks
+    return materialize(usable.groupBy("id").agg(F.expr("max(vector) AS vector")))
 
 
-def _in_tiles(rows: DataFrame, other: str, other_blocks: int):
-    """Group the rows by tile, with a copy for each of the other side's blocks."""
-    copies = rows.withColumn(other, F.expr(f"explode(sequence(0L, {other_blocks - 1}L))"))
-    # A fixed number of partitions, because tiles are small in bytes for the work that they hold.
-    dealt = copies.repartition(shuffle_partitions(rows.sparkSession), "query_block", "block")
-    return dealt.groupBy("query_block", "block")
+def _shape(vectors: DataFrame) -> tuple[int, int]:
+    return tuple(vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first())
+
+
+def _paired(vectors: DataFrame, own: str, counts: Mapping[str, int]) -> GroupedData:
+    """Deal the vectors into their ``own`` side's blocks, and group a copy of each for every block of the other side."""
+    copies = vectors
+    for side, count in counts.items():
+        number = f"pmod(xxhash64(id), {count:d})" if side == own else f"explode(sequence(0L, {count - 1:d}L))"
+        copies = copies.withColumn(side, F.expr(number))
+    # Pairs of blocks are few, and small in bytes for their work, so they are dealt in turn instead of by hash or size.
+    partitions = shuffle_partitions(vectors.sparkSession)
+    task = F.expr(f"CAST((query_block * {counts['block']:d} + block) % {partitions:d} AS INT)")
+    return copies.withColumn("task", task).repartitionById(partitions, "task").groupBy("task", *counts)
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
@@ -117,47 +140,52 @@ class _Tile:
     """Some queries, one per row, against one block of candidates, one per column."""
 
     query_ids: np.ndarray
-    queries: np.ndarray
+    # Here and in ``vectors``, one matrix for each list's slice of the dimensions.
+    queries: list[np.ndarray]
     cutoffs: np.ndarray
     ids: np.ndarray
-    vectors: np.ndarray
-    allowed: np.ndarray
+    vectors: list[np.ndarray]
     k: int
     lists: int
+    skip_own_id: bool
 
     @classmethod
     def split(cls, asking: pa.Table, stored: pa.Table, k: int, lists: int, skip_own_id: bool) -> Iterator["_Tile"]:
         if not asking.num_rows or not stored.num_rows:
             return
-        queries, vectors = _matrices(asking["vector"], stored["vector"])
+        queries, vectors = (
+            [np.ascontiguousarray(side[:, number::lists]) for number in range(lists)]
+            for side in _matrices(asking["vector"], stored["vector"])
+        )
         query_ids, cutoffs, ids = asking["id"].to_numpy(), asking["cutoff"].to_numpy(), stored["id"].to_numpy()
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = slice(start, start + _QUERIES_AT_ONCE)
-            allowed = (query_ids[some, None] != ids) | (not skip_own_id)
-            yield cls(query_ids[some], queries[some], cutoffs[some], ids, vectors, allowed, k, lists)
+        at_once = max(_TILE_CELLS // len(ids), 1)
+        for start in range(0, len(query_ids), at_once):
+            some = slice(start, start + at_once)
+            slices = [own[some] for own in queries]
+            yield cls(query_ids[some], slices, cutoffs[some], ids, vectors, k, lists, skip_own_id)
 
     def leaders(self) -> Cells:
         """Phase 1: the first k entries of each list."""
-        leading = np.zeros_like(self.allowed)
-        depth = min(self.k, len(self.ids))
+        # The best entries of k + 1 stretches include k of other ids, so nothing below the least of them leads.
+        stretches = min(self.k + 1, len(self.ids))
+        starts, leading = np.arange(stretches) * len(self.ids) // stretches, []
         for number in range(self.lists):
-            scores = np.where(self.allowed, self._score_list(number), -_LARGEST)
-            np.put_along_axis(leading, np.argpartition(scores, -depth, axis=1)[:, -depth:], True, axis=1)
-        rows, columns = np.nonzero(leading & self.allowed)
+            scores = self._score_list(number)
+            rows, columns = self._cells(scores >= np.maximum.reduceat(scores, starts, axis=1).min(axis=1)[:, None])
+            rows, columns, _ = self._first_k(rows, columns, scores[rows, columns])
+            leading.append(rows * len(self.ids) + columns)
+        rows, columns = np.divmod(np.unique(np.concatenate(leading)), len(self.ids))
         return rows, columns, sum(self._look_up(number, rows, columns) for number in range(self.lists))
 
     def above_cutoff(self) -> Cells:
         """Phases 2 and 3: every cell whose score reaches its query's cutoff."""
         thresholds = -(-self.cutoffs // self.lists)
-        known = np.zeros(self.allowed.shape, np.int64)
-        collected = np.zeros((self.lists, *self.allowed.shape), bool)
-        for number in range(self.lists):
-            scores = self._score_list(number)
-            collected[number] = (scores >= thresholds[:, None]) & self.allowed
-            np.add(known, scores, out=known, where=collected[number])
+        score_lists = [self._score_list(number) for number in range(self.lists)]
+        collected = np.stack([own >= thresholds.astype(own.dtype)[:, None] for own in score_lists])
+        rows, columns = self._cells(collected.any(axis=0))
+        missing = ~collected[:, rows, columns]
+        scores = np.where(missing, 0, [own[rows, columns] for own in score_lists]).astype(np.int64).sum(axis=0)
 
-        rows, columns = np.nonzero(collected.any(axis=0))
-        scores, missing = known[rows, columns], ~collected[:, rows, columns]
         hopeful = scores + missing.sum(axis=0) * (thresholds[rows] - 1) >= self.cutoffs[rows]
         for number in range(self.lists):
             unresolved = hopeful & missing[number]
@@ -166,21 +194,27 @@ class _Tile:
         return rows[reached], columns[reached], scores[reached]
 
     def best(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+        rows, columns, scores = self._first_k(rows, columns, scores)
+        return pa.record_batch([self.query_ids[rows], self.ids[columns], scores], _SCORES)
+
+    def _cells(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of the ``marked`` cells that may be reported."""
+        rows, columns = np.divmod(np.flatnonzero(marked), len(self.ids))
+        allowed = (self.query_ids[rows] != self.ids[columns]) | (not self.skip_own_id)
+        return rows[allowed], columns[allowed]
+
+    def _first_k(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> Cells:
         """The k best of the given cells for each query."""
         order = np.lexsort((self.ids[columns], -scores, rows))
         places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
         kept = order[places < self.k]
-        return pa.record_batch([self.query_ids[rows[kept]], self.ids[columns[kept]], scores[kept]], _SCORES)
-
-    def _slices(self, number: int) -> list[np.ndarray]:
-        return [np.ascontiguousarray(side[:, number :: self.lists]) for side in (self.queries, self.vectors)]
+        return rows[kept], columns[kept], scores[kept]
 
     def _score_list(self, number: int) -> np.ndarray:
-        queries, vectors = self._slices(number)
-        return (queries @ vectors.T).astype(np.int64)
+        return self.queries[number] @ self.vectors[number].T
 
     def _look_up(self, number: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """One list's partial scores for single cells, which come sorted by row."""
-        queries, vectors = self._slices(number)
+        queries, vectors = self.queries[number], self.vectors[number]
         wanted = np.split(columns, np.searchsorted(rows, np.arange(1, len(queries))))
         return np.concatenate([vectors[own] @ query for query, own in zip(queries, wanted)]).astype(np.int64)

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from metrogauge.llm.top_k import quantize, top_k_search
+from metrogauge.llm.top_k import block_counts, quantize, top_k_search
+from metrogauge.session import temporary_settings
 from tests.llm.corpus import documents
 from tests.support import rows_of
 
@@ -29,6 +30,21 @@ def test_search_equals_brute_force_though_a_third_are_copies(spark, lists, sprea
     assert rows_of(found) == brute_force(rows[::4], rows, 5)
 
 
+def test_a_block_of_several_tiles_equals_brute_force(spark):
+    vectors = np.random.default_rng(9).integers(-6, 6, (20_000, 4))
+    rows = list(enumerate(vectors.tolist()))
+    table = documents(spark, rows, VECTORS)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        found = rows_of(top_k_search(table.where("vec_id % 300 = 0"), table, 7))
+    assert found == brute_force(rows[::300], rows, 7)
+
+
+def test_blocks_grow_with_the_data_up_to_a_bound_in_bytes():
+    assert block_counts(1_000, 100_000, 64, 1 << 16, partitions=200) == (1, 25)
+    assert block_counts(10**6, 10**8, 64, 1 << 16, partitions=200) == (16, 1526)
+    assert block_counts(8, 400, 1 << 20, 1 << 16, partitions=200) == (2, 100)
+
+
 def test_a_winner_that_leads_no_list_is_found_below_zero_too(spark):
     rows = [(0, [1, 1]), (1, [-1, -20]), (2, [-20, -1]), (3, [-6, -6])]
     table = documents(spark, rows, VECTORS)
