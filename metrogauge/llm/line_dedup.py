@@ -5,6 +5,8 @@ billion documents is reduced to one row per task, and its verdict returns by a s
 to be cut.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from metrogauge.llm.batches import portions
 from metrogauge.llm.documents import keyed, text_of
-from metrogauge.llm.text_units import ENDINGS, Unit, delimited_units, phrase_units
+from metrogauge.llm.text_units import ENDINGS, Unit, delimited_units, is_long, phrase_units
 from metrogauge.operators.skew import hot_keys, oversized, sharded_join, with_shards
 from metrogauge.session import materialize, ship_with_tasks, shuffle_partitions
 
@@ -36,6 +38,7 @@ def remove_repeated_units(
     min_chars: int = 20,
     rank_col: str | None = None,
     passage_words: int | None = None,
+    min_count: int = 3,
 ) -> DataFrame:
     """Keep the earliest occurrence of every ``unit``, a line or a paragraph, and cut out all others.
 
@@ -44,9 +47,13 @@ def remove_repeated_units(
     ``kept_in`` and ``kept_at`` are the id and offset of the earliest occurrence. Units that overlap come as one
     span, which names the origin of the first.
 
-    Units are equal if they agree after NFKC, case folding and collapsing white space. Those left with fewer than
-    ``min_chars`` characters repeat by chance and are left out. Occurrences rank by ``rank_col`` if there is one,
-    then by id, both with null last, and then by offset, so a unit that repeats within a document also goes.
+    Units are equal if they agree after NFKC, case folding and collapsing white space. All but blank ones are compared.
+    Occurrences rank by ``rank_col`` if there is one, then by id, both with null last, and then by offset, so a unit
+    that repeats within a document also goes.
+
+    A repeat is put down to chance, and stays, only if it is both rare and short: the corpus holds it fewer than
+    ``min_count`` times, and it has fewer than ``min_chars`` characters once normalised. Repeats with nothing but white
+    space between them are measured together and go together. With ``min_count=2`` no repeat stays.
 
     With ``passage_words``, some phrases of just over half that many words are units too. Every repeated passage of
     that length or more is then caught, even if it shares no whole line with its original, and fewer than half that
@@ -62,7 +69,14 @@ def remove_repeated_units(
 
     def split(text: str) -> list[Unit]:
         phrases = phrase_units(text, passage_words) if passage_words else ()
-        return [*delimited_units(text, ending, min_chars), *phrases]
+        return [*delimited_units(text, ending), *phrases]
+
+    def clean(text: str, repeats: list[dict]) -> tuple[str, list[dict]]:
+        spans = []
+        for run, covered in _runs(text, repeats):
+            if any(span["n"] >= min_count for span in run) or is_long(covered, min_chars, passage_words):
+                spans += run
+        return _cut(text, spans)
 
     @F.arrow_udf(from_arrow_type(_UNITS))
     def units_of(texts: pa.Array) -> pa.Array:
@@ -70,14 +84,14 @@ def remove_repeated_units(
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        results = (map(_cut, texts[part].to_pylist(), spans[part].to_pylist()) for part in portions(texts))
+        results = (map(clean, texts[part].to_pylist(), spans[part].to_pylist()) for part in portions(texts))
         return pa.concat_arrays([pa.array(result, _CUT) for result in results])
 
     # The outer form keeps Spark from computing the units a second time to filter out documents without any.
     units = rows.select("key", "row.rank", F.inline_outer(units_of("row.text")))
-    removals = _later_occurrences(materialize(units).where("digest IS NOT NULL"))
-    marked = rows.join(removals.hint("merge"), "key", "left")
-    cleaned = marked.select("key", cut("row.text", F.expr("coalesce(removed, array())")).alias("cut"))
+    repeats = _later_occurrences(materialize(units).where("digest IS NOT NULL"))
+    marked = rows.join(repeats.hint("merge"), "key", "left")
+    cleaned = marked.select("key", cut("row.text", F.expr("coalesce(repeats, array())")).alias("cut"))
     return cleaned.selectExpr(
         "key.id AS doc_id",
         "cut.text",
@@ -87,7 +101,7 @@ def remove_repeated_units(
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
-    """The spans to be ``removed``, in order, for each ``key`` that has any."""
+    """The spans of its ``repeats`` in order, each with its unit's count ``n``, for each ``key`` that has any."""
     # Counting buckets of digests shuffles next to nothing, and a digest can only be hot if its bucket is.
     buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(units.sparkSession)
     units = units.withColumn("bucket", F.pmod(F.xxhash64("digest"), buckets))
@@ -97,22 +111,36 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     else:
         ordinary, crowded = (with_shards(units, hot).where(size) for size in ("_shards = 1", "_shards > 1"))
         occurrences = _earliest_by_window(ordinary).unionByName(_earliest_by_join(crowded))
-    span = "struct(start, end, earliest.key.id AS kept_in, earliest.start AS kept_at)"
+    span = "struct(start, end, earliest.key.id AS kept_in, earliest.start AS kept_at, n)"
     later = occurrences.where("key <> earliest.key OR start <> earliest.start")
-    return later.groupBy("key").agg(F.expr(f"sort_array(collect_list({span})) AS removed"))
+    return later.groupBy("key").agg(F.expr(f"sort_array(collect_list({span})) AS repeats"))
 
 
 def _earliest_by_window(units: DataFrame) -> DataFrame:
-    """Add each digest's ``earliest`` occurrence in one shuffle, which brings all of them to one task."""
-    return units.select(*_OCCURRENCE).withColumn("earliest", F.expr(f"{_EARLIEST} OVER (PARTITION BY digest)"))
+    """Add each digest's ``earliest`` occurrence and count ``n`` in one shuffle, which brings its rows to one task."""
+    per_digest = "OVER (PARTITION BY digest)"
+    return units.selectExpr(*_OCCURRENCE, f"{_EARLIEST} {per_digest} AS earliest", f"count(*) {per_digest} AS n")
 
 
 def _earliest_by_join(units: DataFrame) -> DataFrame:
-    """Add the ``earliest`` occurrence to the units that repeat, however often they do."""
+    """Add the ``earliest`` occurrence and the count ``n`` to the units that repeat, however often they do."""
     groups = units.groupBy("digest").agg(F.expr(f"{_EARLIEST} AS earliest"), F.expr("count(*) AS n"))
     repeated = materialize(groups.where("n > 1"))
     hot = oversized(repeated, ["digest"], "n", min_rows=1)
-    return sharded_join(units.select(*_OCCURRENCE), repeated.drop("n"), ["digest"], ["key", "start"], hot)
+    return sharded_join(units.select(*_OCCURRENCE), repeated, ["digest"], ["key", "start"], hot)
+
+
+def _runs(text: str, spans: list[dict]) -> Iterator[tuple[list[dict], str]]:
+    """The sorted ``spans`` in groups that nothing but white space interrupts, each with the text that it covers."""
+    run, end = [], 0
+    for span in spans:
+        if run and text[end : span["start"]].strip():
+            yield run, text[run[0]["start"] : end]
+            run = []
+        run.append(span)
+        end = max(end, span["end"])
+    if run:
+        yield run, text[run[0]["start"] : end]
 
 
 def _cut(text: str, spans: list[dict]) -> tuple[str, list[dict]]:

@@ -31,12 +31,12 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 Unit = tuple[bytes, int, int]
 
 
-def delimited_units(text: str, ending: re.Pattern, min_chars: int) -> Iterator[Unit]:
-    """The parts of a text up to and including each ``ending``, if they have ``min_chars`` once normalised."""
+def delimited_units(text: str, ending: re.Pattern) -> Iterator[Unit]:
+    """The parts of a text up to and including each ``ending``, unless they are blank."""
     bounds = itertools.chain([0], (match.end() for match in ending.finditer(text)), [len(text)])
     for start, end in itertools.pairwise(bounds):
         normalised = " ".join(_fold(text[start:end]).split())
-        if normalised and len(normalised) >= min_chars:
+        if normalised:
             yield hashlib.blake2b(normalised.encode(), digest_size=16).digest(), start, end
 
 
@@ -46,7 +46,7 @@ def phrase_units(text: str, passage_words: int) -> Iterator[Unit]:
     A phrase is just over half as long as the run, so those of a longer passage leave no word out between them.
     Its span includes the white space that follows it.
     """
-    size = passage_words // 2 + 1
+    size = _phrase_words(passage_words)
     start, end, latest = 0, 0, -1
     # A long text is read in stretches that overlap by one word less than a run.
     while end < len(text):
@@ -65,6 +65,16 @@ def phrase_units(text: str, passage_words: int) -> Iterator[Unit]:
         start = bounds[-passage_words]
 
 
+def is_long(text: str, min_chars: int, passage_words: int | None) -> bool:
+    """Whether a text has ``min_chars`` once normalised, or as many words as a phrase."""
+    words = _fold(text).split(maxsplit=min_chars)
+    return len(" ".join(words)) >= min_chars or bool(passage_words and len(words) >= _phrase_words(passage_words))
+
+
+def _phrase_words(passage_words: int) -> int:
+    return passage_words // 2 + 1
+
+
 def _word_starts(text: str) -> np.ndarray:
     is_space = _IS_SPACE.take(np.frombuffer(f" {text}".encode("utf-32-le"), "<u4"), mode="clip")
     return (is_space[:-1] > is_space[1:]).nonzero()[0]

@@ -13,7 +13,7 @@ def test_later_lines_go_and_keep_their_original_offsets(spark):
     docs = documents(spark, [(2, "😀 own\nThe  ＳAME line\r\nok\nend"), (1, "ok\nthe same line\nthe same line")])
     assert rows_of(remove_repeated_units(docs, min_chars=5)) == [
         (1, "ok\nthe same line\n", 13, [(17, 30, 1, 3)]),
-        (2, "😀 own\nok\nend", 16, [(6, 22, 1, 3)]),
+        (2, "😀 own\nend", 19, [(6, 22, 1, 3), (22, 25, 1, 0)]),
     ]
 
 
@@ -32,7 +32,7 @@ def test_result_equals_a_loop_though_one_line_is_everywhere(spark, tiny_tasks):
     for n, own in enumerate(texts):
         kept = []
         for line in own:
-            if len(line) <= 20 or line not in seen:
+            if line not in seen:
                 kept.append(line)
             seen.add(line)
         expected.append((n, "".join(kept), len("".join(own)) - len("".join(kept))))
@@ -40,6 +40,31 @@ def test_result_equals_a_loop_though_one_line_is_everywhere(spark, tiny_tasks):
     assert rows_of(cleaned.drop("removed")) == expected
 
 
+@pytest.mark.parametrize("others", [0, 300], ids=["crowded", "ordinary"])
+def test_short_lines_go_if_they_are_common_and_stay_if_they_repeat_by_chance(spark, others):
+    texts = ["a\nMenu\nb\nyes", "c\nMENU\nd\nyes", "menu\ne", "f\nha\nha\nha\n", "\n".join(numbered("own", others))]
+    cleaned = remove_repeated_units(documents(spark, list(enumerate(texts))))
+    assert rows_of(cleaned) == [
+        (0, texts[0], 0, []),
+        (1, "c\nd\nyes", 5, [(2, 7, 0, 2)]),
+        (2, "e", 5, [(0, 5, 0, 2)]),
+        (3, "f\nha\n", 6, [(5, 8, 3, 2), (8, 11, 3, 2)]),
+        (4, texts[4], 0, []),
+    ]
+
+
+def test_rare_short_lines_go_with_the_repeats_that_they_adjoin(spark):
+    original = "one\ntwo\na line that is long enough\nthree\napart\nroses are red\nviolets are blue"
+    copies = ["own\none\ntwo\n\na line that is long enough\nthree\nnew\napart", "roses are red\nviolets are blue"]
+    cleaned = remove_repeated_units(documents(spark, list(enumerate([original, *copies]))))
+    assert rows_of(cleaned, "doc_id", "text") == [(0, original), (1, "own\n\nnew\napart"), (2, "")]
+
+
+def test_a_passage_is_cut_however_few_characters_it_has(spark):
+    docs = documents(spark, [(1, "a b c d"), (2, "x a b c d y")])
+    assert rows_of(remove_repeated_units(docs, passage_words=4), "doc_id", "removed_chars") == [(1, 0), (2, 6)]
+
+
 def numbered(stem, count):
     return [f"{stem}x{n}" for n in range(count)]
 
