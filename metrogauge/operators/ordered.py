@@ -82,7 +82,7 @@ def scan(
         return _scan_slices(rows.withColumn("_slice", column(slice_by)), group, order, carries)
     hot = hot_keys(rows, group)
     if hot is None:
-        return _scan_whole(rows, group, order, carries)
+        return scan_whole(rows, group, order, carries)
 
     small, large = rows.limit(0), rows
     if group:
@@ -92,10 +92,11 @@ def scan(
     large = materialize(large.withColumn("_tie", F.monotonically_increasing_id()))
     sliced = materialize(large.repartitionByRange(*group, *order, "_tie").withColumn("_slice", F.spark_partition_id()))
     across_slices = _scan_slices(sliced, group, [*order, "_tie"], carries).drop("_tie")
-    return _scan_whole(small, group, order, carries).unionByName(across_slices)
+    return scan_whole(small, group, order, carries).unionByName(across_slices)
 
 
-def _scan_whole(rows: DataFrame, group: Sequence[str], order: Sequence[str], carries: Mapping[str, Carry]) -> DataFrame:
+def scan_whole(rows: DataFrame, group: Sequence[str], order: Sequence[str], carries: Mapping[str, Carry]) -> DataFrame:
+    """``scan`` for groups that are known to fit a task, so that nothing has to be counted."""
     window = Window.partitionBy(*group).orderBy(*order)
     return rows.withColumns({name: carry.over(carry.value, window) for name, carry in carries.items()})
 
