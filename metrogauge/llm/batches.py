@@ -5,11 +5,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from metrogauge.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 2 MiB at a time, unless the session has chosen a size.
+
+    A batch is held several times over, outside the JVM's heap and in Python, where Spark does not manage memory. The
+    setting is read when a job runs, so it has to stay in force.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2 << 20))
+
 
 def portions(texts: pa.Array, size: int = 1 << 20) -> Iterator[slice]:
     """Consecutive slices of texts without nulls. Each has under ``size`` bytes before its last text."""

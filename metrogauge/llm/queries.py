@@ -1,5 +1,7 @@
 """Each training-data operator, with its usual settings, over a whole table of a dataset."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,12 @@ from metrogauge.llm.chat import rotate_perspectives
 from metrogauge.llm.exact_dedup import exact_duplicates
 from metrogauge.llm.language import identify_languages, learn_languages
 from metrogauge.llm.line_dedup import remove_repeated_units
+from metrogauge.llm.main_text import extract_main_text
 from metrogauge.llm.mixing import Mixture, plan_mixture
 from metrogauge.llm.packing import pack_documents
 from metrogauge.llm.secrets import GENERIC_RULES, find_secrets
 from metrogauge.llm.simhash import near_duplicates
+from metrogauge.llm.token_pairs import index_token_pairs
 from metrogauge.llm.top_k import quantize, top_k_search
 from metrogauge.llm.warc_reader import read_warc, resolve_revisits
 from metrogauge.llm.warc_writer import page_id_of, write_warc
@@ -106,3 +110,16 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mixture takes from every document."""
     return plan_mixture(read_table(spark, data_dir, "documents"), TRAINING_MIXTURE)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, found through a wrapper that is inferred from all pages of its host."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers line up on every document, and how common its links are in the whole corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    index = index_token_pairs(docs, store_groups_as=lambda groups: hashlib.sha256(groups.encode()).hexdigest())
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return index.scores().selectExpr("doc_id", *counts, "groups AS groups_sha256", "n_unshared")

@@ -1,19 +1,21 @@
 """Turning texts into token ids inside a task.
 
-A byte-level tokenizer splits a text into words before it merges bytes, so a word has the same ids wherever it
-stands. Each task therefore hands a word to the tokenizer once and copies its ids to all its occurrences.
+A tokenizer that never merges across the start of a word gives a word the same ids wherever it stands. Each task
+therefore hands a word to the tokenizer once and copies its ids to all its occurrences.
 """
 
 import itertools
 import json
 import os
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from metrogauge.llm.batches import concatenated_ranges
@@ -24,7 +26,18 @@ ship_with_tasks(__name__)
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_CALL = 256
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_WORDS = 1 << 19
+
+# What SentencePiece writes for a space.
+PIECE_SPACE = "\u2581"
+
+# The ids of several texts in a row, and the places among them at which each text begins and the last one ends.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+
+def tokenizer_path(file_name: str, folder: str | None) -> Path:
+    """A file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], file_name)
 
 
 @dataclass(frozen=True)
@@ -32,12 +45,11 @@ class Vocabulary:
     """A ``tokenizers`` file and the id that ends each document. Executors need no access to the file."""
 
     file_name: str = "byte_bpe_50k.json"
-    # By default the folder that the environment variable TOKENIZER_DIR names.
     folder: str | None = None
     end_id: int = 0
 
     def definition(self) -> str:
-        return Path(self.folder or os.environ["TOKENIZER_DIR"], self.file_name).read_text(encoding="utf-8")
+        return tokenizer_path(self.file_name, self.folder).read_text(encoding="utf-8")
 
 
 @dataclass(frozen=True)
@@ -81,38 +93,21 @@ class WordRules:
         return starts
 
 
-class Encoder:
-    """Gives the ids of ``Tokenizer.encode`` without special tokens. Without ``rules``, texts are encoded whole."""
+class _WordMemory:
+    """Encodes texts word by word, and asks ``encode_words`` only for those that it has not met lately."""
 
-    def __init__(self, definition: str, rules: WordRules | None, end_id: int):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._rules = rules
-        self._end_id = end_id
+    def __init__(self) -> None:
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by the end id, and how many belong to each text."""
-        ids, bounds = self._by_words(texts.cast(pa.large_string())) if self._rules else self._whole(texts)
-        return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
-
-    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        encoded = [encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
-        return np.fromiter(itertools.chain.from_iterable(encoded), np.uint32), np.cumsum([0, *map(len, encoded)])
-
-    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        chars, text_bounds = _buffers(texts)
-        is_cut = self._rules.spaced_starts(chars)
-        is_cut[1:-1] |= self._rules.between[chars[:-1].astype(np.uint16) << 8 | chars[1:]]
+    def encode(self, texts: pa.Array, cuts_of: Callable, encode_words: Callable[[pa.Array], Encoded]) -> Encoded:
+        """``cuts_of`` gets the bytes of all texts and tells for each offset up to the end whether a word starts."""
+        chars, text_bounds = _buffers(texts.cast(pa.large_string()))
+        is_cut = cuts_of(chars)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
         words = _strings(chars, cuts).dictionary_encode()
-        places = self._learn(words.dictionary)
+        places = self._learn(words.dictionary, encode_words)
         starts = self._bounds[places]
         lengths = (self._bounds[places + 1] - starts).take(words.indices)
         ids = self._ids.take(concatenated_ranges(starts.take(words.indices), lengths))
@@ -122,7 +117,7 @@ class Encoder:
         # The ids of word ``i`` are ``_ids[_bounds[i] : _bounds[i + 1]]``.
         self._words, self._ids, self._bounds = pa.array([], pa.large_string()), np.zeros(0, np.uint32), np.array([0])
 
-    def _learn(self, words: pa.Array) -> np.ndarray:
+    def _learn(self, words: pa.Array, encode_words: Callable[[pa.Array], Encoded]) -> np.ndarray:
         """Encode those of the distinct ``words`` that are new, and return the places of all among the known ones."""
         if len(self._words) > _REMEMBERED_WORDS:
             self._forget()
@@ -132,16 +127,84 @@ class Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
 
+        ids, bounds = encode_words(new)
+        self._words = pa.concat_arrays([self._words, new])
+        self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
+        self._ids = np.concatenate([self._ids, ids])
+        return places
+
+
+class Encoder:
+    """Gives the ids of ``Tokenizer.encode`` without special tokens. Without ``rules``, texts are encoded whole.
+
+    With ``plain_specials``, the string of a special token inside a text is ordinary text.
+    """
+
+    def __init__(self, definition: str, rules: WordRules | None, end_id: int = 0, plain_specials: bool = False):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = plain_specials
+        self._rules = rules
+        self._end_id = end_id
+        self._memory = _WordMemory()
+
+    def ids(self, texts: pa.Array) -> Encoded:
+        return self._memory.encode(texts, self._cuts, self._words) if self._rules else self._whole(texts)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by the end id, and how many belong to each text."""
+        ids, bounds = self.ids(texts)
+        return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
+
+    def _whole(self, texts: pa.Array) -> Encoded:
+        encode = self._tokenizer.encode_batch_fast
+        return _flattened([encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()])
+
+    def _cuts(self, chars: np.ndarray) -> np.ndarray:
+        is_cut = self._rules.spaced_starts(chars)
+        is_cut[1:-1] |= self._rules.between[chars[:-1].astype(np.uint16) << 8 | chars[1:]]
+        return is_cut
+
+    def _words(self, words: pa.Array) -> Encoded:
         # Words that begin with a space can be encoded in one string. The bytes of the ids tell them apart again.
-        chars, word_bounds = _buffers(new)
+        chars, word_bounds = _buffers(words)
         is_break = ~self._rules.spaced_starts(chars)[word_bounds] | (np.diff(word_bounds, append=0) < 2)
         is_break[::_WORDS_PER_CALL] = True
         ids, _ = self._whole(_strings(chars, word_bounds[is_break]))
-        ends = np.searchsorted(np.cumsum(self._rules.token_bytes[ids]), word_bounds[1:], side="right")
-        self._words = pa.concat_arrays([self._words, new])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids])
-        return places
+        return ids, np.searchsorted(np.cumsum(self._rules.token_bytes[ids]), word_bounds, side="right")
+
+
+class PieceEncoder:
+    """Gives the ids of a SentencePiece model for texts that already have the space which it puts before each."""
+
+    def __init__(self, model: bytes):
+        self._processor = SentencePieceProcessor(model_proto=model)
+        pieces = map(self._processor.id_to_piece, range(len(self._processor)))
+        self._keeps_words_apart = not any(PIECE_SPACE in piece.lstrip(PIECE_SPACE) for piece in pieces)
+        self._memory = _WordMemory()
+
+    def ids(self, texts: pa.Array) -> Encoded:
+        return self._memory.encode(texts, self._cuts, self._whole) if self._keeps_words_apart else self._whole(texts)
+
+    def _whole(self, texts: pa.Array) -> Encoded:
+        unspaced = pc.utf8_slice_codeunits(texts, 1).to_pylist()
+        encoded = self._processor.encode(unspaced, num_threads=1) if unspaced else []
+        # The model puts no space before nothing.
+        for place in np.flatnonzero(pc.equal(texts, " ")):
+            encoded[place] = [self._processor.piece_to_id(PIECE_SPACE)]
+        return _flattened(encoded)
+
+    @staticmethod
+    def _cuts(chars: np.ndarray) -> np.ndarray:
+        is_space = np.concatenate([[False], chars == ord(" "), [False]])
+        return is_space[1:] > is_space[:-1]
+
+
+def _flattened(encoded: list[list[int]]) -> Encoded:
+    return np.fromiter(itertools.chain.from_iterable(encoded), np.uint32), np.cumsum([0, *map(len, encoded)])
 
 
 def _buffers(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
