@@ -57,8 +57,11 @@ class PriceIndex:
             return {}
         return {year: usable[self.dollar_year] / level for year, level in sorted(usable.items())}
 
-    def restate(self, nominal: Expression, year: str = "year") -> Column:
-        """``nominal`` in real dollars. A year without a usable price level stays nominal."""
+    def factor(self, year: str = "year") -> Column:
+        """The one of ``factors`` for each row's year. Without a usable price level it is 1, so wages stay nominal."""
         entries = ", ".join(f"{key:d}L, {float(factor)!r}D" for key, factor in self.factors().items())
-        factor = f"coalesce(try_element_at(map({entries}), bigint({year})), 1D)" if entries else "1D"
-        return column(nominal) * F.expr(factor)
+        return F.expr(f"coalesce(try_element_at(map({entries}), bigint({year})), 1D)" if entries else "1D")
+
+    def restate(self, nominal: Expression, year: str = "year") -> Column:
+        """``nominal`` in real dollars."""
+        return column(nominal) * self.factor(year)

@@ -10,6 +10,7 @@ EMPTY_LINES = r"(?:\r?\n)*+"
 
 # Eighteen digits always fit a bigint. Spreadsheet exports write whole numbers as 30.0.
 _WHOLE_NUMBER = r"-?[0-9]{1,18}(?:\.0)?"
+_DECIMAL_NUMBER = r"\A-?[0-9]{1,18}(?:\.[0-9]++)?\z"
 
 # One field and its comma. The quantifiers are possessive, so a field of any length matches in linear
 # time. A quote that is never closed ends at the next comma.
@@ -35,6 +36,12 @@ def whole_number(text: Expression, allow_padding: bool = False) -> Column:
     return F.when(is_whole, F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
+def decimal_number(text: Expression) -> Column:
+    """``whole_number`` with any digits after the point, as a double."""
+    text = column(text)
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+
+
 def comparable_name(name: Expression) -> Column:
     """A printed area name without the padding and capitals that vary from month to month."""
     return empty_to_null(F.lower(F.trim(column(name))))

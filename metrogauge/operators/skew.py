@@ -7,7 +7,7 @@ look for hot keys themselves.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -16,23 +16,26 @@ from metrogauge.session import broadcast_bytes, broadcast_rows, materialize, row
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None, grain: int = 1) -> DataFrame | None:
     """The keys with too many rows for one task and the ``_shards`` that each needs, or None if there are none.
 
     This runs a count over the key columns. Null is a key like any other.
     """
-    return oversized(rows.groupBy(*keys).agg(F.expr("count(*) AS _rows")), keys, "_rows", min_rows)
+    return oversized(rows.groupBy(*keys).agg(F.expr("count(*) AS _rows")), keys, "_rows", min_rows, grain)
 
 
-def oversized(counts: DataFrame, keys: Sequence[str], count: str, min_rows: int | None = None) -> DataFrame | None:
+def oversized(
+    counts: DataFrame, keys: Sequence[str], count: str, min_rows: int | None = None, grain: int = 1
+) -> DataFrame | None:
     """``hot_keys`` for a table that already has one row per key, with its ``count``.
 
     A key is hot if it has more than ``min_rows``, by default ``rows_per_task``, and more than an even share of one
-    shuffle partition. There are thus fewer hot keys than partitions, so the result is marked for broadcast.
+    shuffle partition divided by ``grain``. A finer grain keeps shards that meet in a partition from filling it. There
+    are fewer hot keys than partitions times the grain, so the result is marked for broadcast.
     """
     spark = counts.sparkSession
     total, largest = counts.selectExpr(f"coalesce(sum({count}), 0)", f"coalesce(max({count}), 0)").first()
-    limit = max(min_rows or rows_per_task(spark), total // shuffle_partitions(spark))
+    limit = max(min_rows or rows_per_task(spark), total // (shuffle_partitions(spark) * grain))
     if largest <= limit:
         return None
     hot = counts.where(f"{count} > {limit}").select(*keys, F.expr(f"ceil({count} / {limit}) AS _shards"))
@@ -79,16 +82,34 @@ def salted_join(
     return sharded_join(rows, lookup, keys, spread_by, hot_keys(rows, keys), how)
 
 
-def is_short(lookup: DataFrame) -> bool:
-    """Whether a table has few enough rows and bytes to be broadcast. This reads it once."""
+def deal_in_turn(pieces: DataFrame, whole: str, number: str) -> DataFrame:
+    """Deal the numbered pieces of each ``whole`` to the shuffle partitions one after another.
+
+    This is for rows that stand for much more work than their bytes, which adaptive execution would merge.
+    """
+    tasks = shuffle_partitions(pieces.sparkSession)
+    return pieces.repartitionById(tasks, F.expr(f"int((pmod(xxhash64({whole}), {tasks}) + {number}) % {tasks})"))
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how many bytes a row takes in memory."""
     widths = [
         f"coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0) + 8L"
         if isinstance(field.dataType, _VARIABLE_WIDTH)
         else "8L"
-        for field in lookup.schema
+        for field in rows.schema
     ]
-    count, size = lookup.selectExpr("count(*)", f"coalesce(sum({' + '.join(widths)}), 0)").first()
-    return count <= broadcast_rows(lookup.sparkSession) and size <= broadcast_bytes(lookup.sparkSession)
+    return F.expr(" + ".join(widths))
+
+
+def fits_broadcast(spark: SparkSession, count: int, size: int) -> bool:
+    return count <= broadcast_rows(spark) and size <= broadcast_bytes(spark)
+
+
+def is_short(lookup: DataFrame) -> bool:
+    """Whether a table has few enough rows and bytes to be broadcast. This reads it once."""
+    count, size = lookup.select(F.count("*"), F.sum(row_bytes(lookup))).first()
+    return fits_broadcast(lookup.sparkSession, count, size or 0)
 
 
 def lookup_join(

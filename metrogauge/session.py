@@ -16,6 +16,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.metrogauge.rowsPerTask"
 BROADCAST_ROWS = "spark.metrogauge.broadcastRows"
 BROADCAST_BYTES = "spark.metrogauge.broadcastBytes"
+SPLIT_BYTES = "spark.metrogauge.splitBytes"
+TABLE_BUCKETS = "spark.metrogauge.tableBuckets"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -70,6 +72,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The size of the pieces in which a landed file is read."""
+    return int(spark.conf.get(SPLIT_BYTES, str(8 << 20)))
+
+
+def table_buckets(spark: SparkSession) -> int:
+    """The number of folders per partition that a new table gets. By default it grows with the shuffle partitions."""
+    return int(spark.conf.get(TABLE_BUCKETS, None) or max(shuffle_partitions(spark) // 64, 1))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
     context = spark.sparkContext
