@@ -1,9 +1,13 @@
 """The few file operations that Spark has no API for, on any file system that Hadoop can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from metrogauge.session import scratch_folder
+
 
 class Folder:
     """A folder that need not exist yet. Names are relative to it."""
@@ -15,6 +19,21 @@ class Folder:
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(root).toString().rstrip("/")
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, purpose: str) -> Iterator["Folder"]:
+        """Make a new folder in the shared scratch space, and remove that folder again afterwards."""
+        folder = cls(spark, scratch_folder(spark, purpose))
+        made = folder._path_class(folder.path)
+        folder._files.mkdirs(made)
+        try:
+            yield folder
+        finally:
+            folder._files.delete(made, True)
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path_class(self.path))
+
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
@@ -30,10 +49,6 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern))
         return self._name(matches[-1]) if matches else None
 
-    def rename(self, name: str, new_name: str) -> None:
-        if not self._files.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"{self.path}/{name} could not be renamed to {new_name}.")
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -12,7 +12,7 @@ from metrogauge.functions.text import csv_record, csv_records, empty_to_null, sp
 from metrogauge.operators.checks import guard, report
 from metrogauge.session import materialize
 from metrogauge.sources import permit_sheets
-from metrogauge.sources.filesystem import Folder
+from metrogauge.sources.csv_sink import new_output, require_complete, write_csv_files
 from metrogauge.sources.folders import read_csv_texts
 from metrogauge.sources.headers import (
     block_rows,
@@ -58,7 +58,8 @@ def convert_reports(lines: DataFrame, folder: str) -> DataFrame:
     titles.update(zip(("file_path", "line_no"), _ORIGIN_COLUMNS))
     titled = rows.toDF(*[titles.get(name, name) for name in rows.columns])
     writer = titled.hint("rebalance", "year", "month").write.partitionBy("year", "month")
-    writer.options(**_CSV_OPTIONS, quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE).csv(str(folder))
+    with new_output(lines.sparkSession, folder) as target:
+        writer.options(**_CSV_OPTIONS, quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE).csv(target.path, "append")
     reader = lines.sparkSession.read.schema(titled.schema).options(**_CSV_OPTIONS, multiLine=True)
     return reader.csv(str(folder)).selectExpr(*[f"`{titles.get(name, name)}` AS {name}" for name in rows.columns])
 
@@ -74,24 +75,30 @@ def convert_sheets(cells: DataFrame, folder: str) -> DataFrame:
     layout = F.struct(titles.alias("titles"), F.size("names").alias("width")).alias("layout")
     rows = permit_sheets.rows_below_header(cells, headers, layout)
     fitted = "slice(cells || array_repeat('', layout.width), 1, layout.width)"
-    line = F.struct("row_no", csv_record(f"array(file_path, string(row_no)) || {fitted}").alias("text"))
-
-    # Spark's CSV writer has one header for a whole job, so each file's text is put together here and written whole.
-    text = F.concat_ws("\n", F.first("layout.titles"), F.sort_array(F.collect_list(line))["text"]).alias("text")
-    texts = rows.groupBy(*_FILE, F.expr(f"row_no DIV {_ROWS_PER_FILE}")).agg(text).select("year", "month", "text")
-    texts.write.partitionBy("year", "month").option("maxRecordsPerFile", 1).text(str(folder))
-    written = Folder(cells.sparkSession, folder)
-    for name in written.names("year=*/month=*/part-*.txt"):
-        written.rename(name, f"{name.removesuffix('.txt')}.csv")
-    return read_permit_csvs(cells.sparkSession, folder)
+    name = f"format_string('year=%d/month=%d/part-%s-%d.csv', year, month, md5(file_path), row_no DIV {_ROWS_PER_FILE})"
+    lines = rows.select(
+        F.expr(name).alias("file_name"),
+        F.col("layout.titles").alias("header"),
+        F.col("row_no").alias("position"),
+        csv_record(f"array(file_path, string(row_no)) || {fitted}").alias("line"),
+    )
+    with new_output(cells.sparkSession, folder) as target:
+        write_csv_files(lines, target)
+    return _read_by_name(cells.sparkSession, folder)
 
 
 def read_permit_csvs(spark: SparkSession, folder: str) -> DataFrame:
     """Read normalised CSVs by column name into the typed rows of ``sheet_rows``, with all further columns as text.
 
     Those are in the parallel arrays ``other_names`` and ``other_cells``. ``file_path`` and ``row_no`` are the row's
-    recorded origin, or else its place in the CSV itself. Reading a file that lacks a required column fails the job.
+    recorded origin, or else its place in the CSV itself. Reading a file that lacks a required column fails the job,
+    and a conversion that was stopped is refused at once.
     """
+    require_complete(spark, folder)
+    return _read_by_name(spark, folder)
+
+
+def _read_by_name(spark: SparkSession, folder: str) -> DataFrame:
     blocks = guard(
         record_blocks(_dated(read_csv_texts(spark, folder), _MONTHLY_CSV), _FILE, csv_records("csv_text")),
         _has_required_columns(),
