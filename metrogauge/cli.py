@@ -41,9 +41,10 @@ _ARGUMENTS = {
     "--codes": {"type": number_list, "help": "metro codes such as 42660,38900 (default: all)"},
     "--state": {"help": "only metros with exactly this title"},
     "--years": {"type": number_list, "default": YEARS, "help": "years such as 2014-2020,2024"},
-    "--quarters": {"type": number_list, "default": QUARTERS, "help": "quarters that make up each year"},
+    "--quarters": {"type": number_list, "default": QUARTERS, "help": "quarters that make up each year's wages"},
     "--months": {"type": number_list, "default": MONTHS, "help": "months of each year, such as 1-3 (default: all)"},
     "--base-year": {"type": int, "help": "base of the structural gap (default: the second year)"},
+    "--against-year": {"type": int, "help": "base year that all gaps should have (default: each one's own)"},
     "--price-index": {"help": "CSV file of year and cpi (default: the built-in CPI-U)"},
     "--wage-folder": {"help": "folder of wage CSVs"},
     "--report-folder": {"help": "folder of fixed-width permit reports"},
@@ -53,7 +54,6 @@ _ARGUMENTS = {
     "--feeds": {"help": "folder with the feed folders wage_rows, permit_rows and staged_permits"},
     "--interval": {"help": "keep running and look for input this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "most files that one micro-batch takes from a feed"},
-    "--max-writes": {"type": int, "default": 8, "help": "leave partitions of up to this many writes alone"},
     "--output": {"help": "new folder for the whole result as Parquet (default: print its first rows)"},
     "--force": _flag("replace what is already loaded"),
     "--rebuild": _flag("rebuild stored years too"),
@@ -69,12 +69,16 @@ _FOLDERS = ("--wage-folder", *_PERMIT_FOLDERS)
 _COMMANDS: dict[Callable, Sequence[str]] = {
     commands.build_warehouse: ("warehouse", "metro_list"),
     commands.take_over: ("warehouse", "--dataset", "--permit-csvs"),
+    commands.backfill: ("warehouse", "data"),
     commands.plan_downloads: ("warehouse", *_STUDY, *_FOLDERS, "--output"),
     commands.load_wages: ("warehouse", "--wage-folder", "--force"),
     commands.load_permits: ("warehouse", *_PERMIT_FOLDERS, "--force"),
     commands.convert_permits: ("target", *_PERMIT_FOLDERS),
     commands.reload: ("warehouse", "--codes", "--state", "--years", "--months", *_FOLDERS),
     commands.analyze: ("warehouse", *_STUDY, *_FOLDERS, "--force", "--rebuild", "--keep-stored"),
+    commands.outdated: ("warehouse", *_STUDY, "--output"),
+    commands.audit: ("warehouse", "--against-year", "--output"),
+    commands.catalogue: ("warehouse", "--output"),
     commands.publish_checked: ("warehouse", *_STUDY),
     commands.run_requests: ("warehouse", "requests", "--price-index", "--output"),
     commands.migrate: ("warehouse", "metro_list", *_METHOD, "--output"),
@@ -83,7 +87,6 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     commands.stream: ("warehouse", "job", *_STUDY, "--wage-folder", "--feeds", "--interval", "--files-per-batch"),
     commands.sql: ("warehouse", "statement", "--output"),
     commands.status: ("warehouse",),
-    commands.compact: ("warehouse", "--max-writes"),
     commands.query: ("query", "data", "--output"),
 }
 

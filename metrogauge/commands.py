@@ -10,14 +10,17 @@ from metrogauge.functions.prices import PriceIndex
 from metrogauge.metrics.charts import chart_table, gap_matrix, pressure_matrix
 from metrogauge.metrics.study import Study
 from metrogauge.plans import analysis, corrections, downloads, gate, lake, migration, permit_cache, request_runs
+from metrogauge.plans import backfill as late_rows
 from metrogauge.plans import warehouse as setup
-from metrogauge.plans.refresh import requested_slice
+from metrogauge.plans.refresh import PERMITS, WAGES, due_years, requested_slice
 from metrogauge.plans.reload import reload_scope
 from metrogauge.plans.warehouse import Warehouse
+from metrogauge.quality.published import inconsistent_figures
 from metrogauge.session import materialize
 from metrogauge.sources import folders, permit_csv
 from metrogauge.sources.dataset import PERIOD_NAMES, Dataset
 from metrogauge.sources.folders import RawFiles
+from metrogauge.sources.wage_columns import column_catalogue
 from metrogauge.streaming import ingest, mart, monitors
 from metrogauge.streaming.runner import StreamRunner, read_feed
 
@@ -76,12 +79,8 @@ def _prices(spark: SparkSession, options: Namespace) -> PriceIndex:
     return PriceIndex.from_table(levels)
 
 
-def _loaded_rows(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    return warehouse.wage_lake.read(), permit_cache.permit_history(warehouse.permit_cache.read())
-
-
 def _corrected_rows(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    wage_rows, permit_rows = _loaded_rows(warehouse)
+    wage_rows, permit_rows = analysis.loaded_rows(warehouse)
     return wage_rows, corrections.with_corrections(permit_rows, warehouse.permit_corrections.read())
 
 
@@ -107,11 +106,16 @@ def take_over(spark: SparkSession, options: Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     if options.dataset:
         data = Dataset(spark, options.dataset)
-        lake.import_wage_rows(warehouse.wage_lake, data["wage_rows"])
-        permit_cache.import_permit_rows(warehouse.permit_cache, data["permit_rows"])
+        late_rows.take_over(warehouse, data["wage_rows"], data["permit_rows"])
     if options.permit_csvs:
         rows = permit_cache.as_permit_rows(permit_csv.read_permit_csvs(spark, options.permit_csvs))
-        permit_cache.import_permit_rows(warehouse.permit_cache, rows)
+        late_rows.take_over(warehouse, None, rows)
+
+
+def backfill(spark: SparkSession, options: Namespace) -> None:
+    """Add a dataset's wage and permit rows that arrived late, and mark all years that they outdate."""
+    data = Dataset(spark, options.data)
+    late_rows.land_rows(Warehouse(spark, options.warehouse), data["wage_rows"], data["permit_rows"])
 
 
 def plan_downloads(spark: SparkSession, options: Namespace) -> None:
@@ -163,7 +167,29 @@ def analyze(spark: SparkSession, options: Namespace) -> None:
     elif options.keep_stored or options.force:
         _require_any(options, "wage_folder", "report_folder", "sheet_folder")
     else:
-        analysis.analyze(warehouse, study, *_loaded_rows(warehouse), options.rebuild)
+        analysis.analyze(warehouse, study, *analysis.loaded_rows(warehouse), options.rebuild)
+
+
+def outdated(spark: SparkSession, options: Namespace) -> None:
+    """List the years that analyze would have to renew, and why."""
+    warehouse = Warehouse(spark, options.warehouse)
+    study = _study(warehouse, options)
+    wages = due_years(WAGES, study, warehouse.annual_wages.read(), warehouse.stale_wages.read())
+    permits = due_years(PERMITS, study, warehouse.annual_permits.read(), warehouse.stale_permits.read())
+    due = wages.selectExpr("'wages' AS series", "*").union(permits.selectExpr("'permits'", "*"))
+    _deliver(due.orderBy("code", "year", "series"), options)
+
+
+def audit(spark: SparkSession, options: Namespace) -> None:
+    """List the published totals, pressures and gaps that disagree with the other published tables."""
+    tables = [table.read() for table in Warehouse(spark, options.warehouse).result_tables()]
+    _deliver(inconsistent_figures(*tables, options.against_year).orderBy("code", "year", "check_name"), options)
+
+
+def catalogue(spark: SparkSession, options: Namespace) -> None:
+    """Show the type of every source column in the wage lake and what it holds per year."""
+    columns = column_catalogue(Warehouse(spark, options.warehouse).wage_lake.read())
+    _deliver(columns.orderBy("column_name", "year"), options)
 
 
 def publish_checked(spark: SparkSession, options: Namespace) -> None:
@@ -183,7 +209,7 @@ def migrate(spark: SparkSession, options: Namespace) -> None:
     """Move the stored results to a new edition of the metro list."""
     warehouse, lines = Warehouse(spark, options.warehouse), folders.read_metro_list(spark, options.metro_list)
     study = _study_of(warehouse.metros(), options)
-    _deliver(migration.migrate(warehouse, lines, study, *_loaded_rows(warehouse)), options)
+    _deliver(migration.migrate(warehouse, lines, study, *analysis.loaded_rows(warehouse)), options)
 
 
 def correct(spark: SparkSession, options: Namespace) -> None:
@@ -230,17 +256,10 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def status(spark: SparkSession, options: Namespace) -> None:
-    """Show each stored table's version, rows and unused folders."""
+    """Show each stored table's version and rows."""
     for name, table in Warehouse(spark, options.warehouse).tables.items():
         if version := table.snapshot().version:
-            rows, unused = table.read().count(), len(table.unused_folders())
-            print(f"{name}: version {version}, {rows} rows, {unused} unused folders")
-
-
-def compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge the small files that many loads have left in a table's partitions."""
-    for table in Warehouse(spark, options.warehouse).tables.values():
-        table.compact(options.max_writes)
+            print(f"{name}: version {version}, {table.read().count()} rows")
 
 
 def query(spark: SparkSession, options: Namespace) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from metrogauge.functions.columns import columns
 from metrogauge.operators.skew import keep_keys
 from metrogauge.session import materialize
-from metrogauge.sources.wage_files import FILE_KEY, SERIES_KEY, scan_wage_files, wage_manifest
+from metrogauge.sources.wage_files import FILE_KEY, SERIES_KEY, read_wage_files, wage_manifest
 
 
 def wage_revisions(loaded_rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -14,9 +14,9 @@ def wage_revisions(loaded_rows: DataFrame, files: DataFrame) -> DataFrame:
     Only the files of those quarters are parsed, and only their loaded rows are shuffled.
     """
     repeats = wage_manifest(files).join(loaded_rows.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")
-    new_rows = scan_wage_files(keep_keys(files, materialize(repeats.select("file_name")), ["file_name"]))
+    new_rows = read_wage_files(keep_keys(files, materialize(repeats.select("file_name")), ["file_name"])).rows
     used = [*FILE_KEY, *SERIES_KEY, "row_no", "total_qtrly_wages AS wages"]
-    new = materialize(new_rows.selectExpr(*used, "true AS is_new"))
+    new = new_rows.selectExpr(*used, "true AS is_new")
     old = keep_keys(loaded_rows, new.select(*FILE_KEY).distinct(), ["row_no"]).selectExpr(*used, "false AS is_new")
     sides = columns(
         "bool_or(NOT is_new) AS in_old",

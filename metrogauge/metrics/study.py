@@ -1,13 +1,12 @@
 """What an analysis is asked to cover, and the form in which its series come back."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
-from metrogauge.defaults import BASE_YEAR, QUARTERS, YEARS
-from metrogauge.functions.periods import months_of
+from metrogauge.defaults import BASE_YEAR, MONTHS, QUARTERS, YEARS
 from metrogauge.functions.prices import PriceIndex
 
 
@@ -17,6 +16,7 @@ class Study:
 
     metros: DataFrame
     years: Sequence[int] = YEARS
+    # In all that is stored or published, these limit the wages only. Permits always cover twelve months.
     quarters: Sequence[int] = QUARTERS
     base_year: int = BASE_YEAR
     prices: PriceIndex = field(default_factory=PriceIndex)
@@ -24,8 +24,11 @@ class Study:
     strict: bool = False
 
     def months(self) -> list[int]:
-        """All months of the study, such as 201911."""
-        return [year * 100 + month for year in self.years for month in months_of(self.quarters)]
+        """All months of the study's years, such as 201911."""
+        return [year * 100 + month for year in self.years for month in MONTHS]
+
+    def whole_years(self) -> Self:
+        return replace(self, quarters=QUARTERS)
 
 
 class Series(NamedTuple):

@@ -1,6 +1,6 @@
 """Total wages per metro, by quarter and by year.
 
-Wage rows may come from the lake, from ``scan_wage_files`` or from a dataset.
+Wage rows may come from the lake, from ``read_wage_files`` or from a dataset.
 """
 
 from pyspark.sql import DataFrame
@@ -48,7 +48,10 @@ def with_wage_growth(annual: DataFrame) -> DataFrame:
 
 def annual_wages(panel: DataFrame, prices: PriceIndex) -> DataFrame:
     """Nominal and real wages per metro and year, and real growth in percent. Missing quarters count 0."""
-    nominal = panel.selectExpr("area", "code", "year", "total AS total_wages")
+    return with_real_wages(panel.selectExpr("area", "code", "year", "total AS total_wages"), prices)
+
+
+def with_real_wages(nominal: DataFrame, prices: PriceIndex) -> DataFrame:
     return with_wage_growth(nominal.withColumn("real_total_wages", prices.restate("total_wages")))
 
 

@@ -16,7 +16,8 @@ from metrogauge.plans.corrections import with_corrections, with_staging_batches
 from metrogauge.plans.lake import load_lake
 from metrogauge.plans.permit_cache import cached_months, load_permits, permit_history, record_unexported
 from metrogauge.plans.publish import build_batch, publish
-from metrogauge.plans.refresh import PERMITS, WAGES, Measure, metros_among, missing_keys, refresh, requested_slice
+from metrogauge.plans.refresh import PERMITS, WAGES, Measure, metros_among, missing_keys, refresh
+from metrogauge.plans.staleness import StaleYears
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import concurrently
 from metrogauge.sources.folders import RawFiles
@@ -32,19 +33,24 @@ class _Branch:
     measure: Measure
     source_rows: Callable[[], DataFrame]
     store: Table
-    stale: Table
+    stale: StaleYears
     published: Table
     as_published: Callable[[DataFrame], DataFrame]
 
 
+def loaded_rows(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The wage and permit rows that the warehouse holds, as ``analyze`` takes them."""
+    return warehouse.wage_lake.read(), permit_history(warehouse.permit_cache.read())
+
+
 def analyze(
     warehouse: Warehouse, study: Study, wage_rows: DataFrame, permit_rows: DataFrame, rebuild: bool = False
 ) -> dict[str, int]:
     """Bring the annual stores up to date and publish the study. Returns the rows written per table.
 
-    A metro is rebuilt if it lacks a year or if a load has changed one of its years since, or with ``rebuild``
-    in any case. Corrections that were applied before still hold afterwards. All progress lives in the
-    warehouse, so a run that was stopped at any point is resumed by running it again.
+    A metro is renewed if it lacks a year, if a load has outdated one, or if one was stored for other quarters or
+    prices; with ``rebuild`` in any case. Corrections that were applied before still hold afterwards. All progress
+    lives in the warehouse, so a run that was stopped at any point is resumed by running it again.
     """
     return _run(warehouse, study, lambda: wage_rows, lambda: permit_rows, partial(_updated_series, rebuild=rebuild))
 
@@ -61,7 +67,8 @@ def analyze_files(
     """Load the new raw files into the lake and the permit cache, then ``analyze`` those.
 
     Forcing also replaces what is loaded, but only within the study's metros and periods. With ``keep_stored``,
-    only metros that lack a year are rebuilt and have their detail published, whatever the files now say.
+    new files outdate nothing for this run: only metros that lack a year, or have it for other quarters, are rebuilt and
+    have their detail published.
     """
     if rebuild and keep_stored:
         raise ValueError("Stored years cannot be both rebuilt and kept.")
@@ -103,8 +110,8 @@ def _run(
     if study.strict:
         require_sources(study, *concurrently(spark, wage_rows, permit_rows))
 
-    wage_tables = warehouse.annual_wages, warehouse.stale_wages, warehouse.wages_metrics
-    permit_tables = warehouse.annual_permits, warehouse.stale_permits, warehouse.permits_metrics
+    wage_tables = warehouse.annual_wages, StaleYears.of_wages(warehouse), warehouse.wages_metrics
+    permit_tables = warehouse.annual_permits, StaleYears.of_permits(warehouse), warehouse.permits_metrics
     corrections = warehouse.permit_corrections.read()
     branches = (
         _Branch(WAGES, wage_rows, *wage_tables, lambda quarters: quarters),
@@ -126,8 +133,7 @@ def _run(
     written = publish(warehouse, build_batch(wages, permits, study.base_year))
     logger.info("Published rows: %s.", written)
     if settles_loads:
-        for branch in branches:
-            branch.stale.remove_keys(requested_slice(branch.stale.read(), study))
+        concurrently(spark, *[partial(branch.stale.settle, study) for branch in branches])
     return written
 
 
@@ -135,7 +141,13 @@ def _updated_series(branch: _Branch, study: Study, rebuild: bool) -> Series:
     """The study's annual rows, and whatever detail is new or has yet to be published."""
     measure, source_rows = branch.measure, branch.source_rows()
     everything = rebuild or branch.store.is_empty()
-    result = refresh(measure, branch.store, study, source_rows, force=everything, outdated=branch.stale.read())
+
+    def mark_changes(_detail: DataFrame, changed: DataFrame) -> None:
+        # These marks reach dependent years beyond the study, and make a run that stops before publishing start over.
+        branch.stale.mark(changed)
+
+    marks = branch.stale.marks.read()
+    result = refresh(measure, branch.store, study, source_rows, everything, marks=marks, before_storing=mark_changes)
     if everything:
         return Series(result.detail, result.annual)
 
@@ -154,7 +166,8 @@ def _completed_series(branch: _Branch, study: Study) -> Series:
     Absent detail is no sign of a stopped run here, so new detail is published before its years count as stored.
     """
 
-    def publish_detail(detail: DataFrame) -> None:
+    def publish_detail(detail: DataFrame, changed: DataFrame) -> None:
+        branch.stale.mark(changed)
         branch.published.replace_keys(branch.as_published(detail))
 
     result = refresh(branch.measure, branch.store, study, branch.source_rows(), before_storing=publish_detail)

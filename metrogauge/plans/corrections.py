@@ -55,10 +55,11 @@ def apply_batches(published: Table, staged: DataFrame) -> None:
 
 
 def corrected_months(monthly_permits: DataFrame, staged: DataFrame) -> DataFrame:
-    """All months of the years that have a correction. A corrected one has the last staged total and ``batch_no``."""
-    latest = last_per_key(staged, METRO_MONTH, STAGING_ORDER, ["total_permits", "batch_no"])
+    """All months of the years that have a correction. A corrected one has the total and order of its last one."""
+    latest = last_per_key(staged, METRO_MONTH, STAGING_ORDER, ["total_permits", *STAGING_ORDER])
     # At most twelve entries, so that one join finds both the years and their corrections.
-    by_month = F.expr("map_from_entries(collect_list(struct(month, struct(total_permits, batch_no)))) AS staged")
+    entry = "struct(month, struct(total_permits, batch_no, stage_id))"
+    by_month = F.expr(f"map_from_entries(collect_list({entry})) AS staged")
     years = latest.where("month BETWEEN 1 AND 12").groupBy(*METRO_YEAR).agg(by_month)
     return (
         monthly_permits.join(years, METRO_YEAR)
@@ -68,6 +69,7 @@ def corrected_months(monthly_permits: DataFrame, staged: DataFrame) -> DataFrame
             *METRO_MONTH,
             "IF(correction IS NULL, total_permits, correction.total_permits) AS total_permits",
             "correction.batch_no",
+            "correction.stage_id",
         )
     )
 
@@ -150,9 +152,13 @@ def correct_warehouse(warehouse: Warehouse, staged: DataFrame) -> None:
     """Correct the published months, and bring the annual store and both marts in line with them.
 
     Corrections of months that were never published are ignored. The others are recorded, so they also hold after
-    a metro is rebuilt from its sources. Each step can be repeated, so a run that was stopped is simply run again.
+    a metro is rebuilt from its sources, and against an older correction that is applied later. Each step can be
+    repeated, so a run that was stopped is simply run again.
     """
-    months = materialize(corrected_months(warehouse.permits_metrics.read(), staged))
+    staged_months = staged.select(*METRO_MONTH).distinct()
+    recorded = warehouse.permit_corrections.read().join(staged_months, METRO_MONTH, "left_semi")
+    rivals = staged.select(*recorded.columns).union(recorded)
+    months = materialize(corrected_months(warehouse.permits_metrics.read(), rivals))
     totals = materialize(corrected_totals(months))
     replaced = months.where("batch_no IS NOT NULL").selectExpr("*", f"{QUARTER_OF_MONTH} AS quarter")
     warehouse.permit_corrections.replace_keys(replaced)

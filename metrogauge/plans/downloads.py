@@ -1,35 +1,42 @@
 """Working out which source files still have to be fetched. Fetching them is left to other tools."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.defaults import QUARTERS
 from metrogauge.functions import file_names
 from metrogauge.functions.columns import bigint_array, is_among
-from metrogauge.functions.periods import YEAR_MONTH, months_of
+from metrogauge.functions.periods import YEAR_MONTH
 from metrogauge.metrics.study import Study
+from metrogauge.operators.keyed import without_keys
 from metrogauge.operators.panel import metro_years
 from metrogauge.plans.warehouse import Warehouse
+from metrogauge.session import materialize
 from metrogauge.sources.folders import RawFiles
 
 
-def wage_download_plan(keys: DataFrame, wage_rows: DataFrame, landed: DataFrame) -> DataFrame:
-    """The four files behind each ``code`` and ``year`` of ``keys``, and whether each is loaded, landed or missing.
+def wanted_wage_files(keys: DataFrame, quarters: Sequence[int] = QUARTERS) -> DataFrame:
+    """The ``area_id``, ``remote_path`` and ``file_name`` behind each ``quarter`` of each ``code`` and ``year``.
 
     ``remote_path`` is relative to ``file_names.WAGE_URL``.
     """
-    quarter = ["code", "year", "quarter"]
     names = {
         "remote_path": file_names.wage_remote_path("area_id", "year", "quarter"),
         "file_name": file_names.wage_file_name("area_id", "year", "quarter"),
     }
+    periods = keys.where("code >= 0 AND year >= 0").withColumn("quarter", F.explode(bigint_array(quarters)))
+    return periods.select("code", "year", "quarter", file_names.area_id().alias("area_id")).withColumns(names)
+
+
+def wage_download_plan(keys: DataFrame, wage_rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """The ``wanted_wage_files`` of all quarters, and whether each is loaded, landed or missing."""
+    quarter = ["code", "year", "quarter"]
     loaded = wage_rows.selectExpr("cbsa_code AS code", "year", "quarter", "true AS loaded").distinct()
     wanted = (
-        keys.where("code >= 0 AND year >= 0")
-        .select("code", "year", F.explode(bigint_array(QUARTERS)).alias("quarter"))
+        wanted_wage_files(keys)
         .join(loaded, quarter, "left")
-        .withColumn("area_id", file_names.area_id())
-        .withColumns(names)
         .join(landed.selectExpr("file_name", "true AS landed"), "file_name", "left")
     )
     status = "CASE WHEN loaded THEN 'loaded' WHEN landed THEN 'landed' ELSE 'missing' END AS status"
@@ -72,16 +79,18 @@ def permit_download_plan(
 
 
 def missing_downloads(warehouse: Warehouse, study: Study, raw: RawFiles) -> DataFrame:
-    """The ``url`` of every source that a study needs and that has not landed, and the ``file_name`` to save it as."""
-    span = min(study.years) * 100 + 1, max(study.years) * 100 + 12
-    wages = wage_download_plan(metro_years(study.metros, study.years), warehouse.wage_lake.read(), raw.wage_files)
-    permits = permit_download_plan(*span, warehouse.permit_cache.read(), *raw.permit_paths())
-    wages = wages.where(is_among("quarter", study.quarters))
-    permits = permits.where(is_among("year", study.years) & is_among("month", months_of(study.quarters)))
+    """The ``url`` of every source that a study needs and that has not landed, and the ``file_name`` to save it as.
 
-    def missing(plan: DataFrame, address: str, name: str) -> DataFrame:
-        return plan.where("status = 'missing'").selectExpr(f"'{address}' || remote_path AS url", f"{name} AS file_name")
+    A wage folder is asked only for the study's files that the lake lacks, however many others it holds.
+    """
+    loaded = warehouse.wage_lake.read().where(is_among("year", study.years)).withColumnRenamed("cbsa_code", "code")
+    wanted = wanted_wage_files(metro_years(study.metros, study.years), study.quarters)
+    needed = materialize(without_keys(wanted, loaded, ["code", "year", "quarter"]))
+    wages = without_keys(needed, raw.landed_wage_files(needed), ["file_name"])
 
-    return missing(wages, file_names.WAGE_URL, "file_name").union(
-        missing(permits, file_names.PERMIT_URL, "landed_name")
+    span = min(study.months()), max(study.months())
+    permits = permit_download_plan(*span, warehouse.permit_cache.read(), *raw.permit_paths())
+    permits = permits.where(is_among("year", study.years)).where("status = 'missing'")
+    return wages.selectExpr(f"'{file_names.WAGE_URL}' || remote_path AS url", "file_name").union(
+        permits.selectExpr(f"'{file_names.PERMIT_URL}' || remote_path", "landed_name")
     )

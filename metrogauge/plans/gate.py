@@ -8,7 +8,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from metrogauge.functions.periods import months_of, valid_quarters
+from metrogauge.defaults import MONTHS
+from metrogauge.functions.periods import valid_quarters
 from metrogauge.functions.windows import BY_YEAR, PER_METRO
 from metrogauge.metrics.marts import pressure_from_totals, structural_gap
 from metrogauge.metrics.permits import permit_panel
@@ -27,12 +28,12 @@ def check_metrics(study: Study, wage_rows: DataFrame, permit_rows: DataFrame) ->
     """Each pressure and gap as a ``raw_value``, with the first ``reason`` to doubt its year or the comparison year."""
     checks = {
         "incomplete_wages": f"quarters < {len(valid_quarters(study.quarters))}",
-        "incomplete_permits": f"months < {len(months_of(study.quarters))}",
+        "incomplete_permits": f"months < {len(MONTHS)}",
         "no_wages": "total_wages <= 0",
         "no_permits": "total_permits <= 0",
     }
     wages = wage_panel(study, wage_rows).selectExpr(*METRO_YEAR, "total AS total_wages", "reported AS quarters")
-    permits = permit_panel(study, permit_rows)
+    permits = permit_panel(study.whole_years(), permit_rows)
     permits = permits.selectExpr(*METRO_YEAR, "double(total) AS total_permits", "reported AS months")
     totals = wages.join(permits, METRO_YEAR).withColumn("real_total_wages", study.prices.restate("total_wages"))
     first_flaw = f"nullif(array_position(array({', '.join(checks.values())}), true), 0) AS flaw"

@@ -1,24 +1,32 @@
-"""Loading wage CSVs into the Parquet lake. A partition is one metro's quarter, which is one file."""
+"""Loading wage CSVs into the Parquet lake. A partition is one metro's quarter, which is one file.
+
+Which files are new is decided by joins between tables of names, and only those are opened. Files from a landing folder
+are also entered in ``seen_wage_files``, after which they cost a load one row in a join and no look at the lake.
+"""
 
 import logging
-from collections.abc import Iterable
+import math
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from metrogauge.functions.columns import columns, is_among
-from metrogauge.functions.file_names import WAGE_FILE_QUARTER, WAGE_FILE_YEAR, is_wage_file
 from metrogauge.functions.periods import QUARTER_SERIAL
 from metrogauge.metrics.study import Study
 from metrogauge.operators.checks import report
 from metrogauge.operators.keyed import without_keys
 from metrogauge.operators.skew import drop_keys, keep_keys
-from metrogauge.plans.refresh import mark_stale
+from metrogauge.plans.staleness import StaleYears
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import concurrently, materialize
 from metrogauge.sources import wage_files
+from metrogauge.sources.filesystem import Folder
+from metrogauge.sources.folders import read_wage_folder
+from metrogauge.sources.landing import is_listing
 from metrogauge.sources.table import Table
+from metrogauge.sources.wage_columns import with_typed_columns
 from metrogauge.sources.wage_files import FILE_KEY, TOTAL_LEVEL, TYPED_COLUMNS
 
 logger = logging.getLogger(__name__)
@@ -34,14 +42,19 @@ class LakeLoad:
     failed: int = 0
 
 
-def import_wage_rows(lake: Table, wage_rows: DataFrame) -> None:
+def lake_rows_of(wage_rows: DataFrame) -> DataFrame:
+    return wage_rows.select(*FILE_KEY, "row_no", *TYPED_COLUMNS)
+
+
+def import_wage_rows(lake: Table, wage_rows: DataFrame, stale: StaleYears | None = None) -> None:
     """Take over rows that were loaded elsewhere, each once. Partitions already in the lake stay as they are."""
-    rows = wage_rows.select(*FILE_KEY, "row_no", *TYPED_COLUMNS)
+    rows = lake_rows_of(wage_rows)
     if not lake.is_empty():
         rows = drop_keys(rows, lake.read().select(*FILE_KEY), ["row_no"])
+    if stale:
+        stale.mark(rows.withColumnRenamed("cbsa_code", "code"))
     # One exchange brings copies together and also cuts the rows into the ranges that become files.
-    distinct = rows.repartitionByRange("year", "quarter", "cbsa_code", "row_no").distinct()
-    lake.append(distinct.selectExpr("*", "NULL AS other_columns"), rebalance=False)
+    lake.append(lake.in_ranges(rows).distinct(), rebalance=False)
 
 
 def replace_manifest(warehouse: Warehouse, files: DataFrame) -> int:
@@ -54,6 +67,7 @@ def replace_manifest(warehouse: Warehouse, files: DataFrame) -> int:
 
 def load_lake(warehouse: Warehouse, files: DataFrame, force: bool = False, within: Study | None = None) -> LakeLoad:
     """Replace the manifest with all landed ``files``, then ``load_files`` if it lists any."""
+    files = materialize(files) if is_listing(files) else files
     listed = replace_manifest(warehouse, files)
     manifest = warehouse.wage_manifest.read()
     if not listed:
@@ -61,55 +75,60 @@ def load_lake(warehouse: Warehouse, files: DataFrame, force: bool = False, withi
     return load_files(warehouse, files, manifest, force, within)
 
 
+def load_new_files(warehouse: Warehouse, folder: str, files_per_load: int | None = None) -> int:
+    """``load_files`` for what has landed or changed in ``folder`` since the last look. Returns how many have.
+
+    They are taken about ``files_per_load`` at a time. A refused file is not opened again until it changes.
+    """
+    new = materialize(_unseen(warehouse, read_wage_folder(warehouse.spark, folder)))
+    count = new.count()
+    loads = count and math.ceil(count / (files_per_load or count))
+    for number in range(loads):
+        files = new.where(F.pmod(F.xxhash64("file_name"), loads) == number)
+        load_files(warehouse, files, wage_files.wage_manifest(files))
+    return count
+
+
 def load_files(
     warehouse: Warehouse, files: DataFrame, manifest: DataFrame, force: bool = False, within: Study | None = None
 ) -> LakeLoad:
-    """Load the files of ``manifest`` whose partition is not in the lake yet.
+    """Load the files of ``manifest`` whose partition is not in the lake yet, each of their columns with its type.
 
     With ``force``, load the others too, or only those ``within`` a study; a forced file replaces its partition
     whole. Files that give no rows change nothing and are recorded in ``wage_problems``. The lake changes in one
     step, so a load that was stopped is simply run again.
     """
-    lake = warehouse.wage_lake
-    listed = _files_per_quarter(manifest)
-    if force and within is None:
-        pending, due = manifest, listed
-    else:
-        pending = _absent_from(lake, manifest, listed)
+    lake, pending, misnamed = warehouse.wage_lake, manifest, wage_files.misnamed_files(files)
+    if not force or within is not None:
+        pending = _not_in_lake(warehouse, manifest)
         pending = materialize(pending.unionByName(files_of_study(manifest, within)).distinct() if force else pending)
-        due = _files_per_quarter(pending)
-
-    # A filter on the name reaches the folder listing, so files of settled quarters are never opened.
-    recent = files.where(is_wage_file() & is_among(f"{WAGE_FILE_YEAR} * 4 + {WAGE_FILE_QUARTER}", due))
-    # Each text is fetched once and then kept on its executor's disk for the check and for parsing.
-    chosen = keep_keys(recent, pending.select("file_name"), ["file_name"]).persist(StorageLevel.DISK_ONLY)
-
-    def store_rows() -> None:
-        if written:
-            years = without_keys(pending, failures, ["file_name"]).selectExpr("cbsa_code AS code", "year")
-            mark_stale(warehouse.stale_wages, warehouse.annual_wages, years)
-            write = lake.replace_keys if force else lake.append
-            write(wage_files.scan_wage_files(chosen))
-
-    def store_problems() -> None:
-        warehouse.wage_problems.replace_keys(wage_files.misnamed_files(files).union(failures), also_remove=pending)
-
-    try:
-        failures = materialize(wage_files.unreadable_files(chosen))
-        failed = report(failures, "wage files that cannot be loaded")
-        written, skipped = sum(due.values()) - failed, sum(listed.values()) - sum(due.values())
-        concurrently(warehouse.spark, store_rows, store_problems)
-    finally:
-        chosen.unpersist()
-    logger.info("Wage files written: %d, skipped: %d, failed: %d.", written, skipped, failed)
-
-    status = "CASE WHEN problem IS NOT NULL THEN 'failed' WHEN tried THEN 'written' ELSE 'skipped' END AS status"
-    outcomes = (
-        manifest.join(pending.selectExpr("file_name", "true AS tried"), "file_name", "left")
-        .join(failures, "file_name", "left")
-        .selectExpr(*manifest.columns, status)
-    )
-    return LakeLoad(outcomes, written, skipped, failed)
+
+    def store_rows(rows: DataFrame) -> None:
+        StaleYears.of_wages(warehouse).mark(rows.withColumnRenamed("cbsa_code", "code"))
+        write = lake.replace_keys if force else lake.append
+        write(*with_typed_columns(rows, lake.snapshot().schema))
+
+    def store_problems(problems: DataFrame) -> LakeLoad:
+        failures = warehouse.wage_problems.replace_keys(misnamed.union(problems), also_remove=pending)
+        status = "CASE WHEN problem IS NOT NULL THEN 'failed' WHEN tried THEN 'written' ELSE 'skipped' END AS status"
+        outcomes = (
+            manifest.join(pending.selectExpr("file_name", "true AS tried"), "file_name", "left")
+            .join(failures, "file_name", "left")
+            .selectExpr(*manifest.columns, status)
+        )
+        failed = report(failures.where("problem <> 'bad_name'"), "wage files that cannot be loaded")
+        due = pending.count()
+        return LakeLoad(outcomes, due - failed, manifest.count() - due, failed)
+
+    with Folder.temporary(warehouse.spark, "wage-load") as staging:
+        chosen = keep_keys(files, pending.select("file_name"), ["file_name"])
+        read = wage_files.read_wage_files(chosen, f"{staging.path}/rows")
+        _, load = concurrently(warehouse.spark, partial(store_rows, read.rows), partial(store_problems, read.problems))
+    if is_listing(files):
+        handled = manifest.select("file_name").union(misnamed.select("file_name"))
+        warehouse.seen_wage_files.replace_keys(_unseen(warehouse, files).join(handled, "file_name", "left_semi"))
+    logger.info("Wage files written: %d, skipped: %d, failed: %d.", load.written, load.skipped, load.failed)
+    return load
 
 
 def files_of_study(manifest: DataFrame, study: Study) -> DataFrame:
@@ -118,14 +137,18 @@ def files_of_study(manifest: DataFrame, study: Study) -> DataFrame:
     return in_period.join(study.metros.selectExpr("code AS cbsa_code"), "cbsa_code", "left_semi")
 
 
-def _files_per_quarter(manifest: DataFrame) -> dict[int, int]:
-    """The number of files by the serial number of their quarter. Four-digit years keep it short."""
-    return dict(manifest.selectExpr(f"{QUARTER_SERIAL} AS serial").groupBy("serial").count().collect())
+def _unseen(warehouse: Warehouse, listing: DataFrame) -> DataFrame:
+    seen = warehouse.seen_wage_files.read()
+    return without_keys(listing, seen, seen.columns)
 
 
-def _absent_from(lake: Table, manifest: DataFrame, quarters: Iterable[int]) -> DataFrame:
-    """The ``manifest`` rows without a partition. Only the key column of the given quarters is read."""
-    return without_keys(manifest, lake.read().where(is_among(QUARTER_SERIAL, quarters)), FILE_KEY)
+def _not_in_lake(warehouse: Warehouse, manifest: DataFrame) -> DataFrame:
+    """The ``manifest`` rows without a partition. The lake is asked only for the quarters of files that are in doubt."""
+    accepted = without_keys(warehouse.seen_wage_files.read(), warehouse.wage_problems.read(), ["file_name"])
+    in_doubt = without_keys(manifest, accepted, ["file_name"])
+    # Four-digit years keep this list short.
+    quarters = [serial for (serial,) in in_doubt.selectExpr(QUARTER_SERIAL).distinct().collect()]
+    return without_keys(in_doubt, warehouse.wage_lake.read().where(is_among(QUARTER_SERIAL, quarters)), FILE_KEY)
 
 
 def partition_summary(lake_rows: DataFrame) -> DataFrame:

@@ -48,6 +48,8 @@ def migrate(
     archive, moves = warehouse.archive(), changes.where("change IN ('dropped', 'renamed')")
     steps = [partial(_move_rows, warehouse.tables[name], archive.tables[name], moves) for name in _NAMED_TABLES]
     concurrently(warehouse.spark, *steps)
+    for marks in (warehouse.stale_wages, warehouse.stale_permits):
+        marks.remove_keys(marks.read().join(changes.where("change = 'dropped'"), "code", "left_semi"))
     added = changes.where("change = 'added'").selectExpr("code", "new_area AS area")
     if not added.isEmpty():
         analyze(warehouse, replace(study, metros=added), wage_rows, permit_rows, rebuild=True)

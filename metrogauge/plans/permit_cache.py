@@ -21,7 +21,7 @@ from metrogauge.functions.periods import YEAR_MONTH
 from metrogauge.metrics.permits import AREA_MONTH
 from metrogauge.operators.checks import report
 from metrogauge.operators.keyed import first_per_key
-from metrogauge.plans.refresh import mark_stale
+from metrogauge.plans.staleness import StaleYears
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import concurrently, materialize
 from metrogauge.sources.folders import RawFiles
@@ -37,12 +37,19 @@ def cached_months(rows: DataFrame) -> list[int]:
     return sorted(month for (month,) in rows.selectExpr(YEAR_MONTH).distinct().collect())
 
 
-def import_permit_rows(cache: Table, permit_rows: DataFrame) -> None:
-    """Take over months that were converted elsewhere. Months already in the cache stay as they are."""
+def cache_rows_of(permit_rows: DataFrame) -> DataFrame:
+    """Rows that were converted elsewhere as rows of the cache, without those of months that were never published."""
     supported = permit_rows.where(f"month BETWEEN 1 AND 12 AND {YEAR_MONTH} >= {FIRST_REPORT_MONTH}")
-    rows = supported.where(~is_among(YEAR_MONTH, cached_months(cache.read())))
-    origin = [] if "file_path" in rows.columns else ["'' AS file_path"]
-    cache.append(rows.selectExpr("*", "'cache' AS source", *origin))
+    origin = [] if "file_path" in supported.columns else ["'' AS file_path"]
+    return supported.selectExpr("*", "'cache' AS source", *origin)
+
+
+def import_permit_rows(cache: Table, permit_rows: DataFrame, stale: StaleYears | None = None) -> None:
+    """Take over months that were converted elsewhere. Months already in the cache stay as they are."""
+    rows = cache_rows_of(permit_rows).where(~is_among(YEAR_MONTH, cached_months(cache.read())))
+    if stale:
+        stale.mark(rows.withColumnRenamed("cbsa", "code"))
+    cache.append(rows)
 
 
 def as_permit_rows(converted: DataFrame) -> DataFrame:
@@ -80,7 +87,8 @@ def load_permits(
     def store_rows() -> list[int]:
         rows = _cache_rows(_numeric_codes(report_rows(records)), "text")
         rows = rows.union(_cache_rows(sheet_rows(cells, headers), "sheet"))
-        mark_stale(warehouse.stale_permits, warehouse.annual_permits, rows.select("year"))
+        if not warehouse.annual_permits.is_empty():
+            StaleYears.of_permits(warehouse).mark(_changed_totals(cache.read(), materialize(permit_history(rows))))
         return cached_months(cache.replace_keys(rows))
 
     def store_problems() -> None:
@@ -102,6 +110,13 @@ def record_unexported(warehouse: Warehouse, raw: RawFiles) -> None:
         report(warehouse.permit_problems.replace_keys(unexported), "workbooks without a CSV export")
 
 
+def _changed_totals(cached: DataFrame, new: DataFrame) -> DataFrame:
+    """``code`` and ``year`` of each total that appears, differs or disappears once ``new`` replaces its months."""
+    old = permit_history(cached.where(is_among(YEAR_MONTH, cached_months(new))))
+    totals = [rows.selectExpr("cbsa AS code", "year", "month", "total_units") for rows in (old, new)]
+    return DataFrame.union(*totals).groupBy(*totals[0].columns).count().where("count = 1")
+
+
 def _numeric_codes(rows: DataFrame) -> DataFrame:
     codes = [f"IF({code} RLIKE '[^0-9]', NULL, try_cast({code} AS BIGINT)) AS {code}" for code in ("csa", "cbsa")]
     return rows.selectExpr("* EXCEPT (csa, cbsa)", "line_no AS row_no", *codes)

@@ -77,6 +77,23 @@ def rebuild_overview(warehouse: Warehouse) -> DataFrame:
     return rows.select(*METRO_YEAR, *details, *measures).fillna(False)
 
 
+def settings_overview(warehouse: Warehouse) -> DataFrame:
+    """``published_overview`` with the number of ``wage_quarters`` and the ``price_factor`` behind each year."""
+    records = warehouse.annual_wages.read().selectExpr(
+        *METRO_YEAR, "bigint(size(quarters)) AS wage_quarters", "price_factor"
+    )
+    return records.join(published_overview(warehouse).drop("area"), METRO_YEAR, "right")
+
+
+def backfill_report(warehouse: Warehouse, before: DataFrame, outdated: DataFrame) -> DataFrame:
+    """The published figures beside a ``published_overview`` from ``before``, and what each year was outdated by."""
+    ratios = "zoning_pressure", "structural_gap"
+    measures = [f"{prefix}{name}" for name in ratios for prefix in ("old_", "")]
+    old = before.selectExpr(*METRO_YEAR, *[f"{name} AS old_{name}" for name in ratios])
+    rows = published_overview(warehouse).join(old, METRO_YEAR, "left").join(outdated, METRO_YEAR, "left")
+    return rows.selectExpr(*METRO_YEAR, "cause AS outdated_by", "total_wages", "total_permits", *measures)
+
+
 def published_measures(warehouse: Warehouse) -> DataFrame:
     """Every published row's main ``measure`` in one long table. ``period`` is the quarter or month, else 0."""
 

@@ -22,6 +22,7 @@ from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import concurrently, materialize, scratch_folder
 from metrogauge.sources.dataset import Dataset
 from metrogauge.sources.folders import RawFiles
+from metrogauge.sources.wage_columns import column_catalogue
 from metrogauge.sources.wage_files import FILE_KEY
 
 LAST_PLANNED_MONTH = 202512
@@ -70,6 +71,13 @@ def lake_forced_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.partition_changes(before, warehouse.wage_lake.read(), load)
 
 
+def typed_wage_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the wage files into an empty lake with a typed column per header, and tell what each holds per year."""
+    warehouse = Warehouse.temporary(spark)
+    lake.load_lake(warehouse, Dataset(spark, data_dir)["wage_files"])
+    return column_catalogue(warehouse.wage_lake.read())
+
+
 def permit_era_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the permit months that are not cached, and return the whole monthly history."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)

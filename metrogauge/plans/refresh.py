@@ -1,23 +1,34 @@
-"""Keeping the annual stores complete without rebuilding what they already hold."""
+"""Keeping the annual stores complete and current without rebuilding what they already hold.
+
+A stored year is reused only if a fresh build of the study would give it again: its sources are unchanged, it records
+the study's quarters and prices, and its growth agrees with the study's previous year.
+"""
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from metrogauge.functions.columns import is_among
+from metrogauge.functions.columns import bigint_array, is_among
 from metrogauge.metrics import permits, wages
 from metrogauge.metrics.study import Series, Study
 from metrogauge.operators.keyed import replace_rows, without_keys
 from metrogauge.operators.panel import METRO_YEAR, metro_years
 from metrogauge.operators.skew import keep_keys
-from metrogauge.session import materialize
+from metrogauge.plans.staleness import first_causes
+from metrogauge.plans.warehouse import STALE_YEARS
+from metrogauge.session import materialize, no_rows
 from metrogauge.sources.table import Table
 from metrogauge.sources.wage_files import TOTAL_LEVEL
 
 logger = logging.getLogger(__name__)
 
+# For any other cause, a year can be renewed from the stored totals.
+_NEEDS_SOURCES = ("missing", "own", "quarters")
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -28,27 +39,41 @@ class Measure:
     is_total: str
     build: Callable[[Study, DataFrame], Series]
     detail: Callable[[Study, DataFrame], DataFrame]
+    growth_column: str
     with_growth: Callable[[DataFrame], DataFrame]
+    # Computes all that follows from the stored totals anew.
+    restate: Callable[[Study, DataFrame], DataFrame]
+    # The columns in which a stored year records the settings behind it.
+    record: Callable[[Study], dict[str, Column]]
 
     def rows_of(self, source_rows: DataFrame, study: Study) -> DataFrame:
         """The source rows that a study is built from."""
         totals = source_rows.where(self.is_total).where(is_among("year", study.years))
         return keep_keys(totals, study.metros.selectExpr(f"code AS {self.code_column}"), ["year", "row_no"])
 
+    def as_stored(self, annual: DataFrame, study: Study) -> DataFrame:
+        return annual.withColumns(self.record(study))
+
 
 WAGES = Measure(
-    "cbsa_code",
-    f"agglvl_code = {TOTAL_LEVEL}",
-    wages.build_wages,
-    lambda study, rows: wages.quarterly_wages(wages.wage_panel(study, rows)),
-    wages.with_wage_growth,
+    code_column="cbsa_code",
+    is_total=f"agglvl_code = {TOTAL_LEVEL}",
+    build=wages.build_wages,
+    detail=lambda study, rows: wages.quarterly_wages(wages.wage_panel(study, rows)),
+    growth_column="change_real_wage",
+    with_growth=wages.with_wage_growth,
+    restate=lambda study, stored: wages.with_real_wages(stored, study.prices),
+    record=lambda study: {"quarters": bigint_array(study.quarters), "price_factor": study.prices.factor()},
 )
 PERMITS = Measure(
-    "cbsa",
-    "cbsa IS NOT NULL",
-    permits.build_permits,
-    lambda study, rows: permits.monthly_permits(permits.permit_panel(study, rows)),
-    permits.with_permit_growth,
+    code_column="cbsa",
+    is_total="cbsa IS NOT NULL",
+    build=lambda study, rows: permits.build_permits(study.whole_years(), rows),
+    detail=lambda study, rows: permits.monthly_permits(permits.permit_panel(study.whole_years(), rows)),
+    growth_column="change_permit",
+    with_growth=permits.with_permit_growth,
+    restate=lambda _, stored: permits.with_permit_growth(stored),
+    record=lambda _: {},
 )
 
 
@@ -60,7 +85,7 @@ class Refresh:
     detail: DataFrame
     # The codes and years that the store lacked before.
     missing_keys: DataFrame
-    # The study's metros that were rebuilt.
+    # The study's metros that were rebuilt from their sources.
     rebuilt_metros: DataFrame
 
 
@@ -80,13 +105,25 @@ def metros_among(study: Study, keys: DataFrame) -> DataFrame:
     return materialize(study.metros.join(keys.select("code").distinct(), "code", "left_semi"))
 
 
-def mark_stale(stale: Table, store: Table, changed: DataFrame) -> None:
-    """Note the stored years that match ``changed``, a table of years and perhaps codes, for the next rebuild.
+def due_years(measure: Measure, study: Study, stored: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """Each ``code`` and ``year`` of the study that cannot be reused, with the first ``cause`` that applies.
 
-    Loads call this before they change a source, so that no stop in between can leave a stale year unmarked.
+    It is ``missing``; ``marks`` say that its ``own`` rows changed; it records other ``quarters`` or another
+    ``price_factor``; or its growth no longer fits the ``previous`` year, by the marks or by the stored totals.
     """
-    if not store.is_empty():
-        stale.replace_keys(keep_keys(store.read().select(*METRO_YEAR), materialize(changed.distinct()), ["code"]))
+    marks = no_rows(stored.sparkSession, STALE_YEARS) if marks is None else marks
+    known = stored.where(is_among("year", study.years)).withColumnRenamed(measure.growth_column, "stored_growth")
+    rows = (
+        metro_years(study.metros.select("code"), study.years)
+        .join(known.withColumn("is_stored", F.lit(True)), METRO_YEAR, "left")
+        .join(first_causes(marks), METRO_YEAR, "left")
+    )
+    cause = F.when(F.isnull("is_stored"), "missing").when(F.col("cause") == "own", "own")
+    for name, setting in measure.record(study).items():
+        cause = cause.when(~F.col(name).eqNullSafe(setting), name)
+    misfit = f"year > {min(study.years, default=0):d} AND NOT stored_growth <=> {measure.growth_column}"
+    cause = cause.when(F.expr(f"cause = 'previous' OR {misfit}"), "previous")
+    return measure.with_growth(rows).select(*METRO_YEAR, cause.alias("cause")).where("cause IS NOT NULL")
 
 
 def refresh(
@@ -96,33 +133,44 @@ def refresh(
     source_rows: DataFrame,
     force: bool = False,
     recompute_growth: bool = False,
-    outdated: DataFrame | None = None,
-    before_storing: Callable[[DataFrame], object] | None = None,
+    marks: DataFrame | None = None,
+    before_storing: Callable[[DataFrame, DataFrame], object] | None = None,
 ) -> Refresh:
-    """Rebuild the metros that lack any of the study's years or have one in ``outdated``; with ``force``, all.
+    """Renew the metros that have any ``due_years``, or with ``force`` rebuild all.
 
-    A metro is rebuilt for all of the study's years, and its growth sees only those, so the first has
-    none. With ``recompute_growth`` it sees the metro's other stored years too. If nothing is missing, the
-    sources are not read and nothing is written. Otherwise ``before_storing`` gets the new detail rows first.
+    A metro is renewed for all of the study's years: from its sources where it must be, and else from its stored
+    totals. Its growth sees only those years, so the first has none. With ``recompute_growth`` it sees the metro's other
+    stored years too. If nothing is due, the sources are not read and nothing is written. Otherwise ``before_storing``
+    first gets the new detail rows and the stored years that are about to change in more than their growth.
     """
     stored = store.read()
-    missing = missing_keys(study, stored)
-    due = missing if outdated is None else missing.unionByName(outdated.where(is_among("year", study.years)))
-    stale = study.metros if force else metros_among(study, due)
-    if stale.isEmpty():
-        no_detail = measure.detail(study, source_rows).limit(0)
-        return Refresh(requested_slice(stored, study), no_detail, missing, stale)
-
-    part = replace(study, metros=stale)
-    detail, annual = measure.build(part, measure.rows_of(source_rows, part))
-    if before_storing:
-        before_storing(detail)
-    if recompute_growth:
-        history = stored.join(stale, "code", "left_semi")
-        annual = measure.with_growth(replace_rows(history, annual, METRO_YEAR))
-    store.upsert(annual)
-    logger.info("Refreshed %s.", store.path)
-    return Refresh(requested_slice(store.read(), study), detail, missing, stale)
+    if force:
+        due = study.metros.withColumn("needs_sources", F.lit(True))
+    else:
+        needs_sources = F.bool_or(F.col("cause").isin(*_NEEDS_SOURCES)).alias("needs_sources")
+        needs = due_years(measure, study, stored, marks).groupBy("code").agg(needs_sources)
+        due = materialize(study.metros.join(needs, "code"))
+    to_rebuild, to_restate = due.selectExpr("count_if(needs_sources)", "count_if(NOT needs_sources)").first()
+    rebuilt = replace(study, metros=due.where("needs_sources").drop("needs_sources"))
+    restated = replace(study, metros=due.where("NOT needs_sources"))
+
+    parts = [measure.restate(study, requested_slice(stored, restated))] if to_restate else []
+    if to_rebuild:
+        detail, annual = measure.build(rebuilt, measure.rows_of(source_rows, rebuilt))
+        parts.append(annual)
+    else:
+        detail = measure.detail(study, source_rows).limit(0)
+    if parts:
+        renewed = reduce(DataFrame.unionByName, (measure.as_stored(part, study) for part in parts))
+        if before_storing:
+            old, new = (rows.select(*stored.drop("area", measure.growth_column).columns) for rows in (stored, renewed))
+            before_storing(detail, old.join(new, METRO_YEAR, "left_semi").subtract(new))
+        if recompute_growth:
+            renewed = measure.with_growth(replace_rows(stored.join(due, "code", "left_semi"), renewed, METRO_YEAR))
+        store.upsert(renewed)
+        logger.info("Rebuilt %d and restated %d metros in %s.", to_rebuild, to_restate, store.path)
+    annual = requested_slice(store.read(), study).drop(*measure.record(study))
+    return Refresh(annual, detail, missing_keys(study, stored), rebuilt.metros)
 
 
 def refresh_report(result: Refresh) -> DataFrame:

@@ -10,6 +10,8 @@ from metrogauge.defaults import MONTHS
 from metrogauge.functions.columns import is_among
 from metrogauge.functions.file_names import PERMIT_FILE_MONTH, is_wage_file
 from metrogauge.metrics.study import Study
+from metrogauge.operators.panel import metro_years
+from metrogauge.plans.downloads import wanted_wage_files
 from metrogauge.plans.lake import files_of_study, load_files, partition_summary
 from metrogauge.plans.permit_cache import load_permits, permit_revisions
 from metrogauge.plans.warehouse import Warehouse
@@ -37,15 +39,16 @@ def reload_scope(
     """Reload the ``months`` of the ``years`` from whatever usable files have landed.
 
     Wages are reloaded for the given metros, in the quarters that hold those months. A permit file covers all
-    areas, so its month is replaced whole. Files of other periods are not opened.
+    areas, so its month is replaced whole. Files of other periods are not opened, and a wage folder is not listed.
     """
     scope = Study(metros, years, sorted({(month + 2) // 3 for month in months}))
-    manifest = materialize(files_of_study(wage_manifest(raw.wage_files), scope))
+    landed = raw.landed_wage_files(wanted_wage_files(metro_years(metros.select("code"), years), scope.quarters))
+    manifest = materialize(files_of_study(wage_manifest(landed), scope))
     in_scope = is_among(PERMIT_FILE_MONTH, [year * 100 + month for year in years for month in months])
     before = warehouse.wage_lake.read(), warehouse.permit_cache.read()
     load, converted = concurrently(
         warehouse.spark,
-        lambda: load_files(warehouse, raw.wage_files.where(is_wage_file()), manifest, force=True),
+        lambda: load_files(warehouse, landed.where(is_wage_file()), manifest, force=True),
         lambda: load_permits(warehouse, raw.report_lines.where(in_scope), raw.sheet_cells.where(in_scope), force=True),
     )
     logger.info("Reloaded %d wage quarters and the permit months %s.", load.written, converted)

@@ -11,6 +11,7 @@ from metrogauge.operators.panel import METRO_YEAR
 from metrogauge.session import scratch_folder
 from metrogauge.sources.metro_list import parse_metro_list, unloadable_lines
 from metrogauge.sources.table import Table
+from metrogauge.sources.wage_columns import with_widest_types
 from metrogauge.sources.wage_files import FILE_KEY, TYPED_COLUMNS
 
 logger = logging.getLogger(__name__)
@@ -20,9 +21,8 @@ _FILE_KEY = "cbsa_code bigint, year bigint, quarter bigint"
 
 DIM_METRO = "line_no bigint, code bigint, area string, title string"
 WAGE_MANIFEST = f"file_name string, area_id string, {_FILE_KEY}"
-WAGE_LAKE = f"""
-    {_FILE_KEY}, row_no bigint, {", ".join(f"{name} {kind}" for name, kind in TYPED_COLUMNS.items())},
-    other_columns array<struct<name: string, value: string>>"""
+WAGE_LAKE = f"{_FILE_KEY}, row_no bigint, " + ", ".join(f"{name} {kind}" for name, kind in TYPED_COLUMNS.items())
+SEEN_WAGE_FILES = "file_name string, file_bytes bigint, modified bigint"
 WAGE_PROBLEMS = "file_name string, problem string"
 PERMIT_CACHE = """
     year bigint, month bigint, source string, file_path string, row_no bigint, csa bigint, cbsa bigint,
@@ -30,6 +30,7 @@ PERMIT_CACHE = """
     units_5_plus bigint, structures_5_plus bigint, coverage_pct double"""
 PERMIT_PROBLEMS = "file_path string, line_no bigint, problem string"
 ANNUAL_WAGES = f"{_METRO_YEAR}, total_wages bigint, real_total_wages double, change_real_wage double"
+WAGE_STORE = f"{ANNUAL_WAGES}, quarters array<bigint>, price_factor double"
 ANNUAL_PERMITS = f"{_METRO_YEAR}, total_permits double, change_permit double"
 ANNUAL_METRICS = f"""
     {ANNUAL_WAGES}, total_permits double, change_permit double, wage_index double, permit_index double,
@@ -39,8 +40,8 @@ CUMULATIVE_METRICS = f"""
     cumul_wage_index double, cumul_permit_index double, structural_gap double, base_year bigint"""
 WAGES_METRICS = f"{_METRO_YEAR}, quarter bigint, total_wages bigint"
 PERMITS_METRICS = f"{_METRO_YEAR}, quarter bigint, month bigint, total_permits bigint, batch_no bigint"
-STALE_YEARS = "code bigint, year bigint"
-PERMIT_CORRECTIONS = "code bigint, year bigint, month bigint, total_permits bigint, batch_no bigint"
+STALE_YEARS = "code bigint, year bigint, cause string"
+PERMIT_CORRECTIONS = "code bigint, year bigint, month bigint, total_permits bigint, batch_no bigint, stage_id bigint"
 CHECKED_METRICS = "metric string, code bigint, year bigint, published_value double"
 QUARANTINE = "metric string, code bigint, year bigint, raw_value double, reason string"
 REQUEST_RESULTS = f"""
@@ -72,20 +73,21 @@ class Warehouse:
         self.dim_metro = self._table("dim_metro", DIM_METRO, ["code"])
 
         # Loaded sources. The lake has a folder per quarter and is sorted by metro inside it: a folder per
-        # metro and quarter would mean millions of tiny files.
+        # metro and quarter would mean millions of tiny files. It gains a column for every further header.
         self.wage_manifest = self._table("wage_manifest", WAGE_MANIFEST, FILE_KEY)
         self.wage_lake = self._table("wage_lake", WAGE_LAKE, FILE_KEY, ["year", "quarter"], ["row_no"])
         self.wage_problems = self._table("wage_problems", WAGE_PROBLEMS, ["file_name"])
+        self.seen_wage_files = self._table("seen_wage_files", SEEN_WAGE_FILES, ["file_name"])
         self.permit_cache = self._table("permit_cache", PERMIT_CACHE, ["year", "month"], ["year"], ["cbsa", "row_no"])
         self.permit_problems = self._table("permit_problems", PERMIT_PROBLEMS, ["file_path"])
 
-        # Derived stores, which spare later runs the sources.
-        self.annual_wages = self._yearly("annual_wages", ANNUAL_WAGES)
+        # Derived stores, which spare later runs the sources. A wage year records the quarters and prices behind it.
+        self.annual_wages = self._yearly("annual_wages", WAGE_STORE)
         self.annual_permits = self._yearly("annual_permits", ANNUAL_PERMITS)
 
-        # The stored years whose sources a load has changed since, and the corrections that outlast a rebuild.
-        self.stale_wages = self._yearly("stale_wages", STALE_YEARS)
-        self.stale_permits = self._yearly("stale_permits", STALE_YEARS)
+        # The years that a change has outdated, and the corrections that outlast a rebuild.
+        self.stale_wages = self._table("stale_wages", STALE_YEARS, [*METRO_YEAR, "cause"])
+        self.stale_permits = self._table("stale_permits", STALE_YEARS, [*METRO_YEAR, "cause"])
         self.permit_corrections = self._yearly("permit_corrections", PERMIT_CORRECTIONS, "month")
 
         # Published results.
@@ -129,14 +131,17 @@ class Warehouse:
         """The dimension with one row per code, as a ``Study`` needs it."""
         return distinct_metros(self.dim_metro.read())
 
+    def result_tables(self) -> tuple[Table, ...]:
+        return self.annual_metrics, self.cumulative_metrics, self.wages_metrics, self.permits_metrics
+
     def create_result_tables(self) -> None:
-        for table in (self.annual_metrics, self.cumulative_metrics, self.wages_metrics, self.permits_metrics):
+        for table in self.result_tables():
             table.create_if_absent()
 
     def register_views(self) -> None:
         """Make every table, as it is now, available to ``spark.sql`` under its name."""
         for name, table in self.tables.items():
-            table.read().createOrReplaceTempView(name)
+            with_widest_types(table.read()).createOrReplaceTempView(name)
 
 
 def build_warehouse(warehouse: Warehouse, metro_list_lines: DataFrame) -> int:

@@ -7,37 +7,31 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrogauge.functions.columns import Expression, column
 from metrogauge.functions.text import csv_fields, csv_records, split_lines
-from metrogauge.session import no_rows
+from metrogauge.session import materialize, no_rows
 from metrogauge.sources.dataset import SCHEMAS
 from metrogauge.sources.filesystem import Folder
+from metrogauge.sources.landing import list_folder, probe_files
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark's readers pass over the same names: checksums, markers and unfinished output.
+_IS_HIDDEN = r"file_name RLIKE r'(?:\A|/)(?:\.|_[^=/]*(?:/|\z))'"
 
 
 def _files_below(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(str(folder)).withColumn("file_path", relative_path(spark, folder))
+    return reader.load(str(folder)).withColumn("file_path", _relative_path(spark, folder))
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The ``file_path`` of every file below ``folder``, without opening any. Unlike a scan, it has the empty ones."""
-    return _listing(_files_below(spark, folder, pattern), folder)
+def list_files(spark: SparkSession, folder: str, *extensions: str) -> DataFrame:
+    """The ``file_path`` of every file of these kinds below ``folder``, empty ones included, without opening any."""
+    paths = list_folder(spark, folder, recursive=True).where(f"NOT {_IS_HIDDEN}").selectExpr("file_name AS file_path")
+    return paths.where(F.substring_index("file_path", ".", -1).isin(*extensions))
 
 
-def _listing(files: DataFrame, folder: str) -> DataFrame:
-    # Spark's own listing becomes a table without leaving the JVM.
-    spark = files.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    rows = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(rows.toDF(), spark).select(relative_path(spark, folder, "value").alias("file_path"))
-
-
-def relative_path(spark: SparkSession, folder: str, uri: Expression = "_metadata.file_path") -> Column:
-    """A file's path below ``folder``. Filters on it skip files before they are opened."""
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    """A scanned file's path below ``folder``. Filters on it skip files before they are opened."""
     depth = len([part for part in Folder(spark, folder).path.split("/") if part])
-    below = F.regexp_replace(column(uri), rf"\A(?:[^/]+/+){{{depth}}}", "")
+    below = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "")
     return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
 
@@ -47,33 +41,15 @@ def utf8_text(content: str = "content") -> Column:
     return F.expr(f"make_valid_utf8(string({unmarked}))")
 
 
-def _texts(files: DataFrame) -> DataFrame:
-    return files.select("file_path", utf8_text().alias("csv_text"), F.col("length").alias("file_bytes"))
-
-
-def _empty_texts(files: DataFrame, folder: str) -> DataFrame:
-    empty = _listing(files, folder).join(files.select("file_path"), "file_path", "left_anti")
-    return empty.selectExpr("file_path", "'' AS csv_text", "0L AS file_bytes")
-
-
-def _directly_inside(texts: DataFrame) -> DataFrame:
-    return texts.where("NOT contains(file_path, '/')").withColumnRenamed("file_path", "file_name")
-
-
 def read_csv_texts(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path``, ``csv_text`` and ``file_bytes`` of the CSV files in a folder and its subfolders."""
-    return _texts(_files_below(spark, folder, "*.csv"))
+    files = _files_below(spark, folder, "*.csv")
+    return files.select("file_path", utf8_text().alias("csv_text"), F.col("length").alias("file_bytes"))
 
 
 def read_wage_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``csv_text`` and ``file_bytes`` of every file that lies directly in ``folder``."""
-    files = _files_below(spark, folder)
-    return _directly_inside(_texts(files).unionByName(_empty_texts(files, folder)))
-
-
-def empty_wage_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The part of ``read_wage_folder`` that Spark's scans skip, although an empty download must be reported."""
-    return _directly_inside(_empty_texts(_files_below(spark, folder), folder))
+    """The listing of the files that lie directly in ``folder``. Jobs that need their texts open them in tasks."""
+    return list_folder(spark, folder).where(f"NOT {_IS_HIDDEN}")
 
 
 def _numbered_lines(files: DataFrame, text: Column, *kept: str) -> DataFrame:
@@ -104,7 +80,7 @@ def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_path`` of each workbook that has landed itself or as an export, and whether it ``is_exported``."""
     workbook = F.regexp_replace("file_path", r"\.csv\z", ".xls").alias("file_path")
     is_exported = F.expr("bool_or(endswith(file_path, '.csv')) AS is_exported")
-    return list_files(spark, folder, "*.{csv,xls}").groupBy(workbook).agg(is_exported)
+    return list_files(spark, folder, "csv", "xls").groupBy(workbook).agg(is_exported)
 
 
 def read_metro_list(spark: SparkSession, path: str) -> DataFrame:
@@ -119,7 +95,8 @@ class RawFiles:
     wage_files: DataFrame
     report_lines: DataFrame
     sheet_cells: DataFrame
-    # The listings of the two permit folders, where there are folders to list.
+    # Where there are folders: that of the wages, and the listings of the two for permits.
+    wage_folder: str | None = None
     reports: DataFrame | None = None
     workbooks: DataFrame | None = None
 
@@ -136,10 +113,15 @@ class RawFiles:
             files(read_wage_folder, wages, "wage_files"),
             files(read_report_folder, reports, "permit_report_lines"),
             files(read_sheet_folder, sheets, "permit_sheet_rows"),
-            list_files(spark, reports, "*.txt") if reports else None,
+            wages,
+            list_files(spark, reports, "txt") if reports else None,
             list_workbooks(spark, sheets) if sheets else None,
         )
 
+    def landed_wage_files(self, wanted: DataFrame) -> DataFrame:
+        """A table with every ``file_name`` of ``wanted`` that has landed. A folder is asked for just those names."""
+        return materialize(probe_files(wanted, self.wage_folder)) if self.wage_folder else self.wage_files
+
     def permit_paths(self) -> tuple[DataFrame, DataFrame]:
         """Tables with the ``file_path`` of every landed report and workbook. From folders, they open no file."""
         return (

@@ -10,12 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.functions.columns import Expression, column
-from metrogauge.functions.text import EMPTY_LINES, csv_fields
+from metrogauge.functions.text import EMPTY_LINES, csv_fields, split_lines
+from metrogauge.sources.landing import is_listing, read_splits
 
 RECORDS_PER_BLOCK = 2000
 
 # A file of up to this size is parsed by the task that reads it.
 _LONG_FILE_BYTES = 1 << 20
+_BLOCKS_IN_PLACE = 8
+
+_FIRST_LINE = rf"\A{EMPTY_LINES}([^\n]*?)(?:\r?\n|\z)"
 
 
 def _name_array(names: Iterable[str]) -> Column:
@@ -29,8 +33,32 @@ def missing_names(header: Expression, required: Iterable[str]) -> Column:
 
 def missing_titles(required: Iterable[str]) -> Column:
     """The ``required`` names that the first non-empty line of ``csv_text`` lacks."""
-    header = F.regexp_extract("csv_text", rf"\A{EMPTY_LINES}([^\n]*?)(?:\r?\n|\z)", 1)
-    return missing_names(csv_fields(header), required)
+    return missing_names(csv_fields(F.regexp_extract("csv_text", _FIRST_LINE, 1)), required)
+
+
+def header_lines(files: DataFrame) -> DataFrame:
+    """``file_name`` and the first non-empty line, its ``header``, for a table of texts or a listing."""
+    if is_listing(files):
+        return read_splits(files.withColumn("file_bytes", F.lit(0))).select("file_name", "header")
+    return files.select("file_name", F.regexp_extract("csv_text", _FIRST_LINE, 1).alias("header"))
+
+
+def line_blocks(files: DataFrame) -> DataFrame:
+    """The non-empty ``lines`` under each file's ``header``, in one or more blocks with a rising ``block_no`` from 0.
+
+    The files of a listing are read in splits, by different tasks. A text in a table comes to one task whole, so all but
+    its first blocks are marked ``is_surplus``, as work for others.
+    """
+    if is_listing(files):
+        splits = read_splits(files).withColumn("lines", F.array_remove(split_lines("body"), ""))
+        return splits.selectExpr("file_name", "split AS block_no", "header", "lines", "false AS is_surplus")
+    size = RECORDS_PER_BLOCK
+    blocks = f"""inline_outer(transform(
+        sequence(0L, greatest(size(lines) - 2, 0) DIV {size}),
+        block_no -> struct(block_no, get(lines, 0), slice(lines, int(block_no) * {size} + 2, {size}))
+    )) AS (block_no, header, lines)"""
+    texts = files.select("file_name", F.array_remove(split_lines("csv_text"), "").alias("lines"))
+    return texts.selectExpr("file_name", blocks).selectExpr("*", f"block_no >= {_BLOCKS_IN_PLACE} AS is_surplus")
 
 
 def positions(header: Expression, names: Iterable[str]) -> Column:

@@ -16,9 +16,9 @@ def manifest_sample(spark: SparkSession, data_dir: str, year: int = 2019, size:
 
 def wage_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed wage CSVs as one typed table. Files that give no rows are logged."""
-    files = Dataset(spark, data_dir)["wage_files"]
-    report(wage_files.unreadable_files(files), "wage files that cannot be read")
-    return wage_files.scan_wage_files(files).drop("other_columns")
+    read = wage_files.read_wage_files(Dataset(spark, data_dir)["wage_files"])
+    report(read.problems, "wage files that cannot be read")
+    return read.rows.drop("other_columns")
 
 
 def permit_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,18 @@
 """Parquet tables that change all at once or not at all.
 
-Overwriting Parquet in place leaves half a table behind when a job dies. Here every write goes to a new
-folder, and a small snapshot file, created last, lists the partition folders that make up the table::
+Overwriting Parquet in place leaves half a table behind when a job dies. Here a change writes the folders that it
+touches anew, beside the old ones, and a small pointer file, created last, names the folders that make up the table::
 
     annual_metrics/_snapshots/0000000002.json
-    annual_metrics/write=w5f0c.../year=2014/part-....parquet
+    annual_metrics/write=w5f0c.../year=2014/bucket=3/
 
-Readers follow the newest snapshot, so they never see an unfinished write, and a DataFrame that was read
-before a change keeps its rows. Nothing is ever deleted; ``unused_folders`` and ``unused_files`` tell a
-retention job what may go. A table has one writer at a time.
+Readers follow the newest pointer, so they never see an unfinished write, and a DataFrame that was read before a
+change keeps its rows. Nothing is ever deleted. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -23,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from metrogauge.operators.checks import require_columns
-from metrogauge.operators.keyed import repeated_keys
-from metrogauge.operators.skew import is_short, keep_keys, salted_join
-from metrogauge.session import materialize, no_rows
+from metrogauge.operators.skew import fits_broadcast, row_bytes, salted_join
+from metrogauge.session import materialize, no_rows, table_buckets
 from metrogauge.sources.filesystem import Folder
 
+# How Spark names the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -35,31 +35,30 @@ class Snapshot:
 
     version: int
     schema: StructType
-    # Whole folders, and the remaining files of folders in which some were replaced.
-    paths: Sequence[str]
+    buckets: int
+    folders: Sequence[str]
     # Whether it is known that no key occurs twice.
     unique_keys: bool = False
 
-    def part(self, partitions: set[str]) -> "Snapshot":
-        return replace(self, paths=[path for path in self.paths if _partition_of(path) in partitions])
-
-
-def _folder_of(path: str) -> str:
-    return path.rpartition("/")[0] if path.endswith(".parquet") else path
-
+    def split(self, partitions: Collection[str]) -> tuple["Snapshot", "Snapshot"]:
+        """The part that lies in ``partitions``, named like ``year=2014/bucket=3``, and the rest."""
+        inside = [folder for folder in self.folders if folder.partition("/")[2] in partitions]
+        return replace(self, folders=inside), replace(self, folders=sorted({*self.folders} - {*inside}))
 
-def _partition_of(path: str) -> str:
-    """``year=2014`` for ``write=w5f0c/year=2014`` and for the files in it."""
-    return _folder_of(path).partition("/")[2]
+    def with_fields(self, fields: Sequence[StructField]) -> "Snapshot":
+        return replace(self, schema=StructType([*self.schema, *(f for f in fields if f.name not in self.schema.names)]))
 
 
 @dataclass(frozen=True)
 class Table:
     """A typed table at ``path``.
 
-    ``keys`` say which stored rows a new row replaces. They include the integer columns ``partition_by``, so a
-    change searches only the partitions that its rows fall in, and rewrites only the files that hold its keys.
-    Files are sorted by ``keys`` and then ``sort_by``.
+    ``keys`` say which stored rows a new row replaces. They include the integer columns ``partition_by``, and the first
+    other key is hashed into ``table_buckets`` folders per partition. A change reads and rewrites only the folders that
+    its keys fall in. Files are sorted by ``keys`` and then ``sort_by``.
+
+    New rows need all columns of ``schema``. A column that was added since, as one of ``new_fields``, is null in rows
+    that lack it.
     """
 
     spark: SparkSession
@@ -70,62 +69,87 @@ class Table:
     sort_by: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        if not set(self.partition_by) <= set(self.keys):
-            raise ValueError(f"The keys {self.keys} must include the partition columns {self.partition_by}.")
+        if not set(self.partition_by) < set(self.keys):
+            raise ValueError(f"The keys {self.keys} must be the partition columns {self.partition_by} and more.")
 
     @cached_property
     def _root(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    @cached_property
+    def _declared(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    @property
+    def _folder_columns(self) -> list[str]:
+        return [*self.partition_by, "bucket"]
+
+    @property
+    def _stored_order(self) -> list[str]:
+        return list(dict.fromkeys([*self._folder_columns, *self.keys, *self.sort_by]))
+
     def snapshot(self) -> Snapshot:
         name = self._root.last_name("_snapshots/*.json")
         if name is None:
-            return Snapshot(0, StructType.fromDDL(self.schema), [])
+            return Snapshot(0, self._declared, table_buckets(self.spark), [])
         saved = json.loads(self._root.read_text(name))
         return Snapshot(**{**saved, "schema": StructType.fromJson(saved["schema"])})
 
     def is_empty(self) -> bool:
         """Whether the table has no rows. This runs no job."""
-        return not self.snapshot().paths
+        return not self.snapshot().folders
 
     def read(self) -> DataFrame:
         """The current rows, or no rows with the right columns if the table is absent."""
         return self._scan(self.snapshot())
 
     def create_if_absent(self) -> None:
-        current = self.snapshot()
-        if current.version == 0:
+        if (current := self.snapshot()).version == 0:
             self._commit(current, [])
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._commit(self._write(self.snapshot(), rows), [])
-
-    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Add rows. Turn ``rebalance`` off if they already come in even ranges of their partition and key."""
-        current = self.snapshot()
-        added = self._write(current, rows, rebalance)
-        if added.paths:
-            self._commit(added, current.paths)
-
-    def replace_keys(self, rows: DataFrame, also_remove: DataFrame | None = None) -> DataFrame:
-        """Remove the stored rows of every key in ``rows`` or ``also_remove``, then add all ``rows``.
+        emptied = replace(self.snapshot(), folders=[])
+        self._commit(emptied, self._write(emptied, self._typed(emptied, rows)))
+
+    def append(self, rows: DataFrame, new_fields: Sequence[StructField] = (), rebalance: bool = True) -> DataFrame:
+        """Add rows and return them as stored. Turn ``rebalance`` off if they come from ``in_ranges``."""
+        current = self.snapshot().with_fields(new_fields)
+        if written := self._write(current, self._typed(current, rows), rebalance):
+            self._commit(current, written)
+        return self._scan(replace(current, folders=written))
+
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``bucket``, shuffled into even ranges of the order in which they are stored."""
+        placed = rows.withColumn("bucket", F.expr(self._bucket(self.snapshot())))
+        return placed.repartitionByRange(*self._stored_order)
+
+    def replace_keys(
+        self, rows: DataFrame, new_fields: Sequence[StructField] = (), also_remove: DataFrame | None = None
+    ) -> DataFrame:
+        """Remove the stored rows of every key in ``rows`` or ``also_remove``, then add all ``rows`` and return them."""
+        current = self.snapshot().with_fields(new_fields)
+        if not current.folders:
+            return self.append(rows, new_fields)
+        added = materialize(self._typed(current, rows))
+        unwanted = added.select(*self.keys)
+        if also_remove is not None:
+            unwanted = unwanted.union(also_remove.select(*self.keys))
+        unwanted = unwanted.distinct()
 
-        Returns the added rows as read back from storage.
-        """
-        current = self.snapshot()
-        # Writing the new rows first computes them once, and their folders name the partitions to search.
-        added = self._write(current, rows)
-        kept = self._make_room(current, added, also_remove)
-        if added.paths or kept != current.paths:
-            self._commit(added, kept)
-        return self._scan(added)
+        partitions, is_short = self._partitions_of(current, unwanted)
+        touched, untouched = current.split(partitions)
+        if is_short:
+            others = self._scan(touched).join(F.broadcast(unwanted), list(self.keys), "left_anti")
+        else:
+            others = salted_join(self._scan(touched), unwanted, self.keys, self.sort_by or ["*"], "left_anti")
+        written = self._write(current, others.unionByName(added)) if partitions else []
+        if written or touched.folders:
+            self._commit(untouched, written)
+        return added
 
     def remove_keys(self, keys: DataFrame) -> None:
-        current = self.snapshot()
-        nothing = replace(current, paths=[])
-        kept = self._make_room(current, nothing, keys)
-        if kept != current.paths:
-            self._commit(nothing, kept)
+        if not self.is_empty():
+            self.replace_keys(no_rows(self.spark, self._declared), also_remove=keys)
 
     def upsert(self, rows: DataFrame, sequence: str | None = None) -> None:
         """Leave one row per key, matching columns by name. A column that one side lacks is null there.
@@ -135,119 +159,66 @@ class Table:
         the row that sorts last. New columns and rows appear together or not at all.
         """
         require_columns(rows, self.keys, "rows to upsert")
-        order = [sequence] if sequence else []
-        winners = self._last_rows(rows, order).drop(*order)
         before = self.snapshot()
-        new_fields = [StructField(f.name, f.dataType) for f in winners.schema if f.name not in before.schema.names]
-        current = replace(before, schema=StructType([*before.schema, *new_fields]))
-        absent = [f"NULL AS `{name}`" for name in current.schema.names if name not in winners.columns]
-        winners = self._typed(current, winners.selectExpr("*", *absent))
-
-        if (repeats := self._stored_repeats(current)) is not None:
-            rivals = repeats.selectExpr("*", "false AS _is_new").union(winners.selectExpr("*", "true"))
-            winners = self._last_rows(rivals, ["_is_new", *self.sort_by])
-        added = self._write(current, winners)
-        if added.paths or new_fields:
-            self._commit(replace(added, unique_keys=True), self._make_room(current, added))
-
-    def compact(self, max_writes: int = 1) -> None:
-        """Rewrite the partitions that are spread over more than ``max_writes`` writes into evenly sized files."""
-        current = self.snapshot()
-        writes = Counter(map(_partition_of, set(map(_folder_of, current.paths))))
-        scattered = {partition for partition, count in writes.items() if count > max_writes}
-        if scattered:
-            merged = self._write(current, self._scan(current.part(scattered)))
-            self._commit(merged, current.part(writes.keys() - scattered).paths)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced rows and of unfinished writes. Ask only while nothing is being written."""
-        in_use = set(map(_folder_of, self.snapshot().paths))
-        return [f"{self._root.path}/{name}" for name in self._folders_of("write=*") if name not in in_use]
-
-    def unused_files(self) -> list[str]:
-        """The replaced files in folders that are still partly in use."""
-        in_use = set(self.snapshot().paths)
-        files = self._files_in(set(map(_folder_of, in_use)) - in_use)
-        return [f"{self._root.path}/{name}" for name in files if name not in in_use]
-
-    def _last_rows(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        last = F.max(F.struct(*order, *rows.drop(*self.keys, *order).columns)).alias("_last")
-        return rows.groupBy(*self.keys).agg(last).select(*self.keys, "_last.*")
-
-    def _stored_repeats(self, current: Snapshot) -> DataFrame | None:
-        """All rows of the keys that are stored more than once, if there are any."""
-        if current.unique_keys or not current.paths:
-            return None
-        stored = self._scan(current)
-        keys = materialize(repeated_keys(stored, self.keys).select(*self.keys))
-        return None if keys.isEmpty() else keep_keys(stored, keys, self.sort_by or ["*"])
-
-    def _make_room(self, current: Snapshot, added: Snapshot, also_remove: DataFrame | None = None) -> Sequence[str]:
-        """Rewrite the files that hold a key of ``added`` or ``also_remove``. Returns the paths of all other rows."""
-        touched = set(map(_partition_of, added.paths))
-        if also_remove is not None and current.paths:
-            touched |= self._partitions_in(also_remove)
-        searched = current.part(touched)
-        if not searched.paths:
-            return current.paths
-        unwanted = self._scan(added).select(*self.keys)
-        if also_remove is not None:
-            unwanted = unwanted.unionByName(also_remove.select(*self.keys))
-        unwanted = unwanted.distinct()
-        in_place = is_short(unwanted)
-
-        def match(stored: DataFrame, how: str) -> DataFrame:
-            if in_place:
-                return stored.join(F.broadcast(unwanted), list(self.keys), how)
-            return salted_join(stored, unwanted, self.keys, self.sort_by or ["*"], how)
-
-        file = f"substring_index(_metadata.file_path, '/', {-2 - len(self.partition_by)}) AS _file"
-        hits = match(self._scan(searched, file), "left_semi").select("_file").distinct()
-        holders = {name for (name,) in hits.collect()}
-        if not holders:
-            return current.paths
-        others = match(self._scan(replace(current, paths=sorted(holders))), "left_anti")
-        opened = set(map(_folder_of, holders)) & set(current.paths)
-        untouched = {*current.paths, *self._files_in(opened)} - opened - holders
-        return [*sorted(untouched), *self._write(current, others, rebalance=not in_place).paths]
-
-    def _partitions_in(self, rows: DataFrame) -> set[str]:
-        partitions = rows.select(*self.partition_by).distinct().collect()
-        return {"/".join(f"{name}={row[name]}" for name in self.partition_by) for row in partitions}
-
-    def _folders_of(self, write: str) -> list[str]:
-        return self._root.names("/".join([write, *(f"{name}=*" for name in self.partition_by)]))
-
-    def _files_in(self, folders: set[str]) -> list[str]:
-        return [name for folder in sorted(folders) for name in self._root.names(f"{folder}/*.parquet")]
+        current = before.with_fields([StructField(f.name, f.dataType) for f in rows.schema if f.name != sequence])
+        order = [sequence] if sequence else []
+        added = rows.selectExpr(*_casts(current.schema, rows), *order, "true AS _is_new")
+
+        touched, untouched = current, replace(current, folders=[])
+        if current.unique_keys:
+            added = materialize(added)
+            touched, untouched = current.split(self._partitions_of(current, added.select(*self.keys))[0])
+        rivals = added.unionByName(self._scan(touched), allowMissingColumns=True)
+        ranking = dict.fromkeys(["_is_new", *order, *self.sort_by, *rivals.drop(*self.keys).columns])
+        winners = rivals.groupBy(*self.keys).agg(F.max(F.struct(*ranking)).alias("_last")).select(*self.keys, "_last.*")
+        written = self._write(current, winners)
+        if written or current.schema != before.schema:
+            self._commit(untouched, written, unique_keys=True)
 
     def _typed(self, current: Snapshot, rows: DataFrame) -> DataFrame:
-        require_columns(rows, current.schema.names, f"rows for {self.path}")
-        casts = [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in current.schema]
-        return rows.selectExpr(*casts)
-
-    def _write(self, current: Snapshot, rows: DataFrame, rebalance: bool = True) -> Snapshot:
-        """Write ``rows`` where no reader looks yet, and describe them as a snapshot of their own."""
-        typed = self._typed(current, rows)
+        require_columns(rows, self._declared.names, f"rows for {self.path}")
+        return rows.selectExpr(*_casts(current.schema, rows))
+
+    def _bucket(self, current: Snapshot) -> str:
+        key = next(name for name in self.keys if name not in self.partition_by)
+        return f"pmod(xxhash64(`{key}`), {current.buckets:d})"
+
+    def _partitions_of(self, current: Snapshot, keys: DataFrame) -> tuple[set[str], bool]:
+        """The partitions that ``keys`` fall in, which the calendar and the buckets bound, and whether they are few."""
+        values = [f"'{name}=' || coalesce(string(`{name}`), '{_NULL_FOLDER}')" for name in self.partition_by]
+        partition = F.concat_ws("/", *map(F.expr, [*values, f"'bucket=' || {self._bucket(current)}"]))
+        sizes = keys.groupBy(partition).agg(F.count("*"), F.sum(row_bytes(keys))).collect()
+        names, counts, widths = zip(*sizes) if sizes else ((), (), ())
+        return set(names), fits_broadcast(self.spark, sum(counts), sum(widths))
+
+    def _write(self, current: Snapshot, rows: DataFrame, rebalance: bool = True) -> list[str]:
+        """Write typed ``rows`` where no reader looks yet, and return their folders."""
+        placed = rows.selectExpr(*[f"`{name}`" for name in current.schema.names], f"{self._bucket(current)} AS bucket")
+        # If Spark could tell that a partition column is constant, it would replace the sort below by its own.
+        placed = placed.withColumns({name: F.expr(f"IF(bucket < 0, NULL, `{name}`)") for name in self.partition_by})
         if rebalance:
             # This merges small partitions and splits large ones, so files come out evenly sized.
-            typed = typed.hint("rebalance", *self.partition_by)
-        laid_out = typed.sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.keys, *self.sort_by]))
+            placed = placed.hint("rebalance", *self._folder_columns)
+        laid_out = placed.sortWithinPartitions(*self._stored_order)
         # The letter keeps Spark from reading an id such as 123e4567 as a number.
         write = f"write=w{uuid.uuid4().hex}"
-        laid_out.write.partitionBy(*self.partition_by).parquet(f"{self._root.path}/{write}")
-        written = Snapshot(current.version, current.schema, self._folders_of(write))
-        # Without partitions, Spark leaves a file even for no rows.
-        return written if self.partition_by or not self._scan(written).isEmpty() else replace(written, paths=[])
+        laid_out.write.partitionBy(*self._folder_columns).parquet(f"{self._root.path}/{write}")
+        return self._root.names("/".join([write, *(f"{name}=*" for name in self._folder_columns)]))
 
-    def _scan(self, snapshot: Snapshot, *more: str) -> DataFrame:
-        if not snapshot.paths:
+    def _scan(self, snapshot: Snapshot) -> DataFrame:
+        if not snapshot.folders:
             return no_rows(self.spark, snapshot.schema)
         reader = self.spark.read.schema(snapshot.schema).option("basePath", self._root.path)
-        rows = reader.parquet(*[f"{self._root.path}/{path}" for path in snapshot.paths])
-        return rows.selectExpr(*[f"`{name}`" for name in snapshot.schema.names], *more)
+        rows = reader.parquet(*[f"{self._root.path}/{folder}" for folder in snapshot.folders])
+        return rows.selectExpr(*[f"`{name}`" for name in snapshot.schema.names])
 
-    def _commit(self, added: Snapshot, kept: Sequence[str]) -> None:
-        state = replace(added, version=added.version + 1, paths=[*kept, *added.paths])
+    def _commit(self, kept: Snapshot, written: Sequence[str], unique_keys: bool = False) -> None:
+        state = replace(kept, version=kept.version + 1, folders=[*kept.folders, *written], unique_keys=unique_keys)
         saved = {**vars(state), "schema": state.schema.jsonValue()}
         self._root.create_text(f"_snapshots/{state.version:010d}.json", json.dumps(saved))
+
+
+def _casts(schema: StructType, rows: DataFrame) -> list[str]:
+    """SQL for each field of ``schema``: the column of that name in ``rows``, or else null."""
+    values = {name: f"`{name}`" for name in rows.columns}
+    return [f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]

@@ -1,19 +1,18 @@
-"""Quarterly wage CSVs, one per metro and quarter, given as a table of ``file_name`` and ``csv_text``."""
+"""Quarterly wage CSVs, one per metro and quarter.
+
+The files come as a table of ``file_name`` and ``csv_text``, or as the listing of a landing folder.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.functions.file_names import WAGE_FILE_QUARTER, WAGE_FILE_YEAR, is_wage_file, metro_code
-from metrogauge.functions.text import EMPTY_LINES, empty_to_null, split_lines, whole_number
-from metrogauge.sources.headers import (
-    block_rows,
-    bound_fields,
-    missing_names,
-    missing_titles,
-    positions,
-    record_blocks,
-    unbound_positions,
-)
+from metrogauge.functions.text import csv_fields, empty_to_null, whole_number
+from metrogauge.operators.skew import deal_in_turn, lookup_join
+from metrogauge.session import materialize, scratch_folder
+from metrogauge.sources.headers import bound_fields, header_lines, line_blocks, missing_names, positions
 
 # What a file's name says about all of its rows.
 FILE_KEY = ["cbsa_code", "year", "quarter"]
@@ -45,55 +44,100 @@ PRIVATE_OWNERSHIP = 5
 IS_WITHHELD = "(disclosure_code <=> 'N')"
 
 
-def _well_named(files: DataFrame) -> DataFrame:
-    named = files.where(is_wage_file()).selectExpr("*", "substring_index(file_name, '_', 1) AS area_id")
+@dataclass(frozen=True)
+class WageRead:
+    """What one pass over the well-named files found."""
+
+    # Each has the ``FILE_KEY``, its ``row_no`` and the ``TYPED_COLUMNS``, which are null where a field is absent, empty
+    # or malformed. The map ``other_columns`` has the field under the leftmost of every further header, null if empty.
+    rows: DataFrame
+    # ``file_name`` and ``problem`` of the files that give no rows: empty, missing_columns or header_only.
+    problems: DataFrame
+
+
+def _with_file_key(files: DataFrame) -> DataFrame:
     key = {"cbsa_code": metro_code("area_id"), "year": F.expr(WAGE_FILE_YEAR), "quarter": F.expr(WAGE_FILE_QUARTER)}
-    return named.withColumns(key)
+    return files.selectExpr("*", "substring_index(file_name, '_', 1) AS area_id").withColumns(key)
 
 
 def wage_manifest(files: DataFrame) -> DataFrame:
     """The files whose name gives an area, a year and a quarter. No content is read."""
-    return _well_named(files).select("file_name", "area_id", *FILE_KEY)
+    return _with_file_key(files.where(is_wage_file())).select("file_name", "area_id", *FILE_KEY)
 
 
-def scan_wage_files(files: DataFrame) -> DataFrame:
-    """The rows of all well-named files that have the required columns.
+def read_wage_files(files: DataFrame, staging: str | None = None) -> WageRead:
+    """Parse the well-named files in one pass into the new folder ``staging``, by default one in the scratch space.
 
-    Each has the ``FILE_KEY``, its ``row_no`` and the ``TYPED_COLUMNS``, which are null where a field is
-    absent, empty or malformed. All further fields are kept as text in ``other_columns``.
+    A file is parsed in blocks of lines, by as many tasks as it needs. Each block leaves its rows and a note on itself.
+    The notes give every file's verdict and the number of rows before each block, so no text is read again or kept.
     """
-    blocks = (
-        record_blocks(_well_named(files), FILE_KEY, split_lines("csv_text"))
-        .where(F.size(missing_names("header", REQUIRED_COLUMNS)) == 0)
-        .withColumn("positions", positions("header", TYPED_COLUMNS))
-        .withColumn("others", unbound_positions())
+    spark = files.sparkSession
+    staging = staging or scratch_folder(spark, "wage-rows")
+    parsed = _parsed(line_blocks(files.where(is_wage_file())))
+    parsed.write.parquet(staging)
+    staged = spark.read.schema(parsed.schema).parquet(staging)
+    has_later_blocks = not staged.where("block_no > 0").isEmpty()
+    if has_later_blocks and not (put_off := staged.where("put_off IS NOT NULL")).isEmpty():
+        blocks = put_off.selectExpr("file_name", "block_no", "put_off.*", "false AS is_surplus")
+        _parsed(deal_in_turn(blocks, "file_name", "block_no")).write.parquet(staging, "append")
+        staged = spark.read.schema(parsed.schema).parquet(staging).where("put_off.header IS NULL")
+
+    notes = staged.where("position <= 1")
+    problem = F.expr("coalesce(max(problem), IF(sum(block_rows) = 0, 'header_only', NULL)) AS problem")
+    problems = notes.groupBy("file_name").agg(problem).where("problem IS NOT NULL")
+
+    rows = staged.where("position > 0")
+    numbered = rows.where("block_no = 0").withColumn("rows_before", F.expr("0L"))
+    if has_later_blocks:
+        before = "sum(block_rows) OVER (PARTITION BY file_name ORDER BY block_no) - block_rows AS rows_before"
+        offsets = materialize(notes.selectExpr("file_name", "block_no", before).where("block_no > 0"))
+        later = lookup_join(rows.where("block_no > 0"), offsets, ["file_name", "block_no"], ["position"])
+        numbered = numbered.unionByName(later)
+    shown = *FILE_KEY, "rows_before + position AS row_no", *TYPED_COLUMNS, "other_columns"
+    return WageRead(numbered.selectExpr(*shown), problems)
+
+
+def _parsed(blocks: DataFrame) -> DataFrame:
+    """The rows of ``line_blocks``, each with its ``position`` in its block, from 1, and the note on that block.
+
+    A block without rows leaves its note at position 0. So does a surplus one, whose lines are ``put_off``.
+    """
+    lacks_columns = F.size(missing_names("titles", REQUIRED_COLUMNS)) > 0
+    judged = _with_file_key(blocks).withColumn("titles", csv_fields("header"))
+    judged = judged.withColumns(
+        {
+            "problem": F.when(F.isnull("header"), "empty").when(lacks_columns, "missing_columns"),
+            "positions": positions("titles", TYPED_COLUMNS),
+            "others": F.array_except("titles", F.lit(["", *TYPED_COLUMNS])),
+            "put_off": F.expr("IF(is_surplus, struct(header, lines), NULL)"),
+        }
+    ).selectExpr(
+        "*",
+        "transform(others, title -> int(array_position(titles, title)) - 1) AS other_positions",
+        "IF(problem IS NULL AND NOT is_surplus, lines, array()) AS due",
     )
+    note = "file_name", "block_no", "problem", "put_off"
+    layout = "positions", "others", "other_positions"
+    # Splitting inside the generator keeps each column from repeating the split.
+    records = F.posexplode_outer(F.transform("due", csv_fields)).alias("position", "fields")
+    rows = judged.select(*note, *FILE_KEY, *layout, F.size("due").alias("block_rows"), "due").select("*", records)
     parsers = {"bigint": whole_number, "string": empty_to_null}
-    typed = [
-        parsers[TYPED_COLUMNS[name]](field).alias(name) for name, field in bound_fields(TYPED_COLUMNS).items()
-    ]
-    others = F.expr("transform(others, i -> struct(header[i] AS name, get(fields, i) AS value)) AS other_columns")
-    rows = block_rows(blocks, *FILE_KEY, "header", "positions", "others")
-    return rows.select(*FILE_KEY, "row_no", *typed, others)
+    return rows.select(
+        *note,
+        "block_rows",
+        *FILE_KEY,
+        F.expr("coalesce(position + 1, 0) AS position"),
+        *[parsers[TYPED_COLUMNS[name]](field).alias(name) for name, field in bound_fields(TYPED_COLUMNS).items()],
+        F.expr("map_from_arrays(others, transform(other_positions, i -> nullif(get(fields, i), ''))) AS other_columns"),
+    )
 
 
 def missing_wage_columns(files: DataFrame) -> DataFrame:
     """``file_name`` and ``missing_column`` for every required column that a well-named file lacks."""
-    missing = F.explode(missing_titles(REQUIRED_COLUMNS)).alias("missing_column")
-    return files.where(is_wage_file()).select("file_name", missing)
+    missing = F.explode(missing_names(csv_fields("header"), REQUIRED_COLUMNS)).alias("missing_column")
+    return header_lines(files.where(is_wage_file())).select("file_name", missing)
 
 
 def misnamed_files(files: DataFrame) -> DataFrame:
     """``file_name`` and ``problem`` of the files that ``wage_manifest`` leaves out."""
     return files.where(~is_wage_file()).selectExpr("file_name", "'bad_name' AS problem")
-
-
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """``file_name`` and ``problem`` of the well-named files that give no rows in ``scan_wage_files``."""
-    text = F.col("csv_text")
-    problem = (
-        F.when(text.rlike(rf"\A{EMPTY_LINES}\z"), "empty")
-        .when(F.size(missing_titles(REQUIRED_COLUMNS)) > 0, "missing_columns")
-        .when(text.rlike(rf"\A{EMPTY_LINES}[^\n]*+{EMPTY_LINES}\z"), "header_only")
-    )
-    return files.where(is_wage_file()).select("file_name", problem.alias("problem")).where("problem IS NOT NULL")

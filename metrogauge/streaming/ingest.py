@@ -5,11 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metrogauge.functions.columns import columns
 from metrogauge.operators.panel import METRO_MONTH
-from metrogauge.plans.lake import load_files
+from metrogauge.plans.lake import load_files, load_new_files
 from metrogauge.plans.warehouse import Warehouse
-from metrogauge.sources.folders import empty_wage_files
 from metrogauge.sources.wage_files import wage_manifest
-from metrogauge.streaming.runner import StreamRunner, watch_wage_folder
+from metrogauge.streaming.runner import StreamRunner
 
 
 def ingest_wage_files(warehouse: Warehouse, files: DataFrame, runner: StreamRunner) -> StreamingQuery:
@@ -23,12 +22,12 @@ def ingest_wage_files(warehouse: Warehouse, files: DataFrame, runner: StreamRunn
 def ingest_wage_folder(
     warehouse: Warehouse, folder: str, files_per_batch: int | None, runner: StreamRunner
 ) -> StreamingQuery:
-    """``ingest_wage_files`` for a landing folder. A stream has no row for an empty file, so the listing adds those."""
+    """``ingest_wage_files`` for a landing folder, into which complete files are moved.
 
-    def store(batch: DataFrame) -> None:
-        _load_batch(warehouse, batch.union(empty_wage_files(warehouse.spark, folder).select(*batch.columns)))
-
-    return runner.start(watch_wage_folder(warehouse.spark, folder, files_per_batch), store)
+    Spark's file stream would list the folder on the driver for every batch and never show an empty file. So each batch
+    looks for new files on the executors, and ``seen_wage_files`` is the record of progress.
+    """
+    return runner.repeat(warehouse.spark, lambda: load_new_files(warehouse, folder, files_per_batch))
 
 
 def _load_batch(warehouse: Warehouse, batch: DataFrame) -> None:

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metrogauge.defaults import MONTHS
 from metrogauge.functions.columns import columns, is_among
-from metrogauge.functions.periods import months_of
 from metrogauge.metrics.permits import area_total_rows
 from metrogauge.metrics.study import Study
 from metrogauge.metrics.wages import metro_total_rows
@@ -30,7 +29,7 @@ def maintain_annual_metrics(
     mart = warehouse.live_metrics
     _add_empty_years(mart, study)
     wages = metro_total_rows(wage_rows).where(is_among("period", study.quarters))
-    permits = area_total_rows(permit_rows).where(is_among("period", months_of(study.quarters)))
+    permits = area_total_rows(permit_rows)
     rows = wages.withColumn("is_wage", F.lit(True)).union(permits.withColumn("is_wage", F.lit(False)))
     totals = yearly_totals(rows.where(is_among("year", study.years)), MONTHS, ["is_wage", *METRO_YEAR])
 

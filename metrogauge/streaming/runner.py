@@ -14,7 +14,6 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from metrogauge.session import no_rows, temporary_settings
 from metrogauge.sources.dataset import PERIOD_NAMES, SCHEMAS
-from metrogauge.sources.folders import BINARY_FILE_SCHEMA, utf8_text
 
 # These hold unless the session sets its own. With a changelog, a batch uploads only what it changed.
 _STATE_STORE = {
@@ -56,6 +55,11 @@ class StreamRunner:
         with temporary_settings(spark, {**state_store, "spark.sql.shuffle.partitions": partitions}):
             return writer.option("checkpointLocation", str(self.checkpoint)).start()
 
+    def repeat(self, spark: SparkSession, step: Callable[[], object]) -> StreamingQuery:
+        """Run a ``step`` that finds its own input, once in every interval, or just once without one."""
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return self.start(ticks, lambda _: step())
+
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores a file that is dated over a week before the newest one it has seen.
@@ -66,9 +70,3 @@ def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> Da
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a folder into which Parquet files with the columns of the dataset ``table`` are delivered."""
     return _reader(spark, SCHEMAS[table], files_per_batch).parquet(str(folder)).withColumnsRenamed(PERIOD_NAMES)
-
-
-def watch_wage_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream ``file_name`` and ``csv_text`` of the files that are moved into a landing folder."""
-    files = _reader(spark, BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile").load(str(folder))
-    return files.select("_metadata.file_name", utf8_text().alias("csv_text"))

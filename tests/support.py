@@ -56,6 +56,13 @@ def crash_at(table: Table, after_commit: bool = False) -> Iterator[None]:
         yield
 
 
+def abandoned_folders(table: Table) -> list[str]:
+    """The partitions of the folders that were written but are not, or no longer, part of a table on the local disk."""
+    root = Path(table.path)
+    written = {str(path.parent.relative_to(root)) for path in root.rglob("*.parquet")}
+    return sorted(folder.partition("/")[2] for folder in written - set(table.snapshot().folders))
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding never changes the order of rows."""
     exact = [value for value in row if not isinstance(value, float | list | None)]

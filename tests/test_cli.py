@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from metrogauge.cli import main, number_list
-from tests.builders import SOME_DAY, report_text, sheet_text, staged_row, wage_csv, write_files
+from tests.builders import SOME_DAY, report_text, sheet_text, staged_row, wage_csv, wage_row, write_files
 from tests.odd_data import arrow_table
 from tests.support import given_dataset, rows_of
 
@@ -31,9 +31,9 @@ def test_from_raw_files_to_a_corrected_chart(spark, warehouse, tmp_path, capsys)
     study = ["--state", "TX", "--years", "2019-2020"]
 
     run("build-warehouse", warehouse.root, tmp_path / "metros.csv")
-    run("plan-downloads", warehouse.root, *study, "--quarters", "1-2", *raw)
-    plan = capsys.readouterr().out
-    assert plan.count("https://") == 12
+    run("plan-downloads", warehouse.root, *study, "--quarters", "1-2", *raw, "--output", tmp_path / "plan")
+    plan = pq.read_table(tmp_path / "plan")["url"].to_pylist()
+    assert len(plan) == 2 + 22
     assert "https://data.bls.gov/cew/data/api/2019/2/area/C1001.csv" in plan
     assert "https://www.census.gov/construction/bps/xls/msamonthly_202002.xls" in plan
 
@@ -49,9 +49,14 @@ def test_from_raw_files_to_a_corrected_chart(spark, warehouse, tmp_path, capsys)
     assert pq.read_table(tmp_path / "after").to_pylist() == [{"label": "Alder, 10010", "y2020": 1.0}]
     run("chart", warehouse.root, "gap", "--output", tmp_path / "gap")
     assert pq.read_table(tmp_path / "gap").to_pylist() == [{"label": "Alder, 10010", "y2020": 1.0}]
-    run("compact", warehouse.root, "--max-writes", 1)
+    run("audit", warehouse.root, "--output", tmp_path / "audit")
+    assert pq.read_table(tmp_path / "audit").num_rows == 0
+    run("outdated", warehouse.root, *study)
+    assert "|wages |10010|2019|price_factor|" in capsys.readouterr().out
+    run("catalogue", warehouse.root, "--output", tmp_path / "columns")
+    assert 600 in pq.read_table(tmp_path / "columns")["max_number"].to_pylist()
     run("status", warehouse.root)
-    assert "wage_lake: version 1, 2 rows, 0 unused folders" in capsys.readouterr().out
+    assert "wage_lake: version 1, 2 rows" in capsys.readouterr().out
 
 
 def test_sources_can_be_loaded_one_at_a_time(spark, warehouse, tmp_path):
@@ -70,6 +75,11 @@ def test_sources_can_be_loaded_one_at_a_time(spark, warehouse, tmp_path):
     published = rows_of(warehouse.annual_metrics.read(), "area", "total_wages", "total_permits")
     assert published == [("Birch", 1, 10), ("Birch", 2, 20)]
 
+    pq.write_table(arrow_table("wage_rows", [wage_row(10020, 2020, 2, 5)]), tmp_path / "wage_rows.parquet")
+    pq.write_table(arrow_table("permit_rows", []), tmp_path / "permit_rows.parquet")
+    run("backfill", warehouse.root, tmp_path)
+    assert rows_of(warehouse.stale_wages.read()) == [(10020, 2020, "own")]
+
 
 def test_reloading_checking_requests_and_migrating(spark, warehouse, tmp_path, capsys):
     write_files(tmp_path, {"metros.csv": METRO_LIST, "next.csv": METRO_LIST.replace("Alder", "Aspen")})

@@ -14,7 +14,7 @@ from metrogauge.plans.refresh import PERMITS, WAGES, refresh
 from metrogauge.session import temporary_settings
 from tests import builders
 from tests.builders import metros, permit_row, staged_row, table, wage_csv, wage_row, write_files
-from tests.support import crash_at, rows_of
+from tests.support import abandoned_folders, crash_at, rows_of
 
 PUBLISHED = ["annual_metrics", "cumulative_metrics", "wages_metrics", "permits_metrics"]
 YEARS = range(2030, 2034)
@@ -94,7 +94,7 @@ def test_a_stopped_lake_load_is_finished_by_running_it_again(spark, warehouse):
     files = builders.wage_files(spark, {"C1001_2020_1.csv": wage_csv(10), "C1001_2020_2.csv": wage_csv(20)})
     with crash_at(warehouse.wage_lake), pytest.raises(InterruptedError):
         load_lake(warehouse, files)
-    assert warehouse.wage_lake.unused_folders()
+    assert abandoned_folders(warehouse.wage_lake)
     assert load_lake(warehouse, files).written == 2
     assert rows_of(warehouse.wage_lake.read(), "total_qtrly_wages") == [(10,), (20,)]
 
@@ -209,6 +209,18 @@ def test_corrections_give_what_a_rebuild_from_corrected_rows_gives(spark, wareho
     assert rows_of(corrected) == rows_of(expected)
 
 
+def test_an_older_correction_never_overwrites_a_newer_one(spark, warehouse, study, sources):
+    newest = staged_row(7, 1, 2031, 1, 61, batch_no=5)
+    older = [staged_row(8, 1, 2031, 1, 41, 3), staged_row(6, 1, 2031, 1, 9, 5), staged_row(9, 1, 2031, 2, 0, 3)]
+    together = Warehouse(spark, f"{warehouse.root}-together")
+    for target, deliveries in ((warehouse, [[newest], older]), (together, [[newest, *older]])):
+        analyze(target, study, *sources)
+        for staged in deliveries:
+            corrections.correct_warehouse(target, table(spark, "staged_permits", staged))
+    assert rows_of(warehouse.annual_metrics.read().where("code = 1 AND year = 2031"), "total_permits") == [(261,)]
+    assert contents(warehouse) == contents(together)
+
+
 def test_batches_applied_together_or_one_by_one_end_alike(spark, warehouse, tmp_path):
     rows = [staged_row(n, n % 3, 2030, n % 2 + 1, n, batch_no=n * 7 % 4) for n in range(20)]
     staged, other = table(spark, "staged_permits", rows), Warehouse(spark, tmp_path / "other")

@@ -47,14 +47,14 @@ def test_only_changed_metros_are_rebuilt_and_corrections_survive(spark, warehous
         written = analyze_files(warehouse, study, raw)
         return written["wages_metrics"], written["permits_metrics"]
 
-    assert detail_written(land({("C1001", 2030): 5, ("C1002", 2030): 6}, {2030: 10})) == (4, 12)
+    assert detail_written(land({("C1001", 2030): 5, ("C1002", 2030): 6}, {2030: 10})) == (4, 48)
     correct_warehouse(warehouse, table(spark, "staged_permits", [staged_row(1, 10010, 2030, 1, 20, batch_no=3)]))
     assert detail_written(land({}, {})) == (0, 0)
 
     # The new files reach the lake and the cache, but the run stops before it can rebuild the wages.
     with crash_at(warehouse.wage_lake, after_commit=True), pytest.raises(InterruptedError):
         detail_written(land({("C1002", 2031): 7}, {2031: 30}))
-    assert detail_written(land({}, {})) == (2, 12)
+    assert detail_written(land({}, {})) == (2, 48)
     assert rows_of(warehouse.annual_metrics.read(), "code", "year", "total_wages", "total_permits") == [
         (10010, 2030, 5, 20),
         (10010, 2031, 0, 30),
@@ -71,9 +71,9 @@ def test_stored_years_can_be_kept_whatever_the_files_say(spark, warehouse, study
     analyze(warehouse, first, *sources(spark, [10010], study.years))
     analyze_files(warehouse, study, land({("C1001", 2030): 5, ("C1002", 2030): 6}, {2030: 8}), keep_stored=True)
     totals = rows_of(warehouse.annual_metrics.read().where("year = 2030"), "code", "total_wages", "total_permits")
-    assert totals == [(10010, 10, 3), (10020, 6, 8)]
+    assert totals == [(10010, 10, 12), (10020, 6, 8)]
     assert rows_of(warehouse.wages_metrics.read().where("year = 2030"), "total_wages") == [(6,), (10,)]
-    assert rows_of(warehouse.stale_wages.read()) == [(10010, 2030)]
+    assert rows_of(warehouse.stale_wages.read()) == [(10010, 2030, "own"), (10010, 2031, "previous")]
 
 
 def test_corrections_keep_the_base_that_each_gap_was_published_with(spark, warehouse):
@@ -91,7 +91,7 @@ def test_corrections_keep_the_base_that_each_gap_was_published_with(spark, wareh
 
 def test_a_strict_run_publishes_nothing_without_its_permit_files(warehouse, study, land):
     raw = land({(area, year): 1 for area in ("C1001", "C1002") for year in study.years}, {2030: 1})
-    with pytest.raises(DataError, match="5 months without a permit file, such as 203002"):
+    with pytest.raises(DataError, match="23 months without a permit file, such as 203002"):
         analyze_files(warehouse, replace(study, strict=True), raw)
     assert not any(version for name, version in versions(warehouse).items() if name.endswith("metrics"))
 
@@ -102,7 +102,7 @@ def test_a_landed_workbook_is_not_requested_again_but_reported(spark, warehouse,
     # Under this limit, opening any file would fail the job.
     with temporary_settings(spark, {"spark.sql.sources.binaryFile.maxLength": 1}):
         missing = rows_of(downloads.missing_downloads(warehouse, replace(study, years=[2030]), raw), "file_name")
-    assert missing == [("C1002_2030_1.csv",), ("cbsamonthly_203003.xls",)]
+    assert missing == [("C1002_2030_1.csv",), *((f"cbsamonthly_2030{month:02}.xls",) for month in range(3, 13))]
     analyze_files(warehouse, study, raw)
     assert rows_of(warehouse.permit_problems.read()) == [("cbsamonthly_203002.xls", None, "workbook has no CSV export")]
 

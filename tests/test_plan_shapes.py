@@ -67,17 +67,17 @@ def test_a_study_opens_only_its_own_quarters_of_the_lake(spark, warehouse, plan_
     assert re.search(r"PartitionFilters: \[[^\]]*= 2020\)[^\]]*= 3\)", plan)
 
 
-@pytest.mark.parametrize("name", ["wage_csv_scan", "permit_csv_scan", "csv_shape_audit"])
+@pytest.mark.parametrize("name", ["permit_csv_scan", "csv_shape_audit"])
 def test_only_long_files_are_spread_over_tasks(plan_of, name):
     _, spread = plan_of(name).split("Exchange hashpartitioning")
     assert re.search(r"octet_length\(csv_text#\d+\), 0\) > ", spread)
     assert not re.search(r"octet_length\(csv_text#\d+\), 0\) <= ", spread)
 
 
-def test_a_folder_listing_stays_in_the_jvm(spark, tmp_path, plan_of):
+def test_a_folder_is_listed_by_tasks(spark, tmp_path, plan_of):
     plan = plan_of(read_wage_folder(spark, write_files(tmp_path, {"C1001_2020_1.csv": ""})))
-    assert "LocalTableScan" in plan
-    assert "ExistingRDD" not in plan
+    assert re.search("MapInArrow.*Range", plan, re.S)
+    assert not re.search("LocalTableScan|ExistingRDD|FileScan", plan)
 
 
 def test_task_totals_are_added_up_in_two_levels(spark, plan_of):

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from metrogauge import Dataset
+from metrogauge import DataError, Dataset
+from metrogauge.operators.checks import guard
 from metrogauge.session import ROWS_PER_TASK, temporary_settings
 from metrogauge.sources import folders, metro_list, permit_csv, permit_reports, permit_sheets, wage_files
 from tests import builders
@@ -62,25 +63,31 @@ def test_wage_folder_is_read_by_each_files_own_header(spark, tmp_path):
     }
     files = folders.read_wage_folder(spark, write_files(tmp_path / "landing zone", texts))
     assert wage_files.wage_manifest(files).count() == 5
-    shown = "cbsa_code", "quarter", "row_no", "agglvl_code", "total_qtrly_wages", "other_columns.value"
-    assert rows_of(wage_files.scan_wage_files(files), *shown) == [
+    shown = "cbsa_code", "quarter", "row_no", "agglvl_code", "total_qtrly_wages", "map_values(other_columns)"
+    read = wage_files.read_wage_files(files)
+    assert rows_of(read.rows, *shown) == [
         (10010, 1, 1, 41, 7, ["detail"]),
         (10010, 1, 2, 40, 5_000_000_000, ["total, first"]),
         (10010, 2, 1, 40, 12, []),
         (10010, 2, 2, None, None, []),
     ]
-    assert rows_of(wage_files.misnamed_files(files).union(wage_files.unreadable_files(files))) == [
+    assert rows_of(wage_files.misnamed_files(files).union(read.problems)) == [
         ("C1001_2015_1 (1)+.csv", "bad_name"),
         ("C1001_2015_3.csv", "empty"),
         ("C1001_2015_4.csv", "missing_columns"),
         ("C1002_2015_1.csv", "header_only"),
     ]
+    assert rows_of(wage_files.missing_wage_columns(files), "right(file_name, 5)", "missing_column") == [
+        ("3.csv", "agglvl_code"),
+        ("3.csv", "total_qtrly_wages"),
+        ("4.csv", "agglvl_code"),
+    ]
 
 
-@pytest.mark.parametrize("rows", [1999, 2000, 2001, 6500])
+@pytest.mark.parametrize("rows", [1999, 2000, 2001, 6500, 21_000])
 def test_a_long_wage_file_keeps_every_row_in_place(spark, rows):
     files = builders.wage_files(spark, {"C1001_2015_1.csv": builders.wage_csv(*range(1, rows + 1))})
-    scanned = wage_files.scan_wage_files(files)
+    scanned = wage_files.read_wage_files(files).rows
     assert rows_of(scanned, "row_no", "total_qtrly_wages") == [(n, n) for n in range(1, rows + 1)]
 
 
@@ -155,6 +162,39 @@ def test_each_sheet_keeps_its_own_header_and_all_its_columns(spark, tmp_path):
     ]
 
 
+def test_a_long_sheet_is_written_in_parts_that_each_have_its_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(permit_csv, "_ROWS_PER_FILE", 10)
+    text = builders.sheet_text(dict.fromkeys(range(35), 1))
+    sheets = write_files(tmp_path / "sheets", {"cbsamonthly_202401.csv": text})
+    rows = permit_csv.convert_sheets(folders.read_sheet_folder(spark, sheets), tmp_path / "csv")
+    assert rows_of(rows, "row_no", "cbsa") == [(n + 3, n) for n in range(35)]
+    assert [path.suffix for path in (tmp_path / "csv" / "year=2024" / "month=1").iterdir()] == [".csv"] * 4
+    assert len(csv_headers(tmp_path / "csv")) == 1
+
+
+@pytest.mark.parametrize("stops_in_a_task", [True, False])
+def test_a_stopped_conversion_is_never_read_as_complete(spark, tmp_path, monkeypatch, stops_in_a_task):
+    def write_and_stop(lines, target, write=permit_csv.write_csv_files):
+        write(lines.where("file_name LIKE '%month=1%'"), target)
+        write(guard(lines, f"NOT {stops_in_a_task}", "'stop'"), target)
+        raise InterruptedError
+
+    sheets = write_files(tmp_path / "sheets", {f"cbsamonthly_20240{n}.csv": SHEET for n in (1, 2)})
+    cells, out = folders.read_sheet_folder(spark, sheets), tmp_path / "csv"
+    permit_csv.convert_sheets(cells, out / "whole")
+    monkeypatch.setattr(permit_csv, "write_csv_files", write_and_stop)
+    with pytest.raises(SparkRuntimeException if stops_in_a_task else InterruptedError):
+        permit_csv.convert_sheets(cells, out / "stopped")
+
+    assert list((out / "stopped").rglob("*.csv"))
+    for folder in (out, out / "stopped"):
+        with pytest.raises(DataError, match="not finished.*stopped"):
+            permit_csv.read_permit_csvs(spark, folder)
+    assert permit_csv.read_permit_csvs(spark, out / "whole").count() == 6
+    with pytest.raises(DataError, match="already exists"):
+        permit_csv.convert_sheets(cells, out / "whole")
+
+
 def test_a_cache_folder_is_scanned_as_it_stands(spark, tmp_path, caplog):
     texts = {"v1/CBSA_2016_02.csv": "Total,2 Unit,2 Units,Name,CBSA\r\n8.0,2,3, Elm, 1\r\n\r\n,,,"}
     texts |= {"CBSA_2016_03.csv": "CBSA,Name\n1,x", "CBSA_2016_13.csv": "CBSA,Name,Total\n1,x,1"}
@@ -197,7 +237,7 @@ def test_a_dataset_written_out_as_files_reads_back_the_same(spark, tmp_path):
     )
 
     def converted(raw):
-        yield rows_of(wage_files.scan_wage_files(raw.wage_files))
+        yield rows_of(wage_files.read_wage_files(raw.wage_files).rows)
         yield rows_of(permit_reports.report_rows(permit_reports.report_records(raw.report_lines)))
         yield rows_of(permit_sheets.sheet_rows(raw.sheet_cells, permit_sheets.sheet_headers(raw.sheet_cells)))
 

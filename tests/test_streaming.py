@@ -14,8 +14,8 @@ from metrogauge.plans.lake import file_statuses
 from metrogauge.session import temporary_settings
 from metrogauge.sources.folders import read_wage_folder
 from metrogauge.streaming import ingest, mart, monitors
-from metrogauge.streaming.runner import StreamRunner, read_feed, watch_wage_folder
-from tests.builders import metros, permit_row, staged_row, wage_csv, wage_row, write_files
+from metrogauge.streaming.runner import StreamRunner, read_feed
+from tests.builders import SOME_DAY, metros, permit_row, staged_row, wage_csv, wage_row, write_files
 from tests.odd_data import arrow_table
 from tests.support import crash_at, rows_of
 
@@ -41,8 +41,7 @@ def deliver(spark, warehouse, runner, tmp_path):
 
 def test_each_landed_file_reaches_the_lake_once(spark, warehouse, runner, tmp_path):
     def land(texts):
-        files = watch_wage_folder(spark, write_files(tmp_path / "landing", texts))
-        ingest.ingest_wage_files(warehouse, files, runner).awaitTermination()
+        ingest.ingest_wage_folder(warehouse, write_files(tmp_path / "landing", texts), None, runner).awaitTermination()
 
     with crash_at(warehouse.wage_lake, after_commit=True), pytest.raises(StreamingQueryException):
         land({"C1001_2020_1.csv": wage_csv(1, 2), "C1001_2020_2.csv": "<html>"})
@@ -55,6 +54,13 @@ def test_each_landed_file_reaches_the_lake_once(spark, warehouse, runner, tmp_pa
     assert statuses == ["written", "failed", "written", "pending", "ignored"]
 
 
+def test_a_feed_of_texts_that_is_replayed_adds_nothing_twice(warehouse, deliver):
+    with crash_at(warehouse.wage_lake, after_commit=True), pytest.raises(StreamingQueryException):
+        deliver(ingest.ingest_wage_files, wage_files=[("C1001_2020_1.csv", SOME_DAY, wage_csv(1, 2))])
+    deliver(ingest.ingest_wage_files, wage_files=[("C1001_2020_3.csv", SOME_DAY, wage_csv(3))])
+    assert rows_of(warehouse.wage_lake.read(), "quarter", "total_qtrly_wages") == [(1, 1), (1, 2), (3, 3)]
+
+
 def test_an_empty_landed_file_has_failed(spark, warehouse, runner, tmp_path):
     folder = write_files(tmp_path / "landing", {"C1001_2020_1.csv": ""})
     ingest.ingest_wage_folder(warehouse, folder, None, runner).awaitTermination()
@@ -62,10 +68,10 @@ def test_an_empty_landed_file_has_failed(spark, warehouse, runner, tmp_path):
     assert rows_of(file_statuses(warehouse, read_wage_folder(spark, folder)), "status") == [("failed",)]
 
 
-def test_state_lives_in_rocksdb_and_a_new_key_rewrites_no_file(warehouse, runner, deliver):
+def test_state_lives_in_rocksdb_and_a_key_of_another_year_rewrites_no_file(warehouse, runner, deliver):
     deliver(ingest.track_corrections, staged_permits=[staged_row(1, 1, 2020, 1, 5)])
     files = set(warehouse.latest_permits.read().inputFiles())
-    deliver(ingest.track_corrections, staged_permits=[staged_row(2, 2, 2020, 1, 5)])
+    deliver(ingest.track_corrections, staged_permits=[staged_row(2, 2, 2021, 1, 5)])
     assert files < set(warehouse.latest_permits.read().inputFiles())
     assert list(runner.checkpoint.rglob("*.changelog"))
 
@@ -73,9 +79,11 @@ def test_state_lives_in_rocksdb_and_a_new_key_rewrites_no_file(warehouse, runner
 def test_a_file_with_an_old_date_is_still_picked_up(spark, runner, tmp_path):
     seen = []
     for name, modified in (("new.csv", 2e9), ("old.csv", 1e9)):
-        folder = write_files(tmp_path / "landing", {name: "text"})
-        os.utime(f"{folder}/{name}", (modified, modified))
-        runner.start(watch_wage_folder(spark, folder), lambda batch: seen.extend(rows_of(batch))).awaitTermination()
+        folder = write_files(tmp_path / "landing", {})
+        pq.write_table(arrow_table("wage_files", [(name, SOME_DAY, "text")]), f"{folder}/{name}.parquet")
+        os.utime(f"{folder}/{name}.parquet", (modified, modified))
+        files = read_feed(spark, "wage_files", folder).drop("landed_at")
+        runner.start(files, lambda batch: seen.extend(rows_of(batch))).awaitTermination()
     assert seen == [("new.csv", "text"), ("old.csv", "text")]
 
 

@@ -6,10 +6,10 @@ from pyspark.errors import SparkRuntimeException
 
 from metrogauge import DataError
 from metrogauge.operators.checks import guard
-from metrogauge.session import BROADCAST_ROWS, temporary_settings
+from metrogauge.session import BROADCAST_ROWS, TABLE_BUCKETS, temporary_settings
 from metrogauge.sources.table import Table
 from tests.builders import frame
-from tests.support import crash_at, rows_of
+from tests.support import abandoned_folders, crash_at, rows_of
 
 SCHEMA = "code bigint, year bigint, v string"
 STORED = [(1, 2014, "a"), (2, 2014, "b"), (9, 2016, "z")]
@@ -41,17 +41,22 @@ def test_replacing_keeps_staged_repeats_and_other_keys(spark, stored, broadcast_
         assert rows_of(stored.read()) == sorted(NEW + STORED[1:])
 
 
-def test_only_the_files_that_hold_a_replaced_key_are_rewritten(spark, empty):
-    empty.append(spark.range(40, numPartitions=4).selectExpr("id AS code", "2020 AS year", "'' AS v"), rebalance=False)
-    files = set(empty.read().inputFiles())
-    empty.upsert(frame(spark, SCHEMA, [(99, 2020, "new")]))
-    assert files < set(empty.read().inputFiles())
+@pytest.mark.parametrize("change", [Table.upsert, Table.replace_keys, Table.remove_keys])
+def test_one_key_rewrites_one_bucket_folder(spark, empty, change):
+    with temporary_settings(spark, {TABLE_BUCKETS: 4}):
+        empty.upsert(spark.range(80).selectExpr("id % 40 AS code", "2020 + id DIV 40 AS year", "'' AS v"))
+    before = set(empty.snapshot().folders)
+    change(empty, frame(spark, "code int, year int, v string", [(15, 2020, "new")]))
+    after = set(empty.snapshot().folders)
+    assert (len(before), len(before - after), len(after - before)) == (8, 1, 1)
+    expected = [(n, "new" * (n == 15)) for n in range(40) if n != 15 or change is not Table.remove_keys]
+    assert rows_of(empty.read().where("year = 2020"), "code", "v") == expected
 
-    empty.replace_keys(frame(spark, SCHEMA, [(15, 2020, "new")]))
-    (replaced,) = files - set(empty.read().inputFiles())
-    assert ([Path(path).name for path in empty.unused_files()], empty.unused_folders()) == ([Path(replaced).name], [])
-    empty.remove_keys(frame(spark, SCHEMA, [(0, 2020, None)]))
-    assert rows_of(empty.read(), "code", "v") == [(n, "new" * (n in (15, 99))) for n in (*range(1, 40), 99)]
+
+def test_a_null_partition_value_has_a_folder_like_any_other(spark, empty):
+    for value in "ab":
+        empty.upsert(frame(spark, SCHEMA, [(1, None, value)]))
+    assert rows_of(empty.read()) == [(1, None, "b")]
 
 
 def test_upsert_collapses_stored_repeats_in_every_partition(spark, stored):
@@ -71,8 +76,8 @@ def test_replacing_leaves_untouched_partitions_and_earlier_reads_alone(spark, st
     before = stored.read()
     stored.replace_keys(frame(spark, SCHEMA, NEW))
     shared = set(before.inputFiles()) & set(stored.read().inputFiles())
-    assert [Path(path).parent.name for path in shared] == ["year=2016"]
-    assert [Path(path).name for path in stored.unused_folders()] == ["year=2014"]
+    assert [Path(path).parents[1].name for path in shared] == ["year=2016"]
+    assert abandoned_folders(stored) == ["year=2014/bucket=0"]
     assert rows_of(before) == STORED
 
 
@@ -106,14 +111,6 @@ def test_files_are_sorted_by_key(spark, empty):
     assert pq.ParquetFile(path).read()["code"].to_pylist() == list(range(200))
 
 
-def test_compacting_merges_only_scattered_partitions(spark, stored):
-    stored.append(frame(spark, SCHEMA, NEW))
-    stored.compact()
-    assert len(stored.read().inputFiles()) == 3
-    assert [Path(path).name for path in stored.unused_folders()] == ["year=2014"] * 2
-    assert rows_of(stored.read()) == sorted(STORED + NEW)
-
-
 def test_an_empty_batch_makes_no_new_version(spark, stored):
     stored.replace_keys(frame(spark, SCHEMA, []))
     stored.create_if_absent()
@@ -131,7 +128,7 @@ def test_files_written_before_a_crash_stay_invisible(spark, stored):
     with crash_at(stored), pytest.raises(InterruptedError):
         stored.replace_keys(frame(spark, SCHEMA, NEW))
     assert rows_of(stored.read()) == STORED
-    assert len(stored.unused_folders()) == 3
+    assert abandoned_folders(stored) == ["year=2014/bucket=0", "year=2015/bucket=0"]
 
 
 def test_a_second_writer_is_refused(spark, stored, monkeypatch):

@@ -43,6 +43,25 @@ def run(spark, tmp_path):
     return lambda name, **tables: all_queries()[name](spark, write_dataset(tmp_path / name, tables))
 
 
+def test_quarterly_pressure(run):
+    wages = {(2014, 1): 100, (2015, 1): 600, (2014, 2): 100, (2015, 2): 100, (2014, 3): 0, (2015, 3): 100}
+    permits = [permit_row(1, year, month, year - 2013) for year in (2014, 2015) for month in range(1, 10)]
+    pressure = run(
+        "quarterly_pressure",
+        metros=towns(1),
+        price_index=[(2014, 50.0), (2015, 100.0), (2024, 100.0)],
+        wage_rows=[wage_row(1, *quarter, total) for quarter, total in wages.items()],
+        permit_rows=[row for row in permits if row[:2] != (2014, 5)],
+    )
+    shown = "quarter", "real_wages", "total_permits", "wage_index", "permit_index", "zoning_pressure"
+    assert rows_of(pressure.where("year = 2015"), *shown) == [
+        (1, 600, 6, 3, 2, 1.5),
+        (2, 100, 6, 0.5, None, None),
+        (3, 100, 6, None, 2, None),
+        (4, None, None, None, None, None),
+    ]
+
+
 def test_required_columns(run):
     files = [("C1001_2020_1.csv", SOME_DAY, '\n"agglvl_code", total_qtrly_wages'), ("C1001_2020_2.csv", SOME_DAY, "")]
     sheets = [("a", 0, [" CBSA", "name", "Total"]), ("b", 0, ["Total", "Name", "CBSA"])]
