@@ -97,7 +97,7 @@ def summarize_repairs(edits: DataFrame, expected: DataFrame | None = None) -> Da
     ``audit`` of all edit letters, and ``repaired_sha256`` of the repaired turns as ``role:text`` lines. A ``conv_id``
     of ``expected`` that has no turns gets zeros, an empty audit and the hash of nothing.
 
-    A SHA-256 cannot be computed in parts, so a conversation's turns stream through one task, which holds only the audit.
+    A SHA-256 cannot be computed in parts, so a conversation streams through one task, which holds only the audit.
     """
     rows = edits.selectExpr(
         "conv_id",
@@ -135,7 +135,7 @@ def _judged(turns: DataFrame, scan_groups: Scan) -> DataFrame:
 
 
 def _segments(judged: DataFrame, size: int) -> DataFrame:
-    """The ordered ``turns`` of each conversation in arrays of up to ``size``, numbered by ``node``, with their shape."""
+    """The ordered ``turns`` of each conversation in arrays of up to ``size``, with ``node`` and ``shape``."""
     segments = judged.groupBy("conversation", F.expr(f"position DIV {size:d} AS node")).agg(
         F.expr("sort_array(collect_list(struct(position, turn, role, text, fault, gap, illegal))) AS turns"),
         F.expr("bool_or(is_last) AS is_last"),
@@ -202,7 +202,8 @@ def _routes(nodes: DataFrame, most_nodes: int, fan_in: int) -> DataFrame:
     parents = materialize(
         families.select("conversation", F.col("parent").alias("node"), chained("children").alias("crossings"))
     )
-    routed = parents.join(_routes(parents, math.ceil(most_nodes / fan_in), fan_in).hint("merge"), ["conversation", "node"])
+    routes = _routes(parents, math.ceil(most_nodes / fan_in), fan_in)
+    routed = parents.join(routes.hint("merge"), ["conversation", "node"])
     via = "filter(crossings, way -> way.entry = entry AND way.goal = goal)[0].via AS via"
     legs = routed.selectExpr("*", via).selectExpr(
         "conversation", "node", "posexplode(zip_with(array(entry) || via, via || array(goal), (a, b) -> array(a, b)))"

@@ -30,8 +30,8 @@ def plain_groups(text):
         return []
     byte_level, pieces = tokenizers()
     a, b = byte_level.encode(f" {text}", add_special_tokens=False), pieces.encode(text)
-    names = map(pieces.id_to_piece, b)
-    b_bytes = [bytes([int(x[1:-1], 16)]) if pieces.is_byte(n) else x.replace("▁", " ").encode() for n, x in zip(b, names)]
+    names = zip(b, map(pieces.id_to_piece, b))
+    b_bytes = [bytes([int(x[1:-1], 16)]) if pieces.is_byte(n) else x.replace("▁", " ").encode() for n, x in names]
     if b"".join(b_bytes) != f" {text}".encode():
         return []
     sides = [dict(zip(itertools.accumulate(map(len, parts)), ids)) for parts, ids in ((a.tokens, a.ids), (b_bytes, b))]
