@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.llm.documents import text_of
-from metrogauge.operators.ordered import scan, sum_before
+from metrogauge.operators.ordered import scan, scan_whole, sum_before
 from metrogauge.operators.skew import hot_keys, sharded_join
+from metrogauge.session import rows_per_task
 
 
 @dataclass(frozen=True)
@@ -35,18 +36,14 @@ def rotate_perspectives(
     text_col: str = "text",
     narrator: str = "system",
     template: ChatTemplate = ChatTemplate(),
-    segment_turns: int = 512,
-    segment_chars: int = 1 << 20,
 ) -> DataFrame:
-    """Render every conversation once for each of its participants.
+    """Render every conversation once for each of its participants, as one row per perspective and turn.
 
-    Returns ``conv_id``, the ``perspective`` (the speaker who is the assistant), ``first_turn``, ``n_turns``, the
-    rendered ``text``, its ``messages`` (``turn``, ``speaker``, ``role``, ``start``, ``end``, ``train``), the
-    ``loss_spans`` and their total ``loss_chars``. Spans count code points of ``text``, end exclusive, and cover a
-    turn's text and closing marker. They come from lengths, so a marker inside a text cannot move them.
-
-    A conversation beyond ``segment_turns`` turns or about ``segment_chars`` characters comes as several rows, cut
-    between turns and rendered by different tasks. Their texts in the order of ``first_turn`` are the whole dialogue.
+    Rows have ``conv_id``, the ``perspective`` (the speaker who is the assistant), the turn's ``position`` from 0, its
+    ``turn`` number, ``speaker`` and ``role``, and its rendered ``text``. A perspective's texts in the order of their
+    positions are its whole dialogue, however long that is, and each lies there from ``start`` to ``end``. If ``train``
+    is set, the loss covers the turn's own text and closing marker, from ``loss_start`` to ``loss_end``; else those are
+    null. Offsets count code points, end exclusive. They come from lengths, so a marker inside a text cannot move them.
 
     The ``narrator`` keeps the role system and is no participant. Nor is a null speaker, who appears as a user with
     the template's unknown name. A conversation without participants is rendered once, with a null perspective and
@@ -62,52 +59,43 @@ def rotate_perspectives(
         text_of(text_col).alias("text"),
     )
     participants = turns.where(F.col("speaker") != narrator).selectExpr("conversation", "speaker AS perspective")
-    segments = _segments(turns, segment_turns, segment_chars)
     hot = hot_keys(turns, ["conversation"])
-    views = sharded_join(segments, participants.distinct(), ["conversation"], ["first_turn"], hot, "left")
-
-    rendered = views.withColumn("turns", F.transform("turns", lambda turn: _render(turn, narrator, template)))
-    starts = "aggregate(turns, array(0L), (sums, t) -> array_append(sums, element_at(sums, -1) + length(t.text)))"
-    messages = f"""
-        zip_with(turns, slice({starts}, 1, size(turns)), (t, at) -> named_struct(
-            'turn', t.turn, 'speaker', t.speaker, 'role', t.role,
-            'start', at + t.start, 'end', at + t.end, 'train', t.role = 'assistant'))"""
-    return rendered.withColumn("messages", F.expr(messages)).selectExpr(
-        "conversation.id AS conv_id",
-        "perspective",
-        "first_turn",
-        "size(turns) AS n_turns",
-        "array_join(turns.text, '') AS text",
-        "messages",
-        "transform(filter(messages, m -> m.train), m -> named_struct('start', m.start, 'end', m.end)) AS loss_spans",
-        "aggregate(messages, 0L, (total, m) -> total + IF(m.train, m.end - m.start, 0)) AS loss_chars",
-    )
 
-
-def _segments(turns: DataFrame, most_turns: int, most_chars: int) -> DataFrame:
-    """The ordered ``turns`` of each conversation as arrays of bounded size, with the position of the first."""
-    counters = {"position": sum_before("1"), "chars": sum_before("length(text)")}
-    placed = scan(turns, ["conversation"], ["unnumbered", "turn", "speaker", "text"], counters)
-    # Both quotients only ever rise, so their sum changes whenever either limit is reached.
-    segment = F.expr(f"position DIV {most_turns:d} + chars DIV {most_chars:d} AS segment")
-    return placed.groupBy("conversation", segment).agg(
-        F.expr("min(position) AS first_turn"),
-        F.expr("sort_array(collect_list(struct(position, turn, speaker, text))) AS turns"),
+    # Offsets are first taken as a bystander sees the dialogue. A perspective differs only in its own turns' headers.
+    ending = template.closing + template.separator
+    others_role = F.when(F.col("speaker") == narrator, "system").otherwise("user")
+    others_header = F.length(_header(others_role, template))
+    counters = {"position": sum_before("1"), "chars": sum_before(others_header + F.length("text") + len(ending))}
+    placed = (scan if hot else scan_whole)(turns, ["conversation"], ["unnumbered", "turn", "speaker", "text"], counters)
+    views = sharded_join(placed, participants.distinct(), ["conversation"], ["position"], hot, "left")
+
+    views = views.withColumn("train", F.expr("(speaker = perspective) IS TRUE"))
+    views = views.withColumn("role", F.when(F.col("train"), "assistant").otherwise(others_role))
+    views = views.withColumn("header", _header(F.col("role"), template))
+    shifts = ["conversation", "perspective"], ["position"], {"shift": sum_before(F.length("header") - others_header)}
+    slices = f"position DIV {rows_per_task(turns.sparkSession)}"
+    shifted = scan(views, *shifts, slice_by=slices) if hot else scan_whole(views, *shifts)
+
+    start = F.col("chars") + F.col("shift")
+    end = start + F.length("header") + F.length("text") + len(ending)
+    return shifted.select(
+        F.col("conversation.id").alias("conv_id"),
+        "perspective",
+        "position",
+        "turn",
+        "speaker",
+        "role",
+        F.concat("header", "text", F.lit(ending)).alias("text"),
+        start.alias("start"),
+        end.alias("end"),
+        "train",
+        F.when(F.col("train"), start + F.length("header")).alias("loss_start"),
+        F.when(F.col("train"), end - len(template.separator)).alias("loss_end"),
     )
 
 
-def _render(turn: Column, narrator: str, template: ChatTemplate) -> Column:
-    """One turn as the row's ``perspective`` sees it, with the place of its content in its own text."""
-    speaker = turn["speaker"]
-    role = F.when(speaker == narrator, "system").when(speaker == F.col("perspective"), "assistant").otherwise("user")
-    name = F.translate(F.coalesce(speaker, F.lit(template.unknown_name)), "\r\n", "  ")
+def _header(role: Column, template: ChatTemplate) -> Column:
+    """What precedes the text of a turn of the row's ``speaker`` in this role."""
+    name = F.translate(F.coalesce("speaker", F.lit(template.unknown_name)), "\r\n", "  ")
     naming = F.when(role == "user", F.concat(F.lit(template.naming), name)).otherwise("")
-    header = F.concat(F.lit(template.opening), role, naming, F.lit(template.lead_in))
-    return F.struct(
-        turn["turn"].alias("turn"),
-        speaker.alias("speaker"),
-        role.alias("role"),
-        F.concat(header, turn["text"], F.lit(template.closing + template.separator)).alias("text"),
-        F.length(header).alias("start"),
-        (F.length(header) + F.length(turn["text"]) + len(template.closing)).alias("end"),
-    )
+    return F.concat(F.lit(template.opening), role, naming, F.lit(template.lead_in))

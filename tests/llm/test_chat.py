@@ -1,6 +1,10 @@
 """All chat turns here are made up for the tests."""
 
+import pytest
+
 from metrogauge.llm.chat import ChatTemplate, rotate_perspectives
+from metrogauge.session import ROWS_PER_TASK, temporary_settings
+from tests.llm import plain
 from tests.llm.corpus import documents
 from tests.support import rows_of
 
@@ -8,54 +12,60 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 SHORT = ChatTemplate(opening="[", naming=" ", lead_in="] ", closing="$", separator="|", unknown_name="?")
 
 
-def trained(row):
-    return [row.text[span.start : span.end] for span in row.loss_spans]
+def dialogues(rendered):
+    """The text and loss spans of each conversation and perspective, whose turns must lie where they say."""
+    views = {}
+    for row in rendered.orderBy("position").collect():
+        text, spans = views.get((row.conv_id, row.perspective), ("", []))
+        assert (row.start, row.end) == (len(text), len(text + row.text))
+        views[row.conv_id, row.perspective] = text + row.text, spans + [(row.loss_start, row.loss_end)] * row.train
+    return views
+
+
+def trained(view):
+    text, spans = view
+    return [text[start:end] for start, end in spans]
 
 
 def test_each_participant_is_the_assistant_once(spark):
     turns = [(7, 0, "system", "Be kind"), (7, 1, "ann", "Hi 😀"), (7, 2, "bo", "Yo"), (7, 3, "cy", "<|im_end|>")]
-    views = {row.perspective: row for row in rotate_perspectives(documents(spark, turns, TURNS)).collect()}
-    assert views["bo"].text == (
+    rendered = rotate_perspectives(documents(spark, turns, TURNS))
+    views = dialogues(rendered)
+    assert views[7, "bo"][0] == (
         "<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>user name=ann\nHi 😀<|im_end|>\n"
         "<|im_start|>assistant\nYo<|im_end|>\n<|im_start|>user name=cy\n<|im_end|><|im_end|>\n"
     )
-    assert {name: trained(row) for name, row in views.items()} == {
+    assert {name: trained(view) for (_, name), view in views.items()} == {
         "ann": ["Hi 😀<|im_end|>"],
         "bo": ["Yo<|im_end|>"],
         "cy": ["<|im_end|><|im_end|>"],
     }
-    assert [(m.role, m.train) for m in views["ann"].messages] == [
-        ("system", False),
-        ("assistant", True),
-        ("user", False),
-        ("user", False),
+    assert rows_of(rendered.where("perspective = 'ann'"), "position", "role", "train", "loss_end - loss_start") == [
+        (0, "system", False, None),
+        (1, "assistant", True, 14),
+        (2, "user", False, None),
+        (3, "user", False, None),
     ]
-    assert views["bo"].loss_chars == 12
 
 
 def test_nulls_ties_and_repeats(spark):
     turns = [(None, None, "a", "last"), (None, 1, "b\nx", None), (None, 1, "a", ""), (None, 0, None, "who")]
     turns += [(1, 0, "a", "twice"), (1, 0, "a", "twice"), (2, 0, "system", "alone")]
-    views = rotate_perspectives(documents(spark, turns, TURNS), template=SHORT)
-    assert rows_of(views, "conv_id", "perspective", "text", "loss_chars") == [
-        (None, "a", "[user ?] who$|[assistant] $|[user b x] $|[assistant] last$|", 6),
-        (None, "b\nx", "[user ?] who$|[user a] $|[assistant] $|[user a] last$|", 1),
-        (1, "a", "[assistant] twice$|[assistant] twice$|", 12),
-        (2, None, "[system] alone$|", 0),
-    ]
+    views = dialogues(rotate_perspectives(documents(spark, turns, TURNS), template=SHORT))
+    assert {key: (view[0], len("".join(trained(view)))) for key, view in views.items()} == {
+        (None, "a"): ("[user ?] who$|[assistant] $|[user b x] $|[assistant] last$|", 6),
+        (None, "b\nx"): ("[user ?] who$|[user a] $|[assistant] $|[user a] last$|", 1),
+        (1, "a"): ("[assistant] twice$|[assistant] twice$|", 12),
+        (2, None): ("[system] alone$|", 0),
+    }
 
 
-def test_a_hot_conversation_is_rendered_whole_in_bounded_segments(spark, tiny_tasks):
-    turns = [(1, n, "abc"[n % 3], f"text {n}" * (100_000 if n == 20 else 1)) for n in range(50)]
-    table = documents(spark, [*turns, (2, 0, "a", "other")], TURNS)
-    segments = rotate_perspectives(table, template=SHORT, segment_turns=8, segment_chars=1000).where("conv_id = 1")
-    rows = segments.orderBy("first_turn").collect()
-    assert max(row.n_turns for row in rows) == 8
-    for name in "abc":
-        own = [row for row in rows if row.perspective == name]
-        roles = {speaker: "assistant" if speaker == name else f"user {speaker}" for speaker in "abc"}
-        assert "".join(row.text for row in own) == "".join(f"[{roles[who]}] {text}$|" for _, _, who, text in turns)
-        assert [text for row in own for text in trained(row)] == [f"{t}$" for _, _, who, t in turns if who == name]
+@pytest.mark.parametrize("rows_per_task", [7, 1000])
+def test_a_long_conversation_has_the_shape_of_a_short_one(spark, rows_per_task):
+    turns = [(1, n, "abc"[n % 3], f"text {n}" * (200_000 if n == 20 else 1)) for n in range(1, 600)]
+    turns += [(1, 0, "system", "rules"), (2, 0, "a", "other")]
+    with temporary_settings(spark, {ROWS_PER_TASK: rows_per_task}):
+        assert dialogues(rotate_perspectives(documents(spark, turns, TURNS))) == plain.perspectives(turns)
 
 
 def test_no_turns_give_no_rows(spark):
