@@ -1,51 +1,53 @@
-"""Exact top-k inner product search with the three-phase uniform threshold algorithm.
-
-See Cao and Wang, "Efficient top-k query calculation in distributed networks" (PODC 2004). The dimensions are
-dealt into ``m`` slices, and each slice gives a query one list of partial scores, which add up to the score.
-
-1. Every block of candidates reports the leaders of its lists. The k-th best score among all leaders is a cutoff
-   that the true top k must reach.
-2. The cutoff goes to every block. A candidate can only reach it if one of its lists gives it ``cutoff / m``,
-   so each list yields just the entries at or above that uniform threshold.
-3. A partial score that was not collected is below the threshold. Candidates whose upper bound still reaches the
-   cutoff have their missing parts looked up, and the best exact scores are merged.
-
-A task holds all lists of one block of candidates for one block of queries. The many entries of the second phase
-therefore never cross the network: at most k rows per query and block do, however many candidates tie. A vector is
-copied once per block of the other side, so blocks are as large as memory allows, and are scored in small tiles.
+"""Exact top-k inner product search in three phases with a uniform threshold.
+
+After Cao and Wang, "Efficient top-k query calculation in distributed networks" (PODC 2004). Every block of candidates
+is a node that holds one score list per query. The candidates stay where they are, and the queries come to them in
+broadcasts of a measured size.
+
+1. Each list is computed once and reports only its head, which is two entries in a large corpus. The k-th best of all
+   heads is a cutoff that the true top k must reach.
+2. The cutoff is broadcast, the same for all lists of a query. A list can hide a winner only if its whole head lies
+   above the cutoff, which holds for fewer than k lists however many there are. Only those are computed again, and
+   give up their entries that may reach the cutoff.
+3. Lists are computed in single precision, which only brackets a score. The scores of the entries that remain are
+   resolved in whole numbers and merged with the heads, which were resolved likewise.
 """
 
+import itertools
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import IntegralType
 
-from metrogauge.session import materialize, ship_with_tasks, shuffle_partitions
+from metrogauge.operators.checks import guard
+from metrogauge.operators.ordered import scan, sum_before
+from metrogauge.session import broadcast_bytes, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Scores stay within this size, which leaves room in 64 bits for the bounds built on them.
-_LARGEST = 1 << 61
-# The mean number of components in a block, at most. They take 8 bytes each.
-_BLOCK_VALUES = 1 << 22
-# Blocks are not made smaller than this just to occupy more tasks.
-_WORTHWHILE_ROWS = 4096
+_BLOCK_VALUES = 1 << 21
 _TILE_CELLS = 1 << 20
-_SCORES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+_REQUEST_BYTES = 24
+_LONG = np.iinfo(np.int64)
 
-# The row, the column and the exact score of some cells of a tile.
-Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
+# ``beyond`` is 1 or -1 where the score is too high or too low for a long, and stands at that limit.
+_ENTRIES = pa.schema(
+    {**dict.fromkeys(("query_id", "vec_id", "score", "beyond", "block"), pa.int64()), "ends_head": pa.bool_()}
+)
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """Each component as ``floor(scale * x)``; null where it is null, not finite or too large to be scored."""
+    """Each component as ``floor(scale * x)``. They stay doubles, which hold such a number exactly at any size."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < float(_LARGEST), F.floor(x)))
+    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x))
 
 
 def top_k_search(
@@ -55,166 +57,179 @@ def top_k_search(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     skip_own_id: bool = True,
-    lists: int = 2,
-    block_rows: int = 1 << 16,
+    block_rows: int = 8192,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products of whole-number vectors: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Ties go to the smaller id, and a query with fewer candidates gets them all. A row takes no part if its id, its
-    vector or any component is null. Rows that share an id count once, with the greatest of their vectors. Shorter
-    vectors, even empty ones, are filled up with zeros. Vectors whose lengths multiply to 2^61 are an error, as their
-    scores could overflow. Other columns are ignored, and an empty table on either side gives no rows.
-
-    ``lists`` and ``block_rows`` change only the speed. Blocks have fewer rows if the vectors are wide.
+    Ties go to the smaller id, and a query with fewer candidates gets them all. A row takes no part if its id or its
+    vector is null, or a component is null or not finite. Rows that share an id count once, with the greatest of their
+    vectors. Fractions are rounded down, and shorter vectors, even empty ones, are filled up with zeros. Components of
+    any size are scored exactly, and the job fails only if a score that it must return does not fit a long. Other
+    columns are ignored, and an empty table on either side gives no rows. ``block_rows`` changes only the speed.
     """
     queries, candidates = (_usable(rows, id_col, vector_col) for rows in (queries, candidates))
     (query_count, query_width), (count, width) = _shape(queries), _shape(candidates)
-    partitions = shuffle_partitions(candidates.sparkSession)
-    query_blocks, blocks = block_counts(query_count, count, max(query_width, width), block_rows, partitions)
-    counts = {"query_block": query_blocks, "block": blocks}
-
-    def best_over_blocks(askers: DataFrame, search: Callable[[_Tile], Cells]) -> DataFrame:
-        def search_pair(asking: pa.Table, stored: pa.Table) -> pa.Table:
-            found = [tile.best(*search(tile)) for tile in _Tile.split(asking, stored, k, lists, skip_own_id)]
-            return pa.Table.from_batches(found, _SCORES)
-
-        pairs = _paired(askers, "query_block", counts).cogroup(_paired(candidates, "block", counts))
-        scores = pairs.applyInArrow(search_pair, "query_id bigint, vec_id bigint, score bigint")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-    leaders = best_over_blocks(queries.withColumn("cutoff", F.lit(-_LARGEST)), _Tile.leaders)
-    # A query has fewer than k leaders only if they are all its candidates, so their lowest score is always safe.
-    cutoffs = leaders.groupBy(F.col("query_id").alias("id")).agg(F.expr("min(score) AS cutoff"))
-    return best_over_blocks(queries.join(materialize(cutoffs), "id"), _Tile.above_cutoff)
+    width = max(query_width, width, 1)
+    blocks = candidates.withColumn("block", F.expr(f"place DIV {max(min(block_rows, _BLOCK_VALUES // width), 1)}"))
+    search = _Search(k, width, count, skip_own_id)
 
-
-def block_counts(queries: int, candidates: int, width: int, block_rows: int, partitions: int) -> tuple[int, int]:
-    """The fewest blocks of queries and of candidates that fit a task and still give every partition work."""
-    rows = max(min(block_rows, _BLOCK_VALUES // max(width, 1)), 1)
-    query_blocks = max(math.ceil(queries / rows), 1)
-    busy = min(math.ceil(partitions / query_blocks), math.ceil(candidates / _WORTHWHILE_ROWS))
-    return query_blocks, max(math.ceil(candidates / rows), busy, 1)
+    at_once = max(broadcast_bytes(queries.sparkSession) // (8 * (width + 2) + _REQUEST_BYTES * k), 1)
+    rounds = [queries]
+    if query_count > at_once:
+        numbered = materialize(scan(queries, [], ["id"], {"number": sum_before("1")}))
+        rounds = [numbered.where(f"number DIV {at_once} = {n}") for n in range(math.ceil(query_count / at_once))]
+    found = reduce(DataFrame.union, (search.run(some, blocks) for some in rounds))
+    fitting = guard(found, "beyond = 0", "'The score of ' || query_id || ' and ' || vec_id || ' does not fit a long'")
+    return fitting.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """One ``vector`` for each ``id`` that takes part."""
-    vectors = rows.select(
-        F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<bigint>").alias("vector")
-    )
-    usable = vectors.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return materialize(usable.groupBy("id").agg(F.expr("max(vector) AS vector")))
+    """One ``vector`` for each ``id`` that takes part, with a ``place`` that counts through each stored partition."""
+    vectors = rows.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))
+    kind = "bigint" if isinstance(vectors.schema["vector"].dataType.elementType, IntegralType) else "double"
+    usable = vectors.where("id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('inf'))")
+    distinct = usable.groupBy("id").agg(F.expr(f"CAST(max(vector) AS ARRAY<{kind}>) AS vector"))
+    return materialize(distinct.withColumn("place", F.monotonically_increasing_id()))
 
 
 def _shape(vectors: DataFrame) -> tuple[int, int]:
     return tuple(vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first())
 
 
-def _paired(vectors: DataFrame, own: str, counts: Mapping[str, int]) -> GroupedData:
-    """Deal the vectors into their ``own`` side's blocks, and group a copy of each for every block of the other side."""
-    copies = vectors
-    for side, count in counts.items():
-        number = f"pmod(xxhash64(id), {count:d})" if side == own else f"explode(sequence(0L, {count - 1:d}L))"
-        copies = copies.withColumn(side, F.expr(number))
-    # Pairs of blocks are few, and small in bytes for their work, so they are dealt in turn instead of by hash or size.
-    partitions = shuffle_partitions(vectors.sparkSession)
-    task = F.expr(f"CAST((query_block * {counts['block']:d} + block) % {partitions:d} AS INT)")
-    return copies.withColumn("task", task).repartitionById(partitions, "task").groupBy("task", *counts)
+@dataclass(frozen=True)
+class _Vectors:
+    ids: np.ndarray
+    exact: np.ndarray
+    rough: np.ndarray
+    # At least 1, so that the product of two also bounds the components of both.
+    norms: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.Table, width: int) -> "_Vectors":
+        """The rows in the order of their ids."""
+        rows = rows.sort_by("id")
+        components = np.floor(pc.list_flatten(rows["vector"]).to_numpy())
+        exact = np.zeros((len(rows), width), components.dtype)
+        exact[np.arange(width) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]] = components
+        return cls(rows["id"].to_numpy(), exact, exact.astype(np.float32), np.linalg.norm(exact, axis=1).clip(1))
 
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Both sides' vectors as rows of equal width, in the fastest type in which their products are exact."""
-    lengths = [pc.list_value_length(column).to_numpy() for column in columns]
-    width = max(own.max() for own in lengths)
-    matrices = [np.zeros((len(own), width), np.int64) for own in lengths]
-    for matrix, column, own in zip(matrices, columns, lengths):
-        matrix[np.arange(width) < own[:, None]] = pc.list_flatten(column).to_numpy()
-    largest_score = math.prod(np.linalg.norm(matrix, axis=1).max() for matrix in matrices)
-    if largest_score >= _LARGEST:
-        raise OverflowError("The vectors are too long for 64-bit scores; quantize them with a smaller scale.")
-    return [matrix.astype(np.float64) for matrix in matrices] if largest_score < 2**52 else matrices
+    def __getitem__(self, rows: np.ndarray | slice) -> "_Vectors":
+        return _Vectors(self.ids[rows], self.exact[rows], self.rough[rows], self.norms[rows])
 
 
 @dataclass(frozen=True)
-class _Tile:
-    """Some queries, one per row, against one block of candidates, one per column."""
-
-    query_ids: np.ndarray
-    # Here and in ``vectors``, one matrix for each list's slice of the dimensions.
-    queries: list[np.ndarray]
-    cutoffs: np.ndarray
-    ids: np.ndarray
-    vectors: list[np.ndarray]
+class _Search:
     k: int
-    lists: int
+    width: int
+    candidates: int
     skip_own_id: bool
 
-    @classmethod
-    def split(cls, asking: pa.Table, stored: pa.Table, k: int, lists: int, skip_own_id: bool) -> Iterator["_Tile"]:
-        if not asking.num_rows or not stored.num_rows:
-            return
-        queries, vectors = (
-            [np.ascontiguousarray(side[:, number::lists]) for number in range(lists)]
-            for side in _matrices(asking["vector"], stored["vector"])
-        )
-        query_ids, cutoffs, ids = asking["id"].to_numpy(), asking["cutoff"].to_numpy(), stored["id"].to_numpy()
-        at_once = max(_TILE_CELLS // len(ids), 1)
-        for start in range(0, len(query_ids), at_once):
-            some = slice(start, start + at_once)
-            slices = [own[some] for own in queries]
-            yield cls(query_ids[some], slices, cutoffs[some], ids, vectors, k, lists, skip_own_id)
-
-    def leaders(self) -> Cells:
-        """Phase 1: the first k entries of each list."""
-        # The best entries of k + 1 stretches include k of other ids, so nothing below the least of them leads.
-        stretches = min(self.k + 1, len(self.ids))
-        starts, leading = np.arange(stretches) * len(self.ids) // stretches, []
-        for number in range(self.lists):
-            scores = self._score_list(number)
-            rows, columns = self._cells(scores >= np.maximum.reduceat(scores, starts, axis=1).min(axis=1)[:, None])
-            rows, columns, _ = self._first_k(rows, columns, scores[rows, columns])
-            leading.append(rows * len(self.ids) + columns)
-        rows, columns = np.divmod(np.unique(np.concatenate(leading)), len(self.ids))
-        return rows, columns, sum(self._look_up(number, rows, columns) for number in range(self.lists))
-
-    def above_cutoff(self) -> Cells:
-        """Phases 2 and 3: every cell whose score reaches its query's cutoff."""
-        thresholds = -(-self.cutoffs // self.lists)
-        score_lists = [self._score_list(number) for number in range(self.lists)]
-        collected = np.stack([own >= thresholds.astype(own.dtype)[:, None] for own in score_lists])
-        rows, columns = self._cells(collected.any(axis=0))
-        missing = ~collected[:, rows, columns]
-        scores = np.where(missing, 0, [own[rows, columns] for own in score_lists]).astype(np.int64).sum(axis=0)
-
-        hopeful = scores + missing.sum(axis=0) * (thresholds[rows] - 1) >= self.cutoffs[rows]
-        for number in range(self.lists):
-            unresolved = hopeful & missing[number]
-            scores[unresolved] += self._look_up(number, rows[unresolved], columns[unresolved])
-        reached = hopeful & (scores >= self.cutoffs[rows])
-        return rows[reached], columns[reached], scores[reached]
-
-    def best(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
-        rows, columns, scores = self._first_k(rows, columns, scores)
-        return pa.record_batch([self.query_ids[rows], self.ids[columns], scores], _SCORES)
-
-    def _cells(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and columns of the ``marked`` cells that may be reported."""
-        rows, columns = np.divmod(np.flatnonzero(marked), len(self.ids))
-        allowed = (self.query_ids[rows] != self.ids[columns]) | (not self.skip_own_id)
-        return rows[allowed], columns[allowed]
-
-    def _first_k(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> Cells:
-        """The k best of the given cells for each query."""
-        order = np.lexsort((self.ids[columns], -scores, rows))
-        places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-        kept = order[places < self.k]
-        return rows[kept], columns[kept], scores[kept]
-
-    def _score_list(self, number: int) -> np.ndarray:
-        return self.queries[number] @ self.vectors[number].T
-
-    def _look_up(self, number: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """One list's partial scores for single cells, which come sorted by row."""
-        queries, vectors = self.queries[number], self.vectors[number]
-        wanted = np.split(columns, np.searchsorted(rows, np.arange(1, len(queries))))
-        return np.concatenate([vectors[own] @ query for query, own in zip(queries, wanted)]).astype(np.int64)
+    def run(self, queries: DataFrame, blocks: DataFrame) -> DataFrame:
+        """The three phases for as many queries as fit one broadcast."""
+        context = queries.sparkSession.sparkContext
+        shared = context.broadcast(queries.select("id", "vector").toArrow())
+
+        def over_blocks(visit: Callable[[_Vectors, int, pa.Table], Iterator[pa.RecordBatch]]) -> DataFrame:
+            def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                # A score that overflows in floating point is merely unknown until it is resolved.
+                with np.errstate(over="ignore", invalid="ignore"):
+                    asking = _Vectors.of(shared.value, self.width)
+                    for number, stored in _whole_blocks(batches):
+                        yield from visit(asking, number, stored)
+
+            return blocks.select("block", "id", "vector").mapInArrow(visit_all, from_arrow_schema(_ENTRIES))
+
+        def heads(asking: _Vectors, number: int, stored: pa.Table) -> Iterator[pa.RecordBatch]:
+            no_cutoffs = np.full(len(asking.ids), -np.inf)
+            return self._entries(asking, no_cutoffs, number, stored, range(self._head_length(stored)))
+
+        def rests(asking: _Vectors, number: int, stored: pa.Table) -> Iterator[pa.RecordBatch]:
+            if len(own := requests.value.filter(pc.field("block") == number)):
+                asking = asking[np.searchsorted(asking.ids, own["query_id"])]
+                places = range(self._head_length(stored), self.k)
+                yield from self._entries(asking, np.nextafter(own["cutoff"], -np.inf), number, stored, places)
+
+        leaders = materialize(self._best(over_blocks(heads)))
+        kth = f"max(IF(rank = {self.k} AND beyond >= 0, double(score), double('-inf'))) OVER (PARTITION BY query_id)"
+        open_lists = leaders.withColumn("cutoff", F.expr(kth)).where(f"ends_head AND rank < {self.k}")
+        requests = context.broadcast(wanted := open_lists.select("query_id", "block", "cutoff").toArrow())
+        found = materialize(self._best(leaders.drop("rank").union(over_blocks(rests)))) if len(wanted) else leaders
+        shared.destroy()
+        requests.destroy()
+        return found
+
+    def _head_length(self, stored: pa.Table) -> int:
+        """Well over the number of winners that a block of this size holds on average."""
+        return min(math.ceil(2 * self.k * len(stored) / self.candidates) + 1, self.k)
+
+    def _best(self, entries: DataFrame) -> DataFrame:
+        rank = "row_number() OVER (PARTITION BY query_id ORDER BY beyond DESC, score DESC, vec_id) AS rank"
+        return entries.selectExpr("*", rank).where(f"rank <= {self.k:d}")
+
+    def _entries(
+        self, queries: _Vectors, cutoffs: np.ndarray, number: int, stored: pa.Table, places: range
+    ) -> Iterator[pa.RecordBatch]:
+        """The entries at these ``places`` of each query's list, as far as they may reach its cutoff."""
+        block, at_once = _Vectors.of(stored, self.width), max(_TILE_CELLS // len(stored), 1)
+        for start in range(0, len(cutoffs), at_once):
+            some = queries[start : start + at_once]
+            rows, columns = self._contenders(some, cutoffs[start : start + at_once], block, places.stop)
+            scores, beyond = _resolved(some, block, rows, columns)
+            order, ranks = _ranked(rows, columns, ~scores, -beyond)
+            fields = [own[order] for own in (some.ids[rows], block.ids[columns], scores, beyond)]
+            entries = pa.record_batch([*fields, np.full(len(order), number), ranks + 1 == places.stop], _ENTRIES)
+            yield entries.filter((ranks >= places.start) & (ranks < places.stop))
+
+    def _contenders(
+        self, queries: _Vectors, cutoffs: np.ndarray, block: _Vectors, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of the cells that may both reach the cutoff and be among a list's first ``count``."""
+        low, high = _brackets(queries, block)
+        if len(block.ids) > count:
+            # The best cells of one more stretches include enough of other ids, so none below the least of them counts.
+            starts = np.arange(count + 1) * len(block.ids) // (count + 1)
+            cutoffs = np.maximum(cutoffs, np.maximum.reduceat(low, starts, axis=1).min(axis=1))
+        rows, columns = np.divmod(np.flatnonzero(high >= cutoffs[:, None]), len(block.ids))
+        is_allowed = (queries.ids[rows] != block.ids[columns]) | (not self.skip_own_id)
+        is_certain = low[rows, columns] == high[rows, columns]
+        certain = np.flatnonzero(is_allowed & is_certain)
+        order, ranks = _ranked(rows[certain], columns[certain], -low[rows[certain], columns[certain]])
+        kept = np.concatenate([certain[order[ranks < count]], np.flatnonzero(is_allowed & ~is_certain)])
+        return rows[kept], columns[kept]
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The number and the rows of each block, whichever batches they arrive in."""
+    parts = (batch.filter(pc.equal(batch["block"], number)) for batch in batches for number in batch["block"].unique())
+    for number, own in itertools.groupby(parts, lambda part: part["block"][0].as_py()):
+        yield number, pa.Table.from_batches(own)
+
+
+def _brackets(queries: _Vectors, block: _Vectors) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the most that each score can be. Single precision is exact below 2^24."""
+    scores = queries.rough @ block.rough.T
+    if queries.norms.max() * block.norms.max() < 2**24:
+        return scores, scores
+    sizes = np.outer(queries.norms, block.norms)
+    errors = np.where(sizes < 2**24, 0, sizes * np.expm1((block.rough.shape[1] + 2) * 2.0**-23))
+    is_known = np.isfinite(scores)
+    return np.where(is_known, scores - errors, -np.inf), np.where(is_known, scores + errors, np.inf)
+
+
+def _resolved(queries: _Vectors, block: _Vectors, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The exact scores of single cells, and whether each is ``beyond`` a long."""
+    scores, beyond = np.zeros((2, len(rows)), np.int64)
+    fits = queries.norms[rows] * block.norms[columns] < 2**62
+    for cells in np.array_split(np.flatnonzero(fits), len(rows) * block.exact.shape[1] // _TILE_CELLS + 1):
+        sides = queries.exact[rows[cells]], block.exact[columns[cells]]
+        scores[cells] = np.einsum("ij,ij->i", *(side.astype(np.int64) for side in sides))
+    for cell in np.flatnonzero(~fits):
+        score = sum(int(a) * int(b) for a, b in zip(queries.exact[rows[cell]], block.exact[columns[cell]]))
+        scores[cell], beyond[cell] = min(max(score, _LONG.min), _LONG.max), (score > _LONG.max) - (score < _LONG.min)
+    return scores, beyond
+
+
+def _ranked(rows: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of cells by row and then by ``keys``, the last first, and the rank in its row of each in that order."""
+    order = np.lexsort((*keys, rows))
+    return order, np.arange(len(order)) - np.searchsorted(rows[order], rows[order])

@@ -2,10 +2,10 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import SparkRuntimeException
 
-from metrogauge.llm.top_k import block_counts, quantize, top_k_search
-from metrogauge.session import temporary_settings
+from metrogauge.llm.top_k import quantize, top_k_search
+from metrogauge.session import BROADCAST_BYTES, temporary_settings
 from tests.llm.corpus import documents
 from tests.support import rows_of
 
@@ -20,13 +20,13 @@ def brute_force(queries, rows, k):
     return result
 
 
-@pytest.mark.parametrize(("lists", "spread"), [(1, 900), (2, 2), (3, 900), (5, 1 << 28)])
-def test_search_equals_brute_force_though_a_third_are_copies(spark, lists, spread):
-    vectors = np.random.default_rng(lists).integers(-spread, spread, (240, 7))
+@pytest.mark.parametrize(("block_rows", "spread"), [(1, 900), (20, 2), (50, 900), (30, 1 << 28)])
+def test_search_equals_brute_force_though_a_third_are_copies(spark, block_rows, spread):
+    vectors = np.random.default_rng(block_rows).integers(-spread, spread, (240, 7))
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
     table = documents(spark, rows, VECTORS)
-    found = top_k_search(table.where("vec_id % 4 = 0"), table, 5, lists=lists, block_rows=50)
+    found = top_k_search(table.where("vec_id % 4 = 0"), table, 5, block_rows=block_rows)
     assert rows_of(found) == brute_force(rows[::4], rows, 5)
 
 
@@ -39,10 +39,18 @@ def test_a_block_of_several_tiles_equals_brute_force(spark):
     assert found == brute_force(rows[::300], rows, 7)
 
 
-def test_blocks_grow_with_the_data_up_to_a_bound_in_bytes():
-    assert block_counts(1_000, 100_000, 64, 1 << 16, partitions=200) == (1, 25)
-    assert block_counts(10**6, 10**8, 64, 1 << 16, partitions=200) == (16, 1526)
-    assert block_counts(8, 400, 1 << 20, 1 << 16, partitions=200) == (2, 100)
+def test_queries_beyond_one_broadcast_come_in_turns(spark, tiny_tasks):
+    rows = list(enumerate(np.random.default_rng(4).integers(-50, 50, (90, 6)).tolist()))
+    table = documents(spark, rows, VECTORS)
+    with temporary_settings(spark, {BROADCAST_BYTES: 2000}):
+        found = top_k_search(table.where("vec_id % 3 = 0"), table, 4)
+    assert rows_of(found) == brute_force(rows[::3], rows, 4)
+
+
+def test_scores_that_single_precision_cannot_tell_apart(spark):
+    rows = [(0, [1 << 30, 1]), *((n, [1 << 30, n * 7 % 40]) for n in range(1, 40))]
+    table = documents(spark, rows, VECTORS)
+    assert rows_of(top_k_search(table.where("vec_id = 0"), table, 9, block_rows=8)) == brute_force(rows[:1], rows, 9)
 
 
 def test_a_winner_that_leads_no_list_is_found_below_zero_too(spark):
@@ -66,7 +74,15 @@ def test_no_candidates_give_no_rows(spark, rows):
     assert top_k_search(table, table, 3).count() == 0
 
 
+def test_huge_components_are_scored_exactly(spark):
+    rows = [(0, [1.0, 0.0]), (1, [5.0, 1e16]), (2, [5.0, 1e13]), (3, [4.0, 1e300]), (4, [1.0, 1.0]), (5, [-1e30, 0.0])]
+    table = documents(spark, rows, "vec_id bigint, embedding array<double>")
+    table = table.withColumn("embedding", quantize("embedding", 1024))
+    found = top_k_search(table.where("vec_id = 0"), table, 4)
+    assert rows_of(found) == [(0, 1, 1, 5 << 20), (0, 2, 2, 5 << 20), (0, 3, 3, 4 << 20), (0, 4, 4, 1 << 20)]
+
+
 def test_scores_never_overflow_silently(spark):
     table = documents(spark, [(0, [1 << 40]), (1, [1 << 40])], VECTORS)
-    with pytest.raises(PythonException, match="too long"):
+    with pytest.raises(SparkRuntimeException, match="does not fit a long"):
         top_k_search(table, table, 1).collect()
