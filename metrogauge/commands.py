@@ -14,6 +14,7 @@ from metrogauge.plans import backfill as late_rows
 from metrogauge.plans import warehouse as setup
 from metrogauge.plans.refresh import PERMITS, WAGES, due_years, requested_slice
 from metrogauge.plans.reload import reload_scope
+from metrogauge.plans.staleness import outdated_results
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.quality.published import inconsistent_figures
 from metrogauge.session import materialize
@@ -176,7 +177,9 @@ def outdated(spark: SparkSession, options: Namespace) -> None:
     study = _study(warehouse, options)
     wages = due_years(WAGES, study, warehouse.annual_wages.read(), warehouse.stale_wages.read())
     permits = due_years(PERMITS, study, warehouse.annual_permits.read(), warehouse.stale_permits.read())
+    gaps = requested_slice(outdated_results(warehouse).where("cause = 'base'"), study)
     due = wages.selectExpr("'wages' AS series", "*").union(permits.selectExpr("'permits'", "*"))
+    due = due.union(gaps.selectExpr("'gaps'", "*"))
     _deliver(due.orderBy("code", "year", "series"), options)
 
 

@@ -21,7 +21,8 @@ def misshapen_lines(metro_list_lines: DataFrame, wage_files: DataFrame, list_nam
     """The non-empty lines with an unexpected number of commas.
 
     Quoting is ignored on purpose: the audit finds whatever would trip a naive reader. A wage file is
-    measured against its own first line.
+    measured against its own first line, and comes as its ``file_name`` and whole ``csv_text``; for a folder, take those
+    from ``read_csv_texts``.
     """
     list_lines = metro_list_lines.withColumn("file_name", F.lit(list_name)).selectExpr(
         "'metro_list' AS source",
