@@ -4,8 +4,11 @@ Every language has a Bloom filter of the n-grams that are typical of it. The fil
 functions and are stored transposed, with one bit per language in each slot. ANDing an n-gram's slots therefore
 gives the mask of all languages that contain it. A language's bits are counted over a text, the count is corrected
 for what its filter would report by chance, and the highest one decides.
+
+The filters go to the texts in groups that fit a broadcast, 256 languages by default. Each group takes one pass.
 """
 
+import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -19,8 +22,9 @@ from pyspark.sql import functions as F
 
 from metrogauge.llm.batches import portions
 from metrogauge.llm.documents import text_of
-from metrogauge.operators.checks import DataError
-from metrogauge.session import materialize, ship_with_tasks
+from metrogauge.operators.ordered import scan, sum_before
+from metrogauge.operators.skew import lookup_join
+from metrogauge.session import broadcast_bytes, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -30,6 +34,8 @@ UNDETERMINED = "und"
 _SLOT_BITS = 20
 _SLOTS = 1 << _SLOT_BITS
 _PROBES = 3
+# The size of one of Spark's bitmaps.
+_BITMAP_BITS = 1 << 15
 
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -71,6 +77,30 @@ class LanguageFilters:
         ]
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The filters of any number of languages, in ``groups`` that follow the order of their names."""
+
+    # The ``bitmap`` of each ``part`` of the filter of a ``lang``, with its ``group``.
+    bitmaps: DataFrame
+    groups: int
+    orders: tuple[int, ...]
+
+    def filters(self, group: int) -> LanguageFilters:
+        """Fetch one group, turning each language's bit array into one slice of the masks."""
+        bitmaps = self.bitmaps.where(F.col("group") == group).toArrow()
+        languages = tuple(sorted(bitmaps["lang"].unique().to_pylist()))
+        masks, rates = np.zeros(((len(languages) + 7) // 8, _SLOTS), np.uint8), []
+        for number, language in enumerate(languages):
+            packed = np.zeros((_SLOTS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
+            for row in bitmaps.filter(pc.equal(bitmaps["lang"], language)).to_pylist():
+                packed[row["part"]] = np.frombuffer(row["bitmap"], np.uint8)
+            bits = np.unpackbits(packed, bitorder="little")
+            masks[number // 8] |= bits << (number % 8)
+            rates.append(bits.mean() ** _PROBES)
+        return LanguageFilters(languages, self.orders, masks, np.array(rates))
+
+
 def learn_languages(
     docs: DataFrame,
     text_col: str = "text",
@@ -78,38 +108,36 @@ def learn_languages(
     orders: Sequence[int] = (2, 3, 4),
     min_share: float = 5e-6,
     min_contrast: float = 0.1,
-    max_languages: int = 256,
-) -> LanguageFilters:
+) -> LanguageModel:
     """Build the filters from the whole texts of all rows that have a label.
 
     An n-gram enters a language's filter if it makes up ``min_share`` of that language's n-grams, which bounds the
     filter's load, and is at least ``min_contrast`` times as common there as in any other language, which keeps
-    quotations and wrong labels out. Only the filters are collected; more than ``max_languages`` are an error.
-    A label whose texts are all null or without letters is not learned, and repeated rows count each time.
+    quotations and wrong labels out. There may be any number of labels. One without such an n-gram, as when its texts
+    are all null or without letters, is not learned. Repeated rows count each time, and no rows give no groups.
     """
     labelled = docs.select(F.col(label_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
     count = partial(_count_ngrams, orders=orders)
     partial_counts = labelled.where("lang IS NOT NULL").mapInArrow(count, "lang string, gram bigint, n bigint")
     counts = materialize(partial_counts.groupBy("lang", "gram").agg(F.expr("sum(n) AS n")))
 
-    totals = counts.groupBy("lang").agg(F.expr("sum(n) AS total"))
-    languages = tuple(sorted(row.lang for row in totals.take(max_languages + 1)))
-    if len(languages) > max_languages:
-        raise DataError(f"The column {label_col} has more than {max_languages} languages.")
+    totals = materialize(counts.groupBy("lang").agg(F.expr("sum(n) AS total")))
+    totals = scan(totals, [], ["lang"], {"number": sum_before("1")})
+    group_size = 8 * max(broadcast_bytes(docs.sparkSession) // _SLOTS, 1)
 
-    shares = counts.join(F.broadcast(totals), "lang").withColumn("share", F.expr("n / total"))
+    shares = lookup_join(counts, totals, ["lang"], ["gram"]).withColumn("share", F.expr("n / total"))
     least = F.greatest(F.lit(min_share), F.max("share").over(Window.partitionBy("gram")) * min_contrast)
     typical = shares.withColumn("least", least).where("share >= least")
     fields = ", ".join(f"shiftright(gram, {probe * _SLOT_BITS}) & {_SLOTS - 1}" for probe in range(_PROBES))
-    slots = typical.selectExpr("lang", f"explode(array({fields})) AS slot")
-    words = slots.groupBy("lang", F.expr("slot DIV 64 AS word")).agg(
-        F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS INT))) AS bits")
+    slots = typical.selectExpr(f"number DIV {group_size} AS group", "lang", f"explode(array({fields})) AS slot")
+    bitmaps = slots.groupBy("group", "lang", F.expr(f"slot DIV {_BITMAP_BITS} AS part")).agg(
+        F.expr(f"bitmap_construct_agg(slot % {_BITMAP_BITS}) AS bitmap")
     )
-    return _transpose(words.toArrow(), languages, tuple(orders))
+    return LanguageModel(materialize(bitmaps), math.ceil(totals.count() / group_size), tuple(orders))
 
 
 def identify_languages(
-    docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """For every row, ``doc_id``, the ``language`` of its whole text and a ``score`` from 0 to 1.
 
@@ -118,20 +146,30 @@ def identify_languages(
     are passed through, so repeated rows give repeated results. Other columns are ignored, and an empty table gives
     no rows.
     """
-    verdict = _verdict(docs.sparkSession, filters, text_col).alias("verdict")
-    return docs.select(F.col(id_col).alias("doc_id"), verdict).select("doc_id", "verdict.*")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return _with_verdict(rows, model, F.col("text")).select("doc_id", "verdict.*")
 
 
 def keep_known_languages(
-    docs: DataFrame, filters: LanguageFilters, text_col: str = "text", min_score: float = 0.25
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.25
 ) -> DataFrame:
     """The rows, unchanged, that ``identify_languages`` gives a learned language and at least ``min_score``."""
-    judged = docs.select(F.struct("*").alias("row"), _verdict(docs.sparkSession, filters, text_col).alias("verdict"))
+    judged = _with_verdict(docs.select(F.struct("*").alias("row")), model, F.col("row")[text_col])
     known = (F.col("verdict.language") != UNDETERMINED) & (F.col("verdict.score") >= min_score)
     return judged.where(known).select("row.*")
 
 
-def _verdict(spark: SparkSession, filters: LanguageFilters, text_col: str) -> Column:
+def _with_verdict(rows: DataFrame, model: LanguageModel, text: Column) -> DataFrame:
+    """Add the best ``verdict`` of all groups. Storing the rows between two keeps a task to one group's filters."""
+    spark = rows.sparkSession
+    rows = rows.withColumn("verdict", _verdict(spark, model.filters(0), text))
+    for group in range(1, model.groups):
+        rows = materialize(rows).withColumn("rival", _verdict(spark, model.filters(group), text))
+        rows = rows.withColumn("verdict", F.expr("IF(rival.score > verdict.score, rival, verdict)")).drop("rival")
+    return rows
+
+
+def _verdict(spark: SparkSession, filters: LanguageFilters, text: Column) -> Column:
     shared = spark.sparkContext.broadcast(vars(filters))
     fields = pa.struct([("language", pa.string()), ("score", pa.float64())])
 
@@ -140,20 +178,7 @@ def _verdict(spark: SparkSession, filters: LanguageFilters, text_col: str) -> Co
         model = LanguageFilters(**shared.value)
         return pa.array([pair for part in portions(texts) for pair in model.identify(texts[part].to_pylist())], fields)
 
-    return identify(text_of(text_col))
-
-
-def _transpose(words: pa.Table, languages: tuple[str, ...], orders: tuple[int, ...]) -> LanguageFilters:
-    """Turn each language's bit array, given as the ``bits`` of its 64-bit words, into one slice of the masks."""
-    masks, rates = np.zeros(((len(languages) + 7) // 8, _SLOTS), np.uint8), []
-    for number, language in enumerate(languages):
-        own = words.filter(pc.equal(words["lang"], language))
-        packed = np.zeros(_SLOTS // 64, "<i8")
-        packed[own["word"].to_numpy()] = own["bits"].to_numpy()
-        bits = np.unpackbits(packed.view(np.uint8), bitorder="little")
-        masks[number // 8] |= bits << (number % 8)
-        rates.append(bits.mean() ** _PROBES)
-    return LanguageFilters(languages, orders, masks, np.array(rates))
+    return identify(text_of(text))
 
 
 def _letters(text: str) -> np.ndarray:

@@ -1,11 +1,10 @@
-import re
-
 import numpy as np
 import pytest
 
-from metrogauge import DataError
 from metrogauge.llm.language import LanguageFilters, identify_languages, keep_known_languages, learn_languages
+from metrogauge.session import BROADCAST_BYTES, temporary_settings
 from tests.llm.corpus import documents, prose
+from tests.llm.plain import ngrams
 from tests.support import rows_of
 
 LABELLED = "doc_id bigint, text string, lang string"
@@ -14,33 +13,28 @@ LABELLED = "doc_id bigint, text string, lang string"
 SYLLABLES = {f"l{c}": f"{c}a {c}e {c}i o{c} u{c} an es" for c in "bdfgkmpñж語"}
 
 
-def ngrams(text):
-    words = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
-    return [word[start : start + n] for word in words for n in (2, 3, 4) for start in range(len(word) - n + 1)]
-
-
 @pytest.fixture(scope="module")
 def training():
     return [(n, prose(n, 3000, syllables), name) for n, (name, syllables) in enumerate(SYLLABLES.items())]
 
 
 @pytest.fixture(scope="module")
-def filters(spark, training):
+def model(spark, training):
     odd = [(None, None, "silent"), (90, "123", "silent"), (91, "zyx zyx", None)]
     return learn_languages(documents(spark, training + odd, LABELLED))
 
 
-def test_unseen_texts_get_their_language(spark, filters):
-    assert filters.languages == tuple(sorted(SYLLABLES))
+def test_unseen_texts_get_their_language(spark, model):
+    assert model.filters(0).languages == tuple(sorted(SYLLABLES))
     names = list(SYLLABLES) * 5
     docs = documents(spark, [(n, prose(100 + n, 12, SYLLABLES[name]).upper()) for n, name in enumerate(names)])
-    predictions = rows_of(identify_languages(docs, filters))
+    predictions = rows_of(identify_languages(docs, model))
     assert [language for _, language, _ in predictions] == names
     assert all(0.9 < score <= 1 for *_, score in predictions)
 
 
 def test_shares_equal_those_of_exact_sets(spark, training):
-    filters = learn_languages(documents(spark, training, LABELLED), min_contrast=0)
+    filters = learn_languages(documents(spark, training, LABELLED), min_contrast=0).filters(0)
     known = {name: set(ngrams(text)) for _, text, name in training}
     texts = ["A", "Baba, 12 deod-ñañe!", prose(50, 40_000, SYLLABLES["lb"]) + " " + prose(51, 30_000, "zy xy ka")]
     sets = [known[name] for name in filters.languages]
@@ -48,7 +42,8 @@ def test_shares_equal_those_of_exact_sets(spark, training):
     assert filters.shares(texts) == pytest.approx(np.array(expected), abs=1e-6)
 
 
-def test_a_crowded_filter_gains_nothing_from_false_positives(filters):
+def test_a_crowded_filter_gains_nothing_from_false_positives(model):
+    filters = model.filters(0)
     crowded = np.random.default_rng(1).random(filters.masks.shape[1]) < 0.9
     masks = (filters.masks[:1] & 1) | (crowded.astype(np.uint8) << 1)
     pair = LanguageFilters(("lb", "crowded"), filters.orders, masks, np.array([0, 0.9**3]))
@@ -57,15 +52,15 @@ def test_a_crowded_filter_gains_nothing_from_false_positives(filters):
     assert chance < 0.25 < own < 0.9**3
 
 
-def test_odd_texts(spark, filters):
+def test_odd_texts(spark, model):
     late = "12 " * 300_000 + "baba"
     docs = documents(spark, [(1, None), (2, ""), (3, "12 … ½ ́"), (4, "ωωω"), (None, late), (None, late)])
-    assert rows_of(identify_languages(docs, filters), "doc_id", "language", "round(score)") == [
+    assert rows_of(identify_languages(docs, model), "doc_id", "language", "round(score)") == [
         *[(None, "lb", 1)] * 2,
         *[(n, "und", 0) for n in (1, 2, 3)],
         (4, "lb", 0),
     ]
-    kept = keep_known_languages(docs, filters)
+    kept = keep_known_languages(docs, model)
     assert kept.dtypes == docs.dtypes
     assert rows_of(kept, "doc_id", "verdict") == [(None, "extra")] * 2
 
@@ -76,6 +71,13 @@ def test_without_training_rows_everything_is_undetermined(spark):
     assert identify_languages(documents(spark, []), nothing).count() == 0
 
 
-def test_too_many_languages_are_refused(spark, training):
-    with pytest.raises(DataError, match="more than 3 languages"):
-        learn_languages(documents(spark, training, LABELLED), max_languages=3)
+def test_three_hundred_languages_are_learned_in_groups(spark):
+    letters = [chr(0x4E00 + n) for n in range(300)]
+    docs = documents(spark, [(n, prose(n, 20, f"{c}a {c}e {c}"), f"l{n:03}") for n, c in enumerate(letters)], LABELLED)
+    grouped = learn_languages(docs)
+    with temporary_settings(spark, {BROADCAST_BYTES: 64 << 20}):
+        whole = learn_languages(docs)
+    assert (grouped.groups, whole.groups) == (2, 1)
+    predictions = rows_of(identify_languages(docs, grouped))
+    assert [row[:2] for row in predictions] == rows_of(docs, "doc_id", "lang")
+    assert predictions == rows_of(identify_languages(docs, whole))
