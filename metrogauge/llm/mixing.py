@@ -16,11 +16,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.llm.documents import keyed, text_of
+from metrogauge.llm.documents import join_on_key, keyed, text_of
 from metrogauge.operators.ordered import scan, sum_before
 from metrogauge.operators.skew import lookup_join
 from metrogauge.session import materialize
 
+_WORD = r"[^\x20\x09-\x0D]+"
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -55,7 +57,9 @@ def plan_mixture(
     with null or repeated ids are documents of their own. Other columns are ignored, and an empty table gives no rows.
     """
     rows = keyed(docs.select(id_col, text_col, source_col), id_col)
-    return _copies(rows, mixture, text_col, source_col).selectExpr(
+    _, rated, rounded_up = _decide(_with_source(rows, source_col), mixture, text_col)
+    decided = rated.join(rounded_up.hint("merge"), "key", "left")
+    return decided.withColumn("copies", F.expr("floor(rate) + coalesce(extra, 0)")).selectExpr(
         "key.id AS doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source.name AS source"
     )
 
@@ -63,10 +67,16 @@ def plan_mixture(
 def mix_sources(
     docs: DataFrame, mixture: Mixture, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
 ) -> DataFrame:
-    """Every row as often as ``plan_mixture`` takes it, with all its columns unchanged."""
-    rows = keyed(docs, id_col)
-    copies = _copies(rows, mixture, text_col, source_col).where("copies > 0").select("key", "copies")
-    return rows.join(copies.hint("merge"), "key").selectExpr("row", "explode(sequence(1, copies))").select("row.*")
+    """Every row as often as ``plan_mixture`` takes it, with all its columns unchanged.
+
+    The whole copies follow from a row's source, so only the keys that were rounded up have to find their texts.
+    """
+    rows = _with_source(keyed(docs, id_col), source_col)
+    sources, _, rounded_up = _decide(rows, mixture, text_col)
+    whole = sources.where("source_size > 0").selectExpr("source", "floor(target / source_size) AS whole")
+    worded = lookup_join(rows.where(F.col("row")[text_col].rlike(_WORD)), whole, ["source"], ["key"])
+    copies = "explode(array_repeat(true, int(whole + coalesce(extra, 0))))"
+    return join_on_key(worded, rounded_up, "left").selectExpr("row", copies).select("row.*")
 
 
 def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
@@ -99,22 +109,22 @@ def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequ
     return ranked.withColumn("weight", F.get(F.lit([float(weight) for weight in weights]), place)).drop("rank")
 
 
-def _copies(rows: DataFrame, mixture: Mixture, text_col: str, source_col: str) -> DataFrame:
-    """Each ``key`` with its ``size``, its ``copies`` and its source's figures."""
+def _with_source(rows: DataFrame, source_col: str) -> DataFrame:
     name = F.col("row")[source_col].cast("string")
-    source = F.struct(F.isnull(name).alias("unknown"), name.alias("name"))
-    size = F.regexp_count(text_of(F.col("row")[text_col]), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
-    sized = materialize(rows.select("key", source.alias("source"), size.alias("size")))
+    return rows.withColumn("source", F.struct(F.isnull(name).alias("unknown"), name.alias("name")))
+
+
+def _decide(rows: DataFrame, mixture: Mixture, text_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sources with their targets; each ``key`` with its ``size`` and ``rate``; the keys with an ``extra`` copy."""
+    size = F.regexp_count(text_of(F.col("row")[text_col]), F.lit(_WORD)).cast("bigint")
+    sized = materialize(rows.select("key", "source", size.alias("size")))
     sources = sized.groupBy("source").agg(F.expr("sum(size) AS source_size"), F.expr("count(*) AS documents"))
     sources = source_targets(materialize(sources), mixture)
 
     rate = F.expr("IF(size = 0, 0, target / source_size)")
     rated = lookup_join(sized, sources, ["source"], ["key"]).withColumn("rate", rate)
     most_documents = sources.selectExpr("coalesce(max(documents), 0)").first()[0]
-    rounded_up = _round_fractions(rated, most_documents, mixture).withColumn("extra", F.lit(1))
-    return rated.join(rounded_up.hint("merge"), "key", "left").withColumn(
-        "copies", F.expr("floor(rate) + coalesce(extra, 0)")
-    )
+    return sources, rated, _round_fractions(rated, most_documents, mixture).withColumn("extra", F.lit(1))
 
 
 def _round_fractions(rated: DataFrame, most_documents: int, mixture: Mixture) -> DataFrame:
