@@ -8,11 +8,13 @@ See Yao et al., "Hierarchical balance packing: towards efficient supervised fine
 3. The gaps that remain are filled from shorter tiers. Only if nothing fits whole is a document cut to close one.
 4. A tier's sequences are grouped into steps of similar attention cost, and dealt evenly to the training ranks.
 
-Spark tokenizes the documents where they lie and deals the windows to shards by a hash, in the only shuffle. A
-shard is a random sample of bounded size, whatever the sources and lengths are, and is packed on its own.
+Spark tokenizes the documents where they lie and deals the windows to shards by a hash, in the only large shuffle.
+A shard is a random sample of bounded size, whatever the sources and lengths are, and is packed on its own. The windows
+of a few equal rows, such as a mixture's repeats, meet in their shard, are numbered there and are packed apart.
 """
 
 import bisect
+import itertools
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -21,18 +23,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from metrogauge.llm.batches import concatenated_ranges, portions
+from metrogauge.llm.batches import concatenated_ranges, portions, use_small_batches
 from metrogauge.llm.documents import keyed, text_of
 from metrogauge.llm.tokens import Encoder, Vocabulary, WordRules
-from metrogauge.session import ship_with_tasks
+from metrogauge.operators.skew import drop_keys, keep_keys
+from metrogauge.session import materialize, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 1 << 19
+_SHARDS_PER_TASK = 16
+# More equal rows than this would crowd their shards, so they are numbered before they are dealt.
+_FEW_COPIES = 8
 _WINDOWS = "doc_id bigint, copy bigint, doc_tokens bigint, start bigint, length bigint, ids binary"
 _PIECES = f"{_WINDOWS}, sequence_id bigint, offset bigint, tier bigint, step_id bigint, rank bigint"
 
@@ -65,18 +72,19 @@ def pack_documents(
 
     A piece has ``doc_id``, ``copy``, ``doc_tokens``, its ``start`` in the document, its ``length`` and its ``ids``
     as little-endian unsigned 32-bit numbers. It lies at ``offset`` in ``sequence_id``, which has the context size
-    ``tier`` and goes to ``rank`` in the step ``step_id``. Those ids are unique but not consecutive. Per shard, only
-    the last sequence can need padding, and only the last step of each tier can be short.
+    ``tier`` and goes to ``rank`` in the step ``step_id``. Those ids are unique but not consecutive. Per shard and
+    repeat, only the last sequence can need padding, and only the last step of each tier can be short.
 
     A null or empty text is the end id alone, and a text of any length is packed whole. Rows that share an id, null
     included, are documents of their own, and ``copy`` numbers them from 0. The result depends on the rows alone.
     Other columns are ignored, and an empty table gives no rows.
     """
-    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    window = layout.tiers[-1]
-    # A token covers at least one byte, which bounds the number of windows before anything is tokenized.
-    most_windows = texts.selectExpr(f"coalesce(sum(octet_length(text) DIV {window} + 1), 1)").first()[0]
+    spark, window = docs.sparkSession, layout.tiers[-1]
+    use_small_batches(spark)
+    name = F.struct(F.col(id_col).cast("bigint").alias("id"))
+    rows, most_windows = _numbered(docs.select(name.alias("name"), text_of(text_col).alias("text")), window)
     shards = math.ceil(most_windows / layout.shard_windows)
+    tasks = max(min(shards, shuffle_partitions(spark)), math.ceil(shards / _SHARDS_PER_TASK))
 
     definition = vocabulary.definition()
     largest_id = max(vocabulary.end_id, *Tokenizer.from_str(definition).get_vocab().values())
@@ -89,17 +97,23 @@ def pack_documents(
             for portion in portions(batch["text"], _PORTION_BYTES):
                 ids, counts = encoder.encode(batch["text"][portion])
                 yield _cut_windows(batch[portion], ids.astype(shuffled_type), counts, window)
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     def pack(windows: pa.Table) -> pa.Table:
         return _pack_shard(windows, layout, shuffled_type)
 
-    rows = keyed(texts, "id").selectExpr("key.id AS doc_id", "key.copy", "row.text")
     windows = rows.mapInArrow(tokenize, _WINDOWS).withColumn("lot", F.xxhash64("doc_id", "copy", "start"))
-    return windows.withColumn("shard", F.pmod("lot", shards)).groupBy("shard").applyInArrow(pack, _PIECES)
+    dealt = windows.withColumn("shard", F.pmod("lot", shards)).withColumn("task", F.expr(f"int(shard % {tasks})"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", "shard").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence, with its ``ids`` padded with id 0 to its tier and the ``boundaries`` of its pieces."""
+    """One row per sequence, with its ``ids`` padded with id 0 to its tier and the ``boundaries`` of its pieces.
+
+    ``pieces`` is a result of ``pack_documents``, which has no null but ``doc_id`` and no two pieces in one place. The
+    tier bounds a row however long the documents are. Other columns are ignored, and an empty table gives no rows.
+    """
     ordered = pieces.groupBy("sequence_id", "tier", "step_id", "rank").agg(
         F.expr("sort_array(collect_list(struct(offset, length, ids))) AS pieces")
     )
@@ -111,6 +125,27 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     ).drop("pieces")
 
 
+def _numbered(texts: DataFrame, window: int) -> tuple[DataFrame, int]:
+    """``doc_id``, ``copy`` and ``text``, and a bound on their windows. A few equal rows all stay copy 0 for now.
+
+    Only the texts of ids that stand for different texts, or for very many rows, are shuffled to be numbered.
+    """
+    ids = materialize(
+        texts.groupBy("name").agg(
+            # A token covers at least one byte.
+            F.expr(f"sum(octet_length(text) DIV {window} + 1) AS windows"),
+            F.expr(f"count(*) > {_FEW_COPIES} OR min(xxhash64(text)) < max(xxhash64(text)) AS is_crowded"),
+        )
+    )
+    most_windows, any_crowded = ids.selectExpr("coalesce(sum(windows), 1)", "bool_or(is_crowded)").first()
+    in_place = "name.id AS doc_id", "0L AS copy", "text"
+    if not any_crowded:
+        return texts.selectExpr(*in_place), most_windows
+    crowded = ids.where("is_crowded").select("name")
+    moved = keyed(keep_keys(texts, crowded, ["text"]), "name.id").selectExpr("key.id", "key.copy", "row.text")
+    return drop_keys(texts, crowded, ["text"]).selectExpr(*in_place).union(moved), most_windows
+
+
 def _binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """The bytes of consecutive stretches of ``ids``."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]) * ids.itemsize
@@ -190,15 +225,15 @@ def _steps(sequences: Iterator[list[_Piece]], per_rank: int, ranks: int) -> Iter
         yield list(zip(turns, ordered[start : start + per_rank * ranks]))
 
 
-def _place(doc_tokens: np.ndarray, lengths: np.ndarray, layout: PackingLayout) -> np.ndarray:
+def _place(doc_tokens: np.ndarray, lengths: np.ndarray, repeats: np.ndarray, layout: PackingLayout) -> np.ndarray:
     """For each piece: its row, skip and length, then its sequence, offset, tier, step and rank."""
-    pools = [_Pool() for _ in layout.tiers]
+    waiting = [[_Pool() for _ in layout.tiers] for _ in range(repeats.max() + 1)]
     routes = np.searchsorted(layout.tiers[:-1], doc_tokens)
-    for row, (route, length) in enumerate(zip(routes.tolist(), lengths.tolist())):
-        pools[route].add(_Piece(row, 0, length))
+    for row, (repeat, route, length) in enumerate(zip(repeats.tolist(), routes.tolist(), lengths.tolist())):
+        waiting[repeat][route].add(_Piece(row, 0, length))
 
     placed, sequence_no, step_no = [], 0, 0
-    for level, tier in reversed(list(enumerate(layout.tiers))):
+    for pools, (level, tier) in itertools.product(waiting, reversed(list(enumerate(layout.tiers)))):
         for step in _steps(_fill_tier(tier, pools[level::-1]), layout.rank_tokens // tier, layout.ranks):
             for rank, sequence in step:
                 offset = 0
@@ -210,22 +245,31 @@ def _place(doc_tokens: np.ndarray, lengths: np.ndarray, layout: PackingLayout) -
     return np.array(placed, np.int64)
 
 
+def _repeats(windows: pa.Table) -> np.ndarray:
+    """For each of the sorted windows, how many equal ones precede it."""
+    keys = zip(*(windows[name].to_pylist() for name in ("doc_id", "copy", "start")))
+    return np.array([repeat for _, equal in itertools.groupby(keys) for repeat, _ in enumerate(equal)])
+
+
 def _pack_shard(windows: pa.Table, layout: PackingLayout, id_type: np.dtype) -> pa.Table:
-    windows = windows.sort_by([(name, "ascending") for name in ("lot", "doc_id", "copy", "start")])
-    sizes = windows["length"].to_numpy()
-    placed = _place(windows["doc_tokens"].to_numpy(), sizes, layout)
+    order = pc.sort_indices(windows, [(name, "ascending") for name in ("lot", "doc_id", "copy", "start")])
+    stored, windows = windows["ids"], windows.drop_columns("ids").take(order)
+    repeats = _repeats(windows)
+    placed = _place(windows["doc_tokens"].to_numpy(), windows["length"].to_numpy(), repeats, layout)
     rows, skips, lengths, sequences, offsets, tiers, steps, ranks = np.ascontiguousarray(placed.T)
 
-    ids = np.frombuffer(b"".join(windows["ids"].to_pylist()), id_type)
-    firsts = (np.cumsum(sizes) - sizes)[rows] + skips
-    stretches = [ids[first : first + length] for first, length in zip(firsts.tolist(), lengths.tolist())]
+    ids = np.empty(lengths.sum(), "<u4")
+    for piece, source, skip in zip(np.split(ids, np.cumsum(lengths)), order.take(rows).to_pylist(), skips.tolist()):
+        piece[:] = np.frombuffer(stored[source].as_buffer(), id_type, len(piece), skip * id_type.itemsize)
     first_id = windows["shard"][0].as_py() << 32
     return pa.table(
         {
-            **{name: windows[name].take(rows) for name in ("doc_id", "copy", "doc_tokens")},
+            "doc_id": windows["doc_id"].take(rows),
+            "copy": (windows["copy"].to_numpy() + repeats)[rows],
+            "doc_tokens": windows["doc_tokens"].take(rows),
             "start": windows["start"].to_numpy()[rows] + skips,
             "length": lengths,
-            "ids": _binary(np.concatenate(stretches, dtype="<u4"), lengths),
+            "ids": _binary(ids, lengths),
             "sequence_id": first_id + sequences,
             "offset": offsets,
             "tier": tiers,

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from metrogauge.llm.packing import PackingLayout, assemble_sequences, pack_documents
 from metrogauge.llm.tokens import Encoder, Vocabulary, WordRules
+from tests.builders import frame
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
 
@@ -94,6 +95,17 @@ def test_odd_rows_and_a_hot_group_of_repeats_are_packed_whole(spark, tiny_tasks)
     assert_packs(pack_documents(documents(spark, rows)).collect(), rows)
 
 
+def test_the_repeats_of_a_mixture_are_numbered_without_moving_and_never_share_a_step(spark, capsys):
+    rows = [(n, prose(n, n % 50)) for n in range(200) for _ in range(1 + n % 3)]
+    packed = pack_documents(frame(spark, "doc_id bigint, text string", rows), layout=PackingLayout((16, 64), 2, 64, 99))
+    packed.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    pieces = packed.collect()
+    assert_packs(pieces, rows)
+    assert {(piece.doc_id, piece["copy"]) for piece in pieces} == {(n, c) for n in range(200) for c in range(1 + n % 3)}
+    assert all(len({p["copy"] for p in step}) == 1 for step in grouped(pieces, lambda piece: piece.step_id, "offset"))
+
+
 def test_sequences_are_assembled_and_padded(spark):
     pieces = pack_documents(documents(spark, [(1, " a a"), (2, None)]), Vocabulary(end_id=70_000), PackingLayout((6,)))
     (sequence,) = assemble_sequences(pieces).collect()
