@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metrogauge.llm.batches import portions
+from metrogauge.llm.batches import portions, use_small_batches
 from metrogauge.llm.documents import text_of
 from metrogauge.operators.ordered import scan, sum_before
 from metrogauge.operators.skew import lookup_join
@@ -40,7 +40,7 @@ _BITMAP_BITS = 1 << 15
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK_CHARS = 1 << 17
-_BUFFERED_COUNTS = 1 << 20
+_BUFFERED_COUNTS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -116,6 +116,7 @@ def learn_languages(
     quotations and wrong labels out. There may be any number of labels. One without such an n-gram, as when its texts
     are all null or without letters, is not learned. Repeated rows count each time, and no rows give no groups.
     """
+    use_small_batches(docs.sparkSession)
     labelled = docs.select(F.col(label_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
     count = partial(_count_ngrams, orders=orders)
     partial_counts = labelled.where("lang IS NOT NULL").mapInArrow(count, "lang string, gram bigint, n bigint")
@@ -162,6 +163,7 @@ def keep_known_languages(
 def _with_verdict(rows: DataFrame, model: LanguageModel, text: Column) -> DataFrame:
     """Add the best ``verdict`` of all groups. Storing the rows between two keeps a task to one group's filters."""
     spark = rows.sparkSession
+    use_small_batches(spark)
     rows = rows.withColumn("verdict", _verdict(spark, model.filters(0), text))
     for group in range(1, model.groups):
         rows = materialize(rows).withColumn("rival", _verdict(spark, model.filters(group), text))
