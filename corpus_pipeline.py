@@ -1,12 +1,15 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, all documents that the stage before it kept, and the dataset's folder. All but the
-last return documents with their columns unchanged. The operators' docstrings say what becomes of nulls, empty and
-very long texts and repeated rows; a stage that gets no rows returns none.
+last return documents with their columns unchanged, extra ones included. Every stage reads texts of any length whole,
+takes rows with null or repeated ids as documents of their own, and returns no rows if it gets none.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from metrogauge.llm.batches import use_small_batches
 from metrogauge.llm.exact_dedup import drop_exact_duplicates
 from metrogauge.llm.language import keep_known_languages, learn_languages
 from metrogauge.llm.mixing import mix_sources
@@ -15,32 +18,52 @@ from metrogauge.llm.queries import TRAINING_MIXTURE, read_table, with_checksums
 from metrogauge.llm.simhash import drop_near_duplicates
 from metrogauge.session import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop texts without letters or in none of them.
 
-    A document needs no label of its own to stay, but without any labels no language is known and nothing stays.
+    Null and empty texts go, and repeated rows share their fate. A document needs no label of its own to stay. If no
+    language can be learned, there is nothing to judge by: all documents stay, with a warning.
     """
-    return keep_known_languages(docs, learn_languages(docs))
+    model = learn_languages(docs)
+    if not model.groups:
+        logger.warning("No labelled text has a letter, so no document is judged by its language.")
+        return docs
+    return keep_known_languages(docs, model)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep one row, that with the smallest id."""
+    """Of texts that differ only in white space, keep one row, that with the smallest id.
+
+    A null text equals an empty one, a null id counts as the largest, and of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep one row, that with the smallest id."""
+    """Of each group of near duplicates, keep one row, that with the smallest id.
+
+    Null and blank texts fall into one group, a null id counts as the largest, and of repeated rows one stays.
+    """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until every source has its share of the words. Repeats keep their id."""
+    """Drop or repeat documents until every source has its share of the words. Repeats keep their id.
+
+    Null is a source like any other, and null and blank texts go, since they have no words to give.
+    """
     return mix_sources(docs, TRAINING_MIXTURE)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row, giving one row per piece. ``copy`` tells the repeats of a document apart."""
+    """Tokenize and pack every row, giving one row per piece. ``copy`` tells the repeats of a document apart.
+
+    A null or empty text is packed as the end id alone, and a long one is cut into as many pieces as it needs.
+    """
     return with_checksums(pack_documents(docs))
 
 
