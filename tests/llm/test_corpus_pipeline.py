@@ -1,9 +1,11 @@
 from collections import Counter
 
 import corpus_pipeline
+from metrogauge.llm.queries import read_table
+from tests.builders import frame
 from tests.llm.corpus import documents, prose
 from tests.llm.test_packing import assert_packs
-from tests.support import rows_of
+from tests.support import given_dataset, rows_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 
@@ -31,6 +33,23 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_packs(corpus_pipeline.packing(spark, docs, str(tmp_path)).collect(), rows_of(docs, "doc_id", "text"))
 
 
+def test_a_realistic_table_with_a_very_long_text_is_packed_whole(spark, tmp_path):
+    docs = read_table(spark, given_dataset("sf0.001"), "documents").drop("n_chars")
+    docs = docs.union(frame(spark, DOCUMENTS, [(-1, prose(1, 300_000), "xx", "a source of its own")]))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    texts, copies = dict(rows_of(docs, "doc_id", "text")), {(piece.doc_id, piece["copy"]) for piece in pieces}
+    assert (-1, 0) in copies
+    assert len(copies) > len(texts)
+    assert_packs(pieces, [(n, texts[n]) for n, _ in copies])
+
+
+def test_an_unlabelled_corpus_is_not_emptied(spark, caplog):
+    docs = documents(spark, [(1, "some text", None, "a"), (2, None, "xx", "a")], DOCUMENTS)
+    assert rows_of(corpus_pipeline.language_id(spark, docs, ""), "doc_id") == [(1,), (2,)]
+    assert "no document is judged" in caplog.text
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     documents(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
