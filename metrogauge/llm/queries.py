@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation as each of its speakers sees it, with the spans to train on."""
+    """Every conversation as each of its speakers sees it, turn by turn, with the spans to train on."""
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 
@@ -75,7 +75,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines and long passages that an earlier one has, and where those were."""
-    return remove_repeated_units(read_table(spark, data_dir, "documents"), passage_words=50)
+    return remove_repeated_units(read_table(spark, data_dir, "documents"), passage_words=50, min_count=2)
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,25 @@
 """The ready-made queries on a realistic dataset, against SQL, brute force and held-out labels."""
 
+import base64
 import hashlib
+import html
+import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from metrogauge.llm import queries
+from metrogauge.llm.warc_reader import read_warc
 from metrogauge.sql_text import load_sql
-from tests.llm.test_packing import plain_ids
+from tests.llm import plain
+from tests.llm.test_chat import dialogues
+from tests.llm.test_mixing import reshared_targets
+from tests.llm.test_packing import grouped, plain_ids
 from tests.llm.test_secrets import scanned_everywhere
 from tests.llm.test_simhash import plain_groups
+from tests.llm.test_token_pairs import plain_scores
 from tests.support import assert_matches_sql, given_dataset, rows_of
 
 
@@ -30,12 +39,44 @@ def test_query_matches_its_sql(spark, data_dir, query):
 
 
 @pytest.mark.parametrize("query", [queries.chat_perspectives, queries.exact_duplicate_groups, queries.source_mixture])
-def test_native_queries_run_no_python(spark, data_dir, capsys, query):
+def test_native_queries_run_no_python(spark, data_dir, capsys, monkeypatch, query):
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def explain_first(rows):
+        rows.explain()
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", explain_first)
     query(spark, data_dir).explain()
     plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan
     assert not [word for word in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop") if word in plan]
 
 
+def test_chat_perspectives(spark, data_dir):
+    turns = queries.read_table(spark, data_dir, "conversations").collect()
+    assert dialogues(queries.chat_perspectives(spark, data_dir)) == plain.perspectives(turns)
+
+
+def test_warc_round_trip_equals_reading_record_by_record(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path / "crawl"))
+    described = rows_of(queries.warc_round_trip(spark, data_dir))
+    pages = {n: page.encode() for n, page in rows_of(queries.read_table(spark, data_dir, "pages"), "page_id", "html")}
+    owners = {page: n for n, page in pages.items()}
+    assert described == [
+        (n, len(page), base64.b32encode(hashlib.sha1(page).digest()).decode())
+        + (("response", None) if owners[page] == n else ("revisit", owners[page]))
+        for n, page in pages.items()
+    ]
+
+    archives = (tmp_path / "crawl").glob("part-*")
+    records = [(path.name, *record) for path in archives for record in plain.warc_records(path.read_bytes())]
+    assert {payload for *_, fields, payload in records if fields["WARC-Type"] == "response"} == set(owners)
+    read = read_warc(spark, str(tmp_path / "crawl")).records.collect()
+    assert {(Path(row.file).name, row.offset): row.payload for row in read} == {r[:2]: r[3] for r in records}
+
+
 def test_secret_scan(spark, data_dir, docs):
     rows = queries.secret_scan(spark, data_dir).collect()
     assert len(rows) == len(docs)
@@ -48,10 +89,16 @@ def test_secret_scan(spark, data_dir, docs):
 
 
 def test_held_out_languages(spark, data_dir, docs):
-    held_out = [row for row in queries.language_predictions(spark, data_dir).collect() if row.held_out]
+    rows = queries.language_predictions(spark, data_dir).collect()
+    held_out = [row for row in rows if row.held_out]
     assert {row.doc_id for row in held_out} == {n for n in docs if zlib.crc32(str(n).encode()) % 4 == 2}
     assert sum(row.lang_pred == docs[row.doc_id].lang for row in held_out) >= 0.98 * len(held_out)
 
+    labelled = [(docs[row.doc_id].text, docs[row.doc_id].lang) for row in rows if not row.held_out]
+    names, scores = zip(*plain.languages(labelled, [docs[row.doc_id].text for row in rows]))
+    assert tuple(row.lang_pred for row in rows) == names
+    assert [row.score for row in rows] == pytest.approx(scores, abs=0.01)
+
 
 def test_every_document_that_repeats_a_long_passage_is_cut(spark, data_dir, docs):
     seen, repeating = set(), set()
@@ -61,22 +108,57 @@ def test_every_document_that_repeats_a_long_passage_is_cut(spark, data_dir, docs
         if passages & seen:
             repeating.add(n)
         seen |= passages
-    cut = {row.doc_id for row in queries.repeated_line_removal(spark, data_dir).collect() if row.removed}
-    assert repeating and repeating <= cut
+    cleaned = sorted(queries.repeated_line_removal(spark, data_dir).collect())
+    assert repeating and repeating <= {row.doc_id for row in cleaned if row.removed}
+    assert [row.text for row in cleaned] == list(plain.without_repeats((docs[n].text for n in sorted(docs)), 50))
 
 
 def test_packed_pieces(spark, data_dir, docs):
     ids = dict(zip(docs, plain_ids(row.text for row in docs.values())))
-    filled = Counter()
-    for piece in queries.packed_pieces(spark, data_dir).collect():
+    filled, pieces = Counter(), queries.packed_pieces(spark, data_dir).collect()
+    for piece in pieces:
         own = ids[piece.doc_id][piece.start : piece.start + piece.length]
         assert piece.ids_crc32 == zlib.crc32(b"".join(n.to_bytes(4, "little") for n in own))
         filled[piece.sequence_id] += piece.length
     assert filled.total() == sum(map(len, ids.values()))
     assert sum(tokens not in (256, 512, 1024) for tokens in filled.values()) <= 1
 
+    sequences = grouped(pieces, lambda piece: piece.sequence_id, "offset")
+    placed = [(own[0].tier, tuple(piece[:3] for piece in own)) for own in sequences]
+    assert sorted(placed) == sorted(plain.packed({n: len(own) for n, own in ids.items()}))
+
 
 def test_near_duplicate_groups(spark, data_dir, docs):
     groups = plain_groups((n, row.text) for n, row in docs.items())
     expected = [(n, f"{value:016x}", first) for n, value, first in groups]
     assert rows_of(queries.near_duplicate_groups(spark, data_dir)) == expected
+
+
+def test_source_mixture(spark, data_dir, docs):
+    sizes = defaultdict(dict)
+    for n, row in docs.items():
+        sizes[row.source][n] = len(row.text.encode().split())
+    totals = {name: sum(sizes[name].values()) for name in sorted(sizes)}
+    targets = reshared_targets(totals, dict(zip(totals, [5, 2, 1] * len(totals))), 1.5, 2)
+    taken = [
+        (n, copies * own[n])
+        for name, own in sizes.items()
+        for n, copies in plain.pivotal_copies(own, targets[name] / totals[name]).items()
+    ]
+    assert rows_of(queries.source_mixture(spark, data_dir), "doc_id", "taken") == sorted(taken)
+
+
+def test_page_texts_are_the_blocks_of_the_article_element(spark, data_dir):
+    expected = []
+    for n, url, page in rows_of(queries.read_table(spark, data_dir, "pages")):
+        parts = re.split("<[^>]*>", re.search("<article>.*</article>", page, re.S)[0])
+        text = "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
+        expected.append((n, url, text, len(text)))
+    assert rows_of(queries.page_texts(spark, data_dir)) == expected
+
+
+def test_tokenizer_agreement(spark, data_dir, docs):
+    scores, _ = plain_scores((n, row.text) for n, row in docs.items())
+    digests = {row[0]: row[4] and hashlib.sha256(row[4].encode()).hexdigest() for row in scores}
+    expected = [(*row[:4], *row[5:8], digests[row[0]], row[8]) for row in scores]
+    assert rows_of(queries.tokenizer_agreement(spark, data_dir)) == sorted(expected)
