@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from metrogauge.llm.batches import portions
+from metrogauge.llm.batches import portions, use_small_batches
 from metrogauge.llm.documents import keyed, text_of
 from metrogauge.llm.text_units import ENDINGS, Unit, delimited_units, is_long, phrase_units
 from metrogauge.operators.skew import hot_keys, oversized, sharded_join, with_shards
@@ -21,6 +21,7 @@ from metrogauge.session import materialize, ship_with_tasks, shuffle_partitions
 ship_with_tasks(__name__)
 
 _BUCKETS_PER_PARTITION = 64
+_SHARDS_PER_PARTITION = 8
 _OCCURRENCE = ("digest", "rank", "key", "start", "end")
 _EARLIEST = "min(struct(rank, key, start))"
 
@@ -59,9 +60,10 @@ def remove_repeated_units(
     that length or more is then caught, even if it shares no whole line with its original, and fewer than half that
     many words remain at either end of it. Apart from whole units, nothing shorter than a phrase is ever cut.
 
-    A null text is empty, and a document that loses everything keeps its row. Of repeated rows, one keeps its text.
-    Other columns are ignored, and an empty table gives no rows.
+    A null text is empty, one of any length is compared and cut whole, and a document that loses everything keeps its
+    row. Of repeated rows, one keeps its text. Other columns are ignored, and an empty table gives no rows.
     """
+    use_small_batches(docs.sparkSession)
     ending = ENDINGS[unit]
     rank = F.struct(F.isnull(rank_col), rank_col) if rank_col else F.lit(0)
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"), rank.alias("rank"))
@@ -105,7 +107,7 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     # Counting buckets of digests shuffles next to nothing, and a digest can only be hot if its bucket is.
     buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(units.sparkSession)
     units = units.withColumn("bucket", F.pmod(F.xxhash64("digest"), buckets))
-    hot = hot_keys(units, ["bucket"], min_rows=1)
+    hot = hot_keys(units, ["bucket"], min_rows=1, grain=_SHARDS_PER_PARTITION)
     if hot is None:
         occurrences = _earliest_by_window(units)
     else:
@@ -126,7 +128,7 @@ def _earliest_by_join(units: DataFrame) -> DataFrame:
     """Add the ``earliest`` occurrence and the count ``n`` to the units that repeat, however often they do."""
     groups = units.groupBy("digest").agg(F.expr(f"{_EARLIEST} AS earliest"), F.expr("count(*) AS n"))
     repeated = materialize(groups.where("n > 1"))
-    hot = oversized(repeated, ["digest"], "n", min_rows=1)
+    hot = oversized(repeated, ["digest"], "n", min_rows=1, grain=_SHARDS_PER_PARTITION)
     return sharded_join(units.select(*_OCCURRENCE), repeated, ["digest"], ["key", "start"], hot)
 
 
