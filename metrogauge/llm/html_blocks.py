@@ -31,9 +31,10 @@ _ENDED_BY = {"li": {"li"}, "tr": {"td", "th", "tr"}} | {
 
 # Words by which sites name the surroundings of an article in classes, ids and ARIA roles.
 _CHROME_NAMES = set(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies search share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog footer masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply respond search share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
 _MARKUP = re.compile(
@@ -106,7 +107,7 @@ class BlockReader:
             tag = tag.lower()
             if is_end:
                 self._end(tag)
-            elif tag in _RAW:
+            elif tag in _RAW and not attributes.endswith("/"):
                 closing = _RAW[tag].search(page, position)
                 position = closing.start() if closing else len(page)
             elif tag in ("br", "hr"):
@@ -124,7 +125,8 @@ class BlockReader:
                 self._end(inner)
         elif attributes.endswith("/") and tag != "a":
             return
-        label = Label(tag) if tag == "a" else self._label(tag, attributes, self._tags["article"] > 0)
+        in_article = self._tags["article"] + self._tags["main"] > 0
+        label = Label(tag) if tag == "a" else self._label(tag, attributes, in_article)
         _, block, depth, is_muted, is_link = self._open[-1]
         if tag in _BLOCKS and depth < _DEEPEST:
             block.children.append(Element(label))

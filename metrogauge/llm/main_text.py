@@ -9,6 +9,7 @@ across all its pages. That decides where the article is, even on a page whose ar
 """
 
 import itertools
+import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial, reduce
 from operator import itemgetter
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from metrogauge.llm.batches import strings
 from metrogauge.llm.documents import text_of
 from metrogauge.llm.html_blocks import PROSE, BlockReader, Cue, Element, Text
-from metrogauge.llm.wrappers import GROUP, TEXT, Term, expression_of, from_bytes, generalize, pruned, to_bytes
+from metrogauge.llm.wrappers import GROUP, TEXT, Term, expression_of, from_bytes, generalize, outline, pruned, to_bytes
 from metrogauge.operators.skew import lookup_join
 from metrogauge.session import materialize, ship_with_tasks
 
@@ -36,8 +37,10 @@ _NESTED_SHARE = 0.5
 _CUE_WEIGHTS = {Cue.NONE: 1.0, Cue.CONTENT: 4.0, Cue.DOUBTFUL: 0.05}
 # Below an element that is named like a sidebar or a form, this many characters are not yet an article.
 _DOUBTFUL_CHARS = 200
-# A text belongs to the template once it was the same this often. The page at hand counts twice.
-_TEMPLATE_SIGHTINGS = 4
+# A page is seen when its wrapper is inferred and again when it is extracted.
+_OWN_SIGHTINGS = 2
+# A text belongs to the template once two other pages have it in the same place.
+_TEMPLATE_SIGHTINGS = _OWN_SIGHTINGS + 2
 _BOXES = {"div", "ol", "section", "table", "ul"}
 
 
@@ -112,9 +115,9 @@ def _page_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = BlockReader()
         for host, markup in zip(strings(batch["host"]), strings(batch["html"])):
             page = expression_of(reader.read(markup))
-            outline = [f"{' '.join(term.label)} {len(term.body)} {term.repeated}" for term in page.walk()]
-            key = host, xxhash.xxh3_64_intdigest("\n".join(outline).encode()) >> 1
-            buffered += 0 if key in shapes else len(outline)
+            tokens = [f"{' '.join(term.label)} {len(term.body)} {term.repeated}" for term in page.walk()]
+            key = host, xxhash.xxh3_64_intdigest("\n".join(tokens).encode()) >> 1
+            buffered += 0 if key in shapes else len(tokens)
             shapes[key] = generalize(shapes[key], page) if key in shapes else page
             if buffered > _BUFFERED_TERMS:
                 yield from _batches(shapes.items())
@@ -143,28 +146,31 @@ def _main_text(root: Element, wrapper: Term | None) -> str:
     page = expression_of(root, capture=True)
     matched = generalize(wrapper, page) if wrapper else page
     candidates: list[tuple[float, tuple[Term, ...]]] = []
-    _weigh((matched,), 1.0, candidates)
+    _weigh((matched,), candidates)
     if not candidates:
         return ""
     _, path = max(candidates, key=itemgetter(0))
     return "\n".join(block.text for block in sorted(set(_article_texts(path))))
 
 
-def _weigh(path: tuple[Term, ...], weight: float, candidates: list) -> tuple[float, bool]:
+def _weigh(path: tuple[Term, ...], candidates: list) -> tuple[float, bool]:
     """Score the elements below the end of ``path``. Returns its distinct text, and whether the page has any of it."""
     term = path[-1]
     if term.label == TEXT:
-        return (term.chars - term.link_chars) / (1 if term.constant is None else term.seen), bool(term.captures)
+        distinct_share = 1 if term.constant is None else min(_OWN_SIGHTINGS / term.seen, 1)
+        return (term.chars - term.link_chars) * distinct_share, bool(term.captures)
     mass, is_filled = 0.0, False
     for inner in term.body:
         if inner.label.cue != Cue.CHROME:
-            own_mass, has_text = _weigh((*path, inner), weight * _CUE_WEIGHTS[inner.label.cue], candidates)
+            own_mass, has_text = _weigh((*path, inner), candidates)
             if inner.label.cue != Cue.DOUBTFUL:
                 mass += own_mass * (1 if _is_prose(inner) else _NESTED_SHARE)
                 is_filled |= has_text
-    score = (mass / term.seen - _DOUBTFUL_CHARS * (weight < 1)) * weight
-    if is_filled and score > 0 and not _is_prose(term):
-        candidates.append((score, path))
+    if is_filled and not _is_prose(term):
+        weight = math.prod(_CUE_WEIGHTS[cue] for cue in {outer.label.cue for outer in path})
+        score = (mass / term.seen - _DOUBTFUL_CHARS * (weight < 1)) * weight
+        if score > 0 or weight > 1:
+            candidates.append((score, path))
     return mass, is_filled
 
 
@@ -187,6 +193,8 @@ def _article_texts(path: tuple[Term, ...]) -> Iterator[Text]:
         parts += filter(_is_prose, itertools.takewhile(lambda term: term is not best, siblings))
         if best.label.name or best.label.tag == "section":
             parts += [term for term in siblings if term.label == best.label]
+        elif len(ancestors) > 1:
+            parts += [term for term in siblings if outline(term) == outline(best)]
         parts += _headlines(path[0])
     changes = _varies(parts[0])
 

@@ -85,6 +85,12 @@ def generalize(first: Term, second: Term) -> Term:
     )
 
 
+def outline(term: Term) -> Hashable:
+    """What two terms must share to be of one kind. Elements without a name are known by what they contain."""
+    is_anonymous = not term.label.name and term.label.tag not in PROSE and term.label != GROUP
+    return term.label, frozenset(_labels(term.body) if is_anonymous else ())
+
+
 def pruned(wrapper: Term, most_terms: int) -> Term:
     """The wrapper without its rarest terms, if it has too many."""
     counts = sorted((term.seen for term in wrapper.walk()), reverse=True)
@@ -113,12 +119,6 @@ def _labels(terms: Sequence[Term]) -> list[Label]:
     return [term.label for term in terms]
 
 
-def _outline(term: Term) -> Hashable:
-    """What two terms must share to be of one kind. Elements without a name are known by what they contain."""
-    is_anonymous = not term.label.name and term.label.tag not in PROSE and term.label != GROUP
-    return term.label, frozenset(_labels(term.body) if is_anonymous else ())
-
-
 def _aligned(left: Sequence[Term], right: Sequence[Term]) -> tuple[Term, ...]:
     if _labels(left) == _labels(right):
         return tuple(map(generalize, left, right))
@@ -126,7 +126,7 @@ def _aligned(left: Sequence[Term], right: Sequence[Term]) -> tuple[Term, ...]:
     while True:
         for unit in units:
             left, right = _in_rounds(left, unit), _in_rounds(right, unit)
-        terms = _with_repeats(_paired(left, right, (_outline, attrgetter("label"))))
+        terms = _with_repeats(_paired(left, right, (outline, attrgetter("label"))))
         if not (square := _square(terms)):
             return _shortened(terms)
         units = [square]
@@ -147,7 +147,7 @@ def _with_repeats(terms: Sequence[Term]) -> list[Term]:
     """Fold each mismatched term into its neighbours of the same kind."""
     folded: list[Term] = []
     for term in terms:
-        while folded and _outline(folded[-1]) == _outline(term):
+        while folded and outline(folded[-1]) == outline(term):
             if not any(each.optional or each.repeated for each in (folded[-1], term)):
                 break
             before = folded.pop()
@@ -158,7 +158,7 @@ def _with_repeats(terms: Sequence[Term]) -> list[Term]:
 
 def _square(terms: Sequence[Term]) -> list[Label] | None:
     """The labels of several mismatched terms in a row that repeat those just before or after them."""
-    outlines = [_outline(term) for term in terms]
+    outlines = [outline(term) for term in terms]
     for size in range(2, _LONGEST_GROUP + 1):
         for middle in range(size, len(terms) - size + 1):
             halves = slice(middle - size, middle), slice(middle, middle + size)
@@ -187,14 +187,14 @@ def _shortened(terms: Sequence[Term]) -> tuple[Term, ...]:
     """In a long list, turn the stretch with repeats into ``(a?b?c?)+``, which matches its kinds in any order."""
     if len(terms) <= _MOST_SIBLINGS:
         return tuple(terms)
-    uses = Counter(map(_outline, terms))
-    repeats = [number for number, term in enumerate(terms) if uses[_outline(term)] > 1]
+    uses = Counter(map(outline, terms))
+    repeats = [number for number, term in enumerate(terms) if uses[outline(term)] > 1]
     if not repeats:
         return tuple(terms)
     start, end, kinds = repeats[0], repeats[-1] + 1, {}
     for term in terms[start:end]:
         for member in _members(term):
-            kinds.setdefault(_outline(member), []).append(member)
+            kinds.setdefault(outline(member), []).append(member)
     members = [_generalize_all(own) for own in kinds.values()]
     if len(members) == 1:
         loop = members[0]._replace(repeated=True, optional=any(term.optional for term in (*terms[start:end], *members)))

@@ -142,6 +142,19 @@ def test_a_wrapper_stays_small_without_losing_any_page(spark):
     assert rows_of(extract_main_text(pages, wrappers), "page_id", "text") == list(enumerate(names))
 
 
+def test_pages_that_stand_alone_keep_their_whole_article(spark):
+    reply, body = f"<article>{paragraphs([prose(1, 200)])}</article>", prose(2, 60)
+    cases = {
+        "<main><header><h1>Title</h1></header><p>Text</main>": "Title\nText",
+        "<script src=x /><div id=story><div>Short.</div><div>Rather longer.</div></div>": "Short.\nRather longer.",
+        "<p><a href=/>Home</a><article><p><a href=/x>Only a link</a></article>": "Only a link",
+        f"<main><article><p>{body}<div class=comment-list>{reply * 2}</div></article></main>": body,
+        f"<div class=has-sidebar><div class=text><p>{body}</div><div class=sidebar>{reply}</div></div>": body,
+    }
+    pages = documents(spark, [(n, f"//site{n}.example", page) for n, page in enumerate(cases)], PAGES)
+    assert rows_of(extract_main_text(pages), "page_id", "text") == list(enumerate(cases.values()))
+
+
 def test_odd_pages(spark):
     many = [f"block {n}" for n in range(30_000)]
     cases = [
