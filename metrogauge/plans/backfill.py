@@ -8,7 +8,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.functions.columns import is_among
 from metrogauge.operators.keyed import without_keys
 from metrogauge.operators.skew import keep_keys
 from metrogauge.plans.lake import import_wage_rows, lake_rows_of
@@ -48,13 +47,14 @@ def land_rows(warehouse: Warehouse, wage_rows: DataFrame, permit_rows: DataFrame
 
 
 def _add_new(rows: DataFrame, table: Table, stale: StaleYears, file_key: list[str], code: str) -> int:
-    stored = table.read()
-    rows = rows.select(*[name for name in rows.columns if name in stored.columns]).distinct()
-    if not table.is_empty():
+    rows = rows.select(*[name for name in table.snapshot().schema.names if name in rows.columns]).distinct()
+    is_first = table.is_empty()
+    if not is_first:
         # Only the stored rows of the delivered files are shuffled, and only the folders of their years are read.
         files = materialize(rows.select(*file_key).distinct())
         years = [year for (year,) in files.select("year").distinct().collect()]
-        known = keep_keys(stored.where(is_among("year", years)), files, ["row_no"])
+        known = keep_keys(table.read(year=years), files, ["row_no"])
         rows = materialize(without_keys(rows, known, [*file_key, "row_no"]))
     stale.mark(rows.withColumn("code", F.col(code)))
-    return table.append(rows).count()
+    table.append(rows)
+    return (table.read() if is_first else rows).count()

@@ -7,16 +7,17 @@ the figure.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metrogauge.functions.arithmetic import percent_change
 from metrogauge.functions.columns import columns
 from metrogauge.functions.periods import QUARTER_OF_MONTH
 from metrogauge.functions.windows import BY_YEAR
-from metrogauge.metrics.marts import pressure_from_totals, with_gap
+from metrogauge.metrics.marts import pressure_from_totals, with_gap, with_pressure
 from metrogauge.operators.checks import require_columns
-from metrogauge.operators.keyed import last_per_key
+from metrogauge.operators.keyed import last_per_key, without_keys
 from metrogauge.operators.panel import METRO_MONTH, METRO_YEAR
 from metrogauge.operators.skew import salted_join
 from metrogauge.plans.warehouse import Warehouse
-from metrogauge.session import materialize
+from metrogauge.session import concurrently, materialize
 from metrogauge.sources.table import Table
 
 PUBLISHED_KEY = ["code", "year", "quarter", "month"]
@@ -148,6 +149,23 @@ def correct_gaps(mart: Table, monthly_permits: DataFrame, staged: DataFrame) ->
     )
 
 
+def revise_store(store: Table, revised: DataFrame) -> DataFrame:
+    """Put new annual ``total_permits`` into the permit store, and return the rows that were replaced.
+
+    Those are the ``revised`` years and the ones whose growth compares with them. Each keeps its ``compared_year``.
+    """
+    rows = (
+        store.read()
+        .join(revised.select("code").distinct(), "code", "left_semi")
+        .join(revised.selectExpr(*METRO_YEAR, "total_permits AS new_total"), METRO_YEAR, "left")
+        .withColumn("total_permits", F.coalesce("new_total", "total_permits"))
+    )
+    earlier = rows.selectExpr("code", "year AS compared_year", "total_permits AS earlier", "new_total AS new_earlier")
+    paired = rows.join(earlier, ["code", "compared_year"], "left")
+    touched = paired.where("coalesce(new_total, new_earlier) IS NOT NULL")
+    return store.replace_keys(touched.withColumn("change_permit", percent_change("total_permits", "earlier")))
+
+
 def correct_warehouse(warehouse: Warehouse, staged: DataFrame) -> None:
     """Correct the published months, and bring the annual store and both marts in line with them.
 
@@ -163,8 +181,18 @@ def correct_warehouse(warehouse: Warehouse, staged: DataFrame) -> None:
     replaced = months.where("batch_no IS NOT NULL").selectExpr("*", f"{QUARTER_OF_MONTH} AS quarter")
     warehouse.permit_corrections.replace_keys(replaced)
     warehouse.permits_metrics.replace_keys(replaced)
-    warehouse.annual_permits.replace_keys(revise_mart(warehouse.annual_metrics, totals))
-    revise_gaps(warehouse.cumulative_metrics, totals)
+
+    def revise_pressure(mart: Table) -> None:
+        stored = revise_store(warehouse.annual_permits, totals).select(*METRO_YEAR, "total_permits", "change_permit")
+        mart.replace_keys(with_pressure(mart.read().drop("total_permits", "change_permit").join(stored, METRO_YEAR)))
+        if not (published_only := without_keys(totals, stored, METRO_YEAR)).isEmpty():
+            revise_mart(mart, published_only)
+
+    concurrently(
+        warehouse.spark,
+        lambda: revise_pressure(warehouse.annual_metrics),
+        lambda: revise_gaps(warehouse.cumulative_metrics, totals),
+    )
 
 
 def with_corrections(permit_rows: DataFrame, recorded: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def missing_downloads(warehouse: Warehouse, study: Study, raw: RawFiles) -> Data
 
     A wage folder is asked only for the study's files that the lake lacks, however many others it holds.
     """
-    loaded = warehouse.wage_lake.read().where(is_among("year", study.years)).withColumnRenamed("cbsa_code", "code")
+    loaded = warehouse.wage_lake.read(year=study.years).withColumnRenamed("cbsa_code", "code")
     wanted = wanted_wage_files(metro_years(study.metros, study.years), study.quarters)
     needed = materialize(without_keys(wanted, loaded, ["code", "year", "quarter"]))
     wages = without_keys(needed, raw.landed_wage_files(needed), ["file_name"])

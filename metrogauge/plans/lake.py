@@ -7,7 +7,6 @@ are also entered in ``seen_wage_files``, after which they cost a load one row in
 import logging
 import math
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,32 +102,35 @@ def load_files(
         pending = _not_in_lake(warehouse, manifest)
         pending = materialize(pending.unionByName(files_of_study(manifest, within)).distinct() if force else pending)
 
-    def store_rows(rows: DataFrame) -> None:
-        StaleYears.of_wages(warehouse).mark(rows.withColumnRenamed("cbsa_code", "code"))
-        write = lake.replace_keys if force else lake.append
-        write(*with_typed_columns(rows, lake.snapshot().schema))
-
-    def store_problems(problems: DataFrame) -> LakeLoad:
-        failures = warehouse.wage_problems.replace_keys(misnamed.union(problems), also_remove=pending)
-        status = "CASE WHEN problem IS NOT NULL THEN 'failed' WHEN tried THEN 'written' ELSE 'skipped' END AS status"
-        outcomes = (
-            manifest.join(pending.selectExpr("file_name", "true AS tried"), "file_name", "left")
-            .join(failures, "file_name", "left")
-            .selectExpr(*manifest.columns, status)
-        )
-        failed = report(failures.where("problem <> 'bad_name'"), "wage files that cannot be loaded")
-        due = pending.count()
-        return LakeLoad(outcomes, due - failed, manifest.count() - due, failed)
-
     with Folder.temporary(warehouse.spark, "wage-load") as staging:
         chosen = keep_keys(files, pending.select("file_name"), ["file_name"])
         read = wage_files.read_wage_files(chosen, f"{staging.path}/rows")
-        _, load = concurrently(warehouse.spark, partial(store_rows, read.rows), partial(store_problems, read.problems))
+        # Verdicts and marks come before the rows, because a file that is in the lake is not looked at again.
+        (rows, fields), failures, _, due, listed = concurrently(
+            warehouse.spark,
+            lambda: with_typed_columns(read.rows, lake.snapshot().schema),
+            lambda: warehouse.wage_problems.replace_keys(misnamed.union(read.problems), also_remove=pending),
+            lambda: StaleYears.of_wages(warehouse).mark(read.rows.withColumnRenamed("cbsa_code", "code")),
+            pending.count,
+            manifest.count,
+        )
+        write = lake.replace_keys if force else lake.append
+        write(rows, fields)
+
+    failed = report(failures.where("problem <> 'bad_name'"), "wage files that cannot be loaded")
+    status = "CASE WHEN problem IS NOT NULL THEN 'failed' WHEN tried THEN 'written' ELSE 'skipped' END AS status"
+    outcomes = (
+        manifest.join(pending.selectExpr("file_name", "true AS tried"), "file_name", "left")
+        .join(failures, "file_name", "left")
+        .selectExpr(*manifest.columns, status)
+    )
     if is_listing(files):
-        handled = manifest.select("file_name").union(misnamed.select("file_name"))
-        warehouse.seen_wage_files.replace_keys(_unseen(warehouse, files).join(handled, "file_name", "left_semi"))
-    logger.info("Wage files written: %d, skipped: %d, failed: %d.", load.written, load.skipped, load.failed)
-    return load
+        # This comes last, so a file counts as seen only once both its rows and its verdict are stored.
+        handled = outcomes.selectExpr("file_name", "status <> 'failed' AS in_lake")
+        handled = handled.union(misnamed.selectExpr("file_name", "false"))
+        warehouse.seen_wage_files.replace_keys(_unseen(warehouse, files).join(handled, "file_name"))
+    logger.info("Wage files written: %d, skipped: %d, failed: %d.", due - failed, listed - due, failed)
+    return LakeLoad(outcomes, due - failed, listed - due, failed)
 
 
 def files_of_study(manifest: DataFrame, study: Study) -> DataFrame:
@@ -138,17 +140,16 @@ def files_of_study(manifest: DataFrame, study: Study) -> DataFrame:
 
 
 def _unseen(warehouse: Warehouse, listing: DataFrame) -> DataFrame:
-    seen = warehouse.seen_wage_files.read()
-    return without_keys(listing, seen, seen.columns)
+    return without_keys(listing, warehouse.seen_wage_files.read(), ["file_name", "file_bytes", "modified"])
 
 
 def _not_in_lake(warehouse: Warehouse, manifest: DataFrame) -> DataFrame:
     """The ``manifest`` rows without a partition. The lake is asked only for the quarters of files that are in doubt."""
-    accepted = without_keys(warehouse.seen_wage_files.read(), warehouse.wage_problems.read(), ["file_name"])
-    in_doubt = without_keys(manifest, accepted, ["file_name"])
+    in_doubt = without_keys(manifest, warehouse.seen_wage_files.read().where("in_lake"), ["file_name"])
     # Four-digit years keep this list short.
-    quarters = [serial for (serial,) in in_doubt.selectExpr(QUARTER_SERIAL).distinct().collect()]
-    return without_keys(in_doubt, warehouse.wage_lake.read().where(is_among(QUARTER_SERIAL, quarters)), FILE_KEY)
+    periods = in_doubt.selectExpr("year", QUARTER_SERIAL).distinct().collect()
+    stored = warehouse.wage_lake.read(year=[year for year, _ in periods])
+    return without_keys(in_doubt, stored.where(is_among(QUARTER_SERIAL, [serial for _, serial in periods])), FILE_KEY)
 
 
 def partition_summary(lake_rows: DataFrame) -> DataFrame:

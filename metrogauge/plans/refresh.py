@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.functions.columns import bigint_array, is_among
+from metrogauge.functions.windows import BY_YEAR
 from metrogauge.metrics import permits, wages
 from metrogauge.metrics.study import Series, Study
 from metrogauge.operators.keyed import replace_rows, without_keys
@@ -52,7 +53,12 @@ class Measure:
         return keep_keys(totals, study.metros.selectExpr(f"code AS {self.code_column}"), ["year", "row_no"])
 
     def as_stored(self, annual: DataFrame, study: Study) -> DataFrame:
-        return annual.withColumns(self.record(study))
+        """Whole series of metros as rows of the store."""
+        return annual.withColumns({**self.record(study), **_compared_year()})
+
+
+def _compared_year() -> dict[str, Column]:
+    return {"compared_year": F.expr(f"lag(year) {BY_YEAR}")}
 
 
 WAGES = Measure(
@@ -109,7 +115,7 @@ def due_years(measure: Measure, study: Study, stored: DataFrame, marks: DataFram
     """Each ``code`` and ``year`` of the study that cannot be reused, with the first ``cause`` that applies.
 
     It is ``missing``; ``marks`` say that its ``own`` rows changed; it records other ``quarters`` or another
-    ``price_factor``; or its growth no longer fits the ``previous`` year, by the marks or by the stored totals.
+    ``price_factor``; or its growth no longer fits the ``previous`` year, by the marks or by what is stored.
     """
     marks = no_rows(stored.sparkSession, STALE_YEARS) if marks is None else marks
     known = stored.where(is_among("year", study.years)).withColumnRenamed(measure.growth_column, "stored_growth")
@@ -121,7 +127,9 @@ def due_years(measure: Measure, study: Study, stored: DataFrame, marks: DataFram
     cause = F.when(F.isnull("is_stored"), "missing").when(F.col("cause") == "own", "own")
     for name, setting in measure.record(study).items():
         cause = cause.when(~F.col(name).eqNullSafe(setting), name)
-    misfit = f"year > {min(study.years, default=0):d} AND NOT stored_growth <=> {measure.growth_column}"
+    fits = f"compared_year <=> lag(year) {BY_YEAR} AND stored_growth <=> {measure.growth_column}"
+    # The study's first year keeps whatever growth it has from a longer study.
+    misfit = f"year > {min(study.years, default=0):d} AND NOT ({fits})"
     cause = cause.when(F.expr(f"cause = 'previous' OR {misfit}"), "previous")
     return measure.with_growth(rows).select(*METRO_YEAR, cause.alias("cause")).where("cause IS NOT NULL")
 
@@ -163,13 +171,15 @@ def refresh(
     if parts:
         renewed = reduce(DataFrame.unionByName, (measure.as_stored(part, study) for part in parts))
         if before_storing:
-            old, new = (rows.select(*stored.drop("area", measure.growth_column).columns) for rows in (stored, renewed))
+            old = stored.drop("area", measure.growth_column, "compared_year")
+            new = renewed.select(*old.columns)
             before_storing(detail, old.join(new, METRO_YEAR, "left_semi").subtract(new))
         if recompute_growth:
-            renewed = measure.with_growth(replace_rows(stored.join(due, "code", "left_semi"), renewed, METRO_YEAR))
+            history = replace_rows(stored.join(due, "code", "left_semi"), renewed, METRO_YEAR)
+            renewed = measure.with_growth(history).withColumns(_compared_year())
         store.upsert(renewed)
         logger.info("Rebuilt %d and restated %d metros in %s.", to_rebuild, to_restate, store.path)
-    annual = requested_slice(store.read(), study).drop(*measure.record(study))
+    annual = requested_slice(store.read(), study).drop("compared_year", *measure.record(study))
     return Refresh(annual, detail, missing_keys(study, stored), rebuilt.metros)
 
 

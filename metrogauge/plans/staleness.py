@@ -3,7 +3,7 @@
 A year's figures depend on more than its own rows. So a change marks three kinds of years, each with its ``cause``:
 
 - ``own``: the changed year itself, which has to be built again from its sources;
-- ``previous``: the metro's next stored year, whose growth and pressure compare with the changed one;
+- ``previous``: every year whose growth and pressure compare with the changed one, usually just the next;
 - ``base``: every year whose published gap is indexed to the changed one.
 
 A run clears only the marks of what it has published, so those of other years outlast any narrower run.
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.functions.columns import is_among
-from metrogauge.functions.windows import BY_YEAR
 from metrogauge.metrics.study import Study
 from metrogauge.operators.panel import METRO_YEAR
 from metrogauge.plans.warehouse import Warehouse
@@ -28,16 +27,15 @@ CAUSES = ["own", "previous", "base"]
 
 def dependent_years(changed: DataFrame, stored: DataFrame, gaps: DataFrame) -> DataFrame:
     """Each ``code`` and ``year`` that depends on one in ``changed``, once for every ``cause``."""
-    years = (
-        stored.select(*METRO_YEAR)
-        .join(changed.select("code"), "code", "left_semi")
-        .join(changed.withColumn("is_changed", F.lit(True)), METRO_YEAR, "left")
-        .selectExpr("*", f"lag(is_changed) {BY_YEAR} AS follows_change")
-    )
-    causes = "explode(array_compact(array(IF(is_changed, 'own', NULL), IF(follows_change, 'previous', NULL)))) AS cause"
-    rebased = gaps.join(changed.withColumnRenamed("year", "base_year"), ["code", "base_year"], "left_semi")
-    later_gaps = rebased.where("year > base_year").selectExpr(*METRO_YEAR, "'base'")
-    return years.selectExpr(*METRO_YEAR, causes).union(later_gaps)
+
+    def referring(rows: DataFrame, reference: str, cause: str) -> DataFrame:
+        references = rows.selectExpr(*METRO_YEAR, f"'{cause}' AS cause", f"{reference} AS referred")
+        return references.where("referred < year OR cause = 'own'")
+
+    references = referring(stored, "year", "own").union(referring(stored, "compared_year", "previous"))
+    references = references.union(referring(gaps, "base_year", "base"))
+    referred = changed.withColumnRenamed("year", "referred")
+    return references.join(referred, ["code", "referred"], "left_semi").select(*METRO_YEAR, "cause")
 
 
 def first_causes(marks: DataFrame) -> DataFrame:

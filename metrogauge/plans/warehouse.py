@@ -22,7 +22,7 @@ _FILE_KEY = "cbsa_code bigint, year bigint, quarter bigint"
 DIM_METRO = "line_no bigint, code bigint, area string, title string"
 WAGE_MANIFEST = f"file_name string, area_id string, {_FILE_KEY}"
 WAGE_LAKE = f"{_FILE_KEY}, row_no bigint, " + ", ".join(f"{name} {kind}" for name, kind in TYPED_COLUMNS.items())
-SEEN_WAGE_FILES = "file_name string, file_bytes bigint, modified bigint"
+SEEN_WAGE_FILES = "file_name string, file_bytes bigint, modified bigint, in_lake boolean"
 WAGE_PROBLEMS = "file_name string, problem string"
 PERMIT_CACHE = """
     year bigint, month bigint, source string, file_path string, row_no bigint, csa bigint, cbsa bigint,
@@ -30,8 +30,8 @@ PERMIT_CACHE = """
     units_5_plus bigint, structures_5_plus bigint, coverage_pct double"""
 PERMIT_PROBLEMS = "file_path string, line_no bigint, problem string"
 ANNUAL_WAGES = f"{_METRO_YEAR}, total_wages bigint, real_total_wages double, change_real_wage double"
-WAGE_STORE = f"{ANNUAL_WAGES}, quarters array<bigint>, price_factor double"
-ANNUAL_PERMITS = f"{_METRO_YEAR}, total_permits double, change_permit double"
+WAGE_STORE = f"{ANNUAL_WAGES}, compared_year bigint, quarters array<bigint>, price_factor double"
+PERMIT_STORE = f"{_METRO_YEAR}, total_permits double, change_permit double, compared_year bigint"
 ANNUAL_METRICS = f"""
     {ANNUAL_WAGES}, total_permits double, change_permit double, wage_index double, permit_index double,
     zoning_pressure double"""
@@ -81,9 +81,10 @@ class Warehouse:
         self.permit_cache = self._table("permit_cache", PERMIT_CACHE, ["year", "month"], ["year"], ["cbsa", "row_no"])
         self.permit_problems = self._table("permit_problems", PERMIT_PROBLEMS, ["file_path"])
 
-        # Derived stores, which spare later runs the sources. A wage year records the quarters and prices behind it.
+        # Derived stores, which spare later runs the sources. Each year records which one its growth compares with, and
+        # a wage year also the quarters and prices behind it.
         self.annual_wages = self._yearly("annual_wages", WAGE_STORE)
-        self.annual_permits = self._yearly("annual_permits", ANNUAL_PERMITS)
+        self.annual_permits = self._yearly("annual_permits", PERMIT_STORE)
 
         # The years that a change has outdated, and the corrections that outlast a rebuild.
         self.stale_wages = self._table("stale_wages", STALE_YEARS, [*METRO_YEAR, "cause"])

@@ -12,7 +12,7 @@ change keeps its rows. Nothing is ever deleted. A table has one writer at a time
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -99,9 +99,16 @@ class Table:
         """Whether the table has no rows. This runs no job."""
         return not self.snapshot().folders
 
-    def read(self) -> DataFrame:
-        """The current rows, or no rows with the right columns if the table is absent."""
-        return self._scan(self.snapshot())
+    def read(self, **partitions: Iterable[int]) -> DataFrame:
+        """The current rows, or no rows with the right columns if the table is absent.
+
+        Unlike a filter, ``read(year=[2014])`` keeps Spark from even listing the folders of other years.
+        """
+        current = self.snapshot()
+        for name, values in partitions.items():
+            wanted = {f"{name}={value}" for value in values}
+            current = replace(current, folders=[folder for folder in current.folders if wanted & {*folder.split("/")}])
+        return self._scan(current)
 
     def create_if_absent(self) -> None:
         if (current := self.snapshot()).version == 0:
@@ -111,12 +118,12 @@ class Table:
         emptied = replace(self.snapshot(), folders=[])
         self._commit(emptied, self._write(emptied, self._typed(emptied, rows)))
 
-    def append(self, rows: DataFrame, new_fields: Sequence[StructField] = (), rebalance: bool = True) -> DataFrame:
-        """Add rows and return them as stored. Turn ``rebalance`` off if they come from ``in_ranges``."""
+    def append(self, rows: DataFrame, new_fields: Sequence[StructField] = (), rebalance: bool = True) -> Snapshot:
+        """Add rows and return their part of the table. Turn ``rebalance`` off if they come from ``in_ranges``."""
         current = self.snapshot().with_fields(new_fields)
         if written := self._write(current, self._typed(current, rows), rebalance):
             self._commit(current, written)
-        return self._scan(replace(current, folders=written))
+        return replace(current, folders=written)
 
     def in_ranges(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their ``bucket``, shuffled into even ranges of the order in which they are stored."""
@@ -129,7 +136,7 @@ class Table:
         """Remove the stored rows of every key in ``rows`` or ``also_remove``, then add all ``rows`` and return them."""
         current = self.snapshot().with_fields(new_fields)
         if not current.folders:
-            return self.append(rows, new_fields)
+            return self._scan(self.append(rows, new_fields))
         added = materialize(self._typed(current, rows))
         unwanted = added.select(*self.keys)
         if also_remove is not None:

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from metrogauge import RawFiles, Study, load_lake
@@ -18,7 +19,7 @@ from metrogauge.sources.table import Table
 from metrogauge.sources.wage_columns import column_catalogue, with_widest_types
 from metrogauge.sources.wage_files import read_wage_files
 from tests.builders import metros, table, wage_csv, wage_files, wage_row, write_files
-from tests.support import rows_of
+from tests.support import crash_at, rows_of
 
 
 @pytest.fixture
@@ -41,7 +42,11 @@ def reads(tmp_path, monkeypatch):
     return taken
 
 
-def test_tasks_share_a_listing_by_prefix_and_miss_no_file(spark, tmp_path):
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_tasks_share_a_listing_by_prefix_and_miss_no_file(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        store = fs.SubTreeFileSystem("/", fs.LocalFileSystem())
+        monkeypatch.setattr(landing, "file_system", lambda path: (store, path.removeprefix("file:/")))
     sizes = {f"C{area}_2020_{quarter}.csv": quarter - 1 for area in range(1000, 1400, 7) for quarter in (1, 2)}
     others = {"é %41+.csv": "x", ".hidden.csv": "", "_SUCCESS": "", "v1/a.csv": "", "_temporary/b.csv": ""}
     folder = write_files(tmp_path / "a %20 folder", {name: "x" * size for name, size in sizes.items()} | others)
@@ -125,6 +130,18 @@ def test_discovery_takes_only_new_and_changed_files(warehouse, tmp_path, reads):
     assert rows_of(warehouse.wage_problems.read()) == [("x", "bad_name")]
 
 
+@pytest.mark.parametrize("victim", ["wage_lake", "wage_problems"])
+def test_a_mended_file_is_loaded_even_if_its_first_load_stops(warehouse, tmp_path, victim):
+    folder = write_files(tmp_path / "wages", {"C1001_2020_1.csv": "<html>"})
+    lake.load_new_files(warehouse, folder)
+    write_files(tmp_path / "wages", {"C1001_2020_1.csv": wage_csv(7)})
+    with crash_at(warehouse.tables[victim]), pytest.raises(InterruptedError):
+        lake.load_new_files(warehouse, folder)
+    lake.load_new_files(warehouse, folder)
+    assert rows_of(warehouse.wage_lake.read(), "total_qtrly_wages") == [(7,)]
+    assert warehouse.wage_problems.is_empty()
+
+
 def test_every_header_is_a_typed_column_that_a_later_load_can_widen(spark, warehouse, capsys):
     def load(name, header, *lines):
         text = "\n".join([f"agglvl_code,total_qtrly_wages,{header}", *(f"40,n/a,{line}" for line in lines)])

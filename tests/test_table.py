@@ -81,6 +81,11 @@ def test_replacing_leaves_untouched_partitions_and_earlier_reads_alone(spark, st
     assert rows_of(before) == STORED
 
 
+def test_reading_some_partitions_lists_no_others(stored):
+    assert [Path(path).parents[1].name for path in stored.read(year=[2016, 2017]).inputFiles()] == ["year=2016"]
+    assert rows_of(stored.read(year=[])) == []
+
+
 def test_keys_can_be_removed_without_replacement(spark, stored):
     stored.replace_keys(frame(spark, SCHEMA, []), also_remove=frame(spark, SCHEMA, STORED[1:]))
     assert rows_of(stored.read()) == STORED[:1]
