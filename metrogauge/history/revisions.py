@@ -14,7 +14,8 @@ def wage_revisions(loaded_rows: DataFrame, files: DataFrame) -> DataFrame:
     Only the files of those quarters are parsed, and only their loaded rows are shuffled.
     """
     repeats = wage_manifest(files).join(loaded_rows.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")
-    new_rows = read_wage_files(keep_keys(files, materialize(repeats.select("file_name")), ["file_name"])).rows
+    revising = keep_keys(files, materialize(repeats.select("file_name")), ["file_name"])
+    new_rows = read_wage_files(revising, keep_others=False).rows
     used = [*FILE_KEY, *SERIES_KEY, "row_no", "total_qtrly_wages AS wages"]
     new = new_rows.selectExpr(*used, "true AS is_new")
     old = keep_keys(loaded_rows, new.select(*FILE_KEY).distinct(), ["row_no"]).selectExpr(*used, "false AS is_new")

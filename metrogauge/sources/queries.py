@@ -16,9 +16,9 @@ def manifest_sample(spark: SparkSession, data_dir: str, year: int = 2019, size:
 
 def wage_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed wage CSVs as one typed table. Files that give no rows are logged."""
-    read = wage_files.read_wage_files(Dataset(spark, data_dir)["wage_files"])
+    read = wage_files.read_wage_files(Dataset(spark, data_dir)["wage_files"], keep_others=False)
     report(read.problems, "wage files that cannot be read")
-    return read.rows.drop("other_columns")
+    return read.rows
 
 
 def permit_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

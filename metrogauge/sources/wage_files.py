@@ -65,21 +65,23 @@ def wage_manifest(files: DataFrame) -> DataFrame:
     return _with_file_key(files.where(is_wage_file())).select("file_name", "area_id", *FILE_KEY)
 
 
-def read_wage_files(files: DataFrame, staging: str | None = None) -> WageRead:
+def read_wage_files(files: DataFrame, staging: str | None = None, keep_others: bool = True) -> WageRead:
     """Parse the well-named files in one pass into the new folder ``staging``, by default one in the scratch space.
 
     A file is parsed in blocks of lines, by as many tasks as it needs. Each block leaves its rows and a note on itself.
     The notes give every file's verdict and the number of rows before each block, so no text is read again or kept.
+    Without ``keep_others``, the rows have no ``other_columns``.
     """
     spark = files.sparkSession
     staging = staging or scratch_folder(spark, "wage-rows")
-    parsed = _parsed(line_blocks(files.where(is_wage_file())))
+    values = [*TYPED_COLUMNS, *(["other_columns"] if keep_others else [])]
+    parsed = _parsed(line_blocks(files.where(is_wage_file())), values)
     parsed.write.parquet(staging)
     staged = spark.read.schema(parsed.schema).parquet(staging)
     has_later_blocks = not staged.where("block_no > 0").isEmpty()
     if has_later_blocks and not (put_off := staged.where("put_off IS NOT NULL")).isEmpty():
         blocks = put_off.selectExpr("file_name", "block_no", "put_off.*", "false AS is_surplus")
-        _parsed(deal_in_turn(blocks, "file_name", "block_no")).write.parquet(staging, "append")
+        _parsed(deal_in_turn(blocks, "file_name", "block_no"), values).write.parquet(staging, "append")
         staged = spark.read.schema(parsed.schema).parquet(staging).where("put_off.header IS NULL")
 
     notes = staged.where("position <= 1")
@@ -93,12 +95,11 @@ def read_wage_files(files: DataFrame, staging: str | None = None) -> WageRead:
         offsets = materialize(notes.selectExpr("file_name", "block_no", before).where("block_no > 0"))
         later = lookup_join(rows.where("block_no > 0"), offsets, ["file_name", "block_no"], ["position"])
         numbered = numbered.unionByName(later)
-    shown = *FILE_KEY, "rows_before + position AS row_no", *TYPED_COLUMNS, "other_columns"
-    return WageRead(numbered.selectExpr(*shown), problems)
+    return WageRead(numbered.selectExpr(*FILE_KEY, "rows_before + position AS row_no", *values), problems)
 
 
-def _parsed(blocks: DataFrame) -> DataFrame:
-    """The rows of ``line_blocks``, each with its ``position`` in its block, from 1, and the note on that block.
+def _parsed(blocks: DataFrame, values: list[str]) -> DataFrame:
+    """The ``values`` of each row of ``line_blocks``, its ``position`` in its block, from 1, and that block's note.
 
     A block without rows leaves its note at position 0. So does a surplus one, whose lines are ``put_off``.
     """
@@ -122,14 +123,10 @@ def _parsed(blocks: DataFrame) -> DataFrame:
     records = F.posexplode_outer(F.transform("due", csv_fields)).alias("position", "fields")
     rows = judged.select(*note, *FILE_KEY, *layout, F.size("due").alias("block_rows"), "due").select("*", records)
     parsers = {"bigint": whole_number, "string": empty_to_null}
-    return rows.select(
-        *note,
-        "block_rows",
-        *FILE_KEY,
-        F.expr("coalesce(position + 1, 0) AS position"),
-        *[parsers[TYPED_COLUMNS[name]](field).alias(name) for name, field in bound_fields(TYPED_COLUMNS).items()],
-        F.expr("map_from_arrays(others, transform(other_positions, i -> nullif(get(fields, i), ''))) AS other_columns"),
-    )
+    typed = {name: parsers[TYPED_COLUMNS[name]](field) for name, field in bound_fields(TYPED_COLUMNS).items()}
+    others = F.expr("map_from_arrays(others, transform(other_positions, i -> nullif(get(fields, i), '')))")
+    rows = rows.withColumns({**typed, "other_columns": others, "position": F.expr("coalesce(position + 1, 0)")})
+    return rows.select(*note, "block_rows", *FILE_KEY, "position", *values)
 
 
 def missing_wage_columns(files: DataFrame) -> DataFrame:
