@@ -44,40 +44,60 @@ class Crossing(NamedTuple):
     via: tuple[int, ...] = ()
 
 
-def cheapest_edits(shape: str, entry: int = START, goal: int = END) -> list[Step] | None:
-    """The cheapest path from ``entry`` to ``goal``, of equal ones that with the least initials; None if there is none.
-
-    Each pass goes depth first, in the order of the initials, and turns back where the cost so far plus a lower bound
-    of the rest exceeds its limit. So the first path that arrives is the answer. A state that fails enters the
-    transposition table with the higher bound that its failure proved, and is not tried again with less to spend.
-    """
-    turns, estimates, failed = len(shape) // 2, _lower_bounds(shape, goal), {}
-    goals = (START, ASSISTANT) if goal == END else (goal,)
-
-    def still_to_pay(done: int, state: int) -> float:
-        return failed.get((done, state), estimates[done][state])
-
-    while (limit := still_to_pay(0, entry)) < math.inf:
-        path, untried, spent = [Step("", 0, 0, entry)], [_steps(shape, 0, entry)], 0
+class _Search:
+    """Searches through one shape towards one goal, which share what they learn."""
+
+    def __init__(self, shape: str, goal: int):
+        self._shape, self._turns = shape, len(shape) // 2
+        self._goals = (START, ASSISTANT) if goal == END else (goal,)
+        self._estimates = _lower_bounds(shape, goal)
+        # The transposition table: for each state that has failed, the higher bound that its failure proved.
+        self._failed: dict[tuple[int, int], float] = {}
+
+    def path_from(self, entry: int) -> list[Step] | None:
+        """Raise the limit to the next bound that a failed pass has proved, until a pass arrives."""
+        while (limit := self._still_to_pay(0, entry)) < math.inf:
+            if (path := self._first_path_within(entry, limit)) is not None:
+                return path
+        return None
+
+    def _still_to_pay(self, done: int, state: int) -> float:
+        return self._failed.get((done, state), self._estimates[done][state])
+
+    def _outlook(self, step: Step) -> float:
+        return step.cost + self._still_to_pay(step.done, step.state)
+
+    def _first_path_within(self, entry: int, limit: float) -> list[Step] | None:
+        path, untried, left = [Step("", 0, 0, entry)], [_steps(self._shape, 0, entry)], limit
         while path:
-            if path[-1].done == turns and path[-1].state in goals:
+            if path[-1].done == self._turns and path[-1].state in self._goals:
                 return path[1:]
-            step = next((s for s in untried[-1] if spent + s.cost + still_to_pay(s.done, s.state) <= limit), None)
-            if step:
+            if step := next((step for step in untried[-1] if self._outlook(step) <= left), None):
                 path.append(step)
-                untried.append(_steps(shape, step.done, step.state))
-                spent += step.cost
+                untried.append(_steps(self._shape, step.done, step.state))
+                left -= step.cost
             else:
                 _, cost, done, state = path.pop()
                 untried.pop()
-                spent -= cost
-                failed[done, state] = min(s.cost + still_to_pay(s.done, s.state) for s in _steps(shape, done, state))
-    return None
+                left += cost
+                self._failed[done, state] = min(map(self._outlook, _steps(self._shape, done, state)))
+        return None
+
+
+def cheapest_edits(shape: str, entry: int = START, goal: int = END) -> list[Step] | None:
+    """The cheapest path from ``entry`` to ``goal``, of equal ones that with the least initials; None if there is none.
+
+    Each pass goes depth first, in the order of the initials, and turns back where the cost so far plus a lower bound
+    of the rest exceeds its limit. So the first path that arrives is the answer. A state that has failed is not tried
+    again with no more to spend.
+    """
+    return _Search(shape, goal).path_from(entry)
 
 
 def crossings(shape: str, entries: Sequence[int], goals: Sequence[int]) -> list[Crossing]:
     """All ways through one part of a longer conversation, sorted by the initials of their edits."""
-    paths = {(entry, goal): cheapest_edits(shape, entry, goal) for entry in entries for goal in goals}
+    searches = {goal: _Search(shape, goal) for goal in goals}
+    paths = {(entry, goal): searches[goal].path_from(entry) for entry in entries for goal in goals}
     ranked = sorted((path, ends) for ends, path in paths.items() if path is not None)
     return [Crossing(*ends, sum(step.cost for step in path)) for path, ends in ranked]
 
