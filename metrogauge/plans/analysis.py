@@ -7,6 +7,7 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
+from metrogauge.defaults import QUARTERS
 from metrogauge.functions.columns import is_among
 from metrogauge.metrics.study import Series, Study
 from metrogauge.metrics.wages import quarterly_wages, wage_panel
@@ -16,7 +17,7 @@ from metrogauge.plans.corrections import with_corrections, with_staging_batches
 from metrogauge.plans.lake import load_lake
 from metrogauge.plans.permit_cache import cached_months, load_permits, permit_history, record_unexported
 from metrogauge.plans.publish import build_batch, publish
-from metrogauge.plans.refresh import PERMITS, WAGES, Measure, metros_among, missing_keys, refresh
+from metrogauge.plans.refresh import PERMITS, WAGES, Measure, metros_among, missing_keys, refresh, requested_slice
 from metrogauge.plans.staleness import StaleYears
 from metrogauge.plans.warehouse import Warehouse
 from metrogauge.session import concurrently
@@ -131,6 +132,10 @@ def _run(
 
     wages, permits = concurrently(spark, *[partial(covered_series, branch) for branch in branches])
     written = publish(warehouse, build_batch(wages, permits, study.base_year))
+    if set(study.quarters) != set(QUARTERS):
+        # The annual totals no longer include these, and a study that asks for them again rebuilds them.
+        quarters = requested_slice(warehouse.wages_metrics.read(), study)
+        warehouse.wages_metrics.remove_keys(quarters.where(~is_among("quarter", study.quarters)))
     logger.info("Published rows: %s.", written)
     if settles_loads:
         concurrently(spark, *[partial(branch.stale.settle, study) for branch in branches])

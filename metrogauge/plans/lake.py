@@ -89,15 +89,22 @@ def load_new_files(warehouse: Warehouse, folder: str, files_per_load: int | None
 
 
 def load_files(
-    warehouse: Warehouse, files: DataFrame, manifest: DataFrame, force: bool = False, within: Study | None = None
+    warehouse: Warehouse,
+    files: DataFrame,
+    manifest: DataFrame,
+    force: bool = False,
+    within: Study | None = None,
+    names: DataFrame | None = None,
 ) -> LakeLoad:
     """Load the files of ``manifest`` whose partition is not in the lake yet, each of their columns with its type.
 
     With ``force``, load the others too, or only those ``within`` a study; a forced file replaces its partition
     whole. Files that give no rows change nothing and are recorded in ``wage_problems``. The lake changes in one
-    step, so a load that was stopped is simply run again.
+    step, so a load that was stopped is simply run again. Pass the ``names`` of all files if ``files`` cannot give
+    them without reading its texts.
     """
-    lake, pending, misnamed = warehouse.wage_lake, manifest, wage_files.misnamed_files(files)
+    lake, pending = warehouse.wage_lake, manifest
+    misnamed = wage_files.misnamed_files(files if names is None else names)
     if not force or within is not None:
         pending = _not_in_lake(warehouse, manifest)
         pending = materialize(pending.unionByName(files_of_study(manifest, within)).distinct() if force else pending)

@@ -7,6 +7,7 @@ from metrogauge.functions.columns import columns
 from metrogauge.operators.panel import METRO_MONTH
 from metrogauge.plans.lake import load_files, load_new_files
 from metrogauge.plans.warehouse import Warehouse
+from metrogauge.session import materialize
 from metrogauge.sources.wage_files import wage_manifest
 from metrogauge.streaming.runner import StreamRunner
 
@@ -31,12 +32,9 @@ def ingest_wage_folder(
 
 
 def _load_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-    # A micro-batch cannot prune columns, so without a cache each look at the names would read the texts.
-    batch.persist()
-    try:
-        load_files(warehouse, batch, wage_manifest(batch))
-    finally:
-        batch.unpersist()
+    # A micro-batch cannot prune columns, so each further look at the names would read the texts again.
+    names = materialize(batch.select("file_name"))
+    load_files(warehouse, batch, wage_manifest(names), names=names)
 
 
 def latest_corrections(staged: DataFrame) -> DataFrame:
