@@ -1,6 +1,6 @@
 """Listing, probing and reading landing folders on the executors.
 
-Spark's own file sources keep every path on the driver, skip empty files, and cannot be asked for names that another
+Spark's own file sources keep every path in one process, skip empty files, and cannot be asked for names that another
 table holds. Here a folder is an ordinary table, a *listing*, that can be filtered and joined before anything is opened.
 Tasks reach it through PyArrow: as a path that all machines have mounted, or on HDFS, S3 or GCS.
 """

@@ -25,7 +25,7 @@ def ingest_wage_folder(
 ) -> StreamingQuery:
     """``ingest_wage_files`` for a landing folder, into which complete files are moved.
 
-    Spark's file stream would list the folder on the driver for every batch and never show an empty file. So each batch
+    Spark's file stream would list the folder centrally for every batch and never show an empty file. So each batch
     looks for new files on the executors, and ``seen_wage_files`` is the record of progress.
     """
     return runner.repeat(warehouse.spark, lambda: load_new_files(warehouse, folder, files_per_batch))
