@@ -16,8 +16,9 @@ _DECIMAL_NUMBER = r"\A-?[0-9]{1,18}(?:\.[0-9]++)?\z"
 # time. A quote that is never closed ends at the next comma.
 _CSV_FIELD = r'\G"?((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
 
-# One record and its line ending, where a quoted field may hold line breaks.
-_CSV_RECORD = r'\G(?!\z)((?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|")*+)(?:\r\n|\n|\r|\z)'
+# One record, where a quoted field may hold line breaks, and the same with its line ending.
+CSV_RECORD_TEXT = r'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|")*+'
+_CSV_RECORD = rf"\G(?!\z)({CSV_RECORD_TEXT})(?:\r\n|\n|\r|\z)"
 
 
 def strip(text: Expression) -> Column:

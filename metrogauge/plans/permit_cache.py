@@ -1,13 +1,15 @@
 """One monthly permit history out of the publisher's two formats.
 
 Months through October 2019 come from text reports and later ones from sheets. Each month of the cache is
-served whole by one source: ``text``, ``sheet``, or ``cache`` for rows that were converted elsewhere.
+served whole by one source: ``text``, ``sheet``, or ``cache`` for rows that were converted elsewhere. A month may come
+in several volumes, each a file on some of the areas, and those need not land together.
 """
 
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from metrogauge.functions.columns import is_among
 from metrogauge.functions.file_names import (
@@ -64,15 +66,22 @@ def load_permits(
     force: bool = False,
     within: Collection[int] | None = None,
 ) -> list[int]:
-    """Convert the months that the cache lacks, and return those written.
+    """Convert the months and volumes that the cache lacks, and return the months written.
 
-    With ``force``, convert the cached months too, or only those ``within`` a list such as ``[201911]``. A converted
+    A volume is known by its path. One that lands late, or is mended after it gave no rows, joins the volumes that its
+    month already has, which are not read again. A month that was converted elsewhere counts as complete.
+
+    With ``force``, convert the cached months too, or only those ``within`` a list such as ``[201911]``. A forced
     month replaces the cached one whole, unless none of its rows has a usable metro code. Files of the wrong era
     are ignored. Malformed records and sheets are recorded in ``permit_problems``.
     """
     cache = warehouse.permit_cache
-    settled = set() if force and within is None else set(cached_months(cache.read())) - set(within if force else ())
-    is_due = ~is_among(PERMIT_FILE_MONTH, settled)
+    is_forced = F.lit(force) if within is None else F.lit(force) & is_among(YEAR_MONTH, within)
+    kept = cache.read().where(~is_forced)
+    has_volumes = dict(kept.groupBy(F.expr(YEAR_MONTH)).agg(F.expr("bool_or(source <> 'cache')")).collect())
+    is_due = ~is_among(PERMIT_FILE_MONTH, [month for month in has_volumes if not has_volumes[month]])
+    if extends_months := any(has_volumes.values()):
+        is_due &= ~_is_volume_of(kept)
     report_era = f"{PERMIT_FILE_MONTH} BETWEEN {FIRST_REPORT_MONTH} AND {FIRST_SHEET_MONTH - 1}"
     lines = report_lines.where(is_permit_report() & is_due).where(report_era)
     cells = sheet_cells.where(is_permit_sheet() & is_due).where(f"{PERMIT_FILE_MONTH} >= {FIRST_SHEET_MONTH}")
@@ -87,6 +96,9 @@ def load_permits(
     def store_rows() -> list[int]:
         rows = _cache_rows(_numeric_codes(report_rows(records)), "text")
         rows = rows.union(_cache_rows(sheet_rows(cells, headers), "sheet"))
+        if extends_months:
+            rows = materialize(rows)
+            rows = rows.unionByName(kept.where(is_among(YEAR_MONTH, cached_months(rows))))
         if not warehouse.annual_permits.is_empty():
             StaleYears.of_permits(warehouse).mark(_changed_totals(cache.read(), materialize(permit_history(rows))))
         return cached_months(cache.replace_keys(rows))
@@ -110,6 +122,12 @@ def record_unexported(warehouse: Warehouse, raw: RawFiles) -> None:
         report(warehouse.permit_problems.replace_keys(unexported), "workbooks without a CSV export")
 
 
+def _is_volume_of(cached: DataFrame) -> Column:
+    """Whether ``file_path`` gave any of these rows. Unlike a join, a subquery is pushed down to a folder's listing."""
+    volumes = materialize(cached.where("source <> 'cache'").selectExpr("file_path AS volume").distinct())
+    return volumes.where(F.col("volume") == F.col("file_path").outer()).exists()
+
+
 def _changed_totals(cached: DataFrame, new: DataFrame) -> DataFrame:
     """``code`` and ``year`` of each total that appears, differs or disappears once ``new`` replaces its months."""
     old = permit_history(cached.where(is_among(YEAR_MONTH, cached_months(new))))

@@ -1,6 +1,5 @@
 """Reading folders of raw files into the same tables of texts, lines and cells that a dataset holds."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -12,6 +11,7 @@ from metrogauge.session import materialize, no_rows
 from metrogauge.sources.dataset import SCHEMAS
 from metrogauge.sources.filesystem import Folder
 from metrogauge.sources.landing import list_folder, probe_files
+from metrogauge.sources.pieces import read_csv_pieces, read_line_pieces
 
 # Spark's readers pass over the same names: checksums, markers and unfinished output.
 _IS_HIDDEN = r"file_name RLIKE r'(?:\A|/)(?:\.|_[^=/]*(?:/|\z))'"
@@ -23,9 +23,10 @@ def _files_below(spark: SparkSession, folder: str, pattern: str = "*") -> DataFr
 
 
 def list_files(spark: SparkSession, folder: str, *extensions: str) -> DataFrame:
-    """The ``file_path`` of every file of these kinds below ``folder``, empty ones included, without opening any."""
-    paths = list_folder(spark, folder, recursive=True).where(f"NOT {_IS_HIDDEN}").selectExpr("file_name AS file_path")
-    return paths.where(F.substring_index("file_path", ".", -1).isin(*extensions))
+    """The listing of the files of these kinds that now lie below ``folder``, each with its ``file_path``."""
+    files = list_folder(spark, folder, recursive=True).where(f"NOT {_IS_HIDDEN}")
+    chosen = files.where(F.substring_index("file_name", ".", -1).isin(*extensions))
+    return materialize(chosen.withColumn("file_path", F.col("file_name")))
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:
@@ -52,15 +53,19 @@ def read_wage_folder(spark: SparkSession, folder: str) -> DataFrame:
     return list_folder(spark, folder).where(f"NOT {_IS_HIDDEN}")
 
 
-def _numbered_lines(files: DataFrame, text: Column, *kept: str) -> DataFrame:
+def _numbered_lines(pieces: DataFrame, text: Column, *kept: str) -> DataFrame:
     without_last_ending = F.regexp_replace(text, r"\r?\n\z", "")
-    lines = files.select(*kept, F.posexplode(split_lines(without_last_ending)).alias("position", "line_text"))
-    return lines.selectExpr(*kept, "position + 1L AS line_no", "line_text")
+    lines = pieces.select("*", F.posexplode(split_lines(without_last_ending)).alias("position", "line_text"))
+    return lines.selectExpr(*kept, "records_before + position + 1L AS line_no", "line_text")
 
 
 def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path``, ``line_no`` and ``line_text`` of the Latin-1 permit reports below ``folder``."""
-    return _numbered_lines(_files_below(spark, folder, "*.txt"), F.decode("content", "ISO-8859-1"), "file_path")
+    return _report_lines(list_files(spark, folder, "txt"))
+
+
+def _report_lines(reports: DataFrame) -> DataFrame:
+    return _numbered_lines(read_line_pieces(reports), F.decode("content", "ISO-8859-1"), "file_path")
 
 
 def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,23 +74,31 @@ def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     Spark cannot open a workbook, so its first sheet must lie there as a cell-by-cell CSV export of the
     same name. ``file_path`` names the workbook.
     """
-    records = read_csv_texts(spark, folder).select(
-        F.regexp_replace("file_path", r"\.csv\z", ".xls").alias("file_path"),
-        F.posexplode(F.transform(csv_records("csv_text"), csv_fields)).alias("position", "cells"),
-    )
-    return records.selectExpr("file_path", "bigint(position) AS row_no", "cells")
+    return _sheet_cells(_sheet_files(spark, folder))
+
+
+def _sheet_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing of workbooks and their exports, which share the workbook's ``file_path``."""
+    workbook = F.regexp_replace("file_name", r"\.csv\z", ".xls")
+    files = list_files(spark, folder, "csv", "xls")
+    return files.withColumns({"file_path": workbook, "is_export": F.col("file_name").endswith(".csv")})
 
 
-def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def _sheet_cells(sheet_files: DataFrame) -> DataFrame:
+    cells = F.transform(csv_records("make_valid_utf8(string(content))"), csv_fields)
+    rows = read_csv_pieces(sheet_files.where("is_export")).select("*", F.posexplode(cells).alias("position", "cells"))
+    return rows.selectExpr("file_path", "records_before + position AS row_no", "cells")
+
+
+def _workbooks(sheet_files: DataFrame) -> DataFrame:
     """The ``file_path`` of each workbook that has landed itself or as an export, and whether it ``is_exported``."""
-    workbook = F.regexp_replace("file_path", r"\.csv\z", ".xls").alias("file_path")
-    is_exported = F.expr("bool_or(endswith(file_path, '.csv')) AS is_exported")
-    return list_files(spark, folder, "csv", "xls").groupBy(workbook).agg(is_exported)
+    return sheet_files.groupBy("file_path").agg(F.bool_or("is_export").alias("is_exported"))
 
 
 def read_metro_list(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``line_text`` of the metro list, one CSV file."""
-    return _numbered_lines(spark.read.format("binaryFile").load(str(path)), utf8_text())
+    whole = spark.read.format("binaryFile").load(str(path))
+    return _numbered_lines(whole.withColumn("records_before", F.lit(0)), utf8_text())
 
 
 @dataclass(frozen=True)
@@ -104,18 +117,16 @@ class RawFiles:
     def read(
         cls, spark: SparkSession, wages: str | None = None, reports: str | None = None, sheets: str | None = None
     ) -> Self:
-        """Read the given folders. A kind without a folder has no files."""
-
-        def files(reader: Callable[[SparkSession, str], DataFrame], folder: str | None, table: str) -> DataFrame:
-            return reader(spark, folder) if folder else no_rows(spark, SCHEMAS[table])
-
+        """Read the given folders, of which those for permits are listed now. A kind without a folder has no files."""
+        report_files = list_files(spark, reports, "txt") if reports else None
+        sheet_files = _sheet_files(spark, sheets) if sheets else None
         return cls(
-            files(read_wage_folder, wages, "wage_files"),
-            files(read_report_folder, reports, "permit_report_lines"),
-            files(read_sheet_folder, sheets, "permit_sheet_rows"),
+            read_wage_folder(spark, wages) if wages else no_rows(spark, SCHEMAS["wage_files"]),
+            _report_lines(report_files) if reports else no_rows(spark, SCHEMAS["permit_report_lines"]),
+            _sheet_cells(sheet_files) if sheets else no_rows(spark, SCHEMAS["permit_sheet_rows"]),
             wages,
-            list_files(spark, reports, "txt") if reports else None,
-            list_workbooks(spark, sheets) if sheets else None,
+            report_files,
+            _workbooks(sheet_files) if sheets else None,
         )
 
     def landed_wage_files(self, wanted: DataFrame) -> DataFrame:

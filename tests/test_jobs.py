@@ -11,7 +11,7 @@ from metrogauge.metrics.wages import build_wages
 from metrogauge.plans import corrections, downloads, lake, permit_cache
 from metrogauge.plans.publish import build_batch, publication_audit, publish, published_measures
 from metrogauge.plans.refresh import PERMITS, WAGES, refresh
-from metrogauge.session import temporary_settings
+from metrogauge.sources import landing, pieces
 from tests import builders
 from tests.builders import metros, permit_row, staged_row, table, wage_csv, wage_row, write_files
 from tests.support import abandoned_folders, crash_at, rows_of
@@ -74,7 +74,7 @@ def test_lake_loads_skip_retry_and_force(spark, warehouse):
     assert rows_of(warehouse.wage_problems.read()) == [("C1001_2020_2.csv", "empty")]
 
 
-def test_files_of_settled_periods_are_not_opened_again(spark, warehouse, tmp_path):
+def test_files_of_settled_periods_are_not_opened_again(spark, warehouse, tmp_path, monkeypatch):
     def load(period, padding):
         raw = RawFiles.read(
             spark,
@@ -84,10 +84,13 @@ def test_files_of_settled_periods_are_not_opened_again(spark, warehouse, tmp_pat
         )
         return load_lake(warehouse, raw.wage_files).written, load_permits(warehouse, raw.report_lines, raw.sheet_cells)
 
+    def unless_padded(read):
+        return lambda stream, *bounds: read(stream, *bounds) if stream.raw.size() < 500 else pytest.fail("opened")
+
     assert load(1, "\n" * 1000) == (1, [201501, 202001])
-    # Under this limit, opening any of the padded files would fail the job.
-    with temporary_settings(spark, {"spark.sql.sources.binaryFile.maxLength": 500}):
-        assert load(2, "") == (1, [201502, 202002])
+    for module, reader in ((landing, "_header_and_lines"), (pieces, "_bytes_between")):
+        monkeypatch.setattr(module, reader, unless_padded(getattr(module, reader)))
+    assert load(2, "") == (1, [201502, 202002])
 
 
 def test_a_stopped_lake_load_is_finished_by_running_it_again(spark, warehouse):

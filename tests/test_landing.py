@@ -54,7 +54,8 @@ def test_tasks_share_a_listing_by_prefix_and_miss_no_file(spark, tmp_path, monke
     assert [row[:2] for row in listed] == [*sizes.items(), ("é %41+.csv", 1)]
     assert len({task for *_, task in listed}) > 1
     assert len({(name[:4], task) for name, _, task in listed}) == len({name[:4] for name, *_ in listed})
-    assert rows_of(list_files(spark, folder, "csv")) == [(name,) for name in (*sizes, "v1/a.csv", "é %41+.csv")]
+    paths = rows_of(list_files(spark, folder, "csv"), "file_path")
+    assert paths == [(name,) for name in (*sizes, "v1/a.csv", "é %41+.csv")]
 
 
 def test_a_download_plan_probes_its_own_names_instead_of_listing(spark, warehouse, tmp_path, monkeypatch):
