@@ -1,6 +1,7 @@
 """Reading HTML, however broken, as well-nested block elements and the texts between their tags."""
 
 import html
+import itertools
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -36,6 +37,10 @@ _CHROME_NAMES = set(
     newsletter notice pagination popup promo related replies reply respond search share sharing sidebar signup social
     sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# In a name, these begin what an element has or is about, not what it is: ``has-sidebar``, ``tag-social-media``.
+_QUALIFIERS = set("category has no tag topic with without".split())
+# The signs by which a heading links to itself.
+_PERMALINK_SIGNS = {"#", "§", "¶", "🔗"}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?""", re.S
@@ -77,6 +82,7 @@ class Text(NamedTuple):
 class Element:
     label: Label
     children: list["Element | Text"] = field(default_factory=list)
+    attributes: str = ""
 
 
 class _Open(NamedTuple):
@@ -97,7 +103,7 @@ class BlockReader:
     def read(self, page: str) -> Element:
         """The tree of a page. Its texts are decoded, trimmed and never empty, and their white space is one space."""
         root = Element(Label("body"))
-        self._open, self._tags = [_Open("", root)], Counter()
+        self._open, self._tags, self._headed = [_Open("", root)], Counter(), []
         self._pieces, self._link_chars, self._texts = [], 0, 0
         position = 0
         while markup := _MARKUP.search(page, position):
@@ -116,8 +122,25 @@ class BlockReader:
                 self._start(tag, attributes)
         self._add(page[position:])
         self._finish_text()
+        self._forget_anchors()
         return root
 
+    def _forget_anchors(self) -> None:
+        """Label sections without their ids where those only repeat their headings, as in generated manuals.
+
+        Such an id tells the topic, which may well be menus or cookies. Only sections from the first to the last with a
+        harmless id are taken that way, so real menus before them and comments after them keep their names.
+        """
+        anchored = [
+            (section, self._label(section.label.tag, section.attributes, in_article, uses_id=False))
+            for section, in_article in self._headed
+            if _is_named_after_heading(section)
+        ]
+        harmless = [number for number, (section, plain) in enumerate(anchored) if section.label.cue == plain.cue]
+        if len(harmless) > 1:
+            for section, plain in anchored[harmless[0] : harmless[-1] + 1]:
+                section.label = plain
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end("p")
@@ -129,11 +152,13 @@ class BlockReader:
         label = Label(tag) if tag == "a" else self._label(tag, attributes, in_article)
         _, block, depth, is_muted, is_link = self._open[-1]
         if tag in _BLOCKS and depth < _DEEPEST:
-            block.children.append(Element(label))
+            if tag in HEADINGS and block.attributes and not block.children:
+                self._headed.append((block, in_article))
+            block.children.append(Element(label, attributes=attributes))
             block, depth = block.children[-1], depth + 1
         elif label.cue == Cue.CHROME:
             # Highlighted source code has spans of the class "comment".
-            is_muted = is_muted or tag in _CHROME or not self._tags["pre"]
+            is_muted = is_muted or tag in _CHROME or not (self._tags["pre"] or self._tags["code"])
         is_link = is_link or (tag == "a" and "href" in attributes.lower())
         self._open.append(_Open(tag, block, depth, is_muted, is_link))
         self._tags[tag] += 1
@@ -147,9 +172,11 @@ class BlockReader:
             self._tags[self._open.pop().tag] -= 1
 
     def _add(self, raw: str) -> None:
-        if raw and not self._open[-1].is_muted:
-            self._pieces.append(html.unescape(_OVERLONG_NUMBER.sub("&#0;", raw)) if "&" in raw else raw)
-            self._link_chars += len(self._pieces[-1]) * self._open[-1].is_link
+        if raw and not (inner := self._open[-1]).is_muted:
+            piece = html.unescape(_OVERLONG_NUMBER.sub("&#0;", raw)) if "&" in raw else raw
+            if not (inner.is_link and inner.block.label.tag in HEADINGS and piece.strip() in _PERMALINK_SIGNS):
+                self._pieces.append(piece)
+                self._link_chars += len(piece) * inner.is_link
 
     def _finish_text(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -158,13 +185,24 @@ class BlockReader:
         self._pieces, self._link_chars = [], 0
 
 
-def _label(tag: str, attributes: str, in_article: bool) -> Label:
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _is_named_after_heading(section: Element) -> bool:
+    """Whether the letters of an element's id begin the heading that opens it."""
+    heading = "".join(child.text for child in section.children[0].children if isinstance(child, Text))
+    anchor, title = ("".join(filter(str.isalpha, own)) for own in (_values(section.attributes).get("id", ""), heading))
+    return bool(anchor) and title.lower().startswith(anchor.lower())
+
+
+def _label(tag: str, attributes: str, in_article: bool, uses_id: bool = True) -> Label:
+    values = _values(attributes)
     # A heading's id repeats its words and says nothing of its place.
-    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    keys = ("class", "id", "role") if uses_id and tag not in HEADINGS else ("class", "role")
     tokens = " ".join(values.get(key, "") for key in keys).split()
     names = [words for token in tokens if (words := [word.lower() for word in _WORD.findall(token)])]
-    words = {word for name in names for word in name}
+    words = {word for name in names for word in itertools.takewhile(lambda own: own not in _QUALIFIERS, name)}
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     if tag in _CHROME or is_hidden or any(_CHROME_NAMES.issuperset(name) for name in names):
         cue = Cue.CHROME

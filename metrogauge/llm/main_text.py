@@ -182,9 +182,25 @@ def _varies(term: Term) -> bool:
     return any(inner.label == TEXT and inner.constant is None for inner in term.walk())
 
 
+def _is_section(term: Term) -> bool:
+    return "section" in (term.label.tag, term.label.name)
+
+
+def _outermost_section(path: tuple[Term, ...]) -> tuple[Term, ...]:
+    """``path`` without the subsections at its end. However long one of those is, it is only a part of the text."""
+    end = len(path)
+    if _is_section(path[-1]):
+        for depth in range(end - 1, 0, -1):
+            if path[depth - 1].label == path[-1].label:
+                end = depth
+            elif path[depth - 1].label != GROUP:
+                break
+    return path[:end]
+
+
 def _article_texts(path: tuple[Term, ...]) -> Iterator[Text]:
     """The page's texts in the article around the best element, which is the end of ``path``."""
-    *ancestors, best = path
+    *ancestors, best = _outermost_section(path)
     articles = [term for term in path if term.label.tag == "article"]
     parts = articles[-1:] or [best]
     if ancestors and not articles:

@@ -155,6 +155,34 @@ def test_pages_that_stand_alone_keep_their_whole_article(spark):
     assert rows_of(extract_main_text(pages), "page_id", "text") == list(enumerate(cases.values()))
 
 
+@pytest.mark.parametrize("tag", ["section", "div class=section"])
+def test_a_manual_keeps_all_its_sections_whatever_they_are_about(spark, tag):
+    def section(title, text, *inner):
+        anchor = title.lower().replace(" ", "-")
+        markup = f'<{tag} id={anchor}><h2>{title}<a href="#{anchor}">&para;</a></h2><p>{text}</p>'
+        blocks = [title, text, *(block for _, own in inner for block in own)]
+        return f"{markup}{''.join(own for own, _ in inner)}</{tag.split()[0]}>", blocks
+
+    def manual(n):
+        topic = ["Menus", "Cookies", "Search and replace"][n % 3]
+        parts = [section(topic, prose(n, 20), section("File menu", prose(n + 1, 9)))]
+        parts += [section("Usage", prose(n + 2, 9), section("Details", prose(n + 3, 500)))] * (1 + n % 2)
+        markup, blocks = section(f"Guide {n}", prose(n + 4, 9), *parts)
+        before, after = section("Navigation", prose(n + 5, 9)), section("Comments", prose(n + 6, 90))
+        return f"<div>{before[0]}{markup}{after[0]}</div>", "\n".join(blocks)
+
+    rows = [(n, "//manual.example" if n else "//alone.example", manual(n)[0]) for n in range(9)]
+    expected = [(n, manual(n)[1]) for n in range(9)]
+    assert rows_of(extract_main_text(documents(spark, rows, PAGES)), "page_id", "text") == expected
+
+
+def test_a_body_that_is_named_for_what_it_has_or_is_about_stays(spark):
+    names, body = ["has-sidebar", "content-with-ads", "post tag-social-media", "noComments"], prose(1, 60)
+    page = "<article><h1>Title</h1><div class='{}'><p>{}</div><div class=ad-with-image>Buy</div></article>"
+    pages = documents(spark, [(n, f"//{n}.example", page.format(name, body)) for n, name in enumerate(names)], PAGES)
+    assert rows_of(extract_main_text(pages), "text") == [(f"Title\n{body}",)] * len(names)
+
+
 def test_odd_pages(spark):
     many = [f"block {n}" for n in range(30_000)]
     cases = [
