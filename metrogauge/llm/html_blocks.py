@@ -59,7 +59,7 @@ class Cue(StrEnum):
 
     NONE = ""
     CONTENT = "content"
-    # Named like the surroundings, but such elements also wrap articles: ``form``, ``class="has-sidebar"``.
+    # Named like the surroundings, but such elements also wrap articles: ``form``, ``class="sidebar-layout"``.
     DOUBTFUL = "doubtful"
     CHROME = "chrome"
 
@@ -105,6 +105,8 @@ class BlockReader:
         root = Element(Label("body"))
         self._open, self._tags, self._headed = [_Open("", root)], Counter(), []
         self._pieces, self._link_chars, self._texts = [], 0, 0
+        # The elements named as surroundings around the page's declared content. None until there is such content.
+        self._covers: list[Element] | None = None
         position = 0
         while markup := _MARKUP.search(page, position):
             self._add(page[position : markup.start()])
@@ -123,8 +125,23 @@ class BlockReader:
         self._add(page[position:])
         self._finish_text()
         self._forget_anchors()
+        for cover in self._covers or ():
+            cover.label = cover.label._replace(cue=Cue.DOUBTFUL)
         return root
 
+    def _note_content(self) -> None:
+        """Remember what covers the first declared content, unless some other lies in the open.
+
+        That may be an advert whose end tag is missing, a layout made of widgets, or a page hidden behind a dialog.
+        """
+        if self._covers != []:
+            blocks = [self._open[0].block]
+            while blocks[-1] is not self._open[-1].block:
+                blocks.append(blocks[-1].children[-1])
+            covers = [block for block in blocks if block.label.cue == Cue.CHROME]
+            if self._covers is None or not covers:
+                self._covers = covers
+
     def _forget_anchors(self) -> None:
         """Label sections without their ids where those only repeat their headings, as in generated manuals.
 
@@ -151,6 +168,9 @@ class BlockReader:
         in_article = self._tags["article"] + self._tags["main"] > 0
         label = Label(tag) if tag == "a" else self._label(tag, attributes, in_article)
         _, block, depth, is_muted, is_link = self._open[-1]
+        # Comments and teasers are articles too, but seldom have a headline of the first rank.
+        if (tag == "h1" and self._tags["article"]) or (label.cue == Cue.CONTENT and tag != "article"):
+            self._note_content()
         if tag in _BLOCKS and depth < _DEEPEST:
             if tag in HEADINGS and block.attributes and not block.children:
                 self._headed.append((block, in_article))
@@ -204,9 +224,10 @@ def _label(tag: str, attributes: str, in_article: bool, uses_id: bool = True) ->
     names = [words for token in tokens if (words := [word.lower() for word in _WORD.findall(token)])]
     words = {word for name in names for word in itertools.takewhile(lambda own: own not in _QUALIFIERS, name)}
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+    is_body = "articleBody" in values.get("itemprop", "").split()
     if tag in _CHROME or is_hidden or any(_CHROME_NAMES.issuperset(name) for name in names):
         cue = Cue.CHROME
-    elif tag in ("article", "main") or values.get("role") == "main" or values.get("itemprop") == "articleBody":
+    elif tag in ("article", "main") or values.get("role") == "main" or is_body:
         cue = Cue.CONTENT
     elif tag == "form" or words & _CHROME_NAMES or ("header" in (tag, *words) and not in_article):
         cue = Cue.DOUBTFUL

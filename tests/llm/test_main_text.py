@@ -183,6 +183,21 @@ def test_a_body_that_is_named_for_what_it_has_or_is_about_stays(spark):
     assert rows_of(extract_main_text(pages), "text") == [(f"Title\n{body}",)] * len(names)
 
 
+def test_declared_content_is_found_under_furniture_only_if_the_page_has_nothing_better(spark):
+    body, other = prose(1, 80), prose(2, 120)
+    story, teaser = (f"<article><h1>Title</h1><p>{text}</article>" for text in (body, other))
+    cases = {
+        f"<nav>Home</nav><div class=ad>Buy now{story}<footer>Legal</footer>": f"Title\n{body}",
+        f"<div aria-hidden=true><nav>Home</nav><main><p>{body}</main></div><div role=dialog>{other}</div>": body,
+        f"<p>My blog<div class='widget Blog'><div itemprop='description articleBody'>{body}</div></div>": body,
+        f"<aside>{teaser}</aside>{story}": f"Title\n{body}",
+        f"<aside>{teaser}</aside><div class=text><p>{body}</div>": body,
+        f"<section id=comments><article><p>{other}</article></section>": "",
+    }
+    pages = documents(spark, [(n, f"//site{n}.example", page) for n, page in enumerate(cases)], PAGES)
+    assert rows_of(extract_main_text(pages), "page_id", "text") == list(enumerate(cases.values()))
+
+
 def test_odd_pages(spark):
     many = [f"block {n}" for n in range(30_000)]
     cases = [
