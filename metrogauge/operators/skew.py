@@ -5,7 +5,9 @@ downstream relies on its partitioning. A lookup in an aggregate meets neither co
 look for hot keys themselves.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,12 @@ from metrogauge.session import broadcast_bytes, broadcast_rows, materialize, row
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
+# Few enough for a task to hash and sort them in memory.
+_MOST_SLICE_ROWS = 400_000
+
+# Enough for the months of four decades.
+_MOST_MASK_BITS = 512
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None, grain: int = 1) -> DataFrame | None:
     """The keys with too many rows for one task and the ``_shards`` that each needs, or None if there are none.
@@ -91,6 +99,26 @@ def deal_in_turn(pieces: DataFrame, whole: str, number: str) -> DataFrame:
     return pieces.repartitionById(tasks, F.expr(f"int((pmod(xxhash64({whole}), {tasks}) + {number}) % {tasks})"))
 
 
+def even_slices(rows: DataFrame, groups: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Lay the few ``groups`` end to end and cut them into tasks of equal, bounded size. Adds each row's ``_slice``.
+
+    Rows of a group that agree in ``spread_by`` meet in one task, so ``distinct`` needs no further shuffle.
+    This runs a count over the group columns.
+    """
+    spark, group = rows.sparkSession, F.xxhash64(*groups)
+    sizes = dict(rows.groupBy(group).count().collect()) or {0: 1}
+    total = sum(sizes.values())
+    per_slice = max(rows_per_task(spark), min(math.ceil(total / shuffle_partitions(spark)), _MOST_SLICE_ROWS))
+    spans = zip(sizes.items(), accumulate(sizes.values(), initial=0))
+    values = ", ".join(f"({key}L, {start}L, {size}L)" for (key, size), start in spans)
+    layout = spark.sql(f"SELECT * FROM VALUES {values} AS layout(_group, _start, _size)")
+
+    placed = rows.withColumn("_group", group).join(F.broadcast(layout), "_group", "left")
+    position = f"coalesce(_start + pmod(xxhash64({', '.join(spread_by)}), _size), 0)"
+    sliced = placed.withColumn("_slice", F.expr(f"int({position} DIV {per_slice})")).drop(*layout.columns)
+    return sliced.repartitionById(math.ceil(total / per_slice), "_slice")
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """About how many bytes a row takes in memory."""
     widths = [
@@ -121,6 +149,44 @@ def lookup_join(
     return salted_join(rows, lookup, keys, spread_by, how)
 
 
+def possible_matches(rows: DataFrame, key_hash: Column, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key_hash`` is in the only column of ``wanted``, and some others, without shuffling them.
+
+    ``wanted`` is broadcast as a Bloom filter of at most ``broadcast_rows`` words. The longer it is, the more of the
+    other rows pass, so an exact join has to follow.
+    """
+    words = max(broadcast_rows(rows.sparkSession), 1)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (52, 58))
+    probe = {"_word": F.expr(f"pmod(_hash, {words})"), "_bits": F.expr(bits)}
+    bloom = wanted.toDF("_hash").withColumns(probe).groupBy("_word").agg(F.expr("bit_or(_bits) AS _set"))
+    tested = rows.withColumn("_hash", key_hash).withColumns(probe)
+    return tested.join(F.broadcast(bloom), "_word").where("(_set & _bits) = _bits").select(*rows.columns)
+
+
+def drop_by_masks(rows: DataFrame, unwanted: DataFrame, member: str) -> DataFrame | None:
+    """The ``rows`` whose key is not in ``unwanted``, without shuffling them, or None if the keys are too many.
+
+    This is for keys made of a ``member``, such as a metro, and one of few periods. Each member is broadcast once, with
+    a bit per period. ``unwanted`` has just the key columns and is read twice.
+    """
+    period = [name for name in unwanted.columns if name != member]
+    if not period:
+        return None
+    periods = unwanted.select(*period).distinct().limit(_MOST_MASK_BITS + 1)
+    periods = materialize(periods.coalesce(1).withColumn("_bit", F.monotonically_increasing_id()))
+    bits = periods.count()
+    if not 0 < bits <= _MOST_MASK_BITS:
+        return None
+    words = {f"_word_{n}": f"IF(_bit DIV 64 = {n}, shiftleft(1L, int(_bit % 64)), 0L)" for n in range(bits // 64 + 1)}
+    members = unwanted.join(F.broadcast(periods), period).groupBy(member)
+    masks = materialize(members.agg(*[F.expr(f"bit_or({bit}) AS {word}") for word, bit in words.items()]))
+    if not is_short(masks):
+        return None
+    tested = rows.join(F.broadcast(periods), period, "left").join(F.broadcast(masks), member, "left")
+    hits = " | ".join(f"({word} & {bit})" for word, bit in words.items())
+    return tested.where(f"coalesce({hits}, 0) = 0").select(*[f"`{name}`" for name in rows.columns])
+
+
 def keep_keys(rows: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key is in ``wanted``, a table of key columns that is cheap to read twice."""
     return lookup_join(rows, wanted, wanted.columns, spread_by, "left_semi")

@@ -41,7 +41,12 @@ class _Branch:
 
 def loaded_rows(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The wage and permit rows that the warehouse holds, as ``analyze`` takes them."""
-    return warehouse.wage_lake.read(), permit_history(warehouse.permit_cache.read())
+    return warehouse.wage_lake.read(), _cached_permits(warehouse)
+
+
+def _cached_permits(warehouse: Warehouse) -> DataFrame:
+    # The history scatters a year's months over the tasks, and a panel would shuffle each as a row with room for twelve.
+    return permit_history(warehouse.permit_cache.read()).repartition("cbsa", "year")
 
 
 def analyze(
@@ -83,7 +88,7 @@ def analyze_files(
     def permit_rows() -> DataFrame:
         load_permits(warehouse, raw.report_lines, raw.sheet_cells, force_permits, within=study.months())
         record_unexported(warehouse, raw)
-        return permit_history(warehouse.permit_cache.read())
+        return _cached_permits(warehouse)
 
     if keep_stored:
         return _run(warehouse, study, wage_rows, permit_rows, _completed_series, settles_loads=False)

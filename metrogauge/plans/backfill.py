@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.operators.keyed import without_keys
-from metrogauge.operators.skew import keep_keys
+from metrogauge.operators.skew import possible_matches
 from metrogauge.plans.lake import import_wage_rows, lake_rows_of
 from metrogauge.plans.permit_cache import cache_rows_of, import_permit_rows
 from metrogauge.plans.staleness import StaleYears
@@ -20,6 +20,9 @@ from metrogauge.sources.wage_files import FILE_KEY
 
 logger = logging.getLogger(__name__)
 
+# Neighbouring rows of a file tend to arrive together, so a filter of delivered rows takes this many as one.
+_STRETCH_ROWS = 16
+
 
 def take_over(warehouse: Warehouse, wage_rows: DataFrame | None, permit_rows: DataFrame | None) -> None:
     """Add the wage quarters and permit months of which the warehouse has nothing yet."""
@@ -47,14 +50,18 @@ def land_rows(warehouse: Warehouse, wage_rows: DataFrame, permit_rows: DataFrame
 
 
 def _add_new(rows: DataFrame, table: Table, stale: StaleYears, file_key: list[str], code: str) -> int:
-    rows = rows.select(*[name for name in table.snapshot().schema.names if name in rows.columns]).distinct()
+    schema, row_key = table.snapshot().schema, [*file_key, "row_no"]
+    rows = rows.select(*[name for name in schema.names if name in rows.columns])
     is_first = table.is_empty()
     if not is_first:
-        # Only the stored rows of the delivered files are shuffled, and only the folders of their years are read.
-        files = materialize(rows.select(*file_key).distinct())
-        years = [year for (year,) in files.select("year").distinct().collect()]
-        known = keep_keys(table.read(year=years), files, ["row_no"])
-        rows = materialize(without_keys(rows, known, [*file_key, "row_no"]))
+        # Only stored rows that may be among the delivered ones are shuffled, and only the delivered years are read.
+        stretch = F.xxhash64(*file_key, F.expr(f"row_no DIV {_STRETCH_ROWS}"))
+        typed = rows.select(*[F.col(name).cast(schema[name].dataType) for name in row_key])
+        delivered = materialize(typed.select("year", stretch.alias("stretch")).distinct())
+        years = [year for (year,) in delivered.select("year").distinct().collect()]
+        known = possible_matches(table.read(year=years).select(*row_key), stretch, delivered.select("stretch"))
+        rows = materialize(without_keys(rows.distinct(), known, row_key))
     stale.mark(rows.withColumn("code", F.col(code)))
-    table.append(rows)
+    write = table.append_distinct if is_first else table.append
+    write(rows)
     return (table.read() if is_first else rows).count()

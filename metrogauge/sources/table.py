@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from metrogauge.operators.checks import require_columns
-from metrogauge.operators.skew import fits_broadcast, row_bytes, salted_join
+from metrogauge.operators.skew import drop_by_masks, even_slices, fits_broadcast, row_bytes, salted_join
 from metrogauge.session import materialize, no_rows, table_buckets
 from metrogauge.sources.filesystem import Folder
 
 # How Spark names the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Codes and labels fit. A column of figures overflows it early, which spares the writer a lookup for every value.
+_DICTIONARY_BYTES = 16 << 10
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -84,6 +87,10 @@ class Table:
     def _folder_columns(self) -> list[str]:
         return [*self.partition_by, "bucket"]
 
+    @property
+    def _bucket_key(self) -> str:
+        return next(name for name in self.keys if name not in self.partition_by)
+
     @property
     def _stored_order(self) -> list[str]:
         return list(dict.fromkeys([*self._folder_columns, *self.keys, *self.sort_by]))
@@ -119,12 +126,18 @@ class Table:
         self._commit(emptied, self._write(emptied, self._typed(emptied, rows)))
 
     def append(self, rows: DataFrame, new_fields: Sequence[StructField] = (), rebalance: bool = True) -> Snapshot:
-        """Add rows and return their part of the table. Turn ``rebalance`` off if they come from ``in_ranges``."""
+        """Add rows and return their part of the table. Turn ``rebalance`` off if they are already laid out."""
         current = self.snapshot().with_fields(new_fields)
         if written := self._write(current, self._typed(current, rows), rebalance):
             self._commit(current, written)
         return replace(current, folders=written)
 
+    def append_distinct(self, rows: DataFrame) -> Snapshot:
+        """``append`` each row once. One shuffle brings copies together and also cuts the rows into files."""
+        placed = rows.withColumn("bucket", F.expr(self._bucket(self.snapshot())))
+        sliced = even_slices(placed, self._folder_columns, [*self.keys, *self.sort_by])
+        return self.append(sliced.distinct(), rebalance=False)
+
     def in_ranges(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their ``bucket``, shuffled into even ranges of the order in which they are stored."""
         placed = rows.withColumn("bucket", F.expr(self._bucket(self.snapshot())))
@@ -138,17 +151,20 @@ class Table:
         if not current.folders:
             return self._scan(self.append(rows, new_fields))
         added = materialize(self._typed(current, rows))
-        unwanted = added.select(*self.keys)
+        keys = added.select(*self.keys)
         if also_remove is not None:
-            unwanted = unwanted.union(also_remove.select(*self.keys))
-        unwanted = unwanted.distinct()
+            keys = keys.union(also_remove.select(*self.keys))
+        unwanted = keys.distinct()
 
-        partitions, is_short = self._partitions_of(current, unwanted)
+        # Where keys seldom repeat, counting them with their repeats is close enough and spares a shuffle.
+        often_repeat = self.sort_by or also_remove is not None
+        partitions, is_short = self._partitions_of(current, unwanted if often_repeat else keys)
         touched, untouched = current.split(partitions)
+        stored = self._scan(touched)
         if is_short:
-            others = self._scan(touched).join(F.broadcast(unwanted), list(self.keys), "left_anti")
-        else:
-            others = salted_join(self._scan(touched), unwanted, self.keys, self.sort_by or ["*"], "left_anti")
+            others = stored.join(F.broadcast(unwanted), list(self.keys), "left_anti")
+        elif (others := drop_by_masks(stored, keys, self._bucket_key)) is None:
+            others = salted_join(stored, unwanted, self.keys, self.sort_by or ["*"], "left_anti")
         written = self._write(current, others.unionByName(added)) if partitions else []
         if written or touched.folders:
             self._commit(untouched, written)
@@ -187,14 +203,14 @@ class Table:
         return rows.selectExpr(*_casts(current.schema, rows))
 
     def _bucket(self, current: Snapshot) -> str:
-        key = next(name for name in self.keys if name not in self.partition_by)
-        return f"pmod(xxhash64(`{key}`), {current.buckets:d})"
+        return f"pmod(xxhash64(`{self._bucket_key}`), {current.buckets:d})"
 
     def _partitions_of(self, current: Snapshot, keys: DataFrame) -> tuple[set[str], bool]:
         """The partitions that ``keys`` fall in, which the calendar and the buckets bound, and whether they are few."""
-        values = [f"'{name}=' || coalesce(string(`{name}`), '{_NULL_FOLDER}')" for name in self.partition_by]
-        partition = F.concat_ws("/", *map(F.expr, [*values, f"'bucket=' || {self._bucket(current)}"]))
-        sizes = keys.groupBy(partition).agg(F.count("*"), F.sum(row_bytes(keys))).collect()
+        folders = keys.groupBy(*self.partition_by, F.expr(f"{self._bucket(current)} AS bucket"))
+        tallies = folders.agg(F.count("*").alias("_rows"), F.sum(row_bytes(keys)).alias("_bytes"))
+        values = [f"'{name}=' || coalesce(string(`{name}`), '{_NULL_FOLDER}')" for name in self._folder_columns]
+        sizes = tallies.select(F.concat_ws("/", *map(F.expr, values)), "_rows", "_bytes").collect()
         names, counts, widths = zip(*sizes) if sizes else ((), (), ())
         return set(names), fits_broadcast(self.spark, sum(counts), sum(widths))
 
@@ -209,7 +225,8 @@ class Table:
         laid_out = placed.sortWithinPartitions(*self._stored_order)
         # The letter keeps Spark from reading an id such as 123e4567 as a number.
         write = f"write=w{uuid.uuid4().hex}"
-        laid_out.write.partitionBy(*self._folder_columns).parquet(f"{self._root.path}/{write}")
+        writer = laid_out.write.option("parquet.dictionary.page.size", _DICTIONARY_BYTES)
+        writer.partitionBy(*self._folder_columns).parquet(f"{self._root.path}/{write}")
         return self._root.names("/".join([write, *(f"{name}=*" for name in self._folder_columns)]))
 
     def _scan(self, snapshot: Snapshot) -> DataFrame:
